@@ -1,0 +1,112 @@
+"""The derived tables that several entry points share, built straight from the input tables."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from questmill.operators.common.joins import union_all
+from questmill.operators.gamedata import catalogs, matching, name_lists, sheets
+from questmill.operators.gamedata.entities import FLAGGED_KINDS, ITEM_KINDS, of_kind
+from questmill.operators.gamedata.messages import in_language
+from questmill.operators.icons import textures
+from questmill.runtime.scratch import materialize
+from questmill.sources.tables import Tables
+
+
+@dataclass(frozen=True)
+class Lookups(Tables):
+    """The input tables plus the labels, sheets and catalogs that follow from them.
+
+    What saves are joined to is materialized. Spark then knows its size before it plans the join,
+    and can broadcast a small catalog without first shuffling the saves.
+    """
+
+    def labelled_bosses(self) -> DataFrame:
+        """The boss rows with their hand-written labels."""
+        return name_lists.labelled_bosses(self.entity_rows, self.name_lists)
+
+    def name_candidates(self) -> DataFrame:
+        """The ranked names that each distinct boss label may stand for."""
+        aliases = name_lists.aliases(self.name_lists, matching.PLACE, matching.CHARACTER)
+        return matching.candidates(matching.distinct_labels(self.labelled_bosses()), aliases)
+
+    def name_matches(self) -> DataFrame:
+        """The message id that each distinct boss label resolves to."""
+        return matching.best_matches(self.name_candidates(), matching.name_dictionary(self.messages))
+
+    @cached_property
+    def resolved_bosses(self) -> DataFrame:
+        """The labelled boss rows with the message ids of their place and character."""
+        return matching.with_text_ids(self.labelled_bosses(), materialize(self.name_matches()))
+
+    def sheet(self, kind: str) -> DataFrame:
+        """The named rows of one kind of entity; items come without their icon paths."""
+        if kind == "waypoint":
+            return sheets.waypoint_sheet(self.entity_rows, self.messages)
+        if kind == "boss":
+            return sheets.boss_sheet(self.resolved_bosses, self.messages)
+        return sheets.named_items(self.entity_rows, self.messages, [kind])
+
+    def item_sheet(self, *kinds: str) -> DataFrame:
+        """The named items of some kinds with the paths of their icons."""
+        files = self.stage_files
+        items = of_kind(self.entity_rows, *kinds)
+        icons = textures.plan_conversions(items, files, textures.stored_icons(files))
+        return sheets.item_sheet(sheets.named_items(self.entity_rows, self.messages, kinds), icons)
+
+    def data_rows(self, kind: str, sheet: DataFrame | None = None) -> DataFrame:
+        """A catalog's data rows, from the given sheet or else from a fresh one."""
+        sheet = self.sheet(kind) if sheet is None else sheet
+        if kind == "waypoint":
+            return catalogs.waypoint_rows(sheet, self.flag_blocks)
+        if kind == "boss":
+            return catalogs.boss_rows(sheet, self.flag_blocks)
+        return catalogs.weapon_rows(sheet) if kind == "weapon" else catalogs.goods_rows(sheet)
+
+    def entries(self, kind: str) -> DataFrame:
+        """A catalog's entries, one per id."""
+        return catalogs.entries(self.data_rows(kind))
+
+    def flag_rows(self, kinds: Sequence[str] = FLAGGED_KINDS) -> DataFrame:
+        """Waypoint and boss data rows with their ``bit``, but without names or bosses' places.
+
+        No message is read: a boss has an English name exactly if its label names a character.
+        """
+        stand_ins = {"name_engus": F.col("character_label"), "map_text_id": F.lit(None).cast("bigint")}
+        unnamed = {
+            "waypoint": sheets.waypoints(self.entity_rows),
+            "boss": self.labelled_bosses().withColumns(stand_ins),
+        }
+        columns = ["kind", "id", "data_order", "place_id", "bit"]
+        return union_all(self.data_rows(kind, unnamed[kind]).select(*columns) for kind in kinds)
+
+    def flag_entries(self, kinds: Sequence[str] = FLAGGED_KINDS) -> DataFrame:
+        """The entries among the :meth:`flag_rows`."""
+        return materialize(catalogs.entries(self.flag_rows(kinds)).drop("data_order", "copies"))
+
+    def named_flag_entries(self, lang: str, kinds: Sequence[str] = FLAGGED_KINDS) -> DataFrame:
+        """Waypoint and boss entries with their flag, their place and their names in ``lang``."""
+        columns = [
+            "kind",
+            "id",
+            "bit",
+            "eventflag_id",
+            "place_id",
+            in_language("name", lang).alias("name"),
+            in_language("mapname", lang).alias("place_name"),
+        ]
+        return materialize(union_all(self.entries(kind).select(*columns) for kind in kinds))
+
+    def item_entries(self, lang: str) -> DataFrame:
+        """Weapon and goods entries with their type, their icon and their name in ``lang``."""
+        columns = [
+            "kind",
+            F.col("id").alias("item_id"),
+            F.col("item_type").cast("string"),
+            "icon_id",
+            in_language("name", lang).alias("name"),
+        ]
+        return materialize(union_all(self.entries(kind).select(*columns) for kind in ITEM_KINDS))
