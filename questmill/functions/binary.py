@@ -26,10 +26,14 @@ def uint_be(data: Column) -> Column:
     return F.conv(F.hex(data), 16, 10).try_cast("bigint")
 
 
-def uint_le(data: ColumnOrName, offset: Column | int = 0, width: int = 4) -> Column:
+def reversed_bytes(data: ColumnOrName, width: int, offset: int = 0) -> Column:
+    """Up to ``width`` bytes from ``offset``, last first; Spark's ``reverse`` is only for text."""
+    return F.concat(*(F.substring(data, offset + n, 1) for n in range(width, 0, -1)))
+
+
+def uint_le(data: ColumnOrName, offset: int = 0, width: int = 4) -> Column:
     """Up to ``width`` little-endian bytes from ``offset`` as an unsigned number."""
-    first = offset if isinstance(offset, int) else offset.cast("int")
-    return uint_be(F.concat(*(F.substring(data, first + n, 1) for n in range(width, 0, -1))))
+    return uint_be(reversed_bytes(data, width, offset))
 
 
 def to_signed(unsigned: Column, width: Column | int) -> Column:
@@ -56,6 +60,15 @@ def zero_terminated_text(data: ColumnOrName) -> Column:
     return F.try_validate_utf8(F.substring_index(as_column(data).cast("string"), "\0", 1))
 
 
+def concat_in_order(piece: ColumnOrName, order: ColumnOrName) -> Column:
+    """An aggregate that joins binary pieces by ``order``. The result must fit in a row."""
+    # Casts between binary and string keep the bytes, and this is far faster than ``listagg``.
+    ordered = F.struct(
+        as_column(order).alias("order"), as_column(piece).cast("string").alias("piece")
+    )
+    return F.array_join(F.sort_array(F.collect_list(ordered))["piece"], "").cast("binary")
+
+
 def data_uri(data: ColumnOrName, media_type: str) -> Column:
     """The bytes as a Base64 data URI on one line; null bytes give the bare prefix."""
     encoded = F.replace(F.base64(data), F.lit("\r\n"))

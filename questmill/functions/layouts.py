@@ -1,0 +1,144 @@
+"""Describing a little-endian binary format as data, and reading it with Spark's own functions.
+
+The game's byte layouts are not part of this library; a caller states them like this::
+
+    Record(version=UInt(4), members=Repeated(start=12, count=UInt(8), stride=12, item=Record(
+        name=TerminatedText(UInt(0)), content=Span(UInt(4), UInt(8)))))
+
+A field's position counts from the start of the record that it is in. Positions read from the file
+count from the start of the file. Whatever reaches beyond the end of the file reads as null.
+"""
+
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from questmill.functions.basics import ColumnOrName, as_column, bind
+from questmill.functions.binary import byte_range, reversed_bytes, zero_terminated_text
+
+# Well-formed UTF-16LE in hex, up to and including the first zero unit.
+_UTF16_WITH_END = r"^(?:..D[89AB]..D[C-F]|(?!0000|..D[89A-F])....)*+0000"
+
+# How far to look for a text's end. Each is only tried if the one before was too short.
+_TEXT_WINDOWS = (256, 1 << 14, 1 << 29)
+
+
+class Field(ABC):
+    """A part of a binary format."""
+
+    @abstractmethod
+    def read(self, data: Column, base: Column) -> Column:
+        """The field's value in the record that starts at ``base``."""
+
+    def decode(self, data: ColumnOrName) -> Column:
+        """The value of a field that describes a whole file."""
+        return bind(as_column(data), lambda bound: self.read(bound, F.lit(0).cast("bigint")))
+
+
+@dataclass(frozen=True)
+class Bytes(Field):
+    """``width`` raw bytes."""
+
+    at: int
+    width: int
+
+    def read(self, data: Column, base: Column) -> Column:
+        return _whole_range(data, base + self.at, self.width)
+
+
+@dataclass(frozen=True)
+class UInt(Field):
+    """An unsigned number. All 64 bits fit into the types ``decimal(20,0)`` and ``string``."""
+
+    at: int
+    width: int = 4
+    data_type: str = "bigint"
+
+    def read(self, data: Column, base: Column) -> Column:
+        big_endian = reversed_bytes(Bytes(self.at, self.width).read(data, base), self.width)
+        return F.conv(F.hex(big_endian), 16, 10).try_cast(self.data_type)
+
+
+@dataclass(frozen=True)
+class Flag(Field):
+    """A byte that is true unless it is zero."""
+
+    at: int
+
+    def read(self, data: Column, base: Column) -> Column:
+        return Bytes(self.at, 1).read(data, base) != F.lit(b"\0")
+
+
+@dataclass(frozen=True)
+class PaddedText(Field):
+    """UTF-8 text that is filled up to ``width`` bytes with zeros."""
+
+    at: int
+    width: int
+
+    def read(self, data: Column, base: Column) -> Column:
+        return zero_terminated_text(Bytes(self.at, self.width).read(data, base))
+
+
+@dataclass(frozen=True)
+class TerminatedText(Field):
+    """UTF-16 text of any length that lies at ``offset`` and ends in a zero; offset 0 means null."""
+
+    offset: Field
+
+    def read(self, data: Column, base: Column) -> Column:
+        def text_at(start: Column) -> Column:
+            windows = (F.hex(byte_range(data, start, size)) for size in _TEXT_WINDOWS)
+            found = (F.regexp_substr(window, F.lit(_UTF16_WITH_END)) for window in windows)
+            text = F.substring_index(F.decode(F.unhex(F.coalesce(*found)), "UTF-16LE"), "\0", 1)
+            return F.when(start.between(1, F.octet_length(data)), text)
+
+        return bind(self.offset.read(data, base), text_at)
+
+
+@dataclass(frozen=True)
+class Span(Field):
+    """The ``size`` bytes that lie at ``offset``."""
+
+    offset: Field
+    size: Field
+
+    def read(self, data: Column, base: Column) -> Column:
+        return _whole_range(data, self.offset.read(data, base), self.size.read(data, base))
+
+
+@dataclass(frozen=True)
+class Repeated(Field):
+    """An array of ``count`` items that lie ``stride`` bytes apart from ``start`` on."""
+
+    start: int | Field
+    count: int | Field
+    stride: int
+    item: Field
+
+    def read(self, data: Column, base: Column) -> Column:
+        start = self.start.read(data, base) if isinstance(self.start, Field) else base + self.start
+        count = self.count.read(data, base) if isinstance(self.count, Field) else F.lit(self.count)
+        items = F.transform(
+            F.array_repeat(start, count.cast("int")),
+            lambda first, n: self.item.read(data, first + n * self.stride),
+        )
+        return F.when(start + count * self.stride <= F.octet_length(data), items)
+
+
+class Record(Field):
+    """A struct of named fields."""
+
+    def __init__(self, **fields: Field):
+        self.fields = fields
+
+    def read(self, data: Column, base: Column) -> Column:
+        return F.struct(
+            *(field.read(data, base).alias(name) for name, field in self.fields.items())
+        )
+
+
+def _whole_range(data: Column, start: Column, size: Column | int) -> Column:
+    return F.when(start + size <= F.octet_length(data), byte_range(data, start, size))

@@ -76,7 +76,9 @@ class Expansion:
             F.array().cast("array<int>").alias("positions"),
         )
         is_deferred = F.col("state") == _DEFERRED
-        return expand_fully(roots, lambda rows: flat_map_records(rows, self._walk, _NODES), is_deferred)
+        return expand_fully(
+            roots, lambda rows: flat_map_records(rows, self._walk, _NODES), is_deferred
+        )
 
     def _walk(self, root: dict) -> Iterator[dict]:
         unpacked = 0
@@ -89,7 +91,9 @@ class Expansion:
             data = node.pop("content")
             node.update(size=len(data), head=data[:SIGNATURE_BYTES])
             unpacked += len(data)
-            label = next((s.label for s in self.signatures if data.startswith(s.magic, s.offset)), None)
+            label = next(
+                (s.label for s in self.signatures if data.startswith(s.magic, s.offset)), None
+            )
             if label is None:
                 yield {**node, "state": LEAF, "content": data if self.keep_content else None}
             elif node is not root and unpacked > self.task_bytes:

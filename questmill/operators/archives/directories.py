@@ -55,7 +55,9 @@ def roll_up(manifest: DataFrame) -> DataFrame:
     )
     is_direct = F.col("directory") == F.col("folder")
     return (
-        per_folder.select("*", F.posexplode(enclosing_folders("folder")).alias("depth", "directory"))
+        per_folder.select(
+            "*", F.posexplode(enclosing_folders("folder")).alias("depth", "directory")
+        )
         .groupBy("directory", "depth")
         .agg(
             F.sum("entries").alias("entry_count"),

@@ -4,11 +4,11 @@ No pack is ever assembled. An entry is joined to just the chunks that it touches
 of one large pack spread over the whole cluster.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questmill.functions.basics import quotient, unless_sentinel
-from questmill.functions.binary import byte_length, byte_range
+from questmill.functions.binary import byte_length, byte_range, concat_in_order
 from questmill.functions.paths import relative_path
 from questmill.operators.common.joins import lookup, still_to_do
 from questmill.operators.common.keyed import first_per_key
@@ -22,18 +22,42 @@ def resolve_paths(index: DataFrame, dictionary: DataFrame) -> DataFrame:
     return index.join(dictionary, "path_hash", "left").withColumn("target", relative_path("path"))
 
 
-def with_payloads(entries: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Add each entry's ``payload``, padding included; null if any of its bytes is missing."""
-    joined = F.coalesce(F.expr("listagg(piece) WITHIN GROUP (ORDER BY chunk_no)"), F.lit(b""))
-    assembled = _pieces(entries, chunks).groupBy(*entries.columns).agg(joined.alias("payload"))
-    is_whole = byte_length("payload") == F.col("padded_size")
-    return assembled.withColumn("payload", F.when(is_whole, F.col("payload")))
+def with_payloads(
+    entries: DataFrame, chunks: DataFrame, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """Add each distinct entry's ``payload``, padding included; null if any byte of it is missing.
 
+    Only entries that span several chunks are shuffled a second time, to be put together.
+    """
+    # Chunks compress so well that their file size would tempt Spark into broadcasting them.
+    spans = _spans(entries, chunks, chunk_bytes).join(
+        chunks.hint("merge"), ["pack", "chunk_no"], "left"
+    )
+    pieces = spans.withColumn(
+        "piece", byte_range("content", F.col("span_start"), F.col("span_size"))
+    )
+    is_split = F.col("span_size") < F.col("padded_size")
+    only_piece = F.coalesce("piece", F.lit(b"")).alias("payload")
+    all_pieces = concat_in_order("piece", "chunk_no").alias("payload")
+    whole = pieces.where(~is_split).select(*entries.columns, only_piece)
+    joined = pieces.where(is_split).groupBy(*entries.columns).agg(all_pieces)
+    is_complete = byte_length("payload") == F.col("padded_size")
+    return whole.unionByName(joined).withColumn("payload", F.when(is_complete, F.col("payload")))
+
+
+def unpadded_payload() -> Column:
+    """An entry's payload without its padding, where the index says how much that is."""
+    return byte_range(
+        "payload", 0, F.least(unless_sentinel("unpadded_size", 0), byte_length("payload"))
+    )
 
-def with_readability(entries: DataFrame, chunks: DataFrame) -> DataFrame:
+
+def with_readability(
+    entries: DataFrame, chunks: DataFrame, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Add ``is_readable``: whether all of an entry's bytes exist. Shuffles none of those bytes."""
     sizes = chunks.select("pack", "chunk_no", byte_length("content").alias("chunk_size"))
-    spans = _spans(entries, chunks).join(sizes, ["pack", "chunk_no"], "left")
+    spans = _spans(entries, chunks, chunk_bytes).join(sizes, ["pack", "chunk_no"], "left")
     is_held = F.col("span_start") + F.col("span_size") <= F.col("chunk_size")
     bytes_held = F.zeroifnull(F.sum(F.when(is_held, F.col("span_size"))))
     return spans.groupBy(*entries.columns).agg(
@@ -65,6 +89,28 @@ def pending_targets(entries: DataFrame, stored: DataFrame) -> DataFrame:
     return still_to_do(firsts, stored.select(F.col("path").alias("target")), ["target"])
 
 
+def conflicting_targets(entries: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The targets whose readable entries differ in their bytes, with the entry that is unpacked.
+
+    Only entries that share their target with another are cut out of their packs.
+    """
+    named = entries.where(F.col("target").isNotNull()).drop("path", "path_hash", "checksum")
+    shared = named.groupBy("target").count().where(F.col("count") > 1)
+    rivals = with_payloads(lookup(named, shared, "target", "left_semi"), chunks)
+    return (
+        rivals.select("target", "entry_id", "pack", F.sha2(unpadded_payload(), 256).alias("sha256"))
+        .where(F.col("sha256").isNotNull())
+        .groupBy("target")
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_distinct("sha256").alias("contents"),
+            F.min("entry_id").alias("entry_id"),
+            F.min_by("pack", "entry_id").alias("pack"),
+        )
+        .where(F.col("contents") > 1)
+    )
+
+
 def manifest(entries: DataFrame, stored: DataFrame) -> DataFrame:
     """One manifest row per entry, describing what ``stored`` holds for its target."""
     contents = stored.select(
@@ -92,7 +138,11 @@ def entry_problems(entries: DataFrame) -> DataFrame:
         F.when(F.col("path").isNull(), "unknown_hash"), F.when(~F.col("is_readable"), "unreadable")
     )
     return entries.select(
-        "entry_id", F.explode(F.array_compact(problems)).alias("problem"), "pack", "path_hash", "path"
+        "entry_id",
+        F.explode(F.array_compact(problems)).alias("problem"),
+        "pack",
+        "path_hash",
+        "path"
     )
 
 
@@ -127,33 +177,27 @@ def layout_issues(index: DataFrame) -> DataFrame:
     )
 
 
-def _spans(entries: DataFrame, chunks: DataFrame) -> DataFrame:
+def _spans(entries: DataFrame, chunks: DataFrame, chunk_bytes: int) -> DataFrame:
     """One row per entry and chunk that it touches, with the span that it needs of that chunk.
 
     An entry that is empty, or larger than its whole pack, keeps one row without a chunk.
     """
-    capacities = chunks.groupBy("pack").agg((F.count("*") * CHUNK_BYTES).alias("capacity"))
-    size, skipped = F.col("padded_size"), F.col("file_offset") % CHUNK_BYTES
+    capacities = chunks.groupBy("pack").agg((F.count("*") * chunk_bytes).alias("capacity"))
+    size, skipped = F.col("padded_size"), F.col("file_offset") % chunk_bytes
     steps = F.when(
         size.between(1, F.col("capacity")),
-        F.sequence(F.lit(0), quotient(skipped + size - 1, CHUNK_BYTES)),
+        F.sequence(F.lit(0), quotient(skipped + size - 1, chunk_bytes)),
     )
     step = F.col("step")
     span_start = F.when(step == 0, skipped).otherwise(0)
-    span_end = F.least(skipped + size - step * CHUNK_BYTES, F.lit(CHUNK_BYTES))
+    span_end = F.least(skipped + size - step * chunk_bytes, F.lit(chunk_bytes))
     return (
         lookup(entries, capacities, "pack")
         .withColumn("step", F.explode_outer(steps))
         .select(
             *entries.columns,
-            (quotient("file_offset", CHUNK_BYTES) + step).alias("chunk_no"),
+            (quotient("file_offset", chunk_bytes) + step).alias("chunk_no"),
             span_start.alias("span_start"),
             (span_end - span_start).alias("span_size"),
         )
     )
-
-
-def _pieces(entries: DataFrame, chunks: DataFrame) -> DataFrame:
-    # Chunks compress so well that their file size would tempt Spark into broadcasting them.
-    spans = _spans(entries, chunks).join(chunks.hint("merge"), ["pack", "chunk_no"], "left")
-    return spans.withColumn("piece", byte_range("content", F.col("span_start"), F.col("span_size")))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import ColumnOrName, as_column
+from questmill.functions.basics import ColumnOrName
 from questmill.functions.binary import uint_be
 
 WORD_BYTES = 4
@@ -31,19 +31,20 @@ def set_words(
     reads as zeros. Rows for which ``keep``, an expression over the keys, is true give their
     first word even if it is 0, so that they survive into a later aggregate.
     """
-    nothing = F.lit(b"")
+    bitmaps = {"_on": bitmap} if unless is None else {"_on": bitmap, "_off": unless}
     pieces = rows.select(
         *keys,
         F.lit(0).cast("bigint").alias("byte_offset"),
-        F.coalesce(as_column(bitmap), nothing).alias("_on"),
-        (nothing if unless is None else F.coalesce(as_column(unless), nothing)).alias("_off"),
+        *(F.coalesce(bits, F.lit(b"")).alias(name) for name, bits in bitmaps.items()),
     )
     kept = F.lit(False) if keep is None else keep & (F.col("byte_offset") == 0)
     for width in _PIECE_BYTES:
-        pieces = _cut(pieces, keys, width).where((F.col("_on") != F.col("_off")) | kept)
-    word = uint_be(F.col("_on")).bitwiseAND(F.bitwise_not(uint_be(F.col("_off"))))
-    words = pieces.select(*keys, "byte_offset", word.alias("word"))
-    return words if unless is None else words.where((F.col("word") != 0) | kept)
+        nothing_new = F.lit(bytes(width)) if unless is None else F.col("_off")
+        pieces = _cut(pieces, list(bitmaps), width).where((F.col("_on") != nothing_new) | kept)
+    word = _word("_on") if unless is None else _word("_on").bitwiseAND(F.bitwise_not(_word("_off")))
+    return pieces.select(*keys, "byte_offset", word.alias("word")).where(
+        (F.col("word") != 0) | kept
+    )
 
 
 def set_bits(
@@ -53,23 +54,25 @@ def set_bits(
 
     Bits count from 0, starting with the high bit of the first byte.
     """
-    places = F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))).alias("_place")
+    places = F.explode(F.sequence(F.lit(0), F.length(F.bin("word")) - 1)).alias("_place")
+    bit = F.col("byte_offset") * 8 + (WORD_BITS - 1) - F.col("_place")
     return (
         set_words(rows, keys, bitmap, unless)
         .select("*", places)
-        .where(F.getbit("word", WORD_BITS - 1 - F.col("_place")) == 1)
-        .select(*keys, (F.col("byte_offset") * 8 + F.col("_place")).alias("bit"))
+        .where(F.getbit("word", "_place") == 1)
+        .select(*keys, bit.alias("bit"))
     )
 
 
-def _cut(pieces: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Cut both bitmaps into pieces of ``width`` bytes, filled up with zeros."""
-    last_byte = F.greatest(F.octet_length("_on") - 1, F.lit(0))
-    starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(width))).alias("_start")
+def _cut(pieces: DataFrame, bitmaps: Sequence[str], width: int) -> DataFrame:
+    """Cut the bitmaps side by side into pieces of ``width`` bytes; empty ones give one piece."""
+    # Generated code copies a column once per piece unless the generator itself reads it.
+    longest = F.greatest(F.lit(1), *(F.octet_length(name) for name in bitmaps))
+    starts = F.explode(F.sequence(F.lit(1), longest, F.lit(width))).alias("_start")
+    cuts = {name: F.substring(name, F.col("_start"), width) for name in bitmaps}
+    offset = F.col("byte_offset") + F.col("_start") - 1
+    return pieces.select("*", starts).withColumns({"byte_offset": offset, **cuts}).drop("_start")
 
-    def piece(name: str) -> Column:
-        cut = F.substring(name, F.col("_start") + 1, width)
-        return F.rpad(cut, width, F.lit(b"\0")).alias(name)
 
-    offset = (F.col("byte_offset") + F.col("_start")).alias("byte_offset")
-    return pieces.select("*", starts).select(*keys, offset, piece("_on"), piece("_off"))
+def _word(piece: str) -> Column:
+    return uint_be(F.rpad(piece, WORD_BYTES, F.lit(b"\0")))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def rename_prefix(rows: DataFrame, old: str, new: str, only: Sequence[str] | None = None) -> DataFrame:
+def rename_prefix(
+    rows: DataFrame, old: str, new: str, only: Sequence[str] | None = None
+) -> DataFrame:
     """Rename ``<old>_x`` to ``<new>_x``, for every x or just those in ``only``."""
     suffixes = _suffixes(rows, old) if only is None else only
     return rows.withColumnsRenamed({f"{old}_{suffix}": f"{new}_{suffix}" for suffix in suffixes})

@@ -9,6 +9,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
+_ANY_NUMBER_OF_PARTITIONS = 1 << 24
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "left"
@@ -16,10 +18,10 @@ def lookup(
     """Join rows, whose keys may be hot, to a table that was just aggregated by those keys.
 
     Spark only splits a skewed join if both sides come straight from a shuffle. An aggregate on
-    the join keys would be fused with the join and send all rows of a hot key to one task, so
-    the summary is rebalanced first. That also shows Spark its true size.
+    the join keys would be fused with the join and send all rows of a hot key to one task. A
+    coalesce that merges nothing costs nothing, but keeps the two apart.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
 def still_to_do(wanted: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -22,7 +22,9 @@ def throttle(events: DataFrame, key: str, arrival: str, time: str, hold: int) ->
     In the order of ``arrival``, a distinct number, an event passes if it is its key's first or
     its ``time`` is at least ``hold`` after that of the last one that passed.
     """
-    slices = checkpoint(_time_slices(_record_setters(events, key, arrival, time), key, arrival, time, hold))
+    slices = checkpoint(
+        _time_slices(_record_setters(events, key, arrival, time), key, arrival, time, hold)
+    )
     openers = (
         slices.select(key, F.explode(_possible_runs(hold)).alias("run"))
         .groupBy(key)
@@ -34,21 +36,29 @@ def throttle(events: DataFrame, key: str, arrival: str, time: str, hold: int) ->
 
 
 def _record_setters(events: DataFrame, key: str, arrival: str, time: str) -> DataFrame:
-    """The events that are later than all before them. No other can pass, and these are in time order."""
+    """The events later than all before them: no other can pass, and these are in time order."""
     sliced = range_slices(events.select(key, arrival, time), [key, arrival])
     scanned = with_max_before(sliced, [key], [arrival], F.col(time), "latest")
     return scanned.where(F.col("latest").isNull() | (F.col(time) > F.col("latest")))
 
 
 def _time_slices(events: DataFrame, key: str, arrival: str, time: str, hold: int) -> DataFrame:
-    """Per key and slice its ``times``, their ``arrivals`` and each one's ``next`` to pass, by index."""
-    within_hold = Window.partitionBy(key, "slice").orderBy(time).rangeBetween(Window.unboundedPreceding, hold - 1)
+    """Per key and slice its ``times``, ``arrivals`` and the index of each ``next`` to pass."""
+    within_hold = (
+        Window.partitionBy(key, "slice")
+        .orderBy(time)
+        .rangeBetween(Window.unboundedPreceding, hold - 1)
+    )
     in_order = F.sort_array(F.collect_list(F.struct(time, arrival, "next")))
     return (
         events.withColumn("slice", floor_div(time, hold * HOLDS_PER_SLICE))
         .withColumn("next", F.count("*").over(within_hold).cast("int"))
         .groupBy(key, "slice")
-        .agg(in_order[time].alias("times"), in_order[arrival].alias("arrivals"), in_order["next"].alias("next"))
+        .agg(
+            in_order[time].alias("times"),
+            in_order[arrival].alias("arrivals"),
+            in_order["next"].alias("next"),
+        )
     )
 
 

@@ -48,7 +48,9 @@ def waypoint_rows(sheet: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def boss_rows(sheet: DataFrame, blocks: DataFrame) -> DataFrame:
     """The first named boss row of each flag that a save can hold, so one row per fight."""
-    named = sheet.where(F.col("name_engus").isNotNull()).withColumnRenamed("map_text_id", "place_id")
+    named = sheet.where(F.col("name_engus").isNotNull()).withColumnRenamed(
+        "map_text_id", "place_id"
+    )
     fights = first_per_key(named, ["eventflag_id"], ["row_no"])
     return _as_catalog(with_flag_addresses(fights, blocks), "boss", F.col("row_no"))
 
@@ -85,8 +87,12 @@ def text_lookup(data_rows: DataFrame) -> DataFrame:
         for name, (key, prefix) in text_maps_of(data_rows).items()
     ]
     assigned = data_rows.select("kind", "data_order", F.inline(F.array(*maps)))
-    last = last_per_key(assigned.where(F.col("id").isNotNull()), ["kind", "text_map", "id"], ["data_order"])
-    each_language = F.explode(F.map_from_arrays(F.lit(list(LANGUAGES)), "texts")).alias("lang", "text")
+    last = last_per_key(
+        assigned.where(F.col("id").isNotNull()), ["kind", "text_map", "id"], ["data_order"]
+    )
+    each_language = F.explode(
+        F.map_from_arrays(F.lit(list(LANGUAGES)), "texts")
+    ).alias("lang", "text")
     return last.select("*", each_language).select("kind", "lang", "text_map", "id", "text")
 
 

@@ -41,7 +41,7 @@ def with_map_cell(entities: DataFrame) -> DataFrame:
 
 
 def with_flag_addresses(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add where ``eventflag_id`` lies in a bitmap: ``block``, ``bit``, ``byte_offset``, ``bit_mask``.
+    """Add the ``block``, ``bit``, ``byte_offset`` and ``bit_mask`` of ``eventflag_id``.
 
     Rows whose flag is in no listed block are dropped, since no save can tell their state.
     """

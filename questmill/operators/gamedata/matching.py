@@ -41,7 +41,9 @@ def distinct_labels(bosses: DataFrame) -> DataFrame:
     return bosses.select(F.explode(both).alias(*_LABEL)).where(F.col("label") != "").distinct()
 
 
-def candidates(labels: DataFrame, aliases: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
+def candidates(
+    labels: DataFrame, aliases: DataFrame, rules: LabelRules = LabelRules()
+) -> DataFrame:
     """The names that each label may stand for; a lower ``rank`` is a better guess.
 
     The rules rewrite a label into a tree of ever shorter texts. A text's rank spells the way to
@@ -170,6 +172,8 @@ def _rewrite_tree(label: Column, is_character: Column, rules: LabelRules) -> Col
         deeper = F.array_append(levels, F.flatten(F.transform(deepest, rewrites)))
         return F.when(F.size(deepest) > 0, deeper).otherwise(levels)
 
-    root = F.array(F.array(node(F.lit(""), label))).cast("array<array<struct<rank string, text string>>>")
+    root = F.array(F.array(node(F.lit(""), label))).cast(
+        "array<array<struct<rank string, text string>>>"
+    )
     # Every rewrite shortens its text, so a tree is no deeper than its label is long.
     return F.flatten(F.aggregate(F.sequence(F.lit(1), F.length(label)), root, grow))

@@ -57,7 +57,9 @@ def effective_entries(messages: DataFrame) -> DataFrame:
 def align_languages(messages: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
     """One row per file and id, with a ``text_<language>`` column for each language."""
     texts = {f"text_{lang}": _last_in(lang, F.col("text")) for lang in languages}
-    wide = _per_file_and_id(messages, languages).agg(*(text.alias(name) for name, text in texts.items()))
+    wide = _per_file_and_id(messages, languages).agg(
+        *(text.alias(name) for name, text in texts.items())
+    )
     return with_tag(wide).select("file_name", "id", "tag", "dlc", *texts)
 
 
@@ -114,13 +116,20 @@ def translation_coverage(messages: DataFrame) -> DataFrame:
     return (
         _per_file_and_id(messages, LANGUAGES)
         .agg(*entries)
-        .select("file_name", F.col(ENGLISH)["text"].alias("english"), F.inline(F.array(*each_language)))
+        .select(
+            "file_name", F.col(ENGLISH)["text"].alias("english"), F.inline(F.array(*each_language))
+        )
         .withColumn("state", states)
         .groupBy("file_name", "lang")
         .agg(
             F.count("*").alias("ids"),
-            *(F.count_if(state == s).alias(s) for s in ("missing", "blank", "placeholders", "translated")),
-            F.count_if((state == "translated") & (text == F.col("english"))).alias("same_as_english"),
+            *(
+                F.count_if(state == s).alias(s)
+                for s in ("missing", "blank", "placeholders", "translated")
+            ),
+            F.count_if(
+                (state == "translated") & (text == F.col("english"))
+            ).alias("same_as_english"),
         )
     )
 

@@ -5,12 +5,23 @@ from pyspark.sql import functions as F
 
 from questmill.functions.basics import text_after, text_before, without_prefix
 from questmill.functions.labels import split_label
+from questmill.functions.paths import base_name, without_extension
 from questmill.operators.common.joins import lookup
 from questmill.operators.common.keyed import first_per_key, last_per_key
 
 ALIAS_LIST_PREFIX = "alias_"
 
 
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Name lists from UTF-8 text files; a list is called as its file is, without the extension."""
+    text = F.regexp_replace(F.col("content").cast("string"), r"^\uFEFF|\r?\n\z", "")
+    lines = files.where(F.octet_length("content") > 0).select(
+        without_extension(base_name("path")).alias("list_name"),
+        F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line"),
+    )
+    return lines.select(F.col("line_no").cast("bigint"), "list_name", "line")
+
+
 def id_labels(name_lists: DataFrame) -> DataFrame:
     """The well-formed lines as ``kind``, ``id``, ``line_no`` and the untrimmed ``row_name``."""
     return name_lists.where(_starts_with_id()).select(
@@ -55,7 +66,9 @@ def attach_names(entities: DataFrame, name_lists: DataFrame) -> DataFrame:
 def labelled_bosses(entities: DataFrame, name_lists: DataFrame) -> DataFrame:
     """The boss rows with their first ``label``, split into place and character."""
     lines = id_labels(name_lists.where(F.col("list_name") == "boss"))
-    labels = first_per_key(lines, ["id"], ["line_no"]).select("id", F.col("row_name").alias("label"))
+    labels = first_per_key(lines, ["id"], ["line_no"]).select(
+        "id", F.col("row_name").alias("label")
+    )
     place, character = split_label("label")
     bosses = lookup(entities.where(F.col("kind") == "boss"), labels, "id")
     return bosses.withColumns({"place_label": place, "character_label": character})

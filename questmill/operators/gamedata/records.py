@@ -22,7 +22,13 @@ from questmill.operators.common.audits import is_blank
 from questmill.operators.common.keyed import first_per_key
 
 # The Spark type that each type of field is decoded to.
-VALUE_TYPES = {"uint": "bigint", "int": "bigint", "float": "double", "bytes": "string", "text": "string"}
+VALUE_TYPES = {
+    "uint": "bigint",
+    "int": "bigint",
+    "float": "double",
+    "bytes": "string",
+    "text": "string",
+}
 
 # The column that holds each of those in a table of cells.
 CELL_COLUMNS = {"bigint": "int_value", "double": "float_value", "string": "text_value"}
@@ -52,7 +58,9 @@ def resolve_definitions(tables: DataFrame, fields: DataFrame, aliases: DataFrame
         "minus_part": text_before_last("param", "_"),
     }
     fallbacks = {"alias": F.col("alias"), "none": F.col("param")}
-    guesses = F.create_map(*(c for rule, name in (variants | fallbacks).items() for c in (F.lit(rule), name)))
+    guesses = F.create_map(
+        *(c for rule, name in (variants | fallbacks).items() for c in (F.lit(rule), name))
+    )
     viable = (
         tables.join(aliases.select(F.col("text").alias("param"), "alias"), "param", "left")
         .select(*tables.columns, F.posexplode(guesses).alias("preference", "rule", "def_name"))
@@ -86,7 +94,9 @@ def layouts(fields: DataFrame) -> DataFrame:
     )
 
 
-def layouts_in_force(definitions: DataFrame, fields: DataFrame, version: int | None = None) -> DataFrame:
+def layouts_in_force(
+    definitions: DataFrame, fields: DataFrame, version: int | None = None
+) -> DataFrame:
     """Each table that has a definition, with its layout at ``version``, by default the latest."""
     known = layouts(fields)
     if version is not None:
@@ -113,7 +123,7 @@ def version_census(definitions: DataFrame, fields: DataFrame, counts: DataFrame)
 
 
 def with_layouts(records: DataFrame, table_layouts: DataFrame) -> DataFrame:
-    """The records of the tables that have a layout, with that layout and whether each ``fits`` it."""
+    """The records whose table has a layout, with that layout and whether each ``fits`` it."""
     return records.join(table_layouts, "param").withColumns(
         {
             "row_name": F.coalesce("row_name", F.lit("")),
@@ -134,17 +144,21 @@ def decode_cells(laid_out: DataFrame) -> DataFrame:
 def decode_table(records: DataFrame, fields: Sequence[Row], keep: Sequence[str]) -> DataFrame:
     """Records of one layout as the columns in ``keep`` and one typed column per field."""
     names = _distinct_names(fields, taken=keep)
-    return records.select(*keep, *(_field_value(field).alias(name) for field, name in zip(fields, names)))
+    return records.select(
+        *keep, *(_field_value(field).alias(name) for field, name in zip(fields, names))
+    )
 
 
 def with_fitting_version(records: DataFrame, versions: Sequence[Row]) -> DataFrame:
-    """Add ``version``: the newest of a definition's layouts that is as wide as the record, if any."""
+    """Add ``version``: that of the newest layout which is as wide as the record, if any."""
     newest_first = sorted(versions, key=lambda layout: layout.version, reverse=True)
     fits = (F.when(byte_length("payload") == v.record_width, v.version) for v in newest_first)
     return records.withColumn("version", F.coalesce(*fits, F.lit(None)).cast("bigint"))
 
 
-def decode_any_version(records: DataFrame, versions: Sequence[Row], keep: Sequence[str]) -> DataFrame:
+def decode_any_version(
+    records: DataFrame, versions: Sequence[Row], keep: Sequence[str]
+) -> DataFrame:
     """Records with a ``version`` as one typed column per field name that any version has."""
     readings: dict[str, dict[int, Row]] = {}
     for field, version in sorted((field, v.version) for v in versions for field in v.fields):
@@ -159,7 +173,9 @@ def decode_any_version(records: DataFrame, versions: Sequence[Row], keep: Sequen
             )
         )
 
-    return records.select(*keep, *(column(by_version).alias(name) for name, by_version in readings.items()))
+    return records.select(
+        *keep, *(column(by_version).alias(name) for name, by_version in readings.items())
+    )
 
 
 def empty_columns(laid_out: DataFrame) -> DataFrame:
@@ -170,7 +186,9 @@ def empty_columns(laid_out: DataFrame) -> DataFrame:
         is_empty = (field["width"] == 0) | ((field["field_type"] == "text") & is_blank(text))
         return F.struct(field["field_name"].alias("column_name"), is_empty.alias("is_empty"))
 
-    row_name = F.struct(F.lit("row_name").alias("column_name"), is_blank("row_name").alias("is_empty"))
+    row_name = F.struct(
+        F.lit("row_name").alias("column_name"), is_blank("row_name").alias("is_empty")
+    )
     return (
         laid_out.where("fits")
         .select("param", F.inline(F.array_prepend(F.transform("fields", emptiness), row_name)))
@@ -201,7 +219,10 @@ def _field_value(field: Row) -> Column:
 def _cell_value(value_type: str) -> Column:
     return F.coalesce(
         *(
-            F.when(F.col("field_type") == field_type, _decode(F.col("cell"), field_type, F.col("width")))
+            F.when(
+                F.col("field_type") == field_type,
+                _decode(F.col("cell"), field_type, F.col("width")),
+            )
             for field_type in VALUE_TYPES
             if VALUE_TYPES[field_type] == value_type
         )

@@ -24,7 +24,8 @@ def waypoint_sheet(entities: DataFrame, messages: DataFrame) -> DataFrame:
 
     Of several areas or message files with an id the last wins, and the row is marked ``ambiguous``.
     """
-    areas = last_per_key(of_kind(entities, "area"), ["id"], ["row_no"], count_as="area_rows").select(
+    last_areas = last_per_key(of_kind(entities, "area"), ["id"], ["row_no"], count_as="area_rows")
+    areas = last_areas.select(
         F.col("id").alias("map_id"), F.col("text_id").alias("map_text_id"), "area_rows"
     )
     named_areas = localize(areas, messages, "map_text_id", "MenuText", "mapname", files="last")
@@ -44,7 +45,7 @@ def waypoint_sheet(entities: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def boss_sheet(bosses: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each boss with the names that its labels resolved to; in English its label is the fallback."""
+    """Each boss with the names that its labels resolved to, in English else with its label."""
     named = localize(bosses, messages, "npc_text_id", CHARACTER_TAG, "name", files="first")
     placed = localize(named, messages, "map_text_id", PLACE_TAG, "mapname", files="first")
     return (
@@ -66,10 +67,13 @@ def boss_sheet(bosses: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def named_items(entities: DataFrame, messages: DataFrame, kinds: Sequence[str] = ITEM_KINDS) -> DataFrame:
+def named_items(
+    entities: DataFrame, messages: DataFrame, kinds: Sequence[str] = ITEM_KINDS
+) -> DataFrame:
     """One row per weapon or goods row and message file that names it; unnamed items stay."""
     named = union_all(
-        localize(of_kind(entities, kind), messages, "id", LINKS[kind]["id"], "name") for kind in kinds
+        localize(of_kind(entities, kind), messages, "id", LINKS[kind]["id"], "name")
+        for kind in kinds
     )
     return named.select(
         "row_no",

@@ -44,7 +44,10 @@ def plan_conversions(items: DataFrame, files: DataFrame, icons: DataFrame) -> Da
         & (pixel_bytes == byte_length("content") - _HEADER_BYTES)
     )
     textures = files.where(F.col("path").startswith(TEXTURE_FOLDER)).select(
-        F.col("path").alias("source"), is_sound.alias("is_sound"), "content", F.lit(True).alias("has_source")
+        F.col("path").alias("source"),
+        is_sound.alias("is_sound"),
+        "content",
+        F.lit(True).alias("has_source")
     )
     existing = icons.select("path", F.lit(True).alias("exists"))
     status = (
@@ -80,7 +83,9 @@ def convert(planned: DataFrame) -> DataFrame:
         if icon["texture"] is not None:
             bgra = np.frombuffer(icon["texture"], np.uint8, offset=_HEADER_BYTES)
             rgba = bgra.reshape(icon["height"], icon["width"], 4)[:, :, [2, 1, 0, 3]]
-            icon.update(rgba_sha256=hashlib.sha256(rgba.tobytes()).hexdigest(), content=encode_png(rgba))
+            icon.update(
+                rgba_sha256=hashlib.sha256(rgba.tobytes()).hexdigest(), content=encode_png(rgba)
+            )
         yield icon
 
     return flat_map_records(planned, encode, _CONVERTED)
@@ -90,7 +95,9 @@ def encode_png(rgba: np.ndarray) -> bytes:
     """A height × width × 4 array of bytes as an 8-bit RGBA PNG."""
 
     def chunk(name: bytes, body: bytes) -> bytes:
-        return struct.pack(">I", len(body)) + name + body + struct.pack(">I", zlib.crc32(name + body))
+        return (
+            struct.pack(">I", len(body)) + name + body + struct.pack(">I", zlib.crc32(name + body))
+        )
 
     height, width, _ = rgba.shape
     unfiltered_lines = np.pad(rgba.reshape(height, -1), ((0, 0), (1, 0)))

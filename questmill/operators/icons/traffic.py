@@ -72,14 +72,14 @@ def hot_icons(requests: DataFrame, min_share: float) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("icon_id"), tracked).alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = partial.agg(
+    # A constant key, unlike none, gives no row without requests; Spark cannot merge zero sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("total").alias("total"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / cut)))
     return (
-        merged.where(F.col("total") > 0)
-        .select("total", F.inline(top))
+        merged.select("total", F.inline(top))
         .where(F.col("count") >= cut * F.col("total"))
         .select(F.col("item").alias("icon_id"), F.col("count").alias("requests"))
     )

@@ -17,7 +17,7 @@ SPELL_TYPE_CODES = (5, 16, 17, 18)
 
 
 def worklist(items: DataFrame, icons: DataFrame) -> DataFrame:
-    """The icons of weapons and spells that ``icons`` lacks, each with its first usable item name."""
+    """The icons of weapons and spells that ``icons`` lacks, each with its first usable name."""
     name = F.col(f"name_{WIKI_LANGUAGE}")
     is_shown = (F.col("kind") == "weapon") | F.col("type_code").isin(*SPELL_TYPE_CODES)
     usable = items.where(is_shown & F.col("icon_id").isNotNull())
@@ -57,4 +57,6 @@ def with_image_urls(wanted: DataFrame, pages: DataFrame) -> DataFrame:
         .when(F.col("image_url").isNull(), "no_image")
         .otherwise("found")
     )
-    return wanted.join(urls, "name", "left").select(*wanted.columns, status.alias("status"), "image_url")
+    return wanted.join(urls, "name", "left").select(
+        *wanted.columns, status.alias("status"), "image_url"
+    )

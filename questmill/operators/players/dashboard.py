@@ -18,12 +18,22 @@ from questmill.functions.characters import (
     is_empty_hand,
     split_weapon,
 )
+from questmill.functions.flags import is_bit_set
 from questmill.operators.common.bitmaps import set_bits
 from questmill.operators.common.joins import lookup
 from questmill.operators.gamedata.entities import FLAGGED_KINDS
 from questmill.operators.players.saves import all_slots, shown_slots
 
-ATTRIBUTES = ("vigor", "mind", "endurance", "strength", "dexterity", "intelligence", "faith", "arcane")
+ATTRIBUTES = (
+    "vigor",
+    "mind",
+    "endurance",
+    "strength",
+    "dexterity",
+    "intelligence",
+    "faith",
+    "arcane",
+)
 GAUGES = ("hp", "fp", "sp")
 HOLDERS = ("lefthand", "righthand", "arrows", "bolts", "spells")
 
@@ -87,11 +97,43 @@ def loadouts(saves: DataFrame, items: DataFrame) -> DataFrame:
         "upgrade_level",
         "item_type",
         F.when(~is_empty, F.col("icon_id")).alias("icon_id"),
-        F.when(is_empty, "").otherwise(F.coalesce("name", F.col("item_id").cast("string"))).alias("name"),
+        F.when(is_empty, "")
+        .otherwise(F.coalesce("name", F.col("item_id").cast("string")))
+        .alias("name"),
         "is_empty",
     )
 
 
+def hands(saves: DataFrame) -> DataFrame:
+    """The shown character's weapon ids as two bars: right hand and arrows, left hand and bolts."""
+
+    def bar(*holders: str) -> Column:
+        values = F.flatten(F.array_compact(F.array(*holders)))
+        return F.transform(values, lambda value: split_weapon(value)[0])
+
+    return shown_slots(saves).select(
+        "account_id",
+        "slot",
+        bar("righthand", "arrows").alias("right_bar"),
+        bar("lefthand", "bolts").alias("left_bar"),
+    )
+
+
+def resting_places(saves: DataFrame, waypoints: DataFrame) -> DataFrame:
+    """The waypoint that the shown character last rested at, and whether it is unlocked."""
+    shown = shown_slots(saves).select(
+        "account_id", "slot", F.col("last_waypoint_id").alias("id"), "event_flags"
+    )
+    return shown.join(waypoints, "id", "left").select(
+        "account_id",
+        "slot",
+        F.col("id").alias("waypoint_id"),
+        "name",
+        "place_name",
+        is_bit_set("event_flags", "bit").alias("is_unlocked"),
+    )
+
+
 def progress_by_place(saves: DataFrame, entries: DataFrame) -> DataFrame:
     """Per slot, kind and place where anything is set: how many of the place's entries are."""
     # Inside a struct, a null place is a join key like any other.

@@ -28,11 +28,13 @@ def history(uploads: DataFrame) -> DataFrame:
 
 
 def history_links(uploads: DataFrame) -> DataFrame:
-    """Each save of the history but the first, with its ``previous_version`` and ``previous_upload_id``."""
+    """The history's later saves, with their ``previous_version`` and ``previous_upload_id``."""
     versions = history(uploads).select("account_id", "version", "upload_id")
     # Versions are distinct seconds, so a day holds at most 86,400 of them.
     by_day = versions.withColumn(SLICE, floor_div("version", SECONDS_PER_DAY))
-    linked = with_max_before(by_day, ["account_id"], ["version"], F.struct("version", "upload_id"), "previous")
+    linked = with_max_before(
+        by_day, ["account_id"], ["version"], F.struct("version", "upload_id"), "previous"
+    )
     return linked.where(F.col("previous").isNotNull()).select(
         *versions.columns,
         F.col("previous.version").alias("previous_version"),
@@ -59,24 +61,30 @@ def accepted_saves(arriving: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def slot_steps(links: DataFrame, saves: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per link and ``slot`` that both of its saves have, with ``<field>`` and ``previous_<field>``.
+    """Each ``slot`` that both saves of a link have, with ``<field>`` and ``previous_<field>``.
 
     Saves are ordered on their narrow keys alone; their fields are joined in afterwards by id.
     """
-    contents = last_per_key(saves.select("upload_id", "slots", *fields), ["upload_id"], ["upload_id"])
+    contents = last_per_key(
+        saves.select("upload_id", "slots", *fields), ["upload_id"], ["upload_id"]
+    )
     previous = contents.toDF(*(f"previous_{name}" for name in contents.columns))
     both = [*fields, *(f"previous_{field}" for field in fields)]
     return (
         links.join(contents.hint("merge"), "upload_id")
         .join(previous.hint("merge"), "previous_upload_id")
         .select("*", slot_numbers(F.least("slots", "previous_slots")))
-        .select(*links.columns, "slot", *(F.get(field, F.col("slot")).alias(field) for field in both))
+        .select(
+            *links.columns, "slot", *(F.get(field, F.col("slot")).alias(field) for field in both)
+        )
     )
 
 
 def rollbacks(uploads: DataFrame) -> DataFrame:
     """The slots that lost play time or flags between two consecutive saves."""
-    steps = slot_steps(history_links(uploads), readable_saves(uploads), ["seconds_played", "event_flags"])
+    steps = slot_steps(
+        history_links(uploads), readable_saves(uploads), ["seconds_played", "event_flags"]
+    )
     seconds_lost = F.greatest(F.col("previous_seconds_played") - F.col("seconds_played"), F.lit(0))
     comparable = byte_range("previous_event_flags", 0, F.octet_length("event_flags"))
     keys = ["account_id", "version", "slot", "previous_version", "seconds_lost"]
@@ -139,7 +147,7 @@ def play_sessions(uploads: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def playtime_quantiles(uploads: DataFrame) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of play time per level band, over all history."""
+    """The estimated median, 90th and 99th percentile of play time per level band."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("seconds_played", list(quantiles.values()), _QUANTILE_ACCURACY)
     return (

@@ -48,7 +48,12 @@ def popular_weapons(characters: DataFrame, top: int) -> DataFrame:
     weapon_id, upgrade = split_weapon("held")
     most_held = Window.partitionBy("level_band").orderBy(F.desc("characters"), "weapon_id")
     return (
-        characters.select("account_id", "slot", level_band("level").alias("level_band"), F.explode(hands).alias("held"))
+        characters.select(
+            "account_id",
+            "slot",
+            level_band("level").alias("level_band"),
+            F.explode(hands).alias("held"),
+        )
         .where(~is_empty_hand(weapon_id))
         .groupBy("account_id", "slot", "level_band", weapon_id.alias("weapon_id"))
         .agg(F.max(upgrade).alias("upgrade"))
@@ -57,7 +62,13 @@ def popular_weapons(characters: DataFrame, top: int) -> DataFrame:
         # Spark applies a limit on a row number in every task, before the window's shuffle.
         .withColumn("rank", F.row_number().over(most_held))
         .where(F.col("rank") <= top)
-        .select("level_band", "weapon_id", (F.col("rank") - 1).alias("position"), "characters", "mean_upgrade")
+        .select(
+            "level_band",
+            "weapon_id",
+            (F.col("rank") - 1).alias("position"),
+            "characters",
+            "mean_upgrade",
+        )
     )
 
 
@@ -80,7 +91,9 @@ def flag_owners(
 ) -> DataFrame:
     """For each unexplained flag the boss flag that is set by most nearly the same characters."""
     # The numbers must stay the same if a task is run again, hence the checkpoint.
-    numbered = checkpoint(characters.select("event_flags", F.monotonically_increasing_id().alias("number")))
+    numbered = checkpoint(
+        characters.select("event_flags", F.monotonically_increasing_id().alias("number"))
+    )
     words = pack_members(set_bits(numbered, ["number"], "event_flags"), "bit", "number")
     flags = with_set_sizes(materialize(_bits_to_flags(words, blocks)), "flag_id")
 

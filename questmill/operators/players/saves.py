@@ -42,7 +42,8 @@ SLOT_FIELDS = {
 
 def is_readable() -> Column:
     """Whether an upload could be read."""
-    return F.col("profiles").isNotNull() & F.col("slot_data").isNotNull()
+    # A field of a list is null just when the list is, and testing it reads none of the others.
+    return F.col("profiles.level").isNotNull() & F.col("slot_data.deaths").isNotNull()
 
 
 def slots_present() -> Column:
@@ -51,7 +52,7 @@ def slots_present() -> Column:
 
 
 def recency() -> Column:
-    """Orders an account's saves: by version, and of equal versions the first to arrive is newest."""
+    """Orders an account's saves by version; of equal versions the first to arrive wins."""
     return F.struct("version", descending("upload_id").alias("earliness"))
 
 
@@ -77,7 +78,9 @@ def distinct_saves(uploads: DataFrame) -> DataFrame:
 
 def newest(saves: DataFrame) -> DataFrame:
     """Each account's most recent save."""
-    return last_per_key(saves.withColumn("_recency", recency()), ["account_id"], ["_recency"]).drop("_recency")
+    return last_per_key(
+        saves.withColumn("_recency", recency()), ["account_id"], ["_recency"]
+    ).drop("_recency")
 
 
 def latest_saves(uploads: DataFrame) -> DataFrame:
@@ -155,7 +158,9 @@ def save_ages(uploads: DataFrame) -> DataFrame:
         .agg(F.max("version").alias("version"))
         .withColumn("age_seconds", present - F.col("version"))
         .withColumn("age", age_in_units("age_seconds"))
-        .select("account_id", F.timestamp_seconds("version").alias("saved_at"), "age_seconds", "age.*")
+        .select(
+            "account_id", F.timestamp_seconds("version").alias("saved_at"), "age_seconds", "age.*"
+        )
     )
 
 

@@ -93,21 +93,34 @@ def build_all_catalogs(
     lookups = Lookups(spark, data_dir)
     with OutputFolder.for_job(spark, out_dir, "build_all_catalogs").commit() as commit:
         writers = (_store_waypoint_sheet, _store_boss_sheet, _store_item_sheets)
-        waypoints, bosses, items = run_together(spark, *(partial(w, lookups, commit) for w in writers))
-        stored = {"waypoint": waypoints, "boss": bosses} | {k: of_kind(items, k) for k in ITEM_KINDS}
+        waypoints, bosses, items = run_together(
+            spark, *(partial(w, lookups, commit) for w in writers)
+        )
+        stored = (
+            {"waypoint": waypoints, "boss": bosses} | {k: of_kind(items, k) for k in ITEM_KINDS}
+        )
         publishers = [
             partial(_publish, lookups.data_rows(kind, sheet), kind, commit, rows_per_shard)
             for kind, sheet in stored.items()
         ]
         reloaded = Bundles(union_all(bundle.shards for bundle in run_together(spark, *publishers)))
 
-    sheet_kinds = union_all(sheet.select(F.lit(kind).alias("kind")) for kind, sheet in stored.items())
+    sheet_kinds = union_all(
+        sheet.select(F.lit(kind).alias("kind")) for kind, sheet in stored.items()
+    )
     tallies = [
         of_kind(lookups.entity_rows, *KINDS).groupBy("kind").agg(F.count("*").alias("source_rows")),
         sheet_kinds.groupBy("kind").agg(F.count("*").alias("sheet_rows")),
         *reloaded.tallies(),
     ]
-    counts = ["source_rows", "sheet_rows", "data_rows", "declared_count", "distinct_keys", "text_entries"]
+    counts = [
+        "source_rows",
+        "sheet_rows",
+        "data_rows",
+        "declared_count",
+        "distinct_keys",
+        "text_entries",
+    ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
     return stacked.groupBy("kind").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
 
@@ -121,7 +134,7 @@ def load_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def localize_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the entries of the mods' bundles in every language, with English and the id as fallbacks."""
+    """Name the mods' entries in every language, falling back to English and then to the id."""
     return Bundles(_mod_bundles(spark, data_dir)).localized()
 
 
@@ -155,7 +168,7 @@ def _store_item_sheets(lookups: Lookups, commit: Commit) -> DataFrame:
 
 
 def _publish(data_rows: DataFrame, kind: str, commit: Commit, rows_per_shard: int) -> Bundles:
-    """Write a bundle and a report of its rows against its distinct keys; give the bundle reloaded."""
+    """Write a bundle and a report of its rows against its distinct keys, and reload it."""
     spark, folder = data_rows.sparkSession, commit.folder(f"{kind}_bundle")
     data_rows = checkpoint(data_rows)
     audit = key_counts(data_rows, "eventflag_id" if kind in FLAGGED_KINDS else "id")
@@ -168,7 +181,11 @@ def _publish(data_rows: DataFrame, kind: str, commit: Commit, rows_per_shard: in
 
 
 def _publish_alone(
-    spark: SparkSession, data_dir: str, out_dir: str | None, kind: str, columns: Sequence[Column | str]
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    kind: str,
+    columns: Sequence[Column | str]
 ) -> DataFrame:
     lookups = Lookups(spark, data_dir)
     sheet = lookups.item_sheet(kind) if kind in ITEM_KINDS else lookups.sheet(kind)

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import unless_sentinel
-from questmill.functions.binary import byte_range
 from questmill.functions.paths import base_name, work_unit
 from questmill.operators.archives import containers, files, lineage, packs
 from questmill.operators.archives.containers import Expansion
@@ -33,11 +31,15 @@ def unpack_settings_archives(
     Archives that cannot be read completely are reported and give no members.
     """
     staged = Tables(spark, data_dir).stage_files
-    opened = materialize(containers.open_zip_archives(staged.where(base_name("path") == SETTINGS_ARCHIVE)))
+    opened = materialize(
+        containers.open_zip_archives(staged.where(base_name("path") == SETTINGS_ARCHIVE))
+    )
     members = opened.where(F.col("error").isNull())
     damaged = opened.where(F.col("error").isNotNull()).select("archive", "error")
     listing = containers.member_listing(members)
-    flattened = containers.first_members(members).withColumn("path", F.concat_ws("/", "archive", "name"))
+    flattened = containers.first_members(members).withColumn(
+        "path", F.concat_ws("/", "archive", "name")
+    )
 
     output = OutputFolder.for_job(spark, out_dir, "unpack_settings_archives")
     with output.commit() as commit:
@@ -90,6 +92,14 @@ def extract_containers(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.read().drop("content")
 
 
+def damaged_containers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the containers, at any depth, that cannot be read completely and need fetching again."""
+    damaged = containers.damaged_containers(
+        _nodes(Tables(spark, data_dir).stage_files, Expansion())
+    )
+    return damaged.withColumnRenamed("origin", "root_path")
+
+
 def trace_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every nested file which top-level file and chain of containers it came from."""
     return lineage.origins(_edges(spark, data_dir))
@@ -110,9 +120,8 @@ def pack_contents_census(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     named = tables.pack_index.join(tables.path_dictionary, "path_hash", "left_semi")
     payloads = packs.with_payloads(named.drop("path_hash", "checksum"), tables.pack_chunks)
-    unpadded_size = F.least(unless_sentinel("unpadded_size", 0), "padded_size")
     contents = payloads.where(F.col("payload").isNotNull()).select(
-        F.col("pack").alias("origin"), byte_range("payload", 0, unpadded_size).alias("content")
+        F.col("pack").alias("origin"), packs.unpadded_payload().alias("content")
     )
     return containers.leaf_census(Expansion().expand(contents)).withColumnRenamed("origin", "pack")
 

@@ -29,7 +29,21 @@ def player_card(spark: SparkSession, data_dir: str) -> DataFrame:
 def loadout_report(spark: SparkSession, data_dir: str, lang: str = DISPLAY_LANGUAGE) -> DataFrame:
     """List the weapons, ammunition and spells that each shown character has equipped."""
     lookups = Lookups(spark, data_dir)
-    return dashboard.loadouts(latest_saves(lookups.saves), lookups.item_entries(lang)).drop("version")
+    return dashboard.loadouts(
+        latest_saves(lookups.saves), lookups.item_entries(lang)
+    ).drop("version")
+
+
+def equipped_hands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each shown character's weapons and ammunition as the two bars that a dashboard draws."""
+    return dashboard.hands(latest_saves(Tables(spark, data_dir).saves))
+
+
+def resting_places(spark: SparkSession, data_dir: str, lang: str = DISPLAY_LANGUAGE) -> DataFrame:
+    """Name where each shown character last rested; a locked waypoint hints at an edited save."""
+    lookups = Lookups(spark, data_dir)
+    waypoints = lookups.named_flag_entries(lang, ["waypoint"])
+    return dashboard.resting_places(latest_saves(lookups.saves), waypoints)
 
 
 def progress_report(spark: SparkSession, data_dir: str, lang: str = DISPLAY_LANGUAGE) -> DataFrame:
@@ -55,4 +69,6 @@ def unlocked_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def waypoint_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the unlocked and the remaining waypoints of each area that a player has entered."""
     lookups = Lookups(spark, data_dir)
-    return dashboard.waypoint_checklist(latest_saves(lookups.saves), lookups.flag_entries(["waypoint"]))
+    return dashboard.waypoint_checklist(
+        latest_saves(lookups.saves), lookups.flag_entries(["waypoint"])
+    )

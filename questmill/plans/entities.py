@@ -9,7 +9,9 @@ from questmill.plans.lookups import Lookups
 from questmill.sources.tables import Tables
 
 
-def location_hierarchy(spark: SparkSession, data_dir: str, lang: str = DISPLAY_LANGUAGE) -> DataFrame:
+def location_hierarchy(
+    spark: SparkSession, data_dir: str, lang: str = DISPLAY_LANGUAGE
+) -> DataFrame:
     """Flatten waypoints and signs, their areas and their tabs into one table of names."""
     tables = Tables(spark, data_dir)
     locations = of_kind(tables.entity_rows, "waypoint", "sign")

@@ -60,7 +60,7 @@ def download_icons(
     out_dir: str | None = None,
     fetcher: Fetcher = Fetcher(),
 ) -> DataFrame:
-    """Download every missing icon from its item's page at ``<wiki_url>/<name>`` into the icon store.
+    """Download every missing icon, as shown at ``<wiki_url>/<item name>``, into the icon store.
 
     Staged pages and stored icons are not fetched again. Each icon's ``status`` is ``downloaded``,
     ``no_page``, ``no_image`` or ``failed``; what was not downloaded is tried again by the next run.
@@ -68,9 +68,15 @@ def download_icons(
     tables = Tables(spark, data_dir)
     store = _icon_store(spark, out_dir)
     wanted = materialize(_worklist(tables, _existing_icons(tables, store)))
-    located = materialize(_locate_images(wanted, wiki.stored_pages(tables.stage_files), wiki_url, fetcher))
+    located = materialize(
+        _locate_images(wanted, wiki.stored_pages(tables.stage_files), wiki_url, fetcher)
+    )
     arrived = F.col("content").isNotNull()
-    status = F.when(arrived, "downloaded").when(F.col("url").isNotNull(), "failed").otherwise(F.col("status"))
+    status = (
+        F.when(arrived, "downloaded")
+        .when(F.col("url").isNotNull(), "failed")
+        .otherwise(F.col("status"))
+    )
     outcomes = located.join(fetcher.fetch_all(located), "url", "left").select(
         "kind",
         "icon_id",
@@ -119,14 +125,18 @@ def _worklist(tables: Tables, icons: DataFrame) -> DataFrame:
     return wiki.worklist(sheets.named_items(tables.entity_rows, tables.messages), icons)
 
 
-def _locate_images(wanted: DataFrame, staged_pages: DataFrame, wiki_url: str, fetcher: Fetcher) -> DataFrame:
+def _locate_images(
+    wanted: DataFrame, staged_pages: DataFrame, wiki_url: str, fetcher: Fetcher
+) -> DataFrame:
     """Add the ``url`` of each icon's image, from its staged page or else from a fetched one."""
     page_name = F.replace(F.url_encode("name"), F.lit("+"), F.lit("%20"))
     unstaged = still_to_do(wanted.select("name").distinct(), staged_pages, ["name"]).withColumn(
         "url", F.concat(F.lit(f"{wiki_url.rstrip('/')}/"), page_name)
     )
     fetched = unstaged.join(fetcher.fetch_all(unstaged), "url")
-    pages = staged_pages.unionByName(fetched.where(F.col("error").isNull()).select("name", "content"))
+    pages = staged_pages.unionByName(
+        fetched.where(F.col("error").isNull()).select("name", "content")
+    )
     return (
         wiki.with_image_urls(wanted, pages)
         .join(fetched.select("name", F.col("error").alias("page_error")), "name", "left")

@@ -31,7 +31,9 @@ def weapon_popularity(spark: SparkSession, data_dir: str, top: int = 10) -> Data
         F.col("id").alias("weapon_id"), F.col("name_engus").alias("name")
     )
     ranked = population.popular_weapons(_characters(lookups), top).join(names, "weapon_id", "left")
-    return ranked.select("level_band", "weapon_id", "position", "name", "characters", "mean_upgrade")
+    return ranked.select(
+        "level_band", "weapon_id", "position", "name", "characters", "mean_upgrade"
+    )
 
 
 def uncatalogued_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +66,11 @@ def cluster_builds(
 def predict_weapon_type(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Learn which weapon type suits which attributes, store the model and try it on held-out accounts."""
+    """Store a model of which weapon type suits which attributes; try it on held-out accounts."""
     tables = Tables(spark, data_dir)
-    armed = checkpoint(models.armed_characters(_characters(tables), of_kind(tables.entity_rows, "weapon")))
+    armed = checkpoint(
+        models.armed_characters(_characters(tables), of_kind(tables.entity_rows, "weapon"))
+    )
     is_held_out = F.right("account_id", F.lit(1)).isin(*HELD_OUT_DIGITS)
     training, model = armed.where(~is_held_out), None
     if not training.isEmpty():
@@ -79,7 +83,9 @@ def predict_weapon_type(
 def level_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the characters whose level is far above what their play time explains: likely edits."""
     played = _characters(Tables(spark, data_dir)).where(F.col("seconds_played") > 0)
-    return models.level_outliers(checkpoint(played.select("account_id", "slot", "level", "seconds_played")))
+    return models.level_outliers(
+        checkpoint(played.select("account_id", "slot", "level", "seconds_played"))
+    )
 
 
 def _characters(tables: Tables) -> DataFrame:

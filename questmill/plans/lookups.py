@@ -35,7 +35,9 @@ class Lookups(Tables):
 
     def name_matches(self) -> DataFrame:
         """The message id that each distinct boss label resolves to."""
-        return matching.best_matches(self.name_candidates(), matching.name_dictionary(self.messages))
+        return matching.best_matches(
+            self.name_candidates(), matching.name_dictionary(self.messages)
+        )
 
     @cached_property
     def resolved_bosses(self) -> DataFrame:
@@ -75,7 +77,10 @@ class Lookups(Tables):
 
         No message is read: a boss has an English name exactly if its label names a character.
         """
-        stand_ins = {"name_engus": F.col("character_label"), "map_text_id": F.lit(None).cast("bigint")}
+        stand_ins = {
+            "name_engus": F.col("character_label"),
+            "map_text_id": F.lit(None).cast("bigint"),
+        }
         unnamed = {
             "waypoint": sheets.waypoints(self.entity_rows),
             "boss": self.labelled_bosses().withColumns(stand_ins),

@@ -10,11 +10,15 @@ from questmill.sources.keyed_table import KeyedTable
 from questmill.sources.outputs import OutputFolder
 from questmill.sources.tables import Tables
 
-IMPORTED = "lang string, file_name string, position bigint, tag string, dlc string, id bigint, text string"
+IMPORTED = """
+    lang string, file_name string, position bigint, tag string, dlc string, id bigint, text string
+"""
 EFFECTIVE = "lang string, tag string, id bigint, text string, dlc string, files bigint"
 
 
-def import_message_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def import_message_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load the staged ``msg/LANG/FILE.json`` files into one table that keeps their entry order.
 
     A file that is malformed anywhere is quarantined whole.
@@ -37,7 +41,9 @@ def export_message_files(
     """Export the messages as ordered JSON per language and file, and return what reads back."""
     with OutputFolder.for_job(spark, out_dir, "export_message_files").commit() as commit:
         folder = commit.folder("json")
-        message_files.write_message_files(Tables(spark, data_dir).messages, folder, entries_per_piece)
+        message_files.write_message_files(
+            Tables(spark, data_dir).messages, folder, entries_per_piece
+        )
     return message_files.read_message_files(spark, folder)
 
 
@@ -46,7 +52,9 @@ def align_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.align_languages(Tables(spark, data_dir).messages)
 
 
-def merge_addon_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_addon_messages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep one table of the texts in effect: the base game's, overlaid by each add-on in turn.
 
     Every layer is one commit, so a restart or a new add-on costs only the layers not yet applied.

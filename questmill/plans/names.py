@@ -9,7 +9,7 @@ from questmill.sources.tables import Tables
 
 
 def attach_row_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Attach the labels of the name lists to the entities, and report the lines that name nothing."""
+    """Attach the name lists' labels to the entities, and report the lines that name nothing."""
     tables = Tables(spark, data_dir)
     output = OutputFolder.for_job(spark, out_dir, "attach_row_names")
     output.publish(malformed_lines=name_lists.malformed_lines(tables.name_lists))
@@ -41,4 +41,6 @@ def unresolved_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the nearest name, within two edits, as the alias of each unresolved label."""
     lookups = Lookups(spark, data_dir)
-    return matching.nearest_names(lookups.name_matches(), matching.name_dictionary(lookups.messages))
+    return matching.nearest_names(
+        lookups.name_matches(), matching.name_dictionary(lookups.messages)
+    )

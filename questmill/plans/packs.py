@@ -45,12 +45,16 @@ def unpack_archives(
             _unpack_share(tables, entries, share, store, log)
 
     folders = [commit.folder("manifests") for commit in log.output.commits]
-    parts = read_csv(spark, folders, MANIFEST, nested=True) if folders else empty_table(spark, MANIFEST)
+    parts = (
+        read_csv(spark, folders, MANIFEST, nested=True) if folders else empty_table(spark, MANIFEST)
+    )
     output.publish(manifest=_by_path(parts, "entry_id"))
     return output.read_latest("manifest", MANIFEST)
 
 
-def consolidate_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def consolidate_manifests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge the staged ``logs/unpack_*.csv`` manifests into one table sorted by path.
 
     Records that are cut short or hold a bad number are quarantined with the name of their file.
@@ -80,6 +84,12 @@ def pending_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conflicting_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the paths for which the packs hold different contents, of which an unpack keeps one."""
+    tables = Tables(spark, data_dir)
+    return packs.conflicting_targets(_entries(tables), tables.pack_chunks)
+
+
 def pack_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up each pack and show how much of it the path dictionary can name."""
     return packs.pack_totals(_entries(Tables(spark, data_dir)))

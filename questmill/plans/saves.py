@@ -31,7 +31,9 @@ def flatten_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the slots whose profile and detail disagree on the currency ever earned."""
     slots = saves.all_slots(saves.readable_saves(Tables(spark, data_dir).saves))
-    totals = slots.select("upload_id", "slot", "account_id", "version", "profile_total", "detail_total")
+    totals = slots.select(
+        "upload_id", "slot", "account_id", "version", "profile_total", "detail_total"
+    )
     return disagreements(totals, "profile_total", "detail_total").distinct()
 
 

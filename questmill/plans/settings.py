@@ -45,7 +45,9 @@ def decode_param_tables(
         run_together(
             spark,
             *(partial(_export_table, fitting, table, commit.folder("tables")) for table in exports),
-            parquet_write(undefined.select("param", "def_name", "records"), commit.folder("undefined")),
+            parquet_write(
+                undefined.select("param", "def_name", "records"), commit.folder("undefined")
+            ),
             parquet_write(by_table.where(~F.col("fits")).drop("fits"), commit.folder("quarantine")),
         )
     return records.decode_cells(laid_out)
@@ -68,7 +70,9 @@ def decode_mixed_versions(
     tables = Tables(spark, data_dir)
     fields = tables.param_fields.where(F.col("def_name") == param)
     versions = collect_metadata(records.layouts(fields), "schema versions")
-    dated = records.with_fitting_version(tables.param_records.where(F.col("param") == param), versions)
+    dated = records.with_fitting_version(
+        tables.param_records.where(F.col("param") == param), versions
+    )
     fits = F.col("version").isNotNull()
     output = OutputFolder.for_job(spark, out_dir, "decode_mixed_versions")
     output.publish(quarantine=dated.where(~fits).drop("version"))
@@ -93,7 +97,9 @@ def search_cells(spark: SparkSession, data_dir: str, value: str = "1000") -> Dat
         in_keys.select(F.lit("param"), "record_no", "column_name", "param", "id"),
         in_entities.select(F.lit("entity"), "row_no", "column_name", "kind", "id"),
     )
-    return union_all(hit.toDF("source", "row_no", "column_name", "table_name", "id") for hit in hits)
+    return union_all(
+        hit.toDF("source", "row_no", "column_name", "table_name", "id") for hit in hits
+    )
 
 
 def _definitions(tables: Tables) -> DataFrame:

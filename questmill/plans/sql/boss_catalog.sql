@@ -1,2 +1,4 @@
 -- uses: flag_entries
-SELECT * EXCLUDE (row_no, kind) RENAME (place_id AS map_text_id) FROM flag_entries WHERE kind = 'boss'
+SELECT id, place_id AS map_text_id, * EXCLUDE (row_no, kind, id, place_id)
+FROM flag_entries
+WHERE kind = 'boss'

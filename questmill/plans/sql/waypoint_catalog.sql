@@ -1,2 +1,4 @@
 -- uses: flag_entries
-SELECT * EXCLUDE (row_no, kind) RENAME (place_id AS map_id) FROM flag_entries WHERE kind = 'waypoint'
+SELECT id, place_id AS map_id, * EXCLUDE (row_no, kind, id, place_id)
+FROM flag_entries
+WHERE kind = 'waypoint'

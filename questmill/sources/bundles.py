@@ -39,7 +39,12 @@ COLUMNS = {
 }
 
 # The JSON fields of each kind's data rows, with the columns that they stand for.
-_ADDRESS = {"eventflag_id": "eventflag_id", "block": "block", "offset": "byte_offset", "bit_mask": "bit_mask"}
+_ADDRESS = {
+    "eventflag_id": "eventflag_id",
+    "block": "block",
+    "offset": "byte_offset",
+    "bit_mask": "bit_mask",
+}
 _ITEM = {"id": "id", "icon_id": "icon_id", "type": "item_type", "path": "icon_path"}
 FIELDS = {
     "waypoint": {"id": "id", "map_id": "place_id", **_ADDRESS},
@@ -63,7 +68,11 @@ def write_bundle(
         entry = F.struct(F.col(key).alias("key"), "position", F.col(prefix).alias("texts"))
         parts[name] = F.when(F.col(key).isNotNull(), entry)
 
-    published = ["data_order", *FIELDS[kind].values(), *(prefix for _, prefix in text_maps.values())]
+    published = [
+        "data_order",
+        *FIELDS[kind].values(),
+        *(prefix for _, prefix in text_maps.values()),
+    ]
     numbered = with_position(data_rows.select(*published), ["data_order"]).select(
         quotient("position", rows_per_shard).alias("shard"),
         *(part.alias(name) for name, part in parts.items()),
@@ -80,9 +89,13 @@ def write_bundle(
         for lang in LANGUAGES
     ]
     document = F.struct(
-        F.size("data").alias("count"), F.col("data.row").alias("data"), F.struct(*texts).alias("text")
+        F.size("data").alias("count"),
+        F.col("data.row").alias("data"),
+        F.struct(*texts).alias("text")
     )
-    shards.select("shard", to_document(document).alias("value")).write.partitionBy("shard").text(folder)
+    shards.select(
+        "shard", to_document(document).alias("value")
+    ).write.partitionBy("shard").text(folder)
 
 
 def find_bundle_files(files: DataFrame, root: str = "bundles/") -> DataFrame:
@@ -120,7 +133,7 @@ class Bundles:
         """The data rows with their ``position`` in the shard and whether its count is right."""
         count_matches = F.col("document.count").eqNullSafe(F.size("document.data"))
         counted = self.shards.withColumn("count_matches", count_matches)
-        return counted.select("*", F.posexplode_outer("document.data")).where(F.col("pos") >= 0).select(
+        return counted.select("*", F.posexplode("document.data")).select(
             "bundle",
             "shard",
             F.col("pos").cast("bigint").alias("position"),
@@ -130,7 +143,7 @@ class Bundles:
         )
 
     def texts(self) -> DataFrame:
-        """One row per bundle, ``text_map`` and ``key``, with ``text_<language>`` and ``languages``."""
+        """Per bundle, ``text_map`` and ``key``: ``text_<language>`` and how many ``languages``."""
         maps = [part for name in TEXT_MAPS for part in (F.lit(name), F.col("maps")[name])]
         keys = ["bundle", "kind", "shard"]
         assignments = (
@@ -151,10 +164,14 @@ class Bundles:
 
     def entries(self) -> DataFrame:
         """What a reader sees: each id's last data row, its ``copies`` and its texts."""
-        rows = last_per_key(self.data_rows(), ["bundle", "id"], ["shard", "position"], count_as="copies")
+        rows = last_per_key(
+            self.data_rows(), ["bundle", "id"], ["shard", "position"], count_as="copies"
+        )
         texts = self.texts()
         for name, (key, prefix) in TEXT_MAPS.items():
-            text_map = texts.where(F.col("text_map") == name).select("bundle", "key", *per_language("text"))
+            text_map = texts.where(F.col("text_map") == name).select(
+                "bundle", "key", *per_language("text")
+            )
             keyed = rows.withColumn("key", F.col(key).cast("string"))
             rows = lookup(keyed, rename_prefix(text_map, "text", prefix), ["bundle", "key"])
         return rows.drop("key")
@@ -174,7 +191,9 @@ class Bundles:
 
     def tallies(self) -> list[DataFrame]:
         """Per-kind counts of data rows, distinct keys, declared rows and text entries."""
-        key = F.when(F.col("kind").isin(*FLAGGED_KINDS), F.col("eventflag_id")).otherwise(F.col("id"))
+        key = F.when(
+            F.col("kind").isin(*FLAGGED_KINDS), F.col("eventflag_id")
+        ).otherwise(F.col("id"))
         return [
             self.data_rows().groupBy("kind").agg(
                 F.count("*").alias("data_rows"), F.count_distinct(key).alias("distinct_keys")
@@ -186,7 +205,9 @@ class Bundles:
 
 def _text_map(entries: Column, lang: str) -> Column:
     """One language's map from entries sorted by key and position: the last of each key wins."""
-    last = F.filter(entries, lambda entry, n: ~F.get(entries, n + 1)["key"].eqNullSafe(entry["key"]))
+    last = F.filter(
+        entries, lambda entry, n: ~F.get(entries, n + 1)["key"].eqNullSafe(entry["key"])
+    )
     return F.map_from_arrays(last["key"], last["texts"][lang])
 
 

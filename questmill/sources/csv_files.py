@@ -8,7 +8,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # Files with quoted line breaks cannot be split for reading, so they are kept to this many rows.
 ROWS_PER_FILE = 1_000_000
@@ -19,13 +26,22 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Spark reads "" as null too, unless it is told that null has some other spelling.
-_KEEP_EMPTY_TEXT = {"nullValue": "\0null\0"}
+_READING = {
+    **_DIALECT,
+    # Spark reads "" as null too, unless it is told that null has some other spelling.
+    "nullValue": "\0null\0",
+    # The default is the zero character, which would then vanish from texts.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 # A record ends at the first line break outside quotes.
 _FIELD = r'(?:"[^"]*+"?+)*+[^,\n]*+'
 _RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)\n?"
 
+# A record that is neither blank nor cut off inside quotes, both of which Spark's parser lets pass.
+_CLOSED_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
+_CLOSED_RECORD = rf"^(?!\z){_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows to a new folder of CSV files."""
@@ -40,8 +56,10 @@ def read_csv(
 
     Partition folders become columns, unless ``nested`` says that they are only folders.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT, **_KEEP_EMPTY_TEXT, mode="FAILFAST")
-    return reader.csv(folders, header=True, multiLine=True, lineSep="\n", recursiveFileLookup=nested)
+    reader = spark.read.schema(schema).options(**_READING, mode="FAILFAST")
+    return reader.csv(
+        folders, header=True, multiLine=True, lineSep="\n", recursiveFileLookup=nested
+    )
 
 
 def scan_csv(
@@ -64,7 +82,9 @@ def parse_csv_files(files: DataFrame, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema).fields
     lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD))
     records = (
-        files.select(F.col("path").alias("source_file"), F.posexplode(lines).alias("line", "record"))
+        files.select(
+            F.col("path").alias("source_file"), F.posexplode(lines).alias("line", "record")
+        )
         .where(F.col("line") > 0)
         .select(
             "source_file",
@@ -72,11 +92,14 @@ def parse_csv_files(files: DataFrame, schema: str) -> DataFrame:
             F.regexp_replace("record", r"\r\z", "").alias("record"),
         )
     )
-    as_text = StructType([StructField(name, StringType()) for name in [*(f.name for f in fields), "_bad"]])
-    options = {**_DIALECT, **_KEEP_EMPTY_TEXT, "columnNameOfCorruptRecord": "_bad"}
+    as_text = StructType(
+        [StructField(name, StringType()) for name in [*(f.name for f in fields), "_bad"]]
+    )
+    options = {**_READING, "columnNameOfCorruptRecord": "_bad"}
     texts = records.select("*", F.inline(F.array(F.from_csv("record", as_text.toDDL(), options))))
     misfits = [F.col(field.name).isNotNull() & _typed(field).isNull() for field in fields]
-    is_valid = F.col("_bad").isNull() & ~F.array_contains(F.array(*misfits), True)
+    is_whole = F.col("_bad").isNull() & F.col("record").rlike(_CLOSED_RECORD)
+    is_valid = is_whole & ~F.array_contains(F.array(*misfits), True)
     typed = [_typed(field).alias(field.name) for field in fields]
     return texts.select(*records.columns, *typed, is_valid.alias("is_valid"))
 

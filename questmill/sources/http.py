@@ -46,7 +46,9 @@ class Fetcher:
         The result is stored at once, so that reading it twice does not fetch twice.
         """
         urls = rows.select("url").dropna().distinct().repartition(self.connections, "url")
-        return materialize(flat_map_records(urls, self._fetch, "url string, content binary, error string"))
+        return materialize(
+            flat_map_records(urls, self._fetch, "url string, content binary, error string")
+        )
 
     def _fetch(self, row: dict) -> Iterator[dict]:
         for attempt in range(1, self.attempts + 1):

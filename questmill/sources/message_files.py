@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from questmill.functions.basics import bind
 from questmill.operators.common.ordering import with_position
+from questmill.runtime.filesystem import FileSystem
 from questmill.sources.json_documents import parse_document, to_document
+from questmill.sources.outputs import empty_table
 
 ENTRIES_PER_PIECE = 50_000
 
@@ -17,7 +19,9 @@ def find_message_files(files: DataFrame, root: str = "msg/") -> DataFrame:
     pattern = rf"^{re.escape(root)}([^/]*)/([^/]*)\.json\z"
     found = files.where(F.col("path").startswith(root) & F.col("path").rlike(pattern))
     parts = {"lang": 1, "file_name": 2}
-    return found.withColumns({name: F.regexp_extract("path", pattern, n) for name, n in parts.items()})
+    return found.withColumns(
+        {name: F.regexp_extract("path", pattern, n) for name, n in parts.items()}
+    )
 
 
 def message_entries(message_files: DataFrame) -> DataFrame:
@@ -46,7 +50,9 @@ def write_message_files(
     """
     numbered = with_position(messages, ["entry_no"], keys=["lang", "file_name"])
     start = F.col("position") - F.col("position") % entries_per_piece
-    in_order = F.sort_array(F.collect_list(F.struct("position", F.struct("id", "text").alias("entry"))))
+    in_order = F.sort_array(
+        F.collect_list(F.struct("position", F.struct("id", "text").alias("entry")))
+    )
     pieces = numbered.groupBy("lang", "file_name", start.alias("start")).agg(
         to_document(in_order["entry"]).alias("value")
     )
@@ -55,7 +61,11 @@ def write_message_files(
 
 def read_message_files(spark: SparkSession, folder: str) -> DataFrame:
     """The entries that :func:`write_message_files` wrote, with their positions."""
-    pieces = spark.read.schema("value string, lang string, file_name string, start bigint").text(folder)
+    schema = "value string, lang string, file_name string, start bigint"
+    has_pieces = any(
+        name.startswith("lang=") for name in FileSystem(spark, folder).list_names(folder)
+    )
+    pieces = spark.read.schema(schema).text(folder) if has_pieces else empty_table(spark, schema)
     entries = F.from_json("value", "array<struct<id bigint, text string>>", {"mode": "FAILFAST"})
     return pieces.select("lang", "file_name", "start", F.posexplode(entries)).select(
         # Spark stores an empty partition value as null.

@@ -93,7 +93,9 @@ class OutputFolder:
 
     def read(self, table: str, schema: str, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The Parquet rows that the given commits, by default all, wrote to a table."""
-        folders = [commit.folder(table) for commit in (self.commits if commits is None else commits)]
+        folders = [
+            commit.folder(table) for commit in (self.commits if commits is None else commits)
+        ]
         if not folders:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
@@ -112,3 +114,8 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that Spark knows to be empty, so that joins with it cost nothing."""
     row = F.lit(None).cast(f"struct<{schema}>").alias("row")
     return spark.range(1).select(row).select("row.*").limit(0)
+
+
+def schema_of(rows: DataFrame) -> str:
+    """The schema under which these rows can be read back."""
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)

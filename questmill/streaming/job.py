@@ -66,7 +66,9 @@ class StreamJob(ABC):
         staging = self.output.child("replay")
         if not staging.commits:
             with staging.commit() as commit:
-                self._with_wave(table, waves).write.partitionBy("wave").parquet(commit.folder("waves"))
+                self._with_wave(table, waves).write.partitionBy("wave").parquet(
+                    commit.folder("waves")
+                )
         staged, landing = staging.commits[0].folder("waves"), f"{staging.root}/landing"
         files = FileSystem(self.spark, landing)
         files.make_folder(landing)

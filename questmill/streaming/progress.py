@@ -12,7 +12,7 @@ from questmill.plans.lookups import Lookups
 from questmill.runtime.actions import run_together
 from questmill.runtime.scratch import materialize
 from questmill.sources.keyed_table import KeyedTable
-from questmill.sources.outputs import empty_table
+from questmill.sources.outputs import empty_table, schema_of
 from questmill.sources.tables import SAVES
 from questmill.streaming.job import REPLAY_WAVES
 from questmill.streaming.uploads import UploadJob
@@ -32,11 +32,13 @@ class DashboardRefresh(UploadJob):
 
     name = "stream_refresh_dashboard"
 
-    def __init__(self, spark: SparkSession, out_dir: str | None, flags: DataFrame, items: DataFrame):
+    def __init__(
+        self, spark: SparkSession, out_dir: str | None, flags: DataFrame, items: DataFrame
+    ):
         super().__init__(spark, out_dir)
         self._flags, self._items = flags, items
         blank_views = self._views(readable_saves(empty_table(spark, SAVES)))
-        schemas = {name: _nullable_ddl(view) for name, view in blank_views.items()}
+        schemas = {name: schema_of(view) for name, view in blank_views.items()}
         self.accounts = KeyedTable(self.output, ["account_id"], _ACCOUNTS, schemas)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -49,8 +51,14 @@ class DashboardRefresh(UploadJob):
     def result(self) -> DataFrame:
         """One row per account that sums up its stored views."""
         view = self.accounts.read_detail
-        profile = view("profile").select("account_id", "slot", "handle", "level", "bosses", "waypoints")
-        equipped = view("loadout").groupBy("account_id").agg(F.count_if(~F.col("is_empty")).alias("equipped"))
+        profile = view("profile").select(
+            "account_id", "slot", "handle", "level", "bosses", "waypoints"
+        )
+        equipped = (
+            view("loadout")
+            .groupBy("account_id")
+            .agg(F.count_if(~F.col("is_empty")).alias("equipped"))
+        )
         places = view("progress").groupBy("account_id").agg(F.count("*").alias("places"))
         summary = self.accounts.read()
         for part in (profile, equipped, places):
@@ -66,7 +74,7 @@ class DashboardRefresh(UploadJob):
 
 
 class NewUnlocks(UploadJob):
-    """Appends an event for each boss or waypoint that an accepted save has and the one before lacked.
+    """Appends an event for each boss or waypoint that an accepted save gains over the last one.
 
     The bitmaps of each account's last accepted save are kept in a table rather than in Spark's
     state store, as they can run to a megabyte.
@@ -108,7 +116,7 @@ def stream_refresh_dashboard(
     waves: int = REPLAY_WAVES,
     lang: str = DISPLAY_LANGUAGE,
 ) -> DataFrame:
-    """Stream the uploads into stored dashboard views, refreshed whenever an account's save changes."""
+    """Stream the uploads into stored dashboard views, refreshed whenever a save changes."""
     lookups = Lookups(spark, data_dir)
     flags, items = run_together(
         spark, lambda: lookups.named_flag_entries(lang), lambda: lookups.item_entries(lang)
@@ -122,7 +130,3 @@ def stream_new_unlocks(
     """Stream the uploads into events for every boss newly defeated and waypoint newly unlocked."""
     lookups = Lookups(spark, data_dir)
     return NewUnlocks(spark, out_dir, lookups.flag_entries()).replay(lookups.saves, waves)
-
-
-def _nullable_ddl(rows: DataFrame) -> str:
-    return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)

@@ -36,7 +36,9 @@ class DownloadQueue(RequestJob):
 
     name = "stream_dedupe_requests"
 
-    def __init__(self, spark: SparkSession, out_dir: str | None, in_flight_seconds: int = IN_FLIGHT_SECONDS):
+    def __init__(
+        self, spark: SparkSession, out_dir: str | None, in_flight_seconds: int = IN_FLIGHT_SECONDS
+    ):
         super().__init__(spark, out_dir)
         self._in_flight_micros = in_flight_seconds * 1_000_000
         self._queue = self.output.child("queue")
@@ -86,7 +88,8 @@ class MissingIconDemand(RequestJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         missing = still_to_do(batch, self._stored_files, ["path"]).drop("path")
-        fresh = self._counted.read("requests", self._counted.append(label, requests=missing)).select(
+        appended = self._counted.append(label, requests=missing)
+        fresh = self._counted.read("requests", appended).select(
             utc_date("requested_at").alias("request_date"),
             "icon_id",
             F.lit(1).alias("requests"),

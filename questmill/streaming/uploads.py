@@ -39,10 +39,18 @@ class SaveIngest(UploadJob):
 
     def result(self) -> DataFrame:
         """Every upload with its status, its slots and how long after the save it arrived."""
-        ok = self.uploads.read("snapshots").withColumns({"status": F.lit("ok"), "slots": slots_present()})
+        ok = self.uploads.read("snapshots").withColumns(
+            {"status": F.lit("ok"), "slots": slots_present()}
+        )
         delay = F.when(F.col("file_exists"), F.unix_seconds("received_at") - F.col("version"))
         return ok.unionByName(self.uploads.read("quarantine"), allowMissingColumns=True).select(
-            "upload_id", "account_id", "version", "file_size", "status", "slots", delay.alias("delay_seconds")
+            "upload_id",
+            "account_id",
+            "version",
+            "file_size",
+            "status",
+            "slots",
+            delay.alias("delay_seconds")
         )
 
 
@@ -102,7 +110,9 @@ class Freshness(UploadJob):
             .otherwise("stale")
         )
         return stream.groupBy("account_id").agg(
-            observed.alias("observed_version"), served.alias("served_version"), status.alias("status")
+            observed.alias("observed_version"),
+            served.alias("served_version"),
+            status.alias("status")
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
