@@ -1,6 +1,8 @@
 """Small general expressions that the other modules build on."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,31 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(or_, conditions)
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """An array of the names whose condition holds; explode it to get a row for each."""
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+
+
+def map_of(values: Mapping[object, ColumnOrName]) -> Column:
+    """A map with fixed keys; explode it to turn columns into labelled rows."""
+    return F.create_map(*(part for key, value in values.items() for part in (F.lit(key), value)))
+
+
+def concat_present(*arrays: ColumnOrName) -> Column:
+    """The arrays end to end, a null one counting as empty."""
+    return F.flatten(F.array_compact(F.array(*arrays)))
+
+
+def only_if_all(array: Column, is_sound: Callable[[Column], Column]) -> Column:
+    """The array if every element of it is sound, and else null."""
+    return bind(array, lambda elements: F.when(F.forall(elements, is_sound), elements))
+
+
 def quotient(value: ColumnOrName, divisor: Column | int) -> Column:
     """Whole-number division toward zero, exact over all 64 bits."""
     return F.call_function("div", as_column(value).cast("bigint"), F.lit(divisor))
@@ -49,6 +76,11 @@ def unless_sentinel(value: ColumnOrName, sentinel: object, *fallbacks: Column) -
     return F.coalesce(F.nullif(as_column(value), F.lit(sentinel)), *fallbacks)
 
 
+def is_blank(text: ColumnOrName) -> Column:
+    """Whether a text is null or empty."""
+    return F.coalesce(text, F.lit("")) == ""
+
+
 def text_after(text: ColumnOrName, separator: str) -> Column:
     """All that follows the first separator; null if there is none."""
     found = F.instr(text, separator)

@@ -36,6 +36,14 @@ class Field(ABC):
         """The value of a field that describes a whole file."""
         return bind(as_column(data), lambda bound: self.read(bound, F.lit(0).cast("bigint")))
 
+    def decode_at(self, data: ColumnOrName, starts: Column) -> Column:
+        """The field's values in the records that begin at each of ``starts``."""
+
+        def read_all(bound: Column) -> Column:
+            return F.transform(starts, lambda start: self.read(bound, start))
+
+        return bind(as_column(data), read_all)
+
 
 @dataclass(frozen=True)
 class Bytes(Field):

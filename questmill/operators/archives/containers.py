@@ -3,24 +3,21 @@
 Python only runs the codecs. Paths, hashes, formats and all grouping are left to Spark.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questmill.functions.binary import byte_length
 from questmill.functions.formats import (
     CONTAINER_SIGNATURES,
     SIGNATURE_BYTES,
     Signature,
     detect_format,
 )
-from questmill.functions.paths import base_name
-from questmill.operators.archives.codecs import DAMAGE, DECODERS, Decoder, decode_whole, zip_members
+from questmill.operators.archives.codecs import DAMAGE, DECODERS, Decoder, decode_whole
 from questmill.operators.common.iteration import expand_fully
-from questmill.operators.common.joins import lookup
-from questmill.operators.common.keyed import first_per_key
 from questmill.runtime.tasks import flat_map_records
 
 LEAF = "leaf"
@@ -35,10 +32,6 @@ _NODES = """
     state string, error string, size bigint, head binary, content binary
 """
 
-_ZIP_MEMBERS = """
-    archive string, id bigint, path string, compression int, flag int, content binary, error string
-"""
-
 
 @dataclass(frozen=True)
 class Expansion:
@@ -75,12 +68,11 @@ class Expansion:
             F.array().cast("array<string>").alias("names"),
             F.array().cast("array<int>").alias("positions"),
         )
-        is_deferred = F.col("state") == _DEFERRED
-        return expand_fully(
-            roots, lambda rows: flat_map_records(rows, self._walk, _NODES), is_deferred
-        )
+        one_pass = partial(flat_map_records, expand=self._walk, schema=_NODES)
+        return expand_fully(roots, one_pass, F.col("state") == _DEFERRED)
 
     def _walk(self, root: dict) -> Iterator[dict]:
+        """The nodes under one file, depth first. ``levels`` holds the open containers."""
         unpacked = 0
         levels = [iter([root])]
         while levels:
@@ -91,9 +83,7 @@ class Expansion:
             data = node.pop("content")
             node.update(size=len(data), head=data[:SIGNATURE_BYTES])
             unpacked += len(data)
-            label = next(
-                (s.label for s in self.signatures if data.startswith(s.magic, s.offset)), None
-            )
+            label = self._format_of(data)
             if label is None:
                 yield {**node, "state": LEAF, "content": data if self.keep_content else None}
             elif node is not root and unpacked > self.task_bytes:
@@ -107,7 +97,10 @@ class Expansion:
                     yield {**node, "state": OPENED}
                     levels.append(self._children(node, label, members))
 
-    def _children(self, parent: dict, method: str, members) -> Iterator[dict]:
+    def _format_of(self, data: bytes) -> str | None:
+        return next((s.label for s in self.signatures if data.startswith(s.magic, s.offset)), None)
+
+    def _children(self, parent: dict, method: str, members: Iterable[dict]) -> Iterator[dict]:
         if len(parent["positions"]) >= self.max_depth:
             raise ValueError(f"{parent['origin']} nests deeper than {self.max_depth} levels")
         for position, member in enumerate(members):
@@ -139,43 +132,3 @@ def leaf_census(nodes: DataFrame) -> DataFrame:
         .groupBy("origin", label.alias("format"))
         .agg(F.count("*").alias("leaves"), F.sum("size").alias("total_bytes"))
     )
-
-
-def open_zip_archives(files: DataFrame) -> DataFrame:
-    """One row per file in each ZIP archive, or one row with an ``error`` for a damaged archive.
-
-    ``id`` is the member's position, ``path`` its stored name and ``name`` the base of that.
-    """
-
-    def members(file: dict) -> Iterator[dict]:
-        try:
-            found = decode_whole(zip_members, file["content"], TASK_BYTES)
-        except DAMAGE as error:
-            yield {"archive": file["path"], "error": f"ZIP: {error}"}
-            return
-        for position, member in enumerate(found):
-            yield {**member, "archive": file["path"], "id": position, "path": member["name"]}
-
-    opened = flat_map_records(files.select("path", "content"), members, _ZIP_MEMBERS)
-    return opened.withColumn("name", base_name("path", "\\"))
-
-
-def first_members(members: DataFrame) -> DataFrame:
-    """The first member of each archive and base name: the one kept when folders are flattened."""
-    return first_per_key(members, ["archive", "name"], ["id"])
-
-
-def member_listing(members: DataFrame) -> DataFrame:
-    """All members, each with the size of the one stored under its name and whether it is that."""
-    firsts = first_members(members.withColumn("size", byte_length("content")))
-    kept = firsts.select("archive", "name", F.col("id").alias("first_id"), "size")
-    return lookup(members.drop("content"), kept, ["archive", "name"]).select(
-        "archive",
-        "id",
-        "name",
-        "size",
-        "compression",
-        "flag",
-        "path",
-        (F.col("id") == F.col("first_id")).alias("stored"),
-    )

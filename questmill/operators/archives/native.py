@@ -1,7 +1,7 @@
-"""Unpacking a game's own formats, whose layouts and keys the caller supplies.
+"""Unpacking a game's own formats, whose layouts the caller supplies.
 
-The formats are an encrypted pack index, a compression wrapper, archives of files or textures, and
-tables of text. All but the cipher and the compression are read in the JVM.
+The formats are a compression wrapper, archives of files or textures, and tables of text. All but
+the compression are read in the JVM.
 """
 
 import zlib
@@ -11,40 +11,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from questmill.functions.basics import any_of, only_if_all
 from questmill.functions.binary import has_bytes
-from questmill.functions.layouts import Field, Record, Repeated
+from questmill.functions.layouts import Repeated
 from questmill.functions.paths import member_path, normalize_path, without_extension
 from questmill.operators.archives.codecs import DAMAGE
-from questmill.operators.archives.packs import CHUNK_BYTES, with_payloads
+from questmill.operators.archives.pack_indexes import PackIndexFormat
 from questmill.operators.common.iteration import expand_fully
-from questmill.runtime.scratch import materialize
 from questmill.runtime.tasks import flat_map_records
 
-_ENTRIES_PER_PAGE = 1024
-_CHUNKS = "pack string, chunk_no bigint, content binary"
 _FILES = """
     pack string, positions array<bigint>, path string, content binary, error string,
-    unwrapped boolean
+    was_wrapped boolean
 """
 
 
-@dataclass(frozen=True)
-class PackIndexFormat:
-    """An index that is signed with textbook RSA, so that the public key decrypts it.
-
-    Its plain text is a header of ``header_bytes`` that holds the ``count`` of entries, and then
-    the entries. ``entry`` gives ``path_hash``, ``padded_size``, ``unpadded_size``, ``file_offset``.
-    """
-
-    modulus: int
-    exponent: int
-    magic: bytes
-    header_bytes: int
-    count: Field
-    entry_bytes: int
-    entry: Record
-
-
 @dataclass(frozen=True)
 class WrapperFormat:
     """A header and one compressed file, named as the wrapper is but without its extension."""
@@ -53,15 +34,38 @@ class WrapperFormat:
     header_bytes: int
     decompress: Callable[[bytes], bytes] = zlib.decompress
 
+    def unwrap(self, file: dict) -> Iterator[dict]:
+        """The file with its ``content`` unpacked, or with an ``error``, if it is a wrapper."""
+        if file["content"].startswith(self.magic):
+            try:
+                file["content"] = self.decompress(file["content"][self.header_bytes :])
+                file["was_wrapped"] = True
+            except DAMAGE as error:
+                file["error"] = f"wrapper: {error}"
+        yield file
+
 
 @dataclass(frozen=True)
 class ArchiveFormat:
-    """An archive whose ``members`` have a ``content`` and a ``name``, which lacks ``suffix``."""
+    """An archive whose ``members`` have a ``name``, which lacks ``suffix``, and a ``content``."""
 
     magic: bytes
     members: Repeated
     suffix: str = ""
 
+    def open(self, content: str) -> Column:
+        """The members under their full names; null unless this is a whole archive of the format."""
+
+        def named(member: Column) -> Column:
+            name = F.concat(member["name"], F.lit(self.suffix))
+            return F.struct(name.alias("name"), member["content"].alias("content"))
+
+        def is_whole(member: Column) -> Column:
+            return member["name"].isNotNull() & member["content"].isNotNull()
+
+        members = F.when(has_bytes(content, self.magic), self.members.decode(content))
+        return only_if_all(F.transform(members, named), is_whole)
+
 
 @dataclass(frozen=True)
 class TextFormat:
@@ -81,157 +85,61 @@ class NativeFormats:
     text: TextFormat
 
 
-def read_pack_indexes(chunks: DataFrame, index: PackIndexFormat) -> DataFrame:
-    """The entries of encrypted indexes, each with its ``pack`` and its ``entry_no`` there.
-
-    Like the packs, the indexes are given in chunks. They are decrypted chunk by chunk and read
-    page by page, so no task needs a whole one. An index that is cut short or does not decrypt
-    fails the job, since every file of its pack would otherwise go missing unnoticed.
-    """
-    plain, chunk_bytes = _decrypt(chunks, index)
-
-    def read(ranges: DataFrame) -> DataFrame:
-        missing = F.raise_error(F.concat(F.lit("pack index is cut short: "), "pack"))
-        return with_payloads(ranges, plain, chunk_bytes).withColumn(
-            "payload", F.coalesce("payload", missing)
-        )
-
-    header = {"file_offset": F.lit(0), "padded_size": F.lit(index.header_bytes)}
-    wrong_key = F.raise_error(F.concat(F.lit("pack index does not decrypt: "), "pack"))
-    count = F.when(
-        has_bytes("payload", index.magic), index.count.decode("payload")
-    ).otherwise(wrong_key)
-    counts = read(plain.select("pack").distinct().withColumns(header)).select(
-        "pack", count.alias("count")
-    )
-
-    first, size = F.col("first"), F.least(F.col("count") - F.col("first"), F.lit(_ENTRIES_PER_PAGE))
-    pages = (
-        materialize(counts)
-        .where(F.col("count") > 0)
-        .withColumn(
-            "first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_ENTRIES_PER_PAGE)))
-        )
-        .select(
-            "pack",
-            "first",
-            (index.header_bytes + first * index.entry_bytes).alias("file_offset"),
-            (size * index.entry_bytes).alias("padded_size"),
-        )
-    )
-    starts = F.sequence(F.lit(0), F.col("padded_size") - 1, F.lit(index.entry_bytes))
-    entries = F.transform(starts, lambda start: index.entry.read(F.col("payload"), start))
-    return (
-        read(pages)
-        .select("pack", "first", F.posexplode(entries))
-        .select("pack", (first + F.col("pos")).alias("entry_no"), "col.*")
-    )
-
-
 def unpack_files(files: DataFrame, formats: NativeFormats) -> DataFrame:
     """Open all wrappers and archives in rows of ``pack``, ``positions``, ``path`` and ``content``.
 
     Gives the plain files that remain, each member's place in its archive appended to ``positions``.
     A file of a known format that cannot be read completely remains too, with an ``error``.
     """
-    magics = [formats.wrapper.magic, *(archive.magic for archive in formats.archives)]
-    is_container = F.array_contains(
-        F.array(*(has_bytes("content", magic) for magic in magics)), True
-    )
+    is_container = _starts_as([formats.wrapper, *formats.archives])
 
     def open_one_level(rows: DataFrame) -> DataFrame:
         opened = _open_archives(_unwrap(rows, formats.wrapper), formats.archives)
         return opened.withColumn("is_pending", is_container & F.col("error").isNull())
 
-    seeds = files.select("pack", "positions", normalize_path("path").alias("path"), "content")
+    seeds = files.withColumn("path", normalize_path("path"))
     unpacked = expand_fully(seeds, open_one_level, F.col("is_pending")).drop("is_pending")
-    is_cut = (
-        has_bytes("content", formats.text.magic) & formats.text.entries.decode("content").isNull()
-    )
-    return unpacked.withColumn(
-        "error", F.coalesce("error", F.when(is_cut, "message file: cut short"))
-    )
+    is_cut = _starts_as([formats.text]) & formats.text.entries.decode("content").isNull()
+    return _with_error(unpacked, is_cut, "message file: cut short")
 
 
 def text_entries(files: DataFrame, text: TextFormat) -> DataFrame:
     """The ``position``, ``id`` and ``text`` of the entries in the message files among ``files``."""
-    entries = F.posexplode(text.entries.decode("content")).alias("position", "entry")
-    message_files = files.where(has_bytes("content", text.magic))
-    return message_files.select("path", entries).select(
-        "path", "position", "entry.id", "entry.text"
-    )
+    each_entry = F.posexplode(text.entries.decode("content")).alias("position", "entry")
+    entries = files.where(_starts_as([text])).select("path", each_entry)
+    return entries.select("path", "position", "entry.id", "entry.text")
 
 
-def _decrypt(chunks: DataFrame, index: PackIndexFormat) -> tuple[DataFrame, int]:
-    """The chunks in plain text, and their new size: every cipher block yields one byte less."""
-    modulus, exponent = index.modulus, index.exponent
-    block = (modulus.bit_length() + 7) // 8
-    if CHUNK_BYTES % block:
-        raise ValueError(f"cipher blocks of {block} bytes do not fill a chunk")
+def _starts_as(formats: Sequence[WrapperFormat | ArchiveFormat | TextFormat]) -> Column:
+    return any_of(has_bytes("content", file_format.magic) for file_format in formats)
 
-    def decrypt(chunk: dict) -> Iterator[dict]:
-        data = chunk["content"]
-        numbers = (
-            int.from_bytes(data[n : n + block]) for n in range(0, len(data) - block + 1, block)
-        )
-        plain = b"".join(pow(number, exponent, modulus).to_bytes(block)[1:] for number in numbers)
-        yield {**chunk, "content": plain}
 
-    return (
-        materialize(flat_map_records(chunks, decrypt, _CHUNKS)), CHUNK_BYTES // block * (block - 1)
-    )
+def _with_error(files: DataFrame, condition: Column, error: str) -> DataFrame:
+    return files.withColumn("error", F.coalesce("error", F.when(condition, error)))
 
 
 def _unwrap(files: DataFrame, wrapper: WrapperFormat) -> DataFrame:
-    def unwrap(file: dict) -> Iterator[dict]:
-        if file["content"].startswith(wrapper.magic):
-            try:
-                file.update(
-                    content=wrapper.decompress(file["content"][wrapper.header_bytes :]),
-                    unwrapped=True,
-                )
-            except DAMAGE as error:
-                file.update(error=f"wrapper: {error}")
-        yield file
-
-    path = F.when(F.col("unwrapped"), without_extension("path")).otherwise(F.col("path"))
-    return flat_map_records(files, unwrap, _FILES).withColumn("path", path)
+    path = F.when(F.col("was_wrapped"), without_extension("path")).otherwise(F.col("path"))
+    return flat_map_records(files, wrapper.unwrap, _FILES).withColumn("path", path)
 
 
 def _open_archives(files: DataFrame, archives: Sequence[ArchiveFormat]) -> DataFrame:
-    """Replace each sound archive by its members; any other file stays as it is."""
-
-    def members_of(archive: ArchiveFormat) -> Column:
-        named = F.transform(
-            archive.members.decode("content"),
-            lambda m: F.struct(
-                F.concat(m["name"], F.lit(archive.suffix)).alias("name"),
-                m["content"].alias("content"),
-            ),
-        )
-        return F.when(has_bytes("content", archive.magic), F.struct(named.alias("members")))
-
-    members, is_member = F.col("archive.members"), F.col("member").isNotNull()
-    is_sound = F.coalesce(
-        F.forall(members, lambda m: m["name"].isNotNull() & m["content"].isNotNull()), F.lit(False)
-    )
-    damage = F.when(F.col("archive").isNotNull() & ~is_sound, "archive: cut short")
-    return (
-        files.withColumn("archive", F.coalesce(*map(members_of, archives)))
-        .withColumns({"is_sound": is_sound, "error": F.coalesce("error", damage)})
+    """Replace each whole archive by its members; any other file stays as it is."""
+    stays = F.col("stays")
+    opened = (
+        files.withColumn("members", F.coalesce(*(archive.open("content") for archive in archives)))
+        .withColumn("stays", F.col("members").isNull())
+        .transform(_with_error, stays & _starts_as(archives), "archive: cut short")
         # An archive's own bytes are dropped first, or each of its members would carry a copy.
-        .withColumn("content", F.when(~F.col("is_sound"), F.col("content")))
-        .select("*", F.posexplode_outer(F.when(F.col("is_sound"), members)).alias("pos", "member"))
-        .where(is_member | ~F.col("is_sound"))
-        .select(
-            "pack",
-            F.array_compact(
-                F.array_append("positions", F.col("pos").cast("bigint"))
-            ).alias("positions"),
-            F.when(is_member, member_path(F.col("member.name"), F.col("path")))
-            .otherwise(F.col("path"))
-            .alias("path"),
-            F.coalesce("member.content", "content").alias("content"),
-            "error",
-        )
+        .withColumn("content", F.when(stays, F.col("content")))
+        .select("*", F.posexplode_outer("members").alias("position", "member"))
+        .where(stays | F.col("member").isNotNull())
+    )
+    positions = F.array_compact(F.array_append("positions", F.col("position").cast("bigint")))
+    return opened.select(
+        "pack",
+        positions.alias("positions"),
+        F.coalesce(member_path(F.col("member.name"), F.col("path")), "path").alias("path"),
+        F.coalesce("member.content", "content").alias("content"),
+        "error",
     )

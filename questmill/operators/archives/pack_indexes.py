@@ -1,0 +1,105 @@
+"""Reading encrypted pack indexes, whose layout and key the caller supplies.
+
+Like the packs, the indexes are given in chunks. They are decrypted chunk by chunk and read page by
+page, so no task needs a whole one.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from questmill.functions.binary import has_bytes
+from questmill.functions.layouts import Field, Record
+from questmill.operators.archives.packs import CHUNK_BYTES, with_payloads
+from questmill.runtime.scratch import materialize
+from questmill.runtime.tasks import flat_map_records
+
+_ENTRIES_PER_PAGE = 1024
+
+
+@dataclass(frozen=True)
+class PackIndexFormat:
+    """An index that is signed with textbook RSA, so that the public key decrypts it.
+
+    Its plain text is a header of ``header_bytes`` that holds the ``count`` of entries, and then
+    the entries. ``entry`` gives ``path_hash``, ``padded_size``, ``unpadded_size``, ``file_offset``.
+    """
+
+    modulus: int
+    exponent: int
+    magic: bytes
+    header_bytes: int
+    count: Field
+    entry_bytes: int
+    entry: Record
+
+    def __post_init__(self):
+        if CHUNK_BYTES % self.block_bytes:
+            raise ValueError(f"cipher blocks of {self.block_bytes} bytes do not fill a chunk")
+
+    @property
+    def block_bytes(self) -> int:
+        """The size of a cipher block. It decrypts to one byte less."""
+        return (self.modulus.bit_length() + 7) // 8
+
+    @property
+    def plain_chunk_bytes(self) -> int:
+        """The size of a decrypted chunk."""
+        return CHUNK_BYTES // self.block_bytes * (self.block_bytes - 1)
+
+    def decrypt(self, data: bytes) -> bytes:
+        """The plain text of the whole blocks in ``data``."""
+        size, plain = self.block_bytes, bytearray()
+        for end in range(size, len(data) + 1, size):
+            block = int.from_bytes(data[end - size : end])
+            plain += pow(block, self.exponent, self.modulus).to_bytes(size)[1:]
+        return bytes(plain)
+
+
+def read_pack_indexes(chunks: DataFrame, index: PackIndexFormat) -> DataFrame:
+    """The entries of all indexes, each with its ``pack`` and its ``entry_no`` there.
+
+    An index that is cut short or does not decrypt fails the job, since every file of its pack
+    would otherwise go missing unnoticed.
+    """
+
+    def decrypt(chunk: dict) -> Iterator[dict]:
+        yield {**chunk, "content": index.decrypt(chunk["content"])}
+
+    schema = "pack string, chunk_no bigint, content binary"
+    plain = materialize(flat_map_records(chunks, decrypt, schema))
+    pages = _read(_pages(materialize(_entry_counts(plain, index)), index), plain, index)
+    starts = F.sequence(F.lit(0), F.col("padded_size") - 1, F.lit(index.entry_bytes))
+    entries = pages.select("pack", "first", F.posexplode(index.entry.decode_at("payload", starts)))
+    return entries.select("pack", (F.col("first") + F.col("pos")).alias("entry_no"), "col.*")
+
+
+def _entry_counts(plain: DataFrame, index: PackIndexFormat) -> DataFrame:
+    header = {"file_offset": F.lit(0), "padded_size": F.lit(index.header_bytes)}
+    headers = _read(plain.select("pack").distinct().withColumns(header), plain, index)
+    count = F.when(has_bytes("payload", index.magic), index.count.decode("payload"))
+    return headers.select("pack", count.otherwise(_fail("does not decrypt")).alias("count"))
+
+
+def _pages(counts: DataFrame, index: PackIndexFormat) -> DataFrame:
+    """The byte range of each page of entries, with the number of its ``first`` entry."""
+    count, first = F.col("count"), F.col("first")
+    firsts = F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(_ENTRIES_PER_PAGE)))
+    entries = F.least(count - first, F.lit(_ENTRIES_PER_PAGE))
+    return counts.withColumn("first", F.explode(firsts)).select(
+        "pack",
+        "first",
+        (index.header_bytes + first * index.entry_bytes).alias("file_offset"),
+        (entries * index.entry_bytes).alias("padded_size"),
+    )
+
+
+def _read(ranges: DataFrame, plain: DataFrame, index: PackIndexFormat) -> DataFrame:
+    found = with_payloads(ranges, plain, index.plain_chunk_bytes)
+    return found.withColumn("payload", F.coalesce("payload", _fail("is cut short")))
+
+
+def _fail(problem: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"pack index {problem}: "), "pack"))

@@ -7,7 +7,7 @@ of one large pack spread over the whole cluster.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import quotient, unless_sentinel
+from questmill.functions.basics import names_where, quotient, unless_sentinel
 from questmill.functions.binary import byte_length, byte_range, concat_in_order
 from questmill.functions.paths import relative_path
 from questmill.operators.common.joins import lookup, still_to_do
@@ -29,12 +29,11 @@ def with_payloads(
 
     Only entries that span several chunks are shuffled a second time, to be put together.
     """
-    # Chunks compress so well that their file size would tempt Spark into broadcasting them.
-    spans = _spans(entries, chunks, chunk_bytes).join(
-        chunks.hint("merge"), ["pack", "chunk_no"], "left"
-    )
-    pieces = spans.withColumn(
-        "piece", byte_range("content", F.col("span_start"), F.col("span_size"))
+    pieces = (
+        _spans(entries, chunks, chunk_bytes)
+        # Chunks compress so well that their file size would tempt Spark into broadcasting them.
+        .join(chunks.hint("merge"), ["pack", "chunk_no"], "left")
+        .withColumn("piece", byte_range("content", F.col("span_start"), F.col("span_size")))
     )
     is_split = F.col("span_size") < F.col("padded_size")
     only_piece = F.coalesce("piece", F.lit(b"")).alias("payload")
@@ -47,9 +46,8 @@ def with_payloads(
 
 def unpadded_payload() -> Column:
     """An entry's payload without its padding, where the index says how much that is."""
-    return byte_range(
-        "payload", 0, F.least(unless_sentinel("unpadded_size", 0), byte_length("payload"))
-    )
+    size = F.least(unless_sentinel("unpadded_size", 0), byte_length("payload"))
+    return byte_range("payload", 0, size)
 
 
 def with_readability(
@@ -134,16 +132,9 @@ def manifest(entries: DataFrame, stored: DataFrame) -> DataFrame:
 
 def entry_problems(entries: DataFrame) -> DataFrame:
     """One row per entry from :func:`with_readability` and reason why it cannot be unpacked."""
-    problems = F.array(
-        F.when(F.col("path").isNull(), "unknown_hash"), F.when(~F.col("is_readable"), "unreadable")
-    )
-    return entries.select(
-        "entry_id",
-        F.explode(F.array_compact(problems)).alias("problem"),
-        "pack",
-        "path_hash",
-        "path"
-    )
+    problems = {"unknown_hash": F.col("path").isNull(), "unreadable": ~F.col("is_readable")}
+    each_problem = F.explode(names_where(problems)).alias("problem")
+    return entries.select("entry_id", each_problem, "pack", "path_hash", "path")
 
 
 def pack_totals(entries: DataFrame) -> DataFrame:

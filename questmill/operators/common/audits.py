@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from questmill.functions.basics import ColumnOrName, as_column
+from questmill.functions.basics import names_where
 from questmill.runtime.actions import run_together
 
 
@@ -39,19 +39,14 @@ def disagreements(rows: DataFrame, left: str, right: str) -> DataFrame:
     return differing.withColumn("difference", F.col(left) - F.col(right))
 
 
-def is_blank(value: ColumnOrName) -> Column:
-    """Whether a text is null or empty."""
-    return F.coalesce(as_column(value), F.lit("")) == ""
-
-
 def matching_cells(rows: DataFrame, columns: Sequence[str], text: str) -> DataFrame:
     """One row, with ``column_name`` added, per cell of ``columns`` that reads exactly ``text``.
 
     Floating-point cells have no one spelling and never match.
     """
-    hits = [
-        F.when(F.col(name).cast("string") == text, name)
+    matches = {
+        name: F.col(name).cast("string") == text
         for name in columns
         if not isinstance(rows.schema[name].dataType, FloatType | DoubleType)
-    ]
-    return rows.withColumn("column_name", F.explode(F.array_compact(F.array(*hits))))
+    }
+    return rows.withColumn("column_name", F.explode(names_where(matches)))

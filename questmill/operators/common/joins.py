@@ -1,27 +1,50 @@
 """Joins and unions.
 
-Nothing here asks for a broadcast. Spark broadcasts a side when its size is under the session's
-threshold; otherwise it shuffles both sides and splits the partitions of hot keys.
+A side is only broadcast when its size is known to be small. Otherwise both sides are shuffled, and
+Spark's adaptive execution splits the partitions of hot keys.
 """
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from questmill.runtime.scratch import materialize
+
+MAX_BROADCAST_BYTES = 64 << 20
+
+_BYTES_PER_FIELD = 16
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Store a flat table, measure it uncompressed, and mark how it is to be joined.
+
+    Use this for a table that is joined to exploded rows. Spark takes those for as few as they were
+    before, and might broadcast them instead. A session that has broadcasts turned off gets none.
+    """
+    stored = materialize(table)
+    texts = [name for name, data_type in stored.dtypes if data_type in ("string", "binary")]
+    fixed_bytes = F.lit(_BYTES_PER_FIELD * len(stored.columns))
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_bytes)
+    (size,) = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    is_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return stored.hint("merge" if is_off or size > max_bytes else "broadcast")
+
+
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "left"
 ) -> DataFrame:
     """Join rows, whose keys may be hot, to a table that was just aggregated by those keys.
 
-    Spark only splits a skewed join if both sides come straight from a shuffle. An aggregate on
-    the join keys would be fused with the join and send all rows of a hot key to one task. A
-    coalesce that merges nothing costs nothing, but keeps the two apart.
+    Spark only splits a skewed join if both sides come straight from a shuffle and nothing after
+    it relies on its partitioning. An aggregate on the join keys, before or after, would be fused
+    with the join and send all rows of a hot key to one task. A coalesce that merges nothing moves
+    no data, but keeps them apart.
     """
-    return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
+    joined = rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
+    return joined.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
 def still_to_do(wanted: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,6 +52,6 @@ def still_to_do(wanted: DataFrame, done: DataFrame, keys: Sequence[str]) -> Data
     return wanted.join(done.select(*keys), list(keys), "left_anti")
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack one or more tables by column name, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, tables)
+    return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), tables)

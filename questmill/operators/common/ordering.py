@@ -6,11 +6,10 @@ slice is scanned on its own, and one summary per slice carries the result across
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from questmill.functions.basics import ColumnOrName
-from questmill.operators.common.joins import lookup
 from questmill.runtime.scratch import checkpoint
 
 SLICE = "_slice"
@@ -78,16 +77,17 @@ def with_position(
         .sortWithinPartitions(*order)
         .withColumns({SLICE: F.spark_partition_id(), name: in_slice})
     )
-    numbered = sliced.withColumn(name, _slice_start(sliced, F.count("*")) + F.col(name)).drop(SLICE)
     if not keys:
-        return numbered
-    starts = numbered.groupBy(*keys).agg(F.min(name).alias("_start"))
-    return lookup(numbered, starts, list(keys)).select(
-        *rows.columns, (F.col(name) - F.col("_start")).alias(name)
-    )
+        start = _slice_start(sliced, F.count("*"))
+        return sliced.withColumn(name, start + F.col(name)).drop(SLICE)
+    by_slice = [*keys, SLICE]
+    rows_before = F.zeroifnull(F.sum(F.count("*")).over(_earlier(keys, [SLICE])))
+    shifts = sliced.groupBy(*by_slice).agg((rows_before - F.min(name)).alias("_shift"))
+    position = F.col(name) + F.col("_shift")
+    return sliced.join(shifts, by_slice).select(*rows.columns, position.alias(name))
 
 
-def _earlier(keys: Sequence[str], order_by: Sequence[ColumnOrName]):
+def _earlier(keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> WindowSpec:
     window = Window.partitionBy(*keys).orderBy(*order_by)
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

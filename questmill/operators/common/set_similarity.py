@@ -11,8 +11,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questmill.operators.common.joins import lookup
-
 
 def pack_members(memberships: DataFrame, set_id: str, member: str) -> DataFrame:
     """Sets as rows of ``set_id``, ``word_no`` and ``word``, a bit field of 64 members.
@@ -25,10 +23,9 @@ def pack_members(memberships: DataFrame, set_id: str, member: str) -> DataFrame:
     return memberships.groupBy(set_id, word_no).agg(F.bit_or(bit).alias("word"))
 
 
-def with_set_sizes(words: DataFrame, set_id: str) -> DataFrame:
-    """Add ``set_size``, the number of members of the whole set, to each of its words."""
-    sizes = words.groupBy(set_id).agg(F.sum(F.bit_count("word")).alias("set_size"))
-    return lookup(words, sizes, set_id, "inner")
+def set_sizes(words: DataFrame, set_id: str) -> DataFrame:
+    """The ``set_size`` of each packed set."""
+    return words.groupBy(set_id).agg(F.sum(F.bit_count("word")).alias("set_size"))
 
 
 def similar_sets(
@@ -36,7 +33,7 @@ def similar_sets(
 ) -> DataFrame:
     """All pairs of sets with a Jaccard ``similarity`` of at least ``threshold``.
 
-    Both sides come from :func:`with_set_sizes`. ``shared`` counts the members of both sets.
+    Both sides are packed sets joined to their sizes. ``shared`` counts the members of both sets.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the similarity threshold must be above 0 and at most 1")

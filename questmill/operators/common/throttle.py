@@ -1,115 +1,58 @@
 """Letting one event per key through and then holding the key closed for a while.
 
-Whether an event passes depends on the last one that did, which looks like one pass over each key
-in a single task. To keep a hot key parallel, its events are cut into slices of time instead. What
-happens in a slice depends only on its first passing event, and few events can be that. So every
-slice works out where each of those would lead, and only these summaries are chained per key.
+Whether an event passes depends on the last one that did, which looks like a loop over each key in
+a single task. To keep a hot key parallel, each event is instead linked to the one that would pass
+after it. The events that pass are those reached over these links from the start of a burst.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import floor_div
-from questmill.operators.common.ordering import range_slices, with_max_before
+from questmill.functions.basics import descending, floor_div
+from questmill.operators.common.iteration import reachable
+from questmill.operators.common.ordering import SLICE, range_slices, with_max_before
 from questmill.runtime.scratch import checkpoint
 
-HOLDS_PER_SLICE = 120
-
 
 def throttle(events: DataFrame, key: str, arrival: str, time: str, hold: int) -> DataFrame:
-    """The ``key`` and ``arrival`` of the events that pass.
+    """The ``arrival`` numbers, which are distinct, of the events that pass.
 
-    In the order of ``arrival``, a distinct number, an event passes if it is its key's first or
-    its ``time`` is at least ``hold`` after that of the last one that passed.
+    In order of arrival, an event passes if it is the first of its ``key`` or its ``time`` is at
+    least ``hold`` after that of the last one that passed.
     """
-    slices = checkpoint(
-        _time_slices(_record_setters(events, key, arrival, time), key, arrival, time, hold)
-    )
-    openers = (
-        slices.select(key, F.explode(_possible_runs(hold)).alias("run"))
-        .groupBy(key)
-        .agg(_runs_taken(F.sort_array(F.collect_list("run"))).alias("taken"))
-        .select(key, F.inline("taken"))
-    )
-    passed = F.transform(_passing_from(F.col("opener")), lambda n: F.col("arrivals")[n])
-    return slices.join(openers, [key, "slice"]).select(key, F.explode(passed).alias(arrival))
+    timeline = events.select(key, arrival, time).toDF("key", "arrival", "time")
+    contenders = checkpoint(_contenders(timeline, hold))
+    bursts = contenders.where("starts_burst").select("arrival")
+    return reachable(bursts, _successors(contenders, hold), "arrival", "successor").toDF(arrival)
 
 
-def _record_setters(events: DataFrame, key: str, arrival: str, time: str) -> DataFrame:
-    """The events later than all before them: no other can pass, and these are in time order."""
-    sliced = range_slices(events.select(key, arrival, time), [key, arrival])
-    scanned = with_max_before(sliced, [key], [arrival], F.col(time), "latest")
-    return scanned.where(F.col("latest").isNull() | (F.col(time) > F.col("latest")))
+def _contenders(timeline: DataFrame, hold: int) -> DataFrame:
+    """The events that are later than all before them; no other can pass.
 
-
-def _time_slices(events: DataFrame, key: str, arrival: str, time: str, hold: int) -> DataFrame:
-    """Per key and slice its ``times``, ``arrivals`` and the index of each ``next`` to pass."""
-    within_hold = (
-        Window.partitionBy(key, "slice")
-        .orderBy(time)
-        .rangeBetween(Window.unboundedPreceding, hold - 1)
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(time, arrival, "next")))
+    One that follows a pause of ``hold`` or more ``starts_burst`` and passes for certain.
+    """
+    sliced = range_slices(timeline, ["key", "arrival"])
+    pause = F.coalesce(F.col("time") - F.col("latest"), F.lit(hold))
     return (
-        events.withColumn("slice", floor_div(time, hold * HOLDS_PER_SLICE))
-        .withColumn("next", F.count("*").over(within_hold).cast("int"))
-        .groupBy(key, "slice")
-        .agg(
-            in_order[time].alias("times"),
-            in_order[arrival].alias("arrivals"),
-            in_order["next"].alias("next"),
-        )
-    )
-
-
-def _steps() -> Column:
-    """One element for each event that can pass within a slice."""
-    return F.sequence(F.lit(1), F.least(F.size("times"), F.lit(HOLDS_PER_SLICE)))
-
-
-def _successor(index: Column) -> Column:
-    """The next event of the slice to pass after this one, or this one if it is the last."""
-    following = F.col("next")[index]
-    return F.when(following < F.size("next"), following).otherwise(index)
-
-
-def _passing_from(opener: Column) -> Column:
-    """The indexes of a slice's events that pass if ``opener`` is the first to."""
-    walk = F.aggregate(
-        _steps(),
-        F.array(opener),
-        lambda passed, _: F.array_append(passed, _successor(F.element_at(passed, -1))),
+        with_max_before(sliced, ["key"], ["arrival"], F.col("time"), "latest")
+        .where(pause > 0)
+        .select("key", "arrival", "time", (pause >= hold).alias("starts_burst"))
     )
-    return F.array_distinct(walk)
 
 
-def _possible_runs(hold: int) -> Column:
-    """For each event that might open its slice: when it comes, and when the key is then free again.
+def _successors(contenders: DataFrame, hold: int) -> DataFrame:
+    """Each contender's ``successor``: the first of its burst that comes ``hold`` or more later.
 
-    Whatever passed before the slice is older than its first event, so the opener comes no later
-    than the successor of that first event.
+    Every contender is followed by a marker at the end of its hold. In a scan backward through
+    time, the last contender seen before a marker is the one that the marker is looking for.
     """
-
-    def run(opener: Column) -> Column:
-        last = F.aggregate(_steps(), opener, lambda index, _: _successor(index))
-        return F.struct(
-            F.col("times")[opener].alias("starts_at"),
-            (F.col("times")[last] + hold).alias("free_at"),
-            F.struct("slice", opener.alias("opener")).alias("choice"),
-        )
-
-    return F.transform(F.sequence(F.lit(0), _successor(F.lit(0))), run)
-
-
-def _runs_taken(runs: Column) -> Column:
-    """Of a key's possible runs in time order, each first one to start once the key is free."""
-
-    def consider(state: Column, run: Column) -> Column:
-        taken = F.array_append(state["taken"], run["choice"])
-        after = F.struct(run["free_at"].alias("free_at"), taken.alias("taken"))
-        return F.when(run["starts_at"] < state["free_at"], state).otherwise(after)
-
-    start = F.struct(F.lit(None), F.array()).cast(
-        "struct<free_at bigint, taken array<struct<slice bigint, opener int>>>"
+    marked = contenders.withColumn("is_marker", F.explode(F.lit([False, True])))
+    is_marker = F.col("is_marker")
+    backward = descending(F.col("time") + F.when(is_marker, hold).otherwise(0))
+    sliced = marked.withColumns({"backward": backward, SLICE: floor_div(backward, hold)})
+    contender = F.when(~is_marker, F.struct("backward", "arrival", "starts_burst"))
+    return (
+        with_max_before(sliced, ["key"], ["backward", "is_marker"], contender, "next")
+        .where(is_marker & ~F.col("next.starts_burst"))
+        .select("arrival", F.col("next.arrival").alias("successor"))
     )
-    return F.aggregate(runs, start, consider)["taken"]

@@ -5,13 +5,15 @@ a reader sees: the last data row of each id. All have a ``name_<language>``. Way
 also have a flag address, a ``place_id`` and a ``mapname_<language>``; items have an ``item_type``.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import label_at
+from questmill.functions.basics import label_at, map_of
 from questmill.operators.common.keyed import first_per_key, last_per_key
 from questmill.operators.gamedata.entities import of_kind, with_flag_addresses
-from questmill.operators.gamedata.messages import LANGUAGES, PLACEHOLDERS
+from questmill.operators.gamedata.messages import LANGUAGES, PLACEHOLDERS, per_language
 
 # The types of goods, by their code.
 GOODS_TYPES = (
@@ -36,8 +38,16 @@ GOODS_TYPES = (
     "IncantationBuff",
 )
 
-# A catalog's text maps: the column of their key and the prefix of the columns of their texts.
-TEXT_MAPS = {"name": ("id", "name"), "map_name": ("place_id", "mapname")}
+
+class TextMap(NamedTuple):
+    """A map from the column ``key`` to the texts in the columns ``<prefix>_<language>``."""
+
+    name: str
+    key: str
+    prefix: str
+
+
+TEXT_MAPS = (TextMap("name", "id", "name"), TextMap("map_name", "place_id", "mapname"))
 
 
 def waypoint_rows(sheet: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -71,9 +81,9 @@ def entries(data_rows: DataFrame) -> DataFrame:
     return last_per_key(data_rows, ["kind", "id"], ["data_order"], count_as="copies")
 
 
-def text_maps_of(data_rows: DataFrame) -> dict[str, tuple[str, str]]:
+def text_maps_of(data_rows: DataFrame) -> list[TextMap]:
     """Those of the ``TEXT_MAPS`` that a catalog has."""
-    return {name: columns for name, columns in TEXT_MAPS.items() if columns[0] in data_rows.columns}
+    return [text_map for text_map in TEXT_MAPS if text_map.key in data_rows.columns]
 
 
 def text_lookup(data_rows: DataFrame) -> DataFrame:
@@ -82,18 +92,16 @@ def text_lookup(data_rows: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("text_map"),
             F.col(key).alias("id"),
-            F.array(*(f"{prefix}_{lang}" for lang in LANGUAGES)).alias("texts"),
+            map_of(dict(zip(LANGUAGES, per_language(prefix)))).alias("texts"),
         )
-        for name, (key, prefix) in text_maps_of(data_rows).items()
+        for name, key, prefix in text_maps_of(data_rows)
     ]
-    assigned = data_rows.select("kind", "data_order", F.inline(F.array(*maps)))
-    last = last_per_key(
-        assigned.where(F.col("id").isNotNull()), ["kind", "text_map", "id"], ["data_order"]
+    assigned = data_rows.select("kind", "data_order", F.inline(F.array(*maps))).dropna(subset="id")
+    return (
+        last_per_key(assigned, ["kind", "text_map", "id"], ["data_order"])
+        .select("*", F.explode("texts").alias("lang", "text"))
+        .select("kind", "lang", "text_map", "id", "text")
     )
-    each_language = F.explode(
-        F.map_from_arrays(F.lit(list(LANGUAGES)), "texts")
-    ).alias("lang", "text")
-    return last.select("*", each_language).select("kind", "lang", "text_map", "id", "text")
 
 
 def _real_items(sheet: DataFrame, kind: str) -> DataFrame:

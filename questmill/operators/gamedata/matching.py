@@ -6,10 +6,10 @@ their exact and their normalized spelling. Each distinct label is resolved once.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import text_after, text_before, without_suffix
+from questmill.functions.basics import map_of, names_where, text_after, text_before, without_suffix
 from questmill.functions.labels import normalize_name
 from questmill.operators.common.edit_distance import near_matches
 from questmill.operators.common.joins import lookup
@@ -37,7 +37,7 @@ class LabelRules:
 
 def distinct_labels(bosses: DataFrame) -> DataFrame:
     """Each non-empty place or character label of the labelled bosses, as ``kind`` and ``label``."""
-    both = F.create_map(F.lit(PLACE), "place_label", F.lit(CHARACTER), "character_label")
+    both = map_of({PLACE: "place_label", CHARACTER: "character_label"})
     return bosses.select(F.explode(both).alias(*_LABEL)).where(F.col("label") != "").distinct()
 
 
@@ -54,6 +54,7 @@ def candidates(
     texts = lookup(labels.select(*_LABEL, F.inline(tree)), aliases, ["kind", "text"])
 
     rank, has_alias = F.col("rank"), F.col("alias").isNotNull()
+    # Ranks are strings of digits, so this sorts after all below a text and before all that follows.
     past_subtree = F.concat(rank, F.lit("~"))
     earlier = _by_rank().rowsBetween(Window.unboundedPreceding, -1)
     is_replaced = F.max(F.when(has_alias, past_subtree)).over(earlier) > rank
@@ -111,13 +112,13 @@ def with_text_ids(bosses: DataFrame, matches: DataFrame) -> DataFrame:
 
 def unresolved_labels(bosses: DataFrame) -> DataFrame:
     """The labels that :func:`with_text_ids` found no id for; a place comes with its character."""
-    kinds = F.array(
-        F.when((F.col("place_label") != "") & F.col("map_text_id").isNull(), PLACE),
-        F.when((F.col("character_label") != "") & F.col("npc_text_id").isNull(), CHARACTER),
-    )
+    is_unresolved = {
+        PLACE: (F.col("place_label") != "") & F.col("map_text_id").isNull(),
+        CHARACTER: (F.col("character_label") != "") & F.col("npc_text_id").isNull(),
+    }
     place = F.when(F.col("kind") == PLACE, F.col("place_label"))
     return (
-        bosses.withColumn("kind", F.explode(F.array_compact(kinds)))
+        bosses.withColumn("kind", F.explode(names_where(is_unresolved)))
         .groupBy("kind", place.alias("place_label"), "character_label")
         .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("boss_rows"))
         .select("kind", "first_row_no", "place_label", "character_label", "boss_rows")
@@ -138,13 +139,13 @@ def nearest_names(matches: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def _by_rank():
+def _by_rank() -> WindowSpec:
     """A window over the candidates of one distinct label, which all came from a single row."""
     return Window.partitionBy(*_LABEL).orderBy("rank")
 
 
 def _spellings(text: str) -> Column:
-    both = F.create_map(F.lit(True), text, F.lit(False), normalize_name(text))
+    both = map_of({True: text, False: normalize_name(text)})
     return F.explode(both).alias("is_exact", "spelling")
 
 
@@ -172,8 +173,7 @@ def _rewrite_tree(label: Column, is_character: Column, rules: LabelRules) -> Col
         deeper = F.array_append(levels, F.flatten(F.transform(deepest, rewrites)))
         return F.when(F.size(deepest) > 0, deeper).otherwise(levels)
 
-    root = F.array(F.array(node(F.lit(""), label))).cast(
-        "array<array<struct<rank string, text string>>>"
-    )
+    levels_type = "array<array<struct<rank string, text string>>>"
+    root = F.array(F.array(node(F.lit(""), label))).cast(levels_type)
     # Every rewrite shortens its text, so a tree is no deeper than its label is long.
     return F.flatten(F.aggregate(F.sequence(F.lit(1), F.length(label)), root, grow))

@@ -5,15 +5,13 @@ an id repeats within one file of one language, the last entry is the one that th
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from questmill.functions.basics import any_of, is_blank, map_of, names_where
 from questmill.functions.labels import split_file_name
-from questmill.operators.common.audits import is_blank
 from questmill.operators.common.columns import rename_prefix
 from questmill.operators.common.joins import lookup
 from questmill.operators.common.keyed import first_per_key, last_per_key
@@ -26,9 +24,9 @@ DISPLAY_LANGUAGE = "zhocn"
 PLACEHOLDERS = ("[ERROR]", "DLC dummy")
 
 
-def per_language(prefix: str) -> list[str]:
+def per_language(prefix: str, languages: Sequence[str] = LANGUAGES) -> list[str]:
     """The names of the columns ``<prefix>_<language>``."""
-    return [f"{prefix}_{lang}" for lang in LANGUAGES]
+    return [f"{prefix}_{lang}" for lang in languages]
 
 
 def in_language(prefix: str, lang: str) -> Column:
@@ -45,7 +43,7 @@ def with_tag(rows: DataFrame) -> DataFrame:
 def tagged(messages: DataFrame, *tags: str) -> DataFrame:
     """The entries of the base and add-on files of some tags."""
     # Implied by the tag, but simple enough for the Parquet reader to skip row groups by.
-    has_prefix = reduce(or_, (F.col("file_name").startswith(tag) for tag in tags))
+    has_prefix = any_of(F.col("file_name").startswith(tag) for tag in tags)
     return messages.where(has_prefix & split_file_name("file_name")[0].isin(*tags))
 
 
@@ -56,11 +54,9 @@ def effective_entries(messages: DataFrame) -> DataFrame:
 
 def align_languages(messages: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
     """One row per file and id, with a ``text_<language>`` column for each language."""
-    texts = {f"text_{lang}": _last_in(lang, F.col("text")) for lang in languages}
-    wide = _per_file_and_id(messages, languages).agg(
-        *(text.alias(name) for name, text in texts.items())
-    )
-    return with_tag(wide).select("file_name", "id", "tag", "dlc", *texts)
+    texts = [_last_in(lang, F.col("text")).alias(f"text_{lang}") for lang in languages]
+    wide = with_tag(_per_file_and_id(messages, languages).agg(*texts))
+    return wide.select("file_name", "id", "tag", "dlc", *per_language("text", languages))
 
 
 def localize(
@@ -91,45 +87,32 @@ def localize(
 
 def text_matches(pattern: str, languages: Sequence[str] = LANGUAGES) -> Column:
     """Whether a regular expression is found in any of these texts of an aligned row."""
-    return reduce(or_, (F.col(f"text_{lang}").rlike(pattern) for lang in languages))
+    return any_of(F.col(f"text_{lang}").rlike(pattern) for lang in languages)
 
 
 def search(aligned: DataFrame, **searches: Column) -> DataFrame:
     """Run several named searches in one pass: one row per ``search_name`` and matching row."""
-    hits = F.array_compact(F.array(*(F.when(found, name) for name, found in searches.items())))
-    return aligned.select(F.explode(hits).alias("search_name"), "*")
+    return aligned.select(F.explode(names_where(searches)).alias("search_name"), "*")
 
 
 def translation_coverage(messages: DataFrame) -> DataFrame:
     """Per file and language: how many ids are missing, blank, placeholders or translated."""
-    entries = [_last_in(lang, F.struct("text")).alias(lang) for lang in LANGUAGES]
-    each_language = [
-        F.struct(F.lit(lang).alias("lang"), F.col(lang).alias("entry")) for lang in LANGUAGES
-    ]
-    text, state = F.col("entry.text"), F.col("state")
-    states = (
-        F.when(F.col("entry").isNull(), "missing")
-        .when(is_blank(text), "blank")
-        .when(text.isin(*PLACEHOLDERS), "placeholders")
-        .otherwise("translated")
-    )
+    # The struct tells an entry with a null text from no entry at all.
+    entries = {lang: _last_in(lang, F.struct("text")) for lang in LANGUAGES}
+    entry, text = F.col("entry"), F.col("entry.text")
+    is_translated = ~text.isin("", *PLACEHOLDERS)
     return (
         _per_file_and_id(messages, LANGUAGES)
-        .agg(*entries)
-        .select(
-            "file_name", F.col(ENGLISH)["text"].alias("english"), F.inline(F.array(*each_language))
-        )
-        .withColumn("state", states)
+        .agg(map_of(entries).alias("entries"), entries[ENGLISH]["text"].alias("english"))
+        .select("file_name", "english", F.explode("entries").alias("lang", "entry"))
         .groupBy("file_name", "lang")
         .agg(
             F.count("*").alias("ids"),
-            *(
-                F.count_if(state == s).alias(s)
-                for s in ("missing", "blank", "placeholders", "translated")
-            ),
-            F.count_if(
-                (state == "translated") & (text == F.col("english"))
-            ).alias("same_as_english"),
+            F.count_if(entry.isNull()).alias("missing"),
+            F.count_if(entry.isNotNull() & is_blank(text)).alias("blank"),
+            F.count_if(text.isin(*PLACEHOLDERS)).alias("placeholders"),
+            F.count_if(is_translated).alias("translated"),
+            F.count_if(is_translated & (text == F.col("english"))).alias("same_as_english"),
         )
     )
 

@@ -4,12 +4,13 @@ The fields that are valid at a schema version lie back to back in ``field_no`` o
 are few and do not grow with the data; records are only ever scanned and decoded in the JVM.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import text_before_last, without_suffix
+from questmill.functions.basics import is_blank, map_of, text_before_last, without_suffix
 from questmill.functions.binary import (
     byte_length,
     byte_range,
@@ -18,7 +19,6 @@ from questmill.functions.binary import (
     uint_le,
     zero_terminated_text,
 )
-from questmill.operators.common.audits import is_blank
 from questmill.operators.common.keyed import first_per_key
 
 # The Spark type that each type of field is decoded to.
@@ -58,9 +58,7 @@ def resolve_definitions(tables: DataFrame, fields: DataFrame, aliases: DataFrame
         "minus_part": text_before_last("param", "_"),
     }
     fallbacks = {"alias": F.col("alias"), "none": F.col("param")}
-    guesses = F.create_map(
-        *(c for rule, name in (variants | fallbacks).items() for c in (F.lit(rule), name))
-    )
+    guesses = map_of(variants | fallbacks)
     viable = (
         tables.join(aliases.select(F.col("text").alias("param"), "alias"), "param", "left")
         .select(*tables.columns, F.posexplode(guesses).alias("preference", "rule", "def_name"))
@@ -134,19 +132,19 @@ def with_layouts(records: DataFrame, table_layouts: DataFrame) -> DataFrame:
 
 def decode_cells(laid_out: DataFrame) -> DataFrame:
     """One row per fitting record and field, with its value in the column for its type."""
-    cells = laid_out.where("fits").select("*", F.inline("fields"))
     values = [_cell_value(value_type).alias(name) for value_type, name in CELL_COLUMNS.items()]
-    return cells.withColumn("cell", byte_range("payload", F.col("offset"), F.col("width"))).select(
-        "record_no", "field_no", "param", "id", "row_name", "field_name", *values
+    return (
+        laid_out.where("fits")
+        .select("*", F.inline("fields"))
+        .withColumn("cell", byte_range("payload", F.col("offset"), F.col("width")))
+        .select("record_no", "field_no", "param", "id", "row_name", "field_name", *values)
     )
 
 
 def decode_table(records: DataFrame, fields: Sequence[Row], keep: Sequence[str]) -> DataFrame:
     """Records of one layout as the columns in ``keep`` and one typed column per field."""
-    names = _distinct_names(fields, taken=keep)
-    return records.select(
-        *keep, *(_field_value(field).alias(name) for field, name in zip(fields, names))
-    )
+    values = [_field_value(field, field.offset) for field in fields]
+    return records.select(*keep, *values).toDF(*keep, *_distinct_names(fields, taken=keep))
 
 
 def with_fitting_version(records: DataFrame, versions: Sequence[Row]) -> DataFrame:
@@ -160,22 +158,26 @@ def decode_any_version(
     records: DataFrame, versions: Sequence[Row], keep: Sequence[str]
 ) -> DataFrame:
     """Records with a ``version`` as one typed column per field name that any version has."""
-    readings: dict[str, dict[int, Row]] = {}
-    for field, version in sorted((field, v.version) for v in versions for field in v.fields):
-        readings.setdefault(field.field_name, {})[version] = field
-
-    def column(by_version: dict[int, Row]) -> Column:
-        common = _common_type(VALUE_TYPES[field.field_type] for field in by_version.values())
-        return F.coalesce(
-            *(
-                F.when(F.col("version") == version, _field_value(field).cast(common))
-                for version, field in by_version.items()
-            )
-        )
+    fields = {field.field_no: field for layout in versions for field in layout.fields}
+    by_name = defaultdict(list)
+    for _, field in sorted(fields.items()):
+        by_name[field.field_name].append(field)
+
+    def value(field: Row) -> Column:
+        offsets = {
+            layout.version: F.lit(placed.offset)
+            for layout in versions
+            for placed in layout.fields
+            if placed.field_no == field.field_no
+        }
+        return _field_value(field, F.try_element_at(map_of(offsets), "version"))
 
-    return records.select(
-        *keep, *(column(by_version).alias(name) for name, by_version in readings.items())
-    )
+    def column(namesakes: list[Row]) -> Column:
+        common = _common_type(VALUE_TYPES[field.field_type] for field in namesakes)
+        return F.coalesce(*(value(field).cast(common) for field in namesakes))
+
+    columns = [column(namesakes).alias(name) for name, namesakes in by_name.items()]
+    return records.select(*keep, *columns)
 
 
 def empty_columns(laid_out: DataFrame) -> DataFrame:
@@ -212,21 +214,19 @@ def _decode(cell: Column, field_type: str, width: Column | int) -> Column:
     raise ValueError(f"unknown field type {field_type!r}")
 
 
-def _field_value(field: Row) -> Column:
-    return _decode(byte_range("payload", field.offset, field.width), field.field_type, field.width)
+def _field_value(field: Row, offset: Column | int) -> Column:
+    return _decode(byte_range("payload", offset, field.width), field.field_type, field.width)
 
 
 def _cell_value(value_type: str) -> Column:
-    return F.coalesce(
-        *(
-            F.when(
-                F.col("field_type") == field_type,
-                _decode(F.col("cell"), field_type, F.col("width")),
-            )
-            for field_type in VALUE_TYPES
-            if VALUE_TYPES[field_type] == value_type
-        )
-    )
+    """The value of a ``cell`` whose ``field_type`` decodes to this type; null for any other."""
+    cell, width = F.col("cell"), F.col("width")
+    readings = [
+        F.when(F.col("field_type") == field_type, _decode(cell, field_type, width))
+        for field_type in VALUE_TYPES
+        if VALUE_TYPES[field_type] == value_type
+    ]
+    return F.coalesce(*readings)
 
 
 def _common_type(value_types: Iterable[str]) -> str:

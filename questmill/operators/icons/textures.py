@@ -47,7 +47,7 @@ def plan_conversions(items: DataFrame, files: DataFrame, icons: DataFrame) -> Da
         F.col("path").alias("source"),
         is_sound.alias("is_sound"),
         "content",
-        F.lit(True).alias("has_source")
+        F.lit(True).alias("has_source"),
     )
     existing = icons.select("path", F.lit(True).alias("exists"))
     status = (

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from questmill.functions.basics import concat_present, map_of
 from questmill.functions.binary import byte_length
 from questmill.functions.characters import (
     NO_SPELL,
@@ -69,7 +70,7 @@ def player_cards(saves: DataFrame, entries: DataFrame) -> DataFrame:
 
 def loadouts(saves: DataFrame, items: DataFrame) -> DataFrame:
     """What the shown character has equipped. Empty weapon positions stay; empty spells do not."""
-    holders = F.create_map(*(part for holder in HOLDERS for part in (F.lit(holder), holder)))
+    holders = map_of({holder: holder for holder in HOLDERS})
     is_spell, value = F.col("holder") == "spells", F.col("value")
     weapon_id, upgrade = split_weapon(value)
     equipped = (
@@ -86,7 +87,7 @@ def loadouts(saves: DataFrame, items: DataFrame) -> DataFrame:
             }
         )
     )
-    is_empty = F.col("is_empty")
+    is_empty, name = F.col("is_empty"), F.coalesce("name", F.col("item_id").cast("string"))
     return equipped.join(items, ["kind", "item_id"], "left").select(
         "account_id",
         "version",
@@ -97,9 +98,7 @@ def loadouts(saves: DataFrame, items: DataFrame) -> DataFrame:
         "upgrade_level",
         "item_type",
         F.when(~is_empty, F.col("icon_id")).alias("icon_id"),
-        F.when(is_empty, "")
-        .otherwise(F.coalesce("name", F.col("item_id").cast("string")))
-        .alias("name"),
+        F.when(is_empty, "").otherwise(name).alias("name"),
         "is_empty",
     )
 
@@ -108,8 +107,7 @@ def hands(saves: DataFrame) -> DataFrame:
     """The shown character's weapon ids as two bars: right hand and arrows, left hand and bolts."""
 
     def bar(*holders: str) -> Column:
-        values = F.flatten(F.array_compact(F.array(*holders)))
-        return F.transform(values, lambda value: split_weapon(value)[0])
+        return F.transform(concat_present(*holders), lambda value: split_weapon(value)[0])
 
     return shown_slots(saves).select(
         "account_id",

@@ -14,7 +14,7 @@ from questmill.functions.binary import byte_range
 from questmill.functions.characters import level_band
 from questmill.functions.times import SECONDS_PER_DAY
 from questmill.operators.common.bitmaps import set_words
-from questmill.operators.common.keyed import first_per_key, last_per_key
+from questmill.operators.common.keyed import first_per_key
 from questmill.operators.common.ordering import SLICE, range_slices, with_max_before
 from questmill.operators.players.saves import characters, readable_saves, recency, slot_numbers
 
@@ -32,9 +32,8 @@ def history_links(uploads: DataFrame) -> DataFrame:
     versions = history(uploads).select("account_id", "version", "upload_id")
     # Versions are distinct seconds, so a day holds at most 86,400 of them.
     by_day = versions.withColumn(SLICE, floor_div("version", SECONDS_PER_DAY))
-    linked = with_max_before(
-        by_day, ["account_id"], ["version"], F.struct("version", "upload_id"), "previous"
-    )
+    save = F.struct("version", "upload_id")
+    linked = with_max_before(by_day, ["account_id"], ["version"], save, "previous")
     return linked.where(F.col("previous").isNotNull()).select(
         *versions.columns,
         F.col("previous.version").alias("previous_version"),
@@ -49,7 +48,8 @@ def accepted_saves(arriving: DataFrame, current: DataFrame) -> DataFrame:
     ``previous_upload_id`` of the one that it replaced, if any.
     """
     earlier = current.select("account_id", "upload_id", "version", F.lit(False).alias("is_new"))
-    timeline = arriving.distinct().withColumn("is_new", F.lit(True)).unionByName(earlier, True)
+    new = arriving.distinct().withColumn("is_new", F.lit(True))
+    timeline = new.unionByName(earlier, allowMissingColumns=True)
     order = ["is_new", "upload_id"]
     sliced = range_slices(timeline, ["account_id", *order])
     is_newer = F.coalesce(F.col("version") > F.col("previous.version"), F.lit(True))
@@ -63,11 +63,10 @@ def accepted_saves(arriving: DataFrame, current: DataFrame) -> DataFrame:
 def slot_steps(links: DataFrame, saves: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each ``slot`` that both saves of a link have, with ``<field>`` and ``previous_<field>``.
 
-    Saves are ordered on their narrow keys alone; their fields are joined in afterwards by id.
+    Saves are ordered on their narrow keys alone; their fields are joined in afterwards by id, and
+    never by broadcast, as bitmaps are far larger than their files suggest.
     """
-    contents = last_per_key(
-        saves.select("upload_id", "slots", *fields), ["upload_id"], ["upload_id"]
-    )
+    contents = saves.select("upload_id", "slots", *fields).dropDuplicates(["upload_id"])
     previous = contents.toDF(*(f"previous_{name}" for name in contents.columns))
     both = [*fields, *(f"previous_{field}" for field in fields)]
     return (
@@ -82,9 +81,8 @@ def slot_steps(links: DataFrame, saves: DataFrame, fields: Sequence[str]) -> Dat
 
 def rollbacks(uploads: DataFrame) -> DataFrame:
     """The slots that lost play time or flags between two consecutive saves."""
-    steps = slot_steps(
-        history_links(uploads), readable_saves(uploads), ["seconds_played", "event_flags"]
-    )
+    fields = ["seconds_played", "event_flags"]
+    steps = slot_steps(history_links(uploads), readable_saves(uploads), fields)
     seconds_lost = F.greatest(F.col("previous_seconds_played") - F.col("seconds_played"), F.lit(0))
     comparable = byte_range("previous_event_flags", 0, F.octet_length("event_flags"))
     keys = ["account_id", "version", "slot", "previous_version", "seconds_lost"]

@@ -49,9 +49,8 @@ def with_builds(points: DataFrame, builds: int, seed: int) -> DataFrame:
     sizes = np.array(fine.summary.clusterSizes[: len(fine_centres)])
     centres = _merge_clusters(fine_centres[sizes > 0], sizes[sizes > 0], builds, seed)
     distances = F.array(*(_distance("shares", F.lit(centre)) for centre in centres.tolist()))
-    return points.withColumn(
-        "build", (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-    )
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return points.withColumn("build", nearest.cast("int"))
 
 
 def build_centres(clustered: DataFrame) -> DataFrame:
@@ -93,9 +92,8 @@ def armed_characters(characters: DataFrame, weapons: DataFrame) -> DataFrame:
 def fit_weapon_types(training: DataFrame, seed: int) -> PipelineModel:
     """A decision tree from the ``features`` of at least one armed character to its weapon type."""
     # Keeping a class for unseen types lets the tree be fitted even if there is only one type.
-    classes = StringIndexer(
-        inputCol="actual_type", outputCol="label", handleInvalid="keep"
-    ).fit(training)
+    indexer = StringIndexer(inputCol="actual_type", outputCol="label", handleInvalid="keep")
+    classes = indexer.fit(training)
     tree = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=20, seed=seed)
     names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=classes.labels)
     return PipelineModel([tree.fit(_vectorized(classes.transform(training))), names])
@@ -103,14 +101,12 @@ def fit_weapon_types(training: DataFrame, seed: int) -> PipelineModel:
 
 def predict_weapon_types(armed: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Armed characters with their ``predicted_type``; null if there is no model."""
-    predicted = (
-        model.transform(_vectorized(armed))
-        if model
-        else armed.withColumn("predicted_type", F.lit(None))
-    )
-    return predicted.select(
-        "account_id", "slot", "actual_type", F.col("predicted_type").cast("int")
-    )
+    if model is None:
+        predicted = armed.withColumn("predicted_type", F.lit(None))
+    else:
+        predicted = model.transform(_vectorized(armed))
+    predicted_type = F.col("predicted_type").cast("int")
+    return predicted.select("account_id", "slot", "actual_type", predicted_type)
 
 
 def level_outliers(played: DataFrame) -> DataFrame:
@@ -122,7 +118,7 @@ def level_outliers(played: DataFrame) -> DataFrame:
     intercept, slope, has_spread = played.agg(
         F.regr_intercept(y, x),
         F.regr_slope(y, x),
-        F.min("seconds_played") < F.max("seconds_played")
+        F.min("seconds_played") < F.max("seconds_played"),
     ).first()
     fitted = intercept + slope * x if has_spread else F.lit(None).cast("double")
     typical_error = played.agg(F.sqrt(F.avg(F.pow(y - fitted, 2)))).scalar()
@@ -168,6 +164,5 @@ def _merge_clusters(points: np.ndarray, weights: np.ndarray, k: int, seed: int)
                 centres[n] = np.average(points[nearest == n], axis=0, weights=weights[nearest == n])
         return centres
 
-    return min(
-        (attempt() for _ in range(_MERGE_ATTEMPTS)), key=lambda c: costs(c).min(axis=1).sum()
-    )
+    attempts = [attempt() for _ in range(_MERGE_ATTEMPTS)]
+    return min(attempts, key=lambda centres: costs(centres).min(axis=1).sum())

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import quotient
+from questmill.functions.basics import concat_present, quotient
 from questmill.functions.binary import byte_length
 from questmill.functions.characters import is_empty_hand, level_band, split_weapon
 from questmill.functions.flags import FLAGS_PER_BLOCK
 from questmill.operators.common.bitmaps import set_bits
 from questmill.operators.common.keyed import first_per_key
 from questmill.operators.common.ordering import with_sum_before
-from questmill.operators.common.set_similarity import pack_members, similar_sets, with_set_sizes
+from questmill.operators.common.set_similarity import pack_members, set_sizes, similar_sets
 from questmill.operators.gamedata.entities import of_kind
 from questmill.operators.players.dashboard import set_entries
-from questmill.runtime.scratch import checkpoint, materialize
+from questmill.runtime.scratch import materialize
 
 
 def completion_rates(characters: DataFrame, bosses: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def completion_rates(characters: DataFrame, bosses: DataFrame) -> DataFrame:
 
 def popular_weapons(characters: DataFrame, top: int) -> DataFrame:
     """The ``top`` weapons of each level band, by the number of characters that hold them."""
-    hands = F.flatten(F.array_compact(F.array("lefthand", "righthand")))
+    hands = concat_present("lefthand", "righthand")
     weapon_id, upgrade = split_weapon("held")
     most_held = Window.partitionBy("level_band").orderBy(F.desc("characters"), "weapon_id")
     return (
@@ -79,7 +79,8 @@ def unexplained_flags(characters: DataFrame, blocks: DataFrame, entities: DataFr
         F.count_distinct("account_id").alias("accounts"),
         F.min("level").alias("lowest_level"),
     )
-    return _bits_to_flags(per_bit, blocks).join(_flags_of(entities), "flag_id", "left_anti")
+    per_flag = _with_flag_ids(per_bit, blocks).drop("bit")
+    return per_flag.join(_flags_of(entities), "flag_id", "left_anti")
 
 
 def flag_owners(
@@ -90,21 +91,20 @@ def flag_owners(
     min_similarity: float,
 ) -> DataFrame:
     """For each unexplained flag the boss flag that is set by most nearly the same characters."""
-    # The numbers must stay the same if a task is run again, hence the checkpoint.
-    numbered = checkpoint(
-        characters.select("event_flags", F.monotonically_increasing_id().alias("number"))
-    )
-    words = pack_members(set_bits(numbered, ["number"], "event_flags"), "bit", "number")
-    flags = with_set_sizes(materialize(_bits_to_flags(words, blocks)), "flag_id")
-
-    unexplained = flags.where(F.col("set_size") >= min_characters).join(
-        _flags_of(entities), "flag_id", "left_anti"
-    )
+    # Stored, because the numbers must stay the same if a task is run again.
+    number = F.monotonically_increasing_id().alias("number")
+    numbered = materialize(characters.select(number, "event_flags"))
+    memberships = set_bits(numbered, ["number"], "event_flags")
+    words = materialize(pack_members(memberships, "bit", "number"))
+    flags = materialize(_with_flag_ids(set_sizes(words, "bit"), blocks))
+
+    common = flags.where(F.col("set_size") >= min_characters)
+    unexplained = common.join(_flags_of(entities), "flag_id", "left_anti")
     of_bosses = flags.join(_flags_of(of_kind(entities, "boss")), "flag_id", "left_semi")
     similar = similar_sets(
-        unexplained,
+        words.join(unexplained, "bit"),
         "flag_id",
-        of_bosses.withColumnRenamed("flag_id", "boss_flag_id"),
+        words.join(of_bosses.withColumnRenamed("flag_id", "boss_flag_id"), "bit"),
         "boss_flag_id",
         min_similarity,
     )
@@ -116,8 +116,8 @@ def _flags_of(entities: DataFrame) -> DataFrame:
     return entities.select(F.col("eventflag_id").alias("flag_id")).distinct()
 
 
-def _bits_to_flags(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Replace ``bit`` by ``flag_id``, dropping the bits that lie in no block."""
+def _with_flag_ids(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add the ``flag_id`` of each ``bit``, dropping the bits that lie in no block."""
     flag_id = F.col("block") * FLAGS_PER_BLOCK + F.col("bit") % FLAGS_PER_BLOCK
     located = rows.join(blocks, quotient("bit", FLAGS_PER_BLOCK) == F.col("block_slot"))
-    return located.withColumn("flag_id", flag_id).drop("bit", "block", "block_slot")
+    return located.withColumn("flag_id", flag_id).drop("block", "block_slot")

@@ -13,14 +13,14 @@ _MD5_BYTES = 16
 
 @dataclass(frozen=True)
 class SaveFormat:
-    """A save file: ``magic``, at ``checksum_at`` the MD5 of all that follows, and ``fields``.
+    """A save file: ``magic``, at ``checksum_at`` the MD5 of all that follows, and a ``layout``.
 
-    The fields are named as in the saves table and include ``profiles`` and ``slot_data``.
+    Its fields are named as in the saves table and include ``profiles`` and ``slot_data``.
     """
 
     magic: bytes
     checksum_at: int
-    fields: Record
+    layout: Record
 
 
 def parse_saves(files: DataFrame, save_format: SaveFormat) -> DataFrame:
@@ -38,17 +38,11 @@ def parse_saves(files: DataFrame, save_format: SaveFormat) -> DataFrame:
         .when(F.upper(F.md5(covered)) != claimed, "bad_checksum")
     )
     # A generator makes Spark decode each file once, however many of its fields are used.
-    save = F.explode(F.array(F.when(F.col("problem").isNull(), save_format.fields.decode(content))))
+    save = F.explode(F.array(F.when(F.col("problem").isNull(), save_format.layout.decode(content))))
     is_whole = F.col("save.profiles").isNotNull() & F.col("save.slot_data").isNotNull()
-    return (
-        files.withColumn("problem", problem)
-        .withColumn("save", save)
-        .select(
-            *files.drop("content").columns,
-            *(
-                F.when(is_whole, F.col("save")[name]).alias(name)
-                for name in save_format.fields.fields
-            ),
-            F.coalesce("problem", F.when(~is_whole, "cut_short")).alias("problem"),
-        )
-    )
+    fields = [
+        F.when(is_whole, F.col("save")[name]).alias(name) for name in save_format.layout.fields
+    ]
+    any_problem = F.coalesce("problem", F.when(~is_whole, "cut_short")).alias("problem")
+    decoded = files.withColumn("problem", problem).withColumn("save", save)
+    return decoded.select(*files.drop("content").columns, *fields, any_problem)

@@ -73,14 +73,13 @@ def readable_saves(uploads: DataFrame) -> DataFrame:
 
 def distinct_saves(uploads: DataFrame) -> DataFrame:
     """Each readable upload once."""
-    return last_per_key(readable_saves(uploads), ["upload_id"], ["upload_id"])
+    return readable_saves(uploads).dropDuplicates(["upload_id"])
 
 
 def newest(saves: DataFrame) -> DataFrame:
     """Each account's most recent save."""
-    return last_per_key(
-        saves.withColumn("_recency", recency()), ["account_id"], ["_recency"]
-    ).drop("_recency")
+    ranked = saves.withColumn("_recency", recency())
+    return last_per_key(ranked, ["account_id"], ["_recency"]).drop("_recency")
 
 
 def latest_saves(uploads: DataFrame) -> DataFrame:

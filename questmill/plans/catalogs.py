@@ -1,7 +1,7 @@
 """Building the sheets and catalogs, publishing them, and loading the catalogs of mods."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,14 @@ KINDS = (*FLAGGED_KINDS, *ITEM_KINDS)
 _ADDRESS = ["eventflag_id", "block", "byte_offset", "bit_mask"]
 _NAMES = per_language("name")
 _PLACE_NAMES = per_language("mapname")
+_BUILD_COUNTS = [
+    "source_rows",
+    "sheet_rows",
+    "data_rows",
+    "declared_count",
+    "distinct_keys",
+    "text_entries",
+]
 
 
 def waypoint_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,37 +100,14 @@ def build_all_catalogs(
     """
     lookups = Lookups(spark, data_dir)
     with OutputFolder.for_job(spark, out_dir, "build_all_catalogs").commit() as commit:
-        writers = (_store_waypoint_sheet, _store_boss_sheet, _store_item_sheets)
-        waypoints, bosses, items = run_together(
-            spark, *(partial(w, lookups, commit) for w in writers)
-        )
-        stored = (
-            {"waypoint": waypoints, "boss": bosses} | {k: of_kind(items, k) for k in ITEM_KINDS}
-        )
+        stored = _store_all_sheets(lookups, commit)
         publishers = [
             partial(_publish, lookups.data_rows(kind, sheet), kind, commit, rows_per_shard)
             for kind, sheet in stored.items()
         ]
-        reloaded = Bundles(union_all(bundle.shards for bundle in run_together(spark, *publishers)))
-
-    sheet_kinds = union_all(
-        sheet.select(F.lit(kind).alias("kind")) for kind, sheet in stored.items()
-    )
-    tallies = [
-        of_kind(lookups.entity_rows, *KINDS).groupBy("kind").agg(F.count("*").alias("source_rows")),
-        sheet_kinds.groupBy("kind").agg(F.count("*").alias("sheet_rows")),
-        *reloaded.tallies(),
-    ]
-    counts = [
-        "source_rows",
-        "sheet_rows",
-        "data_rows",
-        "declared_count",
-        "distinct_keys",
-        "text_entries",
-    ]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
-    return stacked.groupBy("kind").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+        bundles = run_together(spark, *publishers)
+    reloaded = Bundles(union_all(bundle.shards for bundle in bundles))
+    return _audit_build(lookups.entity_rows, stored, reloaded)
 
 
 def load_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -167,6 +152,29 @@ def _store_item_sheets(lookups: Lookups, commit: Commit) -> DataFrame:
     return _store_sheet(lookups.item_sheet(*ITEM_KINDS), commit.folder("item_sheets"), ["kind"])
 
 
+def _store_all_sheets(lookups: Lookups, commit: Commit) -> dict[str, DataFrame]:
+    waypoints, bosses, items = run_together(
+        lookups.spark,
+        partial(_store_waypoint_sheet, lookups, commit),
+        partial(_store_boss_sheet, lookups, commit),
+        partial(_store_item_sheets, lookups, commit),
+    )
+    item_sheets = {kind: of_kind(items, kind) for kind in ITEM_KINDS}
+    return {"waypoint": waypoints, "boss": bosses, **item_sheets}
+
+
+def _audit_build(entities: DataFrame, stored: dict[str, DataFrame], bundles: Bundles) -> DataFrame:
+    """One row per kind with all ``_BUILD_COUNTS``, 0 where a step has no rows."""
+    sheet_kinds = union_all(rows.select(F.lit(kind).alias("kind")) for kind, rows in stored.items())
+    tallies = [
+        of_kind(entities, *KINDS).groupBy("kind").agg(F.count("*").alias("source_rows")),
+        sheet_kinds.groupBy("kind").agg(F.count("*").alias("sheet_rows")),
+        *bundles.tallies(),
+    ]
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in _BUILD_COUNTS]
+    return union_all(tallies, fill_missing=True).groupBy("kind").agg(*totals)
+
+
 def _publish(data_rows: DataFrame, kind: str, commit: Commit, rows_per_shard: int) -> Bundles:
     """Write a bundle and a report of its rows against its distinct keys, and reload it."""
     spark, folder = data_rows.sparkSession, commit.folder(f"{kind}_bundle")
@@ -185,7 +193,7 @@ def _publish_alone(
     data_dir: str,
     out_dir: str | None,
     kind: str,
-    columns: Sequence[Column | str]
+    columns: Sequence[Column | str],
 ) -> DataFrame:
     lookups = Lookups(spark, data_dir)
     sheet = lookups.item_sheet(kind) if kind in ITEM_KINDS else lookups.sheet(kind)

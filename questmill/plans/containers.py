@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questmill.functions.paths import base_name, work_unit
-from questmill.operators.archives import containers, files, lineage, packs
+from questmill.operators.archives import containers, files, lineage, packs, settings_archives
 from questmill.operators.archives.containers import Expansion
 from questmill.operators.common.joins import still_to_do
 from questmill.runtime.actions import run_together
@@ -30,16 +30,13 @@ def unpack_settings_archives(
     The first member of each name is stored as ``<archive>/<name>``; a rerun stores nothing twice.
     Archives that cannot be read completely are reported and give no members.
     """
-    staged = Tables(spark, data_dir).stage_files
-    opened = materialize(
-        containers.open_zip_archives(staged.where(base_name("path") == SETTINGS_ARCHIVE))
-    )
+    archives = Tables(spark, data_dir).stage_files.where(base_name("path") == SETTINGS_ARCHIVE)
+    opened = materialize(settings_archives.open_zip_archives(archives))
     members = opened.where(F.col("error").isNull())
     damaged = opened.where(F.col("error").isNotNull()).select("archive", "error")
-    listing = containers.member_listing(members)
-    flattened = containers.first_members(members).withColumn(
-        "path", F.concat_ws("/", "archive", "name")
-    )
+    listing = settings_archives.member_listing(members)
+    stored_path = F.concat_ws("/", "archive", "name")
+    flattened = settings_archives.first_members(members).withColumn("path", stored_path)
 
     output = OutputFolder.for_job(spark, out_dir, "unpack_settings_archives")
     with output.commit() as commit:
@@ -94,10 +91,8 @@ def extract_containers(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def damaged_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the containers, at any depth, that cannot be read completely and need fetching again."""
-    damaged = containers.damaged_containers(
-        _nodes(Tables(spark, data_dir).stage_files, Expansion())
-    )
-    return damaged.withColumnRenamed("origin", "root_path")
+    nodes = _nodes(Tables(spark, data_dir).stage_files, Expansion())
+    return containers.damaged_containers(nodes).withColumnRenamed("origin", "root_path")
 
 
 def trace_origins(spark: SparkSession, data_dir: str) -> DataFrame:

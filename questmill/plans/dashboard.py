@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from questmill.operators.common.joins import broadcast_if_small
 from questmill.operators.gamedata.messages import DISPLAY_LANGUAGE
 from questmill.operators.players import dashboard
 from questmill.operators.players.saves import latest_saves, save_ages, summarize
 from questmill.plans.lookups import Lookups
-from questmill.runtime.scratch import materialize
 from questmill.sources.tables import Tables
 
 
@@ -63,7 +63,8 @@ def defeated_bosses(spark: SparkSession, data_dir: str, lang: str = DISPLAY_LANG
 def unlocked_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every slot its defeated bosses and unlocked waypoints as lists in catalog order."""
     lookups = Lookups(spark, data_dir)
-    return dashboard.unlocked_ids(latest_saves(lookups.saves), materialize(lookups.flag_rows()))
+    data_rows = broadcast_if_small(lookups.flag_rows())
+    return dashboard.unlocked_ids(latest_saves(lookups.saves), data_rows)
 
 
 def waypoint_checklist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questmill.operators.common.joins import union_all
+from questmill.operators.common.joins import broadcast_if_small, union_all
 from questmill.operators.gamedata import catalogs, matching, name_lists, sheets
 from questmill.operators.gamedata.entities import FLAGGED_KINDS, ITEM_KINDS, of_kind
 from questmill.operators.gamedata.messages import in_language
@@ -20,8 +20,8 @@ from questmill.sources.tables import Tables
 class Lookups(Tables):
     """The input tables plus the labels, sheets and catalogs that follow from them.
 
-    What saves are joined to is materialized. Spark then knows its size before it plans the join,
-    and can broadcast a small catalog without first shuffling the saves.
+    What saves are joined to is stored and measured first, so that a small catalog can be broadcast
+    without shuffling the saves.
     """
 
     def labelled_bosses(self) -> DataFrame:
@@ -35,9 +35,8 @@ class Lookups(Tables):
 
     def name_matches(self) -> DataFrame:
         """The message id that each distinct boss label resolves to."""
-        return matching.best_matches(
-            self.name_candidates(), matching.name_dictionary(self.messages)
-        )
+        dictionary = matching.name_dictionary(self.messages)
+        return matching.best_matches(self.name_candidates(), dictionary)
 
     @cached_property
     def resolved_bosses(self) -> DataFrame:
@@ -73,24 +72,16 @@ class Lookups(Tables):
         return catalogs.entries(self.data_rows(kind))
 
     def flag_rows(self, kinds: Sequence[str] = FLAGGED_KINDS) -> DataFrame:
-        """Waypoint and boss data rows with their ``bit``, but without names or bosses' places.
-
-        No message is read: a boss has an English name exactly if its label names a character.
-        """
-        stand_ins = {
-            "name_engus": F.col("character_label"),
-            "map_text_id": F.lit(None).cast("bigint"),
-        }
-        unnamed = {
-            "waypoint": sheets.waypoints(self.entity_rows),
-            "boss": self.labelled_bosses().withColumns(stand_ins),
-        }
+        """Waypoint and boss data rows with their ``bit``, but without names or bosses' places."""
         columns = ["kind", "id", "data_order", "place_id", "bit"]
-        return union_all(self.data_rows(kind, unnamed[kind]).select(*columns) for kind in kinds)
+        return union_all(
+            self.data_rows(kind, self._unnamed(kind)).select(columns) for kind in kinds
+        )
 
     def flag_entries(self, kinds: Sequence[str] = FLAGGED_KINDS) -> DataFrame:
         """The entries among the :meth:`flag_rows`."""
-        return materialize(catalogs.entries(self.flag_rows(kinds)).drop("data_order", "copies"))
+        entries = catalogs.entries(self.flag_rows(kinds))
+        return broadcast_if_small(entries.drop("data_order", "copies"))
 
     def named_flag_entries(self, lang: str, kinds: Sequence[str] = FLAGGED_KINDS) -> DataFrame:
         """Waypoint and boss entries with their flag, their place and their names in ``lang``."""
@@ -103,7 +94,7 @@ class Lookups(Tables):
             in_language("name", lang).alias("name"),
             in_language("mapname", lang).alias("place_name"),
         ]
-        return materialize(union_all(self.entries(kind).select(*columns) for kind in kinds))
+        return broadcast_if_small(union_all(self.entries(kind).select(*columns) for kind in kinds))
 
     def item_entries(self, lang: str) -> DataFrame:
         """Weapon and goods entries with their type, their icon and their name in ``lang``."""
@@ -114,4 +105,15 @@ class Lookups(Tables):
             "icon_id",
             in_language("name", lang).alias("name"),
         ]
-        return materialize(union_all(self.entries(kind).select(*columns) for kind in ITEM_KINDS))
+        return broadcast_if_small(
+            union_all(self.entries(kind).select(*columns) for kind in ITEM_KINDS)
+        )
+
+    def _unnamed(self, kind: str) -> DataFrame:
+        """As much of a sheet as decides which rows enter the catalog, without reading a message."""
+        if kind == "waypoint":
+            return sheets.waypoints(self.entity_rows)
+        # A boss has an English name exactly if its label names a character.
+        return self.labelled_bosses().withColumns(
+            {"name_engus": F.col("character_label"), "map_text_id": F.lit(None).cast("bigint")}
+        )

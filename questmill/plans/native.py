@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from questmill.operators.archives import native, packs
+from questmill.operators.archives.pack_indexes import read_pack_indexes
 from questmill.operators.common.keyed import last_per_key
 from questmill.operators.players.save_files import SaveFormat, parse_saves
 from questmill.runtime.scratch import materialize
@@ -26,7 +27,7 @@ def unpack_native_formats(
     whose hash is unknown goes under ``_unknown/``; where files share a path the last one wins.
     Returns each file's path, size and hash, and the number of ``messages`` in it.
     """
-    index = materialize(native.read_pack_indexes(index_chunks, formats.index))
+    index = materialize(read_pack_indexes(index_chunks, formats.index))
     entries = materialize(
         packs.with_payloads(packs.resolve_paths(index, path_dictionary), pack_chunks)
     )
@@ -68,7 +69,7 @@ def parse_save_files(
     """
     parsed = materialize(parse_saves(files, save_format))
     snapshots = parsed.where(F.col("problem").isNull()).drop("problem")
-    quarantine = parsed.where(F.col("problem").isNotNull()).drop(*save_format.fields.fields)
+    quarantine = parsed.where(F.col("problem").isNotNull()).drop(*save_format.layout.fields)
     output = OutputFolder.for_job(files.sparkSession, out_dir, "parse_save_files")
     output.publish(snapshots=snapshots, quarantine=quarantine)
     return output.read_latest("snapshots", schema_of(snapshots))

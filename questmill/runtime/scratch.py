@@ -1,8 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +18,14 @@ def shared_folder(spark: SparkSession) -> str:
     error, because no folder is known that all machines can see.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if configured is None and not context.master.startswith("local"):
+    configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or posixpath.normpath(urlsplit(configured).path or "/") not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="questmill-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="questmill-"))
     return context.getCheckpointDir()
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import bind, quotient
+from questmill.functions.basics import bind, map_of, quotient
 from questmill.operators.common.columns import nest_columns, rename_prefix
 from questmill.operators.common.joins import lookup
 from questmill.operators.common.keyed import last_per_key
@@ -38,17 +38,17 @@ COLUMNS = {
     "icon_path": "string",
 }
 
-# The JSON fields of each kind's data rows, with the columns that they stand for.
+# The columns that each kind publishes, with the names of their JSON fields.
 _ADDRESS = {
     "eventflag_id": "eventflag_id",
     "block": "block",
-    "offset": "byte_offset",
+    "byte_offset": "offset",
     "bit_mask": "bit_mask",
 }
-_ITEM = {"id": "id", "icon_id": "icon_id", "type": "item_type", "path": "icon_path"}
+_ITEM = {"id": "id", "icon_id": "icon_id", "item_type": "type", "icon_path": "path"}
 FIELDS = {
-    "waypoint": {"id": "id", "map_id": "place_id", **_ADDRESS},
-    "boss": {"id": "id", "map_text_id": "place_id", **_ADDRESS},
+    "waypoint": {"id": "id", "place_id": "map_id", **_ADDRESS},
+    "boss": {"id": "id", "place_id": "map_text_id", **_ADDRESS},
     "weapon": _ITEM,
     "goods": _ITEM,
 }
@@ -60,42 +60,19 @@ def write_bundle(
     data_rows: DataFrame, kind: str, folder: str, rows_per_shard: int = ROWS_PER_SHARD
 ) -> None:
     """Publish a catalog's data rows as one JSON document per ``<folder>/shard=<n>``."""
-    text_maps = text_maps_of(data_rows)
-    row = F.struct(*(F.col(column).alias(field) for field, column in FIELDS[kind].items()))
-    parts = {"data": F.struct("position", row.alias("row"))}
-    for name, (key, prefix) in text_maps.items():
-        data_rows = nest_columns(data_rows, prefix)
-        entry = F.struct(F.col(key).alias("key"), "position", F.col(prefix).alias("texts"))
-        parts[name] = F.when(F.col(key).isNotNull(), entry)
 
-    published = [
-        "data_order",
-        *FIELDS[kind].values(),
-        *(prefix for _, prefix in text_maps.values()),
-    ]
-    numbered = with_position(data_rows.select(*published), ["data_order"]).select(
-        quotient("position", rows_per_shard).alias("shard"),
-        *(part.alias(name) for name, part in parts.items()),
-    )
-    # Shard 0 exists even without rows, so that an empty catalog is still a bundle.
-    first_shard = data_rows.sparkSession.range(1, numPartitions=1).toDF("shard")
-    shards = (
-        numbered.unionByName(first_shard, allowMissingColumns=True)
-        .groupBy("shard")
-        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in parts))
-    )
-    texts = [
-        F.struct(*(_text_map(F.col(name), lang).alias(name) for name in text_maps)).alias(lang)
-        for lang in LANGUAGES
-    ]
+    def texts_in(lang: str) -> Column:
+        maps = (_last_texts(m.name, lang).alias(m.name) for m in text_maps_of(data_rows))
+        return F.struct(*maps).alias(lang)
+
     document = F.struct(
         F.size("data").alias("count"),
         F.col("data.row").alias("data"),
-        F.struct(*texts).alias("text")
+        F.struct(*map(texts_in, LANGUAGES)).alias("text"),
     )
-    shards.select(
-        "shard", to_document(document).alias("value")
-    ).write.partitionBy("shard").text(folder)
+    shards = _gather_shards(data_rows, kind, rows_per_shard)
+    documents = shards.select("shard", to_document(document).alias("value"))
+    documents.write.partitionBy("shard").text(folder)
 
 
 def find_bundle_files(files: DataFrame, root: str = "bundles/") -> DataFrame:
@@ -132,48 +109,42 @@ class Bundles:
     def data_rows(self) -> DataFrame:
         """The data rows with their ``position`` in the shard and whether its count is right."""
         count_matches = F.col("document.count").eqNullSafe(F.size("document.data"))
-        counted = self.shards.withColumn("count_matches", count_matches)
-        return counted.select("*", F.posexplode("document.data")).select(
-            "bundle",
-            "shard",
-            F.col("pos").cast("bigint").alias("position"),
-            "kind",
-            "col.*",
-            "count_matches",
+        position = F.col("pos").cast("bigint").alias("position")
+        return (
+            self.shards.withColumn("count_matches", count_matches)
+            .select("*", F.posexplode("document.data"))
+            .select("bundle", "shard", position, "kind", "col.*", "count_matches")
         )
 
     def texts(self) -> DataFrame:
         """Per bundle, ``text_map`` and ``key``: ``text_<language>`` and how many ``languages``."""
-        maps = [part for name in TEXT_MAPS for part in (F.lit(name), F.col("maps")[name])]
-        keys = ["bundle", "kind", "shard"]
-        assignments = (
-            self.shards.select(*keys, F.explode("document.text").alias("lang", "maps"))
-            .select(*keys, "lang", F.explode(F.create_map(*maps)).alias("text_map", "entries"))
-            .select(*keys, "lang", "text_map", F.posexplode("entries").alias("pos", "key", "text"))
-        )
-        last = [
-            F.max(F.when(F.col("lang") == lang, F.struct("shard", "pos", "text"))).alias(lang)
-            for lang in LANGUAGES
-        ]
         entry = ["bundle", "kind", "text_map", "key"]
-        return assignments.groupBy(*entry).agg(*last).select(
-            *entry,
-            *(F.col(lang)["text"].alias(f"text_{lang}") for lang in LANGUAGES),
-            F.size(F.array_compact(F.array(*LANGUAGES))).alias("languages"),
+        maps = map_of({m.name: F.col("maps")[m.name] for m in TEXT_MAPS})
+        assignment = F.struct("shard", "pos", "text")
+        last = {lang: F.max(F.when(F.col("lang") == lang, assignment)) for lang in LANGUAGES}
+        return (
+            self.shards.select("*", F.explode("document.text").alias("lang", "maps"))
+            .select("*", F.explode(maps).alias("text_map", "entries"))
+            .select("*", F.posexplode("entries").alias("pos", "key", "text"))
+            .groupBy(*entry)
+            .agg(
+                *(last[lang]["text"].alias(f"text_{lang}") for lang in LANGUAGES),
+                F.size(F.array_compact(F.array(*last.values()))).alias("languages"),
+            )
         )
 
     def entries(self) -> DataFrame:
         """What a reader sees: each id's last data row, its ``copies`` and its texts."""
-        rows = last_per_key(
-            self.data_rows(), ["bundle", "id"], ["shard", "position"], count_as="copies"
-        )
+        order = ["shard", "position"]
+        rows = last_per_key(self.data_rows(), ["bundle", "id"], order, count_as="copies")
         texts = self.texts()
-        for name, (key, prefix) in TEXT_MAPS.items():
-            text_map = texts.where(F.col("text_map") == name).select(
-                "bundle", "key", *per_language("text")
+        for name, key, prefix in TEXT_MAPS:
+            of_map = texts.where(F.col("text_map") == name)
+            named = rename_prefix(
+                of_map.select("bundle", "key", *per_language("text")), "text", prefix
             )
             keyed = rows.withColumn("key", F.col(key).cast("string"))
-            rows = lookup(keyed, rename_prefix(text_map, "text", prefix), ["bundle", "key"])
+            rows = lookup(keyed, named, ["bundle", "key"])
         return rows.drop("key")
 
     def localized(self) -> DataFrame:
@@ -191,38 +162,60 @@ class Bundles:
 
     def tallies(self) -> list[DataFrame]:
         """Per-kind counts of data rows, distinct keys, declared rows and text entries."""
-        key = F.when(
-            F.col("kind").isin(*FLAGGED_KINDS), F.col("eventflag_id")
-        ).otherwise(F.col("id"))
+        is_flagged = F.col("kind").isin(*FLAGGED_KINDS)
+        key = F.when(is_flagged, F.col("eventflag_id")).otherwise(F.col("id"))
+        row_counts = [F.count("*").alias("data_rows"), F.count_distinct(key).alias("distinct_keys")]
         return [
-            self.data_rows().groupBy("kind").agg(
-                F.count("*").alias("data_rows"), F.count_distinct(key).alias("distinct_keys")
-            ),
+            self.data_rows().groupBy("kind").agg(*row_counts),
             self.shards.groupBy("kind").agg(F.sum("document.count").alias("declared_count")),
             self.texts().groupBy("kind").agg(F.sum("languages").alias("text_entries")),
         ]
 
 
-def _text_map(entries: Column, lang: str) -> Column:
-    """One language's map from entries sorted by key and position: the last of each key wins."""
-    last = F.filter(
-        entries, lambda entry, n: ~F.get(entries, n + 1)["key"].eqNullSafe(entry["key"])
+def _gather_shards(data_rows: DataFrame, kind: str, rows_per_shard: int) -> DataFrame:
+    """One row per ``shard``: its ``data`` in order, and each text map's entries by key."""
+    row = F.struct(*(F.col(column).alias(field) for column, field in FIELDS[kind].items()))
+    parts = {"data": F.struct("position", row.alias("row"))}
+    for name, key, prefix in text_maps_of(data_rows):
+        data_rows = nest_columns(data_rows, prefix)
+        entry = F.struct(F.col(key).alias("key"), "position", F.col(prefix).alias("texts"))
+        parts[name] = F.when(F.col(key).isNotNull(), entry)
+
+    numbered = with_position(data_rows, ["data_order"]).select(
+        quotient("position", rows_per_shard).alias("shard"),
+        *(part.alias(name) for name, part in parts.items()),
     )
+    # Shard 0 exists even without rows, so that an empty catalog is still a bundle.
+    first_shard = data_rows.sparkSession.range(1, numPartitions=1).toDF("shard")
+    return (
+        numbered.unionByName(first_shard, allowMissingColumns=True)
+        .groupBy("shard")
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in parts))
+    )
+
+
+def _last_texts(entries: str, lang: str) -> Column:
+    """One language's map from entries sorted by key and position: the last of each key wins."""
+
+    def ends_its_key(entry: Column, index: Column) -> Column:
+        return ~F.get(entries, index + 1)["key"].eqNullSafe(entry["key"])
+
+    last = F.filter(entries, ends_its_key)
     return F.map_from_arrays(last["key"], last["texts"][lang])
 
 
 def _parse(content: str, kind: str) -> Column:
     """A bundle of one kind, with its data rows widened to the ``COLUMNS`` of all kinds."""
-    fields = {column: field for field, column in FIELDS[kind].items()}
-    row_type = ", ".join(f"`{field}` {COLUMNS[column]}" for column, field in fields.items())
+    fields = FIELDS[kind]
 
-    def widen(row: Column) -> Column:
-        values = (row[fields[name]] if name in fields else F.lit(None) for name in COLUMNS)
-        return F.struct(*(v.cast(COLUMNS[name]).alias(name) for name, v in zip(COLUMNS, values)))
+    def column(row: Column, name: str) -> Column:
+        value = row[fields[name]] if name in fields else F.lit(None).cast(COLUMNS[name])
+        return value.alias(name)
 
-    def reshape(bundle: Column) -> Column:
-        data = F.transform(bundle["data"], widen)
+    def widen(bundle: Column) -> Column:
+        data = F.transform(bundle["data"], lambda row: F.struct(*(column(row, c) for c in COLUMNS)))
         return F.when(bundle["data"].isNotNull(), bundle.withField("data", data))
 
+    row_type = ", ".join(f"`{field}` {COLUMNS[name]}" for name, field in fields.items())
     declared = f"struct<count bigint, data array<struct<{row_type}>>, text {_TEXT}>"
-    return bind(parse_document(content, declared), reshape)
+    return bind(parse_document(content, declared), widen)

@@ -8,14 +8,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DecimalType,
-    IntegralType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructField, StructType
+
+from questmill.functions.basics import any_of
 
 # Files with quoted line breaks cannot be split for reading, so they are kept to this many rows.
 ROWS_PER_FILE = 1_000_000
@@ -80,28 +75,29 @@ def parse_csv_files(files: DataFrame, schema: str) -> DataFrame:
     ``is_valid``. A record is valid if it has just that many fields and each fits its type.
     """
     fields = StructType.fromDDL(schema).fields
-    lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD))
-    records = (
-        files.select(
-            F.col("path").alias("source_file"), F.posexplode(lines).alias("line", "record")
-        )
-        .where(F.col("line") > 0)
+    as_text = ", ".join([*(f"`{field.name}` string" for field in fields), "_miscounted string"])
+    options = {**_READING, "columnNameOfCorruptRecord": "_miscounted"}
+    records = _split_records(files)
+    texts = records.select("*", F.inline(F.array(F.from_csv("record", as_text, options))))
+
+    is_whole = F.col("_miscounted").isNull() & F.col("record").rlike(_CLOSED_RECORD)
+    values = {field.name: _typed(field) for field in fields}
+    has_misfit = any_of(F.col(name).isNotNull() & value.isNull() for name, value in values.items())
+    return texts.withColumns({**values, "is_valid": is_whole & ~has_misfit}).drop("_miscounted")
+
+
+def _split_records(files: DataFrame) -> DataFrame:
+    """The raw records that follow each file's header."""
+    records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD))
+    return (
+        files.select("path", F.posexplode(records))
+        .where(F.col("pos") > 0)
         .select(
-            "source_file",
-            (F.col("line") - 1).cast("bigint").alias("record_no"),
-            F.regexp_replace("record", r"\r\z", "").alias("record"),
+            F.col("path").alias("source_file"),
+            (F.col("pos") - 1).cast("bigint").alias("record_no"),
+            F.regexp_replace("col", r"\r\z", "").alias("record"),
         )
     )
-    as_text = StructType(
-        [StructField(name, StringType()) for name in [*(f.name for f in fields), "_bad"]]
-    )
-    options = {**_READING, "columnNameOfCorruptRecord": "_bad"}
-    texts = records.select("*", F.inline(F.array(F.from_csv("record", as_text.toDDL(), options))))
-    misfits = [F.col(field.name).isNotNull() & _typed(field).isNull() for field in fields]
-    is_whole = F.col("_bad").isNull() & F.col("record").rlike(_CLOSED_RECORD)
-    is_valid = is_whole & ~F.array_contains(F.array(*misfits), True)
-    typed = [_typed(field).alias(field.name) for field in fields]
-    return texts.select(*records.columns, *typed, is_valid.alias("is_valid"))
 
 
 def _typed(field: StructField) -> Column:

@@ -5,23 +5,21 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import bind
+from questmill.functions.basics import only_if_all
 from questmill.operators.common.ordering import with_position
 from questmill.runtime.filesystem import FileSystem
 from questmill.sources.json_documents import parse_document, to_document
 from questmill.sources.outputs import empty_table
 
-ENTRIES_PER_PIECE = 50_000
+ENTRIES_PER_PIECE = 10_000
 
 
 def find_message_files(files: DataFrame, root: str = "msg/") -> DataFrame:
     """The files named ``<root>LANG/FILE.json``, with ``lang`` and ``file_name`` added."""
     pattern = rf"^{re.escape(root)}([^/]*)/([^/]*)\.json\z"
     found = files.where(F.col("path").startswith(root) & F.col("path").rlike(pattern))
-    parts = {"lang": 1, "file_name": 2}
-    return found.withColumns(
-        {name: F.regexp_extract("path", pattern, n) for name, n in parts.items()}
-    )
+    lang, file_name = (F.regexp_extract("path", pattern, group) for group in (1, 2))
+    return found.withColumns({"lang": lang, "file_name": file_name})
 
 
 def message_entries(message_files: DataFrame) -> DataFrame:
@@ -50,9 +48,8 @@ def write_message_files(
     """
     numbered = with_position(messages, ["entry_no"], keys=["lang", "file_name"])
     start = F.col("position") - F.col("position") % entries_per_piece
-    in_order = F.sort_array(
-        F.collect_list(F.struct("position", F.struct("id", "text").alias("entry")))
-    )
+    entry = F.struct("id", "text").alias("entry")
+    in_order = F.sort_array(F.collect_list(F.struct("position", entry)))
     pieces = numbered.groupBy("lang", "file_name", start.alias("start")).agg(
         to_document(in_order["entry"]).alias("value")
     )
@@ -62,9 +59,8 @@ def write_message_files(
 def read_message_files(spark: SparkSession, folder: str) -> DataFrame:
     """The entries that :func:`write_message_files` wrote, with their positions."""
     schema = "value string, lang string, file_name string, start bigint"
-    has_pieces = any(
-        name.startswith("lang=") for name in FileSystem(spark, folder).list_names(folder)
-    )
+    names = FileSystem(spark, folder).list_names(folder)
+    has_pieces = any(name.startswith("lang=") for name in names)
     pieces = spark.read.schema(schema).text(folder) if has_pieces else empty_table(spark, schema)
     entries = F.from_json("value", "array<struct<id bigint, text string>>", {"mode": "FAILFAST"})
     return pieces.select("lang", "file_name", "start", F.posexplode(entries)).select(
@@ -85,4 +81,4 @@ def _entries(content: str) -> Column:
         return entry["id"].isNotNull() & text_type.isin("STRING", "VOID")
 
     parsed = parse_document(content, "array<struct<id bigint, text variant>>")
-    return bind(parsed, lambda entries: F.when(F.forall(entries, is_sound), entries))
+    return only_if_all(parsed, is_sound)

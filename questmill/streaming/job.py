@@ -1,5 +1,6 @@
 """What all stream jobs share: following a folder, exactly-once batches, and backfills."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from questmill.runtime.filesystem import FileSystem
 from questmill.sources.outputs import OutputFolder
 
-REPLAY_WAVES = 2
+MIN_WAVES = 2
+ROWS_PER_WAVE = 500_000_000
 
 
 class StreamJob(ABC):
@@ -57,11 +59,12 @@ class StreamJob(ABC):
             .start()
         )
 
-    def replay(self, table: DataFrame, waves: int = REPLAY_WAVES) -> DataFrame:
+    def replay(self, table: DataFrame, waves: int | None = None) -> DataFrame:
         """Backfill the job from a stored table, whose rows may lie in any order; give the result.
 
-        The table is split once into waves of consecutive arrivals. Each wave lands and is caught
-        up with before the next. A replay that was stopped goes on with the waves that are left.
+        The table is split once into waves of consecutive arrivals, by default as many as its size
+        calls for. Each wave lands and is caught up with before the next. A replay that was stopped
+        goes on with the waves that are left.
         """
         staging = self.output.child("replay")
         if not staging.commits:
@@ -80,7 +83,11 @@ class StreamJob(ABC):
             self.start(landing).awaitTermination()
         return self.result()
 
-    def _with_wave(self, table: DataFrame, waves: int) -> DataFrame:
-        cuts = table.approxQuantile(self.arrival_column, [n / waves for n in range(1, waves)], 0.01)
-        passed = sum(((F.col(self.arrival_column) > cut).cast("int") for cut in cuts), F.lit(0))
-        return table.withColumn("wave", F.format_string("%06d", passed))
+    def _with_wave(self, table: DataFrame, waves: int | None) -> DataFrame:
+        arrival = self.arrival_column
+        first, last, rows = (
+            table.agg(F.min(arrival), F.max(arrival), F.count("*")).fillna(0).first()
+        )
+        count = F.lit(waves or max(MIN_WAVES, math.ceil(rows / ROWS_PER_WAVE)))
+        wave = F.least(F.width_bucket(arrival, F.lit(first), F.lit(last), count), count)
+        return table.withColumn("wave", F.format_string("%06d", wave))

@@ -14,7 +14,6 @@ from questmill.runtime.scratch import materialize
 from questmill.sources.keyed_table import KeyedTable
 from questmill.sources.outputs import empty_table, schema_of
 from questmill.sources.tables import SAVES
-from questmill.streaming.job import REPLAY_WAVES
 from questmill.streaming.uploads import UploadJob
 
 _SAVE_KEY = ["account_id", "upload_id", "version"]
@@ -113,7 +112,7 @@ def stream_refresh_dashboard(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    waves: int = REPLAY_WAVES,
+    waves: int | None = None,
     lang: str = DISPLAY_LANGUAGE,
 ) -> DataFrame:
     """Stream the uploads into stored dashboard views, refreshed whenever a save changes."""
@@ -125,7 +124,7 @@ def stream_refresh_dashboard(
 
 
 def stream_new_unlocks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = REPLAY_WAVES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int | None = None
 ) -> DataFrame:
     """Stream the uploads into events for every boss newly defeated and waypoint newly unlocked."""
     lookups = Lookups(spark, data_dir)

@@ -9,7 +9,7 @@ from questmill.operators.common.throttle import throttle
 from questmill.sources.keyed_table import KeyedTable
 from questmill.sources.ledger import Ledger
 from questmill.sources.tables import ICON_REQUESTS, Tables
-from questmill.streaming.job import REPLAY_WAVES, StreamJob
+from questmill.streaming.job import StreamJob
 
 IN_FLIGHT_SECONDS = 60
 
@@ -112,14 +112,14 @@ class MissingIconDemand(RequestJob):
 
 
 def stream_dedupe_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = REPLAY_WAVES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int | None = None
 ) -> DataFrame:
     """Stream the icon requests into a download queue, dropping those whose URL is in flight."""
     return DownloadQueue(spark, out_dir).replay(Tables(spark, data_dir).icon_requests, waves)
 
 
 def stream_missing_icon_demand(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = REPLAY_WAVES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int | None = None
 ) -> DataFrame:
     """Stream the icon requests into daily counts per missing icon, to tell what to fetch first."""
     tables = Tables(spark, data_dir)

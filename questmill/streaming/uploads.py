@@ -9,7 +9,7 @@ from questmill.operators.players.saves import is_readable, readable_saves, slots
 from questmill.sources.keyed_table import KeyedTable
 from questmill.sources.ledger import Ledger
 from questmill.sources.tables import SAVES, Tables
-from questmill.streaming.job import REPLAY_WAVES, StreamJob
+from questmill.streaming.job import StreamJob
 
 
 class UploadJob(StreamJob):
@@ -50,7 +50,7 @@ class SaveIngest(UploadJob):
             "file_size",
             "status",
             "slots",
-            delay.alias("delay_seconds")
+            delay.alias("delay_seconds"),
         )
 
 
@@ -112,7 +112,7 @@ class Freshness(UploadJob):
         return stream.groupBy("account_id").agg(
             observed.alias("observed_version"),
             served.alias("served_version"),
-            status.alias("status")
+            status.alias("status"),
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -126,21 +126,21 @@ class Freshness(UploadJob):
 
 
 def stream_ingest_saves(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = REPLAY_WAVES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int | None = None
 ) -> DataFrame:
     """Stream the uploads into a snapshot store exactly once, quarantining the unreadable ones."""
     return SaveIngest(spark, out_dir).replay(Tables(spark, data_dir).saves, waves)
 
 
 def stream_latest_save(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = REPLAY_WAVES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int | None = None
 ) -> DataFrame:
     """Stream the uploads into a table of each account's newest good save."""
     return LatestSave(spark, out_dir).replay(Tables(spark, data_dir).saves, waves)
 
 
 def stream_freshness(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = REPLAY_WAVES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int | None = None
 ) -> DataFrame:
     """Stream the uploads into a table that tells whether each account is served its newest save."""
     return Freshness(spark, out_dir).replay(Tables(spark, data_dir).saves, waves)

@@ -7,7 +7,7 @@ import pytest
 
 from questmill.runtime.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +20,9 @@ def spark():
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.driver.memory": "2g",
             "spark.buffer.pageSize": "256k",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -29,13 +32,7 @@ def spark():
 
 @pytest.fixture
 def spread_out(spark):
-    """Treat small data as large: keep every shuffle partition and broadcast nothing."""
-    as_if_large = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

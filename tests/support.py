@@ -24,6 +24,13 @@ from questmill.sources.outputs import OutputFolder
 TABLE_NAMES = [name for name, value in vars(tables.Tables).items() if isinstance(value, property)]
 NOON = datetime(2025, 1, 1, 12, tzinfo=UTC)
 
+# Treat small data as large: keep every shuffle partition and broadcast nothing.
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     for name in TABLE_NAMES:

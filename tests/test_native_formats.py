@@ -19,13 +19,14 @@ from questmill.functions.layouts import (
     UInt,
 )
 from questmill.operators.archives import native
+from questmill.operators.archives.pack_indexes import PackIndexFormat, read_pack_indexes
 from questmill.operators.players.save_files import SaveFormat
 from questmill.plans.native import parse_save_files, unpack_native_formats
 from questmill.sources.tables import PACK_CHUNKS, PATH_DICTIONARY
 from tests.support import assert_rows, published
 
 P, Q = 2**61 - 1, 2**64 - 59
-INDEX = native.PackIndexFormat(
+INDEX = PackIndexFormat(
     modulus=P * Q,
     exponent=65537,
     magic=b"IX",
@@ -110,13 +111,13 @@ def test_an_index_of_many_chunks_and_pages_is_read_completely(spark):
     entries = [(2**64 - 1 - n, n, n % 7, 2 * n) for n in range(2500)]
     chunks = chunked(spark, big=encrypted_index(entries), empty=encrypted_index([]))
     assert_rows(
-        native.read_pack_indexes(chunks, INDEX),
+        read_pack_indexes(chunks, INDEX),
         [("big", n, *entry) for n, entry in enumerate(entries)],
     )
     with pytest.raises(Exception, match="cut short: big"):
-        native.read_pack_indexes(chunks.where("chunk_no <> 3"), INDEX).collect()
+        read_pack_indexes(chunks.where("chunk_no <> 3"), INDEX).collect()
     with pytest.raises(Exception, match="does not decrypt"):
-        native.read_pack_indexes(chunks, replace(INDEX, exponent=17))
+        read_pack_indexes(chunks, replace(INDEX, exponent=17))
 
 
 def test_packs_are_unpacked_to_files_and_messages(spark, out_dir):
