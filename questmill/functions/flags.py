@@ -33,6 +33,11 @@ def bit_mask(bit: ColumnOrName) -> Column:
     return F.call_function("shiftright", F.lit(128), (as_column(bit) % 8).cast("int"))
 
 
+def addressed_bit(byte_offset: ColumnOrName, mask: ColumnOrName) -> Column:
+    """The bit that a byte offset and a mask stand for."""
+    return as_column(byte_offset) * 8 + 7 - F.bit_count(as_column(mask) - 1)
+
+
 def is_bit_set(bitmap: ColumnOrName, bit: ColumnOrName) -> Column:
     """Whether one bit is on; null if the bitmap is null or ends before it."""
     offset = bit_byte_offset(bit)

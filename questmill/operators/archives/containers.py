@@ -34,8 +34,8 @@ _NODES = """
 
 
 @dataclass(frozen=True)
-class Expansion:
-    """How to open containers. To support another format, add a signature and a decoder.
+class Unpacker:
+    """How a task opens containers. To support another format, add a signature and a decoder.
 
     A task descends into a file until it has unpacked ``task_bytes``, and defers the containers
     that it meets after that to a further pass over the whole cluster. Ordinary files thus take a
@@ -48,30 +48,7 @@ class Expansion:
     task_bytes: int = TASK_BYTES
     max_depth: int = 10_000
 
-    def containers_among(self, files: DataFrame) -> DataFrame:
-        """The files that are containers by signature, with their ``path`` as ``origin``."""
-        is_container = detect_format("content", self.signatures).isNotNull()
-        return files.where(is_container).select(F.col("path").alias("origin"), "content")
-
-    def expand(self, files: DataFrame) -> DataFrame:
-        """One node for each row of ``origin`` and ``content``, and one for all that is inside it.
-
-        ``positions`` leads from the file down to the node and ``names`` holds the member names
-        on that way. ``method`` is the format directly around the node, and ``is_member`` is
-        false if that is a wrapper; both are null for the file itself. ``state`` is ``LEAF``,
-        ``OPENED`` or ``DAMAGED``, the last with an ``error`` and without nodes inside. Every
-        node has its ``size`` and the ``head`` of its bytes; leaves may keep their ``content``.
-        """
-        roots = files.select(
-            "origin",
-            "content",
-            F.array().cast("array<string>").alias("names"),
-            F.array().cast("array<int>").alias("positions"),
-        )
-        one_pass = partial(flat_map_records, expand=self._walk, schema=_NODES)
-        return expand_fully(roots, one_pass, F.col("state") == _DEFERRED)
-
-    def _walk(self, root: dict) -> Iterator[dict]:
+    def walk(self, root: dict) -> Iterator[dict]:
         """The nodes under one file, depth first. ``levels`` holds the open containers."""
         unpacked = 0
         levels = [iter([root])]
@@ -115,6 +92,31 @@ class Expansion:
             }
 
 
+def containers_among(files: DataFrame, unpacker: Unpacker = Unpacker()) -> DataFrame:
+    """The files that are containers by signature, with their ``path`` as ``origin``."""
+    is_container = detect_format("content", unpacker.signatures).isNotNull()
+    return files.where(is_container).select(F.col("path").alias("origin"), "content")
+
+
+def expand(files: DataFrame, unpacker: Unpacker = Unpacker()) -> DataFrame:
+    """One node for each row of ``origin`` and ``content``, and one for all that is inside it.
+
+    ``positions`` leads from the file down to the node and ``names`` holds the member names on that
+    way. ``method`` is the format directly around the node, and ``is_member`` is false if that is a
+    wrapper; both are null for the file itself. ``state`` is ``LEAF``, ``OPENED`` or ``DAMAGED``,
+    the last with an ``error`` and without nodes inside. Every node has its ``size`` and the
+    ``head`` of its bytes; leaves may keep their ``content``.
+    """
+    roots = files.select(
+        "origin",
+        "content",
+        F.array().cast("array<string>").alias("names"),
+        F.array().cast("array<int>").alias("positions"),
+    )
+    one_pass = partial(flat_map_records, expand=unpacker.walk, schema=_NODES)
+    return expand_fully(roots, one_pass, F.col("state") == _DEFERRED)
+
+
 def damaged_containers(nodes: DataFrame) -> DataFrame:
     """The containers that could not be read completely, with the way to them and the reason."""
     return nodes.where(F.col("state") == DAMAGED).select(

@@ -69,6 +69,11 @@ def resolve_definitions(tables: DataFrame, fields: DataFrame, aliases: DataFrame
     return first_per_key(viable, ["param"], ["preference"]).drop("preference")
 
 
+def without_versions(fields: DataFrame) -> DataFrame:
+    """The same definitions with every field valid at every version."""
+    return fields.withColumns(dict.fromkeys(["first_version", "removed_version"], F.lit(0)))
+
+
 def layouts(fields: DataFrame) -> DataFrame:
     """One row per definition and ``version`` at which it changed, version 0 included.
 

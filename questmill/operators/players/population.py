@@ -22,10 +22,11 @@ def completion_rates(characters: DataFrame, bosses: DataFrame) -> DataFrame:
     The eligible characters are not paired with the bosses. Bitmap lengths are counted and merged
     with the bosses' bits in falling order, where a running total gives those that reach further.
     """
-    ends = characters.groupBy((byte_length("event_flags") * 8).alias("bit")).count().dropna()
+    bitmaps = materialize(characters.select("level", "event_flags"))
+    ends = bitmaps.groupBy((byte_length("event_flags") * 8).alias("bit")).count().dropna()
     merged = bosses.select("id", "bit").unionByName(ends, allowMissingColumns=True)
     reached = with_sum_before(merged, [F.desc("bit"), F.asc_nulls_last("id")], "count", "eligible")
-    victories = set_entries(characters, ["level"], bosses).groupBy("id").agg(
+    victories = set_entries(bitmaps, ["level"], bosses).groupBy("id").agg(
         F.count("*").alias("defeated"), F.min("level").alias("lowest_level")
     )
     defeated = F.zeroifnull("defeated")

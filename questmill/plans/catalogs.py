@@ -11,7 +11,7 @@ from questmill.operators.common.joins import union_all
 from questmill.operators.gamedata import catalogs, matching, sheets
 from questmill.operators.gamedata.entities import FLAGGED_KINDS, ITEM_KINDS, of_kind
 from questmill.operators.gamedata.messages import per_language
-from questmill.plans.lookups import Lookups
+from questmill.plans.derived_tables import DerivedTables
 from questmill.runtime.actions import run_together
 from questmill.runtime.scratch import checkpoint, materialize
 from questmill.sources.bundles import (
@@ -43,19 +43,19 @@ _BUILD_COUNTS = [
 def waypoint_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the waypoints with their own and their areas' names as CSV, one row per waypoint."""
     with OutputFolder.for_job(spark, out_dir, "waypoint_sheet").commit() as commit:
-        return _store_waypoint_sheet(Lookups(spark, data_dir), commit)
+        return _store_waypoint_sheet(DerivedTables(spark, data_dir), commit)
 
 
 def boss_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the bosses with their resolved names as CSV, and report the labels left unresolved."""
     with OutputFolder.for_job(spark, out_dir, "boss_sheet").commit() as commit:
-        return _store_boss_sheet(Lookups(spark, data_dir), commit)
+        return _store_boss_sheet(DerivedTables(spark, data_dir), commit)
 
 
 def item_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the weapons and the goods with their names and icon paths, as one CSV table each."""
     with OutputFolder.for_job(spark, out_dir, "item_sheet").commit() as commit:
-        return _store_item_sheets(Lookups(spark, data_dir), commit)
+        return _store_item_sheets(DerivedTables(spark, data_dir), commit)
 
 
 def waypoint_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,8 +84,9 @@ def goods_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def catalog_text_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names in all catalogs as one lookup table by kind, language, map and id."""
-    lookups = Lookups(spark, data_dir)
-    return union_all(catalogs.text_lookup(lookups.data_rows(kind)) for kind in KINDS)
+    tables = DerivedTables(spark, data_dir)
+    all_rows = [tables.data_rows(kind, tables.sheet(kind)) for kind in KINDS]
+    return union_all(catalogs.text_lookup(rows) for rows in all_rows)
 
 
 def build_all_catalogs(
@@ -98,16 +99,16 @@ def build_all_catalogs(
 
     Everything is one commit: readers see the previous release until this one is whole.
     """
-    lookups = Lookups(spark, data_dir)
+    tables = DerivedTables(spark, data_dir)
     with OutputFolder.for_job(spark, out_dir, "build_all_catalogs").commit() as commit:
-        stored = _store_all_sheets(lookups, commit)
+        stored = _store_all_sheets(tables, commit)
         publishers = [
-            partial(_publish, lookups.data_rows(kind, sheet), kind, commit, rows_per_shard)
+            partial(_publish, tables.data_rows(kind, sheet), kind, commit, rows_per_shard)
             for kind, sheet in stored.items()
         ]
         bundles = run_together(spark, *publishers)
     reloaded = Bundles(union_all(bundle.shards for bundle in bundles))
-    return _audit_build(lookups.entity_rows, stored, reloaded)
+    return _audit_build(tables.entity_rows, stored, reloaded)
 
 
 def load_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,32 +133,32 @@ def _store_sheet(sheet: DataFrame, folder: str, partition_by: Sequence[str] = ()
     return read_csv(sheet.sparkSession, folder, sheet.schema).select(*sheet.columns)
 
 
-def _store_waypoint_sheet(lookups: Lookups, commit: Commit) -> DataFrame:
-    stored = _store_sheet(lookups.sheet("waypoint"), commit.folder("waypoint_sheet"))
-    require_same_row_count(sheets.waypoints(lookups.entity_rows), stored, "the waypoint sheet")
+def _store_waypoint_sheet(tables: DerivedTables, commit: Commit) -> DataFrame:
+    stored = _store_sheet(tables.sheet("waypoint"), commit.folder("waypoint_sheet"))
+    require_same_row_count(sheets.waypoints(tables.entity_rows), stored, "the waypoint sheet")
     return stored
 
 
-def _store_boss_sheet(lookups: Lookups, commit: Commit) -> DataFrame:
-    unresolved = matching.unresolved_labels(lookups.resolved_bosses)
+def _store_boss_sheet(tables: DerivedTables, commit: Commit) -> DataFrame:
+    unresolved = matching.unresolved_labels(tables.resolved_bosses)
     stored, _ = run_together(
-        lookups.spark,
-        partial(_store_sheet, lookups.sheet("boss"), commit.folder("boss_sheet")),
+        tables.spark,
+        partial(_store_sheet, tables.sheet("boss"), commit.folder("boss_sheet")),
         parquet_write(unresolved, commit.folder("unresolved_labels")),
     )
     return stored
 
 
-def _store_item_sheets(lookups: Lookups, commit: Commit) -> DataFrame:
-    return _store_sheet(lookups.item_sheet(*ITEM_KINDS), commit.folder("item_sheets"), ["kind"])
+def _store_item_sheets(tables: DerivedTables, commit: Commit) -> DataFrame:
+    return _store_sheet(tables.item_sheet(*ITEM_KINDS), commit.folder("item_sheets"), ["kind"])
 
 
-def _store_all_sheets(lookups: Lookups, commit: Commit) -> dict[str, DataFrame]:
+def _store_all_sheets(tables: DerivedTables, commit: Commit) -> dict[str, DataFrame]:
     waypoints, bosses, items = run_together(
-        lookups.spark,
-        partial(_store_waypoint_sheet, lookups, commit),
-        partial(_store_boss_sheet, lookups, commit),
-        partial(_store_item_sheets, lookups, commit),
+        tables.spark,
+        partial(_store_waypoint_sheet, tables, commit),
+        partial(_store_boss_sheet, tables, commit),
+        partial(_store_item_sheets, tables, commit),
     )
     item_sheets = {kind: of_kind(items, kind) for kind in ITEM_KINDS}
     return {"waypoint": waypoints, "boss": bosses, **item_sheets}
@@ -185,7 +186,7 @@ def _publish(data_rows: DataFrame, kind: str, commit: Commit, rows_per_shard: in
         partial(write_bundle, data_rows, kind, folder, rows_per_shard),
         parquet_write(audit, commit.folder(f"{kind}_key_audit")),
     )
-    return Bundles(checkpoint(Bundles.read(spark, kind, folder).shards))
+    return Bundles.read(spark, kind, folder)
 
 
 def _publish_alone(
@@ -195,8 +196,8 @@ def _publish_alone(
     kind: str,
     columns: Sequence[Column | str],
 ) -> DataFrame:
-    lookups = Lookups(spark, data_dir)
-    sheet = lookups.item_sheet(kind) if kind in ITEM_KINDS else lookups.sheet(kind)
+    tables = DerivedTables(spark, data_dir)
+    sheet = tables.item_sheet(kind) if kind in ITEM_KINDS else tables.sheet(kind)
     with OutputFolder.for_job(spark, out_dir, f"{kind}_catalog").commit() as commit:
-        bundle = _publish(lookups.data_rows(kind, sheet), kind, commit, ROWS_PER_SHARD)
+        bundle = _publish(tables.data_rows(kind, sheet), kind, commit, ROWS_PER_SHARD)
     return bundle.entries().select("id", *columns, "copies")

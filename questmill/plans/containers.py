@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from questmill.functions.paths import base_name, work_unit
 from questmill.operators.archives import containers, files, lineage, packs, settings_archives
-from questmill.operators.archives.containers import Expansion
+from questmill.operators.archives.containers import Unpacker
 from questmill.operators.common.joins import still_to_do
 from questmill.runtime.actions import run_together
 from questmill.runtime.scratch import materialize
@@ -75,7 +75,7 @@ def extract_containers(spark: SparkSession, data_dir: str, out_dir: str | None =
     Where leaves share a path the last one wins. Only leaves that differ from the stored ones are
     written, so a rerun leaves the store as it is. Damaged containers are reported.
     """
-    nodes = _nodes(Tables(spark, data_dir).stage_files, Expansion(keep_content=True))
+    nodes = _nodes(Tables(spark, data_dir).stage_files, keep_content=True)
     output = OutputFolder.for_job(spark, out_dir, "extract_containers")
     store = KeyedTable(output.child("store"), ["path"], LEAVES)
     changed = still_to_do(
@@ -91,7 +91,7 @@ def extract_containers(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def damaged_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the containers, at any depth, that cannot be read completely and need fetching again."""
-    nodes = _nodes(Tables(spark, data_dir).stage_files, Expansion())
+    nodes = _nodes(Tables(spark, data_dir).stage_files)
     return containers.damaged_containers(nodes).withColumnRenamed("origin", "root_path")
 
 
@@ -118,7 +118,7 @@ def pack_contents_census(spark: SparkSession, data_dir: str) -> DataFrame:
     contents = payloads.where(F.col("payload").isNotNull()).select(
         F.col("pack").alias("origin"), packs.unpadded_payload().alias("content")
     )
-    return containers.leaf_census(Expansion().expand(contents)).withColumnRenamed("origin", "pack")
+    return containers.leaf_census(containers.expand(contents)).withColumnRenamed("origin", "pack")
 
 
 def classify_formats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,20 +145,21 @@ def scan_file_tree(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def _nodes(staged: DataFrame, expansion: Expansion) -> DataFrame:
-    return expansion.expand(expansion.containers_among(staged))
+def _nodes(staged: DataFrame, keep_content: bool = False) -> DataFrame:
+    return containers.expand(containers.containers_among(staged), Unpacker(keep_content))
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.lineage_edges(_nodes(Tables(spark, data_dir).stage_files, Expansion()))
+    return lineage.lineage_edges(_nodes(Tables(spark, data_dir).stage_files))
 
 
 def _trace_share(staged: DataFrame, share: DataFrame, log: WorkLog) -> None:
-    nodes = _nodes(staged, Expansion())
-    edges = log.by_unit(lineage.lineage_edges(nodes).withColumn("work_unit", work_unit("origin")))
+    nodes = _nodes(staged)
+    edges = lineage.lineage_edges(nodes).withColumn("work_unit", work_unit("origin"))
+    per_unit = log.by_unit(edges, "dst_path").write.partitionBy(UNIT_FOLDER)
     with log.finish(share) as commit:
         run_together(
             staged.sparkSession,
-            lambda: edges.write.partitionBy(UNIT_FOLDER).parquet(commit.folder("lineage")),
+            lambda: per_unit.parquet(commit.folder("lineage")),
             parquet_write(containers.damaged_containers(nodes), commit.folder("damaged")),
         )

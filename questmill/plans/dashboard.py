@@ -1,18 +1,21 @@
-"""What each player's dashboard shows, computed for all accounts at once from their latest saves."""
+"""What each player's dashboard shows, computed for all accounts at once from their latest saves.
+
+With a ``catalog_dir`` a report uses the catalogs that ``build_all_catalogs`` published there.
+Without one it builds what it needs of them from the input tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from questmill.operators.common.joins import broadcast_if_small
 from questmill.operators.gamedata.messages import DISPLAY_LANGUAGE
 from questmill.operators.players import dashboard
 from questmill.operators.players.saves import latest_saves, save_ages, summarize
-from questmill.plans.lookups import Lookups
+from questmill.plans.served_catalogs import served_catalogs
 from questmill.sources.tables import Tables
 
 
 def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the slots of each account's latest save and pick the one to show."""
-    return summarize(latest_saves(Tables(spark, data_dir).saves))
+    return summarize(_latest(spark, data_dir))
 
 
 def save_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,56 +23,62 @@ def save_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_ages(Tables(spark, data_dir).saves)
 
 
-def player_card(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_card(spark: SparkSession, data_dir: str, catalog_dir: str | None = None) -> DataFrame:
     """Show each account's character with its attributes, gauges and progress counts."""
-    lookups = Lookups(spark, data_dir)
-    return dashboard.player_cards(latest_saves(lookups.saves), lookups.flag_entries())
+    entries = served_catalogs(spark, data_dir, catalog_dir).flag_entries()
+    return dashboard.player_cards(_latest(spark, data_dir), entries)
 
 
-def loadout_report(spark: SparkSession, data_dir: str, lang: str = DISPLAY_LANGUAGE) -> DataFrame:
+def loadout_report(
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None, lang: str = DISPLAY_LANGUAGE
+) -> DataFrame:
     """List the weapons, ammunition and spells that each shown character has equipped."""
-    lookups = Lookups(spark, data_dir)
-    return dashboard.loadouts(
-        latest_saves(lookups.saves), lookups.item_entries(lang)
-    ).drop("version")
+    items = served_catalogs(spark, data_dir, catalog_dir).item_entries(lang)
+    return dashboard.loadouts(_latest(spark, data_dir), items).drop("version")
 
 
 def equipped_hands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each shown character's weapons and ammunition as the two bars that a dashboard draws."""
-    return dashboard.hands(latest_saves(Tables(spark, data_dir).saves))
+    return dashboard.hands(_latest(spark, data_dir))
 
 
-def resting_places(spark: SparkSession, data_dir: str, lang: str = DISPLAY_LANGUAGE) -> DataFrame:
+def resting_places(
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None, lang: str = DISPLAY_LANGUAGE
+) -> DataFrame:
     """Name where each shown character last rested; a locked waypoint hints at an edited save."""
-    lookups = Lookups(spark, data_dir)
-    waypoints = lookups.named_flag_entries(lang, ["waypoint"])
-    return dashboard.resting_places(latest_saves(lookups.saves), waypoints)
+    waypoints = served_catalogs(spark, data_dir, catalog_dir).named_flag_entries(lang, ["waypoint"])
+    return dashboard.resting_places(_latest(spark, data_dir), waypoints)
 
 
-def progress_report(spark: SparkSession, data_dir: str, lang: str = DISPLAY_LANGUAGE) -> DataFrame:
+def progress_report(
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None, lang: str = DISPLAY_LANGUAGE
+) -> DataFrame:
     """Count the bosses defeated and the waypoints unlocked per slot and place."""
-    lookups = Lookups(spark, data_dir)
-    entries = lookups.named_flag_entries(lang)
-    return dashboard.progress_by_place(latest_saves(lookups.saves), entries).drop("version")
+    entries = served_catalogs(spark, data_dir, catalog_dir).named_flag_entries(lang)
+    return dashboard.progress_by_place(_latest(spark, data_dir), entries).drop("version")
 
 
-def defeated_bosses(spark: SparkSession, data_dir: str, lang: str = DISPLAY_LANGUAGE) -> DataFrame:
+def defeated_bosses(
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None, lang: str = DISPLAY_LANGUAGE
+) -> DataFrame:
     """List the bosses that each shown character has defeated, with their names and places."""
-    lookups = Lookups(spark, data_dir)
-    bosses = lookups.named_flag_entries(lang, ["boss"])
-    return dashboard.defeated_bosses(latest_saves(lookups.saves), bosses)
+    bosses = served_catalogs(spark, data_dir, catalog_dir).named_flag_entries(lang, ["boss"])
+    return dashboard.defeated_bosses(_latest(spark, data_dir), bosses)
 
 
-def unlocked_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlocked_ids(spark: SparkSession, data_dir: str, catalog_dir: str | None = None) -> DataFrame:
     """Give every slot its defeated bosses and unlocked waypoints as lists in catalog order."""
-    lookups = Lookups(spark, data_dir)
-    data_rows = broadcast_if_small(lookups.flag_rows())
-    return dashboard.unlocked_ids(latest_saves(lookups.saves), data_rows)
+    data_rows = served_catalogs(spark, data_dir, catalog_dir).flag_rows()
+    return dashboard.unlocked_ids(_latest(spark, data_dir), data_rows)
 
 
-def waypoint_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def waypoint_checklist(
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None
+) -> DataFrame:
     """Show the unlocked and the remaining waypoints of each area that a player has entered."""
-    lookups = Lookups(spark, data_dir)
-    return dashboard.waypoint_checklist(
-        latest_saves(lookups.saves), lookups.flag_entries(["waypoint"])
-    )
+    waypoints = served_catalogs(spark, data_dir, catalog_dir).flag_entries(["waypoint"])
+    return dashboard.waypoint_checklist(_latest(spark, data_dir), waypoints)
+
+
+def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_saves(Tables(spark, data_dir).saves)

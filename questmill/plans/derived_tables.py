@@ -1,28 +1,21 @@
 """The derived tables that several entry points share, built straight from the input tables."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questmill.operators.common.joins import broadcast_if_small, union_all
 from questmill.operators.gamedata import catalogs, matching, name_lists, sheets
-from questmill.operators.gamedata.entities import FLAGGED_KINDS, ITEM_KINDS, of_kind
-from questmill.operators.gamedata.messages import in_language
+from questmill.operators.gamedata.entities import of_kind
 from questmill.operators.icons import textures
 from questmill.runtime.scratch import materialize
 from questmill.sources.tables import Tables
 
 
 @dataclass(frozen=True)
-class Lookups(Tables):
-    """The input tables plus the labels, sheets and catalogs that follow from them.
-
-    What saves are joined to is stored and measured first, so that a small catalog can be broadcast
-    without shuffling the saves.
-    """
+class DerivedTables(Tables):
+    """The input tables plus the labels, sheets and catalogs that follow from them."""
 
     def labelled_bosses(self) -> DataFrame:
         """The boss rows with their hand-written labels."""
@@ -58,62 +51,19 @@ class Lookups(Tables):
         icons = textures.plan_conversions(items, files, textures.stored_icons(files))
         return sheets.item_sheet(sheets.named_items(self.entity_rows, self.messages, kinds), icons)
 
-    def data_rows(self, kind: str, sheet: DataFrame | None = None) -> DataFrame:
-        """A catalog's data rows, from the given sheet or else from a fresh one."""
-        sheet = self.sheet(kind) if sheet is None else sheet
-        if kind == "waypoint":
-            return catalogs.waypoint_rows(sheet, self.flag_blocks)
-        if kind == "boss":
-            return catalogs.boss_rows(sheet, self.flag_blocks)
-        return catalogs.weapon_rows(sheet) if kind == "weapon" else catalogs.goods_rows(sheet)
-
-    def entries(self, kind: str) -> DataFrame:
-        """A catalog's entries, one per id."""
-        return catalogs.entries(self.data_rows(kind))
-
-    def flag_rows(self, kinds: Sequence[str] = FLAGGED_KINDS) -> DataFrame:
-        """Waypoint and boss data rows with their ``bit``, but without names or bosses' places."""
-        columns = ["kind", "id", "data_order", "place_id", "bit"]
-        return union_all(
-            self.data_rows(kind, self._unnamed(kind)).select(columns) for kind in kinds
-        )
-
-    def flag_entries(self, kinds: Sequence[str] = FLAGGED_KINDS) -> DataFrame:
-        """The entries among the :meth:`flag_rows`."""
-        entries = catalogs.entries(self.flag_rows(kinds))
-        return broadcast_if_small(entries.drop("data_order", "copies"))
-
-    def named_flag_entries(self, lang: str, kinds: Sequence[str] = FLAGGED_KINDS) -> DataFrame:
-        """Waypoint and boss entries with their flag, their place and their names in ``lang``."""
-        columns = [
-            "kind",
-            "id",
-            "bit",
-            "eventflag_id",
-            "place_id",
-            in_language("name", lang).alias("name"),
-            in_language("mapname", lang).alias("place_name"),
-        ]
-        return broadcast_if_small(union_all(self.entries(kind).select(*columns) for kind in kinds))
-
-    def item_entries(self, lang: str) -> DataFrame:
-        """Weapon and goods entries with their type, their icon and their name in ``lang``."""
-        columns = [
-            "kind",
-            F.col("id").alias("item_id"),
-            F.col("item_type").cast("string"),
-            "icon_id",
-            in_language("name", lang).alias("name"),
-        ]
-        return broadcast_if_small(
-            union_all(self.entries(kind).select(*columns) for kind in ITEM_KINDS)
-        )
-
-    def _unnamed(self, kind: str) -> DataFrame:
-        """As much of a sheet as decides which rows enter the catalog, without reading a message."""
+    def unnamed_sheet(self, kind: str) -> DataFrame:
+        """What decides which waypoints or bosses enter their catalog, without reading a message."""
         if kind == "waypoint":
             return sheets.waypoints(self.entity_rows)
         # A boss has an English name exactly if its label names a character.
         return self.labelled_bosses().withColumns(
             {"name_engus": F.col("character_label"), "map_text_id": F.lit(None).cast("bigint")}
         )
+
+    def data_rows(self, kind: str, sheet: DataFrame) -> DataFrame:
+        """A catalog's data rows, from its sheet."""
+        if kind == "waypoint":
+            return catalogs.waypoint_rows(sheet, self.flag_blocks)
+        if kind == "boss":
+            return catalogs.boss_rows(sheet, self.flag_blocks)
+        return catalogs.weapon_rows(sheet) if kind == "weapon" else catalogs.goods_rows(sheet)

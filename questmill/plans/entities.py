@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from questmill.operators.gamedata import entities, name_lists
 from questmill.operators.gamedata.entities import FLAGGED_KINDS, of_kind
 from questmill.operators.gamedata.messages import DISPLAY_LANGUAGE
-from questmill.plans.lookups import Lookups
+from questmill.plans.derived_tables import DerivedTables
 from questmill.sources.tables import Tables
 
 
@@ -26,7 +26,7 @@ def areas_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boss_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the boss rows that are defeated under another id, with the rows of that id."""
-    return entities.redirects(Lookups(spark, data_dir).labelled_bosses())
+    return entities.redirects(DerivedTables(spark, data_dir).labelled_bosses())
 
 
 def redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:

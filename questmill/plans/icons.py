@@ -12,7 +12,7 @@ from questmill.operators.icons import textures, traffic, wiki
 from questmill.runtime.actions import run_together
 from questmill.runtime.scratch import materialize
 from questmill.sources.file_store import FileStore
-from questmill.sources.http import Fetcher
+from questmill.sources.http import Fetcher, fetch_all
 from questmill.sources.outputs import OutputFolder
 from questmill.sources.tables import Tables
 
@@ -77,7 +77,7 @@ def download_icons(
         .when(F.col("url").isNotNull(), "failed")
         .otherwise(F.col("status"))
     )
-    outcomes = located.join(fetcher.fetch_all(located), "url", "left").select(
+    outcomes = located.join(fetch_all(located, fetcher), "url", "left").select(
         "kind",
         "icon_id",
         "name",
@@ -133,7 +133,7 @@ def _locate_images(
     unstaged = still_to_do(wanted.select("name").distinct(), staged_pages, ["name"]).withColumn(
         "url", F.concat(F.lit(f"{wiki_url.rstrip('/')}/"), page_name)
     )
-    fetched = unstaged.join(fetcher.fetch_all(unstaged), "url")
+    fetched = unstaged.join(fetch_all(unstaged, fetcher), "url")
     pages = staged_pages.unionByName(
         fetched.where(F.col("error").isNull()).select("name", "content")
     )

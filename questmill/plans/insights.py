@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from questmill.operators.gamedata.entities import of_kind
 from questmill.operators.players import models, population
 from questmill.operators.players.saves import characters, latest_saves
-from questmill.plans.lookups import Lookups
+from questmill.plans.served_catalogs import served_catalogs
 from questmill.runtime.scratch import checkpoint
 from questmill.sources.outputs import OutputFolder
 from questmill.sources.tables import Tables
@@ -18,21 +18,23 @@ BUILD_CENTRES = "build int, centre array<double>, characters bigint"
 HELD_OUT_DIGITS = ("0", "1")
 
 
-def boss_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def boss_completion_rates(
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None
+) -> DataFrame:
     """Show for every boss what share of the characters has defeated it, and from what level."""
-    lookups = Lookups(spark, data_dir)
-    return population.completion_rates(_characters(lookups), lookups.flag_entries(["boss"]))
+    bosses = served_catalogs(spark, data_dir, catalog_dir).flag_entries(["boss"])
+    return population.completion_rates(_characters(Tables(spark, data_dir)), bosses)
 
 
-def weapon_popularity(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def weapon_popularity(
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None, top: int = 10
+) -> DataFrame:
     """Rank the most used weapons in each level band."""
-    lookups = Lookups(spark, data_dir)
-    names = lookups.entries("weapon").select(
-        F.col("id").alias("weapon_id"), F.col("name_engus").alias("name")
-    )
-    ranked = population.popular_weapons(_characters(lookups), top).join(names, "weapon_id", "left")
-    return ranked.select(
-        "level_band", "weapon_id", "position", "name", "characters", "mean_upgrade"
+    names = served_catalogs(spark, data_dir, catalog_dir).english_names("weapon")
+    return (
+        population.popular_weapons(_characters(Tables(spark, data_dir)), top)
+        .join(names, "weapon_id", "left")
+        .select("level_band", "weapon_id", "position", "name", "characters", "mean_upgrade")
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from questmill.operators.gamedata import messages
 from questmill.runtime.actions import collect_metadata
+from questmill.runtime.scratch import materialize
 from questmill.sources import message_files
 from questmill.sources.keyed_table import KeyedTable
 from questmill.sources.outputs import OutputFolder
@@ -23,7 +24,7 @@ def import_message_files(
 
     A file that is malformed anywhere is quarantined whole.
     """
-    found = message_files.find_message_files(Tables(spark, data_dir).stage_files)
+    found = materialize(message_files.find_message_files(Tables(spark, data_dir).stage_files))
     output = OutputFolder.for_job(spark, out_dir, "import_message_files")
     output.publish(
         messages=messages.with_tag(message_files.message_entries(found)),

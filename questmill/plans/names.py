@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from questmill.operators.gamedata import matching, name_lists
-from questmill.plans.lookups import Lookups
+from questmill.plans.derived_tables import DerivedTables
 from questmill.sources.outputs import OutputFolder
 from questmill.sources.tables import Tables
 
@@ -19,28 +19,28 @@ def attach_row_names(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def split_boss_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each boss row its label, split into place and character."""
-    bosses = Lookups(spark, data_dir).labelled_bosses()
+    bosses = DerivedTables(spark, data_dir).labelled_bosses()
     return bosses.select("row_no", "id", "label", "place_label", "character_label")
 
 
 def name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each boss label into the names that it may stand for, best guess first."""
-    return matching.numbered_candidates(Lookups(spark, data_dir).name_candidates())
+    return matching.numbered_candidates(DerivedTables(spark, data_dir).name_candidates())
 
 
 def match_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each place and character label to the id of one message."""
-    return Lookups(spark, data_dir).name_matches()
+    return DerivedTables(spark, data_dir).name_matches()
 
 
 def unresolved_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the boss labels that match no name, so that someone can add an alias."""
-    return matching.unresolved_labels(Lookups(spark, data_dir).resolved_bosses)
+    return matching.unresolved_labels(DerivedTables(spark, data_dir).resolved_bosses)
 
 
 def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the nearest name, within two edits, as the alias of each unresolved label."""
-    lookups = Lookups(spark, data_dir)
+    tables = DerivedTables(spark, data_dir)
     return matching.nearest_names(
-        lookups.name_matches(), matching.name_dictionary(lookups.messages)
+        tables.name_matches(), matching.name_dictionary(tables.messages)
     )

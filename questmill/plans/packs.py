@@ -151,7 +151,7 @@ def _unpack_share(
     store.add(payloads.select(F.col("target").alias("path"), F.col("payload").alias("content")))
 
     contents = staged.unionByName(store.read().join(tables.stage_files, "path", "left_anti"))
-    manifests = log.by_unit(packs.manifest(own, contents))
+    manifests = log.by_unit(packs.manifest(own, contents), "entry_id")
     with log.finish(share) as commit:
         run_together(
             tables.spark,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from questmill.functions.times import utc_date
 from questmill.operators.common.audits import disagreements
 from questmill.operators.players import history, saves
-from questmill.plans.lookups import Lookups
+from questmill.plans.served_catalogs import served_catalogs
 from questmill.runtime.actions import collect_metadata
 from questmill.runtime.scratch import checkpoint, materialize
 from questmill.sources.keyed_table import KeyedTable
@@ -47,14 +47,16 @@ def play_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -
     return history.play_sessions(Tables(spark, data_dir).saves, gap_seconds)
 
 
-def deaths_by_waypoint(spark: SparkSession, data_dir: str) -> DataFrame:
+def deaths_by_waypoint(
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None
+) -> DataFrame:
     """Find where players die most, by the waypoint that they had last rested at."""
-    lookups = Lookups(spark, data_dir)
-    names = lookups.entries("waypoint").select(
-        F.col("id").alias("waypoint_id"), F.col("name_engus").alias("name")
+    names = served_catalogs(spark, data_dir, catalog_dir).english_names("waypoint")
+    return (
+        history.deaths_by_waypoint(Tables(spark, data_dir).saves)
+        .join(names, "waypoint_id", "left")
+        .select("waypoint_id", "name", "deaths", "intervals", "accounts")
     )
-    deaths = history.deaths_by_waypoint(lookups.saves).join(names, "waypoint_id", "left")
-    return deaths.select("waypoint_id", "name", "deaths", "intervals", "accounts")
 
 
 def approx_playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

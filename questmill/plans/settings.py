@@ -23,32 +23,37 @@ def resolve_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_param_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    version: int | None = None,
+    all_fields: bool = False,
 ) -> DataFrame:
     """Decode every settings table into a typed CSV table, and return all their cells.
 
-    Tables are read at ``version``, by default at the latest of their definition. Tables without a
-    definition are reported, and records of the wrong length are quarantined.
+    A record holds the fields valid at ``version``, by default the latest of its definition, or
+    else ``all_fields`` that were ever defined. Tables without a definition are reported, and
+    records of the wrong length are quarantined.
     """
     tables = Tables(spark, data_dir)
+    fields = records.without_versions(tables.param_fields) if all_fields else tables.param_fields
     definitions = materialize(_definitions(tables))
-    layouts = materialize(records.layouts_in_force(definitions, tables.param_fields, version))
+    layouts = materialize(records.layouts_in_force(definitions, fields, version))
     laid_out = records.with_layouts(tables.param_records, layouts)
+
     # Split by table in one pass, so that each table's export reads only its own records.
     by_table = materialize(laid_out.drop("fields"), partition_by=["fits", "param"])
-    fitting = by_table.where("fits")
+    fitting, misfits = by_table.where("fits"), by_table.where(~F.col("fits")).drop("fits")
     names = fitting.groupBy("param").agg(F.bool_or(F.col("row_name") != "").alias("has_names"))
     exports = collect_metadata(layouts.join(names, "param", "left"), "settings tables")
+    undefined = definitions.where(F.col("latest_version").isNull()).drop("latest_version")
 
     with OutputFolder.for_job(spark, out_dir, "decode_param_tables").commit() as commit:
-        undefined = definitions.where(F.col("latest_version").isNull())
         run_together(
             spark,
             *(partial(_export_table, fitting, table, commit.folder("tables")) for table in exports),
-            parquet_write(
-                undefined.select("param", "def_name", "records"), commit.folder("undefined")
-            ),
-            parquet_write(by_table.where(~F.col("fits")).drop("fits"), commit.folder("quarantine")),
+            parquet_write(undefined, commit.folder("undefined")),
+            parquet_write(misfits, commit.folder("quarantine")),
         )
     return records.decode_cells(laid_out)
 
@@ -70,9 +75,8 @@ def decode_mixed_versions(
     tables = Tables(spark, data_dir)
     fields = tables.param_fields.where(F.col("def_name") == param)
     versions = collect_metadata(records.layouts(fields), "schema versions")
-    dated = records.with_fitting_version(
-        tables.param_records.where(F.col("param") == param), versions
-    )
+    table = tables.param_records.where(F.col("param") == param)
+    dated = records.with_fitting_version(table, versions)
     fits = F.col("version").isNotNull()
     output = OutputFolder.for_job(spark, out_dir, "decode_mixed_versions")
     output.publish(quarantine=dated.where(~fits).drop("version"))

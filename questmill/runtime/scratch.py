@@ -3,13 +3,19 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from questmill.runtime.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -47,6 +53,18 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     be broadcast, and later readers skip the columns and partitions they do not need.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "table")
+    folder = f"{_scope_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the block materializes when it ends, so that a stream leaves none."""
+    folder = fresh_folder(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        FileSystem(spark, folder).discard(folder)

@@ -21,6 +21,7 @@ from questmill.operators.common.ordering import with_position
 from questmill.operators.gamedata.catalogs import TEXT_MAPS, text_maps_of
 from questmill.operators.gamedata.entities import FLAGGED_KINDS
 from questmill.operators.gamedata.messages import LANGUAGES, in_language, per_language
+from questmill.runtime.scratch import checkpoint
 from questmill.sources.json_documents import parse_document, to_document
 
 ROWS_PER_SHARD = 50_000
@@ -100,11 +101,11 @@ class Bundles:
 
     @classmethod
     def read(cls, spark: SparkSession, kind: str, folder: str) -> "Bundles":
-        """What :func:`write_bundle` published. A malformed shard fails the read."""
+        """What :func:`write_bundle` published, parsed once. A malformed shard fails the read."""
         document = F.coalesce(_parse("value", kind), F.raise_error(f"malformed bundle in {folder}"))
         lines = spark.read.schema("value string, shard bigint").text(folder)
         identity = [F.lit(kind).alias("bundle"), F.lit(kind).alias("kind")]
-        return cls(lines.select(*identity, "shard", document.alias("document")))
+        return cls(checkpoint(lines.select(*identity, "shard", document.alias("document"))))
 
     def data_rows(self) -> DataFrame:
         """The data rows with their ``position`` in the shard and whether its count is right."""

@@ -40,17 +40,8 @@ class Fetcher:
     attempts: int = 3
     pause_seconds: float = 1.0
 
-    def fetch_all(self, rows: DataFrame) -> DataFrame:
-        """Each distinct ``url`` with its ``content``, or with the ``error`` that kept it away.
-
-        The result is stored at once, so that reading it twice does not fetch twice.
-        """
-        urls = rows.select("url").dropna().distinct().repartition(self.connections, "url")
-        return materialize(
-            flat_map_records(urls, self._fetch, "url string, content binary, error string")
-        )
-
-    def _fetch(self, row: dict) -> Iterator[dict]:
+    def fetch(self, row: dict) -> Iterator[dict]:
+        """The row with the ``content`` of its ``url``, or with the ``error`` that kept it away."""
         for attempt in range(1, self.attempts + 1):
             try:
                 outcome = {"content": self.get(row["url"])}
@@ -63,6 +54,16 @@ class Fetcher:
         yield {**row, **outcome}
 
 
+def fetch_all(rows: DataFrame, fetcher: Fetcher) -> DataFrame:
+    """Each distinct ``url`` with its ``content`` or its ``error``.
+
+    The result is stored at once, so that reading it twice does not fetch twice.
+    """
+    urls = rows.select("url").dropna().distinct().repartition(fetcher.connections, "url")
+    schema = "url string, content binary, error string"
+    return materialize(flat_map_records(urls, fetcher.fetch, schema))
+
+
 def _may_pass(error: Exception) -> bool:
     if isinstance(error, HTTPError):
         return error.code == _TOO_MANY_REQUESTS or error.code >= 500

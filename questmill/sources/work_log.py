@@ -16,6 +16,7 @@ MAX_SHARES = 8
 
 # The partition column of per-unit output; the unit's full name stays in the rows.
 UNIT_FOLDER = "unit"
+_FOLDER_NAME_LENGTH = 60
 
 
 class WorkLog:
@@ -40,10 +41,12 @@ class WorkLog:
         """The rows that belong to a share."""
         return rows.join(share, self.unit, "left_semi")
 
-    def by_unit(self, rows: DataFrame) -> DataFrame:
-        """Rows arranged for writing one folder per unit; a large unit becomes several files."""
-        return rows.withColumn(UNIT_FOLDER, F.left(self.unit, F.lit(60))).hint(
-            "rebalance", UNIT_FOLDER
+    def by_unit(self, rows: DataFrame, order_by: str) -> DataFrame:
+        """Rows arranged for writing one folder per unit; a large unit spans several tasks."""
+        return (
+            rows.withColumn(UNIT_FOLDER, F.left(self.unit, F.lit(_FOLDER_NAME_LENGTH)))
+            .repartitionByRange(UNIT_FOLDER, order_by)
+            .sortWithinPartitions(UNIT_FOLDER, order_by)
         )
 
     @contextmanager

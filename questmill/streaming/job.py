@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from questmill.runtime.filesystem import FileSystem
+from questmill.runtime.scratch import scratch_scope
 from questmill.sources.outputs import OutputFolder
 
 MIN_WAVES = 2
@@ -53,7 +54,7 @@ class StreamJob(ABC):
         return (
             self.prepare(reader.parquet(landing_dir))
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.output.root}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -83,6 +84,10 @@ class StreamJob(ABC):
             self.start(landing).awaitTermination()
         return self.result()
 
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(batch, f"batch-{number}")
+
     def _with_wave(self, table: DataFrame, waves: int | None) -> DataFrame:
         arrival = self.arrival_column
         first, last, rows = (

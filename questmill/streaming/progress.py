@@ -8,12 +8,12 @@ from questmill.operators.gamedata.messages import DISPLAY_LANGUAGE
 from questmill.operators.players import dashboard
 from questmill.operators.players.history import accepted_saves, slot_steps
 from questmill.operators.players.saves import newer_than, newest, readable_saves
-from questmill.plans.lookups import Lookups
+from questmill.plans.served_catalogs import served_catalogs
 from questmill.runtime.actions import run_together
 from questmill.runtime.scratch import materialize
 from questmill.sources.keyed_table import KeyedTable
 from questmill.sources.outputs import empty_table, schema_of
-from questmill.sources.tables import SAVES
+from questmill.sources.tables import SAVES, Tables
 from questmill.streaming.uploads import UploadJob
 
 _SAVE_KEY = ["account_id", "upload_id", "version"]
@@ -92,18 +92,19 @@ class NewUnlocks(UploadJob):
         return readable_saves(stream).select(*_SAVE_KEY, "slots", "event_flags")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        stored = self._bitmaps.read(only=batch)
+        arrivals = materialize(batch.select(*_SAVE_KEY))
+        stored = materialize(self._bitmaps.read(only=arrivals))
         # Events come first: they can only be computed while the earlier bitmaps are still current.
         if not self._events.has(label):
-            self._events.publish(label, unlocks=self._unlocks(batch, stored))
+            unlocks = self._unlocks(accepted_saves(arrivals, stored), batch.unionByName(stored))
+            self._events.publish(label, unlocks=unlocks)
         self._bitmaps.upsert(label, newer_than(newest(batch), stored))
 
     def result(self) -> DataFrame:
         return self._events.read("unlocks", UNLOCKS)
 
-    def _unlocks(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        links = accepted_saves(batch.select(*_SAVE_KEY), stored)
-        steps = slot_steps(links, batch.unionByName(stored), ["event_flags"]).dropna()
+    def _unlocks(self, links: DataFrame, saves: DataFrame) -> DataFrame:
+        steps = slot_steps(links, saves, ["event_flags"]).dropna()
         gained = set_bits(steps, [*_SAVE_KEY, "slot"], "event_flags", unless="previous_event_flags")
         return gained.join(self._flags, "bit").select(*_SAVE_KEY, "slot", "kind", "id")
 
@@ -113,19 +114,25 @@ def stream_refresh_dashboard(
     data_dir: str,
     out_dir: str | None = None,
     waves: int | None = None,
+    catalog_dir: str | None = None,
     lang: str = DISPLAY_LANGUAGE,
 ) -> DataFrame:
     """Stream the uploads into stored dashboard views, refreshed whenever a save changes."""
-    lookups = Lookups(spark, data_dir)
+    catalogs = served_catalogs(spark, data_dir, catalog_dir)
     flags, items = run_together(
-        spark, lambda: lookups.named_flag_entries(lang), lambda: lookups.item_entries(lang)
+        spark, lambda: catalogs.named_flag_entries(lang), lambda: catalogs.item_entries(lang)
     )
-    return DashboardRefresh(spark, out_dir, flags, items).replay(lookups.saves, waves)
+    job = DashboardRefresh(spark, out_dir, flags, items)
+    return job.replay(Tables(spark, data_dir).saves, waves)
 
 
 def stream_new_unlocks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    waves: int | None = None,
+    catalog_dir: str | None = None,
 ) -> DataFrame:
     """Stream the uploads into events for every boss newly defeated and waypoint newly unlocked."""
-    lookups = Lookups(spark, data_dir)
-    return NewUnlocks(spark, out_dir, lookups.flag_entries()).replay(lookups.saves, waves)
+    flags = served_catalogs(spark, data_dir, catalog_dir).flag_entries()
+    return NewUnlocks(spark, out_dir, flags).replay(Tables(spark, data_dir).saves, waves)

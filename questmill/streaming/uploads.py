@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from questmill.operators.common.keyed import last_per_key
 from questmill.operators.players.history import accepted_saves
 from questmill.operators.players.saves import is_readable, readable_saves, slots_present
+from questmill.runtime.scratch import checkpoint
 from questmill.sources.keyed_table import KeyedTable
 from questmill.sources.ledger import Ledger
 from questmill.sources.tables import SAVES, Tables
@@ -76,7 +77,7 @@ class LatestSave(UploadJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        stored = self.accounts.read(only=batch)
+        stored = checkpoint(self.accounts.read(only=batch))
         accepted = accepted_saves(batch, stored).select(*batch.columns)
         newest = last_per_key(accepted, ["account_id"], ["version"], count_as="new_loads")
         counted = newest.join(stored.select("account_id", "loads"), "account_id", "left")

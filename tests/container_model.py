@@ -57,7 +57,7 @@ class Unpacked:
         """Unpack one file, and tell whether it was a container."""
         try:
             members = contents(data)
-        except (EOFError, zlib.error, zipfile.BadZipFile, tarfile.TarError):
+        except (EOFError, gzip.BadGzipFile, zlib.error, zipfile.BadZipFile, tarfile.TarError):
             self.damaged.append((root, data))
             return True
         path, own = chain[-1], _hash(parent, chain[-1])

@@ -13,7 +13,7 @@ import pytest
 from questmill import duckdb_sql
 from questmill.functions.formats import CONTAINER_SIGNATURES, Signature
 from questmill.operators.archives.codecs import DECODERS
-from questmill.operators.archives.containers import Expansion
+from questmill.operators.archives.containers import Unpacker, expand
 from questmill.plans import containers
 from questmill.sources import file_tree
 from questmill.sources.file_store import FileStore
@@ -156,10 +156,8 @@ def test_pack_census(spark, medium_dir):
 
 def test_deferring_nested_containers_to_further_passes_changes_nothing(spark):
     files = as_files(spark, ODD_FILES)
-    assert_rows(
-        Expansion(keep_content=True, task_bytes=0).expand(files),
-        Expansion(keep_content=True).expand(files),
-    )
+    level_by_level = expand(files, Unpacker(keep_content=True, task_bytes=0))
+    assert_rows(level_by_level, expand(files, Unpacker(keep_content=True)))
 
 
 def test_depth_is_not_bounded_by_recursion_but_fails_at_the_limit(spark):
@@ -167,25 +165,36 @@ def test_depth_is_not_bounded_by_recursion_but_fails_at_the_limit(spark):
     for _ in range(1500):
         data = zlib.compress(data)
     files = as_files(spark, {"deep": data})
-    assert_rows(Expansion().expand(files).where("state = 'leaf'").select("head"), [(b"core",)])
+    assert_rows(expand(files).where("state = 'leaf'").select("head"), [(b"core",)])
     with pytest.raises(Exception, match="nests deeper than 100"):
-        Expansion(max_depth=100).expand(files)
+        expand(files, Unpacker(max_depth=100))
 
 
 def test_a_tar_that_ends_inside_a_header_is_damaged(spark):
     cut = tar_of(("a", b"x"), ("b", b"y"))[: 1024 + 200]
-    assert_rows(Expansion().expand(as_files(spark, {"cut": cut})).select("state"), [("damaged",)])
+    assert_rows(expand(as_files(spark, {"cut": cut})).select("state"), [("damaged",)])
 
 
 def test_another_format_can_be_plugged_in(spark):
-    expansion = Expansion(
+    unpacker = Unpacker(
         signatures=(*CONTAINER_SIGNATURES, Signature("BZIP2", b"BZh")),
         decoders={**DECODERS, "BZIP2": lambda data: [{"content": bz2.decompress(data)}]},
     )
-    leaves = expansion.expand(
-        as_files(spark, {"a": bz2.compress(zip_of(("b", b"c")))})
-    ).where("state = 'leaf'")
-    assert_rows(leaves.select("names", "head"), [(["b"], b"c")])
+    nodes = expand(as_files(spark, {"a": bz2.compress(zip_of(("b", b"c")))}), unpacker)
+    assert_rows(nodes.where("state = 'leaf'").select("names", "head"), [(["b"], b"c")])
+
+
+@pytest.mark.parametrize("pack", [zip_of, tar_of])
+def test_no_cut_or_garbled_byte_makes_a_task_fail(pack):
+    whole = pack(
+        ("a/", b""), ("é", b"x" * 600), ("b.gz", gzip.compress(zlib.compress(b"y")))
+    )[:4096]
+    for at in range(len(whole)):
+        garbled = [whole[:at] + bytes([byte]) + whole[at + 1 :] for byte in (0, 12, 14, 55, 255)]
+        for data in (whole[:at], *garbled):
+            root = {"origin": "file", "names": [], "positions": [], "content": data}
+            top, *inside = Unpacker().walk(root)
+            assert top["state"] == "opened" or not inside
 
 
 def test_a_restarted_trace_skips_finished_folders(spark, small_dir, out_dir, monkeypatch):

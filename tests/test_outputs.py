@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from questmill.runtime.actions import collect_metadata
-from questmill.runtime.scratch import materialize, shared_folder
+from questmill.runtime.scratch import materialize, scratch_scope, shared_folder
 from questmill.sources.file_store import FileStore
 from questmill.sources.keyed_table import KeyedTable
 from questmill.sources.ledger import Ledger
@@ -107,6 +107,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside, *_) = materialize(spark.range(3)).inputFiles()
+        assert Path(inside.removeprefix("file:")).exists()
+    assert not Path(inside.removeprefix("file:")).exists()
+    assert outside.count() == 3
+
+
 def test_a_cluster_never_gets_a_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

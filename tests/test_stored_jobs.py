@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from questmill.operators.common.audits import AuditError
 from questmill.operators.gamedata import sheets
 from questmill.operators.gamedata.catalogs import goods_rows
-from questmill.plans import catalogs, names, packs, saves, settings
-from questmill.plans.lookups import Lookups
+from questmill.plans import catalogs, dashboard, names, packs, saves, settings
+from questmill.plans.derived_tables import DerivedTables
 from questmill.sources.bundles import Bundles
 from questmill.sources.file_store import FileStore
 from questmill.sources.keyed_table import KeyedTable
@@ -144,6 +144,34 @@ def test_a_rebuild_in_shards_replaces_the_release_and_reads_the_same(
     )
 
 
+@pytest.fixture(scope="module")
+def catalog_dir(spark, awkward_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("catalogs"))
+    catalogs.build_all_catalogs(spark, awkward_dir, folder, rows_per_shard=4)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        dashboard.player_card,
+        dashboard.loadout_report,
+        dashboard.progress_report,
+        dashboard.unlocked_ids,
+    ],
+)
+def test_reports_need_only_the_saves_once_catalogs_are_published(
+    spark, awkward_dir, make_tables, catalog_dir, report
+):
+    only_saves = make_tables(saves=read_rows(awkward_dir, "saves"))
+    assert_as_stated(report(spark, only_saves, catalog_dir), awkward_dir, report.__name__)
+
+
+def test_a_folder_without_catalogs_is_an_error(spark, small_dir, out_dir):
+    with pytest.raises(FileNotFoundError, match="no catalogs are published"):
+        dashboard.player_card(spark, small_dir, catalog_dir=out_dir)
+
+
 def test_a_waypoint_sheet_that_gained_rows_is_not_published(spark, small_dir, out_dir, monkeypatch):
     sound = sheets.waypoint_sheet
     monkeypatch.setattr(
@@ -155,7 +183,7 @@ def test_a_waypoint_sheet_that_gained_rows_is_not_published(spark, small_dir, ou
 
 
 def test_goods_of_unknown_type_can_be_kept(spark, awkward_dir):
-    sheet = Lookups(spark, awkward_dir).sheet("goods")
+    sheet = DerivedTables(spark, awkward_dir).sheet("goods")
     all_goods = goods_rows(sheet, keep_unknown_types=True)
     assert not all_goods.where(F.col("item_type").isNull()).isEmpty()
     assert_rows(all_goods.dropna(subset="item_type"), goods_rows(sheet))
@@ -228,7 +256,9 @@ def test_settings_tables_are_exported_and_their_misfits_reported(spark, awkward_
     assert_rows(published(spark, root, "quarantine").select("record_no"), set(defined) - kept)
 
 
-def test_settings_are_decoded_at_an_older_or_at_mixed_versions(spark, make_tables, out_dir):
+def test_settings_are_decoded_without_versions_at_an_older_one_or_at_mixed_ones(
+    spark, make_tables, out_dir
+):
     field = {"def_name": "Loot", "field_name": "code", "first_version": 0, "removed_version": 0}
     fields = [
         {**field, "field_no": 0, "field_type": "int", "width": 1, "removed_version": 9},
@@ -239,6 +269,9 @@ def test_settings_are_decoded_at_an_older_or_at_mixed_versions(spark, make_table
         for n, p in enumerate([b"\xff", b"ab", b"abc"])
     ]
     data_dir = make_tables(param_fields=fields, param_records=records)
+    settings.decode_param_tables(spark, data_dir, out_dir, all_fields=True)
+    exported = csv_records(latest_folder(spark, f"{out_dir}/decode_param_tables", "tables"))
+    assert exported == [{"id": "7", "code": "97", "code_1": "bc"}]
     assert_rows(
         settings.decode_param_tables(spark, data_dir, version=8).select("record_no", "int_value"),
         [(0, -1)],
