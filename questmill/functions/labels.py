@@ -3,17 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import (
-    ColumnOrName,
-    as_column,
-    text_before_last,
-    without_prefix,
-    zero_padded,
-)
+from questmill.functions.basics import ColumnOrName, as_column, without_prefix, zero_padded
 
 ICON_FOLDER = "icons/"
 TEXTURE_FOLDER = "menu/hi/00_solo/"
 
+_ADDON_SUFFIX = r"_(dlc[^_]*)\z"
+
 
 def normalize_name(name: ColumnOrName) -> Column:
     """A name without possessives, hyphens, commas and spaces, in lower case."""
@@ -28,11 +24,8 @@ def split_label(label: ColumnOrName) -> tuple[Column, Column]:
 
 def split_file_name(file_name: ColumnOrName) -> tuple[Column, Column]:
     """The tag and the add-on of a message file such as ``NpcName_dlc01``; base files have none."""
-    file_name = as_column(file_name)
-    last_part = F.substring_index(file_name, "_", -1)
-    is_addon = file_name.contains("_") & last_part.startswith("dlc")
-    tag = F.when(is_addon, text_before_last(file_name, "_")).otherwise(file_name)
-    return tag, F.when(is_addon, last_part)
+    addon = F.nullif(F.regexp_extract(file_name, _ADDON_SUFFIX, 1), F.lit(""))
+    return F.regexp_replace(file_name, _ADDON_SUFFIX, ""), addon
 
 
 def map_cell(area_no: ColumnOrName, grid_x: ColumnOrName, grid_z: ColumnOrName) -> Column:

@@ -43,9 +43,8 @@ def zip_members(data: bytes) -> Iterator[dict]:
 
 def tar_members(data: bytes) -> Iterator[dict]:
     """The regular files of a TAR archive."""
-    with tarfile.open(
-        fileobj=io.BytesIO(data), mode="r:", encoding="utf-8", errors="replace"
-    ) as tar:
+    stream = io.BytesIO(data)
+    with tarfile.open(fileobj=stream, mode="r:", encoding="utf-8", errors="replace") as tar:
         for info in tar:
             if info.isfile():
                 yield {"name": info.name, "content": tar.extractfile(info).read()}

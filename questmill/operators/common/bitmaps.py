@@ -2,7 +2,7 @@
 
 Bitmaps run to a megabyte and are nearly all zeros. They are cut into ever smaller pieces, and
 pieces with nothing in them are dropped at each step, so the work follows the number of set bits.
-Only the named key columns are carried along; the bitmap itself never reaches a shuffle.
+Only the named key columns are carried along, so the rows that come out are narrow.
 """
 
 from collections.abc import Sequence
@@ -42,9 +42,8 @@ def set_words(
         nothing_new = F.lit(bytes(width)) if unless is None else F.col("_off")
         pieces = _cut(pieces, list(bitmaps), width).where((F.col("_on") != nothing_new) | kept)
     word = _word("_on") if unless is None else _word("_on").bitwiseAND(F.bitwise_not(_word("_off")))
-    return pieces.select(*keys, "byte_offset", word.alias("word")).where(
-        (F.col("word") != 0) | kept
-    )
+    words = pieces.select(*keys, "byte_offset", word.alias("word"))
+    return words.where((F.col("word") != 0) | kept)
 
 
 def set_bits(

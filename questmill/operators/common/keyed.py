@@ -6,12 +6,12 @@ columns out of the scan. For that, ``order_by`` must not be null and must tell a
 different rows of a key.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import ColumnOrName
+from questmill.functions.basics import ColumnOrName, as_column
 
 
 def first_per_key(
@@ -21,7 +21,7 @@ def first_per_key(
     count_as: str | None = None,
 ) -> DataFrame:
     """Each key's first row, with the number of its rows in ``count_as`` if that is given."""
-    return _pick(F.min_by, rows, keys, order_by, count_as)
+    return _pick("min_by", rows, keys, order_by, count_as)
 
 
 def last_per_key(
@@ -31,18 +31,19 @@ def last_per_key(
     count_as: str | None = None,
 ) -> DataFrame:
     """Each key's last row, with the number of its rows in ``count_as`` if that is given."""
-    return _pick(F.max_by, rows, keys, order_by, count_as)
+    return _pick("max_by", rows, keys, order_by, count_as)
 
 
 def _pick(
-    choose: Callable[[ColumnOrName, ColumnOrName], Column],
+    aggregate: str,
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[ColumnOrName],
     count_as: str | None,
 ) -> DataFrame:
-    rank = order_by[0] if len(order_by) == 1 else F.struct(*order_by)
-    picks = [choose(name, rank).alias(name) for name in rows.columns if name not in keys]
+    rank = as_column(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
+    values = [name for name in rows.columns if name not in keys]
+    picks = [F.expr(f"{aggregate}(`{name}`, _rank) AS `{name}`") for name in values]
     if count_as:
         picks.append(F.count("*").alias(count_as))
-    return rows.groupBy(*keys).agg(*picks)
+    return rows.withColumn("_rank", rank).groupBy(*keys).agg(*picks)

@@ -16,7 +16,13 @@ from questmill.functions.times import SECONDS_PER_DAY
 from questmill.operators.common.bitmaps import set_words
 from questmill.operators.common.keyed import first_per_key
 from questmill.operators.common.ordering import SLICE, range_slices, with_max_before
-from questmill.operators.players.saves import characters, readable_saves, recency, slot_numbers
+from questmill.operators.players.saves import (
+    SAVE_KEY,
+    characters,
+    readable_saves,
+    recency,
+    slot_numbers,
+)
 
 # Keeps the rank of an estimated quantile within 0.01 percent of the true one.
 _QUANTILE_ACCURACY = 10_000
@@ -29,7 +35,7 @@ def history(uploads: DataFrame) -> DataFrame:
 
 def history_links(uploads: DataFrame) -> DataFrame:
     """The history's later saves, with their ``previous_version`` and ``previous_upload_id``."""
-    versions = history(uploads).select("account_id", "version", "upload_id")
+    versions = history(uploads).select(*SAVE_KEY)
     # Versions are distinct seconds, so a day holds at most 86,400 of them.
     by_day = versions.withColumn(SLICE, floor_div("version", SECONDS_PER_DAY))
     save = F.struct("version", "upload_id")
@@ -47,7 +53,7 @@ def accepted_saves(arriving: DataFrame, current: DataFrame) -> DataFrame:
     ``current`` holds at most one earlier save per account. Each accepted save comes once, with the
     ``previous_upload_id`` of the one that it replaced, if any.
     """
-    earlier = current.select("account_id", "upload_id", "version", F.lit(False).alias("is_new"))
+    earlier = current.select(*SAVE_KEY, F.lit(False).alias("is_new"))
     new = arriving.distinct().withColumn("is_new", F.lit(True))
     timeline = new.unionByName(earlier, allowMissingColumns=True)
     order = ["is_new", "upload_id"]

@@ -48,9 +48,10 @@ def with_builds(points: DataFrame, builds: int, seed: int) -> DataFrame:
     fine_centres = np.array(fine.clusterCenters())
     sizes = np.array(fine.summary.clusterSizes[: len(fine_centres)])
     centres = _merge_clusters(fine_centres[sizes > 0], sizes[sizes > 0], builds, seed)
-    distances = F.array(*(_distance("shares", F.lit(centre)) for centre in centres.tolist()))
+    distances = F.array(*(_distance_to(f"centres[{n}]") for n in range(len(centres))))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return points.withColumn("build", nearest.cast("int"))
+    with_centres = points.withColumn("centres", F.lit(centres.tolist()))
+    return with_centres.withColumn("build", nearest.cast("int")).drop("centres")
 
 
 def build_centres(clustered: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def build_centres(clustered: DataFrame) -> DataFrame:
 def distances_to_centres(clustered: DataFrame, centres: DataFrame) -> DataFrame:
     """Each character's build and its Euclidean distance from that build's centre."""
     return clustered.join(centres, "build").select(
-        "account_id", "slot", "build", _distance("shares", F.col("centre")).alias("distance")
+        "account_id", "slot", "build", _distance_to("centre").alias("distance")
     )
 
 
@@ -139,9 +140,10 @@ def _vectorized(armed: DataFrame) -> DataFrame:
     return armed.withColumn("features", array_to_vector(F.col("features")))
 
 
-def _distance(shares: str, centre: Column) -> Column:
-    gaps = [F.col(shares)[n] - centre[n] for n in range(len(ATTRIBUTES))]
-    return F.sqrt(sum(gap * gap for gap in gaps))
+def _distance_to(centre: str) -> Column:
+    """The Euclidean distance from ``shares`` to an array, written out to stay in generated code."""
+    squares = (f"pow(shares[{n}] - {centre}[{n}], 2)" for n in range(len(ATTRIBUTES)))
+    return F.sqrt(F.expr(" + ".join(squares)))
 
 
 def _merge_clusters(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:

@@ -15,6 +15,10 @@ from questmill.functions.binary import uint_le
 from questmill.functions.times import age_in_units
 from questmill.operators.common.keyed import last_per_key
 
+# What tells one save from another.
+SAVE_KEY = ["account_id", "upload_id", "version"]
+SAVE_KEY_SCHEMA = "account_id string, upload_id bigint, version bigint"
+
 # The fields of a slot, with the nested column of an upload that each comes from.
 SLOT_FIELDS = {
     "name": "profiles.name",
@@ -58,7 +62,8 @@ def recency() -> Column:
 
 def readable_saves(uploads: DataFrame) -> DataFrame:
     """The readable uploads as saves, with their number of ``slots``. Copies stay."""
-    return uploads.where(is_readable()).select(
+    readable = uploads.where(is_readable()).withColumn("slots", slots_present())
+    return readable.selectExpr(
         "upload_id",
         "account_id",
         "version",
@@ -66,8 +71,8 @@ def readable_saves(uploads: DataFrame) -> DataFrame:
         "file_size",
         "format_version",
         "selected_slot",
-        slots_present().alias("slots"),
-        *(F.col(source).alias(field) for field, source in SLOT_FIELDS.items()),
+        "slots",
+        *(f"{source} AS {field}" for field, source in SLOT_FIELDS.items()),
     )
 
 
@@ -78,8 +83,7 @@ def distinct_saves(uploads: DataFrame) -> DataFrame:
 
 def newest(saves: DataFrame) -> DataFrame:
     """Each account's most recent save."""
-    ranked = saves.withColumn("_recency", recency())
-    return last_per_key(ranked, ["account_id"], ["_recency"]).drop("_recency")
+    return last_per_key(saves, ["account_id"], [recency()])
 
 
 def latest_saves(uploads: DataFrame) -> DataFrame:
@@ -172,5 +176,6 @@ def _shown_slot() -> Column:
 
 
 def _at_slot(saves: DataFrame) -> DataFrame:
-    fields = [name for name in saves.columns if name in SLOT_FIELDS]
-    return saves.withColumns({field: F.get(field, F.col("slot")) for field in fields})
+    """Replace each array of a slot field by its element at ``slot``."""
+    columns = [f"get({c}, slot) AS {c}" if c in SLOT_FIELDS else c for c in saves.columns]
+    return saves.selectExpr(*columns)

@@ -17,6 +17,8 @@ from questmill.sources.tables import Tables
 class DerivedTables(Tables):
     """The input tables plus the labels, sheets and catalogs that follow from them."""
 
+    label_rules: matching.LabelRules = matching.LabelRules()
+
     def labelled_bosses(self) -> DataFrame:
         """The boss rows with their hand-written labels."""
         return name_lists.labelled_bosses(self.entity_rows, self.name_lists)
@@ -24,7 +26,8 @@ class DerivedTables(Tables):
     def name_candidates(self) -> DataFrame:
         """The ranked names that each distinct boss label may stand for."""
         aliases = name_lists.aliases(self.name_lists, matching.PLACE, matching.CHARACTER)
-        return matching.candidates(matching.distinct_labels(self.labelled_bosses()), aliases)
+        labels = matching.distinct_labels(self.labelled_bosses())
+        return matching.candidates(labels, aliases, self.label_rules)
 
     def name_matches(self) -> DataFrame:
         """The message id that each distinct boss label resolves to."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from questmill.functions.times import utc_date
 from questmill.operators.common.audits import disagreements
 from questmill.operators.players import history, saves
+from questmill.operators.players.saves import SAVE_KEY, SAVE_KEY_SCHEMA
 from questmill.plans.served_catalogs import served_catalogs
 from questmill.runtime.actions import collect_metadata
 from questmill.runtime.scratch import checkpoint, materialize
@@ -13,10 +14,8 @@ from questmill.sources.keyed_table import KeyedTable
 from questmill.sources.outputs import OutputFolder
 from questmill.sources.tables import Tables
 
-_SAVE_KEY = ["account_id", "upload_id", "version"]
 _CHARACTER_FIELDS = ["name", "level", "seconds_played", "deaths"]
 
-ACCOUNTS = "account_id string, upload_id bigint, version bigint"
 CHARACTERS = """
     account_id string, slot int, upload_id bigint, version bigint, name string, level bigint,
     seconds_played bigint, deaths bigint
@@ -31,10 +30,9 @@ def flatten_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the slots whose profile and detail disagree on the currency ever earned."""
     slots = saves.all_slots(saves.readable_saves(Tables(spark, data_dir).saves))
-    totals = slots.select(
-        "upload_id", "slot", "account_id", "version", "profile_total", "detail_total"
-    )
-    return disagreements(totals, "profile_total", "detail_total").distinct()
+    totals = ("profile_total", "detail_total")
+    compared = slots.select("upload_id", "slot", "account_id", "version", *totals)
+    return disagreements(compared, *totals).distinct()
 
 
 def progress_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +71,10 @@ def merge_current_characters(
     A restart skips the months that are merged, unless further uploads have arrived in them.
     """
     output = OutputFolder.for_job(spark, out_dir, "merge_current_characters")
-    accounts = KeyedTable(output, ["account_id"], ACCOUNTS, {"characters": CHARACTERS})
+    accounts = KeyedTable(output, ["account_id"], SAVE_KEY_SCHEMA, {"characters": CHARACTERS})
     month = F.date_format(utc_date("received_at"), "yyyy-MM").alias("month")
     uploads = saves.readable_saves(Tables(spark, data_dir).saves).select(
-        *_SAVE_KEY, "slots", *_CHARACTER_FIELDS, month
+        *SAVE_KEY, "slots", *_CHARACTER_FIELDS, month
     )
     sizes = collect_metadata(uploads.groupBy("month").count(), "months")
     labels = {name: f"{name}.{size}" for name, size in sorted(sizes)}
@@ -86,6 +84,6 @@ def merge_current_characters(
     for name in pending:
         batch = saves.newest(by_month.where(F.col("month") == name))
         winners = checkpoint(saves.newer_than(batch, accounts.read()))
-        characters = saves.characters(winners).select(*_SAVE_KEY, "slot", *_CHARACTER_FIELDS)
-        accounts.upsert(labels[name], winners.select(*_SAVE_KEY), characters=characters)
+        characters = saves.characters(winners).select(*SAVE_KEY, "slot", *_CHARACTER_FIELDS)
+        accounts.upsert(labels[name], winners.select(*SAVE_KEY), characters=characters)
     return accounts.read_detail("characters")

@@ -9,8 +9,9 @@ Readers go by the markers, so several tables appear together or not at all. Noth
 overwritten, which also suits object stores. One job at a time may write to an output folder.
 """
 
+import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
@@ -22,10 +23,15 @@ from questmill.runtime.actions import run_together
 from questmill.runtime.filesystem import FileSystem
 from questmill.runtime.scratch import fresh_folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class Commit:
-    """One all-or-nothing write. ``label`` says which piece of work it finished."""
+    """One all-or-nothing write. ``label`` says which piece of work it finished.
+
+    ``attempt`` is random, so the folders in ``handed_out`` belong to this write alone.
+    """
 
     root: str
     number: int
@@ -83,6 +89,8 @@ class OutputFolder:
             raise
         self._files.touch(f"{self.root}/_commits/{commit.name}")
         self.commits.append(commit)
+        for folder in sorted(commit.handed_out):
+            logger.info("published %s", folder)
 
     def publish(self, label: str = "run", **tables: DataFrame) -> Commit:
         """Write Parquet tables side by side and commit them together."""
@@ -93,9 +101,8 @@ class OutputFolder:
 
     def read(self, table: str, schema: str, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The Parquet rows that the given commits, by default all, wrote to a table."""
-        folders = [
-            commit.folder(table) for commit in (self.commits if commits is None else commits)
-        ]
+        commits = self.commits if commits is None else commits
+        folders = [commit.folder(table) for commit in commits]
         if not folders:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
@@ -105,7 +112,7 @@ class OutputFolder:
         return self.read(table, schema, self.commits[-1:])
 
 
-def parquet_write(rows: DataFrame, folder: str):
+def parquet_write(rows: DataFrame, folder: str) -> Callable[[], None]:
     """An action that writes rows to a new Parquet folder."""
     return lambda: rows.write.parquet(folder)
 

@@ -3,7 +3,7 @@
 import math
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,15 +65,9 @@ class StreamJob(ABC):
 
         The table is split once into waves of consecutive arrivals, by default as many as its size
         calls for. Each wave lands and is caught up with before the next. A replay that was stopped
-        goes on with the waves that are left.
+        goes on with the waves that are left; it does not look at the table again.
         """
-        staging = self.output.child("replay")
-        if not staging.commits:
-            with staging.commit() as commit:
-                self._with_wave(table, waves).write.partitionBy("wave").parquet(
-                    commit.folder("waves")
-                )
-        staged, landing = staging.commits[0].folder("waves"), f"{staging.root}/landing"
+        staged, landing = self._stage(table, waves), f"{self.output.root}/replay/landing"
         files = FileSystem(self.spark, landing)
         files.make_folder(landing)
         waiting = [name for name in files.list_names(staged) if name.startswith("wave=")]
@@ -88,11 +82,20 @@ class StreamJob(ABC):
         with scratch_scope(self.spark):
             self.apply(batch, f"batch-{number}")
 
-    def _with_wave(self, table: DataFrame, waves: int | None) -> DataFrame:
+    def _stage(self, table: DataFrame, waves: int | None) -> str:
+        """The folder that holds the table with one subfolder per wave, written on first use."""
+        staging = self.output.child("replay")
+        if not staging.commits:
+            writer = table.withColumn("wave", self._wave(table, waves)).write.partitionBy("wave")
+            with staging.commit() as commit:
+                writer.parquet(commit.folder("waves"))
+        return staging.commits[0].folder("waves")
+
+    def _wave(self, table: DataFrame, waves: int | None) -> Column:
+        """A name for each row's wave that sorts in order of arrival."""
         arrival = self.arrival_column
-        first, last, rows = (
-            table.agg(F.min(arrival), F.max(arrival), F.count("*")).fillna(0).first()
-        )
+        extent = table.agg(F.min(arrival), F.max(arrival), F.count("*"))
+        first, last, rows = extent.fillna(0).first()
         count = F.lit(waves or max(MIN_WAVES, math.ceil(rows / ROWS_PER_WAVE)))
-        wave = F.least(F.width_bucket(arrival, F.lit(first), F.lit(last), count), count)
-        return table.withColumn("wave", F.format_string("%06d", wave))
+        number = F.least(F.width_bucket(arrival, F.lit(first), F.lit(last), count), count)
+        return F.format_string("%06d", number)

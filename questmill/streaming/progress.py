@@ -7,7 +7,13 @@ from questmill.operators.common.bitmaps import set_bits
 from questmill.operators.gamedata.messages import DISPLAY_LANGUAGE
 from questmill.operators.players import dashboard
 from questmill.operators.players.history import accepted_saves, slot_steps
-from questmill.operators.players.saves import newer_than, newest, readable_saves
+from questmill.operators.players.saves import (
+    SAVE_KEY,
+    SAVE_KEY_SCHEMA,
+    newer_than,
+    newest,
+    readable_saves,
+)
 from questmill.plans.served_catalogs import served_catalogs
 from questmill.runtime.actions import run_together
 from questmill.runtime.scratch import materialize
@@ -16,9 +22,6 @@ from questmill.sources.outputs import empty_table, schema_of
 from questmill.sources.tables import SAVES, Tables
 from questmill.streaming.uploads import UploadJob
 
-_SAVE_KEY = ["account_id", "upload_id", "version"]
-_ACCOUNTS = "account_id string, upload_id bigint, version bigint"
-
 UNLOCKS = "upload_id bigint, slot int, kind string, id bigint, account_id string, version bigint"
 
 
@@ -38,14 +41,14 @@ class DashboardRefresh(UploadJob):
         self._flags, self._items = flags, items
         blank_views = self._views(readable_saves(empty_table(spark, SAVES)))
         schemas = {name: schema_of(view) for name, view in blank_views.items()}
-        self.accounts = KeyedTable(self.output, ["account_id"], _ACCOUNTS, schemas)
+        self.accounts = KeyedTable(self.output, ["account_id"], SAVE_KEY_SCHEMA, schemas)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return readable_saves(stream)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         changed = materialize(newer_than(newest(batch), self.accounts.read(only=batch)))
-        self.accounts.upsert(label, changed.select(*_SAVE_KEY), **self._views(changed))
+        self.accounts.upsert(label, changed.select(*SAVE_KEY), **self._views(changed))
 
     def result(self) -> DataFrame:
         """One row per account that sums up its stored views."""
@@ -85,14 +88,14 @@ class NewUnlocks(UploadJob):
         super().__init__(spark, out_dir)
         self._flags = flags
         self._events = self.output.child("events")
-        schema = f"{_ACCOUNTS}, slots int, event_flags array<binary>"
+        schema = f"{SAVE_KEY_SCHEMA}, slots int, event_flags array<binary>"
         self._bitmaps = KeyedTable(self.output, ["account_id"], schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return readable_saves(stream).select(*_SAVE_KEY, "slots", "event_flags")
+        return readable_saves(stream).select(*SAVE_KEY, "slots", "event_flags")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        arrivals = materialize(batch.select(*_SAVE_KEY))
+        arrivals = materialize(batch.select(*SAVE_KEY))
         stored = materialize(self._bitmaps.read(only=arrivals))
         # Events come first: they can only be computed while the earlier bitmaps are still current.
         if not self._events.has(label):
@@ -105,8 +108,8 @@ class NewUnlocks(UploadJob):
 
     def _unlocks(self, links: DataFrame, saves: DataFrame) -> DataFrame:
         steps = slot_steps(links, saves, ["event_flags"]).dropna()
-        gained = set_bits(steps, [*_SAVE_KEY, "slot"], "event_flags", unless="previous_event_flags")
-        return gained.join(self._flags, "bit").select(*_SAVE_KEY, "slot", "kind", "id")
+        gained = set_bits(steps, [*SAVE_KEY, "slot"], "event_flags", unless="previous_event_flags")
+        return gained.join(self._flags, "bit").select(*SAVE_KEY, "slot", "kind", "id")
 
 
 def stream_refresh_dashboard(
