@@ -1,9 +1,9 @@
 """Jobs over the staged files and the containers nested in them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questmill.functions.paths import base_name, work_unit
+from questmill.functions.paths import base_name, folder_of, work_unit
 from questmill.operators.archives import containers, files, lineage, packs, settings_archives
 from questmill.operators.archives.containers import Unpacker
 from questmill.operators.common.joins import still_to_do
@@ -57,12 +57,13 @@ def trace_containers(
 ) -> DataFrame:
     """Record which container every nested file comes from, without storing any of them.
 
-    Lineage is written per unit of work, so that a restart skips the finished folders, and is then
-    consolidated into one table. Damaged containers are reported and list no contents.
+    Lineage is written per top-level folder, or per subfolder of the large ones, so that a restart
+    skips what is finished. It is then consolidated into one table. Damaged containers are reported
+    and list no contents.
     """
-    staged = Tables(spark, data_dir).stage_files.withColumn("work_unit", work_unit("path"))
+    staged = Tables(spark, data_dir).stage_files.withColumn("folder", _traced_with("path"))
     output = OutputFolder.for_job(spark, out_dir, "trace_containers")
-    log = WorkLog(output.child("folders"), "work_unit")
+    log = WorkLog(output.child("folders"), "folder")
     for share in log.pending_shares(staged, folders_per_share):
         _trace_share(log.rows_of(share, staged), share, log)
     output.publish(lineage=log.output.read("lineage", lineage.EDGES))
@@ -153,9 +154,14 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.lineage_edges(_nodes(Tables(spark, data_dir).stage_files))
 
 
+def _traced_with(path: str) -> Column:
+    """The folder that a file is traced with. Loose files share one, to keep partitions few."""
+    return work_unit(folder_of(path))
+
+
 def _trace_share(staged: DataFrame, share: DataFrame, log: WorkLog) -> None:
     nodes = _nodes(staged)
-    edges = lineage.lineage_edges(nodes).withColumn("work_unit", work_unit("origin"))
+    edges = lineage.lineage_edges(nodes).withColumn("folder", _traced_with("origin"))
     per_unit = log.by_unit(edges, "dst_path").write.partitionBy(UNIT_FOLDER)
     with log.finish(share) as commit:
         run_together(
