@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questmill.functions.binary import data_uri
@@ -47,13 +47,13 @@ def active_accounts(requests: DataFrame) -> DataFrame:
         .agg(F.hll_sketch_agg(F.xxhash64("account_id"), _SKETCH_PRECISION).alias("sketch"))
     )
     weeks_ending = F.explode(F.sequence("day", F.date_add("day", 6))).alias("request_date")
-    same_day = F.when(F.col("day") == F.col("request_date"), F.hll_sketch_estimate("sketch"))
+    same_day = F.when(F.col("day") == F.col("request_date"), _estimate(F.col("sketch")))
     return (
         daily.select("*", weeks_ending)
         .groupBy("request_date")
         .agg(
             F.max(same_day).alias("daily_accounts"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("weekly_accounts"),
+            _estimate(F.hll_union_agg("sketch")).alias("weekly_accounts"),
         )
         .where(F.col("daily_accounts").isNotNull())
     )
@@ -83,3 +83,8 @@ def hot_icons(requests: DataFrame, min_share: float) -> DataFrame:
         .where(F.col("count") >= cut * F.col("total"))
         .select(F.col("item").alias("icon_id"), F.col("count").alias("requests"))
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    """A sketch's estimate. Until it has been merged, that depends on the order of its input."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -14,7 +14,7 @@ from questmill.operators.players.saves import (
     newest,
     readable_saves,
 )
-from questmill.plans.served_catalogs import served_catalogs
+from questmill.plans.served_catalogs import ServedCatalogs, served_catalogs
 from questmill.runtime.actions import run_together
 from questmill.runtime.scratch import materialize
 from questmill.sources.keyed_table import KeyedTable
@@ -35,10 +35,12 @@ class DashboardRefresh(UploadJob):
     name = "stream_refresh_dashboard"
 
     def __init__(
-        self, spark: SparkSession, out_dir: str | None, flags: DataFrame, items: DataFrame
+        self, spark: SparkSession, out_dir: str | None, catalogs: ServedCatalogs, lang: str
     ):
         super().__init__(spark, out_dir)
-        self._flags, self._items = flags, items
+        self._flags, self._items = run_together(
+            spark, lambda: catalogs.named_flag_entries(lang), lambda: catalogs.item_entries(lang)
+        )
         blank_views = self._views(readable_saves(empty_table(spark, SAVES)))
         schemas = {name: schema_of(view) for name, view in blank_views.items()}
         self.accounts = KeyedTable(self.output, ["account_id"], SAVE_KEY_SCHEMA, schemas)
@@ -84,9 +86,9 @@ class NewUnlocks(UploadJob):
 
     name = "stream_new_unlocks"
 
-    def __init__(self, spark: SparkSession, out_dir: str | None, flags: DataFrame):
+    def __init__(self, spark: SparkSession, out_dir: str | None, catalogs: ServedCatalogs):
         super().__init__(spark, out_dir)
-        self._flags = flags
+        self._flags = catalogs.flag_entries()
         self._events = self.output.child("events")
         schema = f"{SAVE_KEY_SCHEMA}, slots int, event_flags array<binary>"
         self._bitmaps = KeyedTable(self.output, ["account_id"], schema)
@@ -121,11 +123,7 @@ def stream_refresh_dashboard(
     lang: str = DISPLAY_LANGUAGE,
 ) -> DataFrame:
     """Stream the uploads into stored dashboard views, refreshed whenever a save changes."""
-    catalogs = served_catalogs(spark, data_dir, catalog_dir)
-    flags, items = run_together(
-        spark, lambda: catalogs.named_flag_entries(lang), lambda: catalogs.item_entries(lang)
-    )
-    job = DashboardRefresh(spark, out_dir, flags, items)
+    job = DashboardRefresh(spark, out_dir, served_catalogs(spark, data_dir, catalog_dir), lang)
     return job.replay(Tables(spark, data_dir).saves, waves)
 
 
@@ -137,5 +135,5 @@ def stream_new_unlocks(
     catalog_dir: str | None = None,
 ) -> DataFrame:
     """Stream the uploads into events for every boss newly defeated and waypoint newly unlocked."""
-    flags = served_catalogs(spark, data_dir, catalog_dir).flag_entries()
-    return NewUnlocks(spark, out_dir, flags).replay(Tables(spark, data_dir).saves, waves)
+    job = NewUnlocks(spark, out_dir, served_catalogs(spark, data_dir, catalog_dir))
+    return job.replay(Tables(spark, data_dir).saves, waves)
