@@ -23,9 +23,12 @@ def pack_members(memberships: DataFrame, set_id: str, member: str) -> DataFrame:
     return memberships.groupBy(set_id, word_no).agg(F.bit_or(bit).alias("word"))
 
 
-def set_sizes(words: DataFrame, set_id: str) -> DataFrame:
-    """The ``set_size`` of each packed set."""
-    return words.groupBy(set_id).agg(F.sum(F.bit_count("word")).alias("set_size"))
+def describe_sets(words: DataFrame, set_id: str) -> DataFrame:
+    """Each packed set's ``set_size``, and a 128-bit ``fingerprint`` that equal sets share."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "word_no", "word")) for half in range(2)]
+    return words.groupBy(set_id).agg(
+        F.sum(F.bit_count("word")).alias("set_size"), F.array(*halves).alias("fingerprint")
+    )
 
 
 def similar_sets(

@@ -8,9 +8,9 @@ after it. The events that pass are those reached over these links from the start
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import descending, floor_div
+from questmill.functions.basics import descending
 from questmill.operators.common.iteration import reachable
-from questmill.operators.common.ordering import SLICE, range_slices, with_max_before
+from questmill.operators.common.ordering import range_slices, with_max_before
 from questmill.runtime.scratch import checkpoint
 
 
@@ -49,10 +49,11 @@ def _successors(contenders: DataFrame, hold: int) -> DataFrame:
     marked = contenders.withColumn("is_marker", F.explode(F.lit([False, True])))
     is_marker = F.col("is_marker")
     backward = descending(F.col("time") + F.when(is_marker, hold).otherwise(0))
-    sliced = marked.withColumns({"backward": backward, SLICE: floor_div(backward, hold)})
+    order = ["backward", "is_marker"]
+    sliced = range_slices(marked.withColumn("backward", backward), ["key", *order])
     contender = F.when(~is_marker, F.struct("backward", "arrival", "starts_burst"))
     return (
-        with_max_before(sliced, ["key"], ["backward", "is_marker"], contender, "next")
+        with_max_before(sliced, ["key"], order, contender, "next")
         .where(is_marker & ~F.col("next.starts_burst"))
         .select("arrival", F.col("next.arrival").alias("successor"))
     )

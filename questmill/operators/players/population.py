@@ -8,9 +8,10 @@ from questmill.functions.binary import byte_length
 from questmill.functions.characters import is_empty_hand, level_band, split_weapon
 from questmill.functions.flags import FLAGS_PER_BLOCK
 from questmill.operators.common.bitmaps import set_bits
+from questmill.operators.common.joins import lookup
 from questmill.operators.common.keyed import first_per_key
 from questmill.operators.common.ordering import with_sum_before
-from questmill.operators.common.set_similarity import pack_members, set_sizes, similar_sets
+from questmill.operators.common.set_similarity import describe_sets, pack_members, similar_sets
 from questmill.operators.gamedata.entities import of_kind
 from questmill.operators.players.dashboard import set_entries
 from questmill.runtime.scratch import materialize
@@ -91,26 +92,33 @@ def flag_owners(
     min_characters: int,
     min_similarity: float,
 ) -> DataFrame:
-    """For each unexplained flag the boss flag that is set by most nearly the same characters."""
+    """For each unexplained flag the boss flag that is set by most nearly the same characters.
+
+    Flags with the very same characters are compared only once. A few edited saves with every flag
+    set would otherwise pair millions of flags with every boss.
+    """
     # Stored, because the numbers must stay the same if a task is run again.
     number = F.monotonically_increasing_id().alias("number")
     numbered = materialize(characters.select(number, "event_flags"))
     memberships = set_bits(numbered, ["number"], "event_flags")
     words = materialize(pack_members(memberships, "bit", "number"))
-    flags = materialize(_with_flag_ids(set_sizes(words, "bit"), blocks))
+    flags = materialize(_with_flag_ids(describe_sets(words, "bit"), blocks))
 
     common = flags.where(F.col("set_size") >= min_characters)
     unexplained = common.join(_flags_of(entities), "flag_id", "left_anti")
     of_bosses = flags.join(_flags_of(of_kind(entities, "boss")), "flag_id", "left_semi")
+
+    def distinct_sets(some_flags: DataFrame) -> DataFrame:
+        return words.join(first_per_key(some_flags, ["fingerprint"], ["flag_id"]), "bit")
+
+    boss_sets = distinct_sets(of_bosses).withColumnRenamed("flag_id", "boss_flag_id")
     similar = similar_sets(
-        words.join(unexplained, "bit"),
-        "flag_id",
-        words.join(of_bosses.withColumnRenamed("flag_id", "boss_flag_id"), "bit"),
-        "boss_flag_id",
-        min_similarity,
+        distinct_sets(unexplained), "fingerprint", boss_sets, "boss_flag_id", min_similarity
+    )
+    best = first_per_key(similar, ["fingerprint"], [-F.col("similarity"), "boss_flag_id"])
+    return lookup(unexplained, best, "fingerprint", "inner").select(
+        "flag_id", "boss_flag_id", F.col("shared").alias("both_set"), "similarity"
     )
-    best = first_per_key(similar, ["flag_id"], [-F.col("similarity"), "boss_flag_id"])
-    return best.withColumnRenamed("shared", "both_set")
 
 
 def _flags_of(entities: DataFrame) -> DataFrame:

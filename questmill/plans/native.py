@@ -28,20 +28,8 @@ def unpack_native_formats(
     Returns each file's path, size and hash, and the number of ``messages`` in it.
     """
     index = materialize(read_pack_indexes(index_chunks, formats.index))
-    entries = materialize(
-        packs.with_payloads(packs.resolve_paths(index, path_dictionary), pack_chunks)
-    )
-    packed = entries.select(
-        "pack",
-        F.array("entry_no").alias("positions"),
-        F.coalesce(
-            "target", F.concat_ws("/", F.lit("_unknown"), "path_hash", F.lit("entry"))
-        ).alias("path"),
-        packs.unpadded_payload().alias("content"),
-    )
-    unreadable = packed.where(F.col("content").isNull()).withColumn(
-        "error", F.lit("pack: cut short")
-    )
+    packed = materialize(_packed_files(packs.resolve_paths(index, path_dictionary), pack_chunks))
+    unreadable = packed.where("content IS NULL").withColumn("error", F.lit("pack: cut short"))
     unpacked = native.unpack_files(packed.where(F.col("content").isNotNull()), formats)
     files = last_per_key(unpacked.where(F.col("error").isNull()), ["path"], ["pack", "positions"])
 
@@ -73,3 +61,14 @@ def parse_save_files(
     output = OutputFolder.for_job(files.sparkSession, out_dir, "parse_save_files")
     output.publish(snapshots=snapshots, quarantine=quarantine)
     return output.read_latest("snapshots", schema_of(snapshots))
+
+
+def _packed_files(entries: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Each entry as a file; its ``content`` is null if the pack lacks any of it."""
+    stand_in = F.concat_ws("/", F.lit("_unknown"), "path_hash", F.lit("entry"))
+    return packs.with_payloads(entries, chunks).select(
+        "pack",
+        F.array("entry_no").alias("positions"),
+        F.coalesce("target", stand_in).alias("path"),
+        packs.unpadded_payload().alias("content"),
+    )

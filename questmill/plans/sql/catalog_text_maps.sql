@@ -6,7 +6,8 @@ FROM (
     UNION ALL
     SELECT kind, 'name', id, [name_zhocn, name_jpnjp, name_engus] FROM item_entries
     UNION ALL
-    SELECT kind, 'map_name', place_id, arg_max([mapname_zhocn, mapname_jpnjp, mapname_engus], row_no)
+    SELECT kind, 'map_name', place_id,
+           arg_max([mapname_zhocn, mapname_jpnjp, mapname_engus], row_no)
     FROM flag_data_rows
     WHERE place_id IS NOT NULL
     GROUP BY kind, place_id

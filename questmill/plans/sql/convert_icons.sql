@@ -5,8 +5,10 @@ WITH icons AS (
     WHERE kind IN ('weapon', 'goods') AND icon_id IS NOT NULL
 ), measured AS (
     SELECT icon_id, target, content, target IN (SELECT path FROM stage_files) AS is_kept,
-           ('0x0' || regexp_replace(hex(content[13:16]), '(..)(..)(..)(..)', '\4\3\2\1'))::BIGINT AS h,
-           ('0x0' || regexp_replace(hex(content[17:20]), '(..)(..)(..)(..)', '\4\3\2\1'))::BIGINT AS w
+           ('0x0' || regexp_replace(
+               hex(content[13:16]), '(..)(..)(..)(..)', '\4\3\2\1'))::BIGINT AS h,
+           ('0x0' || regexp_replace(
+               hex(content[17:20]), '(..)(..)(..)(..)', '\4\3\2\1'))::BIGINT AS w
     FROM icons LEFT JOIN stage_files ON path = source
 )
 SELECT icon_id,

@@ -1,6 +1,7 @@
 -- uses: character_flags, uncatalogued_flags
 WITH boss_flags AS (
-    SELECT account_id, slot, flag_id AS boss_flag_id, count(*) OVER (PARTITION BY flag_id) AS victors
+    SELECT account_id, slot, flag_id AS boss_flag_id,
+           count(*) OVER (PARTITION BY flag_id) AS victors
     FROM character_flags
     WHERE flag_id IN (SELECT eventflag_id FROM entity_rows WHERE kind = 'boss')
 )

@@ -1,9 +1,11 @@
 -- uses: latest_slots, item_entries
 WITH held AS (
-    SELECT account_id, slot, holder, unnest(range(len(items)))::INT AS position, unnest(items) AS item
+    SELECT account_id, slot, holder, unnest(range(len(items)))::INT AS position,
+           unnest(items) AS item
     FROM (
         SELECT *, unnest(['lefthand', 'righthand', 'arrows', 'bolts', 'spells']) AS holder,
-               unnest([detail.lefthand, detail.righthand, detail.arrows, detail.bolts, detail.spells])
+               unnest([detail.lefthand, detail.righthand, detail.arrows, detail.bolts,
+                       detail.spells])
                    AS items
         FROM latest_slots
         WHERE is_shown

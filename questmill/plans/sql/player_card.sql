@@ -1,7 +1,9 @@
 -- uses: latest_slots, set_entries
-SELECT account_id, version, slot, profile.name, profile.name || '#' || right(account_id, 4) AS handle,
+SELECT account_id, version, slot, profile.name,
+       profile.name || '#' || right(account_id, 4) AS handle,
        profile.level, (profile.seconds_played * 20 + 3600) // 7200 / 10 AS hours,
-       detail.runes, detail.deaths, coalesce(bosses, 0) AS bosses, coalesce(waypoints, 0) AS waypoints,
+       detail.runes, detail.deaths, coalesce(bosses, 0) AS bosses,
+       coalesce(waypoints, 0) AS waypoints,
        detail.attrs[1] AS vigor, detail.attrs[2] AS mind, detail.attrs[3] AS endurance,
        detail.attrs[4] AS strength, detail.attrs[5] AS dexterity, detail.attrs[6] AS intelligence,
        detail.attrs[7] AS faith, detail.attrs[8] AS arcane,

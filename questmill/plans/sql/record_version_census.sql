@@ -1,6 +1,7 @@
 -- uses: resolve_definitions, versioned_fields
 WITH layouts AS (
-    SELECT param, version, coalesce(string_agg(field_name, ',' ORDER BY field_no), '') AS field_names,
+    SELECT param, version,
+           coalesce(string_agg(field_name, ',' ORDER BY field_no), '') AS field_names,
            coalesce(sum(width), 0)::BIGINT AS record_width
     FROM resolve_definitions
     JOIN (SELECT DISTINCT def_name, unnest([0, first_version, removed_version]) AS version

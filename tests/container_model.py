@@ -41,9 +41,8 @@ def contents(data: bytes) -> list[tuple[str | None, bytes]] | None:
 
 
 def _hash(*parts: str | None) -> str:
-    return hashlib.sha256(
-        "::".join(part for part in parts if part is not None).encode()
-    ).hexdigest()
+    joined = "::".join(part for part in parts if part is not None)
+    return hashlib.sha256(joined.encode()).hexdigest()
 
 
 @dataclass

@@ -185,7 +185,7 @@ def test_no_similar_pair_of_sets_is_missed(spark, threshold):
         rows = [(n, member) for n, members in enumerate(sets) for member in members]
         memberships = spark.createDataFrame(rows, f"{name} int, member bigint")
         words = set_similarity.pack_members(memberships, name, "member")
-        return words.join(set_similarity.set_sizes(words, name), name)
+        return words.join(set_similarity.describe_sets(words, name), name)
 
     expected = [
         (i, j, len(a & b), len(a & b) / len(a | b))

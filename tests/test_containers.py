@@ -186,9 +186,8 @@ def test_another_format_can_be_plugged_in(spark):
 
 @pytest.mark.parametrize("pack", [zip_of, tar_of])
 def test_no_cut_or_garbled_byte_makes_a_task_fail(pack):
-    whole = pack(
-        ("a/", b""), ("é", b"x" * 600), ("b.gz", gzip.compress(zlib.compress(b"y")))
-    )[:4096]
+    nested = gzip.compress(zlib.compress(b"y"))
+    whole = pack(("a/", b""), ("é", b"x" * 600), ("b.gz", nested))[:4096]
     for at in range(len(whole)):
         garbled = [whole[:at] + bytes([byte]) + whole[at + 1 :] for byte in (0, 12, 14, 55, 255)]
         for data in (whole[:at], *garbled):

@@ -116,6 +116,20 @@ def test_only_a_type_seen_in_training_is_predicted(spark, make_tables, accounts,
     assert_rows(result, [("10", 0, 3, predicted)])
 
 
+def test_saves_with_every_flag_set_do_not_pair_all_flags_with_all_bosses(spark, make_tables):
+    data_dir = make_tables(
+        saves=[upload(str(n), event_flags=b"\xff" * 25_000) for n in range(10)],
+        flag_blocks=[{"block": n, "block_slot": n} for n in range(200)],
+        entity_rows=[
+            {"row_no": n, "kind": "boss", "id": n, "eventflag_id": n} for n in range(7, 100_007)
+        ],
+    )
+    owners = insights.infer_flag_owners(spark, data_dir)
+    assert_rows(
+        owners.groupBy("boss_flag_id", "both_set", "similarity").count(), [(7, 10, 1.0, 100_000)]
+    )
+
+
 def test_no_curve_is_fitted_through_a_single_play_time(spark, make_tables):
     uploads = [upload(str(n), level=n, seconds_played=7) for n in (1, 2, 50)]
     result = insights.level_outliers(spark, make_tables(saves=uploads))
