@@ -36,7 +36,7 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "left"
 ) -> DataFrame:
-    """Join rows, whose keys may be hot, to a table that was just aggregated by those keys.
+    """Join rows, whose keys may be hot, to a table with few rows per key, such as an aggregate.
 
     Spark only splits a skewed join if both sides come straight from a shuffle and nothing after
     it relies on its partitioning. An aggregate on the join keys, before or after, would be fused

@@ -106,7 +106,7 @@ def with_text_ids(bosses: DataFrame, matches: DataFrame) -> DataFrame:
         resolved = matches.where(F.col("kind") == kind).select(
             F.col("label").alias(f"{kind}_label"), F.col("text_id").alias(text_id)
         )
-        bosses = bosses.join(resolved, f"{kind}_label", "left")
+        bosses = lookup(bosses, resolved, f"{kind}_label")
     return bosses
 
 

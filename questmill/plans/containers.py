@@ -1,4 +1,7 @@
-"""Jobs over the staged files and the containers nested in them."""
+"""Jobs over the staged files and the containers nested in them.
+
+Those that take an ``unpacked_dir`` also cover the files that ``unpack_archives`` stored there.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +56,7 @@ def trace_containers(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    unpacked_dir: str | None = None,
     folders_per_share: int = UNITS_PER_SHARE,
 ) -> DataFrame:
     """Record which container every nested file comes from, without storing any of them.
@@ -61,7 +65,9 @@ def trace_containers(
     skips what is finished. It is then consolidated into one table. Damaged containers are reported
     and list no contents.
     """
-    staged = Tables(spark, data_dir).stage_files.withColumn("folder", _traced_with("path"))
+    staged = _working_files(spark, data_dir, unpacked_dir).withColumn(
+        "folder", _traced_with("path")
+    )
     output = OutputFolder.for_job(spark, out_dir, "trace_containers")
     log = WorkLog(output.child("folders"), "folder")
     for share in log.pending_shares(staged, folders_per_share):
@@ -70,13 +76,15 @@ def trace_containers(
     return output.read_latest("lineage", lineage.EDGES)
 
 
-def extract_containers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def extract_containers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, unpacked_dir: str | None = None
+) -> DataFrame:
     """Unpack all nested containers and store each leaf under its target path.
 
     Where leaves share a path the last one wins. Only leaves that differ from the stored ones are
     written, so a rerun leaves the store as it is. Damaged containers are reported.
     """
-    nodes = _nodes(Tables(spark, data_dir).stage_files, keep_content=True)
+    nodes = _nodes(_working_files(spark, data_dir, unpacked_dir), keep_content=True)
     output = OutputFolder.for_job(spark, out_dir, "extract_containers")
     store = KeyedTable(output.child("store"), ["path"], LEAVES)
     changed = still_to_do(
@@ -146,6 +154,11 @@ def scan_file_tree(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+def _working_files(spark: SparkSession, data_dir: str, unpacked_dir: str | None) -> DataFrame:
+    unpacked = OutputFolder.for_job(spark, unpacked_dir, "unpack_archives")
+    return FileStore(unpacked.child("store")).together_with(Tables(spark, data_dir).stage_files)
+
+
 def _nodes(staged: DataFrame, keep_content: bool = False) -> DataFrame:
     return containers.expand(containers.containers_among(staged), Unpacker(keep_content))
 
@@ -162,7 +175,7 @@ def _traced_with(path: str) -> Column:
 def _trace_share(staged: DataFrame, share: DataFrame, log: WorkLog) -> None:
     nodes = _nodes(staged)
     edges = lineage.lineage_edges(nodes).withColumn("folder", _traced_with("origin"))
-    per_unit = log.by_unit(edges, "dst_path").write.partitionBy(UNIT_FOLDER)
+    per_unit = log.by_unit(edges, "origin", "dst_path").write.partitionBy(UNIT_FOLDER)
     with log.finish(share) as commit:
         run_together(
             staged.sparkSession,

@@ -95,10 +95,14 @@ def download_icons(
     return output.read_latest("report", DOWNLOADS)
 
 
-def serve_icons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every icon request with the staged image as a data URI."""
+def serve_icons(spark: SparkSession, data_dir: str, icon_dir: str | None = None) -> DataFrame:
+    """Answer every icon request with the image as a data URI.
+
+    Besides the staged icons, it serves those that were converted or downloaded into ``icon_dir``.
+    """
     tables = Tables(spark, data_dir)
-    return traffic.answer_requests(tables.icon_requests, textures.stored_icons(tables.stage_files))
+    icons = _existing_icons(tables, _icon_store(spark, icon_dir))
+    return traffic.answer_requests(tables.icon_requests, icons)
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +121,7 @@ def _icon_store(spark: SparkSession, out_dir: str | None) -> FileStore:
 
 
 def _existing_icons(tables: Tables, store: FileStore) -> DataFrame:
-    staged = textures.stored_icons(tables.stage_files).select("path")
-    return store.lacking(staged).unionByName(store.read().select("path"))
+    return store.together_with(textures.stored_icons(tables.stage_files))
 
 
 def _worklist(tables: Tables, icons: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from questmill.operators.archives import directories, files, packs
 from questmill.runtime.actions import run_together
 from questmill.runtime.scratch import materialize
 from questmill.sources.csv_files import parse_csv_files, read_csv, write_csv
-from questmill.sources.file_store import FileStore, with_digests
+from questmill.sources.file_store import FileStore
 from questmill.sources.outputs import OutputFolder, empty_table, parquet_write
 from questmill.sources.tables import Tables
 from questmill.sources.work_log import UNIT_FOLDER, UNITS_PER_SHARE, WorkLog
@@ -141,17 +141,16 @@ def _unpack_share(
     tables: Tables, entries: DataFrame, share: DataFrame, store: FileStore, log: WorkLog
 ) -> None:
     """Store the targets that a share of the packs names, then commit those packs' manifests."""
-    staged = with_digests(tables.stage_files)
+    staged = tables.stage_files
     own = log.rows_of(share, entries)
-    sources = packs.pending_targets(entries.where("is_readable"), staged.unionByName(store.read()))
+    sources = packs.pending_targets(entries.where("is_readable"), store.together_with(staged))
     wanted = sources.join(own.select("target").distinct(), "target", "left_semi")
     payloads = packs.with_payloads(
         wanted.select("target", "pack", "file_offset", "padded_size"), tables.pack_chunks
     )
     store.add(payloads.select(F.col("target").alias("path"), F.col("payload").alias("content")))
 
-    contents = staged.unionByName(store.read().join(tables.stage_files, "path", "left_anti"))
-    manifests = log.by_unit(packs.manifest(own, contents), "entry_id")
+    manifests = log.by_unit(packs.manifest(own, store.together_with(staged)), "entry_id")
     with log.finish(share) as commit:
         run_together(
             tables.spark,

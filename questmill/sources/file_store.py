@@ -26,10 +26,10 @@ class FileStore:
         """All files stored so far."""
         return self._output.read("files", STORED_FILES)
 
-    def lacking(self, files: DataFrame) -> DataFrame:
-        """The rows whose ``path`` is not stored yet. Ask this before computing their contents."""
-        return still_to_do(files, self.read(), ["path"])
+    def together_with(self, files: DataFrame) -> DataFrame:
+        """The given files, and the stored ones at all other paths."""
+        return with_digests(files).unionByName(still_to_do(self.read(), files, ["path"]))
 
     def add(self, files: DataFrame) -> None:
         """Store the new ones among files with distinct ``path`` and their ``content``."""
-        self._output.publish(files=with_digests(self.lacking(files)))
+        self._output.publish(files=with_digests(still_to_do(files, self.read(), ["path"])))

@@ -41,12 +41,12 @@ class WorkLog:
         """The rows that belong to a share."""
         return rows.join(share, self.unit, "left_semi")
 
-    def by_unit(self, rows: DataFrame, order_by: str) -> DataFrame:
+    def by_unit(self, rows: DataFrame, *order_by: str) -> DataFrame:
         """Rows arranged for writing one folder per unit; a large unit spans several tasks."""
         return (
             rows.withColumn(UNIT_FOLDER, F.left(self.unit, F.lit(_FOLDER_NAME_LENGTH)))
-            .repartitionByRange(UNIT_FOLDER, order_by)
-            .sortWithinPartitions(UNIT_FOLDER, order_by)
+            .repartitionByRange(UNIT_FOLDER, *order_by)
+            .sortWithinPartitions(UNIT_FOLDER, *order_by)
         )
 
     @contextmanager

@@ -14,7 +14,7 @@ from questmill import duckdb_sql
 from questmill.functions.formats import CONTAINER_SIGNATURES, Signature
 from questmill.operators.archives.codecs import DECODERS
 from questmill.operators.archives.containers import Unpacker, expand
-from questmill.plans import containers
+from questmill.plans import containers, packs
 from questmill.sources import file_tree
 from questmill.sources.file_store import FileStore
 from questmill.sources.outputs import OutputFolder
@@ -208,6 +208,15 @@ def test_a_restarted_trace_skips_finished_folders(spark, small_dir, out_dir, mon
     assert list(Path(out_dir).glob("trace_containers/folders/lineage/*/unit=map%2F*"))
 
 
+def test_files_unpacked_from_the_packs_are_traced_too(spark, small_dir, out_dir):
+    packs.unpack_archives(spark, small_dir, out_dir)
+    store = FileStore(OutputFolder(spark, f"{out_dir}/unpack_archives/store"))
+    unpacked = dict(store.read().select("path", "content").collect())
+    assert container_model.unpack(unpacked).edges
+    expected = container_model.unpack(staged_files(small_dir) | unpacked).edges
+    assert_rows(containers.trace_containers(spark, small_dir, unpacked_dir=out_dir), expected)
+
+
 def test_settings_archives_store_the_first_member_of_each_name(spark, make_tables, out_dir):
     archive = zip_of(
         ("dir/", b""), ("N:\\a\\x.param", b"first"), ("b\\x.param", b"2"), ("é/X.param", b"")
