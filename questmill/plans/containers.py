@@ -155,8 +155,11 @@ def scan_file_tree(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def _working_files(spark: SparkSession, data_dir: str, unpacked_dir: str | None) -> DataFrame:
-    unpacked = OutputFolder.for_job(spark, unpacked_dir, "unpack_archives")
-    return FileStore(unpacked.child("store")).together_with(Tables(spark, data_dir).stage_files)
+    staged = Tables(spark, data_dir).stage_files
+    if not unpacked_dir:
+        return staged
+    unpacked = OutputFolder.of_earlier_job(spark, unpacked_dir, "unpack_archives")
+    return FileStore(unpacked.child("store")).together_with(staged)
 
 
 def _nodes(staged: DataFrame, keep_content: bool = False) -> DataFrame:

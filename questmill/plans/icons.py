@@ -16,6 +16,7 @@ from questmill.sources.http import Fetcher, fetch_all
 from questmill.sources.outputs import OutputFolder
 from questmill.sources.tables import Tables
 
+ICON_STORE = "icon_store"
 DOWNLOADS = """
     kind string, icon_id bigint, name string, status string, image_url string, path string,
     size bigint, error string
@@ -101,7 +102,10 @@ def serve_icons(spark: SparkSession, data_dir: str, icon_dir: str | None = None)
     Besides the staged icons, it serves those that were converted or downloaded into ``icon_dir``.
     """
     tables = Tables(spark, data_dir)
-    icons = _existing_icons(tables, _icon_store(spark, icon_dir))
+    icons = textures.stored_icons(tables.stage_files)
+    if icon_dir:
+        store = FileStore(OutputFolder.of_earlier_job(spark, icon_dir, ICON_STORE))
+        icons = store.together_with(icons)
     return traffic.answer_requests(tables.icon_requests, icons)
 
 
@@ -117,7 +121,7 @@ def approx_hot_icons(spark: SparkSession, data_dir: str, min_share: float = 0.00
 
 def _icon_store(spark: SparkSession, out_dir: str | None) -> FileStore:
     """The store that conversions and downloads share, so that neither redoes the other's work."""
-    return FileStore(OutputFolder.for_job(spark, out_dir, "icon_store"))
+    return FileStore(OutputFolder.for_job(spark, out_dir, ICON_STORE))
 
 
 def _existing_icons(tables: Tables, store: FileStore) -> DataFrame:

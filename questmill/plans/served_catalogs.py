@@ -77,10 +77,9 @@ class PublishedCatalogs(ServedCatalogs):
     """The bundles that ``build_all_catalogs`` last published with ``catalog_dir`` as its output."""
 
     def __init__(self, spark: SparkSession, catalog_dir: str):
-        releases = OutputFolder.for_job(spark, catalog_dir, "build_all_catalogs").commits
-        if not releases:
-            raise FileNotFoundError(f"no catalogs are published in {catalog_dir}")
-        self._spark, self._release = spark, releases[-1]
+        self._spark = spark
+        output = OutputFolder.of_earlier_job(spark, catalog_dir, "build_all_catalogs")
+        self._release = output.commits[-1]
 
     def entries(self, kind: str) -> DataFrame:
         return _with_bit(self._bundle(kind).entries())

@@ -68,6 +68,14 @@ class OutputFolder:
         """``<out_dir>/<job>``, or a fresh shared scratch folder if there is no ``out_dir``."""
         return cls(spark, f"{out_dir}/{job}" if out_dir else fresh_folder(spark, job))
 
+    @classmethod
+    def of_earlier_job(cls, spark: SparkSession, out_dir: str, job: str) -> "OutputFolder":
+        """``<out_dir>/<job>`` for reading. It is an error if nothing is published there."""
+        output = cls.for_job(spark, out_dir, job)
+        if not output.commits:
+            raise FileNotFoundError(f"nothing is published in {output.root}")
+        return output
+
     def child(self, name: str) -> "OutputFolder":
         """A subfolder with commits of its own."""
         return OutputFolder(self.spark, f"{self.root}/{name}")

@@ -35,7 +35,9 @@ class WorkLog:
         finished = self.output.read("finished", f"{self.unit} string")
         pending = materialize(still_to_do(rows.select(self.unit).distinct(), finished, [self.unit]))
         shares = min(MAX_SHARES, math.ceil(pending.count() / units_per_share))
-        return pending.randomSplit([1.0] * shares, seed=0) if shares > 1 else [pending] * shares
+        # By hash, since a random split would change whenever the number of executors does.
+        dealt = pending.withColumn("share", F.pmod(F.xxhash64(self.unit), F.lit(shares)))
+        return [dealt.where(F.col("share") == number).drop("share") for number in range(shares)]
 
     def rows_of(self, share: DataFrame, rows: DataFrame) -> DataFrame:
         """The rows that belong to a share."""

@@ -168,7 +168,7 @@ def test_reports_need_only_the_saves_once_catalogs_are_published(
 
 
 def test_a_folder_without_catalogs_is_an_error(spark, small_dir, out_dir):
-    with pytest.raises(FileNotFoundError, match="no catalogs are published"):
+    with pytest.raises(FileNotFoundError, match="nothing is published"):
         dashboard.player_card(spark, small_dir, catalog_dir=out_dir)
 
 
