@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # Elements that may hold an article.
 _CONTAINERS = {"article", "center", "div", "form", "main", "section", "td"}
@@ -18,10 +18,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 # Elements that pages may as well leave out.
 _IMPLIED = {"html", "head", "body"}
 # Elements whose content is never shown as text.
-_INVISIBLE = set(
-    """audio button canvas datalist iframe noembed noframes noscript object script select style svg
-    template textarea title video""".split()
-)
+_INVISIBLE = set("audio button canvas datalist noscript object select svg template video".split())
 # Elements that surround an article.
 _FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 # Words in a class, id or role that mark what surrounds an article.
@@ -46,6 +43,21 @@ _ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 
+# A tag, a comment or a declaration. Markup that is cut short runs to the end of the page.
+_MARKUP = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
+    r"|<!(?=--).*?(?:-->|\Z)|<[!?/][^>]*+>?",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# No character has such a number, and Python refuses to convert thousands of digits.
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,}")
+# Invisible elements in which only their own end tag is markup.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE)
+    for tag in ("iframe", "noembed", "noframes", "script", "style", "textarea", "title")
+}
+
 # Class names that tell a page's state or topic, not what an element is.
 _INCIDENTAL = re.compile(r"(category|has|is|no|tag)[-_]|(.*[-_])?with[-_]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -85,19 +97,17 @@ class _Element:
     links: int = 0
 
 
-class Page(HTMLParser):
+class Page:
     """A page, parsed leniently and without recursion. A path is a list of ``tag.class`` steps."""
 
     def __init__(self, html: str):
-        super().__init__()
         self._paths = [_Path(None, "")]
         self._elements = [_Element(None, "", self._paths[0])]
         self._open = [self._elements[0]]
         self._depths: dict[str, list[int]] = {}
         # Each piece of text with its element; None where a block begins or ends.
         self._runs: list[tuple[_Element, str] | None] = []
-        self.feed(html)
-        self.close()
+        self._read(html)
         self._mark_furniture()
 
     def best_path(self) -> list[str] | None:
@@ -145,7 +155,24 @@ class Page(HTMLParser):
                 blocks[-1].append(run[1])
         return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def _read(self, html: str) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            if markup.start() > at:
+                self._text(html[at : markup.start()])
+            at, (is_end, name, attributes) = markup.end(), markup.groups("")
+            tag = name.lower()
+            if is_end:
+                self._end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                at = at if attributes.endswith("/") else _RAW_TEXT_ENDS[tag].search(html, at).end()
+            elif tag:
+                self._start(tag, attributes)
+                if tag in _INVISIBLE and attributes.endswith("/"):
+                    self._end(tag)
+        self._text(html[at:])
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _ENDS:
             self._end_innermost(*_ENDS[tag])
         if tag in _BLOCKS and self._depths.get("p"):
@@ -157,24 +184,25 @@ class Page(HTMLParser):
             return
         is_hidden = parent.is_hidden or tag in _INVISIBLE
         element = _Element(parent, tag, parent.path, parent.in_link, is_hidden, tag in _FURNITURE)
-        classes, words = _read_attributes(element, dict(attrs)) if attrs else ([], set())
+        classes, words = _read_attributes(element, attributes) if attributes else ([], set())
         if tag in _CONTAINERS:
             element.path = self._path_below(parent.path, tag, classes, words)
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(element)
         self._elements.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if depths := self._depths.get(tag):
             self._end_from(depths[-1])
         if tag in _BLOCKS and not self._open[-1].is_hidden:
             self._runs.append(None)
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, escaped: str) -> None:
         element = self._open[-1]
         if not element.is_hidden:
-            self._runs.append((element, data))
-            element.chars += len(data.strip())
+            text = unescape(_OVERLONG_NUMBER.sub("&#0", escaped))
+            self._runs.append((element, text))
+            element.chars += len(text.strip())
 
     def _innermost(self, tags: set[str]) -> int:
         return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
@@ -228,8 +256,9 @@ class Page(HTMLParser):
         return inside
 
 
-def _read_attributes(element: _Element, attributes: dict) -> tuple[list[str], set[str]]:
+def _read_attributes(element: _Element, source: str) -> tuple[list[str], set[str]]:
     """Mark an element by its attributes; return its classes, or else its id, and their words."""
+    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     element.in_link |= element.tag == "a" and "href" in attributes
     style = attributes.get("style")
     if "hidden" in attributes or (style and _HIDDEN_STYLE.search(style)):
