@@ -25,12 +25,20 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     before, and might broadcast them instead. A session that has broadcasts turned off gets none.
     """
     stored = materialize(table)
-    texts = [name for name, data_type in stored.dtypes if data_type in ("string", "binary")]
-    fixed_bytes = F.lit(_BYTES_PER_FIELD * len(stored.columns))
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_bytes)
-    (size,) = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()
-    is_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return stored.hint("merge" if is_off or size > max_bytes else "broadcast")
+    return stored.hint("broadcast" if _is_small(stored, max_bytes) else "merge")
+
+
+def narrowed(rows: DataFrame, *wanted: DataFrame) -> DataFrame:
+    """Drop, without shuffling them, most wide rows that a later join would not use.
+
+    ``wanted`` holds ever coarser tables of keys, such as chunks and then packs. The rows are
+    filtered by the first whose distinct keys are few enough to broadcast; if none is, all stay.
+    """
+    for keys in wanted:
+        stored = materialize(keys.distinct())
+        if _is_small(stored, MAX_BROADCAST_BYTES):
+            return rows.join(F.broadcast(stored), stored.columns, "left_semi")
+    return rows
 
 
 def lookup(
@@ -55,3 +63,12 @@ def still_to_do(wanted: DataFrame, done: DataFrame, keys: Sequence[str]) -> Data
 def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack one or more tables by column name, keeping repeated rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), tables)
+
+
+def _is_small(table: DataFrame, max_bytes: int) -> bool:
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    texts = [name for name, data_type in table.dtypes if data_type in ("string", "binary")]
+    fixed_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns))
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_bytes)
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_bytes

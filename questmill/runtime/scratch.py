@@ -41,7 +41,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage. Best for narrow rows that are read whole."""
+    """Compute rows once and cut their lineage. Best for narrow rows that are read whole.
+
+    Within a :func:`scratch_scope` they go into a table instead, which ends with the scope.
+    """
+    if _scope_folder.get():
+        return materialize(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -13,8 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Saves and staged files hold values of a megabyte; 4,096 such rows would fill a task's memory.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A save may hold ten bitmaps of over a megabyte; 4,096 such rows would fill a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

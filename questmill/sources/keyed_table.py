@@ -1,25 +1,32 @@
 """Upserts into plain Parquet.
 
-An upsert writes only the keys that changed, and a reader takes each key from the last commit that
-has it. Every so often the table is rewritten whole, so that readers can start from there.
+Keys are hashed into buckets, one folder each. An upsert writes only the keys that changed, and a
+reader takes each key from the last commit that has it. A bucket that has been written often enough
+is rewritten whole, so that its readers can start from there. Buckets that a batch does not touch
+are neither read nor rewritten.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questmill.operators.common.keyed import last_per_key
-from questmill.sources.outputs import Commit, OutputFolder
+from questmill.runtime.filesystem import FileSystem
+from questmill.sources.outputs import Commit, OutputFolder, empty_table
 
 _REVISION = "_revision"
 _COMPACTED = "compacted"
+_BUCKET_FOLDER = re.compile(r"bucket=(\d+)-of-(\d+)")
 
 
 class KeyedTable:
     """A table with one row per key, and optional ``details`` tables with any number per key.
 
-    Upserting a key replaces its row and all of its detail rows at once.
+    Upserting a key replaces its row and all of its detail rows at once. The first rows fix the
+    number of ``buckets``, by default to one per core of the cluster.
     """
 
     def __init__(
@@ -29,55 +36,115 @@ class KeyedTable:
         schema: str,
         details: Mapping[str, str] | None = None,
         compact_after: int = 32,
+        buckets: int | None = None,
     ):
         self.output = output
         self._keys = list(keys)
         self._schemas = {"rows": schema, **(details or {})}
         self._compact_after = compact_after
+        self._wanted_buckets = buckets or output.spark.sparkContext.defaultParallelism
+        self._files = FileSystem(output.spark, output.root)
+        self._listings: dict[str, dict[int, re.Match]] = {}
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those whose key occurs in that table."""
-        return self._current(only).drop(_REVISION)
+        if only is None or not self.output.commits:
+            return self._current(self._live_commits()).drop(_REVISION)
+        touched = [bucket for (bucket,) in only.select(self._bucket()).distinct().collect()]
+        return self._current(self._live_commits(touched), only).drop(_REVISION)
 
     def read_detail(self, name: str) -> DataFrame:
         """The current rows of a detail table."""
-        stored = self._stored(name, self._live_commits())
-        return stored.join(self._current(), [*self._keys, _REVISION], "left_semi").drop(_REVISION)
+        return self._current_detail(name, self._live_commits())
 
     def changes(self) -> DataFrame:
         """Every row ever upserted, with the ``revision`` of the table that it appeared in."""
         upserts = [commit for commit in self.output.commits if commit.label != _COMPACTED]
-        return self._stored("rows", upserts).withColumnRenamed(_REVISION, "revision")
+        stored = self.output.read("rows", self._stored_schema("rows"), upserts)
+        return stored.withColumnRenamed(_REVISION, "revision")
 
     def upsert(self, label: str, rows: DataFrame, **details: DataFrame) -> None:
         """Insert or replace rows with distinct keys, unless ``label`` was applied before."""
         if self.output.has(label):
             return
-        self._publish(label, {"rows": rows, **details})
-        if len(self._live_commits()) > self._compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one commit. Earlier commits are no longer read."""
-        details = {name: self.read_detail(name) for name in self._schemas if name != "rows"}
-        self._publish(_COMPACTED, {"rows": self.read(), **details})
-
-    def _publish(self, label: str, tables: Mapping[str, DataFrame]) -> None:
-        revision = F.lit(len(self.output.commits)).cast("bigint")
-        stamped = {name: tables[name].withColumn(_REVISION, revision) for name in self._schemas}
-        self.output.publish(label, **stamped)
-
-    def _current(self, only: DataFrame | None = None) -> DataFrame:
-        commits = self._live_commits()
-        stored = self._stored("rows", commits)
+        commit = self._publish(label, {"rows": rows, **details})
+        live = self._live_commits(self._buckets_in(commit, "rows"))
+        due = [bucket for bucket, commits in live.items() if len(commits) > self._compact_after]
+        if due:
+            self.compact(due)
+
+    def compact(self, buckets: Collection[int] | None = None) -> None:
+        """Rewrite some or all buckets as one commit. Their earlier commits are no longer read."""
+        live = self._live_commits(buckets)
+        details = {n: self._current_detail(n, live) for n in self._schemas if n != "rows"}
+        self._publish(_COMPACTED, {"rows": self._current(live), **details})
+
+    @cached_property
+    def _bucket_count(self) -> int:
+        folders = (f for c in self.output.commits for f in self._buckets_in(c, "rows").values())
+        return next((int(folder[2]) for folder in folders), self._wanted_buckets)
+
+    def _bucket(self) -> Column:
+        # As text, a key hashes the same whichever integer type a caller gives it.
+        as_text = (F.col(key).cast("string") for key in self._keys)
+        return F.pmod(F.xxhash64(*as_text), F.lit(self._bucket_count))
+
+    def _buckets_in(self, commit: Commit, table: str) -> dict[int, re.Match]:
+        """The name of each bucket folder that a commit has for a table."""
+        folder = commit.folder(table)
+        if folder not in self._listings:
+            names = filter(None, map(_BUCKET_FOLDER.fullmatch, self._files.list_names(folder)))
+            self._listings[folder] = {int(name[1]): name for name in names}
+        return self._listings[folder]
+
+    def _live_commits(self, buckets: Collection[int] | None = None) -> dict[int, list[Commit]]:
+        """Per bucket, the commits that wrote to it, back to its last compaction."""
+        unfinished = set(range(self._bucket_count) if buckets is None else buckets)
+        live = {bucket: [] for bucket in unfinished}
+        for commit in reversed(self.output.commits):
+            if not unfinished:
+                break
+            written = unfinished.intersection(self._buckets_in(commit, "rows"))
+            for bucket in written:
+                live[bucket].append(commit)
+            if commit.label == _COMPACTED:
+                unfinished -= written
+        return live
+
+    def _publish(self, label: str, tables: Mapping[str, DataFrame]) -> Commit:
+        stamps = {
+            _REVISION: F.lit(len(self.output.commits)).cast("bigint"),
+            "bucket": F.concat(self._bucket(), F.lit(f"-of-{self._bucket_count}")),
+        }
+        stamped = {name: tables[name].withColumns(stamps) for name in self._schemas}
+        writers = {
+            name: rows.hint("rebalance", "bucket").write.partitionBy("bucket")
+            for name, rows in stamped.items()
+        }
+        return self.output.publish(label, **writers)
+
+    def _current(self, live: dict[int, list[Commit]], only: DataFrame | None = None) -> DataFrame:
+        stored = self._stored("rows", live)
         if only is not None:
             stored = stored.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
-        return last_per_key(stored, self._keys, [_REVISION]) if len(commits) > 1 else stored
-
-    def _stored(self, table: str, commits: Sequence[Commit]) -> DataFrame:
-        return self.output.read(table, f"{self._schemas[table]}, {_REVISION} bigint", commits)
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self.output.commits
-        bases = [n for n, commit in enumerate(commits) if commit.label == _COMPACTED]
-        return commits[max(bases, default=0) :]
+        has_rivals = any(len(commits) > 1 for commits in live.values())
+        return last_per_key(stored, self._keys, [_REVISION]) if has_rivals else stored
+
+    def _current_detail(self, name: str, live: dict[int, list[Commit]]) -> DataFrame:
+        stored = self._stored(name, live)
+        return stored.join(self._current(live), [*self._keys, _REVISION], "semi").drop(_REVISION)
+
+    def _stored(self, table: str, live: dict[int, list[Commit]]) -> DataFrame:
+        folders = [
+            f"{commit.folder(table)}/{name[0]}"
+            for bucket, commits in live.items()
+            for commit in commits
+            if (name := self._buckets_in(commit, table).get(bucket))
+        ]
+        spark, schema = self.output.spark, self._stored_schema(table)
+        if not folders:
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _stored_schema(self, table: str) -> str:
+        return f"{self._schemas[table]}, {_REVISION} bigint"

@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from questmill.runtime.actions import run_together
@@ -100,7 +100,7 @@ class OutputFolder:
         for folder in sorted(commit.handed_out):
             logger.info("published %s", folder)
 
-    def publish(self, label: str = "run", **tables: DataFrame) -> Commit:
+    def publish(self, label: str = "run", **tables: DataFrame | DataFrameWriter) -> Commit:
         """Write Parquet tables side by side and commit them together."""
         with self.commit(label) as commit:
             writes = [parquet_write(rows, commit.folder(name)) for name, rows in tables.items()]
@@ -120,9 +120,10 @@ class OutputFolder:
         return self.read(table, schema, self.commits[-1:])
 
 
-def parquet_write(rows: DataFrame, folder: str) -> Callable[[], None]:
-    """An action that writes rows to a new Parquet folder."""
-    return lambda: rows.write.parquet(folder)
+def parquet_write(rows: DataFrame | DataFrameWriter, folder: str) -> Callable[[], None]:
+    """An action that writes rows, or lets their writer write them, to a new Parquet folder."""
+    writer = rows.write if isinstance(rows, DataFrame) else rows
+    return lambda: writer.parquet(folder)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

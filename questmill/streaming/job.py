@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from questmill.operators.common.joins import broadcast_if_small, still_to_do
 from questmill.runtime.filesystem import FileSystem
 from questmill.runtime.scratch import scratch_scope
-from questmill.sources.outputs import OutputFolder
+from questmill.sources.outputs import Commit, OutputFolder
 
 MIN_WAVES = 2
 ROWS_PER_WAVE = 500_000_000
@@ -63,33 +64,47 @@ class StreamJob(ABC):
     def replay(self, table: DataFrame, waves: int | None = None) -> DataFrame:
         """Backfill the job from a stored table, whose rows may lie in any order; give the result.
 
-        The table is split once into waves of consecutive arrivals, by default as many as its size
-        calls for. Each wave lands and is caught up with before the next. A replay that was stopped
-        goes on with the waves that are left; it does not look at the table again.
+        The rows that have not landed yet are split into waves of consecutive arrivals, by default
+        as many as their number calls for. Each wave lands and is caught up with before the next.
+        A replay that was stopped first goes on with the waves that are left.
         """
-        staged, landing = self._stage(table, waves), f"{self.output.root}/replay/landing"
-        files = FileSystem(self.spark, landing)
-        files.make_folder(landing)
-        waiting = [name for name in files.list_names(staged) if name.startswith("wave=")]
-        for wave in waiting:
-            files.move(f"{staged}/{wave}", f"{landing}/{wave}")
-            self.start(landing).awaitTermination()
-        if not waiting:
+        staging = self.output.child("replay")
+        landing = f"{staging.root}/landing"
+        FileSystem(self.spark, landing).make_folder(landing)
+        if staging.commits:
             self.start(landing).awaitTermination()
+            self._land(staging.commits[-1], landing)
+            table = self._not_landed(table, landing)
+        writer = table.withColumn("wave", self._wave(table, waves)).write.partitionBy("wave")
+        with staging.commit() as commit:
+            writer.parquet(commit.folder("waves"))
+        self._land(commit, landing)
         return self.result()
 
     def _run_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
             self.apply(batch, f"batch-{number}")
 
-    def _stage(self, table: DataFrame, waves: int | None) -> str:
-        """The folder that holds the table with one subfolder per wave, written on first use."""
-        staging = self.output.child("replay")
-        if not staging.commits:
-            writer = table.withColumn("wave", self._wave(table, waves)).write.partitionBy("wave")
-            with staging.commit() as commit:
-                writer.parquet(commit.folder("waves"))
-        return staging.commits[0].folder("waves")
+    def _land(self, staged: Commit, landing: str) -> None:
+        """Move the waves that are still staged to the landing folder, and catch up after each."""
+        files, folder = FileSystem(self.spark, landing), staged.folder("waves")
+        for wave in files.list_names(folder):
+            if wave.startswith("wave="):
+                files.move(f"{folder}/{wave}", f"{landing}/{staged.number:08d}-{wave}")
+                self.start(landing).awaitTermination()
+
+    def _not_landed(self, table: DataFrame, landing: str) -> DataFrame:
+        """The rows after the last that landed, and any earlier ones that were missing then."""
+        arrival = self.arrival_column
+        reader = self.spark.read.schema(f"{arrival} bigint")
+        landed = reader.parquet(landing, recursiveFileLookup=True)
+        (last,) = landed.agg(F.max(arrival)).first()
+        if last is None:
+            return table
+        earlier = table.where(F.col(arrival) <= last)
+        gaps = broadcast_if_small(still_to_do(earlier.select(arrival), landed, [arrival]))
+        later = table.where(F.col(arrival) > last)
+        return later if gaps.isEmpty() else later.unionByName(earlier.join(gaps, arrival, "semi"))
 
     def _wave(self, table: DataFrame, waves: int | None) -> Column:
         """A name for each row's wave that sorts in order of arrival."""

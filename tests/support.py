@@ -5,7 +5,7 @@ import tarfile
 import warnings
 import zipfile
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -127,6 +127,28 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_steps(rows: DataFrame) -> Iterator:
+    """Run a query and give every step of the plan that it ended with."""
+    rows.collect()
+    waiting = [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        yield (step := waiting.pop())
+        if step.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+        waiting += map(step.children().apply, range(step.children().size()))
+
+
+def shuffled_rows(rows: DataFrame) -> list[tuple[str, int]]:
+    """The columns and the number of rows of each shuffle of a query."""
+    return [
+        (step.output().toString(), step.metrics().apply("shuffleRecordsWritten").value())
+        for step in plan_steps(rows)
+        if step.nodeName() == "Exchange"
+    ]
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key) for key in values}
