@@ -1,8 +1,8 @@
-"""Turning sparse bitmaps into rows, so that they can be joined and grouped.
+"""Bitmaps in a sparse form, and as rows that can be joined and grouped.
 
-Bitmaps run to a megabyte and are nearly all zeros. They are cut into ever smaller pieces, and
-pieces with nothing in them are dropped at each step, so the work follows the number of set bits.
-Only the named key columns are carried along, so the rows that come out are narrow.
+Bitmaps run to a megabyte and are nearly all zeros. As they are scanned they are reduced to their
+size and the few pieces that hold a set bit. Only that form is ever sorted, shuffled or kept as
+state, so the cost follows the number of set bits.
 """
 
 from collections.abc import Sequence
@@ -10,12 +10,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import ColumnOrName
-from questmill.functions.binary import uint_be
+from questmill.functions.basics import ColumnOrName, as_column, bind
+from questmill.functions.binary import byte_length, byte_range, uint_be
+from questmill.functions.flags import is_bit_set
+
+SPARSE_BITMAP = "struct<size bigint, pieces array<struct<offset int, bytes binary>>>"
 
 WORD_BYTES = 4
 WORD_BITS = 8 * WORD_BYTES
-_PIECE_BYTES = (4096, 64, WORD_BYTES)
+_PAGE_BYTES, _PIECE_BYTES = 4096, 64
+
+
+def sparse(bitmap: Column) -> Column:
+    """A bitmap as its ``size`` and its ``pieces`` that are not all zeros, in order; null stays.
+
+    Empty pages are skipped before they are cut into pieces. Pass a lambda variable, as Spark
+    copies a column each time it reads it.
+    """
+
+    def filled(first: Column, end: Column, width: int) -> Column:
+        starts = F.sequence(first, F.greatest(first, end - 1), F.lit(width))
+        return F.filter(starts, lambda at: byte_range(bitmap, at, width) != F.lit(bytes(width)))
+
+    def piece(at: Column) -> Column:
+        return F.struct(at.alias("offset"), byte_range(bitmap, at, _PIECE_BYTES).alias("bytes"))
+
+    def within_page(at: Column) -> Column:
+        return filled(at, F.least(at + _PAGE_BYTES, F.octet_length(bitmap)), _PIECE_BYTES)
+
+    starts = F.transform(filled(F.lit(0), F.octet_length(bitmap), _PAGE_BYTES), within_page)
+    pieces = F.transform(F.flatten(starts), piece).alias("pieces")
+    return F.when(bitmap.isNotNull(), F.struct(byte_length(bitmap).alias("size"), pieces))
+
+
+def has_bit(bitmap: ColumnOrName, bit: ColumnOrName) -> Column:
+    """Whether one bit of a sparse bitmap is on; null if the bitmap is null or ends before it."""
+    bitmap, bit = as_column(bitmap), as_column(bit)
+    within = bit % (8 * _PIECE_BYTES)
+
+    def holds(piece: Column) -> Column:
+        is_its_piece = piece["offset"].cast("bigint") * 8 == bit - within
+        return is_its_piece & is_bit_set(piece["bytes"], within)
+
+    return F.when(bit < bitmap["size"] * 8, F.exists(bitmap["pieces"], holds))
+
+
+def cut_to(bitmap: ColumnOrName, size: Column) -> Column:
+    """The first ``size`` bytes of a sparse bitmap; no set bits if the size is null."""
+    bitmap = as_column(bitmap)
+
+    def cut(piece: Column) -> Column:
+        return piece.withField("bytes", byte_range(piece["bytes"], 0, size - piece["offset"]))
+
+    pieces = F.transform(F.filter(bitmap["pieces"], lambda piece: piece["offset"] < size), cut)
+    return bitmap.withField("size", F.least(bitmap["size"], size)).withField("pieces", pieces)
 
 
 def set_words(
@@ -27,51 +75,79 @@ def set_words(
 ) -> DataFrame:
     """One row of ``keys``, ``byte_offset`` and ``word`` per 32-bit word that has a bit set.
 
-    Bits that are also set in the bitmap ``unless`` are cleared first. A null or short bitmap
-    reads as zeros. Rows for which ``keep``, an expression over the keys, is true give their
-    first word even if it is 0, so that they survive into a later aggregate.
+    Bits that are also set in the sparse bitmap ``unless`` are cleared first. A null or short
+    bitmap reads as zeros. Rows for which ``keep`` is true give one more row, with a null offset
+    and the word 0, so that they survive into a later aggregate.
     """
-    bitmaps = {"_on": bitmap} if unless is None else {"_on": bitmap, "_off": unless}
-    pieces = rows.select(
-        *keys,
-        F.lit(0).cast("bigint").alias("byte_offset"),
-        *(F.coalesce(bits, F.lit(b"")).alias(name) for name, bits in bitmaps.items()),
+    pieces = _pieces(bitmap) if unless is None else _changed_pieces(bitmap, unless)
+    if keep is not None:
+        pieces = F.when(keep, F.array_append(pieces, F.lit(None))).otherwise(pieces)
+    last = F.greatest(F.octet_length("_piece.bytes") - 1, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(WORD_BYTES))).alias("_start")
+    data, is_kept = byte_range("_piece.bytes", F.col("_start"), WORD_BYTES), F.isnull("_piece")
+    word = _word(data)
+    if unless is not None:
+        cleared = _word(byte_range("_piece.cleared", F.col("_start"), WORD_BYTES))
+        word = word.bitwiseAND(F.bitwise_not(cleared))
+    offset = (F.col("_piece.offset") + F.col("_start")).cast("bigint")
+    return (
+        rows.select(*keys, F.explode(pieces).alias("_piece"))
+        .select("*", starts)
+        .where(is_kept | (data != F.lit(bytes(WORD_BYTES))))
+        .select(*keys, offset.alias("byte_offset"), word.alias("word"))
+        .where(F.isnull("byte_offset") | (F.col("word") != 0))
     )
-    kept = F.lit(False) if keep is None else keep & (F.col("byte_offset") == 0)
-    for width in _PIECE_BYTES:
-        nothing_new = F.lit(bytes(width)) if unless is None else F.col("_off")
-        pieces = _cut(pieces, list(bitmaps), width).where((F.col("_on") != nothing_new) | kept)
-    word = _word("_on") if unless is None else _word("_on").bitwiseAND(F.bitwise_not(_word("_off")))
-    words = pieces.select(*keys, "byte_offset", word.alias("word"))
-    return words.where((F.col("word") != 0) | kept)
 
 
 def set_bits(
-    rows: DataFrame, keys: Sequence[str], bitmap: ColumnOrName, unless: ColumnOrName | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    bitmap: ColumnOrName,
+    unless: ColumnOrName | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
     """One row of ``keys`` and ``bit`` per bit that is set in ``bitmap`` but not in ``unless``.
 
-    Bits count from 0, starting with the high bit of the first byte.
+    Bits count from 0, starting with the high bit of the first byte. Rows for which ``keep`` is
+    true give one more row, with a null bit.
     """
     places = F.explode(F.sequence(F.lit(0), F.length(F.bin("word")) - 1)).alias("_place")
     bit = F.col("byte_offset") * 8 + (WORD_BITS - 1) - F.col("_place")
     return (
-        set_words(rows, keys, bitmap, unless)
+        set_words(rows, keys, bitmap, unless, keep)
         .select("*", places)
-        .where(F.getbit("word", "_place") == 1)
+        .where((F.getbit("word", "_place") == 1) | F.isnull("byte_offset"))
         .select(*keys, bit.alias("bit"))
     )
 
 
-def _cut(pieces: DataFrame, bitmaps: Sequence[str], width: int) -> DataFrame:
-    """Cut the bitmaps side by side into pieces of ``width`` bytes; empty ones give one piece."""
-    # Generated code copies a column once per piece unless the generator itself reads it.
-    longest = F.greatest(F.lit(1), *(F.octet_length(name) for name in bitmaps))
-    starts = F.explode(F.sequence(F.lit(1), longest, F.lit(width))).alias("_start")
-    cuts = {name: F.substring(name, F.col("_start"), width) for name in bitmaps}
-    offset = F.col("byte_offset") + F.col("_start") - 1
-    return pieces.select("*", starts).withColumns({"byte_offset": offset, **cuts}).drop("_start")
+def _pieces(bitmap: ColumnOrName) -> Column:
+    return F.coalesce(as_column(bitmap)["pieces"], F.array())
+
+
+def _changed_pieces(bitmap: ColumnOrName, other: ColumnOrName) -> Column:
+    """The pieces that the other bitmap does not have alike, with its bytes there as ``cleared``."""
+
+    def marked(pieces: Column, is_other: bool) -> Column:
+        mark = F.lit(is_other).alias("is_other")
+        return F.transform(
+            pieces, lambda p: F.struct(p["offset"].alias("offset"), mark, p["bytes"].alias("bytes"))
+        )
+
+    def pair_up(merged: Column) -> Column:
+        def with_next(piece: Column, index: Column) -> Column:
+            after = F.get(merged, index + 1)
+            cleared = F.when(after["offset"] == piece["offset"], after["bytes"])
+            return piece.withField("cleared", cleared)
+
+        def is_changed(piece: Column) -> Column:
+            return ~piece["is_other"] & ~piece["bytes"].eqNullSafe(piece["cleared"])
+
+        return F.filter(F.transform(merged, with_next), is_changed)
+
+    both = F.concat(marked(_pieces(bitmap), False), marked(_pieces(other), True))
+    return bind(F.sort_array(both), pair_up)
 
 
-def _word(piece: str) -> Column:
-    return uint_be(F.rpad(piece, WORD_BYTES, F.lit(b"\0")))
+def _word(data: Column) -> Column:
+    return F.zeroifnull(uint_be(F.rpad(data, WORD_BYTES, F.lit(b"\0"))))

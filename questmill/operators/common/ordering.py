@@ -4,7 +4,7 @@ A plain window sends a whole group to one task. Here the ordered rows are cut in
 slice is scanned on its own, and one summary per slice carries the result across the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,24 +33,34 @@ def with_max_before(
     value: Column,
     name: str,
 ) -> DataFrame:
-    """Add the greatest ``value`` among the earlier rows of the same key; null for its first row.
+    """Add the greatest ``value`` among the earlier rows of the same key; null for its first row."""
+    return with_maxima_before(sliced, keys, order_by, {name: value})
+
+
+def with_maxima_before(
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    values: Mapping[str, Column],
+) -> DataFrame:
+    """Add, under each name, the greatest of its value among the earlier rows of the same key.
 
     ``sliced`` needs keys that are not null and a ``SLICE`` column that never falls along a key's
     order, from :func:`range_slices` or from any coarser form of the order, such as the day.
     """
-    by_slice = [*keys, SLICE]
-    earlier_slices = _earlier(keys, [SLICE])
-    carried = (
+    by_slice, carried = [*keys, SLICE], {name: f"_carried_{name}" for name in values}
+    earlier_slices, earlier_rows = _earlier(keys, [SLICE]), _earlier(by_slice, order_by)
+    carries = (
         sliced.groupBy(*by_slice)
-        .agg(F.max(value).alias("_greatest"))
-        .select(*by_slice, F.max("_greatest").over(earlier_slices).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .agg(*(F.max(value).alias(name) for name, value in values.items()))
+        .select(*by_slice, *(F.max(n).over(earlier_slices).alias(carried[n]) for n in values))
+        .dropna("all", subset=list(carried.values()))
     )
     return (
-        sliced.withColumn(name, F.max(value).over(_earlier(by_slice, order_by)))
-        .join(carried, by_slice, "left")
-        .withColumn(name, F.greatest(name, "_carried"))
-        .drop(SLICE, "_carried")
+        sliced.withColumns({name: F.max(values[name]).over(earlier_rows) for name in values})
+        .join(carries, by_slice, "left")
+        .withColumns({name: F.greatest(name, carried[name]) for name in values})
+        .drop(SLICE, *carried.values())
     )
 
 

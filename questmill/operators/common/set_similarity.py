@@ -1,9 +1,10 @@
 """An exact Jaccard join between two families of sets that each have very many members.
 
-Pairing up the sets of every member would be quadratic, so two things are done instead. Sets can
-only be similar if their sizes are, so they are put into size bands and only meet their own and
-the neighbouring bands. And members are packed 64 to a word, so one bit count settles 64 of them.
-No set is ever gathered in one place: the words of a set spread over the cluster.
+Sets can only be similar if their sizes are, so they are put into size bands and only meet their own
+and the neighbouring bands. Within a band, two similar sets differ in few members. All members are
+hashed into more parts than that, so the two must agree on a whole part, and an equi-join on the
+parts finds every candidate. Those are then counted out, 64 members to a bit count. No set is ever
+gathered in one place.
 """
 
 import math
@@ -11,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from questmill.runtime.scratch import materialize
+
 
 def pack_members(memberships: DataFrame, set_id: str, member: str) -> DataFrame:
     """Sets as rows of ``set_id``, ``word_no`` and ``word``, a bit field of 64 members.
@@ -40,30 +43,48 @@ def similar_sets(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the similarity threshold must be above 0 and at most 1")
-    # A little wider than the greatest size ratio, so that rounding cannot part a pair by two bands.
-    band_width = 1e-6 - math.log(threshold)
-    band = F.floor(F.log("set_size") / band_width)
-    lefts = _side(left, left_id, "left", band)
-    rights = _side(right, right_id, "right", F.explode(F.sequence(band - 1, band + 1)))
-    sizes = ["left_size", "right_size"]
+    left, right = _side(left, left_id, "left"), _side(right, right_id, "right")
+    pair = [left_id, right_id, "left_size", "right_size"]
+    left_parts = _parts(left, left_id, "left", threshold, reach=0)
+    right_parts = _parts(right, right_id, "right", threshold, reach=1)
+    candidates = (
+        left_parts.join(right_parts.hint("merge"), ["band", "part", "members"])
+        .where(F.least(*pair[2:]) / F.greatest(*pair[2:]) >= threshold)
+        .select(pair)
+        .distinct()
+    )
+    shared = F.bit_count(F.col("left_word").bitwiseAND(F.col("right_word")))
     either = F.col("left_size") + F.col("right_size") - F.col("shared")
     return (
-        lefts.join(rights, ["word_no", "band"])
-        .where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
-        .withColumn("shared", F.bit_count(F.col("left_word").bitwiseAND(F.col("right_word"))))
-        .where(F.col("shared") > 0)
-        .groupBy(left_id, right_id, *sizes)
-        .agg(F.sum("shared").alias("shared"))
+        candidates.join(left.drop("left_size"), left_id)
+        .join(right.drop("right_size"), [right_id, "word_no"])
+        .groupBy(pair)
+        .agg(F.sum(shared).alias("shared"))
         .select(left_id, right_id, "shared", (F.col("shared") / either).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _side(words: DataFrame, set_id: str, side: str, band: Column) -> DataFrame:
-    return words.select(
-        set_id,
-        "word_no",
-        F.col("word").alias(f"{side}_word"),
-        F.col("set_size").alias(f"{side}_size"),
-        band.alias("band"),
-    )
+def _side(words: DataFrame, set_id: str, side: str) -> DataFrame:
+    named = words.select(set_id, "word_no", "word", "set_size")
+    return materialize(named.toDF(set_id, "word_no", f"{side}_word", f"{side}_size"))
+
+
+def _parts(words: DataFrame, set_id: str, side: str, threshold: float, reach: int) -> DataFrame:
+    """A hash of the ``members`` in every ``part`` of each set, for the bands within ``reach``."""
+    # A little wider than the greatest size ratio, so that rounding cannot part a pair by two bands.
+    band_width, size = 1e-6 - math.log(threshold), f"{side}_size"
+    own = F.floor(F.log(size) / band_width)
+    bands = F.explode(F.sequence(own - reach, own + reach)).alias("band")
+    size_bound = F.exp((F.col("band") + 1) * band_width) + 1
+    most_differences = F.floor(size_bound * (1 - threshold) / threshold)
+
+    places = words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    member = F.xxhash64("word_no", "place").alias("member")
+    members = places.where(F.getbit(f"{side}_word", "place") == 1).select("*", member, bands)
+    part = F.pmod("member", most_differences + 1).alias("part")
+    # Two sets may also agree on a part in which neither has a member.
+    sets = words.select(set_id, size).distinct().select("*", bands)
+    every_part = sets.select("*", F.explode(F.sequence(F.lit(0), most_differences)), F.lit(0))
+    rows = members.select(set_id, size, "band", part, "member").union(every_part)
+    return rows.groupBy(set_id, size, "band", "part").agg(F.bit_xor("member").alias("members"))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questmill.functions.basics import concat_present, map_of
-from questmill.functions.binary import byte_length
 from questmill.functions.characters import (
     NO_SPELL,
     gauge_percent,
@@ -19,8 +18,7 @@ from questmill.functions.characters import (
     is_empty_hand,
     split_weapon,
 )
-from questmill.functions.flags import is_bit_set
-from questmill.operators.common.bitmaps import set_bits
+from questmill.operators.common.bitmaps import has_bit, set_bits
 from questmill.operators.common.joins import lookup
 from questmill.operators.gamedata.entities import FLAGGED_KINDS
 from questmill.operators.players.saves import all_slots, shown_slots
@@ -38,16 +36,25 @@ ATTRIBUTES = (
 GAUGES = ("hp", "fp", "sp")
 HOLDERS = ("lefthand", "righthand", "arrows", "bolts", "spells")
 
+# What a player card takes from a save.
+CARD_FIELDS = [
+    *("account_id", "version", "slots", "selected_slot", "active", "name", "level"),
+    *("seconds_played", "runes", "deaths", "attrs", *GAUGES, "flags"),
+]
+
 _SLOT = ["account_id", "version", "slot"]
 
 
 def set_entries(slots: DataFrame, keys: Sequence[str], entries: DataFrame) -> DataFrame:
     """One row of a slot's ``keys`` and an entry's columns for each entry that the slot has set."""
-    return set_bits(slots, keys, "event_flags").join(entries, "bit")
+    return set_bits(slots, keys, "flags").join(entries, "bit")
 
 
 def player_cards(saves: DataFrame, entries: DataFrame) -> DataFrame:
-    """The shown character's profile, attributes, gauges and counts of bosses and waypoints."""
+    """The shown character's profile, attributes, gauges and counts of bosses and waypoints.
+
+    ``saves`` is read twice, so that the many columns of a card are not repeated for each set bit.
+    """
     shown = shown_slots(saves)
     counts = set_entries(shown, ["account_id"], entries).groupBy("account_id").agg(
         F.count_if(F.col("kind") == "boss").alias("bosses"),
@@ -120,7 +127,7 @@ def hands(saves: DataFrame) -> DataFrame:
 def resting_places(saves: DataFrame, waypoints: DataFrame) -> DataFrame:
     """The waypoint that the shown character last rested at, and whether it is unlocked."""
     shown = shown_slots(saves).select(
-        "account_id", "slot", F.col("last_waypoint_id").alias("id"), "event_flags"
+        "account_id", "slot", F.col("last_waypoint_id").alias("id"), "flags"
     )
     return shown.join(waypoints, "id", "left").select(
         "account_id",
@@ -128,7 +135,7 @@ def resting_places(saves: DataFrame, waypoints: DataFrame) -> DataFrame:
         F.col("id").alias("waypoint_id"),
         "name",
         "place_name",
-        is_bit_set("event_flags", "bit").alias("is_unlocked"),
+        has_bit("flags", "bit").alias("is_unlocked"),
     )
 
 
@@ -165,14 +172,16 @@ def defeated_bosses(saves: DataFrame, bosses: DataFrame) -> DataFrame:
 
 def unlocked_ids(saves: DataFrame, data_rows: DataFrame) -> DataFrame:
     """Per slot and kind the ids of the data rows that are set, in catalog order; maybe none."""
-    slots, keys = all_slots(saves), ["account_id", "slot"]
-    in_order = F.sort_array(F.collect_list(F.struct("data_order", "id")))["id"]
-    lists = set_entries(slots, keys, data_rows).groupBy(*keys, "kind").agg(in_order.alias("ids"))
-    return (
-        slots.select(*keys, F.explode(F.lit(list(FLAGGED_KINDS))).alias("kind"))
-        .join(lists, [*keys, "kind"], "left")
-        .withColumn("ids", F.coalesce("ids", F.array().cast("array<bigint>")))
-    )
+    keys = ["account_id", "slot"]
+
+    def ids(kind: str) -> Column:
+        of_kind = F.when(F.col("kind") == kind, F.struct("data_order", "id"))
+        return F.sort_array(F.collect_list(of_kind))["id"].alias(kind)
+
+    bits = set_bits(all_slots(saves), keys, "flags", keep=F.lit(True))
+    lists = bits.join(data_rows, "bit", "left").groupBy(*keys).agg(*map(ids, FLAGGED_KINDS))
+    by_kind = map_of({kind: kind for kind in FLAGGED_KINDS})
+    return lists.select(*keys, F.explode(by_kind).alias("kind", "ids"))
 
 
 def waypoint_checklist(saves: DataFrame, waypoints: DataFrame) -> DataFrame:
@@ -180,20 +189,18 @@ def waypoint_checklist(saves: DataFrame, waypoints: DataFrame) -> DataFrame:
 
     ``is_set`` is null for a waypoint whose flag lies beyond the end of the bitmap.
     """
-    shown = shown_slots(saves).withColumn("bitmap_bits", byte_length("event_flags") * 8)
-    unlocked = set_entries(shown, ["account_id", "bitmap_bits"], waypoints)
-    entered = unlocked.select("account_id", "bitmap_bits", "place_id").distinct()
-    ticks = unlocked.select("account_id", "id", F.lit(True).alias("ticked"))
-    is_set = F.when(F.col("bit") < F.col("bitmap_bits"), F.col("ticked").isNotNull())
-    return (
-        entered.join(waypoints, "place_id")
-        .join(ticks, ["account_id", "id"], "left")
-        .select(
-            "account_id",
-            F.col("id").alias("waypoint_id"),
-            F.col("place_id").alias("map_id"),
-            is_set.alias("is_set"),
-        )
+    shown = shown_slots(saves).withColumn("bitmap_bits", F.col("flags.size") * 8)
+    entered = (
+        set_entries(shown, ["account_id", "bitmap_bits"], waypoints)
+        .groupBy("account_id", "bitmap_bits", "place_id")
+        .agg(F.collect_list("id").alias("unlocked"))
+    )
+    is_known = F.col("bit") < F.col("bitmap_bits")
+    return entered.join(waypoints, "place_id").select(
+        "account_id",
+        F.col("id").alias("waypoint_id"),
+        F.col("place_id").alias("map_id"),
+        F.when(is_known, F.array_contains("unlocked", F.col("id"))).alias("is_set"),
     )
 
 

@@ -6,23 +6,34 @@ account into one task. Versions are times in seconds, and the calendar gives the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from questmill.functions.basics import descending, floor_div
-from questmill.functions.binary import byte_range
+from questmill.functions.binary import byte_length
 from questmill.functions.characters import level_band
+from questmill.functions.flags import bit_byte_offset
 from questmill.functions.times import SECONDS_PER_DAY
-from questmill.operators.common.bitmaps import set_words
+from questmill.operators.common.bitmaps import cut_to, set_words
+from questmill.operators.common.joins import broadcast_if_small, lookup, union_all
 from questmill.operators.common.keyed import first_per_key
-from questmill.operators.common.ordering import SLICE, range_slices, with_max_before
+from questmill.operators.common.ordering import (
+    SLICE,
+    range_slices,
+    with_max_before,
+    with_maxima_before,
+)
 from questmill.operators.players.saves import (
     SAVE_KEY,
+    active_slot,
     characters,
+    is_readable,
     readable_saves,
     recency,
     slot_numbers,
+    slots_present,
 )
+from questmill.runtime.scratch import materialize
 
 # Keeps the rank of an estimated quantile within 0.01 percent of the true one.
 _QUANTILE_ACCURACY = 10_000
@@ -70,7 +81,7 @@ def slot_steps(links: DataFrame, saves: DataFrame, fields: Sequence[str]) -> Dat
     """Each ``slot`` that both saves of a link have, with ``<field>`` and ``previous_<field>``.
 
     Saves are ordered on their narrow keys alone; their fields are joined in afterwards by id, and
-    never by broadcast, as bitmaps are far larger than their files suggest.
+    never by broadcast, as they may be far larger than their files suggest.
     """
     contents = saves.select("upload_id", "slots", *fields).dropDuplicates(["upload_id"])
     previous = contents.toDF(*(f"previous_{name}" for name in contents.columns))
@@ -87,16 +98,16 @@ def slot_steps(links: DataFrame, saves: DataFrame, fields: Sequence[str]) -> Dat
 
 def rollbacks(uploads: DataFrame) -> DataFrame:
     """The slots that lost play time or flags between two consecutive saves."""
-    fields = ["seconds_played", "event_flags"]
+    fields = ["seconds_played", "flags"]
     steps = slot_steps(history_links(uploads), readable_saves(uploads), fields)
     seconds_lost = F.greatest(F.col("previous_seconds_played") - F.col("seconds_played"), F.lit(0))
-    comparable = byte_range("previous_event_flags", 0, F.octet_length("event_flags"))
+    comparable = cut_to("previous_flags", F.col("flags.size"))
     keys = ["account_id", "version", "slot", "previous_version", "seconds_lost"]
     lost = set_words(
         steps.withColumn("seconds_lost", seconds_lost),
         keys,
         comparable,
-        unless="event_flags",
+        unless="flags",
         keep=F.col("seconds_lost") > 0,
     )
     return lost.groupBy(*keys).agg(F.sum(F.bit_count("word")).alias("flags_lost"))
@@ -124,22 +135,32 @@ def play_sessions(uploads: DataFrame, gap_seconds: int) -> DataFrame:
     """Each account's save times, grouped into sessions that pauses over ``gap_seconds`` divide.
 
     No session can start inside a stretch of ``gap_seconds``, so the saves are first reduced to one
-    row per stretch. An account's window is then bounded by the calendar, not by its uploads.
+    row per stretch. Pauses are counted within even slices of those, and then across the slices.
     """
     stretches = (
         uploads.where("file_exists")
-        .groupBy("account_id", floor_div("version", gap_seconds))
+        .groupBy("account_id", floor_div("version", gap_seconds).alias("stretch"))
         .agg(
             F.min("version").alias("first"),
             F.max("version").alias("last"),
             F.size(F.collect_set("version")).alias("saves"),
         )
     )
-    in_time = Window.partitionBy("account_id").orderBy("first")
-    follows_pause = F.col("first") - F.lag("last").over(in_time) > gap_seconds
+    sliced, by_slice = range_slices(stretches, ["account_id", "first"]), ["account_id", SLICE]
+
+    def pauses_within(*keys: str) -> Column:
+        in_time = Window.partitionBy(*keys).orderBy("first")
+        return F.count_if(F.col("first") - F.lag("last").over(in_time) > gap_seconds).over(in_time)
+
+    counted = sliced.withColumn("pauses", pauses_within(*by_slice))
+    slices = counted.groupBy(by_slice).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("pauses").alias("inner")
+    )
+    inner_before = F.sum("inner").over(Window.partitionBy("account_id").orderBy("first"))
+    before = inner_before - F.col("inner") + pauses_within("account_id")
     return (
-        stretches.withColumn("follows_pause", follows_pause)
-        .withColumn("session_no", F.count_if("follows_pause").over(in_time))
+        counted.join(slices.select(*by_slice, before.alias("before")), by_slice)
+        .withColumn("session_no", F.col("before") + F.col("pauses"))
         .groupBy("account_id", "session_no")
         .agg(
             F.min("first").alias("first_version"),
@@ -150,6 +171,79 @@ def play_sessions(uploads: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def views_at_refreshes(refreshes: DataFrame, uploads: DataFrame, choices: DataFrame) -> DataFrame:
+    """The save and character that each distinct ``account_id`` and ``requested_at`` showed.
+
+    ``choices`` has ``account_id``, ``received_at``, ``upload_id`` and ``selected_slot``; the seen
+    one with the greatest id holds. Saves, choices and refreshes share one timeline per account,
+    which is scanned in slices on narrow columns.
+    """
+    saves = readable_saves(uploads)
+    moment, choice = F.col("received_at").alias("requested_at"), ["upload_id", "selected_slot"]
+    made = choices.dropna(subset=["account_id", "received_at", *choice])
+    events = [
+        saves.select("account_id", moment, recency().alias("save")),
+        made.select("account_id", moment, F.struct(*choice).alias("choice")),
+        refreshes.select("account_id", "requested_at", F.lit(True).alias("is_refresh")).distinct(),
+    ]
+    # A null sorts first, so a refresh sees what arrives at the same instant.
+    order = ["requested_at", "is_refresh"]
+    timeline = union_all(events, fill_missing=True).dropna(subset="account_id")
+    seen = with_maxima_before(
+        range_slices(timeline, ["account_id", *order, "save", "choice"]),
+        ["account_id"],
+        order,
+        {"loaded": F.col("save"), "holding": F.col("choice")},
+    )
+    shown = seen.where("is_refresh").select(
+        "account_id",
+        "requested_at",
+        descending("loaded.earliness").alias("upload_id"),
+        "loaded.version",
+        "holding.selected_slot",
+    )
+    fields = ["name", "level", "seconds_played"]
+    contents = saves.select("upload_id", "slots", active_slot().alias("active_slot"), *fields)
+    has_save, slot = F.col("upload_id").isNotNull(), F.coalesce("selected_slot", "active_slot")
+    exists = slot.between(0, F.col("slots") - 1)
+    return lookup(shown, contents.distinct(), "upload_id").select(
+        "account_id",
+        "requested_at",
+        F.when(exists, "ok").when(has_save, "no_slot").otherwise("no_save").alias("status"),
+        "upload_id",
+        "version",
+        F.when(has_save, slot).alias("slot"),
+        F.when(has_save, F.col("selected_slot").isNotNull()).alias("chosen"),
+        *(F.when(exists, F.get(field, slot)).alias(field) for field in fields),
+    )
+
+
+def short_bitmaps(uploads: DataFrame, data_rows: DataFrame) -> DataFrame:
+    """The slots whose bitmap ends before the ``bit`` of some catalog rows, and how many of those.
+
+    The answer depends only on a bitmap's size. Distinct sizes and distinct byte offsets are merged
+    in one running total; there are no more of either than one whole bitmap has bytes.
+    """
+    sizes = F.transform("slot_data.event_flags", lambda flags: F.zeroifnull(byte_length(flags)))
+    each_slot = F.posexplode(F.slice(sizes, 1, slots_present())).alias("slot", "bitmap_size")
+    slots = materialize(uploads.where(is_readable()).select(*SAVE_KEY, each_slot))
+    per_byte = data_rows.groupBy(bit_byte_offset("bit").alias("offset")).agg(
+        F.count_if(F.col("kind") == "boss").alias("bosses"),
+        F.count_if(F.col("kind") == "waypoint").alias("waypoints"),
+    )
+    merged = union_all([per_byte, slots.select("bitmap_size").distinct()], fill_missing=True)
+    from_here = Window.orderBy(F.coalesce("offset", "bitmap_size").desc())
+    beyond = merged.select(
+        "bitmap_size",
+        F.sum("bosses").over(from_here).alias("bosses_beyond"),
+        F.sum("waypoints").over(from_here).alias("waypoints_beyond"),
+        F.min("offset").over(from_here).alias("first_offset"),
+        (F.max("offset").over(from_here) + 1 - F.col("bitmap_size")).alias("missing_bytes"),
+    )
+    short = slots.join(broadcast_if_small(beyond.dropna()), "bitmap_size").distinct()
+    return short.select("upload_id", "slot", "account_id", "version", *beyond.columns)
+
+
 def playtime_quantiles(uploads: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of play time per level band."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,9 @@ _FIRST_DAMAGE_ATTRIBUTE = ATTRIBUTES.index("strength")
 
 _FINE_CLUSTERS_PER_BUILD = 10
 _MERGE_ATTEMPTS = 50
-_ITERATIONS = 8
+# K-means ends once no centre moves further than this, however many steps that takes.
+_TOLERANCE = 1e-4
+_ANY_NUMBER_OF_STEPS = 2**31 - 1
 
 OUTLIER_SIGMAS = 3
 
@@ -33,6 +35,12 @@ def attribute_shares(characters: DataFrame) -> DataFrame:
     )
 
 
+def fit_clusters(points: DataFrame, count: int, seed: int) -> KMeansModel:
+    """K-means over all rows' ``shares``, run until it has converged."""
+    k_means = KMeans(k=count, tol=_TOLERANCE, maxIter=_ANY_NUMBER_OF_STEPS, seed=seed)
+    return k_means.fit(points.select(array_to_vector(F.col("shares")).alias("features")))
+
+
 def with_builds(points: DataFrame, builds: int, seed: int) -> DataFrame:
     """Add ``build``, the k-means cluster of each row's ``shares``. ``points`` is read many times.
 
@@ -42,9 +50,7 @@ def with_builds(points: DataFrame, builds: int, seed: int) -> DataFrame:
     """
     if points.isEmpty():
         return points.withColumn("build", F.lit(0))
-    fine = KMeans(k=builds * _FINE_CLUSTERS_PER_BUILD, maxIter=_ITERATIONS, seed=seed).fit(
-        points.select(array_to_vector(F.col("shares")).alias("features"))
-    )
+    fine = fit_clusters(points, builds * _FINE_CLUSTERS_PER_BUILD, seed)
     fine_centres = np.array(fine.clusterCenters())
     sizes = np.array(fine.summary.clusterSizes[: len(fine_centres)])
     centres = _merge_clusters(fine_centres[sizes > 0], sizes[sizes > 0], builds, seed)
@@ -160,8 +166,9 @@ def _merge_clusters(points: np.ndarray, weights: np.ndarray, k: int, seed: int)
         while len(centres) < k:
             remoteness = costs(centres).min(axis=1)
             centres = np.vstack([centres, random.choice(points, p=remoteness / remoteness.sum())])
-        for _ in range(_ITERATIONS):
-            nearest = costs(centres).argmin(axis=1)
+        before = np.inf
+        while np.linalg.norm(centres - before, axis=1).max() > _TOLERANCE:
+            before, nearest = centres.copy(), costs(centres).argmin(axis=1)
             for n in np.unique(nearest):
                 centres[n] = np.average(points[nearest == n], axis=0, weights=weights[nearest == n])
         return centres

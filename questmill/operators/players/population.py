@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from questmill.functions.basics import concat_present, quotient
-from questmill.functions.binary import byte_length
 from questmill.functions.characters import is_empty_hand, level_band, split_weapon
 from questmill.functions.flags import FLAGS_PER_BLOCK
 from questmill.operators.common.bitmaps import set_bits
@@ -23,8 +22,8 @@ def completion_rates(characters: DataFrame, bosses: DataFrame) -> DataFrame:
     The eligible characters are not paired with the bosses. Bitmap lengths are counted and merged
     with the bosses' bits in falling order, where a running total gives those that reach further.
     """
-    bitmaps = materialize(characters.select("level", "event_flags"))
-    ends = bitmaps.groupBy((byte_length("event_flags") * 8).alias("bit")).count().dropna()
+    bitmaps = materialize(characters.select("level", "flags"))
+    ends = bitmaps.groupBy((F.col("flags.size") * 8).alias("bit")).count().dropna()
     merged = bosses.select("id", "bit").unionByName(ends, allowMissingColumns=True)
     reached = with_sum_before(merged, [F.desc("bit"), F.asc_nulls_last("id")], "count", "eligible")
     victories = set_entries(bitmaps, ["level"], bosses).groupBy("id").agg(
@@ -76,7 +75,7 @@ def popular_weapons(characters: DataFrame, top: int) -> DataFrame:
 
 def unexplained_flags(characters: DataFrame, blocks: DataFrame, entities: DataFrame) -> DataFrame:
     """The flags that some character has set and that belong to no entity."""
-    per_bit = set_bits(characters, ["account_id", "level"], "event_flags").groupBy("bit").agg(
+    per_bit = set_bits(characters, ["account_id", "level"], "flags").groupBy("bit").agg(
         F.count("*").alias("characters"),
         F.count_distinct("account_id").alias("accounts"),
         F.min("level").alias("lowest_level"),
@@ -99,8 +98,8 @@ def flag_owners(
     """
     # Stored, because the numbers must stay the same if a task is run again.
     number = F.monotonically_increasing_id().alias("number")
-    numbered = materialize(characters.select(number, "event_flags"))
-    memberships = set_bits(numbered, ["number"], "event_flags")
+    numbered = materialize(characters.select(number, "flags"))
+    memberships = set_bits(numbered, ["number"], "flags")
     words = materialize(pack_members(memberships, "bit", "number"))
     flags = materialize(_with_flag_ids(describe_sets(words, "bit"), blocks))
 

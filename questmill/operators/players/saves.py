@@ -4,7 +4,8 @@ An upload is *readable* if it has both ``profiles`` and ``slot_data``. Its *slot
 positions present in both lists, and a *character* is a slot with a level above 0.
 
 A *save* is a readable upload with one array column per slot field. In that shape Spark can see
-which fields a job uses, and neither reads nor shuffles the others, above all the bitmaps.
+which fields a job uses, and neither reads nor shuffles the others. Its ``flags`` are the bitmaps
+in sparse form, so a whole bitmap never leaves the task that read it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from questmill.functions.basics import descending
 from questmill.functions.binary import uint_le
 from questmill.functions.times import age_in_units
+from questmill.operators.common.bitmaps import sparse
 from questmill.operators.common.keyed import last_per_key
 
 # What tells one save from another.
@@ -40,7 +42,7 @@ SLOT_FIELDS = {
     "arrows": "slot_data.arrows",
     "bolts": "slot_data.bolts",
     "spells": "slot_data.spells",
-    "event_flags": "slot_data.event_flags",
+    "flags": "slot_data.event_flags",
 }
 
 
@@ -63,7 +65,7 @@ def recency() -> Column:
 def readable_saves(uploads: DataFrame) -> DataFrame:
     """The readable uploads as saves, with their number of ``slots``. Copies stay."""
     readable = uploads.where(is_readable()).withColumn("slots", slots_present())
-    return readable.selectExpr(
+    saves = readable.selectExpr(
         "upload_id",
         "account_id",
         "version",
@@ -74,6 +76,7 @@ def readable_saves(uploads: DataFrame) -> DataFrame:
         "slots",
         *(f"{source} AS {field}" for field, source in SLOT_FIELDS.items()),
     )
+    return saves.withColumn("flags", F.transform("flags", sparse))
 
 
 def distinct_saves(uploads: DataFrame) -> DataFrame:
@@ -128,7 +131,7 @@ def summarize(saves: DataFrame) -> DataFrame:
         "version",
         F.slice("name", 1, F.col("slots")).alias("slot_names"),
         F.size(F.filter(levels, lambda level: level > 0)).alias("slot_count"),
-        _active_slot().alias("active_slot"),
+        active_slot().alias("active_slot"),
         _shown_slot().alias("shown_slot"),
     )
 
@@ -167,12 +170,13 @@ def save_ages(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _active_slot() -> Column:
+def active_slot() -> Column:
+    """The first slot that a save marks as active, or else 0."""
     return F.greatest(F.array_position("active", True) - 1, F.lit(0)).cast("int")
 
 
 def _shown_slot() -> Column:
-    return F.coalesce("selected_slot", _active_slot())
+    return F.coalesce("selected_slot", active_slot())
 
 
 def _at_slot(saves: DataFrame) -> DataFrame:

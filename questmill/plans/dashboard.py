@@ -7,9 +7,11 @@ Without one it builds what it needs of them from the input tables.
 from pyspark.sql import DataFrame, SparkSession
 
 from questmill.operators.gamedata.messages import DISPLAY_LANGUAGE
-from questmill.operators.players import dashboard
+from questmill.operators.players import dashboard, history
 from questmill.operators.players.saves import latest_saves, save_ages, summarize
 from questmill.plans.served_catalogs import served_catalogs
+from questmill.runtime.actions import run_together
+from questmill.runtime.scratch import materialize
 from questmill.sources.tables import Tables
 
 
@@ -25,8 +27,12 @@ def save_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_card(spark: SparkSession, data_dir: str, catalog_dir: str | None = None) -> DataFrame:
     """Show each account's character with its attributes, gauges and progress counts."""
-    entries = served_catalogs(spark, data_dir, catalog_dir).flag_entries()
-    return dashboard.player_cards(_latest(spark, data_dir), entries)
+    saves, entries = run_together(
+        spark,
+        lambda: materialize(_latest(spark, data_dir).select(dashboard.CARD_FIELDS)),
+        served_catalogs(spark, data_dir, catalog_dir).flag_entries,
+    )
+    return dashboard.player_cards(saves, entries)
 
 
 def loadout_report(
@@ -80,5 +86,19 @@ def waypoint_checklist(
     return dashboard.waypoint_checklist(_latest(spark, data_dir), waypoints)
 
 
+def replay_dashboard_views(
+    spark: SparkSession, data_dir: str, choices_path: str | None = None
+) -> DataFrame:
+    """Tell for every dashboard refresh which save and character it showed at that moment.
+
+    A refresh is an instant at which an account asked for icons. A chosen slot lasts until the next
+    choice. Choices come from the uploads, or from a Parquet table at ``choices_path`` with their
+    columns ``account_id``, ``received_at``, ``upload_id`` and ``selected_slot``.
+    """
+    tables = Tables(spark, data_dir)
+    choices = spark.read.parquet(choices_path) if choices_path else tables.saves
+    return history.views_at_refreshes(tables.icon_requests, tables.saves, choices)
+
+
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_saves(Tables(spark, data_dir).saves)

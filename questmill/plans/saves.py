@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questmill.functions.times import utc_date
-from questmill.operators.common.audits import disagreements
+from questmill.operators.common.audits import AuditError, disagreements
 from questmill.operators.players import history, saves
 from questmill.operators.players.saves import SAVE_KEY, SAVE_KEY_SCHEMA
 from questmill.plans.served_catalogs import served_catalogs
@@ -35,6 +35,20 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return disagreements(compared, *totals).distinct()
 
 
+def validate_bitmaps(
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Find the slots whose bitmaps are too short for the catalogs' flags; if ``strict``, fail."""
+    data_rows = served_catalogs(spark, data_dir, catalog_dir).flag_rows()
+    short = history.short_bitmaps(Tables(spark, data_dir).saves, data_rows)
+    if strict and (first := short.orderBy("upload_id", "slot").first()):
+        raise AuditError(
+            f"upload {first.upload_id}, slot {first.slot}: "
+            f"the bitmap ends before offset {first.first_offset}"
+        )
+    return short
+
+
 def progress_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the saves in which play time or flags went backward, as after restoring a backup."""
     return history.rollbacks(Tables(spark, data_dir).saves)

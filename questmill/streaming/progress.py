@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questmill.operators.common.bitmaps import set_bits
+from questmill.operators.common.bitmaps import SPARSE_BITMAP, set_bits
 from questmill.operators.gamedata.messages import DISPLAY_LANGUAGE
 from questmill.operators.players import dashboard
 from questmill.operators.players.history import accepted_saves, slot_steps
@@ -80,8 +80,7 @@ class DashboardRefresh(UploadJob):
 class NewUnlocks(UploadJob):
     """Appends an event for each boss or waypoint that an accepted save gains over the last one.
 
-    The bitmaps of each account's last accepted save are kept in a table rather than in Spark's
-    state store, as they can run to a megabyte.
+    The state is each account's last accepted save, with its bitmaps in sparse form.
     """
 
     name = "stream_new_unlocks"
@@ -90,11 +89,11 @@ class NewUnlocks(UploadJob):
         super().__init__(spark, out_dir)
         self._flags = catalogs.flag_entries()
         self._events = self.output.child("events")
-        schema = f"{SAVE_KEY_SCHEMA}, slots int, event_flags array<binary>"
+        schema = f"{SAVE_KEY_SCHEMA}, slots int, flags array<{SPARSE_BITMAP}>"
         self._bitmaps = KeyedTable(self.output, ["account_id"], schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return readable_saves(stream).select(*SAVE_KEY, "slots", "event_flags")
+        return readable_saves(stream).select(*SAVE_KEY, "slots", "flags")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         arrivals = materialize(batch.select(*SAVE_KEY))
@@ -109,8 +108,8 @@ class NewUnlocks(UploadJob):
         return self._events.read("unlocks", UNLOCKS)
 
     def _unlocks(self, links: DataFrame, saves: DataFrame) -> DataFrame:
-        steps = slot_steps(links, saves, ["event_flags"]).dropna()
-        gained = set_bits(steps, [*SAVE_KEY, "slot"], "event_flags", unless="previous_event_flags")
+        steps = slot_steps(links, saves, ["flags"]).dropna()
+        gained = set_bits(steps, [*SAVE_KEY, "slot"], "flags", unless="previous_flags")
         return gained.join(self._flags, "bit").select(*SAVE_KEY, "slot", "kind", "id")
 
 

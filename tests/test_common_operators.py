@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from questmill.functions.basics import bind
 from questmill.operators.common import audits, bitmaps, columns, ordering, set_similarity
 from questmill.operators.common.edit_distance import near_matches
 from questmill.operators.common.iteration import follow_pointers
@@ -138,11 +139,23 @@ def test_set_bits_equal_a_scan_of_every_bit(spark):
     samples = [None, b"", b"\xff" * 9, bytes(70), *map(sparse, (1, 5, 64, 4096, 4099))]
     pairs = list(enumerate(itertools.product(samples, repeat=2)))
     rows = spark.createDataFrame([(n, *pair) for n, pair in pairs], "n int, a binary, b binary")
+    rows = rows.withColumns({name: bind(F.col(name), bitmaps.sparse) for name in "ab"})
     assert_rows(
         bitmaps.set_bits(rows, ["n"], "a"), [(n, bit) for n, (a, _) in pairs for bit in bits(a)]
     )
     gained = [(n, bit) for n, (a, b) in pairs for bit in bits(a) - bits(b)]
     assert_rows(bitmaps.set_bits(rows, ["n"], "a", unless="b"), gained)
+    within = [(n, bit) for n, (a, b) in pairs for bit in bits((a or b"")[: len(b or b"")])]
+    assert_rows(bitmaps.set_bits(rows, ["n"], bitmaps.cut_to("a", F.col("b.size"))), within)
+    tried = [0, 7, 71, 72, 489, 511, 512, 32_780]
+    answers = [
+        (n, bit, bit in known if bit < 8 * len(a or b"") else None)
+        for n, (a, _) in pairs
+        for known in [bits(a)]
+        for bit in tried
+    ]
+    asked = rows.withColumn("bit", F.explode(F.lit(tried)))
+    assert_rows(asked.select("n", "bit", bitmaps.has_bit("a", "bit")), answers)
 
 
 def test_no_pair_within_two_edits_is_missed(spark):

@@ -5,10 +5,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from questmill import duckdb_sql
+from questmill.operators.players import models
 from questmill.plans import dashboard, insights, saves
-from tests.support import NOON, assert_rows, physical_plan, published, run_sql, settings
+from questmill.streaming import progress
+from tests import tiny_game
+from tests.support import NOON, assert_rows, physical_plan, plan_steps, published, run_sql, settings
 
 
 def upload(account_id: str, **slot) -> dict:
@@ -68,6 +72,15 @@ def test_builds_are_nearly_as_tight_as_the_best_of_many_runs(spark, medium_dir,
     assert np.array([row.centre for row in stored]) == pytest.approx(means)
 
 
+def test_k_means_goes_on_until_its_centres_stand_still(spark):
+    points = np.random.default_rng(0).random((2000, 2))
+    rows = spark.createDataFrame(zip(points.tolist()), "shares array<double>")
+    centres = np.array(models.fit_clusters(rows, 12, seed=0).clusterCenters())
+    nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    means = np.array([points[nearest == n].mean(axis=0) for n in range(12)])
+    assert means == pytest.approx(centres, abs=1e-4)
+
+
 @pytest.mark.parametrize("kinds", [1, 3])
 def test_equal_shares_get_one_build_even_if_there_are_few(spark, make_tables, kinds):
     uploads = [upload(str(n), attrs=[n * (1 + n % kinds), *[n] * 7]) for n in range(1, 10)]
@@ -130,6 +143,21 @@ def test_saves_with_every_flag_set_do_not_pair_all_flags_with_all_bosses(spark,
     )
 
 
+def test_flags_of_like_frequency_are_not_all_compared(spark, make_tables):
+    bits = np.random.default_rng(0).integers(0, 2, (64, 12_000), np.uint8)
+    bits[:, 6000] = bits[:, 5]
+    bits[np.flatnonzero(bits[:, 5])[:2], 6000] = 0
+    data_dir = make_tables(
+        saves=[upload(str(n), event_flags=np.packbits(bits[n]).tobytes()) for n in range(64)],
+        flag_blocks=[{"block": n, "block_slot": n} for n in range(12)],
+        entity_rows=[{"row_no": n, "kind": "boss", "id": n, "eventflag_id": n} for n in range(6000)],
+    )
+    owners, size = insights.infer_flag_owners(spark, data_dir), int(bits[:, 5].sum())
+    joins = [step for step in plan_steps(owners) if "Join" in step.nodeName()]
+    assert max(step.metrics().apply("numOutputRows").value() for step in joins) < 6000**2 / 100
+    assert_rows(owners.collect(), [(6000, 5, size - 2, (size - 2) / size)])
+
+
 def test_no_curve_is_fitted_through_a_single_play_time(spark, make_tables):
     uploads = [upload(str(n), level=n, seconds_played=7) for n in (1, 2, 50)]
     result = insights.level_outliers(spark, make_tables(saves=uploads))
@@ -172,3 +200,39 @@ def test_reports_that_need_no_bitmap_read_none(spark, small_dir, job):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
         read = " ".join(re.findall("ReadSchema: .*", physical_plan(job(spark, small_dir))))
     assert "slot_data" in read and "event_flags" not in read
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        dashboard.player_card,
+        dashboard.resting_places,
+        dashboard.progress_report,
+        dashboard.defeated_bosses,
+        dashboard.unlocked_ids,
+        dashboard.waypoint_checklist,
+        saves.progress_rollbacks,
+        progress.stream_refresh_dashboard,
+        progress.stream_new_unlocks,
+    ],
+)
+def test_whole_bitmaps_are_never_sorted_or_shuffled(spark, make_tables, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(rows) -> str:
+        return spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+    def record_and_write(writer, *args, **options):
+        plans.append(explained(writer._df))
+        write(writer, *args, **options)
+
+    data_dir = make_tables(**tiny_game.TABLES)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    result = job(spark, data_dir)
+    steps = "".join([*plans, explained(result)]).split("\n\n")
+    moving = [step for step in steps if re.match(r"\s*\(\d+\) \w*(Sort|Exchange)", step)]
+    assert moving and not [step for step in moving if re.search("event_flags|slot_data", step)]
+    shuffles = [step for step in plan_steps(result) if step.nodeName() == "Exchange"]
+    assert sum(step.metrics().apply("dataSize").value() for step in shuffles) < 100_000
+    if job.__module__ == dashboard.__name__:
+        assert len([step for step in steps if re.search("ReadSchema: .*event_flags", step)]) == 1
