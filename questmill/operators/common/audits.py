@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StructField
 
 from questmill.functions.basics import names_where
 from questmill.runtime.actions import run_together
@@ -50,3 +50,42 @@ def matching_cells(rows: DataFrame, columns: Sequence[str], text: str) -> DataFr
         if not isinstance(rows.schema[name].dataType, FloatType | DoubleType)
     }
     return rows.withColumn("column_name", F.explode(names_where(matches)))
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Per column: its place and type, its empty cells, and the spread of the others.
+
+    Null, NaN and the empty text are empty. All columns are profiled in one pass.
+    """
+
+    def cell(position: int, field: StructField) -> Column:
+        is_integer = isinstance(field.dataType, IntegralType)
+        is_number = isinstance(field.dataType, NumericType)
+        kind = "integer" if is_integer else "float" if is_number else "text"
+        value = F.col(f"c{position}")
+        values = {
+            "integer": value.try_cast("bigint"),
+            "float": F.nanvl(value.try_cast("double"), F.lit(None)),
+            "text": F.nullif(value.cast("string"), F.lit("")),
+        }
+        header = {"column_name": field.name, "position": position, "column_type": kind}
+        return F.struct(
+            *(F.lit(part).alias(name) for name, part in header.items()),
+            *(F.when(F.lit(name == kind), part).alias(name) for name, part in values.items()),
+        )
+
+    column = ["column_name", "position", "column_type"]
+    numbered = rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
+    cells = numbered.select(F.inline(F.array(*(cell(*field) for field in enumerate(rows.schema)))))
+    number = F.coalesce("float", F.col("integer").cast("double"))
+    is_empty = number.isNull() & F.isnull("text")
+    per_value = cells.groupBy(cells.columns).count()
+    return per_value.groupBy(column).agg(
+        F.sum("count").alias("records"),
+        F.sum(F.when(is_empty, F.col("count")).otherwise(0)).alias("empty_cells"),
+        F.count_if(~is_empty).alias("distinct_values"),
+        F.min(number).alias("min_number"),
+        F.max(number).alias("max_number"),
+        F.min("text").alias("min_text"),
+        F.max("text").alias("max_text"),
+    )

@@ -4,6 +4,7 @@ A label is expanded into ranked candidates, and the candidates are joined to the
 their exact and their normalized spelling. Each distinct label is resolved once.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -47,21 +48,38 @@ def candidates(
     """The names that each label may stand for; a lower ``rank`` is a better guess.
 
     The rules rewrite a label into a tree of ever shorter texts. A text's rank spells the way to
-    it, so ranks sort depth first. The tree is grown inside the label's row and joined to the
-    aliases once, whatever its depth. An alias then replaces all that lies below its text.
+    it, so ranks sort depth first. A text with an alias is followed by that and not rewritten. The
+    tree may repeat a text very often, so the few distinct texts are joined to the aliases first.
+    Both steps happen inside the label's row, whatever the depth.
     """
-    tree = _rewrite_tree(F.col("label"), F.col("kind") == CHARACTER, rules)
-    texts = lookup(labels.select(*_LABEL, F.inline(tree)), aliases, ["kind", "text"])
-
-    rank, has_alias = F.col("rank"), F.col("alias").isNotNull()
-    # Ranks are strings of digits, so this sorts after all below a text and before all that follows.
-    past_subtree = F.concat(rank, F.lit("~"))
-    earlier = _by_rank().rowsBetween(Window.unboundedPreceding, -1)
-    is_replaced = F.max(F.when(has_alias, past_subtree)).over(earlier) > rank
-    text_and_alias = F.create_map(rank, "text", past_subtree, "alias")
+    label, is_character = F.col("label"), F.col("kind") == CHARACTER
+
+    def distinct_rewrites(texts: Column, is_top: Column) -> Column:
+        rewritten = F.transform(texts, lambda text: _rewrites(text, is_character & is_top, rules))
+        return F.array_distinct(F.filter(F.flatten(rewritten), lambda text: text != ""))
+
+    def node(rank: Column, text: Column) -> Column:
+        alias = F.try_element_at("aliases", text)
+        return F.struct(rank.alias("rank"), text.alias("text"), alias.alias("alias"))
+
+    def children(nodes: Column, is_top: Column) -> Column:
+        def of_one(parent: Column) -> Column:
+            texts = _rewrites(parent["text"], is_character & is_top, rules)
+            return F.transform(texts, lambda text, n: node(F.concat(parent["rank"], n), text))
+
+        parents = F.filter(nodes, lambda parent: parent["alias"].isNull())
+        return F.filter(F.flatten(F.transform(parents, of_one)), lambda child: child["text"] != "")
+
+    texts = F.array_distinct(_all_levels(label, "string", distinct_rewrites, F.length(label)))
+    each_text = labels.select(*_LABEL, F.explode(texts).alias("text"))
+    pairs = F.collect_list(F.when(F.col("alias").isNotNull(), F.struct("text", "alias")))
+    own_aliases = lookup(each_text, aliases, ["kind", "text"]).groupBy(*_LABEL)
+    node_type = "struct<rank string, text string, alias string>"
+    tree = _all_levels(node(F.lit(""), label), node_type, children, F.length(label))
+    text_and_alias = F.create_map("rank", "text", F.concat("rank", F.lit("0")), "alias")
     return (
-        texts.withColumn("is_replaced", F.coalesce(is_replaced, F.lit(False)))
-        .where(~F.col("is_replaced"))
+        own_aliases.agg(F.map_from_entries(pairs).alias("aliases"))
+        .select(*_LABEL, F.inline(tree))
         .select(*_LABEL, F.explode(text_and_alias).alias("rank", "candidate"))
         .where(F.col("candidate").isNotNull())
     )
@@ -149,31 +167,28 @@ def _spellings(text: str) -> Column:
     return F.explode(both).alias("is_exact", "spelling")
 
 
-def _rewrite_tree(label: Column, is_character: Column, rules: LabelRules) -> Column:
-    """The label and all its rewrites as ``array<struct<rank, text>>``, ignoring aliases."""
+def _rewrites(text: Column, as_character: Column, rules: LabelRules) -> Column:
+    """What the rules make of a text, in order; null where one does not apply.
 
-    def node(rank: Column, text: Column) -> Column:
-        return F.struct(rank.alias("rank"), text.alias("text"))
-
-    def rewrites(parent: Column) -> Column:
-        text, right = parent["text"], text_after(parent["text"], rules.separator)
-        as_place = F.array(
-            F.when(~right.isin(*rules.generic_landmarks), right),
-            text_before(text, rules.separator),
-            without_suffix(text, *rules.place_suffixes),
-        )
-        # Only a whole character label sheds a character suffix; the rest is read as a place.
-        as_character = F.array(without_suffix(text, *rules.character_suffixes))
-        texts = F.when(is_character & (parent["rank"] == ""), as_character).otherwise(as_place)
-        children = F.transform(texts, lambda child, n: node(F.concat(parent["rank"], n), child))
-        return F.filter(children, lambda child: child["text"] != "")
+    Only a whole character label sheds a character suffix; the rest is read as a place.
+    """
+    right = text_after(text, rules.separator)
+    of_place = F.array(
+        F.when(~right.isin(*rules.generic_landmarks), right),
+        text_before(text, rules.separator),
+        without_suffix(text, *rules.place_suffixes),
+    )
+    of_character = F.array(without_suffix(text, *rules.character_suffixes))
+    return F.when(as_character, of_character).otherwise(of_place)
+
+
+def _all_levels(root: Column, node_type: str, below: Callable, depth: Column) -> Column:
+    """The nodes of a tree no deeper than ``depth``; ``below(level, is_top)`` is the next level."""
 
-    def grow(levels: Column, _step: Column) -> Column:
+    def grow(levels: Column, step: Column) -> Column:
         deepest = F.element_at(levels, -1)
-        deeper = F.array_append(levels, F.flatten(F.transform(deepest, rewrites)))
+        deeper = F.array_append(levels, below(deepest, step == 1))
         return F.when(F.size(deepest) > 0, deeper).otherwise(levels)
 
-    levels_type = "array<array<struct<rank string, text string>>>"
-    root = F.array(F.array(node(F.lit(""), label))).cast(levels_type)
-    # Every rewrite shortens its text, so a tree is no deeper than its label is long.
-    return F.flatten(F.aggregate(F.sequence(F.lit(1), F.length(label)), root, grow))
+    top = F.array(F.array(root)).cast(f"array<array<{node_type}>>")
+    return F.flatten(F.aggregate(F.sequence(F.lit(1), depth), top, grow))

@@ -141,16 +141,17 @@ def overlay(stored: DataFrame, layer: DataFrame) -> DataFrame:
     """The rows to upsert when one layer of effective entries is laid over the ``stored`` texts.
 
     A layer is the base game or one add-on. A stored text from a later add-on stays on top, so
-    layers may arrive in any order. ``files`` counts the layers that have a message.
+    layers may arrive in any order, and again. ``layers`` lists those that have a message.
     """
     keys = ["lang", "tag", "id"]
-    below = stored.select(*keys, F.struct("dlc", "text").alias("stored"), "files")
-    top = F.greatest(F.struct("dlc", "text"), F.col("stored"))
+    below = stored.select(*keys, F.struct("dlc", "text").alias("stored"), "layers")
+    own = F.coalesce("dlc", F.lit(""))
+    top = F.when(F.col("stored.dlc") > own, F.col("stored")).otherwise(F.struct("dlc", "text"))
     return layer.join(below, keys, "left").select(
         *keys,
         top["text"].alias("text"),
         top["dlc"].alias("dlc"),
-        (F.zeroifnull("files") + 1).alias("files"),
+        F.array_union(F.coalesce("layers", F.array()), F.array(own)).alias("layers"),
     )
 
 

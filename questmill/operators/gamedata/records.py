@@ -152,6 +152,12 @@ def decode_table(records: DataFrame, fields: Sequence[Row], keep: Sequence[str])
     return records.select(*keep, *values).toDF(*keep, *_distinct_names(fields, taken=keep))
 
 
+def text_columns(fields: Sequence[Row]) -> list[str]:
+    """The columns that hold text in a decoded table, whatever their values look like."""
+    names = zip(_distinct_names(fields, taken=["id", "row_name"]), fields)
+    return ["row_name", *(name for name, f in names if VALUE_TYPES[f.field_type] == "string")]
+
+
 def with_fitting_version(records: DataFrame, versions: Sequence[Row]) -> DataFrame:
     """Add ``version``: that of the newest layout which is as wide as the record, if any."""
     newest_first = sorted(versions, key=lambda layout: layout.version, reverse=True)

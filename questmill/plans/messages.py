@@ -14,7 +14,7 @@ from questmill.sources.tables import Tables
 IMPORTED = """
     lang string, file_name string, position bigint, tag string, dlc string, id bigint, text string
 """
-EFFECTIVE = "lang string, tag string, id bigint, text string, dlc string, files bigint"
+EFFECTIVE = "lang string, tag string, id bigint, text string, dlc string, layers array<string>"
 
 
 def import_message_files(
@@ -58,16 +58,22 @@ def merge_addon_messages(
 ) -> DataFrame:
     """Keep one table of the texts in effect: the base game's, overlaid by each add-on in turn.
 
-    Every layer is one commit, so a restart or a new add-on costs only the layers not yet applied.
+    Every layer is one commit, so a rerun costs only the layers that are new or were corrected.
+    ``files`` counts the layers that have a message. Nothing is ever deleted.
     """
     entries = messages.with_tag(Tables(spark, data_dir).messages)
     output = OutputFolder.for_job(spark, out_dir, "merge_addon_messages")
     effective = KeyedTable(output, ["lang", "tag", "id"], EFFECTIVE)
-    addons = collect_metadata(entries.select("dlc").dropna().distinct(), "add-ons")
-    for dlc in [None, *sorted(row.dlc for row in addons)]:
-        layer = messages.effective_entries(entries.where(F.col("dlc").eqNullSafe(dlc)))
-        effective.upsert(dlc or "base", messages.overlay(effective.read(), layer))
-    return effective.read()
+    digest = F.bit_xor(F.xxhash64("entry_no", "lang", "tag", "id", "text")).alias("digest")
+    digests = collect_metadata(entries.groupBy("dlc").agg(digest).orderBy("dlc"), "add-ons")
+    # A label is the layer, a digest of its entries and a serial number. The last one counts.
+    applied = dict(c.label.rsplit(":", 2)[:2] for c in output.commits if ":" in c.label)
+    for dlc, content in digests:
+        if applied.get(name := dlc or "base") != str(content):
+            layer = messages.effective_entries(entries.where(F.col("dlc").eqNullSafe(dlc)))
+            label = f"{name}:{content}:{len(output.commits)}"
+            effective.upsert(label, messages.overlay(effective.read(), layer))
+    return effective.read().withColumn("files", F.size("layers").cast("bigint")).drop("layers")
 
 
 def search_messages(

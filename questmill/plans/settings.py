@@ -1,20 +1,33 @@
 """Decoding and searching the game's binary settings tables."""
 
+from collections.abc import Sequence
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from questmill.operators.common.audits import matching_cells
+from questmill.operators.common.audits import column_profile, matching_cells
 from questmill.operators.common.joins import union_all
 from questmill.operators.gamedata import name_lists, records
 from questmill.runtime.actions import collect_metadata, run_together
+from questmill.runtime.filesystem import FileSystem
 from questmill.runtime.scratch import materialize
-from questmill.sources.csv_files import write_csv
-from questmill.sources.outputs import OutputFolder, parquet_write
+from questmill.sources.csv_files import scan_csv, write_csv
+from questmill.sources.outputs import OutputFolder, empty_table, parquet_write
 from questmill.sources.tables import Tables
 
+# The fields that the readers of a table count on, whatever its definition holds at the moment.
+DECLARED_FIELDS = {
+    "ArmorParam": """
+        price bigint, weight double, defense bigint, wear bigint, body_part bigint, poise double,
+        model_code string, resist bigint, pad string
+    """
+}
+
+_TABLE_FOLDER = "param="
+
 
 def resolve_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each settings table to its record definition and that definition's latest version."""
@@ -35,27 +48,37 @@ def decode_param_tables(
     else ``all_fields`` that were ever defined. Tables without a definition are reported, and
     records of the wrong length are quarantined.
     """
+    output = OutputFolder.for_job(spark, out_dir, "decode_param_tables")
+    return records.decode_cells(_export_all(Tables(spark, data_dir), output, version, all_fields))
+
+
+def reload_param_tables(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, as_text: Sequence[str] = ()
+) -> DataFrame:
+    """Read the decoded CSV tables back with inferred types, and profile every column.
+
+    ``csv_dir`` has a folder ``param=<name>`` per table, as ``decode_param_tables`` publishes them;
+    without it they are decoded first. Columns that a definition gives as text or bytes, and those
+    named in ``as_text``, are not inferred, so that digits and leading zeros survive.
+    """
     tables = Tables(spark, data_dir)
-    fields = records.without_versions(tables.param_fields) if all_fields else tables.param_fields
-    definitions = materialize(_definitions(tables))
-    layouts = materialize(records.layouts_in_force(definitions, fields, version))
-    laid_out = records.with_layouts(tables.param_records, layouts)
+    if not csv_dir:
+        output = OutputFolder.for_job(spark, None, "decode_param_tables")
+        _export_all(tables, output)
+        csv_dir = output.commits[-1].folder("tables")
+    layouts = records.layouts_in_force(_definitions(tables), tables.param_fields)
+    fields = dict(collect_metadata(layouts.select("param", "fields"), "settings tables"))
 
-    # Split by table in one pass, so that each table's export reads only its own records.
-    by_table = materialize(laid_out.drop("fields"), partition_by=["fits", "param"])
-    fitting, misfits = by_table.where("fits"), by_table.where(~F.col("fits")).drop("fits")
-    names = fitting.groupBy("param").agg(F.bool_or(F.col("row_name") != "").alias("has_names"))
-    exports = collect_metadata(layouts.join(names, "param", "left"), "settings tables")
-    undefined = definitions.where(F.col("latest_version").isNull()).drop("latest_version")
+    def profile(folder: str) -> DataFrame:
+        param = unquote(folder.removeprefix(_TABLE_FOLDER))
+        texts = [*records.text_columns(fields.get(param, [])), *as_text]
+        table = scan_csv(spark, f"{csv_dir}/{folder}", dict.fromkeys(texts, StringType()), "\n")
+        return column_profile(table).select(F.lit(param).alias("param"), "*")
 
-    with OutputFolder.for_job(spark, out_dir, "decode_param_tables").commit() as commit:
-        run_together(
-            spark,
-            *(partial(_export_table, fitting, table, commit.folder("tables")) for table in exports),
-            parquet_write(undefined, commit.folder("undefined")),
-            parquet_write(misfits, commit.folder("quarantine")),
-        )
-    return records.decode_cells(laid_out)
+    names = FileSystem(spark, csv_dir).list_names(csv_dir)
+    scans = [partial(profile, name) for name in names if name.startswith(_TABLE_FOLDER)]
+    nothing = column_profile(empty_table(spark, "id bigint")).select(F.lit("").alias("param"), "*")
+    return union_all([nothing, *run_together(spark, *scans)])
 
 
 def record_version_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +89,17 @@ def record_version_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_mixed_versions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, param: str = "ArmorParam"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    param: str = "ArmorParam",
+    declared: str | None = None,
 ) -> DataFrame:
     """Decode one table whose records were written under several versions of its definition.
 
-    A record's length tells its version. Records that fit no version are quarantined.
+    A record's length tells its version. Records that fit no version are quarantined. The fields are
+    those ``declared``, as in ``"price bigint, name string"``, or in ``DECLARED_FIELDS``, null where
+    the definition lacks them. Without either they are all that the definition has.
     """
     tables = Tables(spark, data_dir)
     fields = tables.param_fields.where(F.col("def_name") == param)
@@ -80,7 +109,14 @@ def decode_mixed_versions(
     fits = F.col("version").isNotNull()
     output = OutputFolder.for_job(spark, out_dir, "decode_mixed_versions")
     output.publish(quarantine=dated.where(~fits).drop("version"))
-    return records.decode_any_version(dated.where(fits), versions, ["record_no", "id", "version"])
+    keep = ["record_no", "id", "version"]
+    decoded = records.decode_any_version(dated.where(fits), versions, keep)
+    if not (declared := declared or DECLARED_FIELDS.get(param)):
+        return decoded
+    values = {name: decoded[n] for n, name in enumerate(decoded.columns)}
+    schema = StructType.fromDDL(declared)
+    typed = (values.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema)
+    return decoded.select(*keep, *typed)
 
 
 def find_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +153,35 @@ def _laid_out(tables: Tables) -> DataFrame:
     return records.with_layouts(tables.param_records, materialize(layouts))
 
 
+def _export_all(
+    tables: Tables, output: OutputFolder, version: int | None = None, all_fields: bool = False
+) -> DataFrame:
+    """Publish the CSV tables and the reports; return the fitting records with their layouts."""
+    fields = records.without_versions(tables.param_fields) if all_fields else tables.param_fields
+    definitions = materialize(_definitions(tables))
+    layouts = materialize(records.layouts_in_force(definitions, fields, version))
+    laid_out = records.with_layouts(tables.param_records, layouts).drop("fields")
+
+    # Split by table in one pass, so that each table's export reads only its own records.
+    hashed = laid_out.withColumn("param_hash", F.xxhash64("param"))
+    by_table = materialize(hashed, partition_by=["fits", "param_hash"])
+    fitting, misfits = by_table.where("fits"), by_table.where("NOT fits").drop("fits", "param_hash")
+    names = fitting.groupBy("param").agg(F.bool_or(F.col("row_name") != "").alias("has_names"))
+    exports = collect_metadata(layouts.join(names, "param", "left"), "settings tables")
+    undefined = definitions.where(F.col("latest_version").isNull()).drop("latest_version")
+
+    with output.commit() as commit:
+        run_together(
+            tables.spark,
+            *(partial(_export_table, fitting, table, commit.folder("tables")) for table in exports),
+            parquet_write(undefined, commit.folder("undefined")),
+            parquet_write(misfits, commit.folder("quarantine")),
+        )
+    return fitting.join(layouts.select("param", "fields"), "param")
+
+
 def _export_table(fitting: DataFrame, table: Row, root: str) -> None:
-    keep = ["id", "row_name"] if table.has_names else ["id"]
-    decoded = records.decode_table(fitting.where(F.col("param") == table.param), table.fields, keep)
-    write_csv(decoded, f"{root}/param={quote(table.param, safe='')}")
+    keep, name = ["id", "row_name"] if table.has_names else ["id"], F.lit(table.param)
+    own = fitting.where((F.col("param_hash") == F.xxhash64(name)) & (F.col("param") == name))
+    folder = f"{root}/{_TABLE_FOLDER}{quote(table.param, safe='')}"
+    write_csv(records.decode_table(own, table.fields, keep), folder)

@@ -58,10 +58,18 @@ def read_csv(
 
 
 def scan_csv(
-    spark: SparkSession, paths: str | list[str], overrides: Mapping[str, DataType] | None = None
+    spark: SparkSession,
+    paths: str | list[str],
+    overrides: Mapping[str, DataType] | None = None,
+    line_break: str | None = None,
 ) -> DataFrame:
-    """Read headed CSV of unknown layout, inferring the types that ``overrides`` does not give."""
-    reader = spark.read.options(**_DIALECT, header=True, multiLine=True)
+    """Read headed CSV of unknown layout, inferring the types that ``overrides`` does not give.
+
+    Every row counts for the inference. The ``line_break`` between records is guessed unless given.
+    """
+    reader = spark.read.options(**_READING, header=True, multiLine=True)
+    if line_break:
+        reader = reader.option("lineSep", line_break)
     inferred = reader.csv(paths, inferSchema=True).schema
     types = {field.name: field.dataType for field in inferred} | dict(overrides or {})
     schema = StructType([StructField(name, types[name]) for name in inferred.names])

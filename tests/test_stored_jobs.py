@@ -3,6 +3,8 @@
 import csv
 import hashlib
 import json
+from collections import defaultdict
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,6 +20,8 @@ from questmill.sources.bundles import Bundles
 from questmill.sources.file_store import FileStore
 from questmill.sources.keyed_table import KeyedTable
 from questmill.sources.outputs import OutputFolder
+from questmill.sources.tables import SAVES
+from tests import tiny_game
 from tests.support import (
     Stopped,
     assert_as_stated,
@@ -29,6 +33,7 @@ from tests.support import (
     staged_files,
     stated_rows,
     stop_at_call,
+    write_rows,
 )
 
 
@@ -182,6 +187,76 @@ def test_a_waypoint_sheet_that_gained_rows_is_not_published(spark, small_dir, ou
     assert not [path for path in Path(out_dir).rglob("*") if path.is_file()]
 
 
+def test_strict_mode_names_the_first_short_bitmap(spark, make_tables):
+    with pytest.raises(AuditError, match="upload 1, slot 0: .* offset 1400000"):
+        saves.validate_bitmaps(spark, make_tables(**tiny_game.TABLES), strict=True)
+    near = make_tables(**tiny_game.TABLES | {"flag_blocks": []})
+    assert saves.validate_bitmaps(spark, near, strict=True).isEmpty()
+
+
+def test_replayed_views_equal_a_search_through_all_uploads(
+    spark, spread_out, awkward_dir, make_tables, tmp_path
+):
+    uploads = read_rows(awkward_dir, "saves")
+    moments = sorted({row["received_at"] for row in uploads})[::3]
+    refreshes = set(product({row["account_id"] for row in uploads}, moments))
+    requests = [{"account_id": account, "requested_at": moment} for account, moment in refreshes]
+    own_choices = [{**row, "selected_slot": row["upload_id"] % 4 - 1} for row in uploads[::7]]
+    write_rows(tmp_path / "choices", own_choices, SAVES)
+
+    def view(account: str, moment, choices: list[dict]) -> tuple:
+        def seen(rows: list[dict], *needed: str) -> list[dict]:
+            own = [r for r in rows if r["account_id"] == account and r["received_at"] <= moment]
+            return [row for row in own if None not in map(row.get, needed)]
+
+        if not (readable := seen(uploads, "profiles", "slot_data")):
+            return account, moment, "no_save", *[None] * 7
+        save = max(readable, key=lambda row: (row["version"], -row["upload_id"]))
+        made = [(row["upload_id"], row["selected_slot"]) for row in seen(choices, "selected_slot")]
+        active = save["active_flags"] or []
+        slot = max(made)[1] if made else active.index(True) if True in active else 0
+        exists = 0 <= slot < min(len(save["profiles"]), len(save["slot_data"]))
+        profile = (save["profiles"][slot] if exists else None) or {}
+        shown = slot, bool(made), *map(profile.get, ("name", "level", "seconds_played"))
+        status = "ok" if exists else "no_slot"
+        return account, moment, status, save["upload_id"], save["version"], *shown
+
+    data_dir = make_tables(saves=uploads, icon_requests=requests * 2)
+    for path, choices in ((None, uploads), (str(tmp_path / "choices"), own_choices)):
+        expected = [view(*refresh, choices) for refresh in refreshes]
+        assert_rows(dashboard.replay_dashboard_views(spark, data_dir, path), expected)
+
+
+def test_nothing_is_rewritten_below_an_alias(spark, make_tables):
+    label = "Keep - " * 14 + "Gate" + " Entrance" * 14
+    lines = [("boss", f"1 [{label}] "), ("alias_place", f"{label}\tKeep")]
+    data_dir = make_tables(
+        entity_rows=[{"row_no": 0, "kind": "boss", "id": 1}],
+        name_lists=tiny_game.table("line_no list_name line", *lines),
+    )
+    expected = [("place", label, 0, label), ("place", label, 1, "Keep")]
+    assert_rows(names.name_candidates(spark, data_dir), expected)
+
+
+def test_reloaded_tables_have_the_profile_of_the_decoded_cells(spark, awkward_dir, out_dir):
+    columns = defaultdict(list)
+    for cell in settings.decode_param_tables(spark, awkward_dir, out_dir).collect():
+        values = [value for value in cell[6:] if value is not None and value == value != ""]
+        columns[cell.param, cell.field_name].append(values)
+    csv_dir = latest_folder(spark, f"{out_dir}/decode_param_tables", "tables")
+    (csv_dir / "param=Extra").mkdir()
+    (csv_dir / "param=Extra/a.csv").write_text("a.b,zip\n-0.0,007\n0.0,7\nNaN,\n")
+    profiles = settings.reload_param_tables(spark, awkward_dir, str(csv_dir), ["zip"]).collect()
+    found = {row[:2]: row[4:] for row in profiles}
+    assert found["Extra", "a.b"] == (3, 1, 1, 0, 0, None, None)
+    assert found["Extra", "zip"] == (3, 1, 2, None, None, "007", "7")
+    for key, cells in columns.items():
+        values = sum(cells, [])
+        extremes = [min(values), max(values)] if values else []
+        assert found[key][:3] == (len(cells), len(cells) - len(values), len(set(values)))
+        assert [value for value in found[key][3:] if value is not None] == extremes
+
+
 def test_goods_of_unknown_type_can_be_kept(spark, awkward_dir):
     sheet = DerivedTables(spark, awkward_dir).sheet("goods")
     all_goods = goods_rows(sheet, keep_unknown_types=True)

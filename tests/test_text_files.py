@@ -5,6 +5,7 @@ import io
 import itertools
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from hypothesis import example, given, settings
@@ -185,6 +186,23 @@ def test_an_addon_that_arrives_late_goes_below_the_later_ones(
     )
 
 
+def test_a_corrected_addon_is_applied_again_and_counted_once(spark, make_tables, out_dir):
+    base = {"entry_no": 0, "lang": "engus", "file_name": "Tag", "id": 1, "text": "base"}
+    for text in ("zzz", "aaa", "zzz", "zzz"):
+        addon = {**base, "entry_no": 1, "file_name": "Tag_dlc01", "text": text}
+        merged = messages.merge_addon_messages(spark, make_tables(messages=[base, addon]), out_dir)
+        assert_rows(merged, [("engus", "Tag", 1, text, "dlc01", 2)])
+    assert len(list(Path(out_dir, "merge_addon_messages/_commits").glob("0*"))) == 4
+
+
+def test_a_bundle_needs_its_data_but_no_count_or_text(spark, make_tables):
+    files = {"bundles/a/weapon.out.json": b'{"data":[{"id":3}]}'}
+    files["bundles/b/weapon.out.json"] = b'{"count":0,"text":{}}'
+    data_dir = make_tables(stage_files=staged(files))
+    assert_rows(catalogs.load_bundles(spark, data_dir).select("id", "count_matches"), [(3, False)])
+    assert_rows(catalogs.localize_bundles(spark, data_dir).select("id", "name"), [(3, "3")] * 3)
+
+
 def test_name_lists_are_read_from_text_files(spark):
     files = [
         ("names/boss.txt", "\ufeff12 [Keep]  Guard \r\n\n# note\n007 \n".encode()),
