@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from questmill.functions.basics import ColumnOrName, as_column
 
+# Well-formed UTF-16LE in hex, up to and including the first zero unit.
+_UTF16_WITH_END = r"^(?:..D[89AB]..D[C-F]|(?!0000|..D[89A-F])....)*+0000"
+
 
 def byte_length(data: ColumnOrName) -> Column:
     """The number of bytes, as a bigint."""
@@ -36,6 +39,13 @@ def uint_le(data: ColumnOrName, offset: int = 0, width: int = 4) -> Column:
     return uint_be(reversed_bytes(data, width, offset))
 
 
+def uints_le(data: Column, offset: Column | int, count: Column) -> Column:
+    """An array of ``count`` little-endian 32-bit numbers from ``offset``; null if any is cut."""
+    starts = F.array_repeat(F.lit(offset), count.cast("int"))
+    numbers = F.transform(starts, lambda start, n: uint_le(byte_range(data, start + 4 * n, 4)))
+    return F.when(F.lit(offset) + 4 * count <= F.octet_length(data), numbers)
+
+
 def to_signed(unsigned: Column, width: Column | int) -> Column:
     """An unsigned number of up to seven bytes, reread as two's complement."""
     modulus = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.lit(width) * 8)
@@ -60,6 +70,12 @@ def zero_terminated_text(data: ColumnOrName) -> Column:
     return F.try_validate_utf8(F.substring_index(as_column(data).cast("string"), "\0", 1))
 
 
+def zero_terminated_utf16(data: Column) -> Column:
+    """The UTF-16LE text before the first zero unit, if any; null if it is not valid UTF-16."""
+    units = F.regexp_substr(F.concat(F.hex(data), F.lit("0000")), F.lit(_UTF16_WITH_END))
+    return F.substring_index(F.decode(F.unhex(units), "UTF-16LE"), "\0", 1)
+
+
 def concat_in_order(piece: ColumnOrName, order: ColumnOrName) -> Column:
     """An aggregate that joins binary pieces by ``order``. The result must fit in a row."""
     # Casts between binary and string keep the bytes, and this is far faster than ``listagg``.

@@ -10,8 +10,9 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 # A decoder yields one record per file in a container: its ``content``, its ``name`` unless the
-# container is a mere wrapper, and whatever else the format says about it.
-Decoder = Callable[[bytes], Iterator[dict]]
+# container is a mere wrapper, ``is_plain`` if it must not be opened, and whatever else the format
+# says about it. The header of a split archive is given its data file as a second argument.
+Decoder = Callable[..., Iterator[dict]]
 
 # What the standard library raises for bytes that are cut short, garbled or encrypted.
 DAMAGE = (
@@ -48,9 +49,9 @@ def tar_members(data: bytes) -> Iterator[dict]:
         for info in tar:
             if info.isfile():
                 yield {"name": info.name, "content": tar.extractfile(info).read()}
-        # The reader stops without complaint at a header that is cut short or garbled.
-        if data[tar.offset : tar.offset + tarfile.BLOCKSIZE].strip(b"\0"):
-            raise tarfile.ReadError("unreadable member header")
+        # The reader stops without complaint where a header is missing, cut short or garbled.
+        if not data.startswith(bytes(tarfile.BLOCKSIZE), tar.offset):
+            raise tarfile.ReadError("no end of archive after the last readable member")
 
 
 def gzip_payload(data: bytes) -> Iterator[dict]:
@@ -71,14 +72,14 @@ DECODERS: dict[str, Decoder] = {
 }
 
 
-def decode_whole(decode: Decoder, data: bytes, buffer_bytes: int) -> Iterable[dict]:
+def decode_whole(decode: Decoder, files: list[bytes], buffer_bytes: int) -> Iterable[dict]:
     """All files of a container, raising before the first if any part of it is damaged.
 
     Contents beyond ``buffer_bytes`` are not held in memory but decoded a second time, lazily.
     """
     held, unpacked = [], 0
-    for member in decode(data):
+    for member in decode(*files):
         unpacked += len(member["content"])
         if unpacked <= buffer_bytes:
             held.append(member)
-    return held if unpacked <= buffer_bytes else decode(data)
+    return held if unpacked <= buffer_bytes else decode(*files)

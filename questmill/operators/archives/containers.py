@@ -3,6 +3,7 @@
 Python only runs the codecs. Paths, hashes, formats and all grouping are left to Spark.
 """
 
+import hashlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -10,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from questmill.functions.binary import byte_length, byte_range
 from questmill.functions.formats import (
     CONTAINER_SIGNATURES,
     SIGNATURE_BYTES,
@@ -18,6 +20,7 @@ from questmill.functions.formats import (
 )
 from questmill.operators.archives.codecs import DAMAGE, DECODERS, Decoder, decode_whole
 from questmill.operators.common.iteration import expand_fully
+from questmill.runtime.scratch import materialize
 from questmill.runtime.tasks import flat_map_records
 
 LEAF = "leaf"
@@ -29,7 +32,7 @@ TASK_BYTES = 128 << 20
 
 _NODES = """
     origin string, names array<string>, positions array<int>, method string, is_member boolean,
-    state string, error string, size bigint, head binary, content binary
+    state string, error string, size bigint, head binary, content binary, around array<binary>
 """
 
 
@@ -39,47 +42,53 @@ class Unpacker:
 
     A task descends into a file until it has unpacked ``task_bytes``, and defers the containers
     that it meets after that to a further pass over the whole cluster. Ordinary files thus take a
-    single pass. Nesting beyond ``max_depth`` fails the job, as a container can contain itself.
+    single pass. Depth has no limit; a container that equals one around it is damaged.
     """
 
     keep_content: bool = False
     signatures: Sequence[Signature] = CONTAINER_SIGNATURES
     decoders: Mapping[str, Decoder] = field(default_factory=DECODERS.copy)
     task_bytes: int = TASK_BYTES
-    max_depth: int = 10_000
 
     def walk(self, root: dict) -> Iterator[dict]:
-        """The nodes under one file, depth first. ``levels`` holds the open containers."""
-        unpacked = 0
-        levels = [iter([root])]
+        """The nodes under one file, depth first.
+
+        ``levels`` holds the members of the open containers, and ``around`` their digests in order.
+        """
+        unpacked, levels = 0, [iter([root])]
+        around = dict.fromkeys(root.pop("around", None) or [])
         while levels:
             node = next(levels[-1], None)
             if node is None:
                 levels.pop()
+                if levels:
+                    around.popitem()
                 continue
             data = node.pop("content")
             node.update(size=len(data), head=data[:SIGNATURE_BYTES])
             unpacked += len(data)
-            label = self._format_of(data)
+            label = None if node.get("is_plain") else self._format_of(data)
             if label is None:
                 yield {**node, "state": LEAF, "content": data if self.keep_content else None}
+            elif (digest := hashlib.sha256(data).digest()) in around:
+                yield {**node, "state": DAMAGED, "error": f"{label}: contains itself"}
             elif node is not root and unpacked > self.task_bytes:
-                yield {**node, "state": _DEFERRED, "content": data}
+                yield {**node, "state": _DEFERRED, "content": data, "around": list(around)}
             else:
+                files = [file for file in (data, node.get("companion")) if file is not None]
                 try:
-                    members = decode_whole(self.decoders[label], data, self.task_bytes)
+                    members = decode_whole(self.decoders[label], files, self.task_bytes)
                 except DAMAGE as error:
                     yield {**node, "state": DAMAGED, "error": f"{label}: {error}"}
                 else:
                     yield {**node, "state": OPENED}
                     levels.append(self._children(node, label, members))
+                    around[digest] = None
 
     def _format_of(self, data: bytes) -> str | None:
         return next((s.label for s in self.signatures if data.startswith(s.magic, s.offset)), None)
 
     def _children(self, parent: dict, method: str, members: Iterable[dict]) -> Iterator[dict]:
-        if len(parent["positions"]) >= self.max_depth:
-            raise ValueError(f"{parent['origin']} nests deeper than {self.max_depth} levels")
         for position, member in enumerate(members):
             own_name = [member["name"]] if "name" in member else []
             yield {
@@ -88,6 +97,7 @@ class Unpacker:
                 "positions": [*parent["positions"], position],
                 "method": method,
                 "is_member": bool(own_name),
+                "is_plain": member.get("is_plain"),
                 "content": member["content"],
             }
 
@@ -105,16 +115,16 @@ def expand(files: DataFrame, unpacker: Unpacker = Unpacker()) -> DataFrame:
     way. ``method`` is the format directly around the node, and ``is_member`` is false if that is a
     wrapper; both are null for the file itself. ``state`` is ``LEAF``, ``OPENED`` or ``DAMAGED``,
     the last with an ``error`` and without nodes inside. Every node has its ``size`` and the
-    ``head`` of its bytes; leaves may keep their ``content``.
+    ``head`` of its bytes; leaves may keep their ``content``. The header of a split archive can
+    bring its data file along as ``companion``.
     """
     roots = files.select(
-        "origin",
-        "content",
+        *(name for name in files.columns if name in ("origin", "content", "companion")),
         F.array().cast("array<string>").alias("names"),
         F.array().cast("array<int>").alias("positions"),
     )
     one_pass = partial(flat_map_records, expand=unpacker.walk, schema=_NODES)
-    return expand_fully(roots, one_pass, F.col("state") == _DEFERRED)
+    return expand_fully(roots, one_pass, F.col("state") == _DEFERRED).drop("around")
 
 
 def damaged_containers(nodes: DataFrame) -> DataFrame:
@@ -124,8 +134,23 @@ def damaged_containers(nodes: DataFrame) -> DataFrame:
     )
 
 
-def leaf_census(nodes: DataFrame) -> DataFrame:
-    """Leaves and their bytes per origin and format. A damaged container counts as one leaf."""
+def leaf_census(files: DataFrame) -> DataFrame:
+    """Leaves and their bytes per ``origin`` and format. A damaged container counts as one leaf.
+
+    Plain files are labelled by their first bytes in the JVM; only containers go to Python.
+    """
+    is_container = detect_format("content", CONTAINER_SIGNATURES).isNotNull()
+    sorted_out = materialize(
+        files.select(
+            "origin",
+            byte_length("content").alias("size"),
+            byte_range("content", 0, SIGNATURE_BYTES).alias("head"),
+            F.when(is_container, F.col("content")).alias("content"),
+        )
+    )
+    plain = sorted_out.where(F.col("content").isNull()).withColumn("state", F.lit(LEAF))
+    nested = expand(sorted_out.where(F.col("content").isNotNull()))
+    nodes = nested.unionByName(plain, allowMissingColumns=True)
     label = F.when(F.col("state") == DAMAGED, "DAMAGED").otherwise(
         F.coalesce(detect_format("head"), F.lit("UNKNOWN"))
     )

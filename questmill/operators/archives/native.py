@@ -1,145 +1,133 @@
-"""Unpacking a game's own formats, whose layouts the caller supplies.
+"""Packs in the game's own formats: from encrypted indexes to files, textures and messages.
 
-The formats are a compression wrapper, archives of files or textures, and tables of text. All but
-the compression are read in the JVM.
+Python only runs the cipher and the codecs. Naming entries, cutting them out of their packs,
+pairing split archives, paths and numbering are left to Spark.
 """
 
-import zlib
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import any_of, only_if_all
+from questmill.functions.basics import without_suffix
 from questmill.functions.binary import has_bytes
-from questmill.functions.layouts import Repeated
-from questmill.functions.paths import member_path, normalize_path, without_extension
+from questmill.functions.formats import Signature, detect_format
+from questmill.functions.paths import folder_of, member_path, normalize_path, without_extension
+from questmill.operators.archives import native_codecs as codecs
 from questmill.operators.archives.codecs import DAMAGE
-from questmill.operators.archives.pack_indexes import PackIndexFormat
-from questmill.operators.common.iteration import expand_fully
+from questmill.operators.archives.containers import DAMAGED, OPENED, Unpacker, expand
+from questmill.operators.archives.packs import with_payloads
+from questmill.operators.common.joins import lookup, union_all
+from questmill.operators.common.keyed import first_per_key
+from questmill.operators.common.ordering import with_position
+from questmill.runtime.scratch import materialize
 from questmill.runtime.tasks import flat_map_records
 
-_FILES = """
-    pack string, positions array<bigint>, path string, content binary, error string,
-    was_wrapped boolean
-"""
-
-
-@dataclass(frozen=True)
-class WrapperFormat:
-    """A header and one compressed file, named as the wrapper is but without its extension."""
-
-    magic: bytes
-    header_bytes: int
-    decompress: Callable[[bytes], bytes] = zlib.decompress
-
-    def unwrap(self, file: dict) -> Iterator[dict]:
-        """The file with its ``content`` unpacked, or with an ``error``, if it is a wrapper."""
-        if file["content"].startswith(self.magic):
-            try:
-                file["content"] = self.decompress(file["content"][self.header_bytes :])
-                file["was_wrapped"] = True
-            except DAMAGE as error:
-                file["error"] = f"wrapper: {error}"
-        yield file
-
-
-@dataclass(frozen=True)
-class ArchiveFormat:
-    """An archive whose ``members`` have a ``name``, which lacks ``suffix``, and a ``content``."""
+ENTRY = ["pack_id", "entry_no"]
 
-    magic: bytes
-    members: Repeated
-    suffix: str = ""
-
-    def open(self, content: str) -> Column:
-        """The members under their full names; null unless this is a whole archive of the format."""
-
-        def named(member: Column) -> Column:
-            name = F.concat(member["name"], F.lit(self.suffix))
-            return F.struct(name.alias("name"), member["content"].alias("content"))
-
-        def is_whole(member: Column) -> Column:
-            return member["name"].isNotNull() & member["content"].isNotNull()
-
-        members = F.when(has_bytes(content, self.magic), self.members.decode(content))
-        return only_if_all(F.transform(members, named), is_whole)
+_SIGNATURES = [Signature(label, label.encode()) for label in codecs.DECODERS]
+_INDEX = """
+    pack_id bigint, entry_no bigint, path_hash bigint, position decimal(20,0), size bigint,
+    error string
+"""
+_ORIGIN = "pack_id bigint, entry_no bigint, path string"
+_LAST_POSITION = 2**63 - 1
 
 
-@dataclass(frozen=True)
-class TextFormat:
-    """A message file whose ``entries`` have an ``id`` and a ``text``."""
+def decrypt_indexes(packs: DataFrame) -> DataFrame:
+    """The entries of all indexes, numbered in index order; one ``error`` row for a damaged one."""
 
-    magic: bytes
-    entries: Repeated
+    def decrypt(pack: dict) -> Iterator[dict]:
+        key = int.from_bytes(pack["modulus"]), pack["exponent"]
+        try:
+            entries = codecs.index_entries(pack["sealed_index"], *key)
+        except DAMAGE as error:
+            yield {"pack_id": pack["pack_id"], "error": str(error)}
+            return
+        columns = [*ENTRY, "path_hash", "position", "size"]
+        for entry_no, entry in enumerate(entries):
+            yield dict(zip(columns, (pack["pack_id"], entry_no, *entry)))
 
+    return flat_map_records(packs.drop("known_paths"), decrypt, _INDEX)
 
-@dataclass(frozen=True)
-class NativeFormats:
-    """All formats of one game."""
 
-    index: PackIndexFormat
-    wrapper: WrapperFormat
-    archives: Sequence[ArchiveFormat]
-    text: TextFormat
+def with_paths(entries: DataFrame, packs: DataFrame) -> DataFrame:
+    """Add the first ``path`` that an entry's own pack knows for its hash; null if there is none."""
+    listed = packs.select("pack_id", F.posexplode("known_paths")).select("pack_id", "pos", "col.*")
+    keys = ["pack_id", "path_hash"]
+    return lookup(entries, first_per_key(listed.dropna(), keys, ["pos"]).drop("pos"), keys)
 
 
-def unpack_files(files: DataFrame, formats: NativeFormats) -> DataFrame:
-    """Open all wrappers and archives in rows of ``pack``, ``positions``, ``path`` and ``content``.
+def unpack_entries(named: DataFrame, chunks: DataFrame) -> DataFrame:
+    """All that the entries expand to: ``positions``, ``kind``, ``path``, ``content``, ``error``.
 
-    Gives the plain files that remain, each member's place in its archive appended to ``positions``.
-    A file of a known format that cannot be read completely remains too, with an ``error``.
+    A ``file`` or ``texture`` has its bytes as content, and a ``message`` file its JSON document.
+    ``damaged`` files and ``unreadable`` entries have none.
     """
-    is_container = _starts_as([formats.wrapper, *formats.archives])
-
-    def open_one_level(rows: DataFrame) -> DataFrame:
-        opened = _open_archives(_unwrap(rows, formats.wrapper), formats.archives)
-        return opened.withColumn("is_pending", is_container & F.col("error").isNull())
-
-    seeds = files.withColumn("path", normalize_path("path"))
-    unpacked = expand_fully(seeds, open_one_level, F.col("is_pending")).drop("is_pending")
-    is_cut = _starts_as([formats.text]) & formats.text.entries.decode("content").isNull()
-    return _with_error(unpacked, is_cut, "message file: cut short")
-
-
-def text_entries(files: DataFrame, text: TextFormat) -> DataFrame:
-    """The ``position``, ``id`` and ``text`` of the entries in the message files among ``files``."""
-    each_entry = F.posexplode(text.entries.decode("content")).alias("position", "entry")
-    entries = files.where(_starts_as([text])).select("path", each_entry)
-    return entries.select("path", "position", "entry.id", "entry.text")
-
-
-def _starts_as(formats: Sequence[WrapperFormat | ArchiveFormat | TextFormat]) -> Column:
-    return any_of(has_bytes("content", file_format.magic) for file_format in formats)
-
-
-def _with_error(files: DataFrame, condition: Column, error: str) -> DataFrame:
-    return files.withColumn("error", F.coalesce("error", F.when(condition, error)))
-
-
-def _unwrap(files: DataFrame, wrapper: WrapperFormat) -> DataFrame:
-    path = F.when(F.col("was_wrapped"), without_extension("path")).otherwise(F.col("path"))
-    return flat_map_records(files, wrapper.unwrap, _FILES).withColumn("path", path)
+    file_offset = F.least("position", F.lit(_LAST_POSITION)).cast("bigint")
+    ranges = named.select(*ENTRY, "path", file_offset, "size")
+    ranges = ranges.toDF("pack", "entry_no", "path", "file_offset", "padded_size")
+    cut = with_payloads(ranges, chunks.withColumnRenamed("pack_id", "pack"))
+    files = materialize(cut.selectExpr("pack AS pack_id", "entry_no", "path", "payload AS content"))
+
+    is_container = detect_format("content", _SIGNATURES).isNotNull()
+    plain = files.where(~is_container).withColumns(
+        {
+            "positions": F.array().cast("array<int>"),
+            "kind": F.when(F.col("content").isNull(), "unreadable").otherwise("file"),
+            "path": normalize_path("path"),
+        }
+    )
+    origin = F.to_json(F.struct(*ENTRY, "path"))
+    containers = _with_data_files(files.where(is_container), files).withColumn("origin", origin)
+    nodes = expand(containers, Unpacker(True, _SIGNATURES, codecs.DECODERS))
+    return union_all([_placed(nodes.where(F.col("state") != OPENED)), plain], fill_missing=True)
+
+
+def items(files: DataFrame, message_files: DataFrame) -> DataFrame:
+    """One row per file and per message, numbered depth first within its entry."""
+    document = F.from_json(F.col("content").cast("string"), "array<struct<id bigint, text string>>")
+    messages = message_files.select(*ENTRY, "positions", "kind", "path", F.posexplode(document))
+    messages = messages.withColumns({"message_id": F.col("col.id"), "text": F.col("col.text")})
+    rows = union_all([files.drop("content"), messages.drop("col")], fill_missing=True)
+    return with_position(rows, ["positions", "pos"], ENTRY, "item_no").select(
+        *ENTRY, "item_no", "kind", "path", "size", "sha256", "message_id", "text"
+    )
 
 
-def _open_archives(files: DataFrame, archives: Sequence[ArchiveFormat]) -> DataFrame:
-    """Replace each whole archive by its members; any other file stays as it is."""
-    stays = F.col("stays")
-    opened = (
-        files.withColumn("members", F.coalesce(*(archive.open("content") for archive in archives)))
-        .withColumn("stays", F.col("members").isNull())
-        .transform(_with_error, stays & _starts_as(archives), "archive: cut short")
-        # An archive's own bytes are dropped first, or each of its members would carry a copy.
-        .withColumn("content", F.when(stays, F.col("content")))
-        .select("*", F.posexplode_outer("members").alias("position", "member"))
-        .where(stays | F.col("member").isNotNull())
+def _with_data_files(containers: DataFrame, files: DataFrame) -> DataFrame:
+    """Give each split archive's header the first entry of its data file's path as ``companion``."""
+    keys, is_header = ["pack_id", "stem"], has_bytes("content", codecs.SPLIT_ARCHIVE.encode())
+    stem = without_suffix("path", "bdt").alias("stem")
+    data_files = files.select(*ENTRY, stem, F.col("content").alias("companion"))
+    firsts = first_per_key(data_files.dropna(subset="stem"), keys, ["entry_no"]).drop("entry_no")
+    headers = containers.where(is_header).withColumn("stem", without_suffix("path", "bhd"))
+    paired = headers.join(firsts.hint("merge"), keys, "left")
+    return union_all([containers.where(~is_header), paired], fill_missing=True)
+
+
+def _placed(nodes: DataFrame) -> DataFrame:
+    """The kind and path of each node that is no open container."""
+    method, is_damaged = F.col("method"), F.col("state") == DAMAGED
+    is_texture = method.eqNullSafe(codecs.TEXTURES)
+    member_names = F.slice("names", 1, F.size("names") - is_texture.cast("int"))
+    place = F.aggregate(
+        member_names, normalize_path("entry.path"), lambda outer, name: member_path(name, outer)
+    )
+    texture = F.concat(folder_of("place"), F.try_element_at("names", F.lit(-1)), F.lit(".dds"))
+    kind = (
+        F.when(is_damaged, "damaged")
+        .when(is_texture, "texture")
+        .when(method == codecs.MESSAGES, "message")
+        .otherwise("file")
     )
-    positions = F.array_compact(F.array_append("positions", F.col("position").cast("bigint")))
-    return opened.select(
-        "pack",
-        positions.alias("positions"),
-        F.coalesce(member_path(F.col("member.name"), F.col("path")), "path").alias("path"),
-        F.coalesce("member.content", "content").alias("content"),
-        "error",
+    path = (
+        F.when(is_texture, normalize_path(texture))
+        .when(method == codecs.MESSAGES, F.concat(without_extension("place"), F.lit(".json")))
+        .when((method == codecs.WRAPPER) & ~is_damaged, without_extension("place"))
+        .otherwise(F.col("place"))
     )
+    placed = nodes.withColumn("entry", F.from_json("origin", _ORIGIN)).withColumn("place", place)
+    entry = [F.col("entry")[name].alias(name) for name in ENTRY]
+    described = [kind.alias("kind"), path.alias("path"), "content", "error"]
+    return placed.select(*entry, "positions", *described)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from questmill.functions.basics import names_where, quotient, unless_sentinel
 from questmill.functions.binary import byte_length, byte_range, concat_in_order
 from questmill.functions.paths import relative_path
-from questmill.operators.common.joins import lookup, still_to_do
+from questmill.operators.common.joins import lookup, narrowed, still_to_do
 from questmill.operators.common.keyed import first_per_key
 from questmill.operators.common.ordering import range_slices, with_max_before
+from questmill.runtime.scratch import materialize
 
 CHUNK_BYTES = 4096
 
@@ -44,6 +45,13 @@ def with_payloads(
     return whole.unionByName(joined).withColumn("payload", F.when(is_complete, F.col("payload")))
 
 
+def with_some_payloads(entries: DataFrame, chunks: DataFrame) -> DataFrame:
+    """As :func:`with_payloads` for a part of the index, shuffling only the chunks that it needs."""
+    entries = materialize(entries)
+    needed = _spans(entries, chunks, CHUNK_BYTES).select("pack", "chunk_no")
+    return with_payloads(entries, narrowed(chunks, needed, entries.select("pack")))
+
+
 def unpadded_payload() -> Column:
     """An entry's payload without its padding, where the index says how much that is."""
     size = F.least(unless_sentinel("unpadded_size", 0), byte_length("payload"))
@@ -94,7 +102,7 @@ def conflicting_targets(entries: DataFrame, chunks: DataFrame) -> DataFrame:
     """
     named = entries.where(F.col("target").isNotNull()).drop("path", "path_hash", "checksum")
     shared = named.groupBy("target").count().where(F.col("count") > 1)
-    rivals = with_payloads(lookup(named, shared, "target", "left_semi"), chunks)
+    rivals = with_some_payloads(lookup(named, shared, "target", "left_semi"), chunks)
     return (
         rivals.select("target", "entry_id", "pack", F.sha2(unpadded_payload(), 256).alias("sha256"))
         .where(F.col("sha256").isNotNull())

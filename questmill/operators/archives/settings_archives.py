@@ -26,7 +26,7 @@ def open_zip_archives(files: DataFrame) -> DataFrame:
 
     def members(file: dict) -> Iterator[dict]:
         try:
-            found = decode_whole(zip_members, file["content"], TASK_BYTES)
+            found = decode_whole(zip_members, [file["content"]], TASK_BYTES)
         except DAMAGE as error:
             yield {"archive": file["path"], "error": f"ZIP: {error}"}
             return

@@ -12,12 +12,18 @@ from questmill.operators.common.keyed import first_per_key, last_per_key
 ALIAS_LIST_PREFIX = "alias_"
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """Name lists from UTF-8 text files; a list is called as its file is, without the extension."""
-    text = F.regexp_replace(F.col("content").cast("string"), r"^\uFEFF|\r?\n\z", "")
+def lines_of_files(
+    files: DataFrame, list_name: Column | None = None, keep_bom: bool = False
+) -> DataFrame:
+    """Name lists from UTF-8 text files whose lines end in LF, CRLF or CR.
+
+    Unless told otherwise, a list is called as its file is, without folder and extension.
+    """
+    text = F.regexp_replace(F.col("content").cast("string"), r"(?:\r\n|\r|\n)\z", "")
+    text = text if keep_bom else F.regexp_replace(text, r"^\uFEFF", "")
+    name = without_extension(base_name("path")) if list_name is None else list_name
     lines = files.where(F.octet_length("content") > 0).select(
-        without_extension(base_name("path")).alias("list_name"),
-        F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line"),
+        name.alias("list_name"), F.posexplode(F.split(text, r"\r\n|\r|\n")).alias("line_no", "line")
     )
     return lines.select(F.col("line_no").cast("bigint"), "list_name", "line")
 

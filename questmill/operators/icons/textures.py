@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from questmill.functions.binary import byte_length, has_bytes, uint_le
 from questmill.functions.labels import ICON_FOLDER, TEXTURE_FOLDER, icon_path, texture_path
+from questmill.operators.common.joins import broadcast_if_small
 from questmill.runtime.tasks import flat_map_records
 
 # The DDS header: its length and the offsets of the image's height and width.
@@ -18,6 +19,9 @@ _HEADER_BYTES = 128
 _HEIGHT_AT = 12
 _WIDTH_AT = 16
 
+# One of our PNGs up to its pixel stream, of which only the height and the stream's size are read.
+_PNG_START = ">20xI9xI4x"
+
 _CONVERTED = """
     icon_id bigint, status string, path string, width int, height int, rgba_sha256 string,
     content binary
@@ -34,7 +38,7 @@ def plan_conversions(items: DataFrame, files: DataFrame, icons: DataFrame) -> Da
 
     ``status`` is ``kept`` if the icon's path is in ``icons``, ``missing`` if ``files`` has no
     texture for it, ``failed`` if that is unsound, and else ``converted``. ``path`` is where the
-    icon then is. Only converted icons have a ``width``, a ``height`` and their ``texture``.
+    icon then is. Only converted icons have a ``width`` and a ``height``.
     """
     width, height = uint_le("content", _WIDTH_AT), uint_le("content", _HEIGHT_AT)
     pixel_bytes = F.try_multiply(width * 4, height)
@@ -46,7 +50,8 @@ def plan_conversions(items: DataFrame, files: DataFrame, icons: DataFrame) -> Da
     textures = files.where(F.col("path").startswith(TEXTURE_FOLDER)).select(
         F.col("path").alias("source"),
         is_sound.alias("is_sound"),
-        "content",
+        width.alias("width"),
+        height.alias("height"),
         F.lit(True).alias("has_source"),
     )
     existing = icons.select("path", F.lit(True).alias("exists"))
@@ -69,26 +74,43 @@ def plan_conversions(items: DataFrame, files: DataFrame, icons: DataFrame) -> Da
             "icon_id",
             "status",
             F.when(converts | F.col("exists"), F.col("path")).alias("path"),
-            F.when(converts, width.cast("int")).alias("width"),
-            F.when(converts, height.cast("int")).alias("height"),
-            F.when(converts, F.col("content")).alias("texture"),
+            F.when(converts, F.col("width").cast("int")).alias("width"),
+            F.when(converts, F.col("height").cast("int")).alias("height"),
         )
     )
 
 
-def convert(planned: DataFrame) -> DataFrame:
-    """Replace each planned ``texture`` by the PNG ``content`` and the hash of its pixels."""
+def convert(planned: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the PNG ``content`` and the hash of its pixels to the icons that are to be converted.
+
+    Only the textures of those are taken from ``files``. ``planned`` is read twice.
+    """
 
     def encode(icon: dict) -> Iterator[dict]:
-        if icon["texture"] is not None:
-            bgra = np.frombuffer(icon["texture"], np.uint8, offset=_HEADER_BYTES)
-            rgba = bgra.reshape(icon["height"], icon["width"], 4)[:, :, [2, 1, 0, 3]]
-            icon.update(
-                rgba_sha256=hashlib.sha256(rgba.tobytes()).hexdigest(), content=encode_png(rgba)
-            )
-        yield icon
-
-    return flat_map_records(planned, encode, _CONVERTED)
+        bgra = np.frombuffer(icon["texture"], np.uint8, offset=_HEADER_BYTES)
+        rgba = bgra.reshape(icon["height"], icon["width"], 4)[:, :, [2, 1, 0, 3]]
+        digest = hashlib.sha256(rgba.tobytes()).hexdigest()
+        yield {**icon, "rgba_sha256": digest, "content": encode_png(rgba)}
+
+    converts = F.col("status") == "converted"
+    wanted = planned.where(converts).withColumn("source", texture_path("icon_id"))
+    textures = files.where(F.col("path").startswith(TEXTURE_FOLDER)).select("path", "content")
+    fetched = textures.toDF("source", "texture").join(broadcast_if_small(wanted), "source")
+    converted = flat_map_records(fetched, encode, _CONVERTED)
+    return converted.unionByName(planned.where(~converts), allowMissingColumns=True)
+
+
+def pixel_digests(icons: DataFrame) -> DataFrame:
+    """The ``path`` and ``rgba_sha256`` of stored icons that :func:`encode_png` made."""
+
+    def decode(icon: dict) -> Iterator[dict]:
+        height, size = struct.unpack_from(_PNG_START, icon["content"])
+        stream = icon["content"][struct.calcsize(_PNG_START) :][:size]
+        lines = np.frombuffer(zlib.decompress(stream), np.uint8).reshape(height, -1)
+        yield {**icon, "rgba_sha256": hashlib.sha256(lines[:, 1:].tobytes()).hexdigest()}
+
+    schema = "path string, rgba_sha256 string"
+    return flat_map_records(icons.select("path", "content"), decode, schema)
 
 
 def encode_png(rgba: np.ndarray) -> bytes:

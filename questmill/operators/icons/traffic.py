@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from questmill.functions.binary import data_uri
 from questmill.functions.labels import icon_path
 from questmill.functions.times import utc_date
+from questmill.operators.common.joins import broadcast_if_small
 
 PNG = "image/png"
 
@@ -21,7 +22,7 @@ _SKETCH_GROUPS = 64
 
 def answer_requests(requests: DataFrame, icons: DataFrame) -> DataFrame:
     """Each distinct request with its icon as a data URI, which is encoded once per icon."""
-    answers = icons.select("path", data_uri("content", PNG).alias("data_uri"))
+    answers = broadcast_if_small(icons.select("path", data_uri("content", PNG).alias("data_uri")))
     return (
         requests.select("request_id", "icon_id")
         .distinct()

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from questmill.functions.basics import without_prefix, without_suffix
 from questmill.functions.labels import icon_path
-from questmill.operators.common.joins import still_to_do
+from questmill.operators.common.joins import broadcast_if_small, lookup, still_to_do
 from questmill.operators.common.keyed import first_per_key
 from questmill.operators.gamedata.messages import PLACEHOLDERS
+from questmill.runtime.scratch import materialize
+from questmill.sources.http import OK, Web
 
 WIKI_FOLDER = "wiki/"
 WIKI_LANGUAGE = "zhocn"
@@ -60,3 +62,40 @@ def with_image_urls(wanted: DataFrame, pages: DataFrame) -> DataFrame:
     return wanted.join(urls, "name", "left").select(
         *wanted.columns, status.alias("status"), "image_url"
     )
+
+
+def fetch_images(wanted: DataFrame, web: Web, wiki_url: str) -> DataFrame:
+    """Request each wanted icon's page and then its image; every distinct URL is requested once.
+
+    Adds ``status``, ``image_url``, the ``url`` and ``http_status`` of the last request and, if the
+    status is ``downloaded``, the ``content``. Pages are searched where they arrive.
+    """
+    is_ok, body = F.col("status") == OK, F.coalesce("body", F.lit(b""))
+    names = wanted.select("name", web.address(wiki_url, F.col("name")).alias("url")).distinct()
+    pages = web.answers(names.select("url")).join(broadcast_if_small(names), "url")
+    link = F.when(is_ok, image_url(F.make_valid_utf8(body.cast("string")), F.col("name")))
+    links = pages.select("name", F.col("status").alias("page_status"), link.alias("image_url"))
+    located = materialize(lookup(wanted, links, "name"))
+
+    images = web.answers(located.select(F.col("image_url").alias("url")).dropna().distinct())
+    images = images.select(
+        F.col("url").alias("image_url"),
+        F.col("status").alias("image_status"),
+        F.when(is_ok, body).alias("content"),
+    )
+    has_link = F.col("image_url").isNotNull()
+    status = (
+        F.when(F.col("content").isNotNull(), "downloaded")
+        .when(has_link, "image_failed")
+        .when(F.col("page_status") == OK, "no_image")
+        .otherwise("page_failed")
+    )
+    http_status = F.when(has_link, F.col("image_status")).otherwise(F.col("page_status"))
+    return located.join(images.hint("merge"), "image_url", "left").select(
+        *wanted.columns,
+        status.alias("status"),
+        http_status.alias("http_status"),
+        "image_url",
+        F.coalesce("image_url", web.address(wiki_url, F.col("name"))).alias("url"),
+        "content",
+    )

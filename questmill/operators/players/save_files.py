@@ -1,48 +1,160 @@
-"""Reading raw save files into nested rows, by a layout that the caller supplies."""
+"""Reading raw save files into rows nested like those of the uploads, all in the JVM.
 
-from dataclasses import dataclass
+Numbers are unsigned 32-bit little-endian. A file is ``SAV1``, its format version, its 64-bit
+account id and its number of slots, and then an entry per slot. An entry is an active byte, a name
+of 32 bytes, the level, play time, total runes and map id, and the offset, length and CRC-32 of the
+slot's section. A section is the numbers of ``_SECTION``, then the spells and the bitmap, each
+after its length.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questmill.functions.binary import byte_range, has_bytes
-from questmill.functions.layouts import Record
+from questmill.functions.basics import bind, floor_div
+from questmill.functions.binary import (
+    byte_length,
+    byte_range,
+    has_bytes,
+    reversed_bytes,
+    uint_le,
+    uints_le,
+    zero_terminated_utf16,
+)
 
-_MD5_BYTES = 16
+FORMAT_VERSIONS = (200, 210, 220)
 
+_FORMAT_WITHOUT_DEATHS = 200
+_HEADER_BYTES, _ENTRY_BYTES, _NAME_BYTES = 20, 61, 32
+# The fields that open a section, and how many numbers each has.
+_SECTION = {
+    "runes": 1,
+    "total_runes": 1,
+    "deaths": 1,
+    "last_waypoint_id": 1,
+    "attrs": 8,
+    "hp": 3,
+    "fp": 3,
+    "sp": 3,
+    "lefthand": 3,
+    "righthand": 3,
+    "arrows": 2,
+    "bolts": 2,
+}
 
-@dataclass(frozen=True)
-class SaveFormat:
-    """A save file: ``magic``, at ``checksum_at`` the MD5 of all that follows, and a ``layout``.
 
-    Its fields are named as in the saves table and include ``profiles`` and ``slot_data``.
+def parse_saves(files: DataFrame) -> DataFrame:
+    """Each file's ``file_id``, ``version`` and ``file_size``, and its fields or its ``problem``.
+
+    The problem is ``not_a_save``, ``unknown_format``, ``cut_short``, ``bad_checksum`` or
+    ``bad_name``. The fields of a file with a problem mean nothing.
     """
+    version = floor_div(F.unix_micros("modified"), 1_000_000).alias("version")
+    # A generator makes Spark decode each file once, however many of its fields are used.
+    fields = F.inline(F.transform(F.array("content"), _save))
+    return files.select("file_id", version, byte_length("content").alias("file_size"), fields)
 
-    magic: bytes
-    checksum_at: int
-    layout: Record
 
+def snapshot_slots(snapshots: DataFrame) -> DataFrame:
+    """One row per parsed file and slot, with a digest of the bitmap; one of nulls without slots."""
+    slots = F.arrays_zip("active_flags", "profiles", "slot_data")
+    file = ["version", "file_size", "account_id", "format_version"]
+    profile, detail = F.col("col.profiles"), F.col("col.slot_data")
+    return snapshots.select("file_id", *file, F.posexplode_outer(slots)).select(
+        "file_id",
+        F.col("pos").alias("slot"),
+        F.lit("ok").alias("status"),
+        *file,
+        F.col("col.active_flags").alias("active"),
+        *(profile[name].alias(name) for name in ("name", "level", "seconds_played")),
+        profile["total_runes"].alias("profile_total"),
+        uint_le(profile["map_id"]).alias("map_id"),
+        detail["runes"].alias("runes"),
+        detail["total_runes"].alias("detail_total"),
+        *(detail[name].alias(name) for name in [*_SECTION, "spells"][2:]),
+        byte_length(detail["event_flags"]).alias("flags_size"),
+        F.sha2(detail["event_flags"], 256).alias("flags_sha256"),
+    )
 
-def parse_saves(files: DataFrame, save_format: SaveFormat) -> DataFrame:
-    """Replace each file's ``content`` by its fields and a ``problem``; other columns stay.
 
-    The problem is null, ``missing``, ``not_a_save``, ``bad_checksum`` or ``cut_short``. A file with
-    a problem has only null fields, which is how the saves table records an unreadable upload.
-    """
-    content = F.col("content")
-    claimed = F.hex(byte_range(content, save_format.checksum_at, _MD5_BYTES))
-    covered = byte_range(content, save_format.checksum_at + _MD5_BYTES, F.octet_length(content))
+def _save(data: Column) -> Column:
+    format_version, count = uint_le(data, 4), uint_le(data, 16)
+    entries_end = _HEADER_BYTES + _ENTRY_BYTES * F.zeroifnull(count)
     problem = (
-        F.when(content.isNull(), "missing")
-        .when(~has_bytes(content, save_format.magic), "not_a_save")
-        .when(F.upper(F.md5(covered)) != claimed, "bad_checksum")
+        F.when(~has_bytes(data, b"SAV1"), "not_a_save")
+        .when(entries_end > F.octet_length(data), "cut_short")
+        .when(~format_version.isin(*FORMAT_VERSIONS), "unknown_format")
     )
-    # A generator makes Spark decode each file once, however many of its fields are used.
-    save = F.explode(F.array(F.when(F.col("problem").isNull(), save_format.layout.decode(content))))
-    is_whole = F.col("save.profiles").isNotNull() & F.col("save.slot_data").isNotNull()
-    fields = [
-        F.when(is_whole, F.col("save")[name]).alias(name) for name in save_format.layout.fields
-    ]
-    any_problem = F.coalesce("problem", F.when(~is_whole, "cut_short")).alias("problem")
-    decoded = files.withColumn("problem", problem).withColumn("save", save)
-    return decoded.select(*files.drop("content").columns, *fields, any_problem)
+
+    def slot(has_deaths: Column, number: Column) -> Column:
+        entry = byte_range(data, _HEADER_BYTES + _ENTRY_BYTES * number, _ENTRY_BYTES)
+        return bind(entry, lambda bound: _slot(data, bound, has_deaths))
+
+    def fields(slots: Column) -> Column:
+        return F.struct(
+            F.conv(F.hex(reversed_bytes(data, 8, offset=8)), 16, 10).alias("account_id"),
+            format_version.alias("format_version"),
+            slots["profile"].alias("profiles"),
+            slots["active"].alias("active_flags"),
+            slots["detail"].alias("slot_data"),
+            F.coalesce(problem, F.array_max(slots["problem"])).alias("problem"),
+        )
+
+    slot_count = F.when(problem.isNull(), count.cast("int"))
+    per_slot = F.array_repeat(format_version != _FORMAT_WITHOUT_DEATHS, slot_count)
+    return bind(F.transform(per_slot, slot), fields)
+
+
+def _slot(data: Column, entry: Column, has_deaths: Column) -> Column:
+    places = range(1 + _NAME_BYTES, _ENTRY_BYTES, 4)
+    level, played, total, _, offset, length, checksum = (uint_le(entry, at) for at in places)
+    name = zero_terminated_utf16(byte_range(entry, 1, _NAME_BYTES))
+    profile = F.struct(
+        name.alias("name"),
+        level.alias("level"),
+        played.alias("seconds_played"),
+        total.alias("total_runes"),
+        byte_range(entry, places[3], 4).alias("map_id"),
+    )
+
+    def checked(section: Column, detail: Column) -> Column:
+        problem = (
+            F.when(F.crc32(section) != checksum, "bad_checksum")
+            .when(detail.isNull(), "cut_short")
+            .when(name.isNull(), "bad_name")
+        )
+        parts = {"active": ~has_bytes(entry, b"\0"), "profile": profile, "detail": detail}
+        return F.struct(*(part.alias(key) for key, part in parts.items()), problem.alias("problem"))
+
+    def read(section: Column) -> Column:
+        return bind(_detail(section, has_deaths), lambda detail: checked(section, detail))
+
+    is_inside = offset + length <= F.octet_length(data)
+    return bind(F.when(is_inside, byte_range(data, offset, length)), read)
+
+
+def _detail(section: Column, has_deaths: Column) -> Column:
+    """The fields of a section; null if any passes its end."""
+    fixed_count = sum(_SECTION.values()) - (~has_deaths).cast("int")
+    spells_at = 4 * fixed_count + 4
+
+    def count_before(offset: Column) -> Column:
+        return uints_le(section, offset - 4, F.lit(1))[0]
+
+    def fields(numbers: Column, spell_count: Column) -> Column:
+        first, values = 0, []
+        for name, width in _SECTION.items():
+            value = F.slice(numbers, first + 1, width) if width > 1 else numbers[first]
+            values.append(value.alias(name))
+            first += width
+        flags_at = spells_at + 4 * spell_count + 4
+        flags_size = count_before(flags_at)
+        spells = uints_le(section, spells_at, spell_count).alias("spells")
+        flags = byte_range(section, flags_at, flags_size).alias("event_flags")
+        is_whole = flags_at + flags_size <= F.octet_length(section)
+        return F.when(is_whole, F.struct(*values, spells, flags))
+
+    stored = uints_le(section, 0, fixed_count)
+    filled_up = F.array_insert(stored, list(_SECTION).index("deaths") + 1, F.lit(None))
+    numbers = F.when(has_deaths, stored).otherwise(filled_up).alias("numbers")
+    start = F.struct(numbers, count_before(spells_at).alias("spell_count"))
+    return bind(start, lambda known: fields(known["numbers"], known["spell_count"]))

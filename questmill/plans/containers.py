@@ -127,7 +127,7 @@ def pack_contents_census(spark: SparkSession, data_dir: str) -> DataFrame:
     contents = payloads.where(F.col("payload").isNotNull()).select(
         F.col("pack").alias("origin"), packs.unpadded_payload().alias("content")
     )
-    return containers.leaf_census(containers.expand(contents)).withColumnRenamed("origin", "pack")
+    return containers.leaf_census(contents).withColumnRenamed("origin", "pack")
 
 
 def classify_formats(spark: SparkSession, data_dir: str) -> DataFrame:

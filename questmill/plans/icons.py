@@ -4,22 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questmill.functions.binary import byte_length
-from questmill.operators.common.joins import still_to_do
-from questmill.operators.common.keyed import last_per_key
+from questmill.operators.common.joins import still_to_do, union_all
 from questmill.operators.gamedata import sheets
 from questmill.operators.gamedata.entities import ITEM_KINDS, of_kind
 from questmill.operators.icons import textures, traffic, wiki
 from questmill.runtime.actions import run_together
+from questmill.runtime.filesystem import FileSystem
 from questmill.runtime.scratch import materialize
 from questmill.sources.file_store import FileStore
-from questmill.sources.http import Fetcher, fetch_all
+from questmill.sources.http import LiveWeb, RecordedWeb
 from questmill.sources.outputs import OutputFolder
 from questmill.sources.tables import Tables
 
 ICON_STORE = "icon_store"
+WIKI_URL = "https://wiki.example/items/"
 DOWNLOADS = """
-    kind string, icon_id bigint, name string, status string, image_url string, path string,
-    size bigint, error string
+    kind string, icon_id bigint, name string, status string, http_status int, image_url string,
+    path string, size bigint, sha256 string
 """
 
 
@@ -32,7 +33,7 @@ def convert_icons(spark: SparkSession, data_dir: str, out_dir: str | None = None
     store = _icon_store(spark, out_dir)
     items = of_kind(tables.entity_rows, *ITEM_KINDS)
     planned = textures.plan_conversions(items, tables.stage_files, _existing_icons(tables, store))
-    icons = materialize(textures.convert(planned))
+    icons = materialize(textures.convert(materialize(planned), tables.stage_files))
     failures = icons.where(F.col("path").isNull()).select("icon_id", "status")
     run_together(
         spark,
@@ -57,42 +58,42 @@ def icon_image_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def download_icons(
     spark: SparkSession,
     data_dir: str,
-    wiki_url: str,
     out_dir: str | None = None,
-    fetcher: Fetcher = Fetcher(),
+    wiki_url: str = WIKI_URL,
+    live: bool = False,
 ) -> DataFrame:
-    """Download every missing icon, as shown at ``<wiki_url>/<item name>``, into the icon store.
+    """Download every missing icon, as shown at ``<wiki_url><item name>``, into the icon store.
 
-    Staged pages and stored icons are not fetched again. Each icon's ``status`` is ``downloaded``,
-    ``no_page``, ``no_image`` or ``failed``; what was not downloaded is tried again by the next run.
+    Requests are answered from ``http_responses``. With ``live``, or if there is no such table, they
+    go out over HTTP. Each icon's ``status`` is ``downloaded``, ``page_failed``, ``no_image`` or
+    ``image_failed``; goods are ``skipped`` if a weapon brought the same icon. Failures are reported
+    with their URL, and the next run tries them again. Stored icons are never requested.
     """
     tables = Tables(spark, data_dir)
+    is_recorded = "http_responses.parquet" in FileSystem(spark, data_dir).list_names(data_dir)
+    web = RecordedWeb(tables.http_responses) if is_recorded and not live else LiveWeb()
     store = _icon_store(spark, out_dir)
     wanted = materialize(_worklist(tables, _existing_icons(tables, store)))
-    located = materialize(
-        _locate_images(wanted, wiki.stored_pages(tables.stage_files), wiki_url, fetcher)
-    )
-    arrived = F.col("content").isNotNull()
-    status = (
-        F.when(arrived, "downloaded")
-        .when(F.col("url").isNotNull(), "failed")
-        .otherwise(F.col("status"))
-    )
-    outcomes = located.join(fetch_all(located, fetcher), "url", "left").select(
-        "kind",
-        "icon_id",
-        "name",
-        status.alias("status"),
-        "image_url",
-        F.when(arrived, F.col("target_path")).alias("path"),
-        byte_length("content").alias("size"),
-        F.coalesce("error", "page_error").alias("error"),
-        "content",
+
+    arrived = F.col("status") == "downloaded"
+    weapons = materialize(wiki.fetch_images(of_kind(wanted, "weapon"), web, wiki_url))
+    goods, brought = of_kind(wanted, "goods"), weapons.where(arrived)
+    others = materialize(wiki.fetch_images(still_to_do(goods, brought, ["icon_id"]), web, wiki_url))
+    skipped = goods.join(brought, "icon_id", "left_semi").withColumn("status", F.lit("skipped"))
+    outcomes = union_all([weapons, others, skipped], fill_missing=True).withColumns(
+        {
+            "path": F.when(arrived, F.col("target_path")),
+            "size": byte_length("content"),
+            "sha256": F.sha2("content", 256),
+        }
     )
-    # A weapon and a spell can share an icon, and then the weapon's image is the one kept.
-    store.add(last_per_key(outcomes.where(arrived), ["path"], ["kind"]))
+    store.add(outcomes.where(arrived))
+    failed = outcomes.where(~arrived & (F.col("status") != "skipped"))
     output = OutputFolder.for_job(spark, out_dir, "download_icons")
-    output.publish(report=outcomes.drop("content"))
+    output.publish(
+        report=outcomes.drop("content", "target_path", "url"),
+        failures=failed.select("kind", "icon_id", "status", "url", "http_status"),
+    )
     return output.read_latest("report", DOWNLOADS)
 
 
@@ -130,22 +131,3 @@ def _existing_icons(tables: Tables, store: FileStore) -> DataFrame:
 
 def _worklist(tables: Tables, icons: DataFrame) -> DataFrame:
     return wiki.worklist(sheets.named_items(tables.entity_rows, tables.messages), icons)
-
-
-def _locate_images(
-    wanted: DataFrame, staged_pages: DataFrame, wiki_url: str, fetcher: Fetcher
-) -> DataFrame:
-    """Add the ``url`` of each icon's image, from its staged page or else from a fetched one."""
-    page_name = F.replace(F.url_encode("name"), F.lit("+"), F.lit("%20"))
-    unstaged = still_to_do(wanted.select("name").distinct(), staged_pages, ["name"]).withColumn(
-        "url", F.concat(F.lit(f"{wiki_url.rstrip('/')}/"), page_name)
-    )
-    fetched = unstaged.join(fetch_all(unstaged, fetcher), "url")
-    pages = staged_pages.unionByName(
-        fetched.where(F.col("error").isNull()).select("name", "content")
-    )
-    return (
-        wiki.with_image_urls(wanted, pages)
-        .join(fetched.select("name", F.col("error").alias("page_error")), "name", "left")
-        .withColumn("url", F.replace("image_url", F.lit("&amp;"), F.lit("&")))
-    )

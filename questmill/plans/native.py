@@ -1,74 +1,65 @@
-"""Jobs over a game's own binary files. They take DataFrames and the layouts of the formats."""
+"""Jobs over the game's own binary files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questmill.operators.archives import native, packs
-from questmill.operators.archives.pack_indexes import read_pack_indexes
-from questmill.operators.common.keyed import last_per_key
-from questmill.operators.players.save_files import SaveFormat, parse_saves
+from questmill.functions.binary import byte_length
+from questmill.operators.archives import native
+from questmill.operators.common.joins import union_all
+from questmill.operators.players.save_files import parse_saves, snapshot_slots
 from questmill.runtime.scratch import materialize
-from questmill.sources.file_store import STORED_FILES, with_digests
 from questmill.sources.outputs import OutputFolder, schema_of
-
-TEXT_ENTRIES = "path string, position int, id bigint, text string"
+from questmill.sources.tables import Tables
 
 
 def unpack_native_formats(
-    index_chunks: DataFrame,
-    pack_chunks: DataFrame,
-    path_dictionary: DataFrame,
-    formats: native.NativeFormats,
-    out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Decrypt the pack indexes, unpack all entries to plain files, and decode the message files.
+    """Decrypt the pack indexes and unpack every named entry into files, textures and messages.
 
-    Publishes the ``index``, the ``files``, the ``messages`` and what was ``damaged``. An entry
-    whose hash is unknown goes under ``_unknown/``; where files share a path the last one wins.
-    Returns each file's path, size and hash, and the number of ``messages`` in it.
+    Publishes the ``entries``, the ``files`` with their bytes and the ``message_files`` as JSON.
+    Damaged indexes, unknown hashes and the ``failures`` among files are reported, and the job goes
+    on. Returns a row per file, texture, message and failure, numbered depth first per entry.
     """
-    index = materialize(read_pack_indexes(index_chunks, formats.index))
-    packed = materialize(_packed_files(packs.resolve_paths(index, path_dictionary), pack_chunks))
-    unreadable = packed.where("content IS NULL").withColumn("error", F.lit("pack: cut short"))
-    unpacked = native.unpack_files(packed.where(F.col("content").isNotNull()), formats)
-    files = last_per_key(unpacked.where(F.col("error").isNull()), ["path"], ["pack", "positions"])
+    tables = Tables(spark, data_dir)
+    indexes = materialize(native.decrypt_indexes(tables.native_packs))
+    is_sound, is_named = F.col("error").isNull(), F.col("path").isNotNull()
+    sound = indexes.where(is_sound).drop("error")
+    entries = materialize(native.with_paths(sound, tables.native_packs))
+    unpacked = native.unpack_entries(entries.where(is_named), tables.native_chunks)
 
-    output = OutputFolder.for_job(index.sparkSession, out_dir, "unpack_native_formats")
+    kind = F.col("kind")
+    digests = {"size": byte_length("content"), "sha256": F.sha2("content", 256)}
+    stored = {
+        "files": unpacked.where(kind.isin("file", "texture")).drop("error").withColumns(digests),
+        "failures": unpacked.where(kind.isin("damaged", "unreadable")).drop("content"),
+        "message_files": unpacked.where(kind == "message").drop("error"),
+    }
+    output = OutputFolder.for_job(spark, out_dir, "unpack_native_formats")
     output.publish(
-        index=index,
-        files=with_digests(files),
-        messages=native.text_entries(files, formats.text),
-        damaged=unpacked.where(F.col("error").isNotNull()).unionByName(unreadable).drop("content"),
-    )
-    counts = output.read_latest("messages", TEXT_ENTRIES).groupBy("path").count()
-    return (
-        output.read_latest("files", STORED_FILES)
-        .join(counts, "path", "left")
-        .select("path", "size", "sha256", F.zeroifnull("count").alias("messages"))
+        entries=entries,
+        damaged_indexes=indexes.where(~is_sound).select("pack_id", "error"),
+        unknown_hashes=entries.where(~is_named).select(*native.ENTRY, "path_hash"),
+        **stored,
     )
+    files, failures, messages = (output.read_latest(n, schema_of(stored[n])) for n in stored)
+    return native.items(union_all([files, failures], fill_missing=True), messages)
 
 
-def parse_save_files(
-    files: DataFrame, save_format: SaveFormat, out_dir: str | None = None
-) -> DataFrame:
-    """Parse raw save files, given as rows with a ``content``, into a table of nested snapshots.
+def parse_save_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the raw save files into nested snapshots, and return a row per file and slot.
 
-    Files that are missing, foreign or corrupt are listed in a quarantine table with their problem.
+    A file that is foreign, cut short or altered is quarantined with its problem, and gives one row
+    with the status ``unreadable``.
     """
-    parsed = materialize(parse_saves(files, save_format))
-    snapshots = parsed.where(F.col("problem").isNull()).drop("problem")
-    quarantine = parsed.where(F.col("problem").isNotNull()).drop(*save_format.layout.fields)
-    output = OutputFolder.for_job(files.sparkSession, out_dir, "parse_save_files")
-    output.publish(snapshots=snapshots, quarantine=quarantine)
-    return output.read_latest("snapshots", schema_of(snapshots))
-
-
-def _packed_files(entries: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Each entry as a file; its ``content`` is null if the pack lacks any of it."""
-    stand_in = F.concat_ws("/", F.lit("_unknown"), "path_hash", F.lit("entry"))
-    return packs.with_payloads(entries, chunks).select(
-        "pack",
-        F.array("entry_no").alias("positions"),
-        F.coalesce("target", stand_in).alias("path"),
-        packs.unpadded_payload().alias("content"),
-    )
+    parsed = materialize(parse_saves(Tables(spark, data_dir).save_files))
+    is_sound = F.col("problem").isNull()
+    stored = {
+        "snapshots": parsed.where(is_sound).drop("problem"),
+        "quarantine": parsed.where(~is_sound).select("file_id", "version", "file_size", "problem"),
+    }
+    output = OutputFolder.for_job(spark, out_dir, "parse_save_files")
+    output.publish(**stored)
+    snapshots, quarantine = (output.read_latest(name, schema_of(stored[name])) for name in stored)
+    unreadable = quarantine.drop("problem").withColumn("status", F.lit("unreadable"))
+    return union_all([snapshot_slots(snapshots), unreadable], fill_missing=True)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questmill.operators.archives import directories, files, packs
+from questmill.operators.common.joins import narrowed, union_all
 from questmill.runtime.actions import run_together
 from questmill.runtime.scratch import materialize
 from questmill.sources.csv_files import parse_csv_files, read_csv, write_csv
-from questmill.sources.file_store import FileStore
+from questmill.sources.file_store import FileStore, with_digests
 from questmill.sources.outputs import OutputFolder, empty_table, parquet_write
 from questmill.sources.tables import Tables
 from questmill.sources.work_log import UNIT_FOLDER, UNITS_PER_SHARE, WorkLog
@@ -41,8 +42,10 @@ def unpack_archives(
     shares = log.pending_shares(tables.pack_index, packs_per_share)
     if shares:
         entries = materialize(packs.with_readability(_entries(tables), tables.pack_chunks))
+        targets = log.rows_of(union_all(shares), entries).select(F.col("target").alias("path"))
+        staged = materialize(with_digests(narrowed(tables.stage_files, targets)).drop("content"))
         for share in shares:
-            _unpack_share(tables, entries, share, store, log)
+            _unpack_share(entries, tables.pack_chunks, staged, share, store, log)
 
     folders = [commit.folder("manifests") for commit in log.output.commits]
     parts = (
@@ -138,22 +141,24 @@ def _by_path(manifest: DataFrame, *tie_breakers: str) -> DataFrame:
 
 
 def _unpack_share(
-    tables: Tables, entries: DataFrame, share: DataFrame, store: FileStore, log: WorkLog
+    entries: DataFrame,
+    chunks: DataFrame,
+    staged: DataFrame,
+    share: DataFrame,
+    store: FileStore,
+    log: WorkLog,
 ) -> None:
     """Store the targets that a share of the packs names, then commit those packs' manifests."""
-    staged = tables.stage_files
     own = log.rows_of(share, entries)
-    sources = packs.pending_targets(entries.where("is_readable"), store.together_with(staged))
-    wanted = sources.join(own.select("target").distinct(), "target", "left_semi")
-    payloads = packs.with_payloads(
-        wanted.select("target", "pack", "file_offset", "padded_size"), tables.pack_chunks
-    )
-    store.add(payloads.select(F.col("target").alias("path"), F.col("payload").alias("content")))
+    rivals = entries.where("is_readable").join(own.select("target").distinct(), "target", "semi")
+    wanted = packs.pending_targets(rivals, store.together_with_digests(staged))
+    ranges = wanted.select(F.col("target").alias("path"), "pack", "file_offset", "padded_size")
+    store.add(packs.with_some_payloads(ranges, chunks).withColumnRenamed("payload", "content"))
 
-    manifests = log.by_unit(packs.manifest(own, store.together_with(staged)), "entry_id")
+    manifests = log.by_unit(packs.manifest(own, store.together_with_digests(staged)), "entry_id")
     with log.finish(share) as commit:
         run_together(
-            tables.spark,
+            entries.sparkSession,
             lambda: write_csv(manifests, commit.folder("manifests"), [UNIT_FOLDER]),
             parquet_write(packs.entry_problems(own), commit.folder("problems")),
         )

@@ -9,6 +9,8 @@ from questmill.sources.outputs import OutputFolder
 
 STORED_FILES = "path string, size bigint, sha256 string, content binary"
 
+_REPLACE = "replace"
+
 
 def with_digests(files: DataFrame) -> DataFrame:
     """Files as ``path``, ``size``, ``sha256`` (lower-case hex) and ``content``."""
@@ -17,19 +19,46 @@ def with_digests(files: DataFrame) -> DataFrame:
 
 
 class FileStore:
-    """Contents by path. A path that is stored once keeps its content."""
+    """Contents by path. A path keeps its content until it is replaced on purpose."""
 
     def __init__(self, output: OutputFolder):
         self._output = output
 
     def read(self) -> DataFrame:
         """All files stored so far."""
-        return self._output.read("files", STORED_FILES)
+        return _overlaid(self._replacements(), self._additions())
 
     def together_with(self, files: DataFrame) -> DataFrame:
-        """The given files, and the stored ones at all other paths."""
-        return with_digests(files).unionByName(still_to_do(self.read(), files, ["path"]))
+        """The given files, unless the store has replaced them, and its own at all other paths."""
+        return self.together_with_digests(with_digests(files))
+
+    def together_with_digests(self, digests: DataFrame) -> DataFrame:
+        """As :meth:`together_with`, for files that come with any of the store's columns."""
+        return _overlaid(self._replacements(), _overlaid(digests, self._additions()))
 
     def add(self, files: DataFrame) -> None:
         """Store the new ones among files with distinct ``path`` and their ``content``."""
         self._output.publish(files=with_digests(still_to_do(files, self.read(), ["path"])))
+
+    def replace(self, files: DataFrame) -> None:
+        """Give distinct paths a new ``content``, all of them or none."""
+        revision = F.lit(len(self._output.commits)).cast("bigint")
+        self._output.publish(_REPLACE, files=with_digests(files).withColumn("revision", revision))
+
+    def _additions(self) -> DataFrame:
+        commits = [commit for commit in self._output.commits if commit.label != _REPLACE]
+        return self._output.read("files", STORED_FILES, commits)
+
+    def _replacements(self) -> DataFrame:
+        commits = [commit for commit in self._output.commits if commit.label == _REPLACE]
+        files = self._output.read("files", f"{STORED_FILES}, revision bigint", commits)
+        if len(commits) > 1:
+            newest = files.groupBy("path").agg(F.max("revision").alias("revision"))
+            files = files.join(newest, ["path", "revision"], "left_semi")
+        return files.drop("revision")
+
+
+def _overlaid(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    """The upper files and the lower ones at other paths, in the columns that both have."""
+    shared = [name for name in upper.columns if name in lower.columns]
+    return upper.select(shared).union(still_to_do(lower, upper, ["path"]).select(shared))

@@ -1,70 +1,96 @@
-"""Fetching URLs from the executors, at a rate that a web site can bear."""
+"""Answers to web requests: from a table of recorded responses, or fetched by the executors."""
 
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
 from urllib.request import Request, urlopen
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from questmill.operators.common.joins import broadcast_if_small
 from questmill.runtime.scratch import materialize
 from questmill.runtime.tasks import flat_map_records
 
+OK = 200
 TIMEOUT_SECONDS = 30
 
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _TOO_MANY_REQUESTS = 429
 
 
-def http_get(url: str) -> bytes:
-    """The body of a web address. Other schemes are refused, since URLs come from fetched pages."""
+def http_get(url: str) -> tuple[int, bytes]:
+    """The status and body of a web address. Other schemes are refused, as URLs come from pages."""
     if urlsplit(url).scheme not in ("http", "https"):
         raise ValueError("not an HTTP address")
-    request = Request(quote(url, safe=_URL_PUNCTUATION), headers={"User-Agent": "questmill"})
-    with urlopen(request, timeout=TIMEOUT_SECONDS) as response:
-        return response.read()
+    address = quote(url.replace("&amp;", "&"), safe=_URL_PUNCTUATION)
+    request = Request(address, headers={"User-Agent": "questmill"})
+    try:
+        with urlopen(request, timeout=TIMEOUT_SECONDS) as response:
+            return response.status, response.read()
+    except HTTPError as refusal:
+        return refusal.code, b""
+
+
+class Web(ABC):
+    """Something that answers requests."""
+
+    def address(self, prefix: str, name: Column) -> Column:
+        """The URL of the page called ``name``."""
+        return F.concat(F.lit(prefix), name)
+
+    @abstractmethod
+    def answers(self, urls: DataFrame) -> DataFrame:
+        """``url``, ``status`` and ``body`` for distinct URLs; no row or status without an answer."""
 
 
 @dataclass(frozen=True)
-class Fetcher:
+class RecordedWeb(Web):
+    """A table with one response per exact URL, such as a crawler leaves behind."""
+
+    responses: DataFrame
+
+    def answers(self, urls: DataFrame) -> DataFrame:
+        return self.responses.join(broadcast_if_small(urls), "url", "left_semi")
+
+
+@dataclass(frozen=True)
+class LiveWeb(Web):
     """Fetches with at most ``connections`` requests in flight over the whole cluster.
 
     Timeouts, broken connections and server errors are tried again after a doubling pause.
     """
 
-    get: Callable[[str], bytes] = http_get
+    get: Callable[[str], tuple[int, bytes]] = http_get
     connections: int = 8
     attempts: int = 3
     pause_seconds: float = 1.0
 
-    def fetch(self, row: dict) -> Iterator[dict]:
-        """The row with the ``content`` of its ``url``, or with the ``error`` that kept it away."""
-        for attempt in range(1, self.attempts + 1):
-            try:
-                outcome = {"content": self.get(row["url"])}
-                break
-            except (OSError, HTTPException, ValueError) as error:
-                outcome = {"error": f"{type(error).__name__}: {error}"}
-                if attempt == self.attempts or not _may_pass(error):
-                    break
-                time.sleep(self.pause_seconds * 2 ** (attempt - 1))
-        yield {**row, **outcome}
-
-
-def fetch_all(rows: DataFrame, fetcher: Fetcher) -> DataFrame:
-    """Each distinct ``url`` with its ``content`` or its ``error``.
-
-    The result is stored at once, so that reading it twice does not fetch twice.
-    """
-    urls = rows.select("url").dropna().distinct().repartition(fetcher.connections, "url")
-    schema = "url string, content binary, error string"
-    return materialize(flat_map_records(urls, fetcher.fetch, schema))
-
-
-def _may_pass(error: Exception) -> bool:
-    if isinstance(error, HTTPError):
-        return error.code == _TOO_MANY_REQUESTS or error.code >= 500
-    return not isinstance(error, ValueError)
+    def address(self, prefix: str, name: Column) -> Column:
+        return super().address(prefix, F.replace(F.url_encode(name), F.lit("+"), F.lit("%20")))
+
+    def answers(self, urls: DataFrame) -> DataFrame:
+        # Stored at once, so that reading the answers twice does not fetch twice.
+        spread = urls.repartition(self.connections, "url")
+        schema = "url string, status int, body binary"
+        pauses = [0, *(self.pause_seconds * 2**retry for retry in range(self.attempts - 1))]
+        return materialize(flat_map_records(spread, partial(_fetch, self.get, pauses), schema))
+
+
+def _fetch(get: Callable, pauses: list[float], row: dict) -> Iterator[dict]:
+    for pause in pauses:
+        time.sleep(pause)
+        try:
+            status, body = get(row["url"])
+        except (OSError, HTTPException):
+            status, body = None, None
+        except ValueError:
+            return
+        if status is not None and status < 500 and status != _TOO_MANY_REQUESTS:
+            break
+    yield {**row, "status": status, "body": body}

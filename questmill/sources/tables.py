@@ -64,6 +64,21 @@ PATH_DICTIONARY = "path_hash decimal(20,0), path string"
 # The working folder tree; one row per relative path.
 STAGE_FILES = "path string, modified timestamp, content binary"
 
+# Raw save files; file_id is unique.
+SAVE_FILES = "file_id bigint, modified timestamp, content binary"
+
+# Packs in the game's own formats, each with its key, its encrypted index and its known paths.
+NATIVE_PACKS = """
+    pack_id bigint, modulus binary, exponent bigint, sealed_index binary,
+    known_paths array<struct<path_hash bigint, path string>>
+"""
+
+# The bytes of those packs; one row per pack_id and chunk_no.
+NATIVE_CHUNKS = "pack_id bigint, chunk_no bigint, content binary"
+
+# Recorded answers of the web; one row per url. The status is null if the connection failed.
+HTTP_RESPONSES = "url string, status int, body binary"
+
 
 def _table(name: str, schema: str) -> property:
     def read(tables: "Tables") -> DataFrame:
@@ -91,3 +106,7 @@ class Tables:
     pack_chunks = _table("pack_chunks", PACK_CHUNKS)
     path_dictionary = _table("path_dictionary", PATH_DICTIONARY)
     stage_files = _table("stage_files", STAGE_FILES)
+    save_files = _table("save_files", SAVE_FILES)
+    native_packs = _table("native_packs", NATIVE_PACKS)
+    native_chunks = _table("native_chunks", NATIVE_CHUNKS)
+    http_responses = _table("http_responses", HTTP_RESPONSES)

@@ -16,7 +16,7 @@ MAX_SHARES = 8
 
 # The partition column of per-unit output; the unit's full name stays in the rows.
 UNIT_FOLDER = "unit"
-_FOLDER_NAME_LENGTH = 60
+_KEPT_CHARACTERS = 40
 
 
 class WorkLog:
@@ -44,9 +44,15 @@ class WorkLog:
         return rows.join(share, self.unit, "left_semi")
 
     def by_unit(self, rows: DataFrame, *order_by: str) -> DataFrame:
-        """Rows arranged for writing one folder per unit; a large unit spans several tasks."""
+        """Rows arranged for writing one folder per unit; a large unit spans several tasks.
+
+        A name too long for a folder is shortened and followed by a hash of all of it.
+        """
+        name = F.col(self.unit)
+        shortened = F.concat_ws("-", F.left(name, F.lit(_KEPT_CHARACTERS)), F.sha2(name, 256))
+        folder = F.when(F.length(name) > _KEPT_CHARACTERS, shortened).otherwise(name)
         return (
-            rows.withColumn(UNIT_FOLDER, F.left(self.unit, F.lit(_FOLDER_NAME_LENGTH)))
+            rows.withColumn(UNIT_FOLDER, folder)
             .repartitionByRange(UNIT_FOLDER, *order_by)
             .sortWithinPartitions(UNIT_FOLDER, *order_by)
         )

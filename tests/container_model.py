@@ -36,7 +36,12 @@ def contents(data: bytes) -> list[tuple[str | None, bytes]] | None:
             return [(i.filename, archive.read(i)) for i in archive.infolist() if not i.is_dir()]
         case "TAR":
             archive = tarfile.open(fileobj=io.BytesIO(data))
-            return [(i.name, archive.extractfile(i).read()) for i in archive if i.isfile()]
+            members = [(i.name, archive.extractfile(i).read()) for i in archive if i.isfile()]
+            last = archive.getmembers()[-1]
+            end = last.offset_data + -(-last.size // 512) * 512
+            if data[end : end + 512] != bytes(512):
+                raise EOFError
+            return members
     return None
 
 

@@ -23,6 +23,7 @@ from tests import container_model
 from tests.support import (
     Stopped,
     assert_rows,
+    latest_folder,
     published,
     read_rows,
     run_sql,
@@ -94,7 +95,7 @@ def test_the_last_leaf_of_each_path_is_stored_and_a_rerun_adds_nothing(
         [(p, data) for p, (_, data) in last.items()],
     )
     assert_rows(containers.extract_containers(spark, data_dir, out_dir), expected)
-    assert published(spark, store, "rows").count() == 0
+    assert not list(latest_folder(spark, store, "rows").rglob("part-*"))
     assert (
         published(spark, f"{out_dir}/extract_containers", "damaged").count() == len(model.damaged)
     )
@@ -160,19 +161,31 @@ def test_deferring_nested_containers_to_further_passes_changes_nothing(spark):
     assert_rows(level_by_level, expand(files, Unpacker(keep_content=True)))
 
 
-def test_depth_is_not_bounded_by_recursion_but_fails_at_the_limit(spark):
+def test_depth_has_no_limit(spark):
     data = b"core"
     for _ in range(1500):
         data = zlib.compress(data)
     files = as_files(spark, {"deep": data})
     assert_rows(expand(files).where("state = 'leaf'").select("head"), [(b"core",)])
-    with pytest.raises(Exception, match="nests deeper than 100"):
-        expand(files, Unpacker(max_depth=100))
 
 
-def test_a_tar_that_ends_inside_a_header_is_damaged(spark):
-    cut = tar_of(("a", b"x"), ("b", b"y"))[: 1024 + 200]
-    assert_rows(expand(as_files(spark, {"cut": cut})).select("state"), [("damaged",)])
+@pytest.mark.parametrize("task_bytes", [0, 1000])
+def test_a_container_within_itself_is_one_damaged_row(spark, task_bytes):
+    # A made-up format in which two files hold each other, the second also two equal empty ones.
+    inside = {b"@a": [b"@b"], b"@b": [b"@none", b"@a", b"@none"], b"@none": []}
+    decoders = {"RING": lambda data: [{"content": content} for content in inside[data]]}
+    unpacker = Unpacker(False, [Signature("RING", b"@")], decoders, task_bytes)
+    nodes = expand(as_files(spark, {"ring": b"@a"}), unpacker)
+    assert nodes.count() == 5
+    damaged = nodes.where("state = 'damaged'").select("positions", "error")
+    assert_rows(damaged, [([0, 1], "RING: contains itself")])
+
+
+def test_a_tar_that_ends_before_its_first_zero_block_is_damaged(spark):
+    whole = tar_of(("a", b"x"), ("b", b"y"))
+    cuts = {str(size): whole[:size] for size in (1024, 1224, 2048, 2559, 2560)}
+    states = expand(as_files(spark, cuts)).where("method IS NULL").select("origin", "state")
+    assert_rows(states, [(size, "opened" if size == "2560" else "damaged") for size in cuts])
 
 
 def test_another_format_can_be_plugged_in(spark):

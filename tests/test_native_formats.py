@@ -1,192 +1,198 @@
-"""Decoding by given layouts. All formats, files and the key are made up for these tests."""
+"""The game's own binary formats. All files here, sound or corrupted, are made up for the tests."""
 
-import hashlib
+import json
 import struct
 import zlib
-from dataclasses import replace
-from decimal import Decimal
-
-import pytest
-
-from questmill.functions.layouts import (
-    Bytes,
-    Flag,
-    PaddedText,
-    Record,
-    Repeated,
-    Span,
-    TerminatedText,
-    UInt,
-)
-from questmill.operators.archives import native
-from questmill.operators.archives.pack_indexes import PackIndexFormat, read_pack_indexes
-from questmill.operators.players.save_files import SaveFormat
-from questmill.plans.native import parse_save_files, unpack_native_formats
-from questmill.sources.tables import PACK_CHUNKS, PATH_DICTIONARY
-from tests.support import assert_rows, published
-
-P, Q = 2**61 - 1, 2**64 - 59
-INDEX = PackIndexFormat(
-    modulus=P * Q,
-    exponent=65537,
-    magic=b"IX",
-    header_bytes=6,
-    count=UInt(2),
-    entry_bytes=14,
-    entry=Record(
-        path_hash=UInt(0, 8, "decimal(20,0)"),
-        padded_size=UInt(8, 2),
-        unpadded_size=UInt(10, 2),
-        file_offset=UInt(12, 2),
-    ),
-)
-MEMBERS = Repeated(
-    3, UInt(2, 1), 12, Record(name=PaddedText(0, 8), content=Span(UInt(8, 2), UInt(10, 2)))
-)
-FORMATS = native.NativeFormats(
-    index=INDEX,
-    wrapper=native.WrapperFormat(b"WR", 2),
-    archives=[native.ArchiveFormat(b"AR", MEMBERS), native.ArchiveFormat(b"TX", MEMBERS, ".dds")],
-    text=native.TextFormat(
-        b"MS", Repeated(3, UInt(2, 1), 2, Record(id=UInt(0, 1), text=TerminatedText(UInt(1, 1))))
-    ),
-)
+from collections import Counter
+from datetime import timedelta
 
+from questmill.plans.native import parse_save_files, unpack_native_formats
+from questmill.sources.tables import Tables
+from tests.support import NOON, assert_rows, published, read_rows
+from tests.tiny_game import sha
 
-def archive(magic: bytes, *members: tuple[str, bytes]) -> bytes:
-    table, offset = b"", 3 + 12 * len(members)
-    for name, content in members:
-        table += struct.pack("<8sHH", name.encode(), offset, len(content))
-        offset += len(content)
-    return magic + bytes([len(members)]) + table + b"".join(content for _, content in members)
+# A toy key: a prime modulus just below 2**512, so that the sealing exponent is easy to find.
+MODULUS, EXPONENT = 2**512 - 569, 65537
 
 
-def encrypted_index(entries: list[tuple]) -> bytes:
-    plain = (
-        b"IX"
-        + struct.pack("<I", len(entries))
-        + b"".join(struct.pack("<QHHH", *entry) for entry in entries)
-    )
-    private = pow(INDEX.exponent, -1, (P - 1) * (Q - 1))
-    blocks = (int.from_bytes(plain[n : n + 15].ljust(15, b"\0")) for n in range(0, len(plain), 15))
-    return b"".join(pow(block, private, P * Q).to_bytes(16) for block in blocks)
+def numbers(*values: int) -> bytes:
+    return struct.pack(f"<{len(values)}I", *values)
 
 
-def chunked(spark, **packs: bytes):
-    rows = [
-        (pack, n // 4096, data[n : n + 4096])
-        for pack, data in packs.items()
-        for n in range(0, len(data), 4096)
-    ]
-    return spark.createDataFrame(rows, PACK_CHUNKS)
+def text(value: str) -> bytes:
+    return value.encode("utf-16-le", "surrogatepass") + b"\0\0"
 
 
-def test_fields_that_reach_beyond_the_file_are_null(spark):
-    layout = Record(
-        a=UInt(0, 2),
-        b=UInt(2),
-        c=Flag(2),
-        d=Bytes(1, 2),
-        e=Span(UInt(0, 1), UInt(1, 1)),
-        f=Repeated(0, UInt(0, 2), 1, Flag(0)),
-    )
-    rows = spark.createDataFrame([(b"\x01\x02\0",)], "data binary")
-    assert_rows(
-        rows.select(layout.decode("data")), [((513, None, False, b"\x02\0", b"\x02\0", None),)]
-    )
+def wrapper(payload: bytes, size: int | None = None) -> bytes:
+    stream = zlib.compress(payload)
+    return b"WRP1" + numbers(len(payload) if size is None else size, len(stream)) + stream
 
 
-def test_terminated_text_is_read_whole_or_not_at_all(spark):
-    texts = ["", "Āā😀", "x" * 127, "😀" * 64, "霜" * 20_000]
-    sound = [b"\x01" + f"{text}\0".encode("utf-16-le") + b"\0\xd8" for text in texts]
-    unsound = [b"\0a\0\0\0", b"\x01a\0", b"\x01\0\xd8a\0\0\0", b"\x09a\0\0\0"]
-    rows = spark.createDataFrame([(data,) for data in sound + unsound], "data binary")
-    assert_rows(
-        rows.select(TerminatedText(UInt(0, 1)).decode("data")),
-        [(text,) for text in texts + [None] * 4],
-    )
-
-
-def test_an_index_of_many_chunks_and_pages_is_read_completely(spark):
-    entries = [(2**64 - 1 - n, n, n % 7, 2 * n) for n in range(2500)]
-    chunks = chunked(spark, big=encrypted_index(entries), empty=encrypted_index([]))
-    assert_rows(
-        read_pack_indexes(chunks, INDEX),
-        [("big", n, *entry) for n, entry in enumerate(entries)],
-    )
-    with pytest.raises(Exception, match="cut short: big"):
-        read_pack_indexes(chunks.where("chunk_no <> 3"), INDEX).collect()
-    with pytest.raises(Exception, match="does not decrypt"):
-        read_pack_indexes(chunks, replace(INDEX, exponent=17))
-
-
-def test_packs_are_unpacked_to_files_and_messages(spark, out_dir):
-    message_file = b"MS\x02" + bytes([7, 7, 8, 0]) + "霜\0".encode("utf-16-le")
-    textures = b"WR" + zlib.compress(archive(b"TX", ("Icon", b"DDS 1")))
-    members = [
-        ("a", b"old"),
-        ("t.tx.wr", textures),
-        ("none.ar", archive(b"AR")),
-        ("n.msg", message_file),
-        ("a", b""),
-    ]
-    damaged = [
-        ("cut.ar", archive(b"AR", ("x", b"123"))[:-1]),
-        ("cut.wr", textures[:-1]),
-        ("cut.msg", message_file[:5]),
+def archive(magic: bytes, *members: tuple[str, bytes]) -> bytes:
+    listing, body, start = b"", b"", 8 + 12 * len(members)
+    for name, content in members:
+        listing += numbers(start + len(body), start + len(body + text(name)), len(content))
+        body += text(name) + content
+    return magic + numbers(len(members)) + listing + body
+
+
+def seal(index: bytes) -> bytes:
+    secret = pow(EXPONENT, -1, MODULUS - 1)
+    blocks = (index[at : at + 63].ljust(63, b"\0") for at in range(0, len(index), 63))
+    return b"".join(pow(int.from_bytes(block), secret, MODULUS).to_bytes(64) for block in blocks)
+
+
+def test_every_format_is_unpacked_and_all_damage_reported(spark, make_tables, out_dir):
+    messages = b"MSG1" + numbers(2, 7, 2, 7, 1, 36, 0, 42) + text("aĀ") + text("")
+    split = b"ARH1" + numbers(1, 20, 1, 2) + text("Part")
+    entries = [
+        ("Dir/A.BND.dcx", wrapper(archive(b"ARC1", ("N:\\x\\m.fmg.dcx", wrapper(messages))))),
+        (None, b"unknown"),
+        ("dir/b.bnd", archive(b"ARC1", ("N:\\work\\root\\p.q.dcx", wrapper(b"p")), ("w", b"WRP1"))),
+        ("dir/t.tpf", archive(b"TEX1", ("Tex", b"ARC1"), ("Tex", b"x" * 5000))),
+        ("s.bhd", split),
+        ("s.bdt", b"abc"),
+        ("s.bdt", b""),
+        ("lone.bhd", split),
+        ("self.bnd", b"ARC1" + numbers(1, 20, 0, 26) + text("me")),
+        ("size.dcx", wrapper(b"abc", size=2)),
+        ("name.bnd", archive(b"ARC1", ("\ud800", b""))),
+        ("empty.fmg", b"MSG1" + numbers(0)),
+        ("absurd.fmg", b"MSG1" + numbers(1, 0, 2**32 - 1)),
     ]
-    outer = b"WR" + zlib.compress(archive(b"AR", *members, *damaged))
-    index = encrypted_index([(1, len(outer), 0, 0), (2, 8, 5, len(outer)), (3, 9, 0, len(outer))])
-    dictionary = spark.createDataFrame(
-        [(Decimal(1), "/Menu/all.ar.wr"), (Decimal(3), "/lost")], PATH_DICTIONARY
-    )
-
-    result = unpack_native_formats(
-        chunked(spark, p=index),
-        chunked(spark, p=outer + b"plain\0\0\0"),
-        dictionary,
-        FORMATS,
-        out_dir,
-    )
-    files = {
-        "menu/a": b"",
-        "menu/icon.dds": b"DDS 1",
-        "menu/n.msg": message_file,
-        "_unknown/2/entry": b"plain",
+    data, listing = b"", []
+    for number, (_, content) in enumerate(entries):
+        listing.append(struct.pack("<qQI", -number, len(data), len(content)))
+        data += content
+    listing.append(struct.pack("<qQI", 0, 2**64 - 1, 1))
+    # The first bucket lies after the second.
+    buckets = numbers(2, 3, 24 + 20 * (len(listing) - 3), len(listing) - 3, 24)
+    known = [(0, None), *((-n, path) for n, (path, _) in enumerate(entries)), (0, "later")]
+    pack = {
+        "modulus": MODULUS.to_bytes(64),
+        "exponent": EXPONENT,
+        "sealed_index": seal(b"IDX1" + buckets + b"".join(listing[3:] + listing[:3])),
+        "known_paths": [{"path_hash": path_hash, "path": path} for path_hash, path in known],
     }
-    assert_rows(
-        result,
-        [
-            (p, len(data), hashlib.sha256(data).hexdigest(), 2 * (data == message_file))
-            for p, data in files.items()
+    cut = [{"sealed_index": pack["sealed_index"][:-size]} for size in (1, 64)]
+    variants = enumerate([{}, {"exponent": 3}, {"modulus": b""}, *cut])
+    data_dir = make_tables(
+        native_packs=[{**pack, "pack_id": number, **change} for number, change in variants],
+        native_chunks=[
+            {"pack_id": 0, "chunk_no": at // 4096, "content": data[at : at + 4096]}
+            for at in range(0, len(data), 4096)
         ],
     )
-    root = f"{out_dir}/unpack_native_formats"
-    assert_rows(
-        published(spark, root, "messages"), [("menu/n.msg", 0, 7, "霜"), ("menu/n.msg", 1, 8, None)]
-    )
-    assert_rows(
-        published(spark, root, "damaged").select("path"),
-        [("lost",), *((f"menu/{name}",) for name, _ in damaged)],
-    )
-
-
-def test_save_files_are_parsed_or_set_aside(spark, out_dir):
-    fields = Record(
-        account_id=UInt(18, 8, "string"),
-        profiles=Repeated(27, UInt(26, 1), 5, Record(name=PaddedText(0, 4), level=UInt(4, 1))),
-        slot_data=Repeated(
-            37, 1, 4, Record(attrs=Repeated(0, 2, 1, UInt(0, 1)), event_flags=Bytes(2, 2))
-        ),
-    )
-    body = b"\xff" * 8 + b"\x02Ann\0\x09" + bytes(5) + b"\x0a\x0b\x80\x01"
 
-    def sealed(data: bytes) -> bytes:
-        return b"SV" + hashlib.md5(data).digest() + data
+    def row(entry_no, item_no, kind, path, content=None, message=(None, None)):
+        digest = (None, None) if content is None else (len(content), sha(content))
+        return 0, entry_no, item_no, kind, path, *digest, *message
+
+    expected = [
+        row(0, 0, "message", "dir/m.fmg.json", message=(7, "aĀ")),
+        row(0, 1, "message", "dir/m.fmg.json", message=(8, None)),
+        row(0, 2, "message", "dir/m.fmg.json", message=(7, "")),
+        row(2, 0, "file", "p.q", b"p"),
+        row(2, 1, "damaged", "dir/w"),
+        row(3, 0, "texture", "dir/tex.dds", b"ARC1"),
+        row(3, 1, "texture", "dir/tex.dds", b"x" * 5000),
+        row(4, 0, "file", "part", b"bc"),
+        row(5, 0, "file", "s.bdt", b"abc"),
+        row(6, 0, "file", "s.bdt", b""),
+        row(7, 0, "damaged", "lone.bhd"),
+        row(8, 0, "damaged", "me"),
+        row(9, 0, "damaged", "size.dcx"),
+        row(10, 0, "damaged", "name.bnd"),
+        row(12, 0, "damaged", "absurd.fmg"),
+        row(13, 0, "unreadable", "dir/a.bnd.dcx"),
+    ]
+    assert_rows(unpack_native_formats(spark, data_dir, out_dir), expected)
 
-    contents = [sealed(body), None, b"PK", sealed(body)[:-1], sealed(body[:-1])]
-    files = spark.createDataFrame(list(enumerate(contents)), "upload_id int, content binary")
-    snapshots = parse_save_files(files, SaveFormat(b"SV", 2, fields), out_dir)
-    assert_rows(snapshots, [(0, str(2**64 - 1), [("Ann", 9), ("", 0)], [([10, 11], b"\x80\x01")])])
-    problems = [(1, "missing"), (2, "not_a_save"), (3, "bad_checksum"), (4, "cut_short")]
-    assert_rows(published(spark, f"{out_dir}/parse_save_files", "quarantine"), problems)
+    root = f"{out_dir}/unpack_native_formats"
+    assert published(spark, root, "entries").count() == 14
+    assert_rows(published(spark, root, "unknown_hashes"), [(0, 1, -1)])
+    assert_rows(published(spark, root, "damaged_indexes").drop("error"), zip([1, 2, 3, 4]))
+    documents = dict(published(spark, root, "message_files").select("path", "content").collect())
+    assert json.loads(documents["empty.json"]) == []
+    assert json.loads(documents["dir/m.fmg.json"])[1] == {"id": 8, "text": None}
+    assert all(sha(row.content) == row.sha256 for row in published(spark, root, "files").collect())
+
+
+def test_the_sample_packs_hold_every_kind_and_a_rerun_changes_nothing(spark, medium_dir, out_dir):
+    first = unpack_native_formats(spark, medium_dir, out_dir).collect()
+    kinds = Counter(row.kind for row in first)
+    assert len(kinds) == 5 and kinds["damaged"] + kinds["unreadable"] < kinds["file"] / 4
+    assert_rows(unpack_native_formats(spark, medium_dir, out_dir), first)
+
+
+def save(*slots: tuple[bytes, bytes], version: int = 210) -> bytes:
+    listing, body = b"", b""
+    for number, (name, section) in enumerate(slots):
+        place = 20 + 61 * len(slots) + len(body), len(section), zlib.crc32(section)
+        listing += struct.pack("<B32s", 2 * number, name) + numbers(9, 60, 70, 2**32 - 1, *place)
+        body += section
+    return b"SAV1" + struct.pack("<IQI", version, 2**64 - 1, len(slots)) + listing + body
+
+
+def test_save_files_are_parsed_whole_or_set_aside(spark, make_tables, out_dir):
+    flags = bytes(1_400_000) + b"\1"
+    full, bare = numbers(*range(31), 2, 7, 7, len(flags)) + flags, numbers(*range(31), 0, 0)
+    sound = save((text(" 😀") + b"\0\xd8", full + b"spare"), (text("x" * 16), bare))
+    readable = [sound, save((b"", numbers(0, 1, *range(3, 31), 0, 0)), version=200), save()]
+    unreadable = {
+        b"": "not_a_save",
+        b"SAV2" + sound[4:]: "not_a_save",
+        save(version=211): "unknown_format",
+        save()[:-1]: "cut_short",
+        save()[:16] + numbers(2**32 - 1): "cut_short",
+        sound[:-1]: "cut_short",
+        save((b"", bare[:-1])): "cut_short",
+        save((b"", full[:-1])): "cut_short",
+        save((b"", numbers(*range(31), 2**32 - 1, 0))): "cut_short",
+        save((b"", bare))[:69] + b"\xff" * 8 + save((b"", bare))[77:]: "cut_short",
+        sound[:-9] + b"\1" + sound[-8:]: "bad_checksum",
+        save((text("a\ud800b"), bare)): "bad_name",
+    }
+    files = [
+        {"file_id": number, "modified": NOON + timedelta(seconds=0.9), "content": content}
+        for number, content in enumerate([*readable, *unreadable])
+    ]
+    version = int(NOON.timestamp())
+
+    def row(file_id, slot, format_version, name, deaths, spells, bitmap):
+        file = "ok", version, len(readable[file_id]), str(2**64 - 1), format_version
+        profile = slot > 0, name, 9, 60, 70, 2**32 - 1
+        ends = [4, 12, 15, 18, 21, 24, 27, 29, 31]
+        lists = [list(range(first, end)) for first, end in zip(ends, ends[1:])]
+        detail = 0, 1, deaths, 3, *lists, spells, len(bitmap), sha(bitmap)
+        return file_id, slot, *file, *profile, *detail
+
+    expected = [
+        row(0, 0, 210, " 😀", 2, [7, 7], flags),
+        row(0, 1, 210, "x" * 16, 2, [], b""),
+        row(1, 0, 200, "", None, [], b""),
+        (2, None, "ok", version, 20, str(2**64 - 1), 210, *[None] * 21),
+    ]
+    for file_id, content in enumerate(unreadable, 3):
+        expected.append((file_id, None, "unreadable", version, len(content), *[None] * 23))
+    data_dir = make_tables(save_files=files)
+    assert_rows(parse_save_files(spark, data_dir, out_dir), expected)
+    root = f"{out_dir}/parse_save_files"
+    problems = published(spark, root, "quarantine").select("file_id", "problem")
+    assert_rows(problems, enumerate(unreadable.values(), 3))
+    nested = ["profiles", "active_flags", "slot_data"]
+    uploads = Tables(spark, data_dir).saves.select(nested)
+    assert published(spark, root, "snapshots").select(nested).dtypes == uploads.dtypes
+
+
+def test_most_sample_saves_are_readable_with_their_bitmaps_whole(spark, medium_dir):
+    rows = parse_save_files(spark, medium_dir).collect()
+    contents = {file["file_id"]: file["content"] for file in read_rows(medium_dir, "save_files")}
+    assert {row.file_id for row in rows} == contents.keys()
+    assert 0 < sum(row.status == "unreadable" for row in rows) < len(contents) / 4
+    for row in rows:
+        if row.slot is not None:
+            data = contents[row.file_id]
+            level, *_, offset, _, _ = struct.unpack_from("<7I", data, 53 + 61 * row.slot)
+            at = offset + 4 * (33 + len(row.spells) - (row.format_version == 200))
+            assert (row.level, row.flags_sha256) == (level, sha(data[at : at + row.flags_size]))

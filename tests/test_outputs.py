@@ -1,5 +1,6 @@
 """Committed outputs: nothing partial, nothing twice, and nothing of the caller's removed."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -50,13 +51,37 @@ def test_a_stored_file_keeps_its_content(spark, output):
     assert_rows(store.read().select("path", "size", "content"), [("a", 0, b""), ("A", 2, b"xy")])
 
 
-def test_upserts_replace_rows_and_details_across_compactions(spark, output):
+def test_the_last_replacement_of_a_file_wins_over_all_other_contents(spark, output):
+    store, schema = FileStore(output), "path string, content binary"
+    store.add(spark.createDataFrame([("a", b"added"), ("b", b"added")], schema))
+    store.replace(spark.createDataFrame([("a", b"first"), ("c", b"first")], schema))
+    store.replace(spark.createDataFrame([("a", b"second")], schema))
+    given = spark.createDataFrame([(path, b"given") for path in "bcd"], schema)
+    expected = [("a", b"second"), ("b", b"given"), ("c", b"first"), ("d", b"given")]
+    assert_rows(store.together_with(given).select("path", "content"), expected)
+
+
+def test_one_key_reads_and_compacts_only_its_own_bucket(spark, output):
+    table = KeyedTable(output, ["id"], "id bigint, value int", compact_after=2, buckets=5)
+    table.upsert("all", spark.range(100).withColumn("value", F.lit(0)))
+    one = spark.range(7, 8)
+    for value in (1, 2):
+        table = KeyedTable(output, ["id"], "id bigint, value int", compact_after=2, buckets=3)
+        assert len({Path(file).parent.name for file in table.read(only=one).inputFiles()}) == 1
+        table.upsert(f"one-{value}", one.withColumn("value", F.lit(value)))
+    compaction = output.commits[-1]
+    assert compaction.label == "compacted"
+    assert len(list(Path(compaction.folder("rows")).glob("bucket=*-of-5"))) == 1
+    assert_rows(table.read(), [(n, 2 if n == 7 else 0) for n in range(100)])
+
+
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_upserts_replace_rows_and_details_across_compactions(spark, output, buckets):
     schema = "key int, value string"
 
     def table():
-        return KeyedTable(
-            OutputFolder(spark, output.root), ["key"], schema, {"parts": schema}, compact_after=2
-        )
+        reopened = OutputFolder(spark, output.root)
+        return KeyedTable(reopened, ["key"], schema, {"parts": schema}, 2, buckets)
 
     def upsert(label, rows, parts):
         table().upsert(
@@ -72,7 +97,8 @@ def test_upserts_replace_rows_and_details_across_compactions(spark, output):
     assert_rows(table().read_detail("parts"), [(2, "z"), (3, "x"), (4, "x")])
     assert_rows(table().read(only=spark.createDataFrame([(2,), (2,), (9,)], "key int")), [(2, "B")])
     assert table().changes().count() == 6
-    assert len({Path(file).parent for file in table().read().inputFiles()}) == 2
+    folders = {Path(file).parent for file in table().read().inputFiles()}
+    assert max(Counter(folder.name for folder in folders).values()) == 2
 
 
 def test_a_ledger_takes_late_ids_but_no_id_twice(spark, output):
