@@ -5,7 +5,12 @@ numbers left out. Spark counts the votes per host. Every page is then extracted
 winning paths, which corrects pages on which, say, a long discussion outweighs a short article.
 """
 
+import json
+import re
+from collections.abc import Iterator
+
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,57 +20,67 @@ from questmill.llm.steps import attach, store, workspace
 from questmill.llm.url_filter import url_parts
 from questmill.operators.common.joins import broadcast_if_small, lookup
 
+_SIBLING_NUMBER = re.compile(r":\d+")
+
 
-def extract_main_text(pages: DataFrame, min_share: float = 0.25) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
     """Add the ``text`` of each page's article, from ``url`` and ``html``, and its ``content_path``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are
     left out. Character references are decoded, white space within a block becomes one space, and
     blocks are joined by line breaks.
 
-    A path wins with at least ``min_share`` of its host's votes; repeated rows vote each time. A
-    page takes the first winner, by votes and then by name, at which it has text. A page that has
+    A path wins with at least ``min_share`` of its host's votes. Equal texts vote once, so neither
+    copies of a page nor a long notice on every page can win. Of several winners a page takes the
+    one with the greatest score times squared share, the last by name among equals. A page that has
     none of the winning paths, or no host, takes its own best. Where there is no article, as for a
     null ``html``, the text is empty and the path null.
     """
     host = F.nullif(url_parts("url")[0], F.lit(""))
     voters = pages.select(host.alias("key"), "html").dropna()
-    votes = add_columns(voters, ["html"], lambda: _vote, "path string").dropna(subset="path")
+    votes = add_columns(voters, ["html"], lambda: _vote, "path string, digest binary")
+    votes = votes.drop("html").dropna().distinct().groupBy("key", "path").count()
     with workspace(pages.sparkSession) as scratch:
-        counts = store(votes.groupBy("key", "path").agg(F.count("*").alias("votes")), scratch)
-        totals = counts.groupBy("key").agg(F.sum("votes").alias("total"))
-        winning = lookup(counts, totals, "key").where(F.col("votes") >= min_share * F.col("total"))
-        ranked = F.array_sort(F.collect_list(F.struct(-F.col("votes"), "path"))).getField("path")
-        winners = winning.groupBy("key").agg(F.array_join(ranked, "\n").alias("content_path"))
-        winners = broadcast_if_small(winners)
+        votes = store(votes, scratch)
+        totals = votes.groupBy("key").agg(F.sum("count").alias("total"))
+        shares = lookup(votes, totals, "key").withColumn("share", F.col("count") / F.col("total"))
+        by_path = F.to_json(F.map_from_entries(F.collect_list(F.struct("path", "share"))))
+        winning = shares.where(F.col("share") >= min_share).groupBy("key")
+        winners = broadcast_if_small(winning.agg(by_path.alias("content_path")))
     guided = attach(pages, host, winners)
     schema = "text string, content_path string"
     return add_columns(guided, ["html", "content_path"], lambda: _extract, schema)
 
 
-def _own_path(page: Page) -> str | None:
-    steps = page.best_path()
-    return None if steps is None else " ".join(steps)
+def _parse(htmls: pa.Array) -> Iterator[Page]:
+    sources = htmls.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return map(Page, (source.decode("utf-8-sig", "replace") for source in sources))
 
 
-def _vote(htmls: pa.Array) -> tuple[list]:
-    return ([_own_path(_parse(html)) for html in htmls.cast(pa.large_binary()).to_pylist()],)
+def _vote(htmls: pa.Array) -> tuple:
+    def vote(page: Page) -> tuple[str | None, bytes | None]:
+        path = page.best_path()
+        return path, None if path is None else xxhash.xxh64_digest(page.text_at(path).encode())
 
-
-def _extract(htmls: pa.Array, winners: pa.Array) -> tuple:
-    pages = map(_parse, htmls.cast(pa.large_binary()).to_pylist())
-    return tuple(zip(*map(_extract_page, pages, winners.to_pylist())))
+    return tuple(zip(*map(vote, _parse(htmls))))
 
 
-def _parse(html: bytes | None) -> Page:
-    return Page((html or b"").decode("utf-8-sig", "replace"))
-
-
-def _extract_page(page: Page, winners: str | None) -> tuple[str, str | None]:
-    follows_template = False
-    for path in [] if winners is None else winners.split("\n"):
-        if text := page.text_at(path.split()):
-            return text, path
-        follows_template |= text is not None
-    path = None if follows_template else _own_path(page)
-    return ("", None) if path is None else (page.text_at(path.split()), path)
+def _extract(htmls: pa.Array, winners: pa.Array) -> tuple:
+    def extract(page: Page, shares: str | None) -> tuple[str, str | None]:
+        path = _choose_path(page, json.loads(shares or "{}"))
+        return "" if path is None else page.text_at(path), path
+
+    return tuple(zip(*map(extract, _parse(htmls), winners.to_pylist())))
+
+
+def _choose_path(page: Page, shares: dict[str, float]) -> str | None:
+    own = page.best_path()
+    present = {path: share for path, share in shares.items() if page.score_at(path) is not None}
+    if own is None or not present:
+        return own
+    # An extra box may shift the article among its siblings; it keeps half of the votes there.
+    shape = _SIBLING_NUMBER.sub("", own)
+    alike = [share for path, share in present.items() if _SIBLING_NUMBER.sub("", path) == shape]
+    present.setdefault(own, max(alike, default=0) / 2)
+    merit, path = max((page.score_at(path) * share**2, path) for path, share in present.items())
+    return path if merit else None

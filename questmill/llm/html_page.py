@@ -31,7 +31,7 @@ _FURNITURE_WORDS = set(
     widget""".split()
 )
 # Words that mark an article.
-_CONTENT_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
+_CONTENT_WORDS = set("article body chapter content entry main part post story text".split())
 # Per element whose end may be left out: the open ones it ends, and those it does not look past.
 _ENDS = {
     "a": ({"a"}, {"table"}),
@@ -64,28 +64,43 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NUMBERED_PART = re.compile(r"\d[^\W_]*")
 
-_SHARE_PASSED_UP = 0.7
-_ARTICLE_BONUS, _CONTENT_BONUS = 3.0, 1.3
+_SHARE_PASSED_UP = 0.5
+_ARTICLE_BONUS, _HEADLINE_BONUS, _CONTENT_BONUS = 3.0, 1.5, 1.2
 _MENU_LINK_SHARE = 0.7
 
 
 @dataclass(eq=False)
-class _Path:
-    """All containers of a page that the same tags and classes lead to."""
+class _Container:
+    """An element that may hold the article. Its ``kind`` is its tag and classes."""
 
-    parent: "_Path | None"
-    step: str
+    parent: "_Container | None"
+    tag: str = ""
+    kind: str = ""
+    step: str = ""
     bonus: float = 1.0
-    children: dict = field(default_factory=dict)
+    has_headline: bool = False
     own_chars: int = 0
-    score: float = 0.0
+    weight: float = 0.0
+    children: dict[str, "_Container"] = field(default_factory=dict)
+    namesakes: Counter = field(default_factory=Counter)
+
+    @property
+    def score(self) -> float:
+        return self.weight * self.bonus * (_HEADLINE_BONUS if self.has_headline else 1)
+
+    def is_only_a_part(self) -> bool:
+        """Whether its parent adds nothing but a headline, a lead or further parts of its kind."""
+        filled = [child.kind for child in self.parent.children.values() if child.weight]
+        if len(filled) > 1:
+            return set(filled) == {self.kind} and self.kind != self.tag
+        return self.parent.own_chars > 0 and self.parent.parent is not None
 
 
 @dataclass(eq=False)
 class _Element:
     parent: "_Element | None"
     tag: str
-    path: _Path
+    container: _Container
     in_link: bool = False
     is_hidden: bool = False
     is_furniture: bool = False
@@ -98,56 +113,45 @@ class _Element:
 
 
 class Page:
-    """A page, parsed leniently and without recursion. A path is a list of ``tag.class`` steps."""
+    """A page, parsed leniently and without recursion.
+
+    A path names a container by the steps to it, such as ``main:0 div.post-:1``: each a tag, its
+    classes or id without their numbers, and how many siblings of that name come before it.
+    """
 
     def __init__(self, html: str):
-        self._paths = [_Path(None, "")]
-        self._elements = [_Element(None, "", self._paths[0])]
+        self._containers = [_Container(None)]
+        self._elements = [_Element(None, "", self._containers[0])]
         self._open = [self._elements[0]]
         self._depths: dict[str, list[int]] = {}
         # Each piece of text with its element; None where a block begins or ends.
         self._runs: list[tuple[_Element, str] | None] = []
         self._read(html)
         self._mark_furniture()
+        self._weigh_containers()
 
-    def best_path(self) -> list[str] | None:
-        """The path that holds the article, judged by this page alone; none without any text.
-
-        A path scores its text outside links and furniture, and most of the scores below it. So an
-        outer container only wins if the text is spread over several inner ones.
-        """
-        shown = self._content_of(self._paths[0])
-        for element, text in filter(None, self._runs):
-            if element in shown and not element.in_link:
-                element.path.own_chars += len(text.strip())
-        filled_children = Counter()
-        for path in reversed(self._paths):
-            path.score += path.own_chars
-            if path.parent and path.score:
-                path.parent.score += _SHARE_PASSED_UP * path.score
-                filled_children[path.parent] += 1
-        best = max(reversed(self._paths), key=lambda path: path.score * path.bonus)
+    def best_path(self) -> str | None:
+        """The path that holds the article, judged by this page alone; none without any text."""
+        best = max(self._containers, key=lambda container: container.score)
         if not best.score:
             return None
-        # A headline or lead may stand beside the container of the body.
-        while best.parent and best.parent.parent and best.bonus != _ARTICLE_BONUS:
-            if not best.parent.own_chars or filled_children[best.parent] > 1:
-                break
+        while best.parent and best.tag != "article" and best.is_only_a_part():
             best = best.parent
         upward = []
         while best.parent:
             upward.append(best)
             best = best.parent
-        article = next((at for at, path in enumerate(upward) if path.bonus == _ARTICLE_BONUS), 0)
-        return [path.step for path in reversed(upward[article:])]
-
-    def text_at(self, steps: list[str]) -> str | None:
-        """The blocks of the containers at a path, one per line; none if the page lacks the path."""
-        path = self._paths[0]
-        for step in steps:
-            if (path := path.children.get(step)) is None:
-                return None
-        shown, blocks = self._content_of(path), [[]]
+        article = next((at for at, outer in enumerate(upward) if outer.tag == "article"), 0)
+        return " ".join(container.step for container in reversed(upward[article:]))
+
+    def score_at(self, path: str) -> float | None:
+        """How much the container at a path looks like an article; none if the page lacks it."""
+        container = self._find(path)
+        return container and container.score
+
+    def text_at(self, path: str) -> str:
+        """The blocks of the container at a path, one per line."""
+        shown, blocks = self._content_of(self._find(path)), [[]]
         for run in self._runs:
             if run is None and blocks[-1]:
                 blocks.append([])
@@ -155,6 +159,12 @@ class Page:
                 blocks[-1].append(run[1])
         return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
+    def _find(self, path: str) -> _Container | None:
+        container = self._containers[0]
+        for step in path.split():
+            container = container and container.children.get(step)
+        return container
+
     def _read(self, html: str) -> None:
         at = 0
         while markup := _MARKUP.search(html, at):
@@ -183,10 +193,11 @@ class Page:
         if tag in _VOID or tag in _IMPLIED:
             return
         is_hidden = parent.is_hidden or tag in _INVISIBLE
-        element = _Element(parent, tag, parent.path, parent.in_link, is_hidden, tag in _FURNITURE)
+        element = _Element(parent, tag, parent.container, parent.in_link, is_hidden)
+        element.is_furniture = tag in _FURNITURE
         classes, words = _read_attributes(element, attributes) if attributes else ([], set())
         if tag in _CONTAINERS:
-            element.path = self._path_below(parent.path, tag, classes, words)
+            element.container = self._add_container(parent.container, tag, classes, words)
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(element)
         self._elements.append(element)
@@ -215,13 +226,17 @@ class Page:
         while len(self._open) > depth:
             self._depths[self._open.pop().tag].pop()
 
-    def _path_below(self, parent: _Path, tag: str, classes: list[str], words: set[str]) -> _Path:
-        step = ".".join([tag, *sorted({_NUMBERED_PART.sub("", name) for name in classes})])
-        if step not in parent.children:
-            is_content = tag == "main" or words & _CONTENT_WORDS
-            bonus = _ARTICLE_BONUS if tag == "article" else _CONTENT_BONUS if is_content else 1.0
-            parent.children[step] = _Path(parent, step, bonus)
-            self._paths.append(parent.children[step])
+    def _add_container(
+        self, parent: _Container, tag: str, classes: list[str], words: set[str]
+    ) -> _Container:
+        name = ".".join([tag, *sorted({_NUMBERED_PART.sub("", name) for name in classes})])
+        is_content = tag == "main" or words & _CONTENT_WORDS
+        bonus = _ARTICLE_BONUS if tag == "article" else _CONTENT_BONUS if is_content else 1.0
+        kind = name if is_content else ".".join([tag, *classes])
+        step = f"{name}:{parent.namesakes[name]}"
+        parent.namesakes[name] += 1
+        parent.children[step] = _Container(parent, tag, kind, step, bonus)
+        self._containers.append(parent.children[step])
         return parent.children[step]
 
     def _mark_furniture(self) -> None:
@@ -245,13 +260,28 @@ class Page:
             parent.holds_headline |= element.holds_headline
             parent.holds_prose |= element.holds_prose and not element.is_furniture
 
-    def _content_of(self, path: _Path) -> set[_Element]:
-        """The containers at a path and all within them, without what lies in any furniture."""
+    def _weigh_containers(self) -> None:
+        """A container weighs its text outside links and furniture, and half of all below it.
+
+        So an outer one only wins if the text is spread over several inner ones.
+        """
+        shown = self._content_of(self._containers[0])
+        for element, text in filter(None, self._runs):
+            if element in shown and not element.in_link:
+                element.container.own_chars += len(text.strip())
+                element.container.has_headline |= element.tag == "h1"
+        for container in reversed(self._containers):
+            container.weight += container.own_chars
+            if container.parent:
+                container.parent.weight += _SHARE_PASSED_UP * container.weight
+
+    def _content_of(self, container: _Container | None) -> set[_Element]:
+        """The elements within a container, without those in any furniture."""
         plain, inside = {None}, set()
         for element in self._elements:
             if element.parent in plain and not element.is_furniture:
                 plain.add(element)
-                if element.path is path or element.parent in inside:
+                if element.container is container or element.parent in inside:
                     inside.add(element)
         return inside
 

@@ -23,6 +23,8 @@ TEMPLATES = [
     f"<table><tr><td>{MENU}<td class=story>{BODY}<tr><td class=copyright>{NOISE}</table>",
     f'<div role="dialog">{NOISE}</div>{BODY}<p hidden>{NOISE}<p style="display: none">{NOISE}',
     f"{'<div>' * 5000}{BODY}{'</span>' * 5000}",
+    f'<div class="col-4">Other words</div><div class="col-8">{BODY}</div>',
+    f"<div><div>Site name</div><div>{BODY}</div><div>Small print</div></div>",
 ]
 
 
@@ -44,7 +46,7 @@ def test_a_page_by_itself_gives_its_article(html):
     ids=range(5),
 )
 def test_broken_markup_is_read_in_one_pass(html, text):
-    assert Page(html).text_at([]) == text
+    assert Page(html).text_at("") == text
 
 
 def test_an_article_in_several_containers_stays_whole():
@@ -58,7 +60,8 @@ def test_the_host_outvotes_a_page_whose_discussion_outweighs_its_article(spark,
         return f'<div class="z item-{number}"><p>{article}</div><div class="y"><p>{talk}</div>'
 
     long, outlier = NOISE.strip(), html(99, "Short.", NOISE)
-    usual = [(f"http://a.test/{n}", html(n, NOISE, "Nice."), long) for n in range(12)]
+    usual = [(f"http://a.test/{n}", html(n, NOISE * n, "Nice."), NOISE * n) for n in range(1, 13)]
+    usual = [(url, page, text.strip()) for url, page, text in usual]
     cases = [
         *usual,
         usual[0],
@@ -75,6 +78,20 @@ def test_the_host_outvotes_a_page_whose_discussion_outweighs_its_article(spark,
     assert_rows(found.select("url", "html", "text"), cases)
 
 
+def test_neither_a_long_notice_on_every_page_nor_a_shifted_article_misleads(spark):
+    def html(before: str, number: int) -> str:
+        return f"<div>{NOISE}</div>{before}<div>{NOISE * number}Story {number}</div>"
+
+    def short(number: int) -> str:
+        return f"<div class=a>{NOISE}</div><div class=b>{NOISE * (number > 17)}Story {number}</div>"
+
+    cases = [("http://a.test/", short(n), f"{NOISE * (n > 17)}Story {n}") for n in range(24)]
+    cases += [("http://b.test/", html("", n), f"{NOISE * n}Story {n}") for n in range(1, 9)]
+    cases.append(("http://b.test/", html("<div>Sale!</div>", 9), f"{NOISE * 9}Story 9"))
+    found = extract_main_text(frame(spark, cases, "url string, html string, text string"))
+    assert_rows(found.drop("content_path"), cases)
+
+
 def test_odd_and_very_long_pages(spark, tmp_path):
     texts = {None: "", "": "", f"<nav>{NOISE}</nav>": "", "<p>😀&nbsp;é<![x": "😀 é"}
     texts["<article>" + "<p>A line." * 50_000] = "\n".join(["A line."] * 50_000)
