@@ -6,8 +6,8 @@ that an entry only holds their number in a codebook. That takes about six bytes
 """
 
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -22,6 +22,15 @@ MAX_MAPPED_SHARDS = 30_000
 _ENTRIES_PER_SLOT = 16
 
 
+class Question(NamedTuple):
+    """Keys to look up in a table, the shard of each, and how many numbers are wanted for each."""
+
+    table: str
+    width: int
+    keys: np.ndarray
+    shards: np.ndarray
+
+
 @dataclass(frozen=True)
 class Shard:
     """A sorted array of hashes with the counts of each."""
@@ -30,6 +39,7 @@ class Shard:
     tails: np.ndarray
     codes: np.ndarray
     codebook: np.ndarray
+    codebook_shape: np.ndarray
 
     @classmethod
     def of(cls, keys: np.ndarray, counts: np.ndarray, tail_type: type) -> "Shard":
@@ -48,10 +58,17 @@ class Shard:
         kinds = kinds[starts_run(kinds)]
         codes, examples = np.searchsorted(kinds, digests), np.zeros(len(kinds), np.int64)
         examples[codes] = np.arange(len(keys))
-        codebook = counts[:, examples].ravel()
-        return cls(directory, tails, codes.astype(np.min_scalar_type(len(kinds))), codebook)
+        codes, book = codes.astype(np.min_scalar_type(len(kinds))), counts[:, examples]
+        return cls(directory, tails, codes, book.ravel().view(np.int64), np.array(book.shape))
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def look_up(self, keys: np.ndarray, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Which keys are present, and the first ``width`` of: their counts, then their entries."""
+        present, entries = self._find(keys)
+        codes = self.codes.take(entries).astype(np.int64)
+        counts = [row.take(codes) for row in self.codebook.reshape(self.codebook_shape)]
+        return present, [*counts, entries][:width]
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the keys are present, and at which entries, by binary search in their slots."""
         if not len(self.tails):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -77,17 +94,16 @@ class ShardFolder:
     """A shared folder of shards.
 
     On a mounted file system shards are memory-mapped, so that the workers of a machine share the
-    pages they touch and hold none of them. From any other store a shard is read each time it is
-    needed, which is correct but slow.
+    pages they touch and hold none of them. From any other store they are read, one at a time.
     """
 
     def __init__(self, location: str):
-        self._is_mounted = urlsplit(location).scheme in ("", "file")
-        if self._is_mounted:
+        self.is_mounted = urlsplit(location).scheme in ("", "file")
+        if self.is_mounted:
             self._files, self._path = fs.LocalFileSystem(), urlsplit(location).path
         else:
             self._files, self._path = fs.FileSystem.from_uri(location)
-        self._mapped: dict[tuple[str, int], Shard] = {}
+        self._opened: dict[tuple[str, int], Shard] = {}
 
     def write_file(self, name: str, content: bytes | pa.Buffer) -> None:
         """Publish a file in one step, so that a repeated or lost task leaves no half of one."""
@@ -99,7 +115,7 @@ class ShardFolder:
 
     def read_file(self, name: str) -> pa.Buffer:
         """The bytes of a file, mapped if possible."""
-        open_file = pa.memory_map if self._is_mounted else self._files.open_input_file
+        open_file = pa.memory_map if self.is_mounted else self._files.open_input_file
         with open_file(f"{self._path}/{name}") as source:
             return source.read_buffer()
 
@@ -111,31 +127,24 @@ class ShardFolder:
             writer.write(row)
         self.write_file(f"{table}/{number}.arrows", sink.getvalue())
 
-    def search(
-        self, table: str, keys: np.ndarray, numbers: np.ndarray
-    ) -> Iterator[tuple[int, Shard, np.ndarray, np.ndarray]]:
-        """Per shard of ``numbers``: its number, itself, the keys that it has and their entries."""
-        order, used, offsets = by_bucket(numbers)
-        keys = keys.take(order)
-        for number, first, end in zip(used.tolist(), offsets, offsets[1:]):
-            shard = self._shard(table, number)
-            present, entries = shard.find(keys[first:end])
-            yield number, shard, order[first:end].take(present), entries
-
-    def counts(self, table: str, keys: np.ndarray, numbers: np.ndarray, width: int) -> np.ndarray:
-        """The ``width`` counts of each key, from the shard of its number; zeros if it is absent."""
-        counts = np.zeros((width, len(keys)), np.uint64)
-        for _, shard, present, entries in self.search(table, keys, numbers):
-            codes = shard.codes.take(entries).astype(np.int64)
-            for row, values in zip(counts, shard.codebook.reshape(width, -1)):
-                row[present] = values.take(codes)
-        return counts.view(np.int64)
-
-    def _shard(self, table: str, number: int) -> Shard:
-        shard = self._mapped.get((table, number))
-        if shard is None:
+    def shard(self, table: str, number: int) -> Shard:
+        """One shard of a table."""
+        if (table, number) not in self._opened:
+            if len(self._opened) >= (MAX_MAPPED_SHARDS if self.is_mounted else 1):
+                self._opened.popitem()
             row = pa.ipc.open_stream(self.read_file(f"{table}/{number}.arrows")).read_next_batch()
-            shard = Shard(*(column.values.to_numpy() for column in row.columns))
-            if self._is_mounted and len(self._mapped) < MAX_MAPPED_SHARDS:
-                self._mapped[table, number] = shard
-        return shard
+            arrays = (column.values.to_numpy() for column in row.columns)
+            self._opened[table, number] = Shard(*arrays)
+        return self._opened[table, number]
+
+    def answer(self, question: Question) -> np.ndarray:
+        """A column of ``width`` numbers per key, from ``Shard.look_up``."""
+        order, used, offsets = by_bucket(question.shards)
+        keys, found = question.keys.take(order), np.zeros((question.width, len(order)), np.int64)
+        for number, first, end in zip(used.tolist(), offsets, offsets[1:]):
+            shard = self.shard(question.table, number)
+            present, rows = shard.look_up(keys[first:end], question.width)
+            places = order[first:end].take(present)
+            for row, values in zip(found, rows):
+                row[places] = values
+        return found

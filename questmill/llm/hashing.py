@@ -4,8 +4,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from questmill.llm.batches import offsets_of
-
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -78,6 +76,7 @@ def distinct(keys: np.ndarray) -> Distinct:
 def by_bucket(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stable order that groups small bucket numbers, the numbers in use, and their offsets."""
     buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-    sizes = np.bincount(buckets)
-    used = np.flatnonzero(sizes)
-    return np.argsort(buckets, kind="stable"), used, offsets_of(sizes[used])
+    order = np.argsort(buckets, kind="stable")
+    buckets = buckets.take(order)
+    firsts = np.flatnonzero(starts_run(buckets))
+    return order, buckets[firsts].astype(np.int64), np.append(firsts, len(buckets))

@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from questmill.llm.batches import add_columns, chunks, offsets_of, ranges
-from questmill.llm.hash_arrays import ShardFolder
+from questmill.llm.hash_arrays import Question, ShardFolder
 from questmill.llm.hashing import distinct
 from questmill.llm.ngram_counts import (
     CONTEXTS,
@@ -32,16 +33,27 @@ from questmill.llm.ngram_counts import (
     extend_keys,
     tallies,
 )
-from questmill.llm.steps import releasing_shuffles, share_count, store, text_bytes, workspace
+from questmill.llm.routed_lookups import QUESTIONS, answer_questions, pack_questions, unpack_answer
+from questmill.llm.steps import (
+    attach,
+    document_key,
+    releasing_shuffles,
+    share_count,
+    store,
+    text_bytes,
+    workspace,
+)
 from questmill.llm.words import split_words
 from questmill.operators.common.joins import union_all
 from questmill.runtime.filesystem import FileSystem
 from questmill.runtime.scratch import fresh_folder
 
 SHARD_TOKENS = 1 << 20
+MAX_MAPPED_BYTES = 64 << 30
 BASE_SMOOTHING = 0.1
 
 _CHUNK_BYTES = 4 << 20
+_BYTES_PER_NGRAM = 7
 # A chunk of prose has about one distinct word for this many bytes.
 _BYTES_PER_DISTINCT_WORD = 32
 # What is taken off counts of 1, 2 and more where the corpus is too small to estimate it.
@@ -60,6 +72,11 @@ class NgramModel:
     n_distinct_tokens: int
     tallies: list[list[int]]
 
+    @property
+    def size(self) -> int:
+        """About how many bytes the model's files take."""
+        return _BYTES_PER_NGRAM * sum(sum(tally[1:]) for tally in self.tallies)
+
     @classmethod
     def load(cls, folder: str) -> "NgramModel":
         """Open the model that ``train_ngram_model`` has completed in a folder."""
@@ -99,14 +116,27 @@ def train_ngram_model(
     return model
 
 
-def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: NgramModel, max_mapped_bytes: int = MAX_MAPPED_BYTES
+) -> DataFrame:
     """Add the log10 probability of each text as ``score``, and its ``perplexity`` per token.
 
     Also adds ``n_tokens``, how many of them the model knows (``n_known``) and, for comparison, the
     ``base_score`` of a unigram model with additive smoothing. All unknown words count as one more
     word. A null or empty text is one end token; a model of no texts scores everything 0.
+
+    A mounted model of up to ``max_mapped_bytes``, which should fit a machine's page cache, is
+    mapped by every worker, and nothing is shuffled. With any other model the lookups go to the
+    tasks that hold their shards. The scores are the same.
     """
-    return add_columns(docs, ["text"], lambda: _Scorer(model).score, _SCORES, _CHUNK_BYTES)
+    folder = model.layout.folder
+    if model.size > max_mapped_bytes or not ShardFolder(folder).is_mounted:
+        return attach(docs, document_key(), _routed_scores(docs, model))
+
+    def prepare() -> Callable:
+        return partial(_scores, model, ShardFolder(folder).answer)
+
+    return add_columns(docs, ["text"], prepare, _SCORES, _CHUNK_BYTES)
 
 
 def discounts(tally: list[int]) -> list[float]:
@@ -136,9 +166,9 @@ def _word_parcels(texts: pa.Array, layout: Layout, _: ShardFolder) -> pa.RecordB
 def _gram_parcels(
     length: int, texts: pa.Array, layout: Layout, shards: ShardFolder
 ) -> pa.RecordBatch:
-    words = distinct(_token_hashes(texts, padding=length - 1)[0])
-    numbers, _ = _word_numbers(shards, layout, words.keys)
-    numbers = numbers.astype(np.min_scalar_type(numbers.max())).take(words.inverse)
+    tokens = _Tokens(texts, layout, length)
+    numbers, _ = tokens.word_numbers(shards.answer)
+    numbers = numbers.astype(np.min_scalar_type(numbers.max())).take(tokens.word_at)
     lasts = np.flatnonzero(numbers != PADDING)
     grams = [numbers.take(lasts - back) for back in reversed(range(length))]
     return layout.parcels(GRAMS, grams, [np.ones(len(lasts), bool)])
@@ -173,73 +203,113 @@ def _token_hashes(texts: pa.Array, padding: int) -> tuple[np.ndarray, np.ndarray
     return hashes, bounds
 
 
-def _word_numbers(
-    shards: ShardFolder, layout: Layout, hashes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """A small number for each word, from its place in the table of words, and its count."""
-    numbers = np.where(hashes == _PADDING_HASH, PADDING, UNKNOWN)
-    counts = np.zeros(len(hashes), np.int64)
-    for number, shard, known, entries in shards.search(f"{WORDS}-1", hashes, layout.shards(hashes)):
-        numbers[known] = FIRST_WORD + entries * layout.word_shards + number
-        counts[known] = shard.codebook.take(shard.codes.take(entries))
-    return numbers.view(np.uint64), counts
-
-
-class _Scorer:
-    """One task's view of a model."""
-
-    def __init__(self, model: NgramModel):
-        self._model, self._shards = model, ShardFolder(model.layout.folder)
-        self._discounts = [np.array([0.0, *discounts(tally)]) for tally in model.tallies]
-
-    def score(self, texts: pa.Array) -> tuple:
-        model, order = self._model, len(self._model.tallies)
-        hashes, bounds = _token_hashes(texts, padding=order - 1)
-        words, _, word_at = distinct(hashes)
-        numbers, counts = _word_numbers(self._shards, model.layout, words)
-        smoothed_total = model.n_tokens + BASE_SMOOTHING * (model.n_distinct_tokens + 1)
-        base = np.log10((counts + BASE_SMOOTHING) / smoothed_total) * (numbers != PADDING)
-        logs = np.log(self._probabilities(numbers, word_at)) * (hashes != _PADDING_HASH)
-        n_tokens = np.diff(bounds) - (order - 1)
-        n_known = np.add.reduceat((counts > 0).take(word_at), bounds[:-1], dtype=np.int64)
-        base_scores = np.add.reduceat(base.take(word_at), bounds[:-1])
-        scores = np.add.reduceat(logs, bounds[:-1]) / math.log(10)
-        return n_tokens, n_known, base_scores, scores, 10 ** (-scores / n_tokens)
-
-    def _probabilities(self, numbers: np.ndarray, word_at: np.ndarray) -> np.ndarray:
-        """The probability of each token, given the distinct words and which of them each one is."""
-        total, ones, twos, *more = self._model.tallies[0]
-        empty_context = np.array([[total], [ones], [twos], [sum(more)]])
+class _Tokens:
+    """The padded tokens of some texts, as their distinct words and the word at each position."""
+
+    def __init__(self, texts: pa.Array, layout: Layout, order: int):
+        hashes, self.bounds = _token_hashes(texts, padding=order - 1)
+        words, _, self.word_at = distinct(hashes)
+        self.word_question = Question(f"{WORDS}-1", 2, words, layout.shards(words))
+        self._layout, self._order = layout, order
+
+    def word_numbers(self, answer: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """A small number for each word, from its place in the table of words, and its count."""
+        counts, entries = answer(self.word_question)
+        places = entries * self._layout.word_shards + self.word_question.shards.view(np.int64)
+        numbers = np.where(counts > 0, FIRST_WORD + places, UNKNOWN)
+        numbers[self.word_question.keys == _PADDING_HASH] = PADDING
+        return numbers.view(np.uint64), counts
+
+    def gram_questions(self, numbers: np.ndarray) -> Iterator[Question]:
+        """The single words, and then for each greater length the contexts and the n-grams.
+
+        Tables of single words are asked per distinct word, and the others per position.
+        """
+
+        def question(kind: str, length: int, words_before: np.ndarray | None) -> Question:
+            shards = self._layout.shards(keys, words_before)
+            return Question(f"{kind}-{length}", WIDTHS[kind], keys, shards)
+
         keys = extend_keys(None, numbers)
-        (counts,) = self._look_up(GRAMS, 1, keys)
-        own, rest = self._weights(1, empty_context)
-        chances = own * self._discounted(1, counts) + rest / (self._model.n_distinct_tokens + 1)
-        for length in range(2, len(self._model.tallies) + 1):
-            contexts = self._look_up(CONTEXTS, length - 1, keys, numbers)
-            # A known n-gram that is not stored as a context was followed by one word, once.
-            contexts[:2] += (counts > 0) & (contexts[0] == 0)
-            own, rest = self._weights(length, contexts)
+        yield question(GRAMS, 1, None)
+        for length in range(2, self._order + 1):
+            yield question(CONTEXTS, length - 1, numbers)
             if length == 2:
-                # Up to here everything depends on one word, and was done once per distinct word.
-                per_word = (numbers, keys, chances, own, rest)
-                numbers, keys, chances, own, rest = (row.take(word_at) for row in per_word)
+                keys, numbers = keys.take(self.word_at), numbers.take(self.word_at)
             keys = extend_keys(np.roll(keys, 1), numbers)
-            (counts,) = self._look_up(GRAMS, length, keys, np.roll(numbers, 1))
-            chances[1:] = own[:-1] * self._discounted(length, counts[1:]) + rest[:-1] * chances[1:]
-        return chances
-
-    def _look_up(
-        self, kind: str, length: int, keys: np.ndarray, words_before: np.ndarray | None = None
-    ) -> np.ndarray:
-        shards = self._model.layout.shards(keys, words_before)
-        return self._shards.counts(f"{kind}-{length}", keys, shards, WIDTHS[kind])
-
-    def _discounted(self, length: int, counts: np.ndarray) -> np.ndarray:
-        return counts - self._discounts[length - 1].take(counts, mode="clip")
-
-    def _weights(self, length: int, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per context, the weight of a discounted count and that of the shorter model."""
-        totals, *by_count = contexts
-        freed = sum(row * cut for row, cut in zip(by_count, self._discounts[length - 1][1:]))
-        own = 1 / np.maximum(totals, 1)
-        return own, freed * own + (totals == 0)
+            yield question(GRAMS, length, np.roll(numbers, 1))
+
+
+def _routed_scores(docs: DataFrame, model: NgramModel) -> DataFrame:
+    """The scores of each distinct ``key``. Blocks ask first for their words, then for n-grams."""
+    size, layout, order = text_bytes(docs), model.layout, len(model.tallies)
+    n_blocks = F.lit(share_count(docs.sparkSession, size, _CHUNK_BYTES))
+    keyed = docs.select(document_key().alias("key"), "text")
+    blocks = keyed.select(F.pmod(F.xxhash64("key"), n_blocks).alias("block"), "key.*", "text")
+    route = partial(answer_questions, folder=layout.folder, spread=1 + size // max(model.size, 1))
+
+    def ask_words(rows: pa.Table) -> pa.Table:
+        tokens = _Tokens(rows["text"], layout, order)
+        return pack_questions(rows["block"][0], [tokens.word_question])
+
+    def ask_grams(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens = _Tokens(rows["text"], layout, order)
+        numbers, _ = tokens.word_numbers(partial(unpack_answer, answers))
+        return pack_questions(rows["block"][0], tokens.gram_questions(numbers))
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        scores = _scores(model, partial(unpack_answer, answers), rows["text"])
+        return pa.table([rows["id"], rows["digest"], *scores], schema.names)
+
+    blocks, schema = blocks.groupBy("block"), StructType.fromDDL(f"id long, digest long, {_SCORES}")
+    words = route(blocks.applyInArrow(ask_words, QUESTIONS))
+    grams = route(blocks.cogroup(words.groupBy("block")).applyInArrow(ask_grams, QUESTIONS))
+    scored = blocks.cogroup(words.union(grams).groupBy("block")).applyInArrow(score, schema)
+    once = scored.dropDuplicates(["id", "digest"])
+    return once.withColumn("key", F.struct("id", "digest")).drop("id", "digest")
+
+
+def _scores(model: NgramModel, answer: Callable, texts: pa.Array) -> tuple:
+    order = len(model.tallies)
+    tokens = _Tokens(texts, model.layout, order)
+    numbers, counts = tokens.word_numbers(answer)
+    found = map(answer, tokens.gram_questions(numbers))
+    chances = _probabilities(model, found, tokens.word_at)
+    smoothed_total = model.n_tokens + BASE_SMOOTHING * (model.n_distinct_tokens + 1)
+    base = np.log10((counts + BASE_SMOOTHING) / smoothed_total).take(tokens.word_at)
+    is_token = (numbers != PADDING).take(tokens.word_at)
+    per_position = np.minimum(counts, 1).take(tokens.word_at), base, np.log(chances) / math.log(10)
+    sums = [np.add.reduceat(values * is_token, tokens.bounds[:-1]) for values in per_position]
+    n_tokens = np.diff(tokens.bounds) - (order - 1)
+    return n_tokens, *sums, 10 ** (-sums[-1] / n_tokens)
+
+
+def _probabilities(
+    model: NgramModel, found: Iterator[np.ndarray], word_at: np.ndarray
+) -> np.ndarray:
+    """The probability at each position, from the answers to ``gram_questions`` in their order."""
+    cuts = [np.array([0.0, *discounts(tally)]) for tally in model.tallies]
+    total, ones, twos, *more = model.tallies[0]
+    own, rest = _weights(np.array([[total], [ones], [twos], [sum(more)]]), cuts[0])
+    (counts,) = next(found)
+    uniform = 1 / (model.n_distinct_tokens + 1)
+    chances = own * (counts - cuts[0].take(counts, mode="clip")) + rest * uniform
+    for length, cut in enumerate(cuts[1:], 2):
+        contexts = next(found)
+        # A known n-gram that is not stored as a context was followed by one word, once.
+        contexts[:2] += (counts > 0) & (contexts[0] == 0)
+        own, rest = _weights(contexts, cut)
+        if length == 2:
+            chances, own, rest = (per_word.take(word_at) for per_word in (chances, own, rest))
+        (counts,) = next(found)
+        kept = counts - cut.take(counts, mode="clip")
+        chances[1:] = own[:-1] * kept[1:] + rest[:-1] * chances[1:]
+    return chances
+
+
+def _weights(contexts: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per context, the weight of a discounted count and that of the shorter model."""
+    totals, *by_count = contexts
+    freed = sum(row * cut for row, cut in zip(by_count, cuts[1:]))
+    own = 1 / np.maximum(totals, 1)
+    return own, freed * own + (totals == 0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from questmill.llm.batches import add_columns
 from questmill.llm.components import LINKS, connected_components
-from questmill.llm.hash_arrays import Shard, ShardFolder
+from questmill.llm.hash_arrays import Question, Shard, ShardFolder
 from questmill.llm.hashing import distinct
 from questmill.llm.training import fetch_examples, labelled_sample
 from questmill.llm.words import split_words
@@ -45,7 +45,7 @@ def test_a_stored_shard_finds_just_its_keys(tmp_path):
     folder = ShardFolder(f"file:{tmp_path}/with space")
     folder.write_shard("table", 0, Shard.of(keys[::2], counts[:, ::2], np.uint32))
     counts[:, 1::2] = 0
-    assert np.array_equal(folder.counts("table", keys, keys * 0, 2), counts)
+    assert np.array_equal(folder.answer(Question("table", 2, keys, keys * 0)), counts)
 
 
 def test_added_columns_replace_namesakes_and_are_computed_once(spark):

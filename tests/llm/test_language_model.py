@@ -58,8 +58,10 @@ def test_scores_equal_the_definition(spark, spread_out, tmp_path, order, waves):
     train_ngram_model(frame(spark, training), order, str(tmp_path), waves, shard_tokens=1500)
     model, book = NgramModel.load(str(tmp_path)), Textbook([text for _, text in training], order)
     assert (model.n_tokens, model.n_distinct_tokens) == (book.words.total(), len(book.words))
-    scored = score_texts(frame(spark, [*docs, *training[-6:]]), model).collect()
-    assert len(scored) == len(docs) + 6
+    tried = frame(spark, [*docs, *training[-6:]])
+    scored = score_texts(tried, model).collect()
+    scored += score_texts(tried, model, max_mapped_bytes=0).collect()
+    assert len(scored) == 2 * (len(docs) + 6)
     smoothed = book.words.total() + 0.1 * (len(book.words) + 1)
     for row in scored:
         counts = [book.words[word] for (word,) in grams(row.text, 1)]
