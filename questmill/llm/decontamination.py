@@ -52,7 +52,8 @@ def find_contamination(
     opens_span = F.col("first_word") > F.coalesce("reach", F.lit(-1))
     firsts = F.array_sort(F.collect_list(F.when(opens_span, F.col("first_word"))))
     ends = F.array_sort(F.collect_list(F.when(opens_span, F.col("reach"))))
-    found = (hits.withColumn("reach", reach).groupBy("key")).agg(
+    ordered = hits.distinct().withColumn("reach", reach)
+    found = ordered.groupBy("key").agg(
         firsts.alias("first_word"),
         F.array_append(ends, F.max("end_word")).alias("end_word"),
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
