@@ -94,6 +94,13 @@ def latest_saves(uploads: DataFrame) -> DataFrame:
     return newest(readable_saves(uploads))
 
 
+def with_choices(saves: DataFrame, choices: DataFrame) -> DataFrame:
+    """Replace ``selected_slot`` by the choice with each account's greatest ``upload_id``."""
+    made = choices.select("account_id", "upload_id", "selected_slot").dropna()
+    last = last_per_key(made, ["account_id"], ["upload_id", "selected_slot"]).drop("upload_id")
+    return saves.drop("selected_slot").join(last, "account_id", "left")
+
+
 def newer_than(saves: DataFrame, stored: DataFrame) -> DataFrame:
     """The saves that are more recent than the one ``stored`` for their account, if there is one."""
     known = stored.select("account_id", recency().alias("_stored"))

@@ -2,22 +2,28 @@
 
 With a ``catalog_dir`` a report uses the catalogs that ``build_all_catalogs`` published there.
 Without one it builds what it needs of them from the input tables.
+
+The slot that is shown is the one that the uploads select. A caller can choose instead through
+``choices_path``: a Parquet table with their ``account_id``, ``received_at``, ``upload_id`` and
+``selected_slot``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from questmill.operators.gamedata.messages import DISPLAY_LANGUAGE
 from questmill.operators.players import dashboard, history
-from questmill.operators.players.saves import latest_saves, save_ages, summarize
+from questmill.operators.players.saves import latest_saves, save_ages, summarize, with_choices
 from questmill.plans.served_catalogs import served_catalogs
 from questmill.runtime.actions import run_together
 from questmill.runtime.scratch import materialize
 from questmill.sources.tables import Tables
 
 
-def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_summary(
+    spark: SparkSession, data_dir: str, choices_path: str | None = None
+) -> DataFrame:
     """Summarize the slots of each account's latest save and pick the one to show."""
-    return summarize(_latest(spark, data_dir))
+    return summarize(_latest(spark, data_dir, choices_path))
 
 
 def save_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,35 +31,50 @@ def save_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_ages(Tables(spark, data_dir).saves)
 
 
-def player_card(spark: SparkSession, data_dir: str, catalog_dir: str | None = None) -> DataFrame:
+def player_card(
+    spark: SparkSession,
+    data_dir: str,
+    catalog_dir: str | None = None,
+    choices_path: str | None = None,
+) -> DataFrame:
     """Show each account's character with its attributes, gauges and progress counts."""
     saves, entries = run_together(
         spark,
-        lambda: materialize(_latest(spark, data_dir).select(dashboard.CARD_FIELDS)),
+        lambda: materialize(_latest(spark, data_dir, choices_path).select(dashboard.CARD_FIELDS)),
         served_catalogs(spark, data_dir, catalog_dir).flag_entries,
     )
     return dashboard.player_cards(saves, entries)
 
 
 def loadout_report(
-    spark: SparkSession, data_dir: str, catalog_dir: str | None = None, lang: str = DISPLAY_LANGUAGE
+    spark: SparkSession,
+    data_dir: str,
+    catalog_dir: str | None = None,
+    lang: str = DISPLAY_LANGUAGE,
+    choices_path: str | None = None,
 ) -> DataFrame:
     """List the weapons, ammunition and spells that each shown character has equipped."""
     items = served_catalogs(spark, data_dir, catalog_dir).item_entries(lang)
-    return dashboard.loadouts(_latest(spark, data_dir), items).drop("version")
+    return dashboard.loadouts(_latest(spark, data_dir, choices_path), items).drop("version")
 
 
-def equipped_hands(spark: SparkSession, data_dir: str) -> DataFrame:
+def equipped_hands(
+    spark: SparkSession, data_dir: str, choices_path: str | None = None
+) -> DataFrame:
     """Give each shown character's weapons and ammunition as the two bars that a dashboard draws."""
-    return dashboard.hands(_latest(spark, data_dir))
+    return dashboard.hands(_latest(spark, data_dir, choices_path))
 
 
 def resting_places(
-    spark: SparkSession, data_dir: str, catalog_dir: str | None = None, lang: str = DISPLAY_LANGUAGE
+    spark: SparkSession,
+    data_dir: str,
+    catalog_dir: str | None = None,
+    lang: str = DISPLAY_LANGUAGE,
+    choices_path: str | None = None,
 ) -> DataFrame:
     """Name where each shown character last rested; a locked waypoint hints at an edited save."""
     waypoints = served_catalogs(spark, data_dir, catalog_dir).named_flag_entries(lang, ["waypoint"])
-    return dashboard.resting_places(_latest(spark, data_dir), waypoints)
+    return dashboard.resting_places(_latest(spark, data_dir, choices_path), waypoints)
 
 
 def progress_report(
@@ -65,11 +86,15 @@ def progress_report(
 
 
 def defeated_bosses(
-    spark: SparkSession, data_dir: str, catalog_dir: str | None = None, lang: str = DISPLAY_LANGUAGE
+    spark: SparkSession,
+    data_dir: str,
+    catalog_dir: str | None = None,
+    lang: str = DISPLAY_LANGUAGE,
+    choices_path: str | None = None,
 ) -> DataFrame:
     """List the bosses that each shown character has defeated, with their names and places."""
     bosses = served_catalogs(spark, data_dir, catalog_dir).named_flag_entries(lang, ["boss"])
-    return dashboard.defeated_bosses(_latest(spark, data_dir), bosses)
+    return dashboard.defeated_bosses(_latest(spark, data_dir, choices_path), bosses)
 
 
 def unlocked_ids(spark: SparkSession, data_dir: str, catalog_dir: str | None = None) -> DataFrame:
@@ -79,11 +104,14 @@ def unlocked_ids(spark: SparkSession, data_dir: str, catalog_dir: str | None = N
 
 
 def waypoint_checklist(
-    spark: SparkSession, data_dir: str, catalog_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    catalog_dir: str | None = None,
+    choices_path: str | None = None,
 ) -> DataFrame:
     """Show the unlocked and the remaining waypoints of each area that a player has entered."""
     waypoints = served_catalogs(spark, data_dir, catalog_dir).flag_entries(["waypoint"])
-    return dashboard.waypoint_checklist(_latest(spark, data_dir), waypoints)
+    return dashboard.waypoint_checklist(_latest(spark, data_dir, choices_path), waypoints)
 
 
 def replay_dashboard_views(
@@ -92,13 +120,13 @@ def replay_dashboard_views(
     """Tell for every dashboard refresh which save and character it showed at that moment.
 
     A refresh is an instant at which an account asked for icons. A chosen slot lasts until the next
-    choice. Choices come from the uploads, or from a Parquet table at ``choices_path`` with their
-    columns ``account_id``, ``received_at``, ``upload_id`` and ``selected_slot``.
+    choice, whichever saves come in between.
     """
     tables = Tables(spark, data_dir)
     choices = spark.read.parquet(choices_path) if choices_path else tables.saves
     return history.views_at_refreshes(tables.icon_requests, tables.saves, choices)
 
 
-def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_saves(Tables(spark, data_dir).saves)
+def _latest(spark: SparkSession, data_dir: str, choices_path: str | None = None) -> DataFrame:
+    saves = latest_saves(Tables(spark, data_dir).saves)
+    return with_choices(saves, spark.read.parquet(choices_path)) if choices_path else saves

@@ -46,7 +46,7 @@ class Web(ABC):
 
     @abstractmethod
     def answers(self, urls: DataFrame) -> DataFrame:
-        """``url``, ``status`` and ``body`` for distinct URLs; no row or status without an answer."""
+        """``url``, ``status`` and ``body`` of distinct URLs; no row or no status if unanswered."""
 
 
 @dataclass(frozen=True)

@@ -93,8 +93,11 @@ class KeyedTable:
         """The name of each bucket folder that a commit has for a table."""
         folder = commit.folder(table)
         if folder not in self._listings:
-            names = filter(None, map(_BUCKET_FOLDER.fullmatch, self._files.list_names(folder)))
-            self._listings[folder] = {int(name[1]): name for name in names}
+            names = self._files.list_names(folder)
+            if any(name.startswith("part-") for name in names):
+                raise ValueError(f"{folder} was written without buckets; use a new output folder")
+            buckets = filter(None, map(_BUCKET_FOLDER.fullmatch, names))
+            self._listings[folder] = {int(name[1]): name for name in buckets}
         return self._listings[folder]
 
     def _live_commits(self, buckets: Collection[int] | None = None) -> dict[int, list[Commit]]:

@@ -9,6 +9,12 @@ from questmill.runtime.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import AS_IF_LARGE, settings, write_tables
 
+# For many short jobs on tiny tables: compile quickly, and start helper processes cheaply.
+QUICK_JVM = (
+    "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-Djdk.lang.Process.launchMechanism=vfork"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,6 +25,7 @@ def spark():
             # Far from UTC, so that a result which depends on the time zone is noticed.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.buffer.pageSize": "256k",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",

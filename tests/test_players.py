@@ -150,7 +150,7 @@ def test_flags_of_like_frequency_are_not_all_compared(spark, make_tables):
     data_dir = make_tables(
         saves=[upload(str(n), event_flags=np.packbits(bits[n]).tobytes()) for n in range(64)],
         flag_blocks=[{"block": n, "block_slot": n} for n in range(12)],
-        entity_rows=[{"row_no": n, "kind": "boss", "id": n, "eventflag_id": n} for n in range(6000)],
+        entity_rows=[{"row_no": n, "kind": "boss", "eventflag_id": n} for n in range(6000)],
     )
     owners, size = insights.infer_flag_owners(spark, data_dir), int(bits[:, 5].sum())
     joins = [step for step in plan_steps(owners) if "Join" in step.nodeName()]
@@ -158,6 +158,14 @@ def test_flags_of_like_frequency_are_not_all_compared(spark, make_tables):
     assert_rows(owners.collect(), [(6000, 5, size - 2, (size - 2) / size)])
 
 
+def test_only_levels_far_above_the_curve_are_outliers(spark, make_tables):
+    rows = [(2, 1, 2.0, False), (20, 100, 20.0, False)] * 10
+    rows += [(400, 100, 20.0, True), (1, 100, 20.0, False)]
+    uploads = [upload(str(n), level=row[0], seconds_played=row[1]) for n, row in enumerate(rows)]
+    result = insights.level_outliers(spark, make_tables(saves=uploads))
+    assert_rows(result.drop("account_id", "slot"), rows)
+
+
 def test_no_curve_is_fitted_through_a_single_play_time(spark, make_tables):
     uploads = [upload(str(n), level=n, seconds_played=7) for n in (1, 2, 50)]
     result = insights.level_outliers(spark, make_tables(saves=uploads))

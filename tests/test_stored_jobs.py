@@ -194,6 +194,15 @@ def test_strict_mode_names_the_first_short_bitmap(spark, make_tables):
     assert saves.validate_bitmaps(spark, near, strict=True).isEmpty()
 
 
+def test_a_caller_can_choose_the_slots_to_show(spark, make_tables, tmp_path):
+    ann, bo = tiny_game.ANN, tiny_game.BO
+    choices = tiny_game.table("upload_id account_id selected_slot", (ann, 7), (ann, 1), (ann, None))
+    write_rows(tmp_path / "choices", choices, SAVES)
+    data_dir = make_tables(**tiny_game.TABLES)
+    cards = dashboard.player_card(spark, data_dir, choices_path=str(tmp_path / "choices"))
+    assert_rows(cards.select("account_id", "slot", "level"), [(ann, 1, 0), (bo, 0, 26)])
+
+
 def test_replayed_views_equal_a_search_through_all_uploads(
     spark, spread_out, awkward_dir, make_tables, tmp_path
 ):
