@@ -12,7 +12,8 @@ from tests.llm.support import assert_matches_sql, patchwork, write_corpus
 PREDICTION = "doc_id bigint, held_out boolean, score double, predicted int"
 COLUMNS = {
     queries.toxicity_scores: f"{PREDICTION}, n_matches bigint",
-    queries.repeated_passages: "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string",
+    queries.repeated_passages: """
+        doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string""",
     queries.language_model_scores: """
         doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,
         base_score double, score double, perplexity double""",

@@ -69,7 +69,7 @@ def test_a_short_text_has_the_hash_that_spark_gives_it(spark):
 
 def test_one_row_of_each_group_stays(spark):
     schema = f"{DOCS}, row string, place string, component_id string"
-    texts = [(5, "a b c d"), (3, "A b  c d"), (3, "A b  c d"), (None, "a b c d"), (8, ""), (7, None)]
+    texts = [(5, "a b c d"), *[(3, "A b  c d")] * 2, (None, "a b c d"), (8, ""), (7, None)]
     docs = frame(spark, [(*row, "r", None, "c") for row in texts], schema)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -44,5 +44,6 @@ def test_fractions_extra_columns_and_an_empty_side(spark):
     schema = "id int, vector map<int, double>, score string, terms int"
     vectors = [(1, {0: 0.5}), (2, {0: 3.0}), (3, {0: math.nan}), (4, {0: -math.inf}), (5, {})]
     rows = frame(spark, [(*row, "old", 0) for row in vectors], schema)
-    assert_rows(top_k(rows.where("id = 1"), rows), [(1, 1, 2, 1.5), (1, 2, 1, 0.25), (1, 3, 5, 0.0)])
+    expected = [(1, 1, 2, 1.5), (1, 2, 1, 0.25), (1, 3, 5, 0.0)]
+    assert_rows(top_k(rows.where("id = 1"), rows), expected)
     assert top_k(rows, rows.limit(0)).count() == top_k(rows.limit(0), rows).count() == 0

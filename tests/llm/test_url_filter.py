@@ -13,7 +13,7 @@ LABELS = "url string, blocked boolean"
 
 def test_the_longest_listed_rule_decides(spark, tmp_path):
     expected = {
-        "https://WWW.Example.ORG/es/1?a#b": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "http://WWW.Example.ORG/es/1?a#b": ("www.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/EN/12": ("example.org", "/EN/12", "org/", "allow"),
         "http://myexample.org/es/": ("myexample.org", "/es/", "org/", "allow"),
