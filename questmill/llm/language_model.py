@@ -36,6 +36,7 @@ from questmill.llm.ngram_counts import (
 from questmill.llm.routed_lookups import QUESTIONS, answer_questions, pack_questions, unpack_answer
 from questmill.llm.steps import (
     attach,
+    distinct_documents,
     document_key,
     releasing_shuffles,
     share_count,
@@ -242,9 +243,8 @@ class _Tokens:
 
 def _routed_scores(docs: DataFrame, model: NgramModel) -> DataFrame:
     """The scores of each distinct ``key``. Blocks ask first for their words, then for n-grams."""
-    size, layout, order = text_bytes(docs), model.layout, len(model.tallies)
+    (keyed, size), layout, order = distinct_documents(docs), model.layout, len(model.tallies)
     n_blocks = F.lit(share_count(docs.sparkSession, size, _CHUNK_BYTES))
-    keyed = docs.select(document_key().alias("key"), "text")
     blocks = keyed.select(F.pmod(F.xxhash64("key"), n_blocks).alias("block"), "key.*", "text")
     route = partial(answer_questions, folder=layout.folder, spread=1 + size // max(model.size, 1))
 
@@ -265,8 +265,7 @@ def _routed_scores(docs: DataFrame, model: NgramModel) -> DataFrame:
     words = route(blocks.applyInArrow(ask_words, QUESTIONS))
     grams = route(blocks.cogroup(words.groupBy("block")).applyInArrow(ask_grams, QUESTIONS))
     scored = blocks.cogroup(words.union(grams).groupBy("block")).applyInArrow(score, schema)
-    once = scored.dropDuplicates(["id", "digest"])
-    return once.withColumn("key", F.struct("id", "digest")).drop("id", "digest")
+    return scored.withColumn("key", F.struct("id", "digest")).drop("id", "digest")
 
 
 def _scores(model: NgramModel, answer: Callable, texts: pa.Array) -> tuple:

@@ -60,6 +60,17 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("digest"))
 
 
+def distinct_documents(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The ``key`` and ``text`` of each document once, and the size of those texts.
+
+    Repeated rows would all meet in one task. Texts are only shuffled if there are any.
+    """
+    keyed = docs.select(document_key().alias("key"), "text")
+    copies = keyed.groupBy("key", F.octet_length("text").alias("size")).count()
+    size, most = copies.agg(F.sum("size"), F.max("count")).fillna(0).first()
+    return keyed.distinct() if most > 1 else keyed, size
+
+
 def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Add to each row the columns of the one result with its ``key``, or nulls if there is none."""
     added = [name for name in results.columns if name != "key"]

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from questmill.llm.batches import add_columns, binaries, flat_bytes, lists, offsets_of, strings
 from questmill.llm.hashing import Distinct, by_bucket, distinct, window_hashes
-from questmill.llm.steps import attach, document_key, share_count, store, text_bytes, workspace
+from questmill.llm.steps import (
+    attach,
+    distinct_documents,
+    document_key,
+    share_count,
+    store,
+    text_bytes,
+    workspace,
+)
 from questmill.llm.words import Words, split_words
 
 BLOCK_BYTES = 4 << 20
@@ -54,46 +62,38 @@ def remove_repeats(
     if min(min_words, seed_words) < 1:
         raise ValueError("a window needs at least one word")
     with workspace(docs.sparkSession) as scratch:
-        candidates = _whole_texts(docs)
-        if seed_words < min_words:
-            levels = shared_stretches(docs, seed_words, min_words, block_bytes, scratch)
-            for length, survivors in levels:
-                candidates = survivors
-                if 2 * length >= min_words:
-                    break
-        last = _Level(min_words, min_words, later_only=True)
-        repeats = last.run(candidates, text_bytes(candidates), block_bytes)
+        *_, (_, repeats) = repeat_levels(docs, seed_words, min_words, block_bytes, scratch)
         spans = F.collect_set(F.struct("first_word", "end_word")).alias("removed_spans")
         found = store(repeats.groupBy("key").agg(spans))
     marked = attach(docs, document_key(), found)
     return add_columns(marked, ["text", "removed_spans"], lambda: _cut_out, _CUT)
 
 
-def shared_stretches(
+def repeat_levels(
     docs: DataFrame,
     seed_words: int = 4,
-    min_words: int = 1,
+    last_words: int | None = None,
     block_bytes: int = BLOCK_BYTES,
     within: str | None = None,
 ) -> Iterator[tuple[int, DataFrame]]:
     """Each doubled window length with its survivors, up to the first length that has none.
 
-    Survivors are the stretches of at least ``min_words`` words in which every window of that
-    length seems to occur in another document too: ``key``, ``first_word``, ``end_word``, ``text``.
+    Survivors are the stretches in which every window of that length seems to occur in another
+    document too: ``key``, ``first_word``, ``end_word`` and ``text``. With ``last_words`` they are
+    at least that long, and a last level of that length keeps what an earlier document has.
     """
-    length, stretches = seed_words, _whole_texts(docs)
-    while size := text_bytes(stretches):
-        level = _Level(length, min_words, later_only=False)
+    stretches, size = distinct_documents(docs)
+    stretches, length = stretches.withColumn("first_word", F.lit(0)), seed_words
+    while True:
+        length = min(length, last_words or length)
+        level = _Level(length, last_words or 1, later_only=length == last_words)
         stretches = store(level.run(stretches, size, block_bytes), within)
         yield length, stretches
+        if level.later_only or not (size := text_bytes(stretches)):
+            return
         length *= 2
 
 
-def _whole_texts(docs: DataFrame) -> DataFrame:
-    first_word = F.lit(0).cast("bigint").alias("first_word")
-    return docs.select(document_key().alias("key"), first_word, "text").where(F.col("text") != "")
-
-
 @dataclass(frozen=True)
 class _Block:
     """The windows of a block's stretches, and the order in which their hashes are sent."""

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from questmill.llm.hashing import by_bucket, starts_run
+from questmill.llm.hashing import by_bucket
 from questmill.llm.steps import share_count
+from questmill.operators.common.keyed import first_per_key
 
 BLOCK_ENTRIES = 1 << 19
 
@@ -56,6 +57,7 @@ def top_k(
     }
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        rows = first_per_key(rows, ["id"], [F.xxhash64("terms", "weights")])
         rows = rows.withColumn(own, F.pmod(F.hash("id"), F.lit(blocks[own])))
         every_other = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
         return rows.withColumn(other, every_other).groupBy(_TILE)
@@ -76,8 +78,7 @@ def _usable(rows: DataFrame, score_type: str) -> DataFrame:
         F.map_values("vector").cast(f"array<{score_type}>").alias("weights"),
     )
     is_finite = F.forall("weights", lambda weight: F.abs(weight.cast("double")) < math.inf)
-    usable = split.where(F.col("id").isNotNull() & is_finite)
-    return usable.withColumn("digest", F.xxhash64("terms", "weights"))
+    return split.where(F.col("id").isNotNull() & is_finite)
 
 
 def _entry_count(rows: DataFrame) -> int:
@@ -85,7 +86,7 @@ def _entry_count(rows: DataFrame) -> int:
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    queries, candidates = _one_per_id(queries), _one_per_id(candidates)
+    candidates = candidates.sort_by("id")
     ids, postings = candidates["id"].to_numpy(), _postings(candidates)
     scores = np.zeros(len(ids), candidates["weights"].type.value_type.to_pandas_dtype())
     found = [(ids[:0], ids[:0], scores[:0])]
@@ -102,11 +103,6 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: b
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "id", "score"])
 
 
-def _one_per_id(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([("id", "ascending"), ("digest", "ascending")])
-    return rows.filter(starts_run(rows["id"].to_numpy()))
-
-
 def _postings(candidates: pa.Table) -> dict:
     """Per term, the rows that hold it and their weights; all rows if most of them hold it."""
     vectors = candidates["terms"].combine_chunks()

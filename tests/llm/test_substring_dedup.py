@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from questmill.llm.substring_dedup import remove_repeats, shared_stretches
+from questmill.llm.substring_dedup import remove_repeats, repeat_levels
 from tests.llm.support import DOCS, frame, patchwork, prose, words_of
 from tests.support import assert_rows
 
@@ -69,6 +69,6 @@ def test_other_columns_and_white_space_stay(spark):
 
 def test_doubling_goes_on_until_no_candidate_survives(spark):
     docs = frame(spark, [(1, "a b c d e x p q"), (2, "p q y a b c d e"), (3, "u v u v")])
-    survivors = shared_stretches(docs, seed_words=2)
+    survivors = repeat_levels(docs, seed_words=2)
     levels = {size: sorted(row.text for row in rows.collect()) for size, rows in survivors}
     assert levels == {2: ["a b c d e"] * 2 + ["p q"] * 2, 4: ["a b c d e"] * 2, 8: []}
