@@ -148,13 +148,16 @@ def _log_count_ratios(rows: list[np.ndarray], signs: np.ndarray) -> np.ndarray:
 
 
 def _fit(rows: list[np.ndarray], signs: np.ndarray, cost: float) -> QualityModel:
-    """Minimise the hinge loss one dual variable at a time, until none can improve by much."""
+    """Minimise the hinge loss one dual variable at a time, until none can improve by much.
+
+    Rows that stay at a bound are set aside until the others have settled, and then checked again.
+    """
     ratios = _log_count_ratios(rows, signs)
     weights, bias, duals = np.zeros_like(ratios), 0.0, [0.0] * len(rows)
-    shuffled, worst = np.random.default_rng(0), np.inf
-    while worst > _TOLERANCE:
-        worst = 0.0
-        for index in shuffled.permutation(len(rows)).tolist():
+    shuffled, active = np.random.default_rng(0), range(len(rows))
+    while True:
+        worst, moved = 0.0, []
+        for index in shuffled.permutation(active).tolist():
             features, sign = rows[index].astype(np.int64), int(signs[index])
             values = _scaled(ratios, features)
             gradient = sign * (float(values @ weights.take(features)) + bias) - 1
@@ -164,6 +167,10 @@ def _fit(rows: list[np.ndarray], signs: np.ndarray, cost: float) -> QualityModel
                 step, duals[index] = sign * (dual - duals[index]), dual
                 weights[features] += step * values
                 bias, worst = bias + step, max(worst, abs(gradient))
+                moved.append(index)
+        if worst <= _TOLERANCE and len(active) == len(rows):
+            break
+        active = moved if worst > _TOLERANCE else range(len(rows))
     return QualityModel(ratios, weights, bias)
 
 
