@@ -6,8 +6,7 @@ cached; the ids of whole texts are then gathered from those of their pieces.
 
 import base64
 import heapq
-import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -22,7 +21,7 @@ from questmill.llm.pretokenize import PreTokenizer
 MAX_CACHED_PIECES = 500_000
 
 _SHORT_PIECE_BYTES = 48
-_NO_RANK = sys.maxsize
+_NO_RANK = 2**31 - 1
 _ENCODED = "n_tokens bigint, token_ids array<int>, token_ends array<int>"
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -61,7 +60,8 @@ class _Codec:
     """One task's vocabulary and cache of merged pieces."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks, self._cache, self._splitter = ranks, {}, PreTokenizer()
+        self._ranks, self._cache = ranks, {}
+        self._splitter, self._pairs = PreTokenizer(), _PairTable(ranks)
         tokens = {rank: token for token, rank in ranks.items()}
         by_id = [tokens.get(rank, _UNKNOWN_TOKEN) for rank in range(max(tokens) + 2)]
         self._tokens = pa.array(by_id, pa.large_binary())
@@ -71,8 +71,7 @@ class _Codec:
         data, text_offsets = flat_bytes(texts)
         piece_offsets = self._splitter.piece_offsets(data, text_offsets)
         pieces = binaries(data, piece_offsets).dictionary_encode()
-        spelled = pieces.dictionary.to_numpy(zero_copy_only=False)
-        merged = [self._cache.get(piece) or self._merge(piece) for piece in spelled]
+        merged = self._merged(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, merged), np.int64, len(merged))
         ids = np.fromiter(chain.from_iterable(merged), np.int32, sizes.sum())
         of_pieces = lists(ids, offsets_of(sizes)).take(pieces.indices)
@@ -95,32 +94,60 @@ class _Codec:
         packed = binaries(token_ids.values.to_numpy().astype("<u4"), offsets_of(counts))
         return counts, token_ids, token_ends, packed, *self.decode(token_ids)
 
-    def _merge(self, piece: bytes) -> tuple[int, ...]:
-        if piece in self._ranks:
-            parts = [piece]
-        elif len(piece) <= _SHORT_PIECE_BYTES:
-            parts = _merge_short(piece, self._ranks)
-        else:
-            return tuple(map(self._ranks.get, _merge_long(piece, self._ranks)))
+    def _merged(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
+        """The ids of each piece. A piece that is a token stays whole; long ones are not cached."""
         if len(self._cache) >= MAX_CACHED_PIECES:
             self._cache.clear()
-        ids = self._cache[piece] = tuple(map(self._ranks.get, parts))
-        return ids
-
-
-def _merge_short(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    """Merge pairs by searching all of them each time, which is fastest for a word."""
-    parts = [piece[at : at + 1] for at in range(len(piece))]
-    pair_ranks = [ranks.get(left + right, _NO_RANK) for left, right in pairwise(parts)]
-    while pair_ranks and (lowest := min(pair_ranks)) != _NO_RANK:
-        at = pair_ranks.index(lowest)
-        joined = parts[at] = parts[at] + parts.pop(at + 1)
-        del pair_ranks[at]
-        if at > 0:
-            pair_ranks[at - 1] = ranks.get(parts[at - 1] + joined, _NO_RANK)
-        if at < len(pair_ranks):
-            pair_ranks[at] = ranks.get(joined + parts[at + 1], _NO_RANK)
-    return parts
+        ranks, merged = self._ranks, list(map(self._cache.get, pieces))
+        short = []
+        for number in [number for number, ids in enumerate(merged) if ids is None]:
+            if (piece := pieces[number]) in ranks:
+                merged[number] = self._cache[piece] = (ranks[piece],)
+            elif len(piece) > _SHORT_PIECE_BYTES:
+                merged[number] = tuple(map(ranks.get, _merge_long(piece, ranks)))
+            else:
+                short.append(number)
+        for number, ids in zip(short, self._pairs.merge([pieces[number] for number in short])):
+            merged[number] = self._cache[pieces[number]] = ids
+        return merged
+
+
+class _PairTable:
+    """The token that each pair of tokens merges to, as sorted arrays."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        joined = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        joined[_NO_RANK << 32] = _NO_RANK
+        self._keys = np.sort(list(joined))
+        self._ranks = np.array([joined[key] for key in self._keys.tolist()])
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+
+    def merge(self, pieces: list[bytes]) -> Iterator[tuple[int, ...]]:
+        """Merge many short pieces side by side, the best pair of each in every step."""
+        data, offsets = flat_bytes(pa.array(pieces, pa.binary()))
+        ids, is_last = self._byte_ids[data], np.zeros(len(data), bool)
+        is_last[offsets[1:] - 1] = True
+        pair_ranks, stale = np.empty_like(ids), np.arange(len(ids))
+        while len(stale):
+            keys = ids[stale] << 32 | ids.take(stale + 1, mode="wrap")
+            found = np.searchsorted(self._keys, keys)
+            can_merge = (self._keys[found] == keys) & ~is_last[stale]
+            pair_ranks[stale] = np.where(can_merge, self._ranks[found], _NO_RANK)
+            firsts = np.flatnonzero(np.roll(is_last, 1))
+            best = np.minimum.reduceat(pair_ranks << 32 | np.arange(len(ids)), firsts)
+            lefts = best[best >> 32 < _NO_RANK] & 0xFFFFFFFF
+            ids[lefts + 1] = pair_ranks[lefts]
+            kept = np.delete(np.arange(len(ids)), lefts)
+            ids, is_last, pair_ranks = ids[kept], is_last[kept], pair_ranks[kept]
+            new = lefts - np.arange(len(lefts))
+            stale = np.append(new - 1, new)
+        flat, ends = tuple(ids.tolist()), (np.flatnonzero(is_last) + 1).tolist()
+        return (flat[first:end] for first, end in pairwise([0, *ends]))
 
 
 def _merge_long(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
