@@ -48,10 +48,12 @@ def filter_urls(
         listed = store(_best_listed(urls, rules), scratch)
         if labels is None:
             labels = listed.select("url", (F.col("verdict") == BLOCK).alias("blocked"))
-        matched = match_rules(urls.join(listed, "url", "anti"), mine_rules(labels, **mining))
+        # URLs compress so well that their file size would tempt Spark into broadcasting them.
+        unlisted = urls.join(listed.hint("merge"), "url", "anti")
+        matched = match_rules(unlisted, mine_rules(labels, **mining))
         matched = matched.withColumn("verdict", F.lit(BLOCK))
         judged = listed.unionByName(matched, allowMissingColumns=True)
-        judged = store(judged.withColumnRenamed("url", "key"))
+        judged = store(judged.withColumnRenamed("url", "key")).hint("merge")
     host, path, _ = url_parts(url)
     verdict = F.coalesce("verdict", F.lit(ALLOW))
     return attach(pages, url, judged).withColumns({"host": host, "path": path, "verdict": verdict})
