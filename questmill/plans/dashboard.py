@@ -81,8 +81,13 @@ def progress_report(
     spark: SparkSession, data_dir: str, catalog_dir: str | None = None, lang: str = DISPLAY_LANGUAGE
 ) -> DataFrame:
     """Count the bosses defeated and the waypoints unlocked per slot and place."""
-    entries = served_catalogs(spark, data_dir, catalog_dir).named_flag_entries(lang)
-    return dashboard.progress_by_place(_latest(spark, data_dir), entries).drop("version")
+    needed = ["account_id", "version", "slots", "flags"]
+    saves, entries = run_together(
+        spark,
+        lambda: materialize(_latest(spark, data_dir).select(needed)),
+        lambda: served_catalogs(spark, data_dir, catalog_dir).named_flag_entries(lang),
+    )
+    return dashboard.progress_by_place(saves, entries).drop("version")
 
 
 def defeated_bosses(

@@ -2,6 +2,7 @@
 
 import posixpath
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -15,6 +16,7 @@ from questmill.runtime.filesystem import FileSystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,15 +26,18 @@ def shared_folder(spark: SparkSession) -> str:
     error, because no folder is known that all machines can see.
     """
     context = spark.sparkContext
-    configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
-    if configured:
-        if current is None or posixpath.normpath(urlsplit(configured).path or "/") not in current:
-            context.setCheckpointDir(configured)
-    elif current is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="questmill-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    with _choosing_folder:
+        current = context.getCheckpointDir()
+        if configured:
+            wanted = posixpath.normpath(urlsplit(configured).path or "/")
+            if current is None or wanted not in current:
+                context.setCheckpointDir(configured)
+        elif current is None:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="questmill-"))
+        return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
