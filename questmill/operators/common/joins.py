@@ -1,7 +1,7 @@
 """Joins and unions.
 
-A side is only broadcast when its size is known to be small. Otherwise both sides are shuffled, and
-Spark's adaptive execution splits the partitions of hot keys.
+A side is only broadcast when its size is known to be small. Otherwise both sides are shuffled. Keys
+that are expected to be hot are salted, and Spark's adaptive execution splits any others.
 """
 
 from collections.abc import Iterable, Sequence
@@ -55,6 +55,45 @@ def lookup(
     return joined.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def balanced_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", costly: bool = False
+) -> DataFrame:
+    """Join rows to a stored flat table: broadcast if it measures small, and salted otherwise.
+
+    Salting reads the rows twice, so rows that are ``costly`` to compute are stored before it.
+    """
+    if _is_small(table, MAX_BROADCAST_BYTES):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(materialize(rows) if costly else rows, table, key, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that deals the rows of every hot key, null included, to many tasks.
+
+    A key gets one salt per partition's share of the *result* that it makes, so that few rows with
+    many matches count as hot too. Its rows of ``table`` are copied once per salt. A row's salt is
+    a hash of its values, so a task that is run again sends it the same way; equal rows share one.
+    The keys of both sides are read once more, to count them.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a {how} join cannot be salted")
+    salt = "salt"
+    while salt in map(str.lower, rows.columns + table.columns):
+        salt += "_"
+    keys = rows.select(key, F.lit(True)).union(table.select(key, F.lit(False)))
+    hot = _hot_keys(keys.toDF("key", "is_row"))
+
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        digest = F.xxhash64(side[key].cast(keys.schema[0].dataType))
+        return side.join(hot, digest == hot.digest, "left").select(side["*"], value.alias(salt))
+
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    draw = F.xxhash64(*(rows[f"`{name.replace('`', '``')}`"] for name in hashable))
+    dealt = with_salt(rows, F.zeroifnull(F.pmod(draw, hot.salts)))
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), F.zeroifnull(hot.salts - 1))))
+    return dealt.join(copied.hint("merge"), [key, salt], how).drop(salt)
+
+
 def still_to_do(wanted: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The wanted rows whose keys are not among those done."""
     return wanted.join(done.select(*keys), list(keys), "left_anti")
@@ -65,6 +104,17 @@ def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), tables)
 
 
+def _hot_keys(keys: DataFrame) -> DataFrame:
+    """The ``digest`` and number of ``salts`` of hot keys, which are fewer than the partitions."""
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_rows, n_matches = F.count_if("is_row"), F.greatest(F.count_if(~F.col("is_row")), F.lit(1.0))
+    loads = keys.groupBy(F.xxhash64("key").alias("digest"))
+    loads = materialize(loads.agg(n_rows.alias("n_rows"), (n_rows * n_matches).alias("load")))
+    share = (loads.agg(F.sum("load")).first()[0] or 1) / partitions
+    salts = F.least(F.ceil(F.col("load") / share), "n_rows").alias("salts")
+    return F.broadcast(loads.where(F.col("load") > share).select("digest", salts))
+
+
 def _is_small(table: DataFrame, max_bytes: int) -> bool:
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False

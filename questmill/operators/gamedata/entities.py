@@ -7,10 +7,11 @@ from questmill.functions.flags import bit_byte_offset, bit_mask, flag_bit, flag_
 from questmill.functions.labels import map_cell
 from questmill.operators.common.audits import key_counts
 from questmill.operators.common.iteration import follow_pointers
-from questmill.operators.common.joins import lookup, union_all
+from questmill.operators.common.joins import balanced_join, lookup, union_all
 from questmill.operators.common.keyed import first_per_key
 from questmill.operators.common.ordering import with_position
 from questmill.operators.gamedata.messages import align_languages, localize, tagged
+from questmill.runtime.scratch import materialize
 
 # Kinds whose progress a save records in an event flag, and kinds that a character can carry.
 FLAGGED_KINDS = ("waypoint", "boss")
@@ -72,24 +73,25 @@ def location_hierarchy(
     named_tabs = localize(tabs, messages, "tab_text_id", "MenuText", "tab")
     named_areas = localize(areas, messages, "area_text_id", "MenuText", "area")
     places = with_map_cell(locations).drop("is_dlc").withColumnRenamed("parent_id", "area_id")
-    return (
-        localize(places, messages, "text_id", "PlaceName", "name")
-        .join(named_areas.join(named_tabs, "tab_id", "left"), "area_id", "left")
-        .select(
-            "row_no",
-            "kind",
-            "id",
-            "row_name",
-            "match_area_id",
-            "area_id",
-            "map_cell",
-            F.col(f"name_{lang}").alias("name"),
-            F.col(f"area_{lang}").alias("area_name"),
-            "tab_id",
-            "is_dlc",
-            F.col(f"tab_{lang}").alias("tab_name"),
-        )
+    above = named_areas.join(named_tabs, "tab_id", "left").select(
+        "area_id",
+        F.col(f"area_{lang}").alias("area_name"),
+        "tab_id",
+        "is_dlc",
+        F.col(f"tab_{lang}").alias("tab_name"),
+    )
+    named_places = localize(places, messages, "text_id", "PlaceName", "name").select(
+        "row_no",
+        "kind",
+        "id",
+        "row_name",
+        "match_area_id",
+        "area_id",
+        "map_cell",
+        F.col(f"name_{lang}").alias("name"),
     )
+    joined = balanced_join(named_places, materialize(above), "area_id", "left", costly=True)
+    return joined.select(*named_places.columns, *above.drop("area_id").columns)
 
 
 def areas_per_cell(locations: DataFrame) -> DataFrame:

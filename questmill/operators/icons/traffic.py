@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from questmill.functions.binary import data_uri
 from questmill.functions.labels import icon_path
 from questmill.functions.times import utc_date
-from questmill.operators.common.joins import broadcast_if_small
+from questmill.operators.common.joins import balanced_join
+from questmill.runtime.scratch import materialize
 
 PNG = "image/png"
 
@@ -22,18 +23,14 @@ _SKETCH_GROUPS = 64
 
 def answer_requests(requests: DataFrame, icons: DataFrame) -> DataFrame:
     """Each distinct request with its icon as a data URI, which is encoded once per icon."""
-    answers = broadcast_if_small(icons.select("path", data_uri("content", PNG).alias("data_uri")))
-    return (
-        requests.select("request_id", "icon_id")
-        .distinct()
-        .withColumn("path", icon_path("icon_id"))
-        .join(answers, "path", "left")
-        .select(
-            "request_id",
-            "icon_id",
-            F.col("data_uri").isNotNull().alias("found"),
-            F.coalesce("data_uri", data_uri(F.lit(b""), PNG)).alias("data_uri"),
-        )
+    answers = materialize(icons.select("path", data_uri("content", PNG).alias("data_uri")))
+    asked = requests.select("request_id", "icon_id").distinct()
+    asked = asked.withColumn("path", icon_path("icon_id"))
+    return balanced_join(asked, answers, "path", "left", costly=True).select(
+        "request_id",
+        "icon_id",
+        F.col("data_uri").isNotNull().alias("found"),
+        F.coalesce("data_uri", data_uri(F.lit(b""), PNG)).alias("data_uri"),
     )
 
 

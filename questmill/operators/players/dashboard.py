@@ -19,7 +19,7 @@ from questmill.functions.characters import (
     split_weapon,
 )
 from questmill.operators.common.bitmaps import has_bit, set_bits
-from questmill.operators.common.joins import lookup
+from questmill.operators.common.joins import balanced_join, lookup
 from questmill.operators.gamedata.entities import FLAGGED_KINDS
 from questmill.operators.players.saves import all_slots, shown_slots
 
@@ -196,7 +196,7 @@ def waypoint_checklist(saves: DataFrame, waypoints: DataFrame) -> DataFrame:
         .agg(F.collect_list("id").alias("unlocked"))
     )
     is_known = F.col("bit") < F.col("bitmap_bits")
-    return entered.join(waypoints, "place_id").select(
+    return balanced_join(entered, waypoints, "place_id", costly=True).select(
         "account_id",
         F.col("id").alias("waypoint_id"),
         F.col("place_id").alias("map_id"),

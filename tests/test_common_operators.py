@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import Window
@@ -12,7 +12,7 @@ from questmill.functions.basics import bind
 from questmill.operators.common import audits, bitmaps, columns, ordering, set_similarity
 from questmill.operators.common.edit_distance import near_matches
 from questmill.operators.common.iteration import follow_pointers
-from questmill.operators.common.joins import broadcast_if_small, lookup
+from questmill.operators.common.joins import balanced_join, broadcast_if_small, lookup, salted_join
 from questmill.operators.common.keyed import first_per_key, last_per_key
 from questmill.operators.common.throttle import throttle
 from tests.support import assert_rows, physical_plan, settings
@@ -94,6 +94,40 @@ def test_spark_can_split_the_hot_key_of_a_lookup(spark):
         assert "skew=true" not in physical_plan(plain)
 
 
+@pytest.mark.parametrize(
+    ("row_key", "table_key", "n_joined"),
+    [
+        ("if(id % 2 = 0, 0, id)", "id", 8_000),
+        ("if(id % 2 = 0, null, id)", "id", 8_000),
+        ("if(id < 200, 0, id)", "if(id < 200, 0, id)", 47_800),
+    ],
+    ids=["many rows", "many nulls", "few rows with many matches"],
+)
+def test_no_task_of_a_salted_join_gets_a_whole_hot_key(spark, row_key, table_key, n_joined):
+    rows = spark.range(8_000).selectExpr(f"{row_key} AS key", "id")
+    table = spark.range(8_000).selectExpr(f"int({table_key}) AS key", "id AS match")
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, unaided):
+        joins = rows.join(table, "key", "left"), balanced_join(rows, table, "key", "left")
+        plain, salted = (joined.select("*", F.spark_partition_id()).collect() for joined in joins)
+    assert_rows((row[:-1] for row in salted), (row[:-1] for row in plain))
+    assert len(salted) == n_joined
+    assert max(Counter(row[-1] for row in plain).values()) >= n_joined / 2
+    assert max(Counter(row[-1] for row in salted).values()) <= n_joined / 6
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_keeps_odd_rows_and_columns(spark, how):
+    values = [("a", n, n, {n: n}, n) for n in range(20)] + [(None,) * 5, ("b", 0, 0, {}, 0)] * 2
+    schema = "key string, Salt int, digest int, salts map<int, int>, `a.b` int"
+    rows = spark.createDataFrame(values, schema)
+    table = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), ("c", 3)], ["key", "salt_"])
+    for left, right in [(rows, table), (rows, table.limit(0)), (rows.limit(0), table.limit(0))]:
+        plain, salted = left.join(right, "key", how), salted_join(left, right, "key", how)
+        assert salted.columns == plain.columns
+        assert_rows(salted, plain)
+
+
 @pytest.mark.parametrize(
     ("max_bytes", "join"), [(10**7, "BroadcastHashJoin"), (10**5, "SortMergeJoin")]
 )
