@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from questmill.llm.steps import store, workspace
-from questmill.operators.common.joins import lookup
+from questmill.operators.common.joins import lookup, salted_join
 
 LINKS = "node bigint, parent bigint"
 
@@ -63,8 +63,9 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link on to the lowest parent of its parent."""
-    moved = lookup(links, _lowest_parents(links).withColumnRenamed("node", "parent"), "parent")
+    """Move every link on to the lowest parent of its parent, which may be a hub."""
+    above = _lowest_parents(links).withColumnRenamed("node", "parent")
+    moved = salted_join(links, above, "parent", "left")
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 

@@ -21,7 +21,7 @@ from questmill.llm.batches import add_columns, lists
 from questmill.llm.hashing import combine, starts_run, window_hashes
 from questmill.llm.steps import attach, document_key, store, workspace
 from questmill.llm.words import ASCII_SYMBOLS, Words, split_words
-from questmill.operators.common.joins import broadcast_if_small
+from questmill.operators.common.joins import balanced_join, broadcast_if_small
 
 MAX_FILTER_WORDS = 1 << 22
 
@@ -95,14 +95,14 @@ def _find_hits(
         lengths, count = wanted.agg(F.collect_set("window_words"), F.count("*")).first()
         bloom = spark.sparkContext.broadcast(_bloom_filter(wanted, count))
         context = (F.col(name).alias(f"item_{name}") for name in ("before", "gram", "after"))
-        wanted = broadcast_if_small(wanted.select("fingerprint", "item_id", *context).distinct())
+        wanted = store(wanted.select("fingerprint", "item_id", *context).distinct())
 
     def prepare() -> Callable:
         return partial(_document_anchors, lengths=lengths, gram_words=gram_words, bloom=bloom.value)
 
     texts = docs.select(document_key().alias("key"), "text")
     anchored = store(add_columns(texts, ["text"], prepare, _ANCHORS).drop("text"))
-    matches = anchored.select("key", F.inline("anchors")).join(wanted, "fingerprint")
+    matches = balanced_join(anchored.select("key", F.inline("anchors")), wanted, "fingerprint")
     back = _common_start(F.reverse(_words("before")), F.reverse(_words("item_before")))
     ahead = _common_start(_words("after"), _words("item_after"))
     extended = matches.where(_words("gram") == _words("item_gram")).select(

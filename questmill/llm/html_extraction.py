@@ -18,7 +18,7 @@ from questmill.llm.batches import add_columns
 from questmill.llm.html_page import Page
 from questmill.llm.steps import attach, store, workspace
 from questmill.llm.url_filter import url_parts
-from questmill.operators.common.joins import broadcast_if_small, lookup
+from questmill.operators.common.joins import balanced_join, lookup
 
 _SIBLING_NUMBER = re.compile(r":\d+")
 
@@ -46,8 +46,8 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
         shares = lookup(votes, totals, "key").withColumn("share", F.col("count") / F.col("total"))
         by_path = F.to_json(F.map_from_entries(F.collect_list(F.struct("path", "share"))))
         winning = shares.where(F.col("share") >= min_share).groupBy("key")
-        winners = broadcast_if_small(winning.agg(by_path.alias("content_path")))
-    guided = attach(pages, host, winners)
+        winners = store(winning.agg(by_path.alias("content_path")))
+    guided = attach(pages, host, winners, balanced_join)
     schema = "text string, content_path string"
     return add_columns(guided, ["html", "content_path"], lambda: _extract, schema)
 

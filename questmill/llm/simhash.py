@@ -21,7 +21,7 @@ from questmill.llm.batches import add_columns, ranges
 from questmill.llm.components import LINKS, connected_components, stars
 from questmill.llm.steps import attach, store, workspace
 from questmill.llm.words import split_words
-from questmill.operators.common.joins import broadcast_if_small, union_all
+from questmill.operators.common.joins import broadcast_if_small, salted_join, union_all
 
 MAX_TASK_FINGERPRINTS = 200_000
 
@@ -88,7 +88,8 @@ def link_fingerprints(
         component = F.coalesce("parent", "node").alias("component_id")
         classes = store(roots.select(F.col("fingerprint").alias("key"), component))
     if_named = F.when(F.col("doc_id").isNotNull(), F.col("component_id"))
-    return attach(prints, F.col("fingerprint"), classes).withColumn("component_id", if_named)
+    classed = attach(prints, F.col("fingerprint"), classes, salted_join)
+    return classed.withColumn("component_id", if_named)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray]:

@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,11 +71,18 @@ def distinct_documents(docs: DataFrame) -> tuple[DataFrame, int]:
     return keyed.distinct() if most > 1 else keyed, size
 
 
-def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
-    """Add to each row the columns of the one result with its ``key``, or nulls if there is none."""
+def attach(
+    rows: DataFrame, key: Column, results: DataFrame, join: Callable | None = None
+) -> DataFrame:
+    """Add to each row the columns of the one result with its ``key``, or nulls if there is none.
+
+    Where many rows may share a key, name a ``join`` that splits it, such as ``salted_join``.
+    """
     added = [name for name in results.columns if name != "key"]
     joint = "key"
     while joint in map(str.lower, rows.columns):
         joint += "_"
     keyed = rows.select(*other_columns(rows, added), key.alias(joint))
-    return keyed.join(results.withColumnRenamed("key", joint), joint, "left").drop(joint)
+    results = results.withColumnRenamed("key", joint)
+    joined = join(keyed, results, joint, "left") if join else keyed.join(results, joint, "left")
+    return joined.drop(joint)

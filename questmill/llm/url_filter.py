@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questmill.llm.steps import attach, store, workspace
-from questmill.operators.common.joins import broadcast_if_small
+from questmill.operators.common.joins import balanced_join, broadcast_if_small, salted_join
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -53,10 +53,11 @@ def filter_urls(
         matched = match_rules(unlisted, mine_rules(labels, **mining))
         matched = matched.withColumn("verdict", F.lit(BLOCK))
         judged = listed.unionByName(matched, allowMissingColumns=True)
-        judged = store(judged.withColumnRenamed("url", "key")).hint("merge")
+        judged = store(judged.withColumnRenamed("url", "key"))
     host, path, _ = url_parts(url)
     verdict = F.coalesce("verdict", F.lit(ALLOW))
-    return attach(pages, url, judged).withColumns({"host": host, "path": path, "verdict": verdict})
+    pages = attach(pages, url, judged, salted_join)
+    return pages.withColumns({"host": host, "path": path, "verdict": verdict})
 
 
 def mine_rules(
@@ -103,7 +104,7 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     name = F.array_join(F.array_sort("tokens"), " ").alias("mined_rule")
     index = rules.select(F.col("tokens")[0].alias("token"), name, "confidence", "support")
     held = urls.select("url", url_tokens("url").alias("tokens"))
-    tried = held.withColumn("token", F.explode("tokens")).join(broadcast_if_small(index), "token")
+    tried = balanced_join(held.withColumn("token", F.explode("tokens")), store(index), "token")
     matches = tried.where(F.size(F.array_except(F.split("mined_rule", " "), "tokens")) == 0)
     best = F.max(F.struct("confidence", "support", "mined_rule")).alias("best")
     return matches.groupBy("url").agg(best).select("url", "best.mined_rule", "best.confidence")
@@ -133,14 +134,14 @@ def _best_listed(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``url`` that a listed rule fits, with the deciding ``rule`` and its ``verdict``."""
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).dropna(subset=["host", "path"])
     domain, prefix = _lower_ascii("host").alias("domain"), F.col("path").alias("prefix")
-    rules = broadcast_if_small(rules.select(domain, prefix, "verdict"))
+    rules = store(rules.select(domain, prefix, "verdict"))
     (most_labels,) = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()
     host, path, _ = url_parts("url")
     parts = urls.select("url", host.alias("host"), path.alias("path"))
     depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(most_labels or 1)))
     domains = parts.withColumn("depth", F.explode(depths))
     domains = domains.withColumn("domain", F.expr("substring_index(host, '.', -depth)"))
-    fitting = domains.join(rules, "domain").where(F.col("path").startswith(F.col("prefix")))
+    fitting = balanced_join(domains, rules, "domain").where(F.startswith("path", "prefix"))
     rule = F.concat("domain", "prefix")
     best = F.max(F.struct(F.length(rule), F.length("domain"), "verdict", rule.alias("rule")))
     return fitting.groupBy("url").agg(best.alias("best")).select("url", "best.rule", "best.verdict")
