@@ -128,6 +128,7 @@ class Page:
         self._runs: list[tuple[_Element, str] | None] = []
         self._read(html)
         self._mark_furniture()
+        self._unwrap_story()
         self._weigh_containers()
 
     def best_path(self) -> str | None:
@@ -260,6 +261,19 @@ class Page:
             parent.holds_headline |= element.holds_headline
             parent.holds_prose |= element.holds_prose and not element.is_furniture
 
+    def _unwrap_story(self) -> None:
+        """Where all prose lies in furniture, free what wraps a headline with most of the text."""
+        page, wrapper = self._elements[0], None
+        if page.holds_prose or page.holds_article:
+            return
+        for element in self._elements:
+            is_story = element.holds_headline and element.holds_prose and not element.is_furniture
+            if is_story and element.chars - element.link_chars > page.chars / 2:
+                wrapper = element.parent
+        while wrapper:
+            wrapper.is_furniture = False
+            wrapper = wrapper.parent
+
     def _weigh_containers(self) -> None:
         """A container weighs its text outside links and furniture, and half of all below it.
 

@@ -25,6 +25,7 @@ TEMPLATES = [
     f"{'<div>' * 5000}{BODY}{'</span>' * 5000}",
     f'<div class="col-4">Other words</div><div class="col-8">{BODY}</div>',
     f"<div><div>Site name</div><div>{BODY}</div><div>Small print</div></div>",
+    f"<div class=notice><div><h1>Cookies</h1><p>{NOISE}</div></div><div>{BODY}</div>",
 ]
 
 
@@ -49,6 +50,16 @@ def test_broken_markup_is_read_in_one_pass(html, text):
     assert Page(html).text_at("") == text
 
 
+@pytest.mark.parametrize("wrapper", ["form", 'div class="layout-sidebar"'])
+def test_a_wrapper_that_looks_like_furniture_keeps_the_article_it_holds(wrapper):
+    story = "A sentence of the story. " * 9 + "The end."
+    page = Page(
+        f"<{wrapper}><div id=header><div><h1>Site</h1><p>Its motto</p></div></div>"
+        f"<div><h1>Title</h1><p>{story}</p></div><div class=sidebar><p>Elsewhere</p></div>"
+    )
+    assert page.text_at(page.best_path() or "") == f"Title\n{story}"
+
+
 def test_an_article_in_several_containers_stays_whole():
     parts = "".join(f"<div class=part{n}><p>{NOISE}</div><div class=ad>Buy</div>" for n in (1, 2))
     page = Page(f"<div>Site</div><div class=a><h1>Title</h1>{parts}</div>")
