@@ -75,7 +75,8 @@ def mine_rules(
     listed from the rarest.
 
     Combinations grow exponentially with the tokens that URLs share, so each URL is mined by its
-    ``basket_size`` frequent tokens that are blocked most often. Matching uses all tokens.
+    ``basket_size`` frequent tokens that are blocked most often. The rules so found are then
+    measured, and later matched, on all tokens, so their support and confidence are exact.
     """
     known = labels.where(F.col("blocked").isNotNull()).groupBy("url")
     with workspace(labels.sparkSession) as scratch:
@@ -91,9 +92,13 @@ def mine_rules(
         basket = F.when(F.col("blocked"), F.array_append(basket, _BLOCKED)).otherwise(basket)
         baskets = held.join(frequent, "token", "left").groupBy("url", "blocked")
         baskets = store(baskets.agg(basket.alias("items")).select("items"), scratch)
-        support = min(max(least - 1e-6, 0) / max(total, 1), 1.0)
-        model = FPGrowth(minSupport=support).fit(baskets)
-        return store(_confident_rules(store(model.freqItemsets, scratch), total, min_confidence))
+        model = FPGrowth(minSupport=min(max(least - 1e-6, 0) / max(total, 1), 1.0)).fit(baskets)
+        proposed = _confident_rules(store(model.freqItemsets, scratch), min_confidence)
+        hits = F.count_if("blocked")
+        support, confidence = hits / max(total, 1), hits / F.count("*")
+        matches = _fulfilled(known, proposed).groupBy("tokens")
+        rules = matches.agg(support.alias("support"), confidence.alias("confidence"))
+        return store(rules.where(F.col("confidence") >= min_confidence))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -102,11 +107,8 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     Among equally confident rules that with the greatest support wins, then the last by name.
     """
     name = F.array_join(F.array_sort("tokens"), " ").alias("mined_rule")
-    index = rules.select(F.col("tokens")[0].alias("token"), name, "confidence", "support")
-    held = urls.select("url", url_tokens("url").alias("tokens"))
-    tried = balanced_join(held.withColumn("token", F.explode("tokens")), store(index), "token")
-    matches = tried.where(F.size(F.array_except(F.split("mined_rule", " "), "tokens")) == 0)
-    best = F.max(F.struct("confidence", "support", "mined_rule")).alias("best")
+    matches = _fulfilled(urls.select("url"), rules.select("tokens", "confidence", "support"))
+    best = F.max(F.struct("confidence", "support", name)).alias("best")
     return matches.groupBy("url").agg(best).select("url", "best.mined_rule", "best.confidence")
 
 
@@ -130,6 +132,14 @@ def _lower_ascii(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _fulfilled(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pair each ``url`` with the rules whose ``tokens`` it has, looked up by the first of them."""
+    index = rules.withColumns({"token": F.get("tokens", 0), "tokens": F.array_join("tokens", " ")})
+    held = urls.withColumn("held", url_tokens("url")).withColumn("token", F.explode("held"))
+    tried = balanced_join(held, store(index), "token").withColumn("tokens", F.split("tokens", " "))
+    return tried.where(F.size(F.array_except("tokens", "held")) == 0).drop("token", "held")
+
+
 def _best_listed(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``url`` that a listed rule fits, with the deciding ``rule`` and its ``verdict``."""
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).dropna(subset=["host", "path"])
@@ -147,25 +157,21 @@ def _best_listed(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return fitting.groupBy("url").agg(best.alias("best")).select("url", "best.rule", "best.verdict")
 
 
-def _confident_rules(itemsets: DataFrame, total: int, min_confidence: float) -> DataFrame:
-    """The minimal rules among frequent itemsets, with and without the label."""
+def _confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
+    """The ``tokens`` of the minimal rules among frequent itemsets, with and without the label."""
     tokens = F.array_sort(F.array_remove("items", _BLOCKED)).alias("tokens")
     hits = F.max(F.when(F.array_contains("items", _BLOCKED), F.col("freq")))
     counted = itemsets.groupBy(tokens).agg(hits.alias("hits"), F.max("freq").alias("urls"))
-    rules = counted.where(F.size("tokens") > 0).select(
-        "tokens",
-        (F.col("hits") / max(total, 1)).alias("support"),
-        (F.col("hits") / F.col("urls")).alias("confidence"),
-    )
-    rules = rules.where(F.col("confidence") >= min_confidence)
+    is_confident = F.col("hits") / F.col("urls") >= min_confidence
+    rules = counted.where((F.size("tokens") > 0) & is_confident).select("tokens")
     shorter = rules.select(F.col("tokens").alias("others"), F.lit(True).alias("is_needless"))
     singles = itemsets.where(F.size("items") == 1).select(F.explode("items").alias("token"), "freq")
     members = rules.withColumn("token", F.explode("tokens")).join(singles, "token")
     members = members.withColumn("others", F.array_except("tokens", F.array("token")))
-    regrouped = members.join(shorter, "others", "left").groupBy("tokens", "support", "confidence")
+    regrouped = members.join(shorter, "others", "left").groupBy("tokens")
     regrouped = regrouped.agg(
         F.array_sort(F.collect_list(F.struct("freq", "token"))).alias("by_rarity"),
         F.count("is_needless").alias("needless"),
     )
     minimal = regrouped.where(F.col("needless") == 0)
-    return minimal.select(F.col("by_rarity.token").alias("tokens"), "support", "confidence")
+    return minimal.select(F.col("by_rarity.token").alias("tokens"))

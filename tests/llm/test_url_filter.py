@@ -75,3 +75,11 @@ def test_mined_rules_judge_what_the_list_leaves_even_if_urls_share_many_tokens(s
     judged = filter_urls(pages, rules, frame(spark, labels, LABELS))
     expected = [(0, None, "block"), (1, "ok.spam.test", "allow"), (2, None, "allow")]
     assert_rows(judged.select("key", "rule", "verdict"), expected)
+
+
+def test_a_rule_is_measured_on_all_tokens_and_not_on_the_baskets(spark):
+    kinds = [("pills/shop", True, 19), ("pills/news", False, 2), ("news", True, 4)]
+    labels = [(f"x://{n}/{path}", blocked) for path, blocked, count in kinds for n in range(count)]
+    labels += [(f"x://{n}/pills", True) for n in range(100, 119)]
+    rules = mine_rules(frame(spark, labels, LABELS), min_urls=4, basket_size=1)
+    assert_rows(rules, [(["path:shop"], 19 / 44, 1.0), (["path:pills"], 38 / 44, 38 / 40)])
