@@ -47,17 +47,27 @@ def near_duplicates(
     return link_fingerprints(prints, max_distance, max_task_fingerprints)
 
 
-def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """Keep one row of each component: that of its smallest id, then of the smallest text.
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, **options: int) -> DataFrame:
+    """Keep one row of each component, which has its smallest id.
 
-    Rows with a null id all stay. The ``options`` are those of ``near_duplicates``.
+    Of several such rows that with the smallest fingerprint stays, then with the smallest text.
+    Rows with a null id all stay. The ``options`` are those of ``near_duplicates``. Texts are only
+    shuffled if their id repeats, or if the ids to drop are too many to broadcast.
     """
-    classed = near_duplicates(docs, **options)
-    firsts = classed.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    kept = rows.withColumn("place", place).where("place = 1").select("row.*")
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    classed = near_duplicates(docs, shingle_words, **options).dropna()
+    leading = F.min(F.when(F.col("doc_id") == F.col("component_id"), F.col("fingerprint")))
+    ids = classed.groupBy("doc_id").agg(leading.alias("leading"), F.count("*").alias("n_rows"))
+    loses_rows = F.col("leading").isNull() | (F.col("n_rows") > 1)
+    losing = broadcast_if_small(ids.where(loses_rows).drop("n_rows"))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    has_id = F.col("doc_id").isNotNull()
+    kept = [rows.where(has_id).join(losing, "doc_id", "anti"), rows.where(~has_id)]
+    if not (repeated := losing.dropna()).isEmpty():
+        rivals = with_fingerprints(rows.join(repeated, "doc_id"), shingle_words)
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+        leaders = rivals.where(F.col("fingerprint") == F.col("leading"))
+        kept.append(leaders.withColumn("place", place).where("place = 1"))
+    return union_all(part.select("row") for part in kept).select("row.*")
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

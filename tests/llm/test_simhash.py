@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from questmill.llm import queries, simhash
 from tests.llm.support import DOCS, frame, lower, patchwork, prose, words_of, write_corpus
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 def fingerprint(text: str | None) -> int:
@@ -74,3 +74,16 @@ def test_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept, [(*texts[index], "r", None, "c") for index in (1, 3, 5)])
+
+
+def test_of_texts_that_share_an_id_the_one_that_is_no_copy_stays(spark, spread_out):
+    texts = [(1, "a b c d"), (3, "a b c d"), (3, "w x y z"), (4, "w x y z"), (None, "w x y z")]
+    kept = simhash.drop_near_duplicates(frame(spark, texts))
+    assert_rows(kept, [texts[0], texts[2], texts[4]])
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_copies(spark):
+    texts = [(1, "a b c d"), (2, "a b c d"), (3, "w x y z")]
+    kept = simhash.drop_near_duplicates(frame(spark, texts))
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert_rows(kept, [texts[0], texts[2]])
