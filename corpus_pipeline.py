@@ -14,6 +14,8 @@ from questmill.llm.quality import score_quality
 from questmill.llm.simhash import drop_near_duplicates
 from questmill.llm.steps import store
 from questmill.llm.substring_dedup import remove_repeats
+from questmill.runtime.filesystem import FileSystem
+from questmill.runtime.scratch import fresh_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +69,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents, storing each result as Parquet in the shared folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply the stages to the documents, storing each result as Parquet in the shared folder.
+
+    A stage's result is removed once the next is complete, so at most two of them take up space.
+    """
+    docs, previous = queries.read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = fresh_folder(spark, name)
+        docs = store(stage(spark, docs, sf_dir), folder)
+        if previous:
+            FileSystem(spark, previous).discard(previous)
+        previous = folder
     return docs

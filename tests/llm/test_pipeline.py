@@ -6,6 +6,8 @@ import random
 import pytest
 
 import corpus_pipeline
+from questmill.runtime.filesystem import FileSystem
+from questmill.runtime.scratch import shared_folder
 from tests.llm.support import ODD_TEXTS, SCHEMAS, frame, prose, write_corpus
 from tests.support import assert_rows
 
@@ -23,7 +25,9 @@ def test_each_stage_takes_effect_and_clean_documents_stay_as_they_are(spark, tmp
         labels=[(n, int(n in clean)) for n in (*range(10, 60), *range(105, 125))],
         benchmark=[(1, item)],
     )
-    rows = corpus_pipeline.run(spark, data_dir).collect()
+    rows, shared = corpus_pipeline.run(spark, data_dir).collect(), shared_folder(spark)
+    stored = {name.rpartition("-")[0] for name in FileSystem(spark, shared).list_names(shared)}
+    assert stored & dict(corpus_pipeline.STAGES).keys() == {"byte_level_bpe"}
     assert sorted(row[:2] for row in rows) == [*clean.items(), (202, f"{own} ")]
     for row in rows:
         assert row.decoded_sha256 == hashlib.sha256(row.text.encode()).hexdigest()
