@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questmill.functions.times import utc_date
-from questmill.operators.common.joins import lookup, still_to_do
+from questmill.operators.common.joins import balanced_join
 from questmill.operators.common.throttle import throttle
+from questmill.runtime.scratch import materialize
 from questmill.sources.keyed_table import KeyedTable
 from questmill.sources.ledger import Ledger
 from questmill.sources.tables import ICON_REQUESTS, Tables
@@ -60,7 +61,8 @@ class DownloadQueue(RequestJob):
     def _new_tasks(self, batch: DataFrame) -> DataFrame:
         requests = batch.distinct()
         timed = requests.withColumn("micros", F.unix_micros("requested_at"))
-        eligible = lookup(timed, self._urls.read(only=batch), "url").where(
+        last_tasks = materialize(self._urls.read(only=batch))
+        eligible = balanced_join(timed, last_tasks, "url", "left", costly=True).where(
             F.col("free_at").isNull() | (F.col("micros") >= F.col("free_at"))
         )
         passed = throttle(eligible, "url", "request_id", "micros", self._in_flight_micros)
@@ -87,8 +89,7 @@ class MissingIconDemand(RequestJob):
         return stream.select("request_id", "requested_at", "icon_id", "path")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        missing = still_to_do(batch, self._stored_files, ["path"]).drop("path")
-        appended = self._counted.append(label, requests=missing)
+        appended = self._counted.append(label, requests=self._missing(batch))
         fresh = self._counted.read("requests", appended).select(
             utc_date("requested_at").alias("request_date"),
             "icon_id",
@@ -110,6 +111,13 @@ class MissingIconDemand(RequestJob):
     def result(self) -> DataFrame:
         return self.demand.read()
 
+    def _missing(self, batch: DataFrame) -> DataFrame:
+        """Each path is looked up once, so that a popular icon is no hot key among the files."""
+        stored = batch.select("path").distinct().join(self._stored_files, "path", "left_semi")
+        stored = materialize(stored.withColumn("is_stored", F.lit(True)))
+        marked = balanced_join(batch, stored, "path", "left")
+        return marked.where(F.col("is_stored").isNull()).drop("path", "is_stored")
+
 
 def stream_dedupe_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int | None = None
