@@ -1,23 +1,24 @@
 """Allowing or blocking URLs by a list of rules, and by association rules mined from labels.
 
-FP-growth finds the combinations of URL tokens that go with being blocked. Those with enough
-support and confidence are filed in an inverted index under their rarest token, so that a URL is
-only compared with rules that it may fulfil. Everything runs in the JVM.
+Pattern growth finds the combinations of URL tokens that go with being blocked. It follows
+FP-growth, but holds the conditional pattern bases in tables, so that it can leave out the branches
+that hold no rule; Spark's own lists every subset of the tokens that URLs share. Combinations with
+enough support and confidence are filed in an inverted index under their rarest token, so that a
+URL is only compared with rules that it may fulfil. Everything runs in the JVM.
 """
 
+import math
 import string
 from collections.abc import Iterable
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questmill.llm.steps import attach, store, workspace
-from questmill.operators.common.joins import balanced_join, broadcast_if_small, salted_join
+from questmill.operators.common.joins import balanced_join, lookup, salted_join, union_all
 
 ALLOW, BLOCK = "allow", "block"
 
-_BLOCKED = "label:blocked"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
@@ -65,7 +66,6 @@ def mine_rules(
     min_support: float = 0.01,
     min_confidence: float = 0.9,
     min_urls: int = 3,
-    basket_size: int = 10,
 ) -> DataFrame:
     """Token combinations that predict a block: ``tokens``, ``support`` and ``confidence``.
 
@@ -74,31 +74,20 @@ def mine_rules(
     ``min_urls``, and is dropped if it stays a rule without one of its tokens. Its tokens are
     listed from the rarest.
 
-    Combinations grow exponentially with the tokens that URLs share, so each URL is mined by its
-    ``basket_size`` frequent tokens that are blocked most often. The rules so found are then
-    measured, and later matched, on all tokens, so their support and confidence are exact.
+    All tokens of every URL are mined. Those that occur in the same URLs are mined as one item, and
+    a rule with that item is given once for each of them.
     """
     known = labels.where(F.col("blocked").isNotNull()).groupBy("url")
     with workspace(labels.sparkSession) as scratch:
         known = store(known.agg(F.bool_or("blocked").alias("blocked")), scratch)
         total = known.count()
-        least = max(min_support * total, min_urls)
-        held = known.select("url", "blocked", F.explode_outer(url_tokens("url")).alias("token"))
-        share = F.avg(F.col("blocked").cast("int")).alias("share")
-        counts = held.groupBy("token").agg(F.count_if("blocked").alias("hits"), share)
-        frequent = broadcast_if_small(counts.where(F.col("hits") >= least).drop("hits"))
-        ranked = F.collect_list(F.when(F.col("share").isNotNull(), F.struct("share", "token")))
-        basket = F.slice(F.sort_array(ranked, asc=False).getField("token"), 1, basket_size)
-        basket = F.when(F.col("blocked"), F.array_append(basket, _BLOCKED)).otherwise(basket)
-        baskets = held.join(frequent, "token", "left").groupBy("url", "blocked")
-        baskets = store(baskets.agg(basket.alias("items")).select("items"), scratch)
-        model = FPGrowth(minSupport=min(max(least - 1e-6, 0) / max(total, 1), 1.0)).fit(baskets)
-        proposed = _confident_rules(store(model.freqItemsets, scratch), min_confidence)
-        hits = F.count_if("blocked")
-        support, confidence = hits / max(total, 1), hits / F.count("*")
-        matches = _fulfilled(known, proposed).groupBy("tokens")
-        rules = matches.agg(support.alias("support"), confidence.alias("confidence"))
-        return store(rules.where(F.col("confidence") >= min_confidence))
+        least = max(math.ceil(min_support * total - 1e-6), min_urls, 1)
+        held = known.select("url", "blocked", F.explode(url_tokens("url")).alias("token"))
+        items = store(_frequent_items(held, least), scratch)
+        levels = _grow_rules(held, items, least, min_confidence, scratch)
+        rules = _spelled_out(union_all(levels), items, len(levels))
+        support = (F.col("hits") / max(total, 1)).alias("support")
+        return store(rules.select("tokens", support, _confidence().alias("confidence")))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -157,21 +146,99 @@ def _best_listed(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return fitting.groupBy("url").agg(best.alias("best")).select("url", "best.rule", "best.verdict")
 
 
-def _confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    """The ``tokens`` of the minimal rules among frequent itemsets, with and without the label."""
-    tokens = F.array_sort(F.array_remove("items", _BLOCKED)).alias("tokens")
-    hits = F.max(F.when(F.array_contains("items", _BLOCKED), F.col("freq")))
-    counted = itemsets.groupBy(tokens).agg(hits.alias("hits"), F.max("freq").alias("urls"))
-    is_confident = F.col("hits") / F.col("urls") >= min_confidence
-    rules = counted.where((F.size("tokens") > 0) & is_confident).select("tokens")
-    shorter = rules.select(F.col("tokens").alias("others"), F.lit(True).alias("is_needless"))
-    singles = itemsets.where(F.size("items") == 1).select(F.explode("items").alias("token"), "freq")
-    members = rules.withColumn("token", F.explode("tokens")).join(singles, "token")
-    members = members.withColumn("others", F.array_except("tokens", F.array("token")))
-    regrouped = members.join(shorter, "others", "left").groupBy("tokens")
-    regrouped = regrouped.agg(
-        F.array_sort(F.collect_list(F.struct("freq", "token"))).alias("by_rarity"),
-        F.count("is_needless").alias("needless"),
+def _label_counts() -> list[Column]:
+    return [F.count_if("blocked").alias("hits"), F.count_if(~F.col("blocked")).alias("misses")]
+
+
+def _confidence() -> Column:
+    return F.col("hits") / (F.col("hits") + F.col("misses"))
+
+
+def _frequent_items(held: DataFrame, least: int) -> DataFrame:
+    """One ``token`` for all ``twins`` with the same URLs, which a 128-bit digest tells.
+
+    Of those URLs ``hits`` are blocked and ``misses`` allowed.
+    """
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "url")) for seed in (1, 2)))
+    counts = held.groupBy("token").agg(*_label_counts(), digest.alias("digest"))
+    frequent = counts.where(F.col("hits") >= least)
+    frequent = frequent.withColumn("urls", F.col("hits") + F.col("misses"))
+    twins = F.collect_list(F.struct("urls", "token")).alias("twins")
+    alike = frequent.groupBy("urls", "hits", "misses", "digest")
+    return alike.agg(F.min("token").alias("token"), twins).drop("digest")
+
+
+def _grow_rules(
+    held: DataFrame, items: DataFrame, least: int, min_confidence: float, scratch: str
+) -> list[DataFrame]:
+    """The minimal rules (``items``, ``hits``, ``misses``) of one item, of two, and so on."""
+    is_rule = _confidence() >= min_confidence
+    # With fewer misses a set and all its frequent supersets are rules, so none of those is minimal.
+    is_open = least / (least + F.col("misses")) < min_confidence
+    sums = [F.sum(name).alias(name) for name in ("hits", "misses")]
+    level = items.select(F.array("token").alias("items"), "hits", "misses")
+    rules = [level.where(is_rule)]
+    bases = _baskets(held, items.where(is_open))
+    while not (parents := level.where(is_open)).isEmpty():
+        if len(rules) > 1:
+            bases = _leading_to(bases, parents, scratch)
+        bases = _extended(bases).where(F.size("rest") > 0)
+        bases = store(bases.groupBy("items", "rest").agg(*sums), scratch)
+        frequent = _extended(bases).groupBy("items").agg(*sums).where(F.col("hits") >= least)
+        level = store(_narrower(frequent, parents.withColumn("is_rule", is_rule)), scratch)
+        rules.append(level.where(is_rule & ~F.col("extends_rule")).drop("extends_rule"))
+    return rules
+
+
+def _baskets(held: DataFrame, items: DataFrame) -> DataFrame:
+    """The pattern base of no ``items``: each distinct basket as ``rest``, from its rarest item."""
+    ranked = balanced_join(held, items.select("token", "urls"), "token")
+    rest = F.sort_array(F.collect_list(F.struct("urls", "token"))).getField("token")
+    baskets = ranked.groupBy("url", "blocked").agg(rest.alias("rest"))
+    no_items = F.array().cast("array<string>")
+    return baskets.groupBy("rest").agg(*_label_counts()).withColumn("items", no_items)
+
+
+def _extended(bases: DataFrame) -> DataFrame:
+    """Move each item of ``rest`` to ``items`` in turn, leaving those that come after it."""
+    moved = bases.select("*", F.posexplode("rest").alias("position", "item"))
+    items = F.array_append("items", F.col("item")).alias("items")
+    rest = F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest")
+    return moved.select(items, rest, "hits", "misses")
+
+
+def _leading_to(bases: DataFrame, sets: DataFrame, scratch: str) -> DataFrame:
+    """Keep in ``rest`` the items that extend ``items`` to one of the ``sets``."""
+    stem = F.array_join(F.slice("items", 1, F.size("items") - 1), " ").alias("stem")
+    ends = F.array_join(F.collect_list(F.element_at("items", -1)), " ").alias("ends")
+    branches = store(sets.groupBy(stem).agg(ends), scratch)
+    joined = balanced_join(bases.withColumn("stem", F.array_join("items", " ")), branches, "stem")
+    rest = F.array_intersect("rest", F.split("ends", " "))
+    return joined.withColumn("rest", rest).drop("stem", "ends")
+
+
+def _narrower(sets: DataFrame, parents: DataFrame) -> DataFrame:
+    """The sets that, less any one item, are a parent with more misses, and ``extends_rule``.
+
+    An item that rules out no allowed URL does not in any superset either. A rule is at least as
+    confident without it, and so is not minimal.
+    """
+    subsets = F.transform("items", lambda item: F.array_remove("items", item))
+    parents = parents.select(
+        F.col("items").alias("parent"), F.col("misses").alias("parent_misses"), "is_rule"
     )
-    minimal = regrouped.where(F.col("needless") == 0)
-    return minimal.select(F.col("by_rarity.token").alias("tokens"))
+    pairs = lookup(sets.withColumn("parent", F.explode(subsets)), parents, "parent", "inner")
+    pairs = pairs.where(F.col("misses") < F.col("parent_misses")).groupBy(*sets.columns)
+    judged = pairs.agg(F.count("*").alias("parents"), F.bool_or("is_rule").alias("extends_rule"))
+    return judged.where(F.col("parents") == F.size("items")).drop("parents")
+
+
+def _spelled_out(rules: DataFrame, items: DataFrame, longest: int) -> DataFrame:
+    """Each rule once per choice of ``tokens`` among the twins of its items, from the rarest."""
+    members = rules.withColumn("token", F.explode("items"))
+    members = lookup(members, items.select("token", "twins"), "token", "inner")
+    rules = members.groupBy(*rules.columns).agg(F.collect_list("twins").alias("choices"))
+    picks = [f"pick_{position}" for position in range(longest)]
+    for position, pick in enumerate(picks):
+        rules = rules.withColumn(pick, F.explode_outer(F.get("choices", position)))
+    return rules.withColumn("tokens", F.sort_array(F.array_compact(F.array(*picks)))["token"])

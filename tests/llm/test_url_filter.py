@@ -11,6 +11,12 @@ from tests.support import assert_rows, physical_plan
 LABELS = "url string, blocked boolean"
 
 
+def labelled_paths(spark, paths: list[tuple]):
+    """A distinct URL for each (words, blocked), with no other tokens than those words."""
+    rows = [(f"x:///{'/'.join(words)}#{n}", blocked) for n, (words, blocked) in enumerate(paths)]
+    return frame(spark, rows, LABELS)
+
+
 def test_the_longest_listed_rule_decides(spark, tmp_path):
     expected = {
         "http://WWW.Example.ORG/es/1?a#b": ("www.example.org", "/es/1", "example.org/es/", "block"),
@@ -77,9 +83,53 @@ def test_mined_rules_judge_what_the_list_leaves_even_if_urls_share_many_tokens(s
     assert_rows(judged.select("key", "rule", "verdict"), expected)
 
 
-def test_a_rule_is_measured_on_all_tokens_and_not_on_the_baskets(spark):
+def test_a_rule_is_measured_on_all_tokens(spark):
     kinds = [("pills/shop", True, 19), ("pills/news", False, 2), ("news", True, 4)]
     labels = [(f"x://{n}/{path}", blocked) for path, blocked, count in kinds for n in range(count)]
     labels += [(f"x://{n}/pills", True) for n in range(100, 119)]
-    rules = mine_rules(frame(spark, labels, LABELS), min_urls=4, basket_size=1)
+    rules = mine_rules(frame(spark, labels, LABELS), min_urls=4)
     assert_rows(rules, [(["path:shop"], 19 / 44, 1.0), (["path:pills"], 38 / 44, 38 / 40)])
+
+
+def test_rules_of_urls_with_many_frequent_tokens_equal_brute_force(spark):
+    rng, site = random.Random(2), list("abcdefghij")
+    paths = [([*site, "buy", "pills"], True), (site, False)] * 30
+    paths += [(["buy"], False), (["pills"], False)] * 70
+    for _ in range(120):
+        words = rng.sample(["a", "b", "c", "buy", "win", "now"], rng.randrange(2, 7))
+        paths.append((words, {"a", "win", "now"} <= set(words) or rng.random() < 0.2))
+    paths += [([*site, "win"], True)] * 8
+    held = [({f"path:{word}" for word in words}, blocked) for words, blocked in paths]
+    tokens, rules = sorted(set().union(*(tokens for tokens, _ in held))), {}
+    for size in range(1, len(tokens) + 1):
+        for rule in combinations(tokens, size):
+            labels = [blocked for tokens, blocked in held if tokens.issuperset(rule)]
+            if sum(labels) >= 0.01 * len(held) and sum(labels) / len(labels) >= 0.9:
+                rules[rule] = sum(labels) / len(held), sum(labels) / len(labels)
+
+    def rarity(token: str) -> tuple:
+        return sum(token in tokens for tokens, _ in held), token
+
+    expected = [
+        (sorted(rule, key=rarity), *figures)
+        for rule, figures in rules.items()
+        if not any(map(rules.get, combinations(rule, len(rule) - 1)))
+    ]
+    assert (["path:pills", "path:buy"], 30 / len(held), 1.0) in expected
+    assert_rows(mine_rules(labelled_paths(spark, paths)), expected)
+
+
+def test_a_long_template_whose_tokens_also_occur_apart_hides_no_rule(spark):
+    template = [first + second for first in "abcdefgh" for second in "abcdef"]
+    paths = [([*template, "buy", "pills"], True)] * 10
+    paths += [([*template, word], False) for word in ("buy", "pills")] * 5
+    paths += [([word], False) for word in template + ["buy", "pills"] * 20]
+    rules = mine_rules(labelled_paths(spark, paths))
+    assert_rows(rules, [(["path:buy", "path:pills"], 10 / len(paths), 1.0)])
+
+
+def test_a_rule_that_needs_each_of_its_tokens_stays_beside_a_much_shorter_one(spark):
+    paths = [(["a"], True)] * 90 + [(["a", "b", "c"], True)] * 4
+    paths += [(pair, False) for pair in combinations("abc", 2)] * 3
+    expected = [(["path:a"], 94 / 103, 0.94), (["path:b", "path:c", "path:a"], 4 / 103, 1.0)]
+    assert_rows(mine_rules(labelled_paths(spark, paths)), expected)
