@@ -24,7 +24,6 @@ from questmill.llm.training import Examples, fetch_examples, fit_logistic, label
 
 MAX_TRAINING_ROWS = 100_000
 MAX_TRAINING_ENTRIES = 4_000_000
-MAX_TERMS = 20_000
 
 # Harmless phrases that hold a word which is an insult by itself.
 EXCEPTIONS = (
@@ -102,20 +101,19 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTIONS,
-    max_terms: int = MAX_TERMS,
     max_rows: int = MAX_TRAINING_ROWS,
     max_entries: int = MAX_TRAINING_ENTRIES,
 ) -> Lexicon:
-    """Learn up to ``max_terms`` folded words from ``labels`` (``doc_id``, ``label``; 1 is toxic).
+    """Learn the weights of folded words from ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
     Spark counts the words of a sample of at most ``max_rows`` whole texts (see
-    ``labelled_sample``) and picks those that occur mostly in toxic ones. Their weights are then
+    ``labelled_sample``) and picks all that occur mostly in toxic ones. Their weights are then
     fitted to at most ``max_entries`` matches. Without labels every text scores 0.5.
     """
     with workspace(docs.sparkSession) as scratch:
         sample = labelled_sample(docs, labels, max_rows)
         sample = store(sample.withColumn("text", F.make_valid_utf8("text")), scratch)
-        evidence = dict(_telling_words(sample).limit(max_terms).collect())
+        evidence = dict(_telling_words(sample).collect())
         terms = list(evidence)
 
         def prepare() -> Callable:
