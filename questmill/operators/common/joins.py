@@ -10,22 +10,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from questmill.runtime.measured import MAX_BROADCAST_BYTES, Measured, measure
 from questmill.runtime.scratch import materialize
 
-MAX_BROADCAST_BYTES = 64 << 20
-
-_BYTES_PER_FIELD = 16
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Store a flat table, measure it uncompressed, and mark how it is to be joined.
+    """Store a table, measure it uncompressed, and mark how it is to be joined.
 
     Use this for a table that is joined to exploded rows. Spark takes those for as few as they were
     before, and might broadcast them instead. A session that has broadcasts turned off gets none.
     """
-    stored = materialize(table)
-    return stored.hint("broadcast" if _is_small(stored, max_bytes) else "merge")
+    return measure(table).hinted(max_bytes)
 
 
 def narrowed(rows: DataFrame, *wanted: DataFrame) -> DataFrame:
@@ -35,9 +32,8 @@ def narrowed(rows: DataFrame, *wanted: DataFrame) -> DataFrame:
     filtered by the first whose distinct keys are few enough to broadcast; if none is, all stay.
     """
     for keys in wanted:
-        stored = materialize(keys.distinct())
-        if _is_small(stored, MAX_BROADCAST_BYTES):
-            return rows.join(F.broadcast(stored), stored.columns, "left_semi")
+        if (stored := measure(keys.distinct())).is_small():
+            return rows.join(stored.hinted(), keys.columns, "left_semi")
     return rows
 
 
@@ -56,15 +52,16 @@ def lookup(
 
 
 def balanced_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", costly: bool = False
+    rows: DataFrame, table: DataFrame | Measured, key: str, how: str = "inner", costly: bool = False
 ) -> DataFrame:
-    """Join rows to a stored flat table: broadcast if it measures small, and salted otherwise.
+    """Join rows to a table, which is stored and measured: broadcast if small, and else salted.
 
     Salting reads the rows twice, so rows that are ``costly`` to compute are stored before it.
     """
-    if _is_small(table, MAX_BROADCAST_BYTES):
-        return rows.join(F.broadcast(table), key, how)
-    return salted_join(materialize(rows) if costly else rows, table, key, how)
+    table = table if isinstance(table, Measured) else measure(table)
+    if table.is_small():
+        return rows.join(table.hinted(), key, how)
+    return salted_join(materialize(rows) if costly else rows, table.rows, key, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -113,12 +110,3 @@ def _hot_keys(keys: DataFrame) -> DataFrame:
     share = (loads.agg(F.sum("load")).first()[0] or 1) / partitions
     salts = F.least(F.ceil(F.col("load") / share), "n_rows").alias("salts")
     return F.broadcast(loads.where(F.col("load") > share).select("digest", salts))
-
-
-def _is_small(table: DataFrame, max_bytes: int) -> bool:
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    texts = [name for name, data_type in table.dtypes if data_type in ("string", "binary")]
-    fixed_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns))
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_bytes)
-    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_bytes

@@ -11,7 +11,6 @@ from questmill.operators.common.joins import balanced_join, lookup, union_all
 from questmill.operators.common.keyed import first_per_key
 from questmill.operators.common.ordering import with_position
 from questmill.operators.gamedata.messages import align_languages, localize, tagged
-from questmill.runtime.scratch import materialize
 
 # Kinds whose progress a save records in an event flag, and kinds that a character can carry.
 FLAGGED_KINDS = ("waypoint", "boss")
@@ -90,7 +89,7 @@ def location_hierarchy(
         "map_cell",
         F.col(f"name_{lang}").alias("name"),
     )
-    joined = balanced_join(named_places, materialize(above), "area_id", "left", costly=True)
+    joined = balanced_join(named_places, above, "area_id", "left", costly=True)
     return joined.select(*named_places.columns, *above.drop("area_id").columns)
 
 

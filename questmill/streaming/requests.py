@@ -114,8 +114,7 @@ class MissingIconDemand(RequestJob):
     def _missing(self, batch: DataFrame) -> DataFrame:
         """Each path is looked up once, so that a popular icon is no hot key among the files."""
         stored = batch.select("path").distinct().join(self._stored_files, "path", "left_semi")
-        stored = materialize(stored.withColumn("is_stored", F.lit(True)))
-        marked = balanced_join(batch, stored, "path", "left")
+        marked = balanced_join(batch, stored.withColumn("is_stored", F.lit(True)), "path", "left")
         return marked.where(F.col("is_stored").isNull()).drop("path", "is_stored")
 
 

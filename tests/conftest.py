@@ -12,7 +12,7 @@ from tests.support import AS_IF_LARGE, settings, write_tables
 # For many short jobs on tiny tables: compile quickly, and start helper processes cheaply.
 QUICK_JVM = (
     "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-    "-Djdk.lang.Process.launchMechanism=vfork"
+    "-XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
 )
 
 

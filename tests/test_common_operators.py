@@ -15,6 +15,7 @@ from questmill.operators.common.iteration import follow_pointers
 from questmill.operators.common.joins import balanced_join, broadcast_if_small, lookup, salted_join
 from questmill.operators.common.keyed import first_per_key, last_per_key
 from questmill.operators.common.throttle import throttle
+from questmill.runtime.measured import measure
 from tests.support import assert_rows, physical_plan, settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -140,6 +141,24 @@ def test_a_table_is_broadcast_by_its_real_size_not_that_of_its_files(spark, max_
         assert joined.count() == 100
 
 
+def test_a_table_is_measured_by_the_job_that_writes_it(spark):
+    rows = spark.range(10).selectExpr(
+        "id AS `a.b`",
+        "if(id = 0, NULL, repeat('é', 100)) AS text",
+        "array(named_struct('parts', array(x'0102', NULL))) AS nested",
+        "if(id = 0, map('key', 1), NULL) AS pairs",
+    )
+    spark.sparkContext.setJobGroup("measuring", "")
+    measured = measure(rows)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("measuring")) == 1
+    assert (measured.count, measured.size) == (10, 10 * (4 * 16 + 4 * 16 + 2) + 9 * 200 + 35)
+    assert_rows(measured.rows, rows)
+    for empty in (rows.limit(0), rows.join(rows.where("text = ''"), "text", "semi")):
+        nothing = measure(empty)
+        assert (nothing.count, nothing.size) == (0, 0)
+
+
 def test_pointers_are_followed_through_long_chains_and_into_cycles(spark):
     dice = random.Random(0)
     pointers = {n: dice.choice([None, 999, *[dice.randrange(60)] * 8]) for n in range(60)}
