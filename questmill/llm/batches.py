@@ -59,6 +59,20 @@ def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> list[slice]:
     return [slice(first, end) for first, end in zip(firsts, [*firsts[1:], len(values)])]
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by an integer ``key``, so that no key lies in two tables."""
+    held, held_key = [], None
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last_begins = int(np.searchsorted(keys, keys[-1]))
+        if last_begins or (held and held_key != keys[0]):
+            yield pa.Table.from_batches([*held, batch[:last_begins]])
+            held = []
+        held, held_key = [*held, batch[last_begins:]], keys[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several parts begins when they lie back to back, and where the last ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

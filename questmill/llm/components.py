@@ -63,8 +63,15 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link on to the lowest parent of its parent."""
-    moved = lookup(links, _lowest_parents(links).withColumnRenamed("node", "parent"), "parent")
+    """Move every link on to the lowest parent of its parent.
+
+    The children of a hub are dealt out by a salt, and ask for its lowest parent once per salt.
+    """
+    salts = F.lit(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salted = links.withColumn("salt", F.pmod(F.xxhash64("node"), salts))
+    lowest = _lowest_parents(links).withColumnRenamed("node", "parent")
+    answers = salted.select("parent", "salt").distinct().join(lowest, "parent")
+    moved = salted.join(answers, ["parent", "salt"], "left")
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 

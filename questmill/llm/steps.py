@@ -1,29 +1,46 @@
 """Plumbing for operators of several steps: stored tables, sizing, and joining results back."""
 
 import math
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questmill.llm.batches import other_columns
 from questmill.runtime.filesystem import FileSystem
+from questmill.runtime.measured import Measured, measure
 from questmill.runtime.scratch import fresh_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session: how many blocks are releasing shuffles, and the setting from before the first.
+_RELEASING_BLOCKS, _SETTING_BEFORE = "questmill.releasing.blocks", "questmill.releasing.before"
+
+_counting_blocks = threading.Lock()
 
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free the shuffle files of each action in the block as soon as it has ended."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    """Let Spark free the shuffle files of each action in the block as soon as it has ended.
+
+    The setting belongs to the session, so of overlapping blocks the last to end restores it.
+    """
+
+    def count_blocks(change: int) -> None:
+        with _counting_blocks:
+            if not (blocks := int(spark.conf.get(_RELEASING_BLOCKS, "0"))):
+                spark.conf.set(_SETTING_BEFORE, spark.conf.get(_RELEASE_SHUFFLES))
+            spark.conf.set(_RELEASING_BLOCKS, blocks := blocks + change)
+            spark.conf.set(_RELEASE_SHUFFLES, "true" if blocks else spark.conf.get(_SETTING_BEFORE))
+
+    count_blocks(1)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        count_blocks(-1)
 
 
 @contextmanager
@@ -45,6 +62,11 @@ def store(rows: DataFrame, within: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def store_measured(rows: DataFrame, within: str | None = None) -> Measured:
+    """As ``store``, and take the number and size of the rows while they are written."""
+    return measure(rows, partial(store, within=within))
+
+
 def text_bytes(rows: DataFrame) -> int:
     """The uncompressed size of the ``text`` column."""
     return rows.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]

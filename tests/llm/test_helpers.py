@@ -8,10 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from questmill.llm.batches import add_columns
+from questmill.llm.batches import add_columns, whole_groups
 from questmill.llm.components import LINKS, connected_components
 from questmill.llm.hash_arrays import Question, Shard, ShardFolder
 from questmill.llm.hashing import distinct
+from questmill.llm.steps import releasing_shuffles
 from questmill.llm.training import fetch_examples, labelled_sample
 from questmill.llm.words import split_words
 from tests.llm.support import LABELS, ODD_TEXTS, frame, lower, words_of
@@ -39,6 +40,24 @@ def test_distinct_agrees_with_numpy_even_where_keys_differ_in_low_bits_only(numb
     assert all(map(np.array_equal, distinct(keys), expected))
 
 
+@given(st.lists(st.integers(-3, 3)), st.integers(1, 5))
+def test_regrouped_batches_keep_every_row_and_split_no_key(keys, batch_rows):
+    table = pa.table({"key": pa.array(sorted(keys), pa.int64())})
+    parts = [part["key"].to_pylist() for part in whole_groups(table.to_batches(batch_rows), "key")]
+    assert sum(parts, []) == sorted(keys)
+    assert sum(len(set(part)) for part in parts) == len(set(keys))
+
+
+def test_overlapping_jobs_leave_the_session_as_they_found_it(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    first, second = releasing_shuffles(spark), releasing_shuffles(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
+
+
 def test_a_stored_shard_finds_just_its_keys(tmp_path):
     keys = np.sort(np.random.default_rng(1).integers(0, 2**64, 20_000, np.uint64))
     counts = np.vstack([keys % 700 + 1, keys % 3])
