@@ -1,23 +1,27 @@
 """Each operator applied to its whole table with the settings for production.
 
 Every job takes a session and the folder that holds these tables as ``<name>.parquet``:
-``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
+``embeddings`` (vec_id, embedding).
 """
 
 import math
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questmill.llm import bpe
+from questmill.llm import bpe, merkle, minhash
 from questmill.llm.decontamination import find_contamination
 from questmill.llm.html_extraction import extract_main_text
 from questmill.llm.language_model import score_texts, train_ngram_model
 from questmill.llm.quality import QualityModel, score_quality, train_quality_model
+from questmill.llm.resampling import Features, fit_importance, resample
 from questmill.llm.simhash import near_duplicates
+from questmill.llm.sketches import MinHash
 from questmill.llm.substring_dedup import remove_repeats
 from questmill.llm.top_k import sparse_vector, top_k
 from questmill.llm.toxicity import learn_lexicon, score_toxicity
@@ -29,6 +33,9 @@ REPEAT_WORDS = 13
 BENCHMARK_WORDS = 10
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+SIMILAR_PERCENT = 85
+DRAWN_PERCENT, DRAW_SEED, DRAWN_MIN_WORDS = 10, 2024, 20
+MANIFEST_ARITY = 8
 NEIGHBOURS = 10
 QUERY_ID_STEP = 100
 QUANTISATION_STEPS = 1024
@@ -45,6 +52,8 @@ URL_RULES = [
 TOXICITY_FOLD = (3, 1)
 QUALITY_FOLD = (5, 0)
 LANGUAGE_MODEL_FOLD = (10, 0)
+# The documents whose proofs are also tried on a changed text.
+TAMPERED_FOLD = (3, 0)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +139,42 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of shingles overlap by 85 percent, and keep one of each."""
+    return minhash.near_duplicates(_texts(spark, data_dir), MinHash(SHINGLE_WORDS, SIMILAR_PERCENT))
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth."""
+    docs, target = _texts(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    model = fit_importance(docs, target, Features(max_words=1))
+    drawn = resample(docs, model, DRAWN_PERCENT, DRAW_SEED, DRAWN_MIN_WORDS)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document under one root, with a tree per language, and try the proofs out.
+
+    For a third of the documents the proof is tried on the lower-cased text, and so must fail
+    wherever that differs from the text.
+    """
+
+    def leaf(text: Column | str) -> Column:
+        return merkle.leaf_digest("doc_id", "source", "lang", "n_chars", text)
+
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.when(_held_out(TAMPERED_FOLD), leaf(lowered)).alias("tampered")
+    docs = read_table(spark, data_dir, "documents")
+    leaves = docs.select("doc_id", "lang", leaf("text").alias("leaf"), tampered)
+    manifest = merkle.build_manifest(leaves, ["lang"], ["doc_id"], MANIFEST_ARITY)
+    tried = manifest.select(
+        *("doc_id", "leaf", "subroot", "root"),
+        merkle.proof_digest("proof").alias("proof_sha256"),
+        merkle.fold_proof(F.coalesce("tampered", "leaf"), "proof").alias("folded_root"),
+    )
+    return tried.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder, with all the columns that its files have."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

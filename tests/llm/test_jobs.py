@@ -30,6 +30,13 @@ COLUMNS = {
     queries.page_texts: """
         page_id bigint, url string, text string, n_chars bigint, content_path string""",
     queries.near_duplicate_groups: "doc_id bigint, fingerprint string, component_id bigint",
+    queries.similar_document_groups: """
+        doc_id bigint, n_shingles bigint, component_id bigint, kept boolean""",
+    queries.importance_draw: """
+        doc_id bigint, n_features bigint, weight bigint, score bigint, rank bigint""",
+    queries.document_proofs: """
+        doc_id bigint, leaf string, subroot string, root string, proof_sha256 string,
+        folded_root string, verified boolean""",
 }
 STATED = {
     queries.repeated_passages: statements.REPEATED_PASSAGES,
