@@ -7,12 +7,14 @@ state, so the cost follows the number of set bits.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import ColumnOrName, as_column, bind
+from questmill.functions.basics import ColumnOrName, as_column, bind, floor_div
 from questmill.functions.binary import byte_length, byte_range, uint_be
 from questmill.functions.flags import is_bit_set
+from questmill.runtime.actions import collect_metadata
 
 SPARSE_BITMAP = "struct<size bigint, pieces array<struct<offset int, bytes binary>>>"
 
@@ -21,26 +23,41 @@ WORD_BITS = 8 * WORD_BYTES
 _PAGE_BYTES, _PIECE_BYTES = 4096, 64
 
 
-def sparse(bitmap: Column) -> Column:
+def sparse(bitmap: Column, pieces: Sequence[int] | None = None) -> Column:
     """A bitmap as its ``size`` and its ``pieces`` that are not all zeros, in order; null stays.
 
-    Empty pages are skipped before they are cut into pieces. Pass a lambda variable, as Spark
-    copies a column each time it reads it.
+    Given ``pieces`` from :func:`pieces_holding`, only those are sliced out and the rest reads as
+    zeros. Otherwise empty pages are skipped before they are cut into pieces. Pass a lambda
+    variable, as Spark copies a column each time it reads it.
     """
 
-    def filled(first: Column, end: Column, width: int) -> Column:
-        starts = F.sequence(first, F.greatest(first, end - 1), F.lit(width))
+    def filled(starts: Column, width: int) -> Column:
         return F.filter(starts, lambda at: byte_range(bitmap, at, width) != F.lit(bytes(width)))
 
+    def every(first: Column, end: Column, width: int) -> Column:
+        return filled(F.sequence(first, F.greatest(first, end - 1), F.lit(width)), width)
+
     def piece(at: Column) -> Column:
         return F.struct(at.alias("offset"), byte_range(bitmap, at, _PIECE_BYTES).alias("bytes"))
 
     def within_page(at: Column) -> Column:
-        return filled(at, F.least(at + _PAGE_BYTES, F.octet_length(bitmap)), _PIECE_BYTES)
-
-    starts = F.transform(filled(F.lit(0), F.octet_length(bitmap), _PAGE_BYTES), within_page)
-    pieces = F.transform(F.flatten(starts), piece).alias("pieces")
-    return F.when(bitmap.isNotNull(), F.struct(byte_length(bitmap).alias("size"), pieces))
+        return every(at, F.least(at + _PAGE_BYTES, size), _PIECE_BYTES)
+
+    size = F.octet_length(bitmap)
+    if pieces is None:
+        starts = F.flatten(F.transform(every(F.lit(0), size, _PAGE_BYTES), within_page))
+    else:
+        wanted = F.filter(F.lit(np.array(pieces, np.int32)), lambda at: at < size)
+        starts = filled(wanted, _PIECE_BYTES)
+    kept = F.transform(starts, piece).alias("pieces")
+    return F.when(bitmap.isNotNull(), F.struct(byte_length(bitmap).alias("size"), kept))
+
+
+def pieces_holding(entries: DataFrame) -> list[int]:
+    """Where the pieces begin in which any ``bit`` of the entries lies, in order."""
+    offset = floor_div("bit", 8 * _PIECE_BYTES) * _PIECE_BYTES
+    offsets = entries.select(offset.try_cast("int").alias("offset")).where("offset >= 0").distinct()
+    return sorted(offset for (offset,) in collect_metadata(offsets, "pieces with known flags"))
 
 
 def has_bit(bitmap: ColumnOrName, bit: ColumnOrName) -> Column:

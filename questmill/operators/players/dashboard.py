@@ -159,8 +159,9 @@ def progress_by_place(saves: DataFrame, entries: DataFrame) -> DataFrame:
 
 def defeated_bosses(saves: DataFrame, bosses: DataFrame) -> DataFrame:
     """The bosses that the shown character has defeated."""
-    return set_entries(shown_slots(saves), ["account_id", "slot"], bosses).select(
+    return set_entries(shown_slots(saves), _SLOT, bosses).select(
         "account_id",
+        "version",
         F.col("id").alias("boss_id"),
         "slot",
         "eventflag_id",

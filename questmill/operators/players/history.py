@@ -58,25 +58,6 @@ def history_links(uploads: DataFrame) -> DataFrame:
     )
 
 
-def accepted_saves(arriving: DataFrame, current: DataFrame) -> DataFrame:
-    """The arriving saves whose version is above all that their account had before them.
-
-    ``current`` holds at most one earlier save per account. Each accepted save comes once, with the
-    ``previous_upload_id`` of the one that it replaced, if any.
-    """
-    earlier = current.select(*SAVE_KEY, F.lit(False).alias("is_new"))
-    new = arriving.distinct().withColumn("is_new", F.lit(True))
-    timeline = new.unionByName(earlier, allowMissingColumns=True)
-    order = ["is_new", "upload_id"]
-    sliced = range_slices(timeline, ["account_id", *order])
-    is_newer = F.coalesce(F.col("version") > F.col("previous.version"), F.lit(True))
-    return (
-        with_max_before(sliced, ["account_id"], order, recency(), "previous")
-        .where(F.col("is_new") & is_newer)
-        .select(*arriving.columns, descending("previous.earliness").alias("previous_upload_id"))
-    )
-
-
 def slot_steps(links: DataFrame, saves: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each ``slot`` that both saves of a link have, with ``<field>`` and ``previous_<field>``.
 

@@ -43,15 +43,24 @@ _SECTION = {
 
 
 def parse_saves(files: DataFrame) -> DataFrame:
-    """Each file's ``file_id``, ``version`` and ``file_size``, and its fields or its ``problem``.
+    """Each file as an upload, with its ``file_id`` as ``upload_id``, and any ``problem`` it has.
 
-    The problem is ``not_a_save``, ``unknown_format``, ``cut_short``, ``bad_checksum`` or
-    ``bad_name``. The fields of a file with a problem mean nothing.
+    It counts as received when it was modified, and selects no slot. The problem is ``not_a_save``,
+    ``unknown_format``, ``cut_short``, ``bad_checksum`` or ``bad_name``. The fields of a file with a
+    problem mean nothing.
     """
     version = floor_div(F.unix_micros("modified"), 1_000_000).alias("version")
     # A generator makes Spark decode each file once, however many of its fields are used.
     fields = F.inline(F.transform(F.array("content"), _save))
-    return files.select("file_id", version, byte_length("content").alias("file_size"), fields)
+    return files.select(
+        F.col("file_id").alias("upload_id"),
+        F.col("modified").alias("received_at"),
+        version,
+        F.lit(True).alias("file_exists"),
+        byte_length("content").alias("file_size"),
+        F.lit(None).cast("int").alias("selected_slot"),
+        fields,
+    )
 
 
 def snapshot_slots(snapshots: DataFrame) -> DataFrame:
@@ -59,8 +68,8 @@ def snapshot_slots(snapshots: DataFrame) -> DataFrame:
     slots = F.arrays_zip("active_flags", "profiles", "slot_data")
     file = ["version", "file_size", "account_id", "format_version"]
     profile, detail = F.col("col.profiles"), F.col("col.slot_data")
-    return snapshots.select("file_id", *file, F.posexplode_outer(slots)).select(
-        "file_id",
+    return snapshots.select("upload_id", *file, F.posexplode_outer(slots)).select(
+        "upload_id",
         F.col("pos").alias("slot"),
         F.lit("ok").alias("status"),
         *file,

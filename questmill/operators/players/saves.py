@@ -8,6 +8,8 @@ which fields a job uses, and neither reads nor shuffles the others. Its ``flags`
 in sparse form, so a whole bitmap never leaves the task that read it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from questmill.functions.binary import uint_le
 from questmill.functions.times import age_in_units
 from questmill.operators.common.bitmaps import sparse
 from questmill.operators.common.keyed import last_per_key
+from questmill.runtime.measured import Measured, measure
 
 # What tells one save from another.
 SAVE_KEY = ["account_id", "upload_id", "version"]
@@ -62,8 +65,11 @@ def recency() -> Column:
     return F.struct("version", descending("upload_id").alias("earliness"))
 
 
-def readable_saves(uploads: DataFrame) -> DataFrame:
-    """The readable uploads as saves, with their number of ``slots``. Copies stay."""
+def readable_saves(uploads: DataFrame, pieces: Sequence[int] | None = None) -> DataFrame:
+    """The readable uploads as saves, with their number of ``slots``. Copies stay.
+
+    If any ``pieces`` of the bitmaps are named, only those are looked at.
+    """
     readable = uploads.where(is_readable()).withColumn("slots", slots_present())
     saves = readable.selectExpr(
         "upload_id",
@@ -76,7 +82,7 @@ def readable_saves(uploads: DataFrame) -> DataFrame:
         "slots",
         *(f"{source} AS {field}" for field, source in SLOT_FIELDS.items()),
     )
-    return saves.withColumn("flags", F.transform("flags", sparse))
+    return saves.withColumn("flags", F.transform("flags", lambda bitmap: sparse(bitmap, pieces)))
 
 
 def distinct_saves(uploads: DataFrame) -> DataFrame:
@@ -90,10 +96,29 @@ def newest(saves: DataFrame) -> DataFrame:
 
 
 def latest_saves(uploads: DataFrame) -> DataFrame:
-    """Each account's most recent readable upload."""
+    """Each account's most recent readable upload. Where flags are used, prefer the two below."""
     return newest(readable_saves(uploads))
 
 
+def latest_ids(uploads: DataFrame) -> Measured:
+    """The ``upload_id`` of each account's latest save, chosen without reading a bitmap."""
+    return measure(latest_saves(uploads).select("upload_id"))
+
+
+def chosen_saves(
+    uploads: DataFrame, chosen: Measured, pieces: Sequence[int] | None = None
+) -> DataFrame:
+    """The saves with a ``chosen`` ``upload_id``, of which each account has at most one.
+
+    The other uploads are dropped as they are scanned, before their bitmaps are looked at. If the
+    ids are too many to broadcast, bitmaps are sliced first, so that no whole one is shuffled.
+    """
+    ids = chosen.hinted().select("upload_id")
+    if chosen.is_small():
+        return newest(readable_saves(uploads.join(ids, "upload_id", "semi"), pieces))
+    return newest(readable_saves(uploads, pieces).join(ids, "upload_id"))
+
+
 def with_choices(saves: DataFrame, choices: DataFrame) -> DataFrame:
     """Replace ``selected_slot`` by the choice with each account's greatest ``upload_id``."""
     made = choices.select("account_id", "upload_id", "selected_slot").dropna()

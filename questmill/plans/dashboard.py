@@ -8,11 +8,22 @@ The slot that is shown is the one that the uploads select. A caller can choose i
 ``selected_slot``.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from questmill.operators.common.bitmaps import pieces_holding
 from questmill.operators.gamedata.messages import DISPLAY_LANGUAGE
 from questmill.operators.players import dashboard, history
-from questmill.operators.players.saves import latest_saves, save_ages, summarize, with_choices
+from questmill.operators.players.saves import (
+    chosen_saves,
+    latest_ids,
+    latest_saves,
+    save_ages,
+    summarize,
+    with_choices,
+)
 from questmill.plans.served_catalogs import served_catalogs
 from questmill.runtime.actions import run_together
 from questmill.runtime.scratch import materialize
@@ -38,12 +49,9 @@ def player_card(
     choices_path: str | None = None,
 ) -> DataFrame:
     """Show each account's character with its attributes, gauges and progress counts."""
-    saves, entries = run_together(
-        spark,
-        lambda: materialize(_latest(spark, data_dir, choices_path).select(dashboard.CARD_FIELDS)),
-        served_catalogs(spark, data_dir, catalog_dir).flag_entries,
-    )
-    return dashboard.player_cards(saves, entries)
+    catalog = served_catalogs(spark, data_dir, catalog_dir).flag_entries
+    saves, entries = _latest_against(catalog, spark, data_dir, choices_path)
+    return dashboard.player_cards(materialize(saves.select(dashboard.CARD_FIELDS)), entries)
 
 
 def loadout_report(
@@ -73,20 +81,17 @@ def resting_places(
     choices_path: str | None = None,
 ) -> DataFrame:
     """Name where each shown character last rested; a locked waypoint hints at an edited save."""
-    waypoints = served_catalogs(spark, data_dir, catalog_dir).named_flag_entries(lang, ["waypoint"])
-    return dashboard.resting_places(_latest(spark, data_dir, choices_path), waypoints)
+    catalogs = served_catalogs(spark, data_dir, catalog_dir)
+    waypoints = partial(catalogs.named_flag_entries, lang, ["waypoint"])
+    return dashboard.resting_places(*_latest_against(waypoints, spark, data_dir, choices_path))
 
 
 def progress_report(
     spark: SparkSession, data_dir: str, catalog_dir: str | None = None, lang: str = DISPLAY_LANGUAGE
 ) -> DataFrame:
     """Count the bosses defeated and the waypoints unlocked per slot and place."""
-    needed = ["account_id", "version", "slots", "flags"]
-    saves, entries = run_together(
-        spark,
-        lambda: materialize(_latest(spark, data_dir).select(needed)),
-        lambda: served_catalogs(spark, data_dir, catalog_dir).named_flag_entries(lang),
-    )
+    catalog = partial(served_catalogs(spark, data_dir, catalog_dir).named_flag_entries, lang)
+    saves, entries = _latest_against(catalog, spark, data_dir)
     return dashboard.progress_by_place(saves, entries).drop("version")
 
 
@@ -98,14 +103,16 @@ def defeated_bosses(
     choices_path: str | None = None,
 ) -> DataFrame:
     """List the bosses that each shown character has defeated, with their names and places."""
-    bosses = served_catalogs(spark, data_dir, catalog_dir).named_flag_entries(lang, ["boss"])
-    return dashboard.defeated_bosses(_latest(spark, data_dir, choices_path), bosses)
+    catalogs = served_catalogs(spark, data_dir, catalog_dir)
+    catalog = partial(catalogs.named_flag_entries, lang, ["boss"])
+    saves, bosses = _latest_against(catalog, spark, data_dir, choices_path)
+    return dashboard.defeated_bosses(saves, bosses).drop("version")
 
 
 def unlocked_ids(spark: SparkSession, data_dir: str, catalog_dir: str | None = None) -> DataFrame:
     """Give every slot its defeated bosses and unlocked waypoints as lists in catalog order."""
-    data_rows = served_catalogs(spark, data_dir, catalog_dir).flag_rows()
-    return dashboard.unlocked_ids(_latest(spark, data_dir), data_rows)
+    data_rows = served_catalogs(spark, data_dir, catalog_dir).flag_rows
+    return dashboard.unlocked_ids(*_latest_against(data_rows, spark, data_dir))
 
 
 def waypoint_checklist(
@@ -115,8 +122,8 @@ def waypoint_checklist(
     choices_path: str | None = None,
 ) -> DataFrame:
     """Show the unlocked and the remaining waypoints of each area that a player has entered."""
-    waypoints = served_catalogs(spark, data_dir, catalog_dir).flag_entries(["waypoint"])
-    return dashboard.waypoint_checklist(_latest(spark, data_dir, choices_path), waypoints)
+    waypoints = partial(served_catalogs(spark, data_dir, catalog_dir).flag_entries, ["waypoint"])
+    return dashboard.waypoint_checklist(*_latest_against(waypoints, spark, data_dir, choices_path))
 
 
 def replay_dashboard_views(
@@ -133,5 +140,23 @@ def replay_dashboard_views(
 
 
 def _latest(spark: SparkSession, data_dir: str, choices_path: str | None = None) -> DataFrame:
-    saves = latest_saves(Tables(spark, data_dir).saves)
-    return with_choices(saves, spark.read.parquet(choices_path)) if choices_path else saves
+    return _as_chosen(latest_saves(Tables(spark, data_dir).saves), choices_path)
+
+
+def _latest_against(
+    catalog: Callable[[], DataFrame],
+    spark: SparkSession,
+    data_dir: str,
+    choices_path: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The latest saves, with just the flags near those of a catalog, and that catalog's entries."""
+    uploads = Tables(spark, data_dir).saves
+    latest, entries = run_together(spark, lambda: latest_ids(uploads), catalog)
+    saves = chosen_saves(uploads, latest, pieces_holding(entries))
+    return _as_chosen(saves, choices_path), entries
+
+
+def _as_chosen(saves: DataFrame, choices_path: str | None) -> DataFrame:
+    if not choices_path:
+        return saves
+    return with_choices(saves, saves.sparkSession.read.parquet(choices_path))

@@ -9,7 +9,6 @@ from questmill.operators.gamedata import sheets
 from questmill.operators.gamedata.entities import ITEM_KINDS, of_kind
 from questmill.operators.icons import textures, traffic, wiki
 from questmill.runtime.actions import run_together
-from questmill.runtime.filesystem import FileSystem
 from questmill.runtime.scratch import materialize
 from questmill.sources.file_store import FileStore
 from questmill.sources.http import LiveWeb, RecordedWeb
@@ -70,7 +69,7 @@ def download_icons(
     with their URL, and the next run tries them again. Stored icons are never requested.
     """
     tables = Tables(spark, data_dir)
-    is_recorded = "http_responses.parquet" in FileSystem(spark, data_dir).list_names(data_dir)
+    is_recorded = tables.has("http_responses")
     web = RecordedWeb(tables.http_responses) if is_recorded and not live else LiveWeb()
     store = _icon_store(spark, out_dir)
     wanted = materialize(_worklist(tables, _existing_icons(tables, store)))

@@ -1,12 +1,15 @@
 """Statistics and models over the characters in all accounts' latest saves."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from questmill.operators.common.bitmaps import pieces_holding
 from questmill.operators.gamedata.entities import of_kind
 from questmill.operators.players import models, population
-from questmill.operators.players.saves import characters, latest_saves
+from questmill.operators.players.saves import characters, chosen_saves, latest_ids, latest_saves
 from questmill.plans.served_catalogs import served_catalogs
 from questmill.runtime.scratch import checkpoint
 from questmill.sources.outputs import OutputFolder
@@ -23,7 +26,8 @@ def boss_completion_rates(
 ) -> DataFrame:
     """Show for every boss what share of the characters has defeated it, and from what level."""
     bosses = served_catalogs(spark, data_dir, catalog_dir).flag_entries(["boss"])
-    return population.completion_rates(_characters(Tables(spark, data_dir)), bosses)
+    flagged = _flagged_characters(Tables(spark, data_dir), pieces_holding(bosses))
+    return population.completion_rates(flagged, bosses)
 
 
 def weapon_popularity(
@@ -41,7 +45,8 @@ def weapon_popularity(
 def uncatalogued_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the flags that players have set but that no entity explains."""
     tables = Tables(spark, data_dir)
-    return population.unexplained_flags(_characters(tables), tables.flag_blocks, tables.entity_rows)
+    flagged = _flagged_characters(tables)
+    return population.unexplained_flags(flagged, tables.flag_blocks, tables.entity_rows)
 
 
 def infer_flag_owners(
@@ -49,8 +54,9 @@ def infer_flag_owners(
 ) -> DataFrame:
     """Guess which boss each unexplained flag belongs to, from how closely they are set together."""
     tables = Tables(spark, data_dir)
+    flagged = _flagged_characters(tables)
     return population.flag_owners(
-        _characters(tables), tables.flag_blocks, tables.entity_rows, min_characters, min_similarity
+        flagged, tables.flag_blocks, tables.entity_rows, min_characters, min_similarity
     )
 
 
@@ -92,3 +98,8 @@ def level_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _characters(tables: Tables) -> DataFrame:
     return characters(latest_saves(tables.saves))
+
+
+def _flagged_characters(tables: Tables, pieces: Sequence[int] | None = None) -> DataFrame:
+    """The same characters for jobs on their flags, which look at no earlier save's bitmaps."""
+    return characters(chosen_saves(tables.saves, latest_ids(tables.saves), pieces))

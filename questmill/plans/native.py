@@ -9,6 +9,7 @@ from questmill.operators.common.joins import union_all
 from questmill.operators.players.save_files import parse_saves, snapshot_slots
 from questmill.runtime.scratch import materialize
 from questmill.sources.outputs import OutputFolder, schema_of
+from questmill.sources.save_store import SaveStore
 from questmill.sources.tables import Tables
 
 
@@ -50,16 +51,12 @@ def parse_save_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Parse the raw save files into nested snapshots, and return a row per file and slot.
 
     A file that is foreign, cut short or altered is quarantined with its problem, and gives one row
-    with the status ``unreadable``.
+    with the status ``unreadable``. A rerun stores only the files that are new. Any job over saves
+    reads the snapshots if ``<out_dir>/parse_save_files`` is put in front of its data folder.
     """
-    parsed = materialize(parse_saves(Tables(spark, data_dir).save_files))
-    is_sound = F.col("problem").isNull()
-    stored = {
-        "snapshots": parsed.where(is_sound).drop("problem"),
-        "quarantine": parsed.where(~is_sound).select("file_id", "version", "file_size", "problem"),
-    }
     output = OutputFolder.for_job(spark, out_dir, "parse_save_files")
-    output.publish(**stored)
-    snapshots, quarantine = (output.read_latest(name, schema_of(stored[name])) for name in stored)
-    unreadable = quarantine.drop("problem").withColumn("status", F.lit("unreadable"))
-    return union_all([snapshot_slots(snapshots), unreadable], fill_missing=True)
+    store, files = SaveStore(output), Tables(spark, data_dir).save_files
+    store.add(f"run-{len(output.commits)}", materialize(parse_saves(files)))
+    unreadable = store.quarantine().drop("problem").withColumn("status", F.lit("unreadable"))
+    rows = union_all([snapshot_slots(store.saves()), unreadable], fill_missing=True)
+    return rows.withColumnRenamed("upload_id", "file_id")

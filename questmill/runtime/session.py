@@ -30,3 +30,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def session_with(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session of its own, with the settings of ``spark`` and else with the ``defaults``."""
+    session = spark.newSession()
+    for key, value in {**defaults, **spark.conf.getAll}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from questmill.runtime.filesystem import FileSystem
+from questmill.sources.outputs import OutputFolder
+
 # One row per upload of an account's save file. Rows with the same upload_id are copies.
 SAVES = """
     upload_id bigint, received_at timestamp, account_id string, version bigint,
@@ -81,15 +84,16 @@ HTTP_RESPONSES = "url string, status int, body binary"
 
 
 def _table(name: str, schema: str) -> property:
-    def read(tables: "Tables") -> DataFrame:
-        return tables.spark.read.schema(schema).parquet(f"{tables.data_dir}/{name}.parquet")
-
-    return property(read, doc=f"The {name} table.")
+    return property(lambda tables: tables.read(name, schema), doc=f"The {name} table.")
 
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables of one data folder, each read under its declared schema."""
+    """The input tables of a data folder, each read under its declared schema.
+
+    Other folders may stand in front of it, separated by commas. A table is read from the first
+    that has it, be that a data folder or the output folder of a job that appends to such a table.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -110,3 +114,22 @@ class Tables:
     native_packs = _table("native_packs", NATIVE_PACKS)
     native_chunks = _table("native_chunks", NATIVE_CHUNKS)
     http_responses = _table("http_responses", HTTP_RESPONSES)
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """One table by name."""
+        *in_front, folder = self.data_dir.split(",")
+        for other in in_front:
+            names = FileSystem(self.spark, other).list_names(other)
+            if not names:
+                raise FileNotFoundError(f"{other} is absent or empty")
+            if name in names:
+                return OutputFolder(self.spark, other).read(name, schema)
+            if f"{name}.parquet" in names:
+                folder = other
+                break
+        return self.spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
+
+    def has(self, name: str) -> bool:
+        """Whether any of the data folders holds an optional table."""
+        folders = self.data_dir.split(",")
+        return any(f"{name}.parquet" in FileSystem(self.spark, f).list_names(f) for f in folders)

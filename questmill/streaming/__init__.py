@@ -1,6 +1,6 @@
-"""Structured Streaming jobs over the save uploads and the icon requests.
+"""Structured Streaming jobs over save files, save uploads and icon requests.
 
 Each job is a :class:`~questmill.streaming.job.StreamJob` that follows a landing folder, as
-:func:`~questmill.streaming.live.follow` makes it do. The ``stream_*`` entry points backfill a job
-by replaying a stored table through it.
+:func:`~questmill.streaming.live.follow` makes it do. The entry points backfill a job by replaying
+a stored table through it.
 """

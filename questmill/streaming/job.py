@@ -1,19 +1,39 @@
 """What all stream jobs share: following a folder, exactly-once batches, and backfills."""
 
 import math
+import re
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from questmill.operators.common.joins import broadcast_if_small, still_to_do
+from questmill.runtime.actions import collect_metadata
 from questmill.runtime.filesystem import FileSystem
 from questmill.runtime.scratch import scratch_scope
+from questmill.runtime.session import session_with
 from questmill.sources.outputs import Commit, OutputFolder
 
 MIN_WAVES = 2
-ROWS_PER_WAVE = 500_000_000
+MAX_BATCH_BYTES = 256 << 20
+
+# State lies on the executors' disks, not in their heap, and a batch uploads only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_LANDED_FILE = "landed_file"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+def landed_file() -> Column:
+    """The file that a row of the stream came in, for :meth:`StreamJob.read_landed`."""
+    return F.col("_metadata.file_path").alias(_LANDED_FILE)
 
 
 class StreamJob(ABC):
@@ -22,11 +42,15 @@ class StreamJob(ABC):
     The job's tables and its checkpoint lie in ``<out_dir>/<name>``. Every micro-batch ends in a
     commit to ``output`` under the batch's label, so a batch that Spark delivers again after a
     stop is recognized and changes nothing.
+
+    The rows that a batch has of one key may meet in one task, so batches are bounded: by their
+    bytes when a folder is followed, and by ``rows_per_wave`` when a table is replayed.
     """
 
     name: str
     input_schema: str
     arrival_column: str
+    rows_per_wave = 10_000_000
 
     def __init__(self, spark: SparkSession, out_dir: str | None):
         self.spark = spark
@@ -38,28 +62,19 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Bring the job's tables up to date with one micro-batch, unless ``label`` is committed."""
+        """Bring the job's tables up to date with a batch; if it has state, read it just once."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
     def start(
-        self, landing_dir: str, interval: str | None = None, max_batch_bytes: int | None = None
+        self, landing_dir: str, interval: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
     ) -> StreamingQuery:
         """Look for new files at every ``interval``; without one, catch up and then stop."""
-        reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
-        if max_batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.prepare(reader.parquet(landing_dir))
-            .writeStream.outputMode("update")
-            .foreachBatch(self._run_batch)
-            .option("checkpointLocation", f"{self.output.root}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self._writer(landing_dir, maxBytesPerTrigger=max_batch_bytes)
+        return writer.trigger(**trigger).start()
 
     def replay(self, table: DataFrame, waves: int | None = None) -> DataFrame:
         """Backfill the job from a stored table, whose rows may lie in any order; give the result.
@@ -71,27 +86,52 @@ class StreamJob(ABC):
         staging = self.output.child("replay")
         landing = f"{staging.root}/landing"
         FileSystem(self.spark, landing).make_folder(landing)
+        # The files of a wave are in no order, so a batch must take all of them.
+        whole_waves = self._writer(landing).trigger(availableNow=True)
+
+        def catch_up() -> None:
+            whole_waves.start().awaitTermination()
+
         if staging.commits:
-            self.start(landing).awaitTermination()
-            self._land(staging.commits[-1], landing)
+            catch_up()
+            self._land(staging.commits[-1], landing, catch_up)
             table = self._not_landed(table, landing)
         writer = table.withColumn("wave", self._wave(table, waves)).write.partitionBy("wave")
         with staging.commit() as commit:
             writer.parquet(commit.folder("waves"))
-        self._land(commit, landing)
+        self._land(commit, landing, catch_up)
         return self.result()
 
+    def read_landed(self, rows: DataFrame) -> DataFrame:
+        """The whole input rows of the files that some rows of a batch name as their landed file."""
+        files = collect_metadata(rows.select(_LANDED_FILE).distinct(), "files in one batch")
+        paths = (_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for (uri,) in files)
+        return self.spark.read.schema(self.input_schema).parquet(*paths)
+
+    def _writer(self, landing_dir: str, **options: int) -> DataStreamWriter:
+        reader = session_with(self.spark, _STATE_SETTINGS).readStream.schema(self.input_schema)
+        return (
+            self.prepare(reader.options(recursiveFileLookup=True, **options).parquet(landing_dir))
+            .writeStream.outputMode("update")
+            .foreachBatch(self._run_batch)
+            .option("checkpointLocation", f"{self.output.root}/checkpoint")
+        )
+
     def _run_batch(self, batch: DataFrame, number: int) -> None:
+        if self.output.has(label := f"batch-{number}"):
+            # State only advances when the batch is read, even one that was applied before a stop.
+            batch.write.format("noop").mode("append").save()
+            return
         with scratch_scope(self.spark):
-            self.apply(batch, f"batch-{number}")
+            self.apply(batch, label)
 
-    def _land(self, staged: Commit, landing: str) -> None:
+    def _land(self, staged: Commit, landing: str, catch_up: Callable[[], None]) -> None:
         """Move the waves that are still staged to the landing folder, and catch up after each."""
         files, folder = FileSystem(self.spark, landing), staged.folder("waves")
         for wave in files.list_names(folder):
             if wave.startswith("wave="):
                 files.move(f"{folder}/{wave}", f"{landing}/{staged.number:08d}-{wave}")
-                self.start(landing).awaitTermination()
+                catch_up()
 
     def _not_landed(self, table: DataFrame, landing: str) -> DataFrame:
         """The rows after the last that landed, and any earlier ones that were missing then."""
@@ -111,6 +151,6 @@ class StreamJob(ABC):
         arrival = self.arrival_column
         extent = table.agg(F.min(arrival), F.max(arrival), F.count("*"))
         first, last, rows = extent.fillna(0).first()
-        count = F.lit(waves or max(MIN_WAVES, math.ceil(rows / ROWS_PER_WAVE)))
+        count = F.lit(waves or max(MIN_WAVES, math.ceil(rows / self.rows_per_wave)))
         number = F.least(F.width_bucket(arrival, F.lit(first), F.lit(last), count), count)
         return F.format_string("%06d", number)

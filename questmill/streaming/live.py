@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from questmill.operators.gamedata.messages import DISPLAY_LANGUAGE
 from questmill.plans.served_catalogs import served_catalogs
 from questmill.sources.tables import Tables
-from questmill.streaming.progress import DashboardRefresh, NewUnlocks
+from questmill.streaming.job import MAX_BATCH_BYTES
+from questmill.streaming.progress import DashboardRefresh, NewUnlocks, SaveFileWatch
 from questmill.streaming.requests import DownloadQueue, MissingIconDemand
 from questmill.streaming.uploads import Freshness, LatestSave, SaveIngest
 
@@ -17,7 +18,7 @@ def follow(
     landing_dir: str,
     out_dir: str,
     interval: str | None = None,
-    max_batch_bytes: int | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
     catalog_dir: str | None = None,
     lang: str = DISPLAY_LANGUAGE,
 ) -> DataFrame:
@@ -33,6 +34,7 @@ def follow(
         LatestSave.name: lambda: LatestSave(spark, out_dir),
         Freshness.name: lambda: Freshness(spark, out_dir),
         DashboardRefresh.name: lambda: DashboardRefresh(spark, out_dir, catalogs, lang),
+        SaveFileWatch.name: lambda: SaveFileWatch(spark, out_dir, catalogs, lang),
         NewUnlocks.name: lambda: NewUnlocks(spark, out_dir, catalogs),
         DownloadQueue.name: lambda: DownloadQueue(spark, out_dir),
         MissingIconDemand.name: lambda: MissingIconDemand(spark, out_dir, tables.stage_files),

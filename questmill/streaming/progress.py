@@ -1,35 +1,80 @@
 """Keeping the dashboards current, and announcing new progress, as saves land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questmill.operators.common.bitmaps import SPARSE_BITMAP, set_bits
+from questmill.operators.common.bitmaps import pieces_holding, set_bits
+from questmill.operators.gamedata.entities import of_kind
 from questmill.operators.gamedata.messages import DISPLAY_LANGUAGE
 from questmill.operators.players import dashboard
-from questmill.operators.players.history import accepted_saves, slot_steps
+from questmill.operators.players.save_files import parse_saves
 from questmill.operators.players.saves import (
     SAVE_KEY,
     SAVE_KEY_SCHEMA,
-    newer_than,
-    newest,
+    chosen_saves,
+    is_readable,
     readable_saves,
+    slot_numbers,
 )
 from questmill.plans.served_catalogs import ServedCatalogs, served_catalogs
 from questmill.runtime.actions import run_together
+from questmill.runtime.measured import Measured, measure
 from questmill.runtime.scratch import materialize
-from questmill.sources.keyed_table import KeyedTable
-from questmill.sources.outputs import empty_table, schema_of
-from questmill.sources.tables import SAVES, Tables
-from questmill.streaming.uploads import UploadJob
+from questmill.sources.outputs import OutputFolder, empty_table, schema_of
+from questmill.sources.save_store import SaveStore
+from questmill.sources.tables import SAVE_FILES, SAVES, Tables
+from questmill.sources.versioned_views import VersionedViews
+from questmill.streaming.job import StreamJob, landed_file
+from questmill.streaming.uploads import NEWER_VERSION, UploadJob
 
 UNLOCKS = "upload_id bigint, slot int, kind string, id bigint, account_id string, version bigint"
 
 
+class Dashboards(VersionedViews):
+    """Each account's loaded save, and its ``profile``, ``loadout``, ``bosses`` or ``progress``."""
+
+    def __init__(
+        self, output: OutputFolder, catalogs: ServedCatalogs, lang: str, views: Sequence[str]
+    ):
+        flags, items = run_together(
+            output.spark,
+            lambda: catalogs.named_flag_entries(lang),
+            lambda: catalogs.item_entries(lang),
+        )
+        makers = {
+            "profile": partial(dashboard.player_cards, entries=flags),
+            "loadout": partial(dashboard.loadouts, items=items),
+            "bosses": partial(dashboard.defeated_bosses, bosses=of_kind(flags, "boss")),
+            "progress": partial(dashboard.progress_by_place, entries=flags),
+        }
+        self._makers, self._pieces = {name: makers[name] for name in views}, pieces_holding(flags)
+        no_saves = readable_saves(empty_table(output.spark, SAVES), pieces=[])
+        schemas = {name: schema_of(make(no_saves)) for name, make in self._makers.items()}
+        super().__init__(output, "account_id", f"{SAVE_KEY_SCHEMA}, loads bigint", schemas)
+
+    def refresh(self, label: str, accepted: Measured, uploads: DataFrame) -> None:
+        """Compute the views of the ``accepted`` uploads, one per account, and store them."""
+        saves = materialize(chosen_saves(uploads, accepted, self._pieces))
+        loaded = accepted.rows.select(*SAVE_KEY, F.col("passes").alias("loads"))
+        self.upsert(label, loaded, **{name: make(saves) for name, make in self._makers.items()})
+
+    def summary(self, card: Sequence[str], **per_view: Column) -> DataFrame:
+        """Each account with some columns of its ``card`` and an aggregate of each other view."""
+        parts = [self.view(name).groupBy("account_id").agg(per_view[name]) for name in per_view]
+        summary = self.read()
+        for part in (self.view("profile").select("account_id", *card), *parts):
+            summary = summary.join(part, "account_id", "left")
+        return summary
+
+
 class DashboardRefresh(UploadJob):
     """Stores each account's ``profile``, ``loadout`` and ``progress`` views with their version.
 
-    A batch recomputes only the accounts whose version rose, from their newest save in it, and
-    replaces all their views in one commit.
+    Only the keys of the uploads go through the stream's state. For the accounts whose version
+    rose, the newest save is then fetched from its landed file, and no other is decoded.
     """
 
     name = "stream_refresh_dashboard"
@@ -38,79 +83,100 @@ class DashboardRefresh(UploadJob):
         self, spark: SparkSession, out_dir: str | None, catalogs: ServedCatalogs, lang: str
     ):
         super().__init__(spark, out_dir)
-        self._flags, self._items = run_together(
-            spark, lambda: catalogs.named_flag_entries(lang), lambda: catalogs.item_entries(lang)
-        )
-        blank_views = self._views(readable_saves(empty_table(spark, SAVES)))
-        schemas = {name: schema_of(view) for name, view in blank_views.items()}
-        self.accounts = KeyedTable(self.output, ["account_id"], SAVE_KEY_SCHEMA, schemas)
+        self.accounts = Dashboards(self.output, catalogs, lang, ["profile", "loadout", "progress"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return readable_saves(stream)
+        arrivals = stream.where(is_readable()).select(*SAVE_KEY, landed_file())
+        return NEWER_VERSION.last_passing(arrivals)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        changed = materialize(newer_than(newest(batch), self.accounts.read(only=batch)))
-        self.accounts.upsert(label, changed.select(*SAVE_KEY), **self._views(changed))
+        if (accepted := measure(batch)).count:
+            self.accounts.refresh(label, accepted, self.read_landed(accepted.rows))
 
     def result(self) -> DataFrame:
         """One row per account that sums up its stored views."""
-        view = self.accounts.read_detail
-        profile = view("profile").select(
-            "account_id", "slot", "handle", "level", "bosses", "waypoints"
+        summary = self.accounts.summary(
+            ["slot", "handle", "level", "bosses", "waypoints"],
+            loadout=F.count_if(~F.col("is_empty")).alias("equipped"),
+            progress=F.count("*").alias("places"),
         )
-        equipped = (
-            view("loadout")
-            .groupBy("account_id")
-            .agg(F.count_if(~F.col("is_empty")).alias("equipped"))
-        )
-        places = view("progress").groupBy("account_id").agg(F.count("*").alias("places"))
-        summary = self.accounts.read()
-        for part in (profile, equipped, places):
-            summary = summary.join(part, "account_id", "left")
-        return summary.fillna(0, ["equipped", "places"])
+        return summary.drop("loads").fillna(0, ["equipped", "places"])
 
-    def _views(self, saves: DataFrame) -> dict[str, DataFrame]:
-        return {
-            "profile": dashboard.player_cards(saves, self._flags),
-            "loadout": dashboard.loadouts(saves, self._items),
-            "progress": dashboard.progress_by_place(saves, self._flags),
-        }
+
+class SaveFileWatch(StreamJob):
+    """Parses raw save files as they land, and keeps all four views of each account's newest.
+
+    Every file goes to ``files``, a :class:`SaveStore` in the subfolder ``parsed``. One that is
+    unreadable or no newer leaves the views as they are.
+    """
+
+    name = "watch_save_files"
+    input_schema = SAVE_FILES
+    arrival_column = "file_id"
+
+    def __init__(
+        self, spark: SparkSession, out_dir: str | None, catalogs: ServedCatalogs, lang: str
+    ):
+        super().__init__(spark, out_dir)
+        self.files = SaveStore(self.output.child("parsed"))
+        views = ["profile", "loadout", "bosses", "progress"]
+        self.accounts = Dashboards(self.output, catalogs, lang, views)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """All parsed files, and with its ``passes`` the key of each account's last accepted one."""
+        parsed = parse_saves(stream)
+        readable = parsed.where(F.col("problem").isNull()).select(SAVE_KEY)
+        return parsed.unionByName(NEWER_VERSION.last_passing(readable), allowMissingColumns=True)
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        rows, is_file = materialize(batch), F.col("passes").isNull()
+        # The files come first, since a batch whose views are committed counts as done.
+        self.files.add(label, rows.where(is_file))
+        if (accepted := measure(rows.where(~is_file).select(*SAVE_KEY, "passes"))).count:
+            self.accounts.refresh(label, accepted, rows.where(is_file))
+
+    def result(self) -> DataFrame:
+        """One row per account that sums up its stored views."""
+        item = F.when(~F.col("is_empty"), F.struct("holder", "position", "name"))
+        summary = self.accounts.summary(
+            ["slot", "handle", "level", "hours", "runes", "deaths", "bosses", "waypoints"],
+            loadout=F.sort_array(F.collect_list(item))["name"].alias("equipment"),
+            bosses=F.sort_array(F.collect_list("boss_id")).alias("boss_ids"),
+            progress=F.count("*").alias("places"),
+        )
+        lists = {name: F.coalesce(name, F.array()) for name in ("equipment", "boss_ids")}
+        filled = summary.withColumns(lists).fillna(0, ["places"])
+        return filled.withColumnRenamed("upload_id", "file_id")
 
 
 class NewUnlocks(UploadJob):
     """Appends an event for each boss or waypoint that an accepted save gains over the last one.
 
-    The state is each account's last accepted save, with its bitmaps in sparse form.
+    The state holds the bitmaps of each account's last accepted save, in sparse form. They keep the
+    flags that no catalog knows yet, so that a later catalog does not announce those as new.
     """
 
     name = "stream_new_unlocks"
+    rows_per_wave = 500_000
 
     def __init__(self, spark: SparkSession, out_dir: str | None, catalogs: ServedCatalogs):
         super().__init__(spark, out_dir)
         self._flags = catalogs.flag_entries()
-        self._events = self.output.child("events")
-        schema = f"{SAVE_KEY_SCHEMA}, slots int, flags array<{SPARSE_BITMAP}>"
-        self._bitmaps = KeyedTable(self.output, ["account_id"], schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return readable_saves(stream).select(*SAVE_KEY, "slots", "flags")
+        return NEWER_VERSION.steps(readable_saves(stream).select(*SAVE_KEY, "slots", "flags"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        arrivals = materialize(batch.select(*SAVE_KEY))
-        stored = materialize(self._bitmaps.read(only=arrivals))
-        # Events come first: they can only be computed while the earlier bitmaps are still current.
-        if not self._events.has(label):
-            unlocks = self._unlocks(accepted_saves(arrivals, stored), batch.unionByName(stored))
-            self._events.publish(label, unlocks=unlocks)
-        self._bitmaps.upsert(label, newer_than(newest(batch), stored))
+        keys = [*SAVE_KEY, "slot"]
+        slots = batch.select("*", slot_numbers(F.least("slots", "previous.slots")))
+        steps = slots.selectExpr(*keys, "flags[slot] AS now", "previous.flags[slot] AS before")
+        # Stored before the join, which an empty catalog would end without advancing the state.
+        gained = materialize(set_bits(steps.dropna(), keys, "now", unless="before"))
+        unlocks = gained.join(self._flags, "bit").select(*keys, "kind", "id")
+        self.output.publish(label, unlocks=unlocks)
 
     def result(self) -> DataFrame:
-        return self._events.read("unlocks", UNLOCKS)
-
-    def _unlocks(self, links: DataFrame, saves: DataFrame) -> DataFrame:
-        steps = slot_steps(links, saves, ["flags"]).dropna()
-        gained = set_bits(steps, [*SAVE_KEY, "slot"], "flags", unless="previous_flags")
-        return gained.join(self._flags, "bit").select(*SAVE_KEY, "slot", "kind", "id")
+        return self.output.read("unlocks", UNLOCKS)
 
 
 def stream_refresh_dashboard(
@@ -126,6 +192,19 @@ def stream_refresh_dashboard(
     return job.replay(Tables(spark, data_dir).saves, waves)
 
 
+def watch_save_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    waves: int | None = None,
+    catalog_dir: str | None = None,
+    lang: str = DISPLAY_LANGUAGE,
+) -> DataFrame:
+    """Stream raw save files all the way into stored saves and each account's dashboard views."""
+    job = SaveFileWatch(spark, out_dir, served_catalogs(spark, data_dir, catalog_dir), lang)
+    return job.replay(Tables(spark, data_dir).save_files, waves)
+
+
 def stream_new_unlocks(
     spark: SparkSession,
     data_dir: str,

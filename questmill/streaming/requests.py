@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from questmill.functions.times import utc_date
 from questmill.operators.common.joins import balanced_join
-from questmill.operators.common.throttle import throttle
-from questmill.runtime.scratch import materialize
 from questmill.sources.keyed_table import KeyedTable
 from questmill.sources.ledger import Ledger
 from questmill.sources.tables import ICON_REQUESTS, Tables
+from questmill.streaming.gates import Gate
 from questmill.streaming.job import StreamJob
 
 IN_FLIGHT_SECONDS = 60
@@ -41,32 +40,19 @@ class DownloadQueue(RequestJob):
         self, spark: SparkSession, out_dir: str | None, in_flight_seconds: int = IN_FLIGHT_SECONDS
     ):
         super().__init__(spark, out_dir)
-        self._in_flight_micros = in_flight_seconds * 1_000_000
-        self._queue = self.output.child("queue")
-        self._urls = KeyedTable(self.output, ["url"], "url string, free_at bigint")
+        self._gate = Gate("url", "request_id", "micros", gap=in_flight_seconds * 1_000_000)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("request_id", "requested_at", "url", "path")
+        micros = F.unix_micros("requested_at").alias("micros")
+        tasks = self._gate.passing(stream.select("request_id", micros, "url", "path"))
+        requested_at = F.timestamp_micros("micros").alias("requested_at")
+        return tasks.select("request_id", requested_at, "url", "path")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if not self._queue.has(label):
-            self._queue.publish(label, tasks=self._new_tasks(batch))
-        free_at = F.unix_micros(F.max("requested_at")) + self._in_flight_micros
-        queued = self._queue.read_latest("tasks", TASKS)
-        self._urls.upsert(label, queued.groupBy("url").agg(free_at.alias("free_at")))
+        self.output.publish(label, tasks=batch)
 
     def result(self) -> DataFrame:
-        return self._queue.read("tasks", TASKS)
-
-    def _new_tasks(self, batch: DataFrame) -> DataFrame:
-        requests = batch.distinct()
-        timed = requests.withColumn("micros", F.unix_micros("requested_at"))
-        last_tasks = materialize(self._urls.read(only=batch))
-        eligible = balanced_join(timed, last_tasks, "url", "left", costly=True).where(
-            F.col("free_at").isNull() | (F.col("micros") >= F.col("free_at"))
-        )
-        passed = throttle(eligible, "url", "request_id", "micros", self._in_flight_micros)
-        return requests.join(passed, "request_id", "left_semi")
+        return self.output.read("tasks", TASKS)
 
 
 class MissingIconDemand(RequestJob):

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questmill.operators.common.keyed import last_per_key
-from questmill.operators.players.history import accepted_saves
-from questmill.operators.players.saves import is_readable, readable_saves, slots_present
-from questmill.runtime.scratch import checkpoint
+from questmill.operators.players.saves import SAVE_KEY, SAVE_KEY_SCHEMA, is_readable, slots_present
 from questmill.sources.keyed_table import KeyedTable
 from questmill.sources.ledger import Ledger
 from questmill.sources.tables import SAVES, Tables
+from questmill.sources.versioned_views import VersionedViews
+from questmill.streaming.gates import Gate
 from questmill.streaming.job import StreamJob
 
+# A readable save is accepted if its version is above all that its account had before.
+NEWER_VERSION = Gate("account_id", "upload_id", "version")
+
 
 class UploadJob(StreamJob):
     """A stream job over save uploads."""
@@ -21,26 +23,26 @@ class UploadJob(StreamJob):
 
 
 class SaveIngest(UploadJob):
-    """Appends each upload once: to ``snapshots`` if it is readable, and else to ``quarantine``."""
+    """Appends each upload once: to ``saves`` if it is readable, and else to ``quarantine``."""
 
     name = "stream_ingest_saves"
 
     def __init__(self, spark: SparkSession, out_dir: str | None):
         super().__init__(spark, out_dir)
-        schemas = {"snapshots": SAVES, "quarantine": f"{SAVES}, status string"}
+        schemas = {"saves": SAVES, "quarantine": f"{SAVES}, status string"}
         self.uploads = Ledger(self.output, "upload_id", schemas)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         status = F.when(F.col("file_exists"), "unreadable").otherwise("missing")
         self.uploads.append(
             label,
-            snapshots=batch.where(is_readable()),
+            saves=batch.where(is_readable()),
             quarantine=batch.where(~is_readable()).withColumn("status", status),
         )
 
     def result(self) -> DataFrame:
         """Every upload with its status, its slots and how long after the save it arrived."""
-        ok = self.uploads.read("snapshots").withColumns(
+        ok = self.uploads.read("saves").withColumns(
             {"status": F.lit("ok"), "slots": slots_present()}
         )
         delay = F.when(F.col("file_exists"), F.unix_seconds("received_at") - F.col("version"))
@@ -65,24 +67,15 @@ class LatestSave(UploadJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None):
         super().__init__(spark, out_dir)
-        schema = """
-            account_id string, upload_id bigint, version bigint, file_size bigint,
-            format_version bigint, loads bigint
-        """
-        self.accounts = KeyedTable(self.output, ["account_id"], schema)
+        schema = f"{SAVE_KEY_SCHEMA}, file_size bigint, format_version bigint, loads bigint"
+        self.accounts = VersionedViews(self.output, "account_id", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return readable_saves(stream).select(
-            "account_id", "upload_id", "version", "file_size", "format_version"
-        )
+        arrivals = stream.where(is_readable()).select(*SAVE_KEY, "file_size", "format_version")
+        return NEWER_VERSION.last_passing(arrivals).withColumnRenamed("passes", "loads")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        stored = checkpoint(self.accounts.read(only=batch))
-        accepted = accepted_saves(batch, stored).select(*batch.columns)
-        newest = last_per_key(accepted, ["account_id"], ["version"], count_as="new_loads")
-        counted = newest.join(stored.select("account_id", "loads"), "account_id", "left")
-        loads = F.zeroifnull("loads") + F.col("new_loads")
-        self.accounts.upsert(label, counted.select(*batch.columns, loads.alias("loads")))
+        self.accounts.upsert(label, batch)
 
     def result(self) -> DataFrame:
         return self.accounts.read()
@@ -117,9 +110,6 @@ class Freshness(UploadJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if self.output.has(label):
-            # The aggregate's state only advances when the batch is read, even a repeated one.
-            batch.write.format("noop").mode("append").save()
         self.statuses.upsert(label, batch)
 
     def result(self) -> DataFrame:

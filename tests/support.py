@@ -2,10 +2,11 @@
 
 import io
 import tarfile
+import uuid
 import warnings
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -149,6 +150,25 @@ def shuffled_rows(rows: DataFrame) -> list[tuple[str, int]]:
     ]
 
 
+def records_read(spark, job_group: str) -> int:
+    """How many rows the jobs of a group have read from storage, by Spark's input metrics."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty(120_000)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+@contextmanager
+def counting_records(spark) -> Iterator[Callable[[], int]]:
+    """Give a function that tells how many rows the jobs of the block have read."""
+    spark.sparkContext.setJobGroup(group := uuid.uuid4().hex, "")
+    try:
+        yield lambda: records_read(spark, group)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key) for key in values}

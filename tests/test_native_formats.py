@@ -178,11 +178,11 @@ def test_save_files_are_parsed_whole_or_set_aside(spark, make_tables, out_dir):
     data_dir = make_tables(save_files=files)
     assert_rows(parse_save_files(spark, data_dir, out_dir), expected)
     root = f"{out_dir}/parse_save_files"
-    problems = published(spark, root, "quarantine").select("file_id", "problem")
+    problems = published(spark, root, "quarantine").select("upload_id", "problem")
     assert_rows(problems, enumerate(unreadable.values(), 3))
-    nested = ["profiles", "active_flags", "slot_data"]
-    uploads = Tables(spark, data_dir).saves.select(nested)
-    assert published(spark, root, "snapshots").select(nested).dtypes == uploads.dtypes
+    assert published(spark, root, "saves").dtypes == Tables(spark, data_dir).saves.dtypes
+    assert_rows(parse_save_files(spark, data_dir, out_dir), expected)
+    assert Tables(spark, f"{root},{data_dir}").saves.count() == len(readable)
 
 
 def test_most_sample_saves_are_readable_with_their_bitmaps_whole(spark, medium_dir):

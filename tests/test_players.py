@@ -6,13 +6,25 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from questmill import duckdb_sql
+from questmill.operators.common import bitmaps
 from questmill.operators.players import models
+from questmill.operators.players import saves as save_operators
 from questmill.plans import dashboard, insights, saves
 from questmill.streaming import progress
 from tests import tiny_game
-from tests.support import NOON, assert_rows, physical_plan, plan_steps, published, run_sql, settings
+from tests.support import (
+    NOON,
+    assert_as_stated,
+    assert_rows,
+    physical_plan,
+    plan_steps,
+    published,
+    run_sql,
+    settings,
+)
 
 
 def upload(account_id: str, **slot) -> dict:
@@ -244,3 +256,26 @@ def test_whole_bitmaps_are_never_sorted_or_shuffled(spark, make_tables, monkeypa
     assert sum(step.metrics().apply("dataSize").value() for step in shuffles) < 100_000
     if job.__module__ == dashboard.__name__:
         assert len([step for step in steps if re.search("ReadSchema: .*event_flags", step)]) == 1
+
+
+def test_only_the_bitmaps_of_the_latest_saves_are_decoded(spark, make_tables, monkeypatch):
+    outdated = b"outdated"
+
+    def guarded(bitmap, pieces):
+        checked = F.when(bitmap == F.lit(outdated), F.raise_error("an earlier save was decoded"))
+        return checked.otherwise(bitmaps.sparse(bitmap, pieces))
+
+    earlier = {**upload(tiny_game.ANN, event_flags=outdated), "upload_id": 99}
+    data_dir = make_tables(**tiny_game.TABLES | {"saves": [earlier, *tiny_game.TABLES["saves"]]})
+    monkeypatch.setattr(save_operators, "sparse", guarded)
+    for job in (dashboard.progress_report, insights.uncatalogued_flags):
+        assert_as_stated(job(spark, data_dir), data_dir, job.__name__)
+
+
+def test_of_a_full_bitmap_only_the_pieces_of_the_catalog_are_kept(spark):
+    bits = [3, 511, 8 * tiny_game.FAR_BYTE, 2**50, None]
+    pieces = bitmaps.pieces_holding(spark.createDataFrame(zip(bits), "bit bigint"))
+    full = spark.createDataFrame([([b"\xff" * (tiny_game.FAR_BYTE + 1)],)], "flags array<binary>")
+    sliced = full.select(F.inline(F.transform("flags", lambda one: bitmaps.sparse(one, pieces))))
+    kept = [(0, b"\xff" * 64), (tiny_game.FAR_BYTE, b"\xff")]
+    assert_rows(sliced, [(tiny_game.FAR_BYTE + 1, kept)])
