@@ -10,7 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import map_of, names_where, text_after, text_before, without_suffix
+from questmill.functions.basics import (
+    bind,
+    map_of,
+    names_where,
+    text_after,
+    text_before,
+    without_suffix,
+)
 from questmill.functions.labels import normalize_name
 from questmill.operators.common.edit_distance import near_matches
 from questmill.operators.common.joins import lookup
@@ -43,7 +50,7 @@ def distinct_labels(bosses: DataFrame) -> DataFrame:
 
 
 def candidates(
-    labels: DataFrame, aliases: DataFrame, rules: LabelRules = LabelRules()
+    labels: DataFrame, aliases: DataFrame, rules: LabelRules = LabelRules(), repeats: bool = True
 ) -> DataFrame:
     """The names that each label may stand for; a lower ``rank`` is a better guess.
 
@@ -51,6 +58,10 @@ def candidates(
     it, so ranks sort depth first. A text with an alias is followed by that and not rewritten. The
     tree may repeat a text very often, so the few distinct texts are joined to the aliases first.
     Both steps happen inside the label's row, whatever the depth.
+
+    Without ``repeats`` each text keeps only its least rank, and is rewritten only from there. All
+    that follows from it then has its least rank too, and the work is polynomial where the tree is
+    exponential.
     """
     label, is_character = F.col("label"), F.col("kind") == CHARACTER
 
@@ -60,7 +71,7 @@ def candidates(
 
     def node(rank: Column, text: Column) -> Column:
         alias = F.try_element_at("aliases", text)
-        return F.struct(rank.alias("rank"), text.alias("text"), alias.alias("alias"))
+        return F.struct(text.alias("text"), rank.alias("rank"), alias.alias("alias"))
 
     def children(nodes: Column, is_top: Column) -> Column:
         def of_one(parent: Column) -> Column:
@@ -68,18 +79,19 @@ def candidates(
             return F.transform(texts, lambda text, n: node(F.concat(parent["rank"], n), text))
 
         parents = F.filter(nodes, lambda parent: parent["alias"].isNull())
-        return F.filter(F.flatten(F.transform(parents, of_one)), lambda child: child["text"] != "")
+        below = F.filter(F.flatten(F.transform(parents, of_one)), lambda child: child["text"] != "")
+        return below if repeats else _least_ranks(below)
 
     texts = F.array_distinct(_all_levels(label, "string", distinct_rewrites, F.length(label)))
     each_text = labels.select(*_LABEL, F.explode(texts).alias("text"))
     pairs = F.collect_list(F.when(F.col("alias").isNotNull(), F.struct("text", "alias")))
     own_aliases = lookup(each_text, aliases, ["kind", "text"]).groupBy(*_LABEL)
-    node_type = "struct<rank string, text string, alias string>"
+    node_type = "struct<text string, rank string, alias string>"
     tree = _all_levels(node(F.lit(""), label), node_type, children, F.length(label))
     text_and_alias = F.create_map("rank", "text", F.concat("rank", F.lit("0")), "alias")
     return (
         own_aliases.agg(F.map_from_entries(pairs).alias("aliases"))
-        .select(*_LABEL, F.inline(tree))
+        .select(*_LABEL, F.inline(tree if repeats else _least_ranks(tree)))
         .select(*_LABEL, F.explode(text_and_alias).alias("rank", "candidate"))
         .where(F.col("candidate").isNotNull())
     )
@@ -182,6 +194,17 @@ def _rewrites(text: Column, as_character: Column, rules: LabelRules) -> Column:
     return F.when(as_character, of_character).otherwise(of_place)
 
 
+def _least_ranks(nodes: Column) -> Column:
+    """Of the nodes with one ``text``, that with the least ``rank``."""
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda node, n: ~node["text"].eqNullSafe(F.get(ordered, n - 1)["text"])
+        )
+
+    return bind(F.sort_array(nodes), firsts)
+
+
 def _all_levels(root: Column, node_type: str, below: Callable, depth: Column) -> Column:
     """The nodes of a tree no deeper than ``depth``; ``below(level, is_top)`` is the next level."""
 

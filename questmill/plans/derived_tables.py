@@ -23,16 +23,16 @@ class DerivedTables(Tables):
         """The boss rows with their hand-written labels."""
         return name_lists.labelled_bosses(self.entity_rows, self.name_lists)
 
-    def name_candidates(self) -> DataFrame:
+    def name_candidates(self, repeats: bool = True) -> DataFrame:
         """The ranked names that each distinct boss label may stand for."""
         aliases = name_lists.aliases(self.name_lists, matching.PLACE, matching.CHARACTER)
         labels = matching.distinct_labels(self.labelled_bosses())
-        return matching.candidates(labels, aliases, self.label_rules)
+        return matching.candidates(labels, aliases, self.label_rules, repeats)
 
     def name_matches(self) -> DataFrame:
         """The message id that each distinct boss label resolves to."""
         dictionary = matching.name_dictionary(self.messages)
-        return matching.best_matches(self.name_candidates(), dictionary)
+        return matching.best_matches(self.name_candidates(repeats=False), dictionary)
 
     @cached_property
     def resolved_bosses(self) -> DataFrame:

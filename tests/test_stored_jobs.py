@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import json
+import random
 from collections import defaultdict
 from itertools import product
 from pathlib import Path
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from questmill.operators.common.audits import AuditError
-from questmill.operators.gamedata import sheets
+from questmill.operators.gamedata import matching, sheets
 from questmill.operators.gamedata.catalogs import goods_rows
 from questmill.plans import catalogs, dashboard, names, packs, saves, settings
 from questmill.plans.derived_tables import DerivedTables
@@ -247,6 +248,31 @@ def test_nothing_is_rewritten_below_an_alias(spark, make_tables):
     assert_rows(names.name_candidates(spark, data_dir), expected)
 
 
+def test_distinct_candidates_have_their_least_rank_in_the_full_tree(spark):
+    dice = random.Random(1)
+    parts = ["A", "A - ", "B - ", "Lesser Shrine", " Entrance", " Midway", "s"]
+    texts = {"".join(dice.choices(parts, k=dice.randrange(1, 9))) for _ in range(300)}
+    texts.add("A - " * 4 + "B" + " Entrance" * 4)
+    kinds = [matching.PLACE, matching.CHARACTER]
+    labels = spark.createDataFrame(list(product(kinds, texts)), "kind string, label string")
+    known = list(product(kinds, ["A - A", "B Entrance"], ["B"]))
+    aliases = spark.createDataFrame(known, "kind string, text string, alias string")
+    full, distinct = (matching.candidates(labels, aliases, repeats=r) for r in (True, False))
+    keys = ["kind", "label", "candidate"]
+    assert_rows(distinct.groupBy(keys).agg(F.min("rank")), full.groupBy(keys).agg(F.min("rank")))
+    assert distinct.count() < full.count()
+
+
+def test_a_label_with_millions_of_ways_to_its_name_is_matched(spark, make_tables):
+    label = "".join(f"Keep {n} - " for n in range(15)) + "Gate" + " Entrance" * 15
+    data_dir = make_tables(
+        entity_rows=[{"row_no": 0, "kind": "boss", "id": 1}],
+        name_lists=tiny_game.table("line_no list_name line", ("boss", f"1 [{label}] ")),
+        messages=tiny_game.TABLES["messages"],
+    )
+    assert_rows(names.match_names(spark, data_dir), [("place", label, 2, "Gate", False)])
+
+
 def test_reloaded_tables_have_the_profile_of_the_decoded_cells(spark, awkward_dir, out_dir):
     columns = defaultdict(list)
     for cell in settings.decode_param_tables(spark, awkward_dir, out_dir).collect():
