@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from questmill.operators.common.audits import column_profile, matching_cells
+from questmill.operators.common.inclusion import COLUMN, integer_cells, shared_values
 from questmill.operators.common.joins import union_all
 from questmill.operators.gamedata import name_lists, records
+from questmill.operators.gamedata.messages import LANGUAGES, with_tag
 from questmill.runtime.actions import collect_metadata, run_together
 from questmill.runtime.filesystem import FileSystem
 from questmill.runtime.scratch import materialize
@@ -142,6 +144,28 @@ def search_cells(spark: SparkSession, data_dir: str, value: str = "1000") -> Dat
     )
 
 
+def discover_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for every integer column, the tables and message tags whose ids it may point to.
+
+    The columns are those of the entity and the decoded settings tables. Values of 0 and below
+    stand for no reference and are left out.
+    """
+    tables = Tables(spark, data_dir)
+    laid_out = _laid_out(tables)
+    fields = records.decode_cells(laid_out).select("param", "field_name", "int_value")
+    texts = with_tag(tables.messages.where(F.col("lang").isin(*LANGUAGES)))
+    cells = union_all(
+        [
+            integer_cells(tables.entity_rows, "entity", "kind", skip=["row_no"]),
+            integer_cells(laid_out.where("fits").select("param", "id"), "param", "param"),
+            fields.select(F.lit("param"), "*").toDF(*COLUMN, "value"),
+            integer_cells(texts.select("tag", "id"), "message", "tag"),
+        ]
+    )
+    is_searched, is_target = F.col("source") != "message", F.col("column_name") == "id"
+    return shared_values(cells.where(F.col("value") > 0), is_searched, is_target)
+
+
 def _definitions(tables: Tables) -> DataFrame:
     names = tables.param_records.groupBy("param").agg(F.count("*").alias("records"))
     aliases = name_lists.aliases(tables.name_lists, "definition")
