@@ -1,18 +1,21 @@
 """Opening one container with the standard library. Spark has no functions for these formats."""
 
 import gzip
-import io
 import lzma
 import struct
 import tarfile
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
-# A decoder yields one record per file in a container: its ``content``, its ``name`` unless the
-# container is a mere wrapper, ``is_plain`` if it must not be opened, and whatever else the format
-# says about it. The header of a split archive is given its data file as a second argument.
-Decoder = Callable[..., Iterator[dict]]
+from questmill.operators.archives.contents import BLOCK_BYTES, Content, blocks_of
+
+# A decoder takes the ``Content`` of a container and yields one record per file in it: its
+# ``content`` as bytes or as ``Blocks``, its ``name`` unless the container is a mere wrapper,
+# ``is_plain`` if it must not be opened, and whatever else the format says about it. The header of
+# a split archive is given its data file as a second argument.
+Decoder = Callable[..., Iterable[dict]]
 
 # What the standard library raises for bytes that are cut short, garbled or encrypted.
 DAMAGE = (
@@ -28,40 +31,45 @@ DAMAGE = (
     zlib.error,
 )
 
+_ZIP_END_RECORD_BYTES = 22
+
 
-def zip_members(data: bytes) -> Iterator[dict]:
+def zip_members(content: Content) -> Iterator[dict]:
     """The files of a ZIP archive, with their ``compression`` method and ``flag`` bits."""
-    with zipfile.ZipFile(io.BytesIO(data), metadata_encoding="utf-8") as archive:
-        for info in archive.infolist():
-            if not info.orig_filename.endswith("/"):
-                yield {
-                    "name": info.orig_filename,
-                    "content": archive.read(info),
-                    "compression": info.compress_type,
-                    "flag": info.flag_bits,
-                }
-
-
-def tar_members(data: bytes) -> Iterator[dict]:
+    # The reader looks for the last record near the end, where there may be any amount of padding.
+    file = content.open(end=content.filled + _ZIP_END_RECORD_BYTES)
+    archive = zipfile.ZipFile(file, metadata_encoding="utf-8")
+    for info in archive.infolist():
+        if not info.orig_filename.endswith("/"):
+            yield {
+                "name": info.orig_filename,
+                "content": partial(_member_blocks, archive.open, info),
+                "compression": info.compress_type,
+                "flag": info.flag_bits,
+            }
+
+
+def tar_members(content: Content) -> Iterator[dict]:
     """The regular files of a TAR archive."""
-    stream = io.BytesIO(data)
-    with tarfile.open(fileobj=stream, mode="r:", encoding="utf-8", errors="replace") as tar:
-        for info in tar:
-            if info.isfile():
-                yield {"name": info.name, "content": tar.extractfile(info).read()}
-        # The reader stops without complaint where a header is missing, cut short or garbled.
-        if not data.startswith(bytes(tarfile.BLOCKSIZE), tar.offset):
-            raise tarfile.ReadError("no end of archive after the last readable member")
-
-
-def gzip_payload(data: bytes) -> Iterator[dict]:
+    file = content.open()
+    tar = tarfile.TarFile(fileobj=file, encoding="utf-8", errors="replace")
+    for info in tar:
+        if info.isfile():
+            yield {"name": info.name, "content": partial(_member_blocks, tar.extractfile, info)}
+    # The reader stops without complaint where a header is missing, cut short or garbled.
+    file.seek(tar.offset)
+    if file.read(tarfile.BLOCKSIZE) != bytes(tarfile.BLOCKSIZE):
+        raise tarfile.ReadError("no end of archive after the last readable member")
+
+
+def gzip_payload(content: Content) -> Iterator[dict]:
     """The payload of a GZIP wrapper."""
-    yield {"content": gzip.decompress(data)}
+    yield {"content": lambda: blocks_of(gzip.GzipFile(fileobj=content.open(), mode="rb"))}
 
 
-def zlib_payload(data: bytes) -> Iterator[dict]:
+def zlib_payload(content: Content) -> Iterator[dict]:
     """The payload of a ZLIB wrapper."""
-    yield {"content": zlib.decompress(data)}
+    yield {"content": lambda: _inflated(blocks_of(content.open()))}
 
 
 DECODERS: dict[str, Decoder] = {
@@ -72,14 +80,29 @@ DECODERS: dict[str, Decoder] = {
 }
 
 
-def decode_whole(decode: Decoder, files: list[bytes], buffer_bytes: int) -> Iterable[dict]:
-    """All files of a container, raising before the first if any part of it is damaged.
+def decode_whole(decode: Decoder, files: list[Content], buffer_bytes: int) -> list[dict]:
+    """All files of a container, each with its ``Content``; raises if any part of it is damaged.
 
-    Contents beyond ``buffer_bytes`` are not held in memory but decoded a second time, lazily.
+    Together they hold at most ``buffer_bytes``. The others are inflated again when they are read.
     """
-    held, unpacked = [], 0
+    members = []
     for member in decode(*files):
-        unpacked += len(member["content"])
-        if unpacked <= buffer_bytes:
-            held.append(member)
-    return held if unpacked <= buffer_bytes else decode(*files)
+        content = Content.of(member["content"], hold_bytes=max(buffer_bytes, 0))
+        buffer_bytes -= content.size * content.is_held
+        members.append({**member, "content": content})
+    return members
+
+
+def _member_blocks(open_member: Callable, info: object) -> Iterator[bytes]:
+    return blocks_of(open_member(info))
+
+
+def _inflated(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    inflater = zlib.decompressobj()
+    for block in blocks:
+        while part := inflater.decompress(block, BLOCK_BYTES):
+            yield part
+            block = inflater.unconsumed_tail
+        if inflater.eof:
+            return
+    raise EOFError("the stream is cut short")

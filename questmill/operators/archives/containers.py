@@ -3,7 +3,6 @@
 Python only runs the codecs. Paths, hashes, formats and all grouping are left to Spark.
 """
 
-import hashlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -19,6 +18,7 @@ from questmill.functions.formats import (
     detect_format,
 )
 from questmill.operators.archives.codecs import DAMAGE, DECODERS, Decoder, decode_whole
+from questmill.operators.archives.contents import Content, blocks_of
 from questmill.operators.common.iteration import expand_fully
 from questmill.runtime.scratch import materialize
 from questmill.runtime.tasks import flat_map_records
@@ -26,13 +26,17 @@ from questmill.runtime.tasks import flat_map_records
 LEAF = "leaf"
 OPENED = "opened"
 DAMAGED = "damaged"
+CHUNK = "chunk"
 _DEFERRED = "deferred"
 
 TASK_BYTES = 128 << 20
+ROW_BYTES = 4 << 20
+LEAF_CHUNK_BYTES = 64 << 10
 
 _NODES = """
     origin string, names array<string>, positions array<int>, method string, is_member boolean,
-    state string, error string, size bigint, head binary, content binary, around array<binary>
+    state string, error string, size bigint, head binary, sha256 string, content binary,
+    chunk_no bigint, around array<string>
 """
 
 
@@ -43,18 +47,23 @@ class Unpacker:
     A task descends into a file until it has unpacked ``task_bytes``, and defers the containers
     that it meets after that to a further pass over the whole cluster. Ordinary files thus take a
     single pass. Depth has no limit; a container that equals one around it is damaged.
+
+    Size has no limit either. A container larger than ``task_bytes`` is opened as a stream, and a
+    leaf larger than ``row_bytes`` leaves the task in chunks.
     """
 
     keep_content: bool = False
     signatures: Sequence[Signature] = CONTAINER_SIGNATURES
     decoders: Mapping[str, Decoder] = field(default_factory=DECODERS.copy)
     task_bytes: int = TASK_BYTES
+    row_bytes: int = ROW_BYTES
 
     def walk(self, root: dict) -> Iterator[dict]:
         """The nodes under one file, depth first.
 
         ``levels`` holds the members of the open containers, and ``around`` their digests in order.
         """
+        root["content"] = Content.of(root["content"])
         unpacked, levels = 0, [iter([root])]
         around = dict.fromkeys(root.pop("around", None) or [])
         while levels:
@@ -64,26 +73,38 @@ class Unpacker:
                 if levels:
                     around.popitem()
                 continue
-            data = node.pop("content")
-            node.update(size=len(data), head=data[:SIGNATURE_BYTES])
-            unpacked += len(data)
-            label = None if node.get("is_plain") else self._format_of(data)
+            content = node.pop("content")
+            node.update(size=content.size, head=content.head, sha256=content.sha256)
+            unpacked += content.size
+            fits = content.size <= max(self.task_bytes, self.row_bytes)
+            label = None if node.get("is_plain") else self._format_of(content.head)
             if label is None:
-                yield {**node, "state": LEAF, "content": data if self.keep_content else None}
-            elif (digest := hashlib.sha256(data).digest()) in around:
+                yield from self._leaf(node, content)
+            elif content.sha256 in around:
                 yield {**node, "state": DAMAGED, "error": f"{label}: contains itself"}
-            elif node is not root and unpacked > self.task_bytes:
-                yield {**node, "state": _DEFERRED, "content": data, "around": list(around)}
+            elif node is not root and fits and unpacked > self.task_bytes:
+                yield {**node, "state": _DEFERRED, "content": content.read(), "around": [*around]}
             else:
-                files = [file for file in (data, node.get("companion")) if file is not None]
+                files = [content.held() if fits else content]
+                if (companion := node.get("companion")) is not None:
+                    files.append(Content.of(companion))
                 try:
-                    members = decode_whole(self.decoders[label], files, self.task_bytes)
+                    room = self.task_bytes - unpacked
+                    members = decode_whole(self.decoders[label], files, room)
                 except DAMAGE as error:
                     yield {**node, "state": DAMAGED, "error": f"{label}: {error}"}
                 else:
                     yield {**node, "state": OPENED}
                     levels.append(self._children(node, label, members))
-                    around[digest] = None
+                    around[content.sha256] = None
+
+    def _leaf(self, node: dict, content: Content) -> Iterator[dict]:
+        in_one_row = self.keep_content and content.size <= self.row_bytes
+        yield {**node, "state": LEAF, "content": content.read() if in_one_row else None}
+        if self.keep_content and not in_one_row:
+            place = {name: node[name] for name in ("origin", "positions", "sha256")}
+            for number, chunk in enumerate(blocks_of(content.open(), LEAF_CHUNK_BYTES)):
+                yield {**place, "state": CHUNK, "chunk_no": number, "content": chunk}
 
     def _format_of(self, data: bytes) -> str | None:
         return next((s.label for s in self.signatures if data.startswith(s.magic, s.offset)), None)
@@ -114,9 +135,10 @@ def expand(files: DataFrame, unpacker: Unpacker = Unpacker()) -> DataFrame:
     ``positions`` leads from the file down to the node and ``names`` holds the member names on that
     way. ``method`` is the format directly around the node, and ``is_member`` is false if that is a
     wrapper; both are null for the file itself. ``state`` is ``LEAF``, ``OPENED`` or ``DAMAGED``,
-    the last with an ``error`` and without nodes inside. Every node has its ``size`` and the
-    ``head`` of its bytes; leaves may keep their ``content``. The header of a split archive can
-    bring its data file along as ``companion``.
+    the last with an ``error`` and without nodes inside. Every node has its ``size``, ``sha256``
+    and the ``head`` of its bytes. Leaves may keep their ``content``; that of a large one follows in
+    rows of the state ``CHUNK``. The header of a split archive can bring its data file along as
+    ``companion``.
     """
     roots = files.select(
         *(name for name in files.columns if name in ("origin", "content", "companion")),
@@ -127,6 +149,13 @@ def expand(files: DataFrame, unpacker: Unpacker = Unpacker()) -> DataFrame:
     return expand_fully(roots, one_pass, F.col("state") == _DEFERRED).drop("around")
 
 
+def leaf_chunks(nodes: DataFrame) -> DataFrame:
+    """The numbered chunks of the large leaves, each with its leaf's place and digest."""
+    return nodes.where(F.col("state") == CHUNK).select(
+        F.col("origin").alias("root_path"), "positions", "sha256", "chunk_no", "content"
+    )
+
+
 def damaged_containers(nodes: DataFrame) -> DataFrame:
     """The containers that could not be read completely, with the way to them and the reason."""
     return nodes.where(F.col("state") == DAMAGED).select(

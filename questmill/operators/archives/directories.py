@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import without_prefix
+from questmill.functions.basics import unless_sentinel, without_prefix
 from questmill.functions.paths import enclosing_folders, folder_of, top_folder
 from questmill.operators.common.joins import union_all
 from questmill.operators.common.ordering import with_position
@@ -42,6 +42,36 @@ def summarize_children(manifest: DataFrame, prefixes: Sequence[str]) -> DataFram
     return with_position(children, ["entry_count", "next_segment"], keys=["prefix"])
 
 
+def stored_children(manifest: DataFrame, directory: str | None = None) -> DataFrame:
+    """The children of every directory, or of one, among the entries that an unpack has stored.
+
+    ``stored_bytes`` counts each path once. A directory's name has no empty segments, so those of
+    ``directory`` are ignored, and a path goes no deeper than its first one. Children are numbered
+    from that with the fewest entries.
+    """
+    opened = [segment for segment in (directory or "").split("/") if segment]
+    stored = manifest.where(F.col("path").startswith("/".join(["", *opened, ""])))
+    paths = stored.dropna(subset="on_disk_size").groupBy("path", "on_disk_size").count()
+
+    # The first segment is the empty one before the leading slash.
+    segments, depth = F.col("segments"), F.col("depth")
+    first_empty = F.array_position(F.slice(segments, 2, F.size(segments)), "").cast("int")
+    depths = F.sequence(F.lit(1), unless_sentinel(first_empty, 0, F.size(segments) - 1))
+    below = paths.withColumn("segments", F.split("path", "/"))
+    below = below.withColumn("depth", F.explode(depths))
+    if directory is not None:
+        below = below.where(depth == len(opened) + 1)
+    name = F.array_join(F.array_append(F.slice(segments, 1, depth), ""), "/")
+    is_file = depth == F.size(segments) - 1
+    children = below.groupBy(name.alias("directory"), segments[depth].alias("next_segment")).agg(
+        F.sum("count").alias("entry_count"),
+        F.sum(F.when(is_file, F.col("count")).otherwise(0)).alias("file_count"),
+        F.sum("on_disk_size").alias("stored_bytes"),
+        F.max(F.struct(is_file, "path"))["path"].alias("last_path"),
+    )
+    return with_position(children, ["entry_count", "next_segment"], keys=["directory"])
+
+
 def roll_up(manifest: DataFrame) -> DataFrame:
     """Entries, bytes and packs under every directory of the absolute paths.
 

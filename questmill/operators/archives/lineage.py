@@ -60,11 +60,18 @@ def winning_leaves(nodes: DataFrame) -> DataFrame:
         F.col("origin").alias("root_path"),
         "positions",
         "size",
+        "sha256",
+        detect_format("head").alias("fmt"),
         "content",
     )
-    winners = last_per_key(leaves, ["path"], ["root_path", "positions"], count_as="copies")
-    digest = F.sha2("content", 256).alias("sha256")
-    return winners.select("path", "root_path", "size", digest, "copies", "content")
+    return last_per_key(leaves, ["path"], ["root_path", "positions"], count_as="copies")
+
+
+def merge_winners(winners: DataFrame) -> DataFrame:
+    """The winning leaves of all top-level files, from those of several shares of them."""
+    kept = [name for name in winners.columns if name not in ("path", "copies")]
+    last = (F.max_by(name, "root_path").alias(name) for name in kept)
+    return winners.groupBy("path").agg(*last, F.sum("copies").alias("copies"))
 
 
 def origins(edges: DataFrame) -> DataFrame:

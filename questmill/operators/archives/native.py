@@ -16,7 +16,7 @@ from questmill.functions.paths import folder_of, member_path, normalize_path, wi
 from questmill.operators.archives import native_codecs as codecs
 from questmill.operators.archives.codecs import DAMAGE
 from questmill.operators.archives.containers import DAMAGED, OPENED, Unpacker, expand
-from questmill.operators.archives.packs import with_payloads
+from questmill.operators.archives.packs import PackBytes, with_payloads
 from questmill.operators.common.joins import lookup, union_all
 from questmill.operators.common.keyed import first_per_key
 from questmill.operators.common.ordering import with_position
@@ -32,6 +32,8 @@ _INDEX = """
 """
 _ORIGIN = "pack_id bigint, entry_no bigint, path string"
 _LAST_POSITION = 2**63 - 1
+# Files and message documents in these formats are stored whole, up to what one row can hold.
+_WHOLE_ROW = 2**31 - 1
 
 
 def decrypt_indexes(packs: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def unpack_entries(named: DataFrame, chunks: DataFrame) -> DataFrame:
     file_offset = F.least("position", F.lit(_LAST_POSITION)).cast("bigint")
     ranges = named.select(*ENTRY, "path", file_offset, "size")
     ranges = ranges.toDF("pack", "entry_no", "path", "file_offset", "padded_size")
-    cut = with_payloads(ranges, chunks.withColumnRenamed("pack_id", "pack"))
+    cut = with_payloads(ranges, PackBytes(chunks.withColumnRenamed("pack_id", "pack")))
     files = materialize(cut.selectExpr("pack AS pack_id", "entry_no", "path", "payload AS content"))
 
     is_container = detect_format("content", _SIGNATURES).isNotNull()
@@ -80,7 +82,7 @@ def unpack_entries(named: DataFrame, chunks: DataFrame) -> DataFrame:
     )
     origin = F.to_json(F.struct(*ENTRY, "path"))
     containers = _with_data_files(files.where(is_container), files).withColumn("origin", origin)
-    nodes = expand(containers, Unpacker(True, _SIGNATURES, codecs.DECODERS))
+    nodes = expand(containers, Unpacker(True, _SIGNATURES, codecs.DECODERS, row_bytes=_WHOLE_ROW))
     return union_all([_placed(nodes.where(F.col("state") != OPENED)), plain], fill_missing=True)
 
 

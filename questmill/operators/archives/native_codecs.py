@@ -7,8 +7,10 @@ import json
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 from questmill.operators.archives.codecs import Decoder
+from questmill.operators.archives.contents import Content
 
 # The first four bytes of each format.
 WRAPPER, ARCHIVE, SPLIT_ARCHIVE, TEXTURES, MESSAGES = "WRP1", "ARC1", "ARH1", "TEX1", "MSG1"
@@ -16,8 +18,9 @@ WRAPPER, ARCHIVE, SPLIT_ARCHIVE, TEXTURES, MESSAGES = "WRP1", "ARC1", "ARH1", "T
 _CIPHER_BLOCK_BYTES = 64
 
 
-def wrapped_payload(data: bytes) -> Iterator[dict]:
+def wrapped_payload(content: Content) -> Iterator[dict]:
     """After the signature: the payload's size, the stream's size, and a ZLIB stream."""
+    data = content.read()
     size, stream_size = struct.unpack_from("<II", data, 4)
     inflater = zlib.decompressobj()
     payload = inflater.decompress(_bytes_at(data, 12, stream_size), size + 1)
@@ -26,16 +29,22 @@ def wrapped_payload(data: bytes) -> Iterator[dict]:
     yield {"content": payload}
 
 
-def archive_members(header: bytes, data: bytes | None = None) -> Iterator[dict]:
+def archive_members(header: Content, data: Content | None = None) -> Iterator[dict]:
     """A table of each member's name offset, and of its offset and size in the ``data`` file."""
     if data is None:
         raise ValueError("the data file is absent or unreadable")
-    for name_at, offset, size in _table(header, "<III"):
-        yield {"name": _text_at(header, name_at), "content": _bytes_at(data, offset, size)}
+    listing, body = header.read(), data.read()
 
+    def blocks(offset: int, size: int) -> list[bytes]:
+        return [_bytes_at(body, offset, size)]
 
-def message_document(data: bytes) -> Iterator[dict]:
+    for name_at, offset, size in _table(listing, "<III"):
+        yield {"name": _text_at(listing, name_at), "content": partial(blocks, offset, size)}
+
+
+def message_document(content: Content) -> Iterator[dict]:
     """A message file as JSON. A table of id runs is followed by all texts' offsets, 0 for null."""
+    data = content.read()
     runs = _table(data, "<II")
     offsets = _records(data, "<I", 8 + 8 * len(runs), sum(count for _, count in runs))
     ids = (first + step for first, count in runs for step in range(count))

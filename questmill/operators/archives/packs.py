@@ -4,10 +4,12 @@ No pack is ever assembled. An entry is joined to just the chunks that it touches
 of one large pack spread over the whole cluster.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questmill.functions.basics import names_where, quotient, unless_sentinel
+from questmill.functions.basics import any_of, names_where, quotient, unless_sentinel
 from questmill.functions.binary import byte_length, byte_range, concat_in_order
 from questmill.functions.paths import relative_path
 from questmill.operators.common.joins import lookup, narrowed, still_to_do
@@ -16,6 +18,29 @@ from questmill.operators.common.ordering import range_slices, with_max_before
 from questmill.runtime.scratch import materialize
 
 CHUNK_BYTES = 4096
+REGION_CHUNKS = 4096
+CHUNK_KEY = ["pack", "chunk_no"]
+
+# The stretches of a pack's bytes that exist, counted from the start of their region.
+RUNS = "pack string, region bigint, run_start bigint, run_end bigint"
+
+# The chunk ranges of up to this many packs are handed to the Parquet reader as a filter.
+_MAX_PUSHED_RANGES = 100
+
+
+@dataclass(frozen=True)
+class PackBytes:
+    """The ``chunks`` of the packs, with their stored :func:`readable_runs` if there are any."""
+
+    chunks: DataFrame
+    runs: DataFrame | None = None
+    is_bucketed: bool = False
+
+    def capacities(self) -> DataFrame:
+        """Per pack, a ``capacity`` that no readable entry exceeds. Reads no content."""
+        if self.runs is None:
+            return self.chunks.groupBy("pack").agg((F.count("*") * CHUNK_BYTES).alias("capacity"))
+        return self.runs.groupBy("pack").agg(F.expr("sum(run_end - run_start) AS capacity"))
 
 
 def resolve_paths(index: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -23,33 +48,67 @@ def resolve_paths(index: DataFrame, dictionary: DataFrame) -> DataFrame:
     return index.join(dictionary, "path_hash", "left").withColumn("target", relative_path("path"))
 
 
-def with_payloads(
-    entries: DataFrame, chunks: DataFrame, chunk_bytes: int = CHUNK_BYTES
-) -> DataFrame:
+def with_payloads(entries: DataFrame, packs: PackBytes) -> DataFrame:
     """Add each distinct entry's ``payload``, padding included; null if any byte of it is missing.
 
-    Only entries that span several chunks are shuffled a second time, to be put together.
+    Bucketed chunks are read once and stay where they are; only the pieces cut from them move.
+    Other chunks are shuffled, and then only the entries that span several move a second time.
     """
     pieces = (
-        _spans(entries, chunks, chunk_bytes)
+        _spans(entries, packs, CHUNK_BYTES)
         # Chunks compress so well that their file size would tempt Spark into broadcasting them.
-        .join(chunks.hint("merge"), ["pack", "chunk_no"], "left")
+        .join(packs.chunks.hint("merge"), CHUNK_KEY, "left")
         .withColumn("piece", byte_range("content", F.col("span_start"), F.col("span_size")))
     )
-    is_split = F.col("span_size") < F.col("padded_size")
-    only_piece = F.coalesce("piece", F.lit(b"")).alias("payload")
     all_pieces = concat_in_order("piece", "chunk_no").alias("payload")
-    whole = pieces.where(~is_split).select(*entries.columns, only_piece)
-    joined = pieces.where(is_split).groupBy(*entries.columns).agg(all_pieces)
+    if packs.is_bucketed:
+        cut = pieces.groupBy(*entries.columns).agg(all_pieces)
+    else:
+        is_split = F.col("span_size") < F.col("padded_size")
+        only_piece = F.coalesce("piece", F.lit(b"")).alias("payload")
+        whole = pieces.where(~is_split).select(*entries.columns, only_piece)
+        cut = whole.unionByName(pieces.where(is_split).groupBy(*entries.columns).agg(all_pieces))
     is_complete = byte_length("payload") == F.col("padded_size")
-    return whole.unionByName(joined).withColumn("payload", F.when(is_complete, F.col("payload")))
+    return cut.withColumn("payload", F.when(is_complete, F.col("payload")))
 
 
-def with_some_payloads(entries: DataFrame, chunks: DataFrame) -> DataFrame:
-    """As :func:`with_payloads` for a part of the index, shuffling only the chunks that it needs."""
+def with_some_payloads(entries: DataFrame, packs: PackBytes) -> DataFrame:
+    """As :func:`with_payloads` for a part of the index, touching only the chunks that it needs."""
     entries = materialize(entries)
-    needed = _spans(entries, chunks, CHUNK_BYTES).select("pack", "chunk_no")
-    return with_payloads(entries, narrowed(chunks, needed, entries.select("pack")))
+    first = quotient("file_offset", CHUNK_BYTES)
+    last = first + quotient("padded_size", CHUNK_BYTES) + 1
+    chunks = chunks_within(packs.chunks, entries.groupBy("pack").agg(F.min(first), F.max(last)))
+    needed = _spans(entries, replace(packs, chunks=chunks), CHUNK_BYTES).select(CHUNK_KEY)
+    chunks = narrowed(chunks, needed, entries.select("pack"))
+    return with_payloads(entries, replace(packs, chunks=chunks))
+
+
+def chunks_within(chunks: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Let the scan skip what lies outside rows of a pack and its first and last wanted chunk.
+
+    Of many packs only the first and the last name are used. This saves reading and is no exact
+    filter.
+    """
+    pack, few = F.col("pack"), ranges.take(_MAX_PUSHED_RANGES + 1)
+    if len(few) > _MAX_PUSHED_RANGES:
+        return chunks.where(pack.between(*ranges.agg(F.min(pack), F.max(pack)).first()))
+    wanted = [(pack == name) & F.col("chunk_no").between(first, last) for name, first, last in few]
+    return chunks.where(any_of([F.lit(False), *wanted]))
+
+
+def readable_runs(chunks: DataFrame) -> DataFrame:
+    """The ``RUNS`` of the chunks: one row per 16 MiB of a sound pack, and one more per hole.
+
+    Runs end with their region, which bounds every group and gives intervals a key to join on.
+    """
+    start = F.col("chunk_no") % REGION_CHUNKS * CHUNK_BYTES
+    region = quotient("chunk_no", REGION_CHUNKS)
+    spans = chunks.select("pack", region, start, start + byte_length("content"))
+    spans = spans.toDF("pack", "region", "start", "end").where("start < end")
+    starts, ends = (F.sort_array(F.collect_list(name)) for name in ("start", "end"))
+    bounds = F.arrays_zip(F.array_except(starts, ends), F.array_except(ends, starts))
+    regions = spans.groupBy("pack", "region").agg(bounds.alias("runs"))
+    return regions.select("pack", "region", F.inline("runs").alias("run_start", "run_end"))
 
 
 def unpadded_payload() -> Column:
@@ -58,20 +117,22 @@ def unpadded_payload() -> Column:
     return byte_range("payload", 0, size)
 
 
-def with_readability(
-    entries: DataFrame, chunks: DataFrame, chunk_bytes: int = CHUNK_BYTES
-) -> DataFrame:
-    """Add ``is_readable``: whether all of an entry's bytes exist. Shuffles none of those bytes."""
-    sizes = chunks.select("pack", "chunk_no", byte_length("content").alias("chunk_size"))
-    spans = _spans(entries, chunks, chunk_bytes).join(sizes, ["pack", "chunk_no"], "left")
-    is_held = F.col("span_start") + F.col("span_size") <= F.col("chunk_size")
-    bytes_held = F.zeroifnull(F.sum(F.when(is_held, F.col("span_size"))))
+def with_readability(entries: DataFrame, packs: PackBytes) -> DataFrame:
+    """Add ``is_readable``: whether all of an entry's bytes exist. Stored runs spare the chunks."""
+    runs = readable_runs(packs.chunks) if packs.runs is None else packs.runs
+    holds = F.expr(
+        """pack = run_pack AND chunk_no = region
+           AND run_start <= span_start AND span_start + span_size <= run_end"""
+    )
+    spans = _spans(entries, packs, REGION_CHUNKS * CHUNK_BYTES)
+    spans = spans.join(runs.withColumnRenamed("pack", "run_pack"), holds, "left")
+    bytes_held = F.zeroifnull(F.sum(F.when(F.col("run_pack").isNotNull(), F.col("span_size"))))
     return spans.groupBy(*entries.columns).agg(
         (bytes_held == F.col("padded_size")).alias("is_readable")
     )
 
 
-def verify_checksums(index: DataFrame, chunks: DataFrame) -> DataFrame:
+def verify_checksums(index: DataFrame, packs: PackBytes) -> DataFrame:
     """Each entry's actual SHA-256, and how it compares with the one that the index claims."""
     entries = index.select("entry_id", "pack", "file_offset", "padded_size", "checksum")
     computed = F.col("computed_sha256")
@@ -82,7 +143,7 @@ def verify_checksums(index: DataFrame, chunks: DataFrame) -> DataFrame:
         .otherwise("mismatch")
     )
     return (
-        with_payloads(entries, chunks)
+        with_payloads(entries, packs)
         .withColumn("computed_sha256", F.upper(F.sha2("payload", 256)))
         .select("entry_id", "pack", "computed_sha256", status.alias("status"))
     )
@@ -95,14 +156,14 @@ def pending_targets(entries: DataFrame, stored: DataFrame) -> DataFrame:
     return still_to_do(firsts, stored.select(F.col("path").alias("target")), ["target"])
 
 
-def conflicting_targets(entries: DataFrame, chunks: DataFrame) -> DataFrame:
+def conflicting_targets(entries: DataFrame, packs: PackBytes) -> DataFrame:
     """The targets whose readable entries differ in their bytes, with the entry that is unpacked.
 
     Only entries that share their target with another are cut out of their packs.
     """
     named = entries.where(F.col("target").isNotNull()).drop("path", "path_hash", "checksum")
     shared = named.groupBy("target").count().where(F.col("count") > 1)
-    rivals = with_some_payloads(lookup(named, shared, "target", "left_semi"), chunks)
+    rivals = with_some_payloads(lookup(named, shared, "target", "left_semi"), packs)
     return (
         rivals.select("target", "entry_id", "pack", F.sha2(unpadded_payload(), 256).alias("sha256"))
         .where(F.col("sha256").isNotNull())
@@ -145,6 +206,13 @@ def entry_problems(entries: DataFrame) -> DataFrame:
     return entries.select("entry_id", each_problem, "pack", "path_hash", "path")
 
 
+def written_entries(manifest: DataFrame, problems: DataFrame, written: DataFrame) -> DataFrame:
+    """The ``pack`` and ``entry_id`` that each ``path`` of the ``written`` files was cut from."""
+    entries = manifest.select(relative_path("path").alias("path"), "pack", "entry_id")
+    sound = still_to_do(entries.join(written, "path", "semi"), problems, ["entry_id"])
+    return first_per_key(sound, ["path"], ["entry_id"])
+
+
 def pack_totals(entries: DataFrame) -> DataFrame:
     """Per pack: its size, its padding and how much of it has a known path."""
     is_unknown = F.col("path").isNull()
@@ -176,12 +244,11 @@ def layout_issues(index: DataFrame) -> DataFrame:
     )
 
 
-def _spans(entries: DataFrame, chunks: DataFrame, chunk_bytes: int) -> DataFrame:
+def _spans(entries: DataFrame, packs: PackBytes, chunk_bytes: int) -> DataFrame:
     """One row per entry and chunk that it touches, with the span that it needs of that chunk.
 
     An entry that is empty, or larger than its whole pack, keeps one row without a chunk.
     """
-    capacities = chunks.groupBy("pack").agg((F.count("*") * chunk_bytes).alias("capacity"))
     size, skipped = F.col("padded_size"), F.col("file_offset") % chunk_bytes
     steps = F.when(
         size.between(1, F.col("capacity")),
@@ -191,7 +258,7 @@ def _spans(entries: DataFrame, chunks: DataFrame, chunk_bytes: int) -> DataFrame
     span_start = F.when(step == 0, skipped).otherwise(0)
     span_end = F.least(skipped + size - step * chunk_bytes, F.lit(chunk_bytes))
     return (
-        lookup(entries, capacities, "pack")
+        lookup(entries, packs.capacities(), "pack")
         .withColumn("step", F.explode_outer(steps))
         .select(
             *entries.columns,

@@ -9,6 +9,7 @@ from questmill.functions.binary import byte_length
 from questmill.functions.paths import base_name
 from questmill.operators.archives.codecs import DAMAGE, decode_whole, zip_members
 from questmill.operators.archives.containers import TASK_BYTES
+from questmill.operators.archives.contents import Content
 from questmill.operators.common.joins import lookup
 from questmill.operators.common.keyed import first_per_key
 from questmill.runtime.tasks import flat_map_records
@@ -26,12 +27,13 @@ def open_zip_archives(files: DataFrame) -> DataFrame:
 
     def members(file: dict) -> Iterator[dict]:
         try:
-            found = decode_whole(zip_members, [file["content"]], TASK_BYTES)
+            found = decode_whole(zip_members, [Content.of(file["content"])], TASK_BYTES)
         except DAMAGE as error:
             yield {"archive": file["path"], "error": f"ZIP: {error}"}
             return
         for position, member in enumerate(found):
-            yield {**member, "archive": file["path"], "id": position, "path": member["name"]}
+            place = {"archive": file["path"], "id": position, "path": member["name"]}
+            yield {**member, **place, "content": member["content"].read()}
 
     opened = flat_map_records(files.select("path", "content"), members, _ZIP_MEMBERS)
     return opened.withColumn("name", base_name("path", "\\"))

@@ -9,20 +9,25 @@ from pyspark.sql import functions as F
 from questmill.functions.paths import base_name, folder_of, work_unit
 from questmill.operators.archives import containers, files, lineage, packs, settings_archives
 from questmill.operators.archives.containers import Unpacker
-from questmill.operators.common.joins import still_to_do
+from questmill.operators.common.joins import lookup
+from questmill.plans.packs import unpack_archives
 from questmill.runtime.actions import run_together
-from questmill.runtime.scratch import materialize
+from questmill.runtime.scratch import fresh_folder, materialize
 from questmill.sources.csv_files import read_csv, write_csv
 from questmill.sources.file_store import FileStore
 from questmill.sources.file_tree import scan_files, write_files
-from questmill.sources.keyed_table import KeyedTable
+from questmill.sources.leaf_store import LEAVES, LeafStore
 from questmill.sources.outputs import OutputFolder, parquet_write
+from questmill.sources.pack_store import pack_bytes
 from questmill.sources.tables import Tables
 from questmill.sources.work_log import UNIT_FOLDER, UNITS_PER_SHARE, WorkLog
 
 SETTINGS_ARCHIVE = "regulation.bin"
 HEAD_BYTES = 64
-LEAVES = "path string, root_path string, size bigint, sha256 string, copies bigint, content binary"
+FINAL_FILES = """
+    path string, root_path string, pack string, entry_id bigint, fmt string, size bigint,
+    sha256 string, copies bigint
+"""
 
 
 def unpack_settings_archives(
@@ -65,14 +70,9 @@ def trace_containers(
     skips what is finished. It is then consolidated into one table. Damaged containers are reported
     and list no contents.
     """
-    staged = _working_files(spark, data_dir, unpacked_dir).withColumn(
-        "folder", _traced_with("path")
-    )
     output = OutputFolder.for_job(spark, out_dir, "trace_containers")
-    log = WorkLog(output.child("folders"), "folder")
-    for share in log.pending_shares(staged, folders_per_share):
-        _trace_share(log.rows_of(share, staged), share, log)
-    output.publish(lineage=log.output.read("lineage", lineage.EDGES))
+    traced = _trace(_working_files(spark, data_dir, unpacked_dir), output, folders_per_share)
+    output.publish(lineage=traced.read("lineage", lineage.EDGES))
     return output.read_latest("lineage", lineage.EDGES)
 
 
@@ -86,18 +86,50 @@ def extract_containers(
     """
     nodes = _nodes(_working_files(spark, data_dir, unpacked_dir), keep_content=True)
     output = OutputFolder.for_job(spark, out_dir, "extract_containers")
-    store = KeyedTable(output.child("store"), ["path"], LEAVES)
-    changed = still_to_do(
-        lineage.winning_leaves(nodes), store.read(), ["path", "root_path", "sha256", "copies"]
-    )
+    store, winners = LeafStore(output.child("store")), lineage.winning_leaves(nodes)
+    store.add_chunks(winners, containers.leaf_chunks(nodes))
     run_together(
         spark,
-        lambda: store.upsert(f"run-{len(store.output.commits)}", changed),
+        lambda: store.update(winners),
         lambda: output.publish(damaged=containers.damaged_containers(nodes)),
     )
     return store.read().drop("content")
 
 
+def unpack_all_stages(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    unpacked_dir: str | None = None,
+    indexed_dir: str | None = None,
+    units_per_share: int = UNITS_PER_SHARE,
+) -> DataFrame:
+    """Unpack the packs and then all containers, and trace every final file back to its pack.
+
+    The first stage is ``unpack_archives``, into ``unpacked_dir`` or else ``out_dir``. The second
+    expands what that stored together with the staged files, which have no pack. It stores the last
+    leaf of each path, the lineage of every member and a report of damaged containers. A restart
+    skips the packs and folders that are finished.
+    """
+    unpacked_dir = unpacked_dir or out_dir or fresh_folder(spark, "unpacked")
+    manifest = unpack_archives(spark, data_dir, unpacked_dir, units_per_share, indexed_dir)
+    unpacked = OutputFolder.of_earlier_job(spark, unpacked_dir, "unpack_archives")
+    problems = unpacked.child("packs").read("problems", "entry_id bigint")
+    sources = packs.written_entries(manifest, problems, FileStore(unpacked.child("store")).read())
+
+    output = OutputFolder.for_job(spark, out_dir, "unpack_all_stages")
+    store = LeafStore(output.child("store"))
+    traced = _trace(_working_files(spark, data_dir, unpacked_dir), output, units_per_share, store)
+    winners = lineage.merge_winners(traced.read("leaves", f"{LEAVES}, fmt string"))
+    store.update(winners)
+    roots = sources.withColumnRenamed("path", "root_path")
+    output.publish(
+        files=lookup(winners.drop("content"), roots, "root_path"),
+        lineage=traced.read("lineage", lineage.EDGES),
+    )
+    return output.read_latest("files", FINAL_FILES)
+
+
 def damaged_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the containers, at any depth, that cannot be read completely and need fetching again."""
     nodes = _nodes(Tables(spark, data_dir).stage_files)
@@ -119,11 +151,14 @@ def format_by_folder(spark: SparkSession, data_dir: str, file_format: str = "flv
     return lineage.format_by_folder(_edges(spark, data_dir), file_format)
 
 
-def pack_contents_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_contents_census(
+    spark: SparkSession, data_dir: str, indexed_dir: str | None = None
+) -> DataFrame:
     """Count the leaf formats in each pack, straight from its raw bytes through all containers."""
     tables = Tables(spark, data_dir)
     named = tables.pack_index.join(tables.path_dictionary, "path_hash", "left_semi")
-    payloads = packs.with_payloads(named.drop("path_hash", "checksum"), tables.pack_chunks)
+    source = pack_bytes(tables, indexed_dir)
+    payloads = packs.with_payloads(named.drop("path_hash", "checksum"), source)
     contents = payloads.where(F.col("payload").isNotNull()).select(
         F.col("pack").alias("origin"), packs.unpadded_payload().alias("content")
     )
@@ -175,13 +210,30 @@ def _traced_with(path: str) -> Column:
     return work_unit(folder_of(path))
 
 
-def _trace_share(staged: DataFrame, share: DataFrame, log: WorkLog) -> None:
-    nodes = _nodes(staged)
+def _trace(
+    staged: DataFrame, output: OutputFolder, folders_per_share: int, store: LeafStore | None = None
+) -> OutputFolder:
+    """Expand the folders that are not finished yet, and give the commits of all of them."""
+    staged = staged.withColumn("folder", _traced_with("path"))
+    log = WorkLog(output.child("folders"), "folder")
+    for share in log.pending_shares(staged, folders_per_share):
+        _trace_share(log.rows_of(share, staged), share, log, store)
+    return log.output
+
+
+def _trace_share(
+    staged: DataFrame, share: DataFrame, log: WorkLog, store: LeafStore | None
+) -> None:
+    """Commit a share's ``lineage`` and ``damaged``, and with a store its winning ``leaves``."""
+    nodes = _nodes(staged, keep_content=store is not None)
     edges = lineage.lineage_edges(nodes).withColumn("folder", _traced_with("origin"))
-    per_unit = log.by_unit(edges, "origin", "dst_path").write.partitionBy(UNIT_FOLDER)
+    tables = {
+        "lineage": log.by_unit(edges, "origin", "dst_path").write.partitionBy(UNIT_FOLDER),
+        "damaged": containers.damaged_containers(nodes),
+    }
+    if store:
+        tables["leaves"] = lineage.winning_leaves(nodes)
+        store.add_chunks(tables["leaves"], containers.leaf_chunks(nodes))
     with log.finish(share) as commit:
-        run_together(
-            staged.sparkSession,
-            lambda: per_unit.parquet(commit.folder("lineage")),
-            parquet_write(containers.damaged_containers(nodes), commit.folder("damaged")),
-        )
+        writes = (parquet_write(rows, commit.folder(name)) for name, rows in tables.items())
+        run_together(staged.sparkSession, *writes)

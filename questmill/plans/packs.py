@@ -1,20 +1,31 @@
-"""Unpacking archive packs, and reports on their index."""
+"""Unpacking archive packs, and reports on their index.
 
+Jobs that take an ``indexed_dir`` read the packs' bytes as ``index_packs`` stored them there. Those
+that take an ``unpacked_dir`` read the manifest that ``unpack_archives`` published there; as that is
+sorted by path, a directory costs only its own part of it.
+"""
+
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questmill.operators.archives import directories, files, packs
-from questmill.operators.common.joins import narrowed, union_all
+from questmill.operators.archives.packs import PackBytes
+from questmill.operators.common.joins import narrowed, still_to_do, union_all
 from questmill.runtime.actions import run_together
-from questmill.runtime.scratch import materialize
+from questmill.runtime.scratch import fresh_folder, materialize
 from questmill.sources.csv_files import parse_csv_files, read_csv, write_csv
 from questmill.sources.file_store import FileStore, with_digests
 from questmill.sources.outputs import OutputFolder, empty_table, parquet_write
+from questmill.sources.pack_store import pack_bytes, store_packs
 from questmill.sources.tables import Tables
 from questmill.sources.work_log import UNIT_FOLDER, UNITS_PER_SHARE, WorkLog
 
+BUCKET_BYTES = 1 << 30
+
 LOGGED_MANIFEST = """
     pack string, path string, size bigint, actual_size bigint, on_disk_size bigint,
     checksum string, path_hash decimal(20,0), file_offset bigint
@@ -22,17 +33,35 @@ LOGGED_MANIFEST = """
 MANIFEST = f"entry_id bigint, {LOGGED_MANIFEST}, stored_sha256 string"
 
 
+def index_packs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store the packs so that later jobs need not shuffle them; return the runs of their bytes.
+
+    The chunks are shuffled once, into ``buckets`` files of by default a gigabyte each. A pack with
+    more than one run in a region has holes.
+    """
+    chunks = Tables(spark, data_dir).pack_chunks
+    if not buckets:
+        needed = math.ceil(chunks.count() * packs.CHUNK_BYTES / BUCKET_BYTES)
+        allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = min(max(needed, spark.sparkContext.defaultParallelism), allowed)
+    return store_packs(chunks, out_dir, buckets).runs
+
+
 def unpack_archives(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     packs_per_share: int = UNITS_PER_SHARE,
+    indexed_dir: str | None = None,
 ) -> DataFrame:
     """Unpack every pack into a file store and publish a manifest sorted by path.
 
     A target that is already staged or stored keeps its content; any other gets the bytes of its
     first readable entry, in whichever pack that lies. Each pack gets a CSV manifest and a report
-    of its unknown hashes and unreadable entries. A restart skips the packs that have a manifest.
+    of its unknown hashes and unreadable entries. A restart skips the packs that have a manifest,
+    and knows from the stored runs of bytes which entries are readable.
     """
     tables = Tables(spark, data_dir)
     output = OutputFolder.for_job(spark, out_dir, "unpack_archives")
@@ -41,11 +70,14 @@ def unpack_archives(
 
     shares = log.pending_shares(tables.pack_index, packs_per_share)
     if shares:
-        entries = materialize(packs.with_readability(_entries(tables), tables.pack_chunks))
+        source = pack_bytes(tables, indexed_dir)
+        if source.runs is None:
+            source = replace(source, runs=_stored_runs(tables, output.child("index")))
+        entries = materialize(packs.with_readability(_entries(tables), source))
         targets = log.rows_of(union_all(shares), entries).select(F.col("target").alias("path"))
         staged = materialize(with_digests(narrowed(tables.stage_files, targets)).drop("content"))
         for share in shares:
-            _unpack_share(entries, tables.pack_chunks, staged, share, store, log)
+            _unpack_share(entries, source, staged, share, store, log)
 
     folders = [commit.folder("manifests") for commit in log.output.commits]
     parts = (
@@ -87,10 +119,12 @@ def pending_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def conflicting_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def conflicting_entries(
+    spark: SparkSession, data_dir: str, indexed_dir: str | None = None
+) -> DataFrame:
     """Find the paths for which the packs hold different contents, of which an unpack keeps one."""
     tables = Tables(spark, data_dir)
-    return packs.conflicting_targets(_entries(tables), tables.pack_chunks)
+    return packs.conflicting_targets(_entries(tables), pack_bytes(tables, indexed_dir))
 
 
 def pack_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +132,12 @@ def pack_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return packs.pack_totals(_entries(Tables(spark, data_dir)))
 
 
-def verify_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_checksums(
+    spark: SparkSession, data_dir: str, indexed_dir: str | None = None
+) -> DataFrame:
     """Hash the bytes of every entry and compare them with the checksum in the index."""
     tables = Tables(spark, data_dir)
-    return packs.verify_checksums(tables.pack_index, tables.pack_chunks)
+    return packs.verify_checksums(tables.pack_index, pack_bytes(tables, indexed_dir))
 
 
 def pack_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,15 +146,37 @@ def pack_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def browse_directory(
-    spark: SparkSession, data_dir: str, prefixes: Sequence[str] = ("/", "/map/")
+    spark: SparkSession,
+    data_dir: str,
+    prefixes: Sequence[str] = ("/", "/map/"),
+    unpacked_dir: str | None = None,
 ) -> DataFrame:
     """Summarize what lies directly in some directories of the packs, as a browser would."""
-    return directories.summarize_children(_entries(Tables(spark, data_dir)), prefixes)
+    return directories.summarize_children(_listed(spark, data_dir, unpacked_dir), prefixes)
 
 
-def list_under_prefix(spark: SparkSession, data_dir: str, prefix: str = "/map/") -> DataFrame:
+def list_under_prefix(
+    spark: SparkSession, data_dir: str, prefix: str = "/map/", unpacked_dir: str | None = None
+) -> DataFrame:
     """List all entries below a directory, numbered in browsing order for paging."""
-    return directories.list_entries(_entries(Tables(spark, data_dir)), prefix)
+    return directories.list_entries(_listed(spark, data_dir, unpacked_dir), prefix)
+
+
+def browse_published_manifest(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    unpacked_dir: str | None = None,
+    directory: str | None = None,
+) -> DataFrame:
+    """Browse what an unpack has really stored: the children of one directory, or of all.
+
+    Needs nothing but the manifest in ``unpacked_dir``. Without one, ``data_dir`` is unpacked first.
+    """
+    if not unpacked_dir:
+        if not data_dir:
+            raise ValueError("name a data folder or the folder of an earlier unpack")
+        unpack_archives(spark, data_dir, unpacked_dir := fresh_folder(spark, "unpacked"))
+    return directories.stored_children(_published_manifest(spark, unpacked_dir), directory)
 
 
 def directory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +193,30 @@ def _entries(tables: Tables) -> DataFrame:
     return packs.resolve_paths(tables.pack_index, tables.path_dictionary)
 
 
+def _published_manifest(spark: SparkSession, unpacked_dir: str) -> DataFrame:
+    output = OutputFolder.of_earlier_job(spark, unpacked_dir, "unpack_archives")
+    return output.read_latest("manifest", MANIFEST)
+
+
+def _listed(spark: SparkSession, data_dir: str, unpacked_dir: str | None) -> DataFrame:
+    if unpacked_dir:
+        return _published_manifest(spark, unpacked_dir)
+    return _entries(Tables(spark, data_dir))
+
+
+def _stored_runs(tables: Tables, index: OutputFolder) -> DataFrame:
+    """The runs of all packs. Only the chunks of packs that the index lacks are read for it."""
+    chunks = tables.pack_chunks
+    if index.commits:
+        known = index.read("runs", packs.RUNS)
+        new = still_to_do(tables.pack_index.select("pack").distinct(), known, ["pack"])
+        chunks = packs.chunks_within(chunks, new.select("pack", F.lit(0), F.lit(2**63 - 1)))
+        index.publish(runs=still_to_do(packs.readable_runs(chunks), known, ["pack"]))
+    else:
+        index.publish(runs=packs.readable_runs(chunks))
+    return index.read("runs", packs.RUNS)
+
+
 def _by_path(manifest: DataFrame, *tie_breakers: str) -> DataFrame:
     """Sorted by path, nulls last. The tie-breakers let the many null paths span partitions."""
     return manifest.orderBy(F.asc_nulls_last("path"), *tie_breakers)
@@ -142,7 +224,7 @@ def _by_path(manifest: DataFrame, *tie_breakers: str) -> DataFrame:
 
 def _unpack_share(
     entries: DataFrame,
-    chunks: DataFrame,
+    source: PackBytes,
     staged: DataFrame,
     share: DataFrame,
     store: FileStore,
@@ -153,7 +235,9 @@ def _unpack_share(
     rivals = entries.where("is_readable").join(own.select("target").distinct(), "target", "semi")
     wanted = packs.pending_targets(rivals, store.together_with_digests(staged))
     ranges = wanted.select(F.col("target").alias("path"), "pack", "file_offset", "padded_size")
-    store.add(packs.with_some_payloads(ranges, chunks).withColumnRenamed("payload", "content"))
+    cut = packs.with_some_payloads(ranges, source)
+    gone = F.raise_error(F.concat(F.lit("bytes have gone since indexing, from pack "), "pack"))
+    store.add(cut.withColumn("content", F.coalesce("payload", gone)))
 
     manifests = log.by_unit(packs.manifest(own, store.together_with_digests(staged)), "entry_id")
     with log.finish(share) as commit:

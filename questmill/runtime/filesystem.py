@@ -1,7 +1,22 @@
 """Folder operations on whatever file system Spark itself reads and writes."""
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Schemes of Hadoop's connectors, and what PyArrow calls the same stores.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(location: str) -> str:
+    """A URI that Spark understands, as PyArrow spells it."""
+    scheme, colon, rest = location.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}{colon}{rest}"
+
+
+def arrow_filesystem(location: str) -> tuple[fs.FileSystem, str]:
+    """The store at a URI for use within a Python task, and the URI's path in it."""
+    return fs.FileSystem.from_uri(arrow_uri(location))
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``."""

@@ -3,20 +3,24 @@
 import bz2
 import gzip
 import hashlib
+import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from questmill import duckdb_sql
 from questmill.functions.formats import CONTAINER_SIGNATURES, Signature
 from questmill.operators.archives.codecs import DECODERS
-from questmill.operators.archives.containers import Unpacker, expand
+from questmill.operators.archives.containers import ROW_BYTES, Unpacker, expand
 from questmill.plans import containers, packs
 from questmill.sources import file_tree
 from questmill.sources.file_store import FileStore
+from questmill.sources.leaf_store import LeafStore
 from questmill.sources.outputs import OutputFolder
 from questmill.sources.tables import STAGE_FILES
 from tests import container_model
@@ -33,6 +37,7 @@ from tests.support import (
     tar_of,
     zip_of,
 )
+from tests.tiny_game import sha
 
 # Made-up containers, some of them damaged on purpose.
 INNER = tar_of(
@@ -161,6 +166,95 @@ def test_deferring_nested_containers_to_further_passes_changes_nothing(spark):
     assert_rows(level_by_level, expand(files, Unpacker(keep_content=True)))
 
 
+@pytest.mark.parametrize(
+    "wrap",
+    [
+        gzip.compress,
+        lambda data: zlib.compress(tar_of(("small", b"x"), ("big", data))),
+        lambda data: gzip.compress(zip_of(("t", tar_of(("big", data), ("cut", b"\x1f\x8b"))))),
+    ],
+)
+def test_a_member_far_larger_than_a_task_is_unpacked_in_bounded_memory(wrap):
+    leaf = b"DDS " + bytes(range(251)) * 200_000
+    root = {"origin": "file", "names": [], "positions": [], "content": wrap(leaf)}
+    stored, leaves = hashlib.sha256(), []
+    tracemalloc.start()
+    try:
+        for node in Unpacker(keep_content=True, task_bytes=1 << 20, row_bytes=1 << 20).walk(root):
+            if node["state"] == "chunk":
+                stored.update(node["content"])
+            elif node["size"] == len(leaf):
+                leaves.append((node["state"], node["head"][:4], node["sha256"]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert leaves == [("leaf", b"DDS ", sha(leaf))] and stored.hexdigest() == sha(leaf)
+    assert peak < len(leaf) / 8
+
+
+def test_containers_read_as_streams_give_the_same_nodes():
+    noise = random.Random(1).randbytes(700_000)
+    inner = zip_of(("noise", noise), ("t.tar", tar_of(("a", noise), ("b", b"")))) + bytes(99_999)
+    padded = gzip.compress(tar_of(("first.zip", inner), ("second.zip", inner))) + bytes(9)
+
+    def nodes(content: bytes, **bounds: int) -> list[dict]:
+        root = {"origin": "file", "names": [], "positions": [], "content": content}
+        return list(Unpacker(**bounds).walk(root))
+
+    for content in (*ODD_FILES.values(), padded):
+        assert nodes(content, task_bytes=0, row_bytes=0) == nodes(content)
+    assert Counter(node["state"] for node in nodes(padded)) == {"opened": 6, "leaf": 6}
+
+
+def test_large_leaves_are_stored_once_as_chunks(spark, make_tables, out_dir):
+    big, loser = bytes(range(251)) * (ROW_BYTES // 200), bytes(ROW_BYTES + 1)
+    files = {"a.zip": zip_of(("big", loser), ("big", big), ("twin", big), ("small", b""))}
+    data_dir = make_tables(stage_files=staged(files))
+    expected = {"big": big, "twin": big, "small": b""}
+    for _ in range(2):
+        listed = containers.extract_containers(spark, data_dir, out_dir)
+        assert_rows(listed.select("path", "sha256"), [(p, sha(expected[p])) for p in expected])
+    output, stored = OutputFolder(spark, f"{out_dir}/extract_containers/store"), defaultdict(bytes)
+    for path, _, chunk in sorted(LeafStore(output).contents().collect()):
+        stored[path] += chunk
+    assert stored == expected
+    chunks = output.child("large").read("chunks", "content binary")
+    assert_rows(chunks.agg(F.sum(F.length("content"))), [(len(big),)])
+
+
+def test_all_stages_trace_each_final_file_to_its_pack_across_a_stop(
+    spark, small_dir, out_dir, monkeypatch
+):
+    sql = f"""
+        SELECT path, payload, pack, entry_id FROM ({duckdb_sql.statement("entry_payloads")})
+        JOIN pack_index USING (entry_id) JOIN path_dictionary USING (path_hash) ORDER BY entry_id
+    """
+    files, sources = staged_files(small_dir), defaultdict(lambda: (None, None))
+    for path, payload, *source in run_sql(small_dir, sql)[1]:
+        if (target := path.removeprefix("/")) not in files:
+            files[target], sources[target] = payload, source
+    model = container_model.unpack(files)
+    copies = Counter(path for path, _, _ in model.leaves)
+    expected = {
+        path: (path, root, *sources[root], container_model.label_of(data), len(data), sha(data))
+        for path, root, data in model.leaves
+    }
+    assert len({row[2] is None for row in expected.values()}) == 2
+
+    folders = {"out_dir": out_dir, "unpacked_dir": f"{out_dir}/first", "units_per_share": 20}
+    stop_at_call(monkeypatch, containers, "_trace_share", 2)
+    with pytest.raises(Stopped):
+        containers.unpack_all_stages(spark, small_dir, **folders)
+    result = containers.unpack_all_stages(spark, small_dir, **folders)
+    assert_rows(result, [(*row, copies[path]) for path, row in expected.items()])
+    output = OutputFolder(spark, f"{out_dir}/unpack_all_stages")
+    stored = LeafStore(output.child("store")).contents().select("path", F.sha2("content", 256))
+    assert_rows(stored, [(path, row[-1]) for path, row in expected.items()])
+    assert_rows(published(spark, output.root, "lineage"), model.edges)
+    assert output.child("folders").read("damaged", "origin string").count() == len(model.damaged)
+    assert len(OutputFolder(spark, f"{out_dir}/first/unpack_archives/packs").commits) == 1
+
+
 def test_depth_has_no_limit(spark):
     data = b"core"
     for _ in range(1500):
@@ -173,7 +267,7 @@ def test_depth_has_no_limit(spark):
 def test_a_container_within_itself_is_one_damaged_row(spark, task_bytes):
     # A made-up format in which two files hold each other, the second also two equal empty ones.
     inside = {b"@a": [b"@b"], b"@b": [b"@none", b"@a", b"@none"], b"@none": []}
-    decoders = {"RING": lambda data: [{"content": content} for content in inside[data]]}
+    decoders = {"RING": lambda data: [{"content": content} for content in inside[data.read()]]}
     unpacker = Unpacker(False, [Signature("RING", b"@")], decoders, task_bytes)
     nodes = expand(as_files(spark, {"ring": b"@a"}), unpacker)
     assert nodes.count() == 5
@@ -191,7 +285,7 @@ def test_a_tar_that_ends_before_its_first_zero_block_is_damaged(spark):
 def test_another_format_can_be_plugged_in(spark):
     unpacker = Unpacker(
         signatures=(*CONTAINER_SIGNATURES, Signature("BZIP2", b"BZh")),
-        decoders={**DECODERS, "BZIP2": lambda data: [{"content": bz2.decompress(data)}]},
+        decoders={**DECODERS, "BZIP2": lambda data: [{"content": bz2.decompress(data.read())}]},
     )
     nodes = expand(as_files(spark, {"a": bz2.compress(zip_of(("b", b"c")))}), unpacker)
     assert_rows(nodes.where("state = 'leaf'").select("names", "head"), [(["b"], b"c")])
@@ -292,7 +386,17 @@ def test_a_tree_is_walked_in_several_passes_and_read_in_chunks(spark, tmp_path):
         for path, data in files.items()
         for n in range(0, len(data), 20)
     ]
-    assert_rows(file_tree.scan_chunks(spark, root, chunk_bytes=20, chunks_per_read=2), chunks)
+    listing = file_tree.list_files(spark, root)
+    assert_rows(file_tree.read_chunks(listing, root, chunk_bytes=20, chunks_per_read=2), chunks)
+
+
+def test_files_are_dealt_to_tasks_by_their_bytes(spark, tmp_path):
+    tasks = spark.sparkContext.defaultParallelism
+    for number, size in enumerate([4 << 20] * (tasks - 1) + [1 << 18] * 15):
+        (tmp_path / f"{number:04d}").write_bytes(bytes(size))
+    read = file_tree.scan_files(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    loads = [size for _, size in read.groupBy("task").agg(F.sum(F.length("content"))).collect()]
+    assert len(loads) == tasks and max(loads) < 1.2 * min(loads)
 
 
 def test_files_are_never_written_outside_a_fresh_tree(spark, tmp_path):

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from questmill.operators.archives.packs import with_some_payloads
+from questmill.operators.archives.packs import PackBytes, with_some_payloads
 from questmill.plans import icons, packs
 from questmill.plans.store import load_folder, rebuild_stored_files
 from questmill.sources.file_store import FileStore
@@ -51,6 +51,24 @@ def test_a_folder_is_loaded_and_a_rerun_reflects_its_present_files(spark, tmp_pa
         load_folder(spark, str(tmp_path / "mistyped"))
 
 
+def test_files_with_one_stem_are_never_merged(spark, tmp_path):
+    names = {
+        "packs/Data0.bdt": "Data0",
+        "packs/Data0.bhd": "Data0.bhd",
+        "packs/Data0.bhd.bdt": "Data0.bhd.bdt",
+        "packs/sd/Data0.bin": "sd/Data0",
+        "lists/boss.txt": "boss",
+        "lists/boss.bak": "boss.bak",
+        "lists/area": "area",
+        "lists/area.txt": "area.txt",
+    }
+    for name in names:
+        (path := tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(name)
+    loaded = load_folder(spark, str(tmp_path)).select("name", "position", "sha256")
+    assert_rows(loaded, [(name, 0, sha(path.encode())) for path, name in names.items()])
+
+
 def test_only_the_requested_files_are_made_anew(spark, make_tables, out_dir):
     old = {"a": b"old", "b": b"b", "c": b"old", "other": b"", icon(1): b"old", icon(2): b"old"}
     data_dir = make_tables(
@@ -97,7 +115,7 @@ def test_packs_whose_long_names_start_alike_get_their_own_manifests(spark, make_
 def test_a_few_entries_shuffle_only_the_chunks_that_they_touch(spark, medium_dir):
     tables = Tables(spark, medium_dir)
     entry = tables.pack_index.where("padded_size BETWEEN 1 AND 4096").orderBy("entry_id").limit(1)
-    moved = shuffled_rows(with_some_payloads(entry, tables.pack_chunks))
+    moved = shuffled_rows(with_some_payloads(entry, PackBytes(tables.pack_chunks)))
     assert 1 <= sum(rows for columns, rows in moved if re.search(r"\bcontent#", columns)) <= 4
     moved = shuffled_rows(packs.conflicting_entries(spark, medium_dir))
     most = max(rows for columns, rows in moved if re.search(r"\bcontent#", columns))
