@@ -3,6 +3,7 @@
 Each page scores its containers and votes for the best, named by its path of tags and classes with
 numbers left out. Spark counts the votes per host. Every page is then extracted at its host's
 winning paths, which corrects pages on which, say, a long discussion outweighs a short article.
+The same count finds the doubtful boxes that recur word for word within a host's articles.
 """
 
 import json
@@ -21,6 +22,9 @@ from questmill.llm.url_filter import url_parts
 from questmill.operators.common.joins import balanced_join, lookup
 
 _SIBLING_NUMBER = re.compile(r":\d+")
+# A vote against a box is this sign and the hash of its text; no path starts so.
+_BOX = "#"
+_MIN_BOX_VOTES = 3
 
 
 def extract_main_text(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
@@ -32,22 +36,27 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
 
     A path wins with at least ``min_share`` of its host's votes. Equal texts vote once, so neither
     copies of a page nor a long notice on every page can win. Of several winners a page takes the
-    one with the greatest score times squared share, the last by name among equals. A page that has
-    none of the winning paths, or no host, takes its own best. Where there is no article, as for a
-    null ``html``, the text is empty and the path null.
+    one with the greatest score times squared share, then share, then the last by name. A page that
+    has none of the winning paths, or no host, takes its own best. Where there is no article, as for
+    a null ``html``, the text is empty and the path null.
+
+    Within the article, a list of links or a box with a suspicious name is kept, unless its very
+    text is in ``min_share`` of the host's articles and in at least three. A very long page is
+    parsed whole by one task, which needs some hundred bytes for each of its tags.
     """
     host = F.nullif(url_parts("url")[0], F.lit(""))
     voters = pages.select(host.alias("key"), "html").dropna()
-    votes = add_columns(voters, ["html"], lambda: _vote, "path string, digest binary")
-    votes = votes.drop("html").dropna().distinct().groupBy("key", "path").count()
+    ballots = add_columns(voters, ["html"], lambda: _vote, "votes array<string>, digest binary")
+    votes = ballots.select("key", "digest", F.explode("votes").alias("name")).distinct()
+    is_path, count = ~F.col("name").startswith(_BOX), F.col("count")
     with workspace(pages.sparkSession) as scratch:
-        votes = store(votes, scratch)
-        totals = votes.groupBy("key").agg(F.sum("count").alias("total"))
-        shares = lookup(votes, totals, "key").withColumn("share", F.col("count") / F.col("total"))
-        by_path = F.to_json(F.map_from_entries(F.collect_list(F.struct("path", "share"))))
-        winning = shares.where(F.col("share") >= min_share).groupBy("key")
-        winners = store(winning.agg(by_path.alias("content_path")))
-    guided = attach(pages, host, winners, balanced_join)
+        votes = store(votes.groupBy("key", "name").count(), scratch)
+        totals = votes.where(is_path).groupBy("key").agg(F.sum(count).alias("total"))
+        shares = lookup(votes.where(is_path | (count >= _MIN_BOX_VOTES)), totals, "key")
+        share = count / F.col("total")
+        by_name = F.to_json(F.map_from_entries(F.collect_list(F.struct("name", share))))
+        winners = shares.where(share >= min_share).groupBy("key").agg(by_name.alias("content_path"))
+        guided = attach(pages, host, winners, balanced_join)
     schema = "text string, content_path string"
     return add_columns(guided, ["html", "content_path"], lambda: _extract, schema)
 
@@ -58,17 +67,25 @@ def _parse(htmls: pa.Array) -> Iterator[Page]:
 
 
 def _vote(htmls: pa.Array) -> tuple:
-    def vote(page: Page) -> tuple[str | None, bytes | None]:
-        path = page.best_path()
-        return path, None if path is None else xxhash.xxh64_digest(page.text_at(path).encode())
+    def vote(page: Page) -> tuple[list[str], bytes | None]:
+        if (path := page.best_path()) is None:
+            return [], None
+        boxes = map(_box_name, page.doubts_at(path))
+        return [path, *boxes], xxhash.xxh64_digest(page.text_at(path).encode())
 
     return tuple(zip(*map(vote, _parse(htmls))))
 
 
+def _box_name(text: str) -> str:
+    return _BOX + xxhash.xxh64_hexdigest(text.encode())
+
+
 def _extract(htmls: pa.Array, winners: pa.Array) -> tuple:
-    def extract(page: Page, shares: str | None) -> tuple[str, str | None]:
-        path = _choose_path(page, json.loads(shares or "{}"))
-        return "" if path is None else page.text_at(path), path
+    def extract(page: Page, won: str | None) -> tuple[str, str | None]:
+        shares = json.loads(won or "{}")
+        if (path := _choose_path(page, shares)) is None:
+            return "", None
+        return page.text_at(path, is_furniture=lambda text: _box_name(text) in shares), path
 
     return tuple(zip(*map(extract, _parse(htmls), winners.to_pylist())))
 
@@ -76,11 +93,15 @@ def _extract(htmls: pa.Array, winners: pa.Array) -> tuple:
 def _choose_path(page: Page, shares: dict[str, float]) -> str | None:
     own = page.best_path()
     present = {path: share for path, share in shares.items() if page.score_at(path) is not None}
-    if own is None or not present:
+    if not present:
         return own
-    # An extra box may shift the article among its siblings; it keeps half of the votes there.
-    shape = _SIBLING_NUMBER.sub("", own)
-    alike = [share for path, share in present.items() if _SIBLING_NUMBER.sub("", path) == shape]
-    present.setdefault(own, max(alike, default=0) / 2)
-    merit, path = max((page.score_at(path) * share**2, path) for path, share in present.items())
-    return path if merit else None
+    if own is not None:
+        # An extra box may shift the article among its siblings; it keeps half of the votes there.
+        shape = _SIBLING_NUMBER.sub("", own)
+        alike = [share for path, share in present.items() if _SIBLING_NUMBER.sub("", path) == shape]
+        if alike:
+            present.setdefault(own, max(alike) / 2)
+    ranked = [(page.score_at(path) * share**2, share, path) for path, share in present.items()]
+    merit, _, path = max(ranked)
+    # Without any merit, the host still knows better than a wrapper that looks like furniture.
+    return path if merit or page.text_at(path) else None

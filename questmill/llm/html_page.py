@@ -1,7 +1,13 @@
-"""One parsed web page: its containers by path, their scores, and the text of any of them."""
+"""One parsed web page: its containers by path, their scores, and the text of any of them.
+
+*Furniture* is what surrounds an article, and is never part of its text. An element that only may be
+furniture, by one word of its name or by its many links, is *doubtful*. That keeps it from being
+taken for the article, but within the article it stays unless the caller knows better.
+"""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -13,6 +19,9 @@ _BLOCKS = _CONTAINERS | set(
     h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre summary table tbody tfoot th thead tr
     ul""".split()
 )
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Blocks whose names mostly speak of their own subject or of their role in a table.
+_SELF_NAMED = _HEADINGS | set("caption pre tbody td tfoot th thead tr".split())
 # Elements without content.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that pages may as well leave out.
@@ -21,15 +30,25 @@ _IMPLIED = {"html", "head", "body"}
 _INVISIBLE = set("audio button canvas datalist noscript object select svg template video".split())
 # Elements that surround an article.
 _FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-# Words in a class, id or role that mark what surrounds an article.
-_FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog aside banner
-    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
-    copyright dialog discussion disqus foot footer gdpr header masthead menu menubar modal nav
-    navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+# Words in a class, id or role that mark an advert, other certain furniture, and likely furniture.
+_ADVERT_WORDS = set("ad ads adsbygoogle advert adverts advertisement sponsored".split())
+_CERTAIN_WORDS = _ADVERT_WORDS | set(
+    """alertdialog breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus
+    gdpr newsletter pager pagination popup promo replies signup""".split()
+)
+_FURNITURE_WORDS = _CERTAIN_WORDS | set(
+    """advertising alert aside banner complementary copyright dialog discussion foot footer header
+    masthead menu menubar modal nav navbar navigation notice recommended related reply share sharing
+    sidebar social sponsor subscribe toolbar topbar widget""".split()
+)
+# Words that name a part of the layout which may hold the whole page, and any part of it.
+_WRAPPER_WORDS = set("container content layout main page wrap wrapper".split())
+_LAYOUT_WORDS = _WRAPPER_WORDS | set(
+    """area articles bar block bottom box button buttons global icons inner item left links list
+    media outer panel posts primary right secondary section site slot stories tools top""".split()
 )
+# Words of a heading that announces links to other pages of the site.
+_TEASER_WORDS = _FURNITURE_WORDS | {"also", "latest", "more", "popular"}
 # Words that mark an article.
 _CONTENT_WORDS = set("article body chapter content entry main part post story text".split())
 # Per element whose end may be left out: the open ones it ends, and those it does not look past.
@@ -62,11 +81,15 @@ _RAW_TEXT_ENDS = {
 _INCIDENTAL = re.compile(r"(category|has|is|no|tag)[-_]|(.*[-_])?with[-_]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ABSOLUTE_LINK = re.compile(r"\s*(\w+:)?//")
 _NUMBERED_PART = re.compile(r"\d[^\W_]*")
 
 _SHARE_PASSED_UP = 0.5
 _ARTICLE_BONUS, _HEADLINE_BONUS, _CONTENT_BONUS = 3.0, 1.5, 1.2
+# A headline with prose outside all furniture only yields to this many times as much text.
+_OWN_STORY_BONUS = 10
 _MENU_LINK_SHARE = 0.7
+_MENU_LABEL_CHARS = 16
 
 
 @dataclass(eq=False)
@@ -103,13 +126,35 @@ class _Element:
     container: _Container
     in_link: bool = False
     is_hidden: bool = False
+    in_article: bool = False
+    in_subheading: bool = False
+    is_introduced: bool = False
     is_furniture: bool = False
+    is_doubtful: bool = False
+    may_wrap: bool = False
     holds_article: bool = False
     holds_headline: bool = False
     holds_prose: bool = False
     chars: int = 0
+    plain_chars: int = 0
     link_chars: int = 0
     links: int = 0
+    absolute_links: int = 0
+
+    @property
+    def is_aside(self) -> bool:
+        """Whether its text must not count in choosing the article's container."""
+        return self.is_furniture or (self.is_doubtful and not self.in_article)
+
+    def is_list_of_links(self) -> bool:
+        is_listing = self.tag in _BLOCKS and self.tag not in ("article", "p") and self.links > 1
+        is_linked = self.link_chars >= _MENU_LINK_SHARE * self.chars
+        return is_listing and is_linked and not self.holds_prose
+
+    def leads_through_the_site(self) -> bool:
+        """Whether its links look like a menu, and not like the sources of a text."""
+        is_terse = self.links > 2 or self.link_chars < _MENU_LABEL_CHARS * self.links
+        return is_terse and not self.absolute_links and not self.is_introduced
 
 
 class Page:
@@ -126,6 +171,8 @@ class Page:
         self._depths: dict[str, list[int]] = {}
         # Each piece of text with its element; None where a block begins or ends.
         self._runs: list[tuple[_Element, str] | None] = []
+        # Whether the last text was a subheading or ended in a colon, and so leads on to a list.
+        self._introduces = False
         self._read(html)
         self._mark_furniture()
         self._unwrap_story()
@@ -150,9 +197,19 @@ class Page:
         container = self._find(path)
         return container and container.score
 
-    def text_at(self, path: str) -> str:
-        """The blocks of the container at a path, one per line."""
+    def doubts_at(self, path: str) -> set[str]:
+        """The text of each doubtful element in the container at a path."""
+        return set(self._doubts(self._content_of(self._find(path))).values())
+
+    def text_at(self, path: str, is_furniture: Callable[[str], bool] | None = None) -> str:
+        """The blocks of the container at a path, one per line.
+
+        A doubtful element is left out if ``is_furniture`` says so of its text.
+        """
         shown, blocks = self._content_of(self._find(path)), [[]]
+        if is_furniture:
+            dropped = {doubt for doubt, text in self._doubts(shown).items() if is_furniture(text)}
+            shown = {element for element, doubt in shown.items() if doubt not in dropped}
         for run in self._runs:
             if run is None and blocks[-1]:
                 blocks.append([])
@@ -195,7 +252,10 @@ class Page:
             return
         is_hidden = parent.is_hidden or tag in _INVISIBLE
         element = _Element(parent, tag, parent.container, parent.in_link, is_hidden)
-        element.is_furniture = tag in _FURNITURE
+        element.in_article = parent.in_article or tag == "article"
+        element.in_subheading = parent.in_subheading or (tag in _HEADINGS and tag != "h1")
+        element.is_introduced, element.may_wrap = self._introduces, tag == "form"
+        element.is_furniture = tag in _FURNITURE and not (tag == "header" and parent.in_article)
         classes, words = _read_attributes(element, attributes) if attributes else ([], set())
         if tag in _CONTAINERS:
             element.container = self._add_container(parent.container, tag, classes, words)
@@ -214,7 +274,11 @@ class Page:
         if not element.is_hidden:
             text = unescape(_OVERLONG_NUMBER.sub("&#0", escaped))
             self._runs.append((element, text))
-            element.chars += len(text.strip())
+            if text := text.strip():
+                element.chars += len(text)
+                element.plain_chars += 0 if element.in_link else len(text)
+                leads_on = element.in_subheading or text.endswith(":")
+                self._introduces = leads_on and not _words(text) & _TEASER_WORDS
 
     def _innermost(self, tags: set[str]) -> int:
         return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
@@ -241,7 +305,7 @@ class Page:
         return parent.children[step]
 
     def _mark_furniture(self) -> None:
-        """Also take lists of links for furniture, but nothing that wraps the article itself."""
+        """Also suspect lists of links, but nothing that wraps the article itself."""
         for element in reversed(self._elements[1:]):
             tag, parent = element.tag, element.parent
             if element.in_link:
@@ -251,37 +315,49 @@ class Page:
             element.holds_headline |= tag == "h1"
             element.holds_article |= tag == "main" or (tag == "article" and element.holds_headline)
             if element.holds_article:
-                element.is_furniture = False
-            elif element.links > 1 and tag in _BLOCKS and tag != "p" and not element.holds_prose:
-                element.is_furniture |= element.link_chars >= _MENU_LINK_SHARE * element.chars
+                element.is_furniture = element.is_doubtful = False
+            elif element.is_list_of_links():
+                element.is_furniture |= element.is_doubtful or element.leads_through_the_site()
+                element.is_doubtful = True
+                parent.is_introduced |= element.is_introduced
             parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.links += element.links
+            parent.absolute_links += element.absolute_links
             parent.holds_article |= element.holds_article
-            parent.holds_headline |= element.holds_headline
-            parent.holds_prose |= element.holds_prose and not element.is_furniture
+            if not element.is_aside:
+                parent.plain_chars += element.plain_chars
+                parent.holds_headline |= element.holds_headline
+                parent.holds_prose |= element.holds_prose
 
     def _unwrap_story(self) -> None:
-        """Where all prose lies in furniture, free what wraps a headline with most of the text."""
-        page, wrapper = self._elements[0], None
-        if page.holds_prose or page.holds_article:
+        """Clear a form or a part of the layout that holds more prose than the rest of the page."""
+        page = self._elements[0]
+        if page.holds_article:
             return
+        within_reach = {page}
         for element in self._elements:
-            is_story = element.holds_headline and element.holds_prose and not element.is_furniture
-            if is_story and element.chars - element.link_chars > page.chars / 2:
-                wrapper = element.parent
-        while wrapper:
-            wrapper.is_furniture = False
-            wrapper = wrapper.parent
+            if element.parent in within_reach and (element.may_wrap or not element.is_aside):
+                within_reach.add(element)
+        wrappers = (e for e in self._elements if e.is_aside and e.holds_prose and e in within_reach)
+        wrapper = max(wrappers, key=lambda element: element.plain_chars, default=page)
+        has_own_story = page.holds_headline and page.holds_prose and not wrapper.holds_headline
+        if wrapper.plain_chars > page.plain_chars * (_OWN_STORY_BONUS if has_own_story else 1):
+            while wrapper:
+                wrapper.is_furniture = wrapper.is_doubtful = False
+                wrapper = wrapper.parent
 
     def _weigh_containers(self) -> None:
         """A container weighs its text outside links and furniture, and half of all below it.
 
         So an outer one only wins if the text is spread over several inner ones.
         """
-        shown = self._content_of(self._containers[0])
+        counted = {None}
+        for element in self._elements:
+            if element.parent in counted and not element.is_aside:
+                counted.add(element)
         for element, text in filter(None, self._runs):
-            if element in shown and not element.in_link:
+            if element in counted and not element.in_link:
                 element.container.own_chars += len(text.strip())
                 element.container.has_headline |= element.tag == "h1"
         for container in reversed(self._containers):
@@ -289,27 +365,66 @@ class Page:
             if container.parent:
                 container.parent.weight += _SHARE_PASSED_UP * container.weight
 
-    def _content_of(self, container: _Container | None) -> set[_Element]:
-        """The elements within a container, without those in any furniture."""
-        plain, inside = {None}, set()
+    def _content_of(self, container: _Container | None) -> dict[_Element, _Element | None]:
+        """The elements in a container but in none of its furniture, each with its outermost doubt.
+
+        If the container is the whole page, nothing speaks for a doubtful block, and it is left out.
+        """
+        inside, is_page = {}, container is self._containers[0]
         for element in self._elements:
-            if element.parent in plain and not element.is_furniture:
-                plain.add(element)
-                if element.container is container or element.parent in inside:
-                    inside.add(element)
+            if not inside and element.container is container:
+                inside[element] = None
+            elif element.parent in inside and not element.is_furniture:
+                is_box = element.tag in _BLOCKS and element.tag not in _SELF_NAMED
+                if not (is_page and is_box and element.is_aside):
+                    own = element if element.is_doubtful else None
+                    inside[element] = inside[element.parent] or own
         return inside
 
+    def _doubts(self, content: dict[_Element, _Element | None]) -> dict[_Element, str]:
+        words = defaultdict(list)
+        for element, text in filter(None, self._runs):
+            if doubt := content.get(element):
+                words[doubt] += text.split()
+        return {doubt: " ".join(found) for doubt, found in words.items()}
+
+
+def _words(text: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORDS.findall(text)}
+
 
 def _read_attributes(element: _Element, source: str) -> tuple[list[str], set[str]]:
     """Mark an element by its attributes; return its classes, or else its id, and their words."""
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-    element.in_link |= element.tag == "a" and "href" in attributes
+    if element.tag == "a" and "href" in attributes:
+        element.in_link = True
+        element.absolute_links = int(bool(_ABSOLUTE_LINK.match(attributes["href"])))
     style = attributes.get("style")
     if "hidden" in attributes or (style and _HIDDEN_STYLE.search(style)):
         element.is_hidden = True
     classes, ids, roles = ((attributes.get(key) or "").split() for key in ("class", "id", "role"))
     classes = [name for name in classes if not _INCIDENTAL.match(name)]
-    words = {word.lower() for name in classes + ids + roles for word in _NAME_WORDS.findall(name)}
-    element.is_furniture |= bool(words & _FURNITURE_WORDS)
+    words = _words(" ".join(classes + ids + roles))
+    if words & _FURNITURE_WORDS:
+        _judge_names(element, list(map(_words, classes + roles)), list(map(_words, ids)))
     element.holds_article = "main" in roles or attributes.get("itemprop") == "articleBody"
     return classes or [f"#{name}" for name in ids], words
+
+
+def _judge_names(element: _Element, kinds: list[set[str]], ids: list[set[str]]) -> None:
+    """Tell furniture from a doubtful element, by the words of each class or role and of the id.
+
+    A name is decisive if it says nothing but furniture and layout. A class needs only one certain
+    word, whereas an id may just repeat a heading.
+    """
+    names = [name for name in kinds + ids if name & _FURNITURE_WORDS]
+    words = set().union(*kinds, *ids)
+    decisive = set().union(*(n for n in names if not n - _FURNITURE_WORDS - _LAYOUT_WORDS))
+    if element.in_article:
+        decisive -= {"header"} if kinds else {"header", "discussion"}
+    decisive |= set().union(*kinds) & _CERTAIN_WORDS
+    is_box = element.tag in _BLOCKS and element.tag not in _SELF_NAMED
+    element.is_furniture |= bool(decisive & (_FURNITURE_WORDS if is_box else _ADVERT_WORDS))
+    element.is_doubtful = True
+    if element.tag not in _FURNITURE and not decisive & _CERTAIN_WORDS:
+        element.may_wrap = not element.is_furniture or bool(words & _WRAPPER_WORDS)

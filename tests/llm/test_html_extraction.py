@@ -1,5 +1,8 @@
 """Main text of web pages. All pages and comments are made up."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from questmill.llm import queries
@@ -60,6 +63,92 @@ def test_a_wrapper_that_looks_like_furniture_keeps_the_article_it_holds(wrapper)
     assert page.text_at(page.best_path() or "") == f"Title\n{story}"
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<div class="content-sidebar-wrap"><article>',
+        '<div class="content-sidebar-wrap"><div>',
+        '<div id="page" class="sidebar-right"><div>',
+        '<div class="sticky-header"><form><div>',
+        "<form><article>",
+        "<form><div>",
+    ],
+)
+def test_a_wrapped_article_needs_neither_a_headline_nor_most_of_the_page(opening):
+    around = f"<div class=sidebar><p>{NOISE * 3}</div><div id=comments><article><p>{NOISE * 3}"
+    page = Page(f"<p>Motto</p>{MENU}{opening}<h2>Part</h2><p>The story itself.</p>{around}")
+    assert page.text_at(page.best_path()) == "Part\nThe story itself."
+
+
+@pytest.mark.parametrize("container", ["article", "div class=post"])
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<section id="related-work"><p>Earlier work.</section>', "\nEarlier work."),
+        ('<h2 id="social-impact">Impact</h2>', "\nImpact"),
+        ('<pre>x = 1 <span class="hljs-comment"># one</span></pre>', "\nx = 1 # one"),
+        ('<table><tr class="header"><th>Year<tr><td class="comment">Dry</table>', "\nYear\nDry"),
+        ('<ul><li><a href="//a.test">A</a><li><a href="https://b.test">B</a></ul>', "\nA\nB"),
+        ("<h2>Data</h2><ul><li><a href=/a>A</a><li><a href=/b>B</a></ul>", "\nData\nA\nB"),
+        (f"<div><h2>Read more</h2>{'<a href=/a>The title of another page</a>' * 3}</div>", ""),
+        ('<div class="reader-comments"><p>First!</div><span class="ad">Buy</span>', ""),
+        ('<div class="share-buttons">Share this</div><footer>Filed under</footer>', ""),
+        (MENU, ""),
+    ],
+    ids=range(10),
+)
+def test_within_an_article_one_word_of_a_name_condemns_nothing(container, part, text):
+    page = Page(f"<header>Site</header>{MENU}<{container}>{BODY}</p>{part}")
+    assert page.text_at(page.best_path()) == TEXT + text
+
+
+def test_an_article_keeps_its_own_header_and_its_discussion():
+    page = Page(
+        "<header>Site</header><article><header class=entry-header><h1>Title</h1><p>Lead</header>"
+        "<p>Body<section id=discussion><p>What it means</section></article>"
+    )
+    assert page.text_at(page.best_path()) == "Title\nLead\nBody\nWhat it means"
+
+
+def test_the_host_tells_its_boxes_from_sources_and_finds_a_buried_article(spark):
+    def html(number: int, wrapper: str = "span") -> str:
+        links = "<ul><li><a href=//a.test>{0} A</a><li><a href=//b.test>{0} B</a></ul>".format
+        boxes = f"{links(number)}{links('Follow')}<div class=share-this-story>Tell a friend</div>"
+        return f"<{wrapper}><div class=story><p>Story {number}</p>{boxes}</div>"
+
+    cases = [("http://a.test/", html(n), f"Story {n}\n{n} A\n{n} B") for n in range(5)]
+    cases.append(("http://a.test/", html(9, "aside"), "Story 9\n9 A\n9 B"))
+    cases += [("http://b.test/", html(0), f"{cases[0][2]}\nFollow A\nFollow B\nTell a friend")] * 3
+    found = extract_main_text(frame(spark, cases, "url string, html string, text string"))
+    assert_rows(found.drop("content_path"), cases)
+
+
+def test_the_vote_equals_a_count_by_hand_over_several_templates_per_host(spark, spread_out):
+    dice, templates, pages = random.Random(1), ["ab", "ca", "cd", "de"], []
+    for number in range(300):
+        boxes = dice.choice(templates[: 2 + number % 3])
+        sizes = dice.sample(range(5, 60), len(boxes))
+        sizes[0] += 60 * dice.randrange(2)
+        texts = {box: f"{number}{box}".ljust(size, "x") for box, size in zip(boxes, sizes)}
+        pages.append((f"http://{number % 3}.test/", texts))
+    tied = [{"a": "first", "b": "-"}, {"a": "-", "b": "other"}, {"a": "first", "b": "equal"}]
+    pages += [("http://tied.test/", texts) for texts in tied]
+
+    def longest(texts: dict) -> tuple:
+        return max(texts.items(), key=lambda item: len(item[1]))
+
+    cases = []
+    for url, texts in pages:
+        votes = Counter(box for box, _ in {longest(other) for host, other in pages if host == url})
+        winners = [box for box in texts if votes[box] >= 0.2 * votes.total()]
+        merits = [(len(texts[box]) * votes[box] ** 2, votes[box], box) for box in winners]
+        html = "".join(f"<div class={box}>{text}</div>" for box, text in texts.items())
+        cases.append((url, html, texts[max(merits)[2]] if merits else longest(texts)[1]))
+    assert sum(case[2] != longest(texts)[1] for case, (_, texts) in zip(cases, pages)) > 20
+    found = extract_main_text(frame(spark, cases, "url string, html string, text string"))
+    assert_rows(found.drop("content_path"), cases)
+
+
 def test_an_article_in_several_containers_stays_whole():
     parts = "".join(f"<div class=part{n}><p>{NOISE}</div><div class=ad>Buy</div>" for n in (1, 2))
     page = Page(f"<div>Site</div><div class=a><h1>Title</h1>{parts}</div>")
