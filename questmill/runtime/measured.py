@@ -32,9 +32,13 @@ class Measured:
         threshold = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         return self.size <= max_bytes and not threshold.startswith("-")
 
+    def strategy(self, max_bytes: int = MAX_BROADCAST_BYTES) -> str:
+        """The join hint for these rows, and for any table that has a like row for some of them."""
+        return "broadcast" if self.is_small(max_bytes) else "merge"
+
     def hinted(self, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """The rows, marked to be broadcast if they are small and to be shuffled otherwise."""
-        return self.rows.hint("broadcast" if self.is_small(max_bytes) else "merge")
+        return self.rows.hint(self.strategy(max_bytes))
 
 
 def measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> Measured:
