@@ -1,10 +1,8 @@
 """Allowing or blocking URLs by a list of rules, and by association rules mined from labels.
 
-Pattern growth finds the combinations of URL tokens that go with being blocked. It follows
-FP-growth, but holds the conditional pattern bases in tables, so that it can leave out the branches
-that hold no rule; Spark's own lists every subset of the tokens that URLs share. Combinations with
-enough support and confidence are filed in an inverted index under their rarest token, so that a
-URL is only compared with rules that it may fulfil. Everything runs in the JVM.
+Spark's FP-growth finds the combinations of URL tokens that go with being blocked. Those with enough
+support and confidence are filed in an inverted index under their rarest token, so that a URL is
+only compared with rules that it may fulfil. Everything runs in the JVM.
 """
 
 import math
@@ -14,8 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questmill.llm.steps import attach, store, workspace
-from questmill.operators.common.joins import balanced_join, lookup, salted_join, union_all
+from questmill.llm.association_rules import MAX_ITEMSETS, confidence, label_counts, minimal_rules
+from questmill.llm.steps import attach, store, store_measured, workspace
+from questmill.operators.common.joins import balanced_join, lookup, salted_join
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -41,7 +40,8 @@ def filter_urls(
     path starts with its own. The longest decides, then that with the longer host, then a block.
     Rules with a null or another verdict are ignored. A URL that none fits is blocked if a mined
     rule matches. Those come from ``labels`` (see ``mine_rules``), by default from the URLs that
-    the list decides. A null ``url``, or one without ``://``, has an empty host and path.
+    the list decides. A null ``url``, or one without ``://``, has an empty host and path. A very
+    long one is judged whole.
     """
     url = F.coalesce("url", F.lit(""))
     with workspace(pages.sparkSession) as scratch:
@@ -66,6 +66,7 @@ def mine_rules(
     min_support: float = 0.01,
     min_confidence: float = 0.9,
     min_urls: int = 3,
+    max_itemsets: int = MAX_ITEMSETS,
 ) -> DataFrame:
     """Token combinations that predict a block: ``tokens``, ``support`` and ``confidence``.
 
@@ -74,24 +75,28 @@ def mine_rules(
     ``min_urls``, and is dropped if it stays a rule without one of its tokens. Its tokens are
     listed from the rarest.
 
-    All tokens of every URL are mined. Those that occur in the same URLs are mined as one item, and
-    a rule with that item is given once for each of them.
+    All tokens of every URL are mined. Twins, which occur in just the same URLs, are one item of a
+    rule: ``a|b`` stands for either. ``max_itemsets`` chooses how, and changes no result; see
+    ``association_rules``.
     """
     known = labels.where(F.col("blocked").isNotNull()).groupBy("url")
     with workspace(labels.sparkSession) as scratch:
-        known = store(known.agg(F.bool_or("blocked").alias("blocked")), scratch)
-        total = known.count()
-        least = max(math.ceil(min_support * total - 1e-6), min_urls, 1)
-        held = known.select("url", "blocked", F.explode(url_tokens("url")).alias("token"))
+        known = store_measured(known.agg(F.bool_or("blocked").alias("is_hit")), scratch)
+        least = max(math.ceil(min_support * known.count - 1e-6), min_urls, 1)
+        held = known.rows.withColumn("token", F.explode(url_tokens("url")))
         items = store(_frequent_items(held, least), scratch)
-        levels = _grow_rules(held, items, least, min_confidence, scratch)
-        rules = _spelled_out(union_all(levels), items, len(levels))
-        support = (F.col("hits") / max(total, 1)).alias("support")
-        return store(rules.select("tokens", support, _confidence().alias("confidence")))
+        ranked = balanced_join(held, store_measured(items.drop("twins"), scratch), "token")
+        baskets = ranked.groupBy("url", "is_hit").agg(_from_the_rarest("token").alias("items"))
+        baskets = store(baskets.drop("url"), scratch)
+        rules = minimal_rules(baskets, least, min_confidence, max_itemsets, scratch)
+        members = lookup(rules.withColumn("token", F.explode("items")), items, "token")
+        named = members.groupBy(rules.columns).agg(_from_the_rarest("twins").alias("tokens"))
+        support = (F.col("hits") / max(known.count, 1)).alias("support")
+        return store(named.select("tokens", support, confidence().alias("confidence")))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct ``url`` that has all tokens of a rule, with the most confident ``mined_rule``.
+    """Each distinct ``url`` that has all items of a rule, with the most confident ``mined_rule``.
 
     Among equally confident rules that with the greatest support wins, then the last by name.
     """
@@ -123,18 +128,22 @@ def _lower_ascii(text: Column | str) -> Column:
 
 def _fulfilled(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each ``url`` with the rules whose ``tokens`` it has, looked up by the first of them."""
-    index = rules.withColumns({"token": F.get("tokens", 0), "tokens": F.array_join("tokens", " ")})
+
+    def twins(item: Column) -> Column:
+        return F.split(item, r"\|")
+
+    index = rules.withColumn("token", F.explode(twins(F.get("tokens", 0))))
     held = urls.withColumn("held", url_tokens("url")).withColumn("token", F.explode("held"))
-    tried = balanced_join(held, store(index), "token").withColumn("tokens", F.split("tokens", " "))
-    return tried.where(F.size(F.array_except("tokens", "held")) == 0).drop("token", "held")
+    has_all = F.forall("tokens", lambda item: F.arrays_overlap(twins(item), "held"))
+    return balanced_join(held, store_measured(index), "token").where(has_all).drop("token", "held")
 
 
 def _best_listed(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``url`` that a listed rule fits, with the deciding ``rule`` and its ``verdict``."""
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).dropna(subset=["host", "path"])
     domain, prefix = _lower_ascii("host").alias("domain"), F.col("path").alias("prefix")
-    rules = store(rules.select(domain, prefix, "verdict"))
-    (most_labels,) = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()
+    rules = store_measured(rules.select(domain, prefix, "verdict"))
+    (most_labels,) = rules.rows.agg(F.max(F.size(F.split("domain", r"\.")))).first()
     host, path, _ = url_parts("url")
     parts = urls.select("url", host.alias("host"), path.alias("path"))
     depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(most_labels or 1)))
@@ -146,99 +155,15 @@ def _best_listed(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return fitting.groupBy("url").agg(best.alias("best")).select("url", "best.rule", "best.verdict")
 
 
-def _label_counts() -> list[Column]:
-    return [F.count_if("blocked").alias("hits"), F.count_if(~F.col("blocked")).alias("misses")]
-
-
-def _confidence() -> Column:
-    return F.col("hits") / (F.col("hits") + F.col("misses"))
-
-
 def _frequent_items(held: DataFrame, least: int) -> DataFrame:
-    """One ``token`` for all ``twins`` with the same URLs, which a 128-bit digest tells.
-
-    Of those URLs ``hits`` are blocked and ``misses`` allowed.
-    """
+    """One ``token`` for all ``twins`` with the same ``urls``, which a 128-bit digest tells."""
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "url")) for seed in (1, 2)))
-    counts = held.groupBy("token").agg(*_label_counts(), digest.alias("digest"))
-    frequent = counts.where(F.col("hits") >= least)
-    frequent = frequent.withColumn("urls", F.col("hits") + F.col("misses"))
-    twins = F.collect_list(F.struct("urls", "token")).alias("twins")
-    alike = frequent.groupBy("urls", "hits", "misses", "digest")
+    counts = held.groupBy("token").agg(*label_counts(), digest.alias("digest"))
+    alike = counts.where(F.col("hits") >= least).groupBy(F.expr("hits + misses AS urls"), "digest")
+    twins = F.array_join(F.sort_array(F.collect_list("token")), "|").alias("twins")
     return alike.agg(F.min("token").alias("token"), twins).drop("digest")
 
 
-def _grow_rules(
-    held: DataFrame, items: DataFrame, least: int, min_confidence: float, scratch: str
-) -> list[DataFrame]:
-    """The minimal rules (``items``, ``hits``, ``misses``) of one item, of two, and so on."""
-    is_rule = _confidence() >= min_confidence
-    # With fewer misses a set and all its frequent supersets are rules, so none of those is minimal.
-    is_open = least / (least + F.col("misses")) < min_confidence
-    sums = [F.sum(name).alias(name) for name in ("hits", "misses")]
-    level = items.select(F.array("token").alias("items"), "hits", "misses")
-    rules = [level.where(is_rule)]
-    bases = _baskets(held, items.where(is_open))
-    while not (parents := level.where(is_open)).isEmpty():
-        if len(rules) > 1:
-            bases = _leading_to(bases, parents, scratch)
-        bases = _extended(bases).where(F.size("rest") > 0)
-        bases = store(bases.groupBy("items", "rest").agg(*sums), scratch)
-        frequent = _extended(bases).groupBy("items").agg(*sums).where(F.col("hits") >= least)
-        level = store(_narrower(frequent, parents.withColumn("is_rule", is_rule)), scratch)
-        rules.append(level.where(is_rule & ~F.col("extends_rule")).drop("extends_rule"))
-    return rules
-
-
-def _baskets(held: DataFrame, items: DataFrame) -> DataFrame:
-    """The pattern base of no ``items``: each distinct basket as ``rest``, from its rarest item."""
-    ranked = balanced_join(held, items.select("token", "urls"), "token")
-    rest = F.sort_array(F.collect_list(F.struct("urls", "token"))).getField("token")
-    baskets = ranked.groupBy("url", "blocked").agg(rest.alias("rest"))
-    no_items = F.array().cast("array<string>")
-    return baskets.groupBy("rest").agg(*_label_counts()).withColumn("items", no_items)
-
-
-def _extended(bases: DataFrame) -> DataFrame:
-    """Move each item of ``rest`` to ``items`` in turn, leaving those that come after it."""
-    moved = bases.select("*", F.posexplode("rest").alias("position", "item"))
-    items = F.array_append("items", F.col("item")).alias("items")
-    rest = F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest")
-    return moved.select(items, rest, "hits", "misses")
-
-
-def _leading_to(bases: DataFrame, sets: DataFrame, scratch: str) -> DataFrame:
-    """Keep in ``rest`` the items that extend ``items`` to one of the ``sets``."""
-    stem = F.array_join(F.slice("items", 1, F.size("items") - 1), " ").alias("stem")
-    ends = F.array_join(F.collect_list(F.element_at("items", -1)), " ").alias("ends")
-    branches = store(sets.groupBy(stem).agg(ends), scratch)
-    joined = balanced_join(bases.withColumn("stem", F.array_join("items", " ")), branches, "stem")
-    rest = F.array_intersect("rest", F.split("ends", " "))
-    return joined.withColumn("rest", rest).drop("stem", "ends")
-
-
-def _narrower(sets: DataFrame, parents: DataFrame) -> DataFrame:
-    """The sets that, less any one item, are a parent with more misses, and ``extends_rule``.
-
-    An item that rules out no allowed URL does not in any superset either. A rule is at least as
-    confident without it, and so is not minimal.
-    """
-    subsets = F.transform("items", lambda item: F.array_remove("items", item))
-    parents = parents.select(
-        F.col("items").alias("parent"), F.col("misses").alias("parent_misses"), "is_rule"
-    )
-    pairs = lookup(sets.withColumn("parent", F.explode(subsets)), parents, "parent", "inner")
-    pairs = pairs.where(F.col("misses") < F.col("parent_misses")).groupBy(*sets.columns)
-    judged = pairs.agg(F.count("*").alias("parents"), F.bool_or("is_rule").alias("extends_rule"))
-    return judged.where(F.col("parents") == F.size("items")).drop("parents")
-
-
-def _spelled_out(rules: DataFrame, items: DataFrame, longest: int) -> DataFrame:
-    """Each rule once per choice of ``tokens`` among the twins of its items, from the rarest."""
-    members = rules.withColumn("token", F.explode("items"))
-    members = lookup(members, items.select("token", "twins"), "token", "inner")
-    rules = members.groupBy(*rules.columns).agg(F.collect_list("twins").alias("choices"))
-    picks = [f"pick_{position}" for position in range(longest)]
-    for position, pick in enumerate(picks):
-        rules = rules.withColumn(pick, F.explode_outer(F.get("choices", position)))
-    return rules.withColumn("tokens", F.sort_array(F.array_compact(F.array(*picks)))["token"])
+def _from_the_rarest(column: str) -> Column:
+    ranked = F.struct("urls", "token", F.col(column).alias("value"))
+    return F.sort_array(F.collect_list(ranked))["value"]

@@ -1,7 +1,9 @@
 """URL rules, listed and mined. All addresses are made up."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
+
+import pytest
 
 from questmill.llm import queries
 from questmill.llm.url_filter import filter_urls, match_rules, mine_rules, rule_list
@@ -91,7 +93,8 @@ def test_a_rule_is_measured_on_all_tokens(spark):
     assert_rows(rules, [(["path:shop"], 19 / 44, 1.0), (["path:pills"], 38 / 44, 38 / 40)])
 
 
-def test_rules_of_urls_with_many_frequent_tokens_equal_brute_force(spark):
+@pytest.mark.parametrize("mining", [{}, {"max_itemsets": 0}])
+def test_rules_of_urls_with_many_frequent_tokens_equal_brute_force(spark, mining):
     rng, site = random.Random(2), list("abcdefghij")
     paths = [([*site, "buy", "pills"], True), (site, False)] * 30
     paths += [(["buy"], False), (["pills"], False)] * 70
@@ -116,7 +119,31 @@ def test_rules_of_urls_with_many_frequent_tokens_equal_brute_force(spark):
         if not any(map(rules.get, combinations(rule, len(rule) - 1)))
     ]
     assert (["path:pills", "path:buy"], 30 / len(held), 1.0) in expected
-    assert_rows(mine_rules(labelled_paths(spark, paths)), expected)
+    spelled_out = [
+        (sorted(choice, key=rarity), *figures)
+        for items, *figures in mine_rules(labelled_paths(spark, paths), **mining).collect()
+        for choice in product(*(item.split("|") for item in items))
+    ]
+    assert_rows(spelled_out, expected)
+
+
+def test_six_groups_of_ten_twins_make_one_rule_that_any_twins_fulfil(spark):
+    groups = [[first + second for second in "abcdefghij"] for first in "abcdef"]
+    paths = [(sum(groups, []), True)] * 5
+    paths += [(sum(others, []), False) for others in combinations(groups, 5)] * 3
+    rules = mine_rules(labelled_paths(spark, paths))
+    items = ["|".join(f"path:{word}" for word in group) for group in groups]
+    assert_rows(rules, [(items, 5 / 23, 1.0)])
+    urls = frame(spark, [("x:///aa/bj/cc/dd/ee/ff",), ("x:///aa/ab/cc/dd/ee/ff",)], "url string")
+    assert_rows(match_rules(urls, rules).select("url"), [("x:///aa/bj/cc/dd/ee/ff",)])
+
+
+def test_of_equally_long_rules_the_longer_host_decides_and_then_a_block(spark):
+    listed = [("allow", "a.test/"), ("block", "test/xy")]
+    listed += [("allow", "b.test/"), ("block", "b.test/")]
+    pages = frame(spark, [("x://a.test/xy",), ("x://b.test/",)], "url string")
+    judged = filter_urls(pages, rule_list(spark, listed)).select("rule", "verdict")
+    assert_rows(judged, [("a.test/", "allow"), ("b.test/", "block")])
 
 
 def test_a_long_template_whose_tokens_also_occur_apart_hides_no_rule(spark):
