@@ -6,7 +6,9 @@ cached; the ids of whole texts are then gathered from those of their pieces.
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from array import array
+from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -21,6 +23,7 @@ from questmill.llm.pretokenize import PreTokenizer
 MAX_CACHED_PIECES = 500_000
 
 _SHORT_PIECE_BYTES = 48
+_WINDOW_BYTES = 2048
 _NO_RANK = 2**31 - 1
 _ENCODED = "n_tokens bigint, token_ids array<int>, token_ends array<int>"
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
@@ -38,6 +41,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], round_trip: bool = False
     The lowest rank merges first, the leftmost among equals; there are no special tokens. Null and
     empty texts have no tokens, and invalid UTF-8 is read as U+FFFD. ``round_trip`` also adds
     ``packed_ids``, the ids as little-endian 32-bit numbers, and the bytes ``decoded`` from them.
+    A very long text needs about 40 times its size, also if all of it is a single piece.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("the ranks must hold every single byte")
@@ -94,7 +98,7 @@ class _Codec:
         packed = binaries(token_ids.values.to_numpy().astype("<u4"), offsets_of(counts))
         return counts, token_ids, token_ends, packed, *self.decode(token_ids)
 
-    def _merged(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
+    def _merged(self, pieces: list[bytes]) -> list[Sequence[int]]:
         """The ids of each piece. A piece that is a token stays whole; long ones are not cached."""
         if len(self._cache) >= MAX_CACHED_PIECES:
             self._cache.clear()
@@ -104,7 +108,7 @@ class _Codec:
             if (piece := pieces[number]) in ranks:
                 merged[number] = self._cache[piece] = (ranks[piece],)
             elif len(piece) > _SHORT_PIECE_BYTES:
-                merged[number] = tuple(map(ranks.get, _merge_long(piece, ranks)))
+                merged[number] = _merge_long(piece, ranks)
             else:
                 short.append(number)
         for number, ids in zip(short, self._pairs.merge([pieces[number] for number in short])):
@@ -150,8 +154,29 @@ class _PairTable:
         return (flat[first:end] for first, end in pairwise([0, *ends]))
 
 
-def _merge_long(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    """Merge pairs from a heap, so that a piece of any length takes n log n steps."""
+def _merge_long(piece: bytes, ranks: Mapping[bytes, int]) -> Sequence[int]:
+    """The ids of a piece of any length, merged a window at a time.
+
+    Tokens are what a piece merges to exactly if every two neighbours are what their own bytes merge
+    to: the first merge across a cut would happen between those two alone as well. So each window
+    is merged together with ever more of the tokens before it, until the cut in front of it holds.
+    """
+    token_ends = lru_cache(64)(partial(_token_ends, ranks=ranks))
+    cuts = array("i", [0])
+    while cuts[-1] < len(piece):
+        end, undone = cuts[-1] + _WINDOW_BYTES, 4
+        while True:
+            del cuts[max(len(cuts) - undone, 1) :]
+            start, ends = cuts[-1], token_ends(piece[cuts[-1] : end])
+            if not start or start - cuts[-2] in token_ends(piece[cuts[-2] : start + ends[0]]):
+                break
+            undone *= 2
+        cuts.extend(start + offset for offset in ends)
+    return array("i", (ranks[piece[first:end]] for first, end in pairwise(cuts)))
+
+
+def _token_ends(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """Where the tokens of some bytes end, by merging pairs from a heap."""
     size = len(piece)
     # The parts form a linked list by their first byte. A part that was merged away ends at 0.
     end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
@@ -169,4 +194,4 @@ def _merge_long(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
             end_of[start], end_of[middle], start_before[end] = end, 0, start
             offer(start_before[start], start)
             offer(start, end)
-    return [piece[start:end] for start, end in enumerate(end_of) if end]
+    return [end for end in end_of if end]

@@ -5,6 +5,7 @@ import os
 import random
 import struct
 import sys
+import tracemalloc
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -61,6 +62,31 @@ def test_ids_and_offsets_equal_the_library_and_decode_to_the_text(spark, ranks,
     assert_rows(bpe.decode(encoded, ranks), expected)
 
 
+@pytest.mark.parametrize("window_bytes", [1, 5, 64])
+def test_no_cut_between_windows_changes_a_token(ranks, library, window_bytes, monkeypatch):
+    rng = random.Random(window_bytes)
+    monkeypatch.setattr(bpe, "_WINDOW_BYTES", window_bytes)
+    for letters in (["a"], ["=", "=", "-"], [" "], ["0", "1"], ["the", "re", "in", "é"], "etaoin"):
+        piece = "".join(rng.choices(letters, k=1500))
+        assert list(bpe._merge_long(piece.encode(), ranks)) == library.encode_ordinary(piece)
+
+    # Made-up ranks under which the last byte of a piece decides about all its tokens.
+    chained = {bytes([byte]): byte for byte in range(256)}
+    chained |= {bytes([byte, byte + 1]): 1000 - byte for byte in range(100)}
+    assert list(bpe._merge_long(bytes(range(101)), chained)) == [0, *range(999, 900, -2)]
+
+
+def test_a_very_long_piece_is_merged_in_little_memory(ranks):
+    tracemalloc.start()
+    try:
+        ids = bpe._merge_long(piece := b"ab" * 200_000, ranks)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    tokens = {rank: token for token, rank in ranks.items()}
+    assert b"".join(map(tokens.get, ids)) == piece and peak < 10 * len(piece)
+
+
 def test_what_is_no_token_or_no_text_becomes_the_replacement_character(spark, ranks):
     ids = frame(spark, [([ranks[b"a"], None, -1, 10**6],), (None,)], "token_ids array<int>")
     assert_rows(bpe.decode(ids, ranks).select("decoded"), [(b"a" + b"\xef\xbf\xbd" * 3,), (b"",)])
