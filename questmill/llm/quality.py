@@ -86,7 +86,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add the ``score``, the probability that the whole text is good.
 
-    Null and empty texts have no n-grams, and so the score of the model's bias.
+    Null and empty texts have no n-grams, and so the score of the model's bias. A very long text is
+    scored whole by one task, which needs about 35 times its size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 

@@ -1,10 +1,12 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick on folded text.
 
-Folding undoes the usual disguises: case, compatibility forms, look-alike letters of other scripts,
-digits and signs in place of letters, and invisible characters. A match inside an exception phrase
-does not count. The summed weights are divided by the length of the text.
+Folding undoes the usual disguises: case, accents, compatibility forms, look-alike letters of other
+scripts, digits and signs in place of letters, and invisible characters. A sign may as well end a
+word, so both readings are matched. A match inside an exception phrase does not count. The summed
+weights are divided by the length of the text.
 """
 
+import logging
 import re
 import unicodedata
 from collections import Counter
@@ -22,6 +24,8 @@ from questmill.llm.batches import add_columns, chunks
 from questmill.llm.steps import store, workspace
 from questmill.llm.training import Examples, fetch_examples, fit_logistic, labelled_sample, sigmoid
 
+logger = logging.getLogger(__name__)
+
 MAX_TRAINING_ROWS = 100_000
 MAX_TRAINING_ENTRIES = 4_000_000
 
@@ -51,9 +55,11 @@ _HOMOGLYPHS = {
 }
 # Digits and the letters they stand for. A 1 may be an i or an l, so those two fold together.
 _SUBSTITUTIONS = dict(zip("01345789l", "oieastbgi"))
-# Signs that stand for a letter, but only right before another letter or digit.
+# Signs that may stand for a letter.
 _SIGNS = {"@": "a", "$": "s", "!": "i"}
-_SIGN_IN_WORD = re.compile(r"[@$!](?=\w)")
+_SIGN_IN_WORD = re.compile(r"[@$]|!\w")
+_CLOSING_MARKS = re.compile(r"(?<!!)!++(?![^ ])")
+_ACCENT = re.compile("[\N{COMBINING GRAVE ACCENT}-\N{COMBINING LATIN SMALL LETTER X}]")
 
 # Matches are counted per this many words, which are also added to the length of every text.
 _WORDS_PER_UNIT = 200
@@ -75,7 +81,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add a ``score`` from 0 to 1, ``n_matches`` and the distinct ``terms`` that matched.
 
     Terms match whole words, and overlapping ones all count. Of terms that fold alike the last
-    counts. A null or empty text has no matches, and so the score of the lexicon's bias.
+    counts. A null or empty text has no matches, and so the score of the lexicon's bias. A very
+    long text is matched whole, which needs about twenty times its size.
     """
 
     def prepare() -> Callable:
@@ -115,6 +122,7 @@ def learn_lexicon(
         sample = store(sample.withColumn("text", F.make_valid_utf8("text")), scratch)
         evidence = dict(_telling_words(sample).collect())
         terms = list(evidence)
+        logger.info("%d words enter the lexicon", len(terms))
 
         def prepare() -> Callable:
             matcher = _Matcher(terms, exceptions)
@@ -140,41 +148,82 @@ class _Folding(dict):
         character = chr(code_point)
         category = unicodedata.category(character)
         if category[0] in "LMN":
-            lowered = _HOMOGLYPHS.get(character, character).lower()
-            latin = (_HOMOGLYPHS.get(letter, letter) for letter in lowered)
+            bare = _ACCENT.sub("", unicodedata.normalize("NFD", character))
+            latin = (_HOMOGLYPHS.get(char, char) for char in _HOMOGLYPHS.get(bare, bare).lower())
             self[code_point] = "".join(_SUBSTITUTIONS.get(letter, letter) for letter in latin)
         else:
-            self[code_point] = "" if category == "Cf" else " "
+            self[code_point] = "" if category == "Cf" else character if character in _SIGNS else " "
         return self[code_point]
 
-    def words(self, text: str | None) -> list[str]:
-        text = unicodedata.normalize("NFKC", text or "")
-        return _SIGN_IN_WORD.sub(lambda sign: _SIGNS[sign[0]], text).translate(self).split()
+    def fold(self, text: str | None) -> str:
+        """The folded letters and the signs of a text, with spaces for everything else."""
+        return unicodedata.normalize("NFKC", text or "").translate(self)
+
+
+def _signs_as_spaces(folded: str) -> str:
+    for sign in _SIGNS:
+        folded = folded.replace(sign, " ")
+    return folded
+
+
+def _signs_as_letters(folded: str) -> str:
+    for sign, letter in _SIGNS.items():
+        folded = folded.replace(sign, letter)
+    return folded
+
+
+def _signed_words(folded: str) -> str:
+    """The words with their signs, one space apart. An exclamation mark at an end is no letter."""
+    return " ".join(_CLOSING_MARKS.sub("", folded).split())
 
 
 class _Matcher:
-    """One automaton for the terms and the exception phrases."""
+    """Automata for the terms and the exception phrases: as whole words, and anywhere."""
 
     def __init__(self, terms: Sequence[str], exceptions: Sequence[str]):
-        self._folding, self._automaton = _Folding(), ahocorasick.Automaton()
+        self._folding = _Folding()
+        self._whole, self._anywhere = ahocorasick.Automaton(), ahocorasick.Automaton()
         for index, phrase in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
-            if folded := " ".join(self._folding.words(phrase)):
-                self._automaton.add_word(f" {folded} ", (len(folded), index))
-        self._automaton.make_automaton()
+            if folded := _signs_as_letters(_signed_words(self._folding.fold(phrase))):
+                self._whole.add_word(f" {folded} ", (len(folded), index))
+                self._anywhere.add_word(folded, (len(folded), index))
+        self._whole.make_automaton()
+        self._anywhere.make_automaton()
 
     def count(self, text: str | None) -> tuple[Counter, float]:
         """How often each term occurs, by its index, and the factor that evens out the length."""
-        words, hits = self._folding.words(text), Counter()
-        matches = self._automaton.iter(f" {' '.join(words)} ") if len(self._automaton) else ()
-        spans = [(end - size, end, index) for end, (size, index) in matches]
-        excused_until = -1
-        for _, end, index in sorted(spans, key=lambda span: (span[0], -span[1])):
-            if index is None:
-                excused_until = max(excused_until, end)
-            elif end > excused_until:
-                hits[index] += 1
+        folded, hits = self._folding.fold(text), Counter()
+        words = _signs_as_spaces(folded).split()
+        if len(self._whole):
+            matches = self._whole.iter(f" {' '.join(words)} ")
+            spans = [(end - size, end, index) for end, (size, index) in matches]
+            hits.update(index for _, _, index in _unexcused(spans))
+            if _SIGN_IN_WORD.search(folded):
+                hits.update(self._spelled_with_signs(f" {_signed_words(folded)} "))
         return hits, _WORDS_PER_UNIT / (len(words) + _WORDS_PER_UNIT)
 
+    def _spelled_with_signs(self, signed: str) -> Iterator[int]:
+        """The terms that need a sign as a letter. The signs around them may still end words."""
+        broken, matches = _signs_as_spaces(signed), self._anywhere.iter(_signs_as_letters(signed))
+        spans = [
+            (last + 1 - size, last + 1, index)
+            for last, (size, index) in matches
+            if broken[last - size] == broken[last + 1] == " "
+        ]
+        for start, end, index in _unexcused(spans):
+            if signed[start:end] != broken[start:end]:
+                yield index
+
+
+def _unexcused(spans: list[tuple]) -> Iterator[tuple]:
+    """The (start, end, index) of terms that lie in no exception phrase, whose index is none."""
+    excused_until = -1
+    for start, end, index in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if index is None:
+            excused_until = max(excused_until, end)
+        elif end > excused_until:
+            yield start, end, index
+
 
 def _telling_words(sample: DataFrame) -> DataFrame:
     """Words by their evidence: the Wilson lower bound of the toxic share of their texts."""
@@ -198,7 +247,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in chunks(texts, _COUNTING_CHUNK_BYTES):
                 counts = Counter()
                 for text in texts[part].to_pylist():
-                    counts.update(set(folding.words(text)))
+                    counts.update(_both_readings(folding.fold(text)))
                 columns = {
                     "word": pa.array(counts.keys(), pa.string()),
                     "label": np.full(len(counts), label, np.int32),
@@ -207,6 +256,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns)
 
 
+def _both_readings(folded: str) -> set[str]:
+    words = set(_signs_as_spaces(folded).split())
+    if _SIGN_IN_WORD.search(folded):
+        words.update(_signs_as_letters(_signed_words(folded)).split())
+    return words
+
+
 def _fit_weights(examples: Examples, evidence: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression in which a weight is a shared multiple of its evidence plus an offset.
 
