@@ -16,6 +16,7 @@ from pyarrow import fs
 
 from questmill.llm.batches import lists, offsets_of
 from questmill.llm.hashing import by_bucket, combine, starts_run
+from questmill.runtime.filesystem import arrow_filesystem
 
 MAX_MAPPED_SHARDS = 30_000
 
@@ -102,7 +103,7 @@ class ShardFolder:
         if self.is_mounted:
             self._files, self._path = fs.LocalFileSystem(), urlsplit(location).path
         else:
-            self._files, self._path = fs.FileSystem.from_uri(location)
+            self._files, self._path = arrow_filesystem(location)
         self._opened: dict[tuple[str, int], Shard] = {}
 
     def write_file(self, name: str, content: bytes | pa.Buffer) -> None:

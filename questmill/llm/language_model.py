@@ -124,7 +124,11 @@ def score_texts(
 
     Also adds ``n_tokens``, how many of them the model knows (``n_known``) and, for comparison, the
     ``base_score`` of a unigram model with additive smoothing. All unknown words count as one more
-    word. A null or empty text is one end token; a model of no texts scores everything 0.
+    word. A null or empty text is one end token; a model of no texts scores everything 0. A very
+    long text is scored whole by one task, which needs about 40 times its size.
+
+    Entries keep 32 bits of their hash beyond those that choose their slot. So an n-gram that the
+    model lacks is taken for another about once in 300 million lookups; words never are.
 
     A mounted model of up to ``max_mapped_bytes``, which should fit a machine's page cache, is
     mapped by every worker, and nothing is shuffled. With any other model the lookups go to the

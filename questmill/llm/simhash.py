@@ -74,7 +74,8 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Add the 64-bit ``fingerprint``: the bits set in the XXH64 of over half of the shingles.
 
     A shingle is ``shingle_words`` words, with A-Z lower-cased, joined by spaces; repeats count. A
-    shorter text is one shingle, and a text without words, or a null one, has the fingerprint 0.
+    shorter text is one shingle, and a text without words, or a null one, has the fingerprint 0. A
+    very long text is read whole by one task, which needs about 25 times its size.
     """
     compute = partial(_fingerprints, shingle_words=shingle_words)
     return add_columns(docs, ["text"], lambda: compute, "fingerprint bigint")

@@ -1,11 +1,13 @@
 """Words, hashes, added columns, samples and components, against plain Python."""
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from questmill.llm.batches import add_columns, whole_groups
@@ -15,6 +17,7 @@ from questmill.llm.hashing import distinct
 from questmill.llm.steps import releasing_shuffles
 from questmill.llm.training import fetch_examples, labelled_sample
 from questmill.llm.words import split_words
+from questmill.runtime import filesystem
 from tests.llm.support import LABELS, ODD_TEXTS, frame, lower, words_of
 from tests.support import assert_rows, physical_plan
 
@@ -67,6 +70,16 @@ def test_a_stored_shard_finds_just_its_keys(tmp_path):
     assert np.array_equal(folder.answer(Question("table", 2, keys, keys * 0)), counts)
 
 
+def test_a_shard_folder_opens_under_the_scheme_that_hadoop_has_for_its_store(tmp_path, monkeypatch):
+    stores = {"s3://made-up/model": (fs.LocalFileSystem(), str(tmp_path))}
+    known = SimpleNamespace(FileSystem=SimpleNamespace(from_uri=stores.__getitem__))
+    monkeypatch.setattr(filesystem, "fs", known)
+    folder, keys = ShardFolder("s3a://made-up/model"), np.array([5, 2**63], np.uint64)
+    folder.write_shard("table", 0, Shard.of(keys, np.array([[7, 8]], np.uint64), np.uint64))
+    assert folder.answer(Question("table", 1, keys, keys * 0)).tolist() == [[7, 8]]
+    assert not folder.is_mounted
+
+
 def test_added_columns_replace_namesakes_and_are_computed_once(spark):
     schema = "text string, SIZE string, `a.b` int"
     rows = frame(spark, [("abc", "old", 1), (None, None, 2), ("abc", "old", 1)], schema)
