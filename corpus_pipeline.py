@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the tables, and works on
 all that the stage before it kept. All but the last return the columns that they were given. An
-empty table stays empty, and a null text counts as an empty one.
+empty table stays empty, and a null text counts as an empty one. No stage cuts a very long text
+short: one task takes it whole, and needs up to about 40 times its size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
