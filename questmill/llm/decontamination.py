@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from questmill.llm.batches import add_columns, lists
 from questmill.llm.hashing import combine, starts_run, window_hashes
-from questmill.llm.steps import attach, document_key, store, workspace
+from questmill.llm.steps import attach, document_key, store, store_measured, workspace
 from questmill.llm.words import ASCII_SYMBOLS, Words, split_words
 from questmill.operators.common.joins import balanced_join, broadcast_if_small
 
@@ -44,7 +44,8 @@ def find_contamination(
 
     Returns ``doc_id``, ``n_words``, ``n_hit``, the merged ``hit_spans`` (word numbers from 0, end
     excluded) and the sorted ``item_ids``. Null and empty texts have no words and match nothing.
-    Repeated items count once; an item with a null id hits words but is not listed.
+    Repeated items count once; an item with a null id hits words but is not listed. A very long text
+    is searched whole, by one task that holds all its words.
     """
     counted, hits = _find_hits(docs, items, window_words, gram_words)
     in_order = Window.partitionBy("key").orderBy("first_word", "end_word")
@@ -95,7 +96,7 @@ def _find_hits(
         lengths, count = wanted.agg(F.collect_set("window_words"), F.count("*")).first()
         bloom = spark.sparkContext.broadcast(_bloom_filter(wanted, count))
         context = (F.col(name).alias(f"item_{name}") for name in ("before", "gram", "after"))
-        wanted = store(wanted.select("fingerprint", "item_id", *context).distinct())
+        wanted = store_measured(wanted.select("fingerprint", "item_id", *context).distinct())
 
     def prepare() -> Callable:
         return partial(_document_anchors, lengths=lengths, gram_words=gram_words, bloom=bloom.value)

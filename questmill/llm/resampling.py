@@ -121,7 +121,8 @@ def fit_importance(
 def with_weights(docs: DataFrame, model: ImportanceModel) -> DataFrame:
     """Add ``n_words``, ``n_features`` and the ``weight``: the sum of the gains of the features.
 
-    All three are 0 for a null or empty text. A very long text needs about five times its size.
+    All three are 0 for a null or empty text. A very long text is taken a few megabytes at a
+    time, so it needs about 100 MB beyond its own size.
     """
 
     def weigh(texts: pa.Array) -> np.ndarray:

@@ -57,7 +57,8 @@ def remove_repeats(
     levels only keep a candidate; the last level compares 64 bits within each bucket.
 
     A null text stays null and has no words. Repeats within a document, or between rows with the
-    same id, are kept. A null id counts as the greatest.
+    same id, are kept. A null id counts as the greatest. A very long text is never split: its block
+    grows with it, and so does the memory of that one task.
     """
     if min(min_words, seed_words) < 1:
         raise ValueError("a window needs at least one word")

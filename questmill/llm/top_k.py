@@ -43,7 +43,8 @@ def top_k(
     smaller id, and with fewer than ``k`` candidates all are returned.
 
     Rows with a null id, a null vector or a null or non-finite weight take no part. An empty
-    vector scores 0. Of rows that share an id, one counts, always the same.
+    vector scores 0. Of rows that share an id, one counts, always the same. A very long vector is
+    scored whole, in a block that grows with it.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

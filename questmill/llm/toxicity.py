@@ -82,7 +82,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     Terms match whole words, and overlapping ones all count. Of terms that fold alike the last
     counts. A null or empty text has no matches, and so the score of the lexicon's bias. A very
-    long text is matched whole, which needs about twenty times its size.
+    long text is matched whole, which needs about 25 times its size.
     """
 
     def prepare() -> Callable:

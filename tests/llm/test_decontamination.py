@@ -1,14 +1,15 @@
 """Benchmark passages found by winnowing, against looking up every window."""
 
+import hashlib
 import random
 import re
 from collections import defaultdict
 
 import pytest
 
-from questmill.llm import decontamination
+from questmill.llm import decontamination, queries
 from questmill.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.support import DOCS, SCHEMAS, frame, lower, patchwork, prose
+from tests.llm.support import DOCS, SCHEMAS, frame, lower, patchwork, prose, write_corpus
 from tests.support import assert_rows
 
 ITEMS = SCHEMAS["benchmark"]
@@ -54,6 +55,16 @@ def test_all_windows_are_found(spark, spread_out, monkeypatch, size, gram_words,
     assert_rows(outcome(found), brute_force(docs, items, size))
 
 
+def test_the_job_digests_the_items_that_brute_force_finds(spark, tmp_path):
+    docs, expected = patchwork(3, 120), []
+    items = [(n, " ".join(text.split()[:n])) for n, (_, text) in enumerate(docs[:25])]
+    for *counts, hit, found in brute_force(docs, items, 10):
+        digest = hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
+        expected.append((*counts, len(found), digest, bool(hit)))
+    data_dir = write_corpus(tmp_path, documents=docs, benchmark=items)
+    assert_rows(queries.benchmark_contamination(spark, data_dir), expected)
+
+
 def test_a_passage_at_the_end_of_a_very_long_text_is_found_but_nine_words_are_not(spark):
     item = " ".join(f"item{n}" for n in range(30))
     ten, nine = (" ".join(item.split()[7 : 7 + count]) for count in (10, 9))

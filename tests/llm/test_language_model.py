@@ -58,6 +58,7 @@ def test_scores_equal_the_definition(spark, spread_out, tmp_path, order, waves):
     train_ngram_model(frame(spark, training), order, str(tmp_path), waves, shard_tokens=1500)
     model, book = NgramModel.load(str(tmp_path)), Textbook([text for _, text in training], order)
     assert (model.n_tokens, model.n_distinct_tokens) == (book.words.total(), len(book.words))
+    docs.append((None, prose(random.Random(2), 120_000 // order)))
     tried = frame(spark, [*docs, *training[-6:]])
     scored = score_texts(tried, model).collect()
     scored += score_texts(tried, model, max_mapped_bytes=0).collect()

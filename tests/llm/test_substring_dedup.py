@@ -1,12 +1,14 @@
 """Removal of repeated passages, against comparing every window."""
 
+import hashlib
 import math
 import random
 
 import pytest
 
+from questmill.llm import queries
 from questmill.llm.substring_dedup import remove_repeats, repeat_levels
-from tests.llm.support import DOCS, frame, patchwork, prose, words_of
+from tests.llm.support import DOCS, frame, patchwork, prose, words_of, write_corpus
 from tests.support import assert_rows
 
 
@@ -46,6 +48,15 @@ def test_any_blocking_gives_the_brute_force_result(spark, spread_out, size, seed
     assert_rows(outcome(cut), brute_force(docs, size))
 
 
+def test_the_job_digests_the_words_that_brute_force_keeps(spark, tmp_path):
+    docs = patchwork(3, 120)
+    expected = [
+        (*counts, hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        for *counts, kept, _ in brute_force(docs, 13)
+    ]
+    assert_rows(queries.repeated_passages(spark, write_corpus(tmp_path, documents=docs)), expected)
+
+
 def test_very_long_texts_and_a_passage_in_most_documents(spark):
     rng = random.Random(2)
     long, common = prose(rng, 150_000), prose(rng, 60)

@@ -5,8 +5,9 @@ import random
 
 import pytest
 
+from questmill.llm.queries import nearest_vectors
 from questmill.llm.top_k import top_k
-from tests.llm.support import frame
+from tests.llm.support import frame, write_corpus
 from tests.support import assert_rows, physical_plan
 
 
@@ -40,6 +41,18 @@ def test_any_blocking_gives_the_brute_force_result(spark, spread_out, k, skip_ow
     assert_rows(found, brute_force(vectors[-30:], vectors, k, skip_own_id))
 
 
+def test_the_job_rounds_down_and_takes_very_long_vectors_whole(spark, tmp_path):
+    rng = random.Random(1)
+    lengths = [100_000] * 2 + [rng.randrange(6) for _ in range(60)]
+    # Multiples of 1/4096 are exact as floats, and most lie between two steps.
+    vectors = [[rng.randint(-9, 9) / 4096 for _ in range(length)] for length in lengths]
+    rows = [(50 * n, vector) for n, vector in enumerate(vectors)]
+    steps = [(n, {at: math.floor(1024 * x) for at, x in enumerate(vector)}) for n, vector in rows]
+    odd = [(-100, None), (-200, [None]), (-300, [math.nan]), (-1, [math.inf])]
+    found = nearest_vectors(spark, write_corpus(tmp_path, embeddings=rows + odd))
+    assert_rows(found, brute_force(steps[::2], steps, 10, skip_own_id=True))
+
+
 def test_fractions_extra_columns_and_an_empty_side(spark):
     schema = "id int, vector map<int, double>, score string, terms int"
     vectors = [(1, {0: 0.5}), (2, {0: 3.0}), (3, {0: math.nan}), (4, {0: -math.inf}), (5, {})]
