@@ -5,11 +5,11 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from questmill.llm.steps import store, workspace
-from questmill.operators.common.joins import lookup
+from questmill.llm.steps import store, store_measured, workspace
+from questmill.runtime.measured import Measured
 
 LINKS = "node bigint, parent bigint"
 
@@ -19,15 +19,25 @@ _BATCHES_PER_MERGE = 100
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked ``node`` but the smallest of its component that one as its ``parent``.
 
-    Links lead from a ``node`` to a smaller ``parent``. No step adds to their number or gathers
-    the neighbours of a node, and each also merges what it can within bounded runs of links.
+    Links have no direction, and one with a null or twice the same end is ignored. No step adds to
+    their number or gathers the neighbours of a node, and each also merges what it can within
+    bounded runs of links.
     """
     with workspace(links.sparkSession) as scratch:
-        while True:
-            links = store(links.distinct().mapInArrow(_merge_runs, LINKS), scratch)
-            if _is_flat(links):
-                return store(links.distinct())
-            links = _small_star(_large_star(links))
+        return store(measured_components(links, scratch).rows)
+
+
+def measured_components(links: DataFrame, scratch: str) -> Measured:
+    """As ``connected_components``, in a workspace of the caller."""
+    links = links.where("node <> parent").mapInArrow(_merge_runs, LINKS)
+    stored = store_measured(links, scratch)
+    while stored.count:
+        moves = Observation()
+        links = _small_star(_large_star(stored)).observe(moves, F.count_if("moved").alias("count"))
+        stored = store_measured(links.mapInArrow(_merge_runs, LINKS), scratch)
+        if not moves.get["count"]:
+            break
+    return stored
 
 
 def stars(left: np.ndarray, right: np.ndarray) -> pa.Table:
@@ -51,32 +61,29 @@ def _merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from stars(links["node"].to_numpy(), links["parent"].to_numpy()).to_batches()
 
 
-def _is_flat(links: DataFrame) -> bool:
-    """Whether every node has one parent and no parent has any."""
-    roots = links.select(F.col("parent").alias("node"), "parent")
-    is_open = (F.min("parent") < F.max("parent")).alias("is_open")
-    return links.union(roots).groupBy("node").agg(is_open).where("is_open").count() == 0
-
-
-def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
+def _large_star(links: Measured) -> DataFrame:
+    """Move every link on to the lowest parent of its parent, and tell whether it has ``moved``.
 
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link on to the lowest parent of its parent.
-
-    The children of a hub are dealt out by a salt, and ask for its lowest parent once per salt.
+    Where the lowest parents are too many to broadcast, the children of a hub are dealt out by a
+    salt, and ask for its lowest parent once per salt.
     """
-    salts = F.lit(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salted = links.withColumn("salt", F.pmod(F.xxhash64("node"), salts))
-    lowest = _lowest_parents(links).withColumnRenamed("node", "parent")
-    answers = salted.select("parent", "salt").distinct().join(lowest, "parent")
-    moved = salted.join(answers, ["parent", "salt"], "left")
-    return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
+    rows, keys = links.rows, ["parent"]
+    lowest = rows.groupBy("node").agg(F.min("parent")).toDF("parent", "lowest")
+    if not links.is_small():
+        salts = F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        rows, keys = rows.withColumn("salt", F.pmod(F.xxhash64("node"), salts)), ["parent", "salt"]
+        lowest = rows.select(keys).distinct().join(lowest, "parent")
+    joined = rows.join(lowest.hint(links.strategy()), keys, "left")
+    return joined.selectExpr("node", "coalesce(lowest, parent) parent", "lowest IS NOT NULL moved")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link every node, and all its other parents, to its lowest parent."""
-    child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    joined = lookup(links, _lowest_parents(links), "node")
-    return joined.select(child.alias("node"), F.col("lowest").alias("parent"))
+    """Link every node, and all its other parents, to its lowest parent.
+
+    A merged run gives a node one parent at most, so that no node has many.
+    """
+    lowest = F.min("parent").over(Window.partitionBy("node"))
+    once = links.withColumn("lowest", lowest).groupBy("node", "parent", "lowest")
+    return once.agg(F.bool_or("moved").alias("moved")).selectExpr(
+        "if(parent = lowest, node, parent) node", "lowest parent", "moved OR parent > lowest moved"
+    )

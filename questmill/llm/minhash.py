@@ -1,11 +1,11 @@
 """Near-duplicate detection by MinHash with banding, confirmed on the full shingle sets.
 
 1. Every text is sketched, and copies of one set become a single *node*.
-2. Nodes that share a band fall into a bucket, where their signatures are compared. A bucket too
-   crowded for that, as around a passage that many documents share, is split up by the rarest
-   shingles of its nodes, which loses no similar pair.
-3. The nodes that these steps connect form a *group*, outside of which they have no near copy.
-   Each group is cut into blocks, and tasks confirm the links within and between blocks.
+2. Nodes that share a band fall into a bucket, and those of them whose signatures agree form a
+   *group*. Buckets too crowded for that, as around a passage that many documents share, are split
+   into groups by the rarest shingles of their nodes, which parts no similar pair.
+3. Each group is cut into blocks, and tasks confirm the links within and between blocks, first on
+   the signatures and then on the full sets.
 4. Large-star and small-star steps turn the confirmed links into components.
 
 No step lists pairs. A task hands back only as many links as it takes to connect its nodes.
@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questmill.llm.batches import add_columns, whole_groups
-from questmill.llm.components import LINKS, connected_components, stars
+from questmill.llm.components import LINKS, measured_components, stars
 from questmill.llm.hashing import starts_run
-from questmill.llm.sketches import SKETCH, MinHash
+from questmill.llm.sketches import FULL_SET, SKETCH, MinHash
 from questmill.llm.steps import document_key, store, store_measured, workspace
-from questmill.operators.common.joins import balanced_join, narrowed
+from questmill.operators.common.joins import balanced_join
+from questmill.runtime.measured import Measured
 
 MAX_BUCKET_NODES = 64
 BLOCK_NODES = 1000
@@ -44,27 +45,30 @@ def near_duplicates(
 
     A component is named by the smallest id reachable over links between similar sets, and that
     document is ``kept``. A null or empty text has no shingles and is linked with nothing. Rows
-    that repeat an id are each judged by their own text. A row with a null id takes no part, has a
-    null component and is kept. A very long text is read whole by one task, which needs about 25
-    times its size. The two bounds on a task's work change no result.
+    that repeat an id are one document, linked through any of its texts. A row with a null id takes
+    no part, has a null component and is kept. A very long text is read whole by one task, which
+    needs about 16 times its size. The two bounds on a task's work change no result.
     """
-    texts = docs.select(document_key().alias("key"), "text")
+    texts, doc_id = docs.select(document_key().alias("key"), "text"), F.col("node")
     with workspace(docs.sparkSession) as scratch:
         search = _Search(minhash, max_bucket_nodes, block_nodes * _SHINGLES_PER_NODE, scratch)
         sketches = add_columns(texts, ["text"], lambda: minhash.sketch, SKETCH).drop("text")
         sketches = store(sketches, scratch)
         nodes = store(_distinct_sets(sketches), scratch)
-        classed = search.join(sketches, search.smallest_ids(nodes, texts), "digest", "left")
-        doc_id = F.col("key.id")
-        component = F.when(doc_id.isNotNull(), F.coalesce("component_id", doc_id))
+        rows = sketches.selectExpr("key.id AS node", "n_shingles", "digest")
+        copied = nodes.where("copies > 1").selectExpr("digest", "key.id AS parent")
+        copies = search.join(rows, copied, "digest").select("node", "parent")
+        components = measured_components(copies.union(search.links(nodes, texts)), scratch)
+
+        component = F.coalesce("parent", doc_id)
         columns = [doc_id.alias("doc_id"), "n_shingles", component.alias("component_id")]
+        classed = balanced_join(rows, components, "node", "left")
         return store(classed.select(*columns, doc_id.eqNullSafe(component).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows, with all their columns, whose id is null or ``kept`` for any of its texts."""
-    verdicts = near_duplicates(docs, minhash).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    losing = store_measured(verdicts.where(~F.col("kept")).select("doc_id"))
+    """The rows that ``near_duplicates`` keeps, with all their columns."""
+    losing = store_measured(near_duplicates(docs, minhash).where("NOT kept").select("doc_id"))
     has_id = F.col("doc_id").isNotNull()
     named = docs.where(has_id).join(losing.hinted(), "doc_id", "anti")
     return docs.where(~has_id).unionByName(named)
@@ -79,144 +83,151 @@ class _Search:
     block_shingles: int
     scratch: str
 
-    def join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
         """Join rows, any share of which may have one key, to a table with a row per key."""
-        return balanced_join(rows, store_measured(table, self.scratch), key, how)
+        return balanced_join(rows, self._store(table), key)
 
-    def smallest_ids(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-        """The ``component_id`` of each ``digest`` that has copies or links."""
-        placed = store(self._shared_buckets(nodes), self.scratch)
-        is_crowded = F.col("size") > self.max_bucket_nodes
-        close = store(self._signature_links(placed.where(~is_crowded), nodes), self.scratch)
-        crowded = placed.where(is_crowded).select("node").distinct()
-        wanted = nodes.drop("bands").join(_ends(close).union(crowded), "node", "semi")
-        sets = store(self._full_sets(store(wanted, self.scratch), texts), self.scratch)
-
-        rare = self._rare_shingle_links(sets.join(crowded, "node", "semi"))
-        groups = connected_components(close.union(rare))
-        groups = groups.union(groups.select("parent", "parent").distinct()).toDF("node", "group")
-        company = placed.groupBy("node").agg(F.sum("size").alias("company"))
-        members = groups.join(company, "node").join(sets.select("node", "n_shingles"), "node")
-        components = self._confirm(store(members, self.scratch), sets)
-
-        roots = components.union(components.select("parent", "parent").distinct())
-        rooted = nodes.select("node", "digest", "key.id", "copies").join(roots, "node", "left")
-        rooted = rooted.where(F.col("parent").isNotNull() | (F.col("copies") > 1))
-        rooted = store(rooted.withColumn("root", F.coalesce("parent", "node")), self.scratch)
-        least = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
-        return self.join(rooted, least, "root").select("digest", "component_id")
-
-    def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
-        """Each ``node`` in each ``bucket`` of a ``size`` above one.
-
-        Near copies meet in many bands, so of buckets with the same nodes only one is kept.
+    def links(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+        """Links between document ids that connect all similar sets."""
+        placed = self._store(self._placed(nodes))
+        signed = nodes.drop("digest", "copies", "bands").join(placed.hinted(), "node")
+        close = self._store(self._groups_by_signature(signed))
+        others = signed.where("NOT is_crowded").join(close.hinted(), "node", "semi")
+        wanted = self._store(signed.where("is_crowded").union(others).drop("buckets", "signature"))
+        sets = store(self._full_sets(wanted, texts), self.scratch)
+
+        members = close.rows.union(self._groups_by_rare_shingles(sets.where("is_crowded")))
+        facts = wanted.hinted().select("node", "key.id", "n_shingles", "company")
+        return self._confirm(self._store(members.distinct().join(facts, "node")), sets)
+
+    def _store(self, rows: DataFrame) -> Measured:
+        return store_measured(rows, self.scratch)
+
+    def _placed(self, nodes: DataFrame) -> DataFrame:
+        """Each node that shares a band: its ``company``, its small ``buckets``, and ``is_crowded``.
+
+        Near copies meet in many bands, so a bucket is named after its nodes and then counts once.
         """
-        entries = nodes.select("node", F.explode("bands").alias("bucket"))
-        content = F.struct(F.min("node"), F.bit_xor(F.xxhash64("node"))).alias("content")
-        buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), content)
-        alike = buckets.where(F.col("size") > 1).groupBy("size", "content")
-        kept = alike.agg(F.min("bucket").alias("bucket")).drop("content")
-        return self.join(entries, kept, "bucket")
-
-    def _signature_links(self, placed: DataFrame, nodes: DataFrame) -> DataFrame:
-        signed = placed.drop("size").join(nodes.select("node", "signature"), "node")
-        return _links_by(signed, ["bucket"], self.minhash.agreeing_pairs)
-
-    def _full_sets(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-        """Add the ``shingles`` of some nodes, from a second reading of their texts."""
-        own = narrowed(texts, nodes.select("key")).dropDuplicates(["key"])
-        found = own.hint("merge").join(nodes.drop("digest", "copies"), "key")
-        shingles = self.minhash.shingles
-        sets = add_columns(found, ["text"], lambda: shingles, "shingles array<bigint>")
-        return sets.drop("key", "text")
-
-    def _rare_shingle_links(self, sets: DataFrame) -> DataFrame:
-        """Links that connect any two similar sets, by the prefix filter.
+        entries = nodes.select("node", F.explode("bands").alias("band"))
+        name = F.xxhash64(F.min("node"), F.bit_xor(F.xxhash64("node"))).alias("bucket")
+        buckets = entries.groupBy("band").agg(name, F.count("*").alias("size")).where("size > 1")
+        is_crowded = F.col("size") > self.max_bucket_nodes
+        return self.join(entries, buckets, "band").groupBy("node").agg(
+            F.sum("size").alias("company"),
+            F.collect_set(F.when(~is_crowded, F.col("bucket"))).alias("buckets"),
+            F.bool_or(is_crowded).alias("is_crowded"),
+        )
+
+    def _groups_by_signature(self, signed: DataFrame) -> DataFrame:
+        agreeing_pairs = self.minhash.agreeing_pairs
+
+        def groups(buckets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            children, roots = stars(*agreeing_pairs(buckets))
+            return np.append(children, roots.unique()), np.append(roots, roots.unique())
+
+        rows = signed.selectExpr("explode(buckets) bucket", "node", "is_crowded", "signature")
+        return _links_by(rows, ["bucket"], groups).toDF("node", "group")
+
+    def _full_sets(self, wanted: Measured, texts: DataFrame) -> DataFrame:
+        """The ``shingles`` and ``signature`` of some nodes, from reading their texts again."""
+        found = texts.join(wanted.hinted(), "key").dropDuplicates(["node"])
+        full_set = self.minhash.full_set
+        sets = add_columns(found, ["text"], lambda: full_set, FULL_SET)
+        return sets.select("node", "is_crowded", "signature", "shingles")
+
+    def _groups_by_rare_shingles(self, sets: DataFrame) -> DataFrame:
+        """Groups such that any two similar sets are together in one, by the prefix filter.
 
         With shingles ordered from the rarest, the first that two similar sets share is followed in
-        each by the rest of their intersection. So a set is only linked through its leading
-        shingles, to the first holder of each, and a common passage behind them links nothing.
+        each by the rest of their intersection. So a set only joins the groups of its leading
+        shingles, and a common passage behind those gathers nothing. A shingle's group is its first
+        holder; each group then moves into the lowest that any of its sets is in, so that a family
+        of near copies is not compared once for every edit.
         """
-        held = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
-        counts = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("parent"))
-        shared = self.join(held, counts.where(F.col("n") > 1), "shingle")
-        holders = F.sort_array(F.collect_list(F.struct("n", "shingle", "parent")))["parent"]
-        needed = F.ceil(F.col("n_shingles") * self.minhash.percent / 100)
+        held = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles"))
+        counts = held.groupBy("col").agg(F.count("*").alias("n"), F.min("node").alias("holder"))
+        shared = self.join(held, counts.where("n > 1"), "col")
+        holders = F.sort_array(F.collect_list(F.struct("n", "col", "holder")))["holder"]
+        needed = F.ceil(F.col("size").cast("bigint") * self.minhash.percent / 100)
         leading = F.slice(holders, 1, F.greatest(F.count("*") - needed + 1, F.lit(0)).cast("int"))
-        prefixes = shared.groupBy("node", "n_shingles").agg(F.array_distinct(leading).alias("to"))
-        return prefixes.select("node", F.explode("to").alias("parent")).where("parent < node")
-
-    def _confirm(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """The components of the similar sets within groups.
-
-        First every block meets the first of its group, which has the node with the most company.
-        That settles a small group, and connects most of a large family of near copies in linear
-        time. Only what stays outside the largest part is then compared with all the rest.
+        prefixes = shared.groupBy("node", "size").agg(F.array_distinct(leading).alias("holders"))
+        joined = prefixes.selectExpr("node", "array_min(holders) lowest", "explode(holders) holder")
+        joined = store(joined, self.scratch)
+        group = F.when(F.count("*") > 1, F.min("lowest")).alias("group")
+        moves = joined.groupBy("holder").agg(group).dropna()
+        return self.join(joined, moves, "holder").select("node", "group")
+
+    def _confirm(self, members: Measured, sets: DataFrame) -> DataFrame:
+        """The links between the similar sets within groups.
+
+        First every block meets the first of its group, which has the *hub*: the node with the most
+        company. That settles a small group, and connects most of a large family of near copies in
+        linear time. Only what stays apart from the hub is then compared with all the rest.
         """
-        hub = F.max_by("node", F.struct("company", "node")).alias("hub")
-        sizes = members.groupBy("group").agg(self._blocks(F.sum(_load())).alias("blocks"), hub)
-        large = store_measured(sizes.where(F.col("blocks") > 1), self.scratch)
-        members = balanced_join(members, large, "group", "left").fillna(1, ["blocks"])
-        block = F.when(F.col("node") == F.col("hub"), 0).otherwise(_draw(F.col("blocks")))
-        members = members.withColumns({"block": block, "leading": F.lit(1), "label": F.col("node")})
-        components = connected_components(self._compare_blocks(members, sets))
+        groups = members.rows.groupBy("group").agg(
+            self._blocks(F.lit(True)).alias("blocks"),
+            F.max(F.struct("company", "node", "id")).alias("hub"),
+            F.min("n_shingles").alias("smallest"),
+        )
+        large = self._store(groups.where("blocks > 1"))
+        is_hub = F.col("node").eqNullSafe(F.col("hub.node"))
+        block = F.when(is_hub, 0).otherwise(_draw(F.col("blocks")))
+        dealt = balanced_join(members.rows, large, "group", "left").fillna(1, ["blocks"])
+        dealt = dealt.withColumns({"block": block, "leading": F.lit(1), "is_apart": ~is_hub})
+        first = self._compare_blocks(dealt.hint(members.strategy()), sets)
         if not large.count:
-            return components
-        rest = members.where(F.col("block") > 0).select("group", "node", "n_shingles")
-        rest = self._within_reach(rest, sets).join(components, "node", "left")
-        rest = store(rest.withColumn("label", F.coalesce("parent", "node")), self.scratch)
-        more = self._compare_blocks(self._outsiders_first(rest), sets)
-        return connected_components(components.union(more))
-
-    def _within_reach(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+            return first
+        first = self._store(first)
+        rest = self._within_reach(dealt.where("block > 0"), sets, members.strategy())
+        with_hub = first.hinted().selectExpr("node AS id", "parent AS hub", "true AS is_linked")
+        rest = rest.withColumn("hub", F.col("hub.id")).join(with_hub, ["id", "hub"], "left")
+        columns = ["group", "node", "id", "n_shingles", F.isnull("is_linked").alias("is_apart")]
+        rest = self._store(rest.select(columns).distinct())
+        second = self._compare_blocks(self._apart_first(rest.rows).hint(rest.strategy()), sets)
+        return first.rows.union(second)
+
+    def _within_reach(self, members: DataFrame, sets: DataFrame, strategy: str) -> DataFrame:
         """Drop the members with so many shingles of their own that no other can be similar."""
-        held = members.select("group", "node").join(sets, "node")
-        held = held.select("group", "node", F.explode("shingles").alias("shingle"))
+        held = sets.join(members.select("group", "node").hint(strategy), "node")
+        holders = held.select("group", "node", F.explode("shingles")).groupBy("group", "col")
         only_holder = F.when(F.count("*") == 1, F.min("node")).alias("node")
-        own = held.groupBy("group", "shingle").agg(only_holder).dropna().groupBy("node").count()
-        smallest = members.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
+        own = holders.agg(only_holder).dropna().groupBy("group", "node").count()
         shared = F.col("n_shingles") - F.zeroifnull("count")
         least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - shared, F.lit(0))
-        judged = self.join(members, smallest, "group").join(own, "node", "left")
-        reaching = judged.where(100 * shared >= self.minhash.percent * least_union)
-        return reaching.select(members.columns)
-
-    def _outsiders_first(self, members: DataFrame) -> DataFrame:
-        """Deal a group's largest connected part into blocks behind the ``leading`` ones."""
-        parts = members.groupBy("group", "label").agg(F.sum(_load()).alias("load"))
-        leading = self._blocks(F.sum("load") - F.max("load"))
-        plans = parts.groupBy("group").agg(
-            F.max_by("label", F.struct("load", "label")).alias("core"),
-            leading.alias("leading"),
-            (leading + self._blocks(F.max("load"))).alias("blocks"),
+        judged = members.join(own.hint(strategy), ["group", "node"], "left")
+        return judged.where(100 * shared >= self.minhash.percent * least_union)
+
+    def _apart_first(self, members: DataFrame) -> DataFrame:
+        """Deal the members that are apart into ``leading`` blocks, and the others behind those."""
+        is_apart, leading, blocks = F.col("is_apart"), F.col("leading"), F.col("blocks")
+        plans = members.groupBy("group").agg(
+            self._blocks(is_apart).alias("leading"),
+            (self._blocks(is_apart) + self._blocks(~is_apart)).alias("blocks"),
         )
-        leading, blocks = F.col("leading"), F.col("blocks")
-        in_core = F.when(F.col("label") == F.col("core"), leading + _draw(blocks - leading))
-        dealt = self.join(members, plans.where(leading > 0), "group")
-        return dealt.withColumn("block", in_core.otherwise(_draw(leading)))
+        block = F.when(is_apart, _draw(leading)).otherwise(leading + _draw(blocks - leading))
+        return self.join(members, plans.where(leading > 0), "group").withColumn("block", block)
 
     def _compare_blocks(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """The links of every tile: a ``leading`` block with itself or a later one of its group."""
         block, other = F.col("block"), F.col("other")
         met = F.when(block < F.col("leading"), F.col("blocks")).otherwise(F.col("leading"))
-        seats = members.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).select(
-            "node",
-            "label",
-            F.xxhash64("group", F.least(block, other), F.greatest(block, other)).alias("tile"),
-            F.sign(block - other).alias("side"),
-        )
-        similar_pairs = self.minhash.similar_pairs
+        others = F.explode(F.sequence(F.lit(0), met - 1))
+        seats = sets.join(members, "node").withColumn("other", others)
+        tile = F.xxhash64("group", F.least(block, other), F.greatest(block, other)).alias("tile")
+        side = F.sign(block - other).alias("side")
+        connect = self.minhash.connect
 
-        def pairs(tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            firsts = np.flatnonzero(starts_run(tiles["tile"].to_numpy())).tolist()
-            for first, end in pairwise([*firsts, len(tiles)]):
-                yield from similar_pairs(tiles[first:end])
+        def links(tiles: pa.Table) -> np.ndarray:
+            bounds = [*np.flatnonzero(starts_run(tiles["tile"].to_numpy())), len(tiles)]
+            return np.hstack([connect(tiles[first:end]) for first, end in pairwise(bounds)])
 
-        seated = sets.select("node", "signature", "shingles").join(seats.hint("merge"), "node")
-        return _links_by(seated, ["tile", "side"], pairs)
+        rows = seats.select(tile, side, "is_apart", "id", "signature", "shingles")
+        return _links_by(rows, ["tile", "side", "is_apart"], links)
 
-    def _blocks(self, load: Column) -> Column:
-        return F.ceil(load / self.block_shingles)
+    def _blocks(self, is_counted: Column) -> Column:
+        """An aggregate: how many blocks some members fill."""
+        load = F.when(is_counted, F.greatest("n_shingles", F.lit(_SHINGLES_PER_NODE))).otherwise(0)
+        return F.ceil(F.sum(load) / self.block_shingles)
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
@@ -227,24 +238,15 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return sets.select("digest", "copies", "first.*", F.monotonically_increasing_id().alias("node"))
 
 
-def _links_by(rows: DataFrame, order: list[str], pairs: Callable) -> DataFrame:
-    """The fewest links that connect the ``pairs`` found among rows alike in the first column."""
+def _links_by(rows: DataFrame, order: list[str], find: Callable) -> DataFrame:
+    """The links that tasks ``find`` in sorted tables; rows alike in the first column meet there."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, order[0]):
-            if found := list(pairs(table)):
-                yield from stars(*map(np.concatenate, zip(*found))).to_batches()
+            yield pa.record_batch(list(find(table)), ["node", "parent"])
 
     return rows.repartition(order[0]).sortWithinPartitions(order).mapInArrow(link, LINKS)
 
 
-def _ends(links: DataFrame) -> DataFrame:
-    return links.select(F.explode(F.array("node", "parent")).alias("node")).distinct()
-
-
-def _load() -> Column:
-    return F.greatest("n_shingles", F.lit(_SHINGLES_PER_NODE))
-
-
 def _draw(choices: Column) -> Column:
     return F.pmod(F.xxhash64("node"), choices)

@@ -1,7 +1,6 @@
 """Shingle sets and their MinHash sketches, and the comparisons that one task makes of them."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count, pairwise
@@ -16,6 +15,7 @@ from questmill.llm.hashing import combine, distinct, starts_run
 from questmill.llm.words import split_words
 
 SKETCH = "n_shingles bigint, digest binary, signature binary, bands array<bigint>"
+FULL_SET = "shingles array<bigint>, signature binary"
 
 
 @dataclass(frozen=True)
@@ -61,10 +61,10 @@ class MinHash:
             chances = np.convolve(chances, [1 - agrees, agrees])
         return int(np.searchsorted(np.cumsum(chances), self.miss, "right"))
 
-    def shingles(self, texts: pa.Array) -> tuple[pa.Array]:
-        """The set of each text, as a sorted list of hashes."""
+    def full_set(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The columns of ``FULL_SET``, with the shingles as a sorted list of hashes."""
         shingles, offsets = self._sets(texts)
-        return (lists(shingles.view(np.int64), offsets),)
+        return lists(shingles.view(np.int64), offsets), _low_bytes(self._minima(shingles, offsets))
 
     def sketch(self, texts: pa.Array) -> tuple:
         """The columns of ``SKETCH``. Equal sets, and no others, have the same 128-bit digest.
@@ -79,36 +79,40 @@ class MinHash:
         bands = np.tile(np.arange(self.n_bands, dtype=np.uint64), (len(texts), 1))
         for row in range(self.band_rows):
             bands = combine(bands, minima[:, row :: self.band_rows])
-        numbers = np.arange(len(texts) + 1)
-        signatures = binaries(minima.astype(np.uint8).ravel(), numbers * self.n_hashes)
-        bands = lists(bands.ravel().view(np.int64), numbers * self.n_bands)
-        return np.diff(offsets), digests, signatures, bands
+        bands = lists(bands.ravel().view(np.int64), np.arange(len(texts) + 1) * self.n_bands)
+        return np.diff(offsets), digests, _low_bytes(minima), bands
 
-    def agreeing_pairs(self, buckets: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The nodes whose signatures agree, within each of the small buckets of a sorted table."""
+    def agreeing_pairs(self, buckets: pa.Table) -> np.ndarray:
+        """Two rows of nodes whose signatures agree, within the small buckets of a sorted table.
+
+        Two nodes that are both in crowded buckets too are left to those.
+        """
         keys, nodes = buckets["bucket"].to_numpy(), buckets["node"].to_numpy()
-        signatures, rows = self._signatures(buckets), np.arange(len(buckets))
+        signatures, is_crowded = self._signatures(buckets), buckets["is_crowded"].to_numpy()
+        rows, pairs = np.arange(len(buckets)), []
         for gap in count(1):
             rows = rows[rows + gap < len(keys)]
             rows = rows[keys[rows] == keys[rows + gap]]
+            close = rows[~(is_crowded[rows] & is_crowded[rows + gap])]
+            close = close[self._agree(signatures[close], signatures[close + gap])]
+            pairs.append([nodes[close], nodes[close + gap]])
             if not len(rows):
-                return
-            close = rows[self._agree(signatures[rows], signatures[rows + gap])]
-            yield nodes[close], nodes[close + gap]
+                return np.hstack(pairs)
 
-    def similar_pairs(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Just enough confirmed pairs of nodes to connect all the similar ones of a tile.
+    def connect(self, tile: pa.Table) -> np.ndarray:
+        """Two rows of ids: the sets of a tile, and the first set that confirmed links lead each to.
 
         Rows are sorted by ``side``; those of side -1 meet those of side 1, and those of side 0 each
-        other. Rows with one ``label`` are connected already, and are not compared.
+        other. Sets that are connected already, as are all without ``is_apart``, are not compared.
         """
-        nodes, sides = tile["node"].to_numpy(), tile["side"].to_numpy()
-        labels, signatures = tile["label"].to_numpy().copy(), self._signatures(tile)
+        ids, sides, is_apart = (tile[name].to_numpy() for name in ("id", "side", "is_apart"))
+        known_firsts = np.where(is_apart, np.arange(len(ids)), is_apart.argmin())
+        firsts, signatures = known_firsts.copy(), self._signatures(tile)
         sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
-        known, _, shingles = distinct(pc.list_flatten(tile["shingles"]).to_numpy().view(np.uint64))
-        offsets, is_own = offsets_of(sizes), np.zeros(len(known), bool)
+        kinds, _, shingles = distinct(pc.list_flatten(tile["shingles"]).to_numpy().view(np.uint64))
+        offsets, is_own = offsets_of(sizes), np.zeros(len(kinds), bool)
         for row in np.flatnonzero(sides[:-1] <= 0):
-            others = np.flatnonzero((sides >= 0) & (labels != labels[row]))
+            others = np.flatnonzero((sides >= 0) & (firsts != firsts[row]))
             others = others[others > row]
             others = others[self._agree(signatures[others], signatures[row])]
             if not len(others):
@@ -119,9 +123,9 @@ class MinHash:
             is_own[own] = False
             common = np.add.reduceat(found, offsets_of(sizes[others])[:-1], dtype=np.int64)
             similar = others[100 * common >= self.percent * (sizes[row] + sizes[others] - common)]
-            joined, firsts = np.unique(labels[similar], return_index=True)
-            labels[np.isin(labels, joined)] = labels[row]
-            yield nodes[similar[firsts]], np.full(len(joined), nodes[row])
+            joined = firsts[np.append(similar, row)]
+            firsts[np.isin(firsts, joined)] = joined.min()
+        return np.array([ids, ids[firsts]])[:, firsts != known_firsts]
 
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted distinct shingles of each text back to back, and their offsets."""
@@ -157,3 +161,7 @@ class MinHash:
 
     def _agree(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return (left == right).sum(axis=1, dtype=np.int32) >= self.min_agreement
+
+
+def _low_bytes(minima: np.ndarray) -> pa.Array:
+    return binaries(minima.astype(np.uint8).ravel(), np.arange(len(minima) + 1) * minima.shape[1])

@@ -23,10 +23,11 @@ def shingles_of(text: str | None, length: int) -> set[tuple]:
 
 def brute_force(docs: list[tuple], length: int, percent: int) -> list[tuple]:
     sets, labels = [shingles_of(text, length) for _, text in docs], list(range(len(docs)))
-    linkable = [n for n, (doc_id, _) in enumerate(docs) if doc_id is not None and sets[n]]
-    for a, b in combinations(linkable, 2):
+    named = [n for n, (doc_id, _) in enumerate(docs) if doc_id is not None]
+    for a, b in combinations(named, 2):
         common = len(sets[a] & sets[b])
-        if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+        is_similar = 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common) > 0
+        if is_similar or docs[a][0] == docs[b][0]:
             old, new = labels[a], labels[b]
             labels = [new if label == old else label for label in labels]
     least = [min(docs[n][0] for n, other in enumerate(labels) if other == own) for own in labels]
