@@ -4,11 +4,15 @@ Digests are SHA-256 in lower-case hex, and are hashed further as that text. Each
 a table of numbered nodes. It is joined with itself on the computed numbers of siblings, and the
 node in slot zero of each run emits the parent. Proofs are then handed down from the root, so that
 the long part of a proof travels once per run and not once per leaf. All of it runs in the JVM.
+
+A node is shuffled once on the way up and once on the way down. The top levels are narrow however
+large the table is, and those are joined without a shuffle.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from questmill.functions.basics import ColumnOrName, as_column
@@ -19,9 +23,17 @@ from questmill.operators.common.ordering import with_position
 # From the leaf upward, the digests on either side of a node within its run.
 PROOF = "array<struct<before string, after string>>"
 
+# A level is narrow if the runs of its nodes hold at most this many digests: 4 MB.
+NARROW_DIGESTS = 1 << 16
+
 _ADDED = ["position", "subroot", "root", "proof"]
 
 
+class _Level(NamedTuple):
+    nodes: DataFrame
+    is_narrow: bool
+
+
 def leaf_digest(*fields: ColumnOrName) -> Column:
     """The digest of a row: of each field as ``<UTF-8 bytes>:<text>``, or as ``-`` if it is null.
 
@@ -34,7 +46,11 @@ def leaf_digest(*fields: ColumnOrName) -> Column:
 
 
 def build_manifest(
-    leaves: DataFrame, group_by: Sequence[str], order_by: Sequence[str], arity: int = 2
+    leaves: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    arity: int = 2,
+    narrow_digests: int = NARROW_DIGESTS,
 ) -> DataFrame:
     """Add to rows with a ``leaf`` their ``position``, ``subroot``, ``root`` and ``proof``.
 
@@ -43,7 +59,8 @@ def build_manifest(
     remains is the ``subroot``, and the subroots, in the order of their groups, give the ``root``.
 
     Nulls sort first and form a group like any other. Ties go by ``leaf``, and a repeated row is a
-    leaf each time. No task holds a whole group. Other columns are sorted along, so drop wide ones.
+    leaf each time. An empty table stays empty. A group of any size is spread over many tasks, and
+    ``narrow_digests`` changes no result. Other columns are sorted along, so drop wide ones.
     """
     if arity < 2:
         raise ValueError("the arity must be at least 2")
@@ -55,11 +72,11 @@ def build_manifest(
     )
     with workspace(leaves.sparkSession) as scratch:
         numbered = with_position(store(entries, scratch), ["order"], ["tree"], "index")
-    *levels, tops = _levels(numbered.drop("order"), arity)
+    *levels, tops = _levels(numbered.drop("order"), arity, narrow_digests)
 
-    subroots = tops.select(F.col("tree").alias("group"), F.lit(0).alias("tree"), "digest", "run")
-    *crown, root = _levels(with_position(subroots, ["group"], name="index"), arity)
-    root = root.withColumns({"root": F.col("digest"), "proof": F.array().cast(PROOF)})
+    subroots = tops.nodes.selectExpr("tree AS group", "0 AS tree", "digest", "run")
+    *crown, root = _levels(with_position(subroots, ["group"], name="index"), arity, narrow_digests)
+    root = root.nodes.withColumns({"root": F.col("digest"), "proof": F.array().cast(PROOF)})
     as_tops = {"tree": F.col("group"), "index": F.lit(0), "subroot": F.col("digest")}
     tops = _hand_down(root, crown, arity, ["root"]).withColumns(as_tops)
     proven = _hand_down(tops, levels, arity, ["subroot", "root"])
@@ -86,25 +103,28 @@ def _record(*fields: ColumnOrName) -> Column:
     return F.struct(*(as_column(field).alias(f"field_{n}") for n, field in enumerate(fields)))
 
 
-def _levels(nodes: DataFrame, arity: int) -> list[DataFrame]:
+def _levels(nodes: DataFrame, arity: int, narrow_digests: int) -> list[_Level]:
     """The stored nodes and at least one level above them, up to one node per ``tree``."""
-    levels = [store(nodes)]
-    (last,) = levels[0].agg(F.zeroifnull(F.max("index"))).first()
-    while last or len(levels) == 1:
-        levels.append(store(_parents(levels[-1], arity)))
-        last //= arity
-    return levels
+    levels, extent = [], [F.count("*").alias("count"), F.max("index").alias("last")]
+    while True:
+        nodes = store(nodes.observe(seen := Observation(), *extent))
+        levels.append(level := _Level(nodes, seen.get["count"] * arity <= narrow_digests))
+        if len(levels) > 1 and not seen.get["last"]:
+            return levels
+        nodes = _parents(nodes.coalesce(1) if level.is_narrow else nodes, arity)
 
 
 def _parents(nodes: DataFrame, arity: int) -> DataFrame:
-    """The next level, each node with the ``run`` of its children. A finished tree keeps its top."""
-    index, run = F.col("index"), F.col("run")
-    offsets = F.explode(F.sequence(index + 1, index + (arity - 1)))
-    firsts = nodes.where(index % arity == 0).select("tree", "index", "digest")
-    asking = firsts.withColumn("sibling", index.bitwiseXOR(1) if arity == 2 else offsets)
-    offered = nodes.selectExpr("tree", "index AS sibling", "struct(index, digest) AS node")
+    """The next level, each node with the ``run`` of its children. A finished tree keeps its top.
+
+    Every other node is shifted onto its sibling in slot zero, so the join leaves each run together.
+    """
+    index, run, slot = F.col("index"), F.col("run"), F.col("index") % arity
+    shifted = (index.bitwiseXOR(1) if arity == 2 else index - slot).alias("index")
+    firsts = nodes.where(slot == 0).select("tree", "index", "digest")
+    others = nodes.where(slot > 0).select("tree", shifted, F.struct(slot, "digest").alias("node"))
     runs = (
-        asking.join(offered, ["tree", "sibling"], "left")
+        firsts.join(others.hint("merge"), ["tree", "index"], "left")
         .groupBy("tree", "index", "digest")
         .agg(F.concat(F.array("digest"), F.sort_array(F.collect_list("node")).digest).alias("run"))
     )
@@ -114,7 +134,7 @@ def _parents(nodes: DataFrame, arity: int) -> DataFrame:
 
 
 def _hand_down(
-    proven: DataFrame, levels: list[DataFrame], arity: int, inherited: list[str]
+    proven: DataFrame, levels: list[_Level], arity: int, inherited: list[str]
 ) -> DataFrame:
     """Give the nodes of ever lower levels their parent's proof, behind their own siblings."""
     slot, siblings = (F.col("index") % arity).cast("int"), F.col("siblings")
@@ -124,8 +144,9 @@ def _hand_down(
     )
     is_top = (F.col("index") == 0) & (F.size(siblings) == 1)
     proof = F.when(is_top, F.col("proof")).otherwise(F.array_prepend("proof", step))
-    for nodes in reversed(levels):
+    for nodes, is_narrow in reversed(levels):
         above = proven.selectExpr("tree", "index AS parent", "run AS siblings", "proof", *inherited)
+        above = above.hint("broadcast" if is_narrow else "merge")
         below = nodes.withColumn("parent", _parent_index(arity))
         proven = below.join(above, ["tree", "parent"], "left").withColumn("proof", proof)
     return proven
