@@ -92,6 +92,24 @@ def fold_proof(leaf: ColumnOrName, proof: ColumnOrName) -> Column:
     return F.aggregate(proof, as_column(leaf), parent)
 
 
+def audit(leaves: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
+    """Each ``leaf`` that a table has more or less often (``found``) than a manifest has ``proven``.
+
+    Only the ``root`` is trusted: an entry counts if its proof leads there, and a repeated entry
+    counts once. A changed row shows twice, as a new leaf and as a lost one; a null leaf is never
+    proven. That a row is gone together with its entry is only told by building the manifest anew.
+    """
+    entries = manifest.where(fold_proof("leaf", "proof") == root)
+    places = entries.select("leaf", F.sha2(F.to_json("proof"), 256)).distinct()
+    found = leaves.select("leaf", F.lit(True).alias("is_found"))
+    return (
+        found.union(places.select("leaf", F.lit(False)))
+        .groupBy("leaf")
+        .agg(F.count_if("is_found").alias("found"), F.count_if(~F.col("is_found")).alias("proven"))
+        .where("found <> proven")
+    )
+
+
 def proof_digest(proof: ColumnOrName) -> Column:
     """The digest of all siblings of a proof, level by level and left to right."""
     siblings = F.transform(proof, lambda step: F.concat(step["before"], step["after"]))
