@@ -5,6 +5,7 @@ of one large pack spread over the whole cluster.
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from questmill.functions.basics import any_of, names_where, quotient, unless_sentinel
 from questmill.functions.binary import byte_length, byte_range, concat_in_order
 from questmill.functions.paths import relative_path
-from questmill.operators.common.joins import lookup, narrowed, still_to_do
+from questmill.operators.common.joins import balanced_join, lookup, narrowed, still_to_do
 from questmill.operators.common.keyed import first_per_key
 from questmill.operators.common.ordering import range_slices, with_max_before
+from questmill.runtime.measured import Measured, measure
 from questmill.runtime.scratch import materialize
 
 CHUNK_BYTES = 4096
@@ -36,11 +38,14 @@ class PackBytes:
     runs: DataFrame | None = None
     is_bucketed: bool = False
 
-    def capacities(self) -> DataFrame:
+    @cached_property
+    def capacities(self) -> Measured:
         """Per pack, a ``capacity`` that no readable entry exceeds. Reads no content."""
         if self.runs is None:
-            return self.chunks.groupBy("pack").agg((F.count("*") * CHUNK_BYTES).alias("capacity"))
-        return self.runs.groupBy("pack").agg(F.expr("sum(run_end - run_start) AS capacity"))
+            rows, capacity = self.chunks, F.count("*") * CHUNK_BYTES
+        else:
+            rows, capacity = self.runs, F.sum(F.col("run_end") - F.col("run_start"))
+        return measure(rows.groupBy("pack").agg(capacity.alias("capacity")))
 
 
 def resolve_paths(index: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -258,7 +263,7 @@ def _spans(entries: DataFrame, packs: PackBytes, chunk_bytes: int) -> DataFrame:
     span_start = F.when(step == 0, skipped).otherwise(0)
     span_end = F.least(skipped + size - step * chunk_bytes, F.lit(chunk_bytes))
     return (
-        lookup(entries, packs.capacities(), "pack")
+        balanced_join(entries, packs.capacities, "pack", "left")
         .withColumn("step", F.explode_outer(steps))
         .select(
             *entries.columns,

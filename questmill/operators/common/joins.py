@@ -69,8 +69,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
 
     A key gets one salt per partition's share of the *result* that it makes, so that few rows with
     many matches count as hot too. Its rows of ``table`` are copied once per salt. A row's salt is
-    a hash of its values, so a task that is run again sends it the same way; equal rows share one.
-    The keys of both sides are read once more, to count them.
+    a hash of its values, moved on by the number of its partition. So a task that is run again sends
+    it the same way, and equal rows take turns. The keys of both sides are read again to count them.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -85,7 +85,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
         return side.join(hot, digest == hot.digest, "left").select(side["*"], value.alias(salt))
 
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    draw = F.xxhash64(*(rows[f"`{name.replace('`', '``')}`"] for name in hashable))
+    hashed = F.xxhash64(*(rows[f"`{name.replace('`', '``')}`"] for name in hashable))
+    draw = F.pmod(hashed, hot.salts) + F.spark_partition_id()
     dealt = with_salt(rows, F.zeroifnull(F.pmod(draw, hot.salts)))
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), F.zeroifnull(hot.salts - 1))))
     return dealt.join(copied.hint("merge"), [key, salt], how).drop(salt)

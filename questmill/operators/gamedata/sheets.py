@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questmill.operators.common.joins import lookup, union_all
+from questmill.operators.common.joins import balanced_join, union_all
 from questmill.operators.common.keyed import last_per_key
 from questmill.operators.gamedata.entities import ITEM_KINDS, LINKS, of_kind, with_map_cell
 from questmill.operators.gamedata.matching import CHARACTER_TAG, PLACE_TAG
@@ -31,7 +31,7 @@ def waypoint_sheet(entities: DataFrame, messages: DataFrame) -> DataFrame:
     named_areas = localize(areas, messages, "map_text_id", "MenuText", "mapname", files="last")
     named = localize(waypoints(entities), messages, "text_id", PLACE_TAG, "name", files="last")
     most_matches = F.zeroifnull(F.greatest("area_rows", "name_files", "mapname_files"))
-    return lookup(named, named_areas, "map_id").select(
+    return balanced_join(named, named_areas, "map_id", "left", costly=True).select(
         "row_no",
         "id",
         "map_id",
@@ -90,4 +90,5 @@ def named_items(
 def item_sheet(items: DataFrame, icons: DataFrame) -> DataFrame:
     """Named items with ``icon_path``, the ``path`` that ``icons`` has for their ``icon_id``."""
     paths = icons.select("icon_id", F.col("path").alias("icon_path"))
-    return lookup(items, paths, "icon_id").select(*items.columns, "icon_path")
+    with_paths = balanced_join(items, paths, "icon_id", "left", costly=True)
+    return with_paths.select(*items.columns, "icon_path")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from questmill.functions.basics import without_prefix, without_suffix
 from questmill.functions.labels import icon_path
-from questmill.operators.common.joins import broadcast_if_small, lookup, still_to_do
+from questmill.operators.common.joins import balanced_join, broadcast_if_small, lookup, still_to_do
 from questmill.operators.common.keyed import first_per_key
 from questmill.operators.gamedata.messages import PLACEHOLDERS
 from questmill.runtime.scratch import materialize
@@ -68,7 +68,8 @@ def fetch_images(wanted: DataFrame, web: Web, wiki_url: str) -> DataFrame:
     """Request each wanted icon's page and then its image; every distinct URL is requested once.
 
     Adds ``status``, ``image_url``, the ``url`` and ``http_status`` of the last request and, if the
-    status is ``downloaded``, the ``content``. Pages are searched where they arrive.
+    status is ``downloaded``, the ``content``. Pages are searched where they arrive, and the icons
+    that share a placeholder image are spread over many tasks.
     """
     is_ok, body = F.col("status") == OK, F.coalesce("body", F.lit(b""))
     names = wanted.select("name", web.address(wiki_url, F.col("name")).alias("url")).distinct()
@@ -91,7 +92,7 @@ def fetch_images(wanted: DataFrame, web: Web, wiki_url: str) -> DataFrame:
         .otherwise("page_failed")
     )
     http_status = F.when(has_link, F.col("image_status")).otherwise(F.col("page_status"))
-    return located.join(images.hint("merge"), "image_url", "left").select(
+    return balanced_join(located, images, "image_url", "left").select(
         *wanted.columns,
         status.alias("status"),
         http_status.alias("http_status"),

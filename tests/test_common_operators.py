@@ -116,6 +116,15 @@ def test_no_task_of_a_salted_join_gets_a_whole_hot_key(spark, row_key, table_key
     assert max(Counter(row[-1] for row in salted).values()) <= n_joined / 6
 
 
+def test_copies_of_one_row_do_not_gather_in_a_salted_join(spark):
+    rows = spark.range(0, 6_400, numPartitions=16).selectExpr("7 AS key")
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, unaided):
+        joined = salted_join(rows, spark.range(9).selectExpr("int(id) AS key"), "key")
+        tasks = Counter(joined.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 6_400 and max(tasks.values()) <= 6_400 / 4
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_keeps_odd_rows_and_columns(spark, how):
     values = [("a", n, n, {n: n}, n) for n in range(20)] + [(None,) * 5, ("b", 0, 0, {}, 0)] * 2
