@@ -4,6 +4,10 @@ Accepting only newer saves and dropping requests that are still in flight are th
 order of arrival, an event passes if its level is far enough above that of the last one that did.
 The state is one small row per key. A batch touches only the keys that it holds, and neither writes
 nor emits anything for a key whose events all fail.
+
+The events of one key must meet in one task. So each partition first drops those that cannot pass,
+and packs the rest into *parcels* of plain arrays. However hot a key is, its task then gets few rows,
+and makes Python objects only of the events that it emits.
 """
 
 from bisect import bisect_left
@@ -13,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -20,7 +25,10 @@ from pyspark.sql.types import StructType
 
 _STATE = "level bigint, passes bigint, payload string"
 _PASSED = f"key string, arrival bigint, {_STATE}, previous string"
+# Per event, the numbers are its arrival, its level and the size of its payload.
+_PARCELS = "key string, numbers binary, payloads binary"
 _THINNED_BYTES = 64 << 20
+_EVENTS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -62,23 +70,29 @@ class Gate:
         columns = pd.Index(StructType.fromDDL(_PASSED).names)
 
         def advance(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-            arrivals, levels, payloads = _arrays(parts, ["arrival", "level", "payload"])
-            order = np.argsort(arrivals)
-            level, passes, previous = state.getOption or (None, 0, None)
-            rows = []
-            for at in order[list(passing_positions(levels[order], level, self.gap))]:
-                level, passes = int(levels[at]), passes + 1
-                rows.append((key[0], arrivals[at], level, passes, payloads[at], previous))
-                previous = payloads[at] if remember else None
-            if rows:
-                state.update((level, passes, previous))
-                emitted = rows[-1:] if last_only else rows
-                yield pd.DataFrame(np.array(emitted, object), columns=columns)
+            held = Events(parts)
+            level, before, previous = state.getOption or (None, 0, None)
+            order = np.argsort(held.arrivals)
+            found = np.fromiter(passing_positions(held.levels[order], level, self.gap), np.int64)
+            if not len(passed := order[found]):
+                return
+            last_level, last_payload = held.at(passed[-1])[1:]
+            state.update((last_level, before + len(passed), last_payload if remember else None))
+            for first in range(len(passed) - 1 if last_only else 0, len(passed), _EVENTS_AT_ONCE):
+                rows = []
+                for number, at in enumerate(passed[first : first + _EVENTS_AT_ONCE], first + 1):
+                    arrival, level, payload = held.at(at)
+                    rows.append((key[0], arrival, level, before + number, payload, previous))
+                    previous = payload if remember else None
+                yield pd.DataFrame(np.array(rows, object), columns=columns)
+
+        def thin_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(parcels, contenders(batches))
 
         # As JSON the other columns pass through pandas untouched, whatever their type and nulls.
         packed = events.select(*names.values(), F.to_json(F.struct(*others.names)))
         packed = packed.toDF(*names, "payload")
-        by_key = packed.mapInArrow(contenders, packed.schema).groupBy("key")
+        by_key = packed.mapInArrow(thin_and_pack, _PARCELS).groupBy("key")
         passed = by_key.applyInPandasWithState(
             advance, _PASSED, _STATE, "update", GroupStateTimeout.NoTimeout
         )
@@ -89,9 +103,40 @@ class Gate:
         )
 
 
+class Events:
+    """The events in the parcels of one key, as arrays."""
+
+    def __init__(self, parts: Iterable[pd.DataFrame]):
+        numbers, self._payloads = bytearray(), bytearray()
+        for part in parts:
+            for _, more_numbers, more_payloads in part.to_numpy():
+                numbers += more_numbers
+                self._payloads += more_payloads
+        self.arrivals, self.levels, self._sizes = np.frombuffer(numbers, "<i8").reshape(-1, 3).T
+        self._ends = self._sizes.cumsum()
+
+    def at(self, index: int) -> tuple[int, int, str]:
+        """The arrival, level and payload of one event."""
+        payload = self._payloads[self._ends[index] - self._sizes[index] : self._ends[index]]
+        return int(self.arrivals[index]), int(self.levels[index]), payload.decode()
+
+
+def parcels(events: pa.RecordBatch) -> pa.RecordBatch:
+    """Pack each run of events with one key into a row, or a long run into several."""
+    is_first = np.diff(events["key"].dictionary_encode().indices.to_numpy(), prepend=-1) != 0
+    is_first[::_EVENTS_AT_ONCE] = True
+    bounds = pa.array(np.append(np.flatnonzero(is_first), len(events)), pa.int32())
+    payloads = events["payload"].cast(pa.binary())
+    numbers = np.column_stack([events["arrival"], events["level"], pc.binary_length(payloads)])
+    buffers = [None, pa.py_buffer(numbers.astype("<i8", copy=False))]
+    numbers = pa.Array.from_buffers(pa.binary(3 * 8), len(events), buffers).cast(pa.binary())
+    runs = (pc.binary_join(pa.ListArray.from_arrays(bounds, c), b"") for c in (numbers, payloads))
+    return pa.record_batch([events["key"].filter(is_first), *runs], ["key", "numbers", "payloads"])
+
+
 def passing_positions(levels: np.ndarray, last: int | None, gap: int) -> Iterator[int]:
     """Which of one key's levels pass, after ``last`` did. Each is found by a binary search."""
-    peaks = np.maximum.accumulate(levels).tolist()
+    peaks = memoryview(np.maximum.accumulate(levels, dtype=np.int64))
     at = 0 if last is None else bisect_left(peaks, last + gap)
     while at < len(peaks):
         yield at
@@ -121,8 +166,3 @@ def _unbeaten(events: pa.RecordBatch) -> pa.RecordBatch:
     # Every key starts above the one before it, so one running maximum serves them all.
     peaks = np.maximum.accumulate((keys * len(keys) + ranks)[order])
     return events.take(order[np.diff(peaks, prepend=-1) > 0])
-
-
-def _arrays(parts: Iterable[pd.DataFrame], names: list[str]) -> list[np.ndarray]:
-    columns = zip(*([part[name].to_numpy() for name in names] for part in parts))
-    return [np.concatenate(column) for column in columns]

@@ -1,7 +1,9 @@
 """Keyed state in Spark's store, and what a batch costs. All saves and files are made up."""
 
+import os
 import random
 import struct
+import tracemalloc
 from collections import defaultdict
 from pathlib import Path
 
@@ -14,10 +16,11 @@ from pyspark.errors import StreamingQueryException
 
 from questmill.plans import dashboard
 from questmill.plans.served_catalogs import served_catalogs
+from questmill.plans.store import collect_save_files
 from questmill.sources.outputs import OutputFolder
 from questmill.sources.tables import SAVE_FILES, SAVES
 from questmill.sources.versioned_views import VersionedViews
-from questmill.streaming.gates import Gate, contenders, passing_positions
+from questmill.streaming.gates import Events, Gate, contenders, parcels, passing_positions
 from questmill.streaming.job import StreamJob
 from questmill.streaming.progress import DashboardRefresh, SaveFileWatch, watch_save_files
 from tests import tiny_game
@@ -81,6 +84,32 @@ def test_a_hot_key_whose_levels_do_not_rise_hardly_reaches_the_shuffle():
     assert sum(map(len, contenders([batch]))) < 30
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["", "a", "é"]), LEVELS, LEVELS, st.text()), min_size=1))
+def test_parcels_give_back_the_events_of_each_key(events):
+    batch = pa.record_batch(list(map(list, zip(*events))), ["key", "arrival", "level", "payload"])
+    for key, own in parcels(batch).to_pandas().groupby("key"):
+        held = Events([own[:1], own[1:]])
+        found = [(key, *held.at(index)) for index in range(len(held.levels))]
+        assert found == [event for event in events if event[0] == key]
+
+
+def test_a_hot_key_whose_levels_rise_takes_few_rows_and_little_memory():
+    count, payload = 200_000, '{"path":"icons/icon_00001.png"}'
+    events = {"key": ["hot"] * count, "arrival": range(count), "level": range(count)}
+    (kept,) = contenders([pa.record_batch(events | {"payload": [payload] * count})])
+    shuffled = parcels(kept).to_pandas()
+    assert len(kept) == count and len(shuffled) < count / 4000
+    tracemalloc.start()
+    try:
+        found = list(passing_positions(Events([shuffled]).levels, None, 50_000))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [0, 50_000, 100_000, 150_000]
+    assert peak < count * (len(payload) + 50)
+
+
 @pytest.mark.parametrize("waves", [1, 3])
 def test_a_gate_equals_a_loop_over_all_events(spark, out_dir, waves):
     dice, clocks, events = random.Random(waves), defaultdict(lambda: -3000), []
@@ -177,6 +206,33 @@ def test_raw_saves_reach_the_views_and_the_reports_across_a_stop(spark, make_tab
     assert_rows(cards, job.accounts.view("profile"))
 
 
+def test_a_save_that_is_overwritten_in_place_reaches_the_views(spark, make_tables, tmp_path):
+    folder, out_dir = tmp_path / "saves", str(tmp_path / "out")
+
+    def poll(modified: int, files: dict[str, bytes]):
+        for name, content in files.items():
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_bytes(content)
+            os.utime(folder / name, (modified, modified))
+        return collect_save_files(spark, str(folder), out_dir).select("path", "file_id", "status")
+
+    started, further = raw_save(1, b"\x80"), raw_save(1, b"\x80\0\x80")
+    first = {"1/game.sav": started, "2/game.sav": raw_save(2, b"\x80"), "2/game.sav.bak": b""}
+    assert_rows(poll(10, first), [("1/game.sav", 0, "copied"), ("2/game.sav", 1, "copied")])
+    half_written = poll(20, {"1/game.sav": further[:50]})
+    assert_rows(half_written, [("1/game.sav", 2, "copied"), ("2/game.sav", 1, "unchanged")])
+    (folder / "2/game.sav").unlink()
+    finished = poll(20, {"1/game.sav": further})
+    assert_rows(finished, [("1/game.sav", 3, "copied"), ("2/game.sav", 1, "removed")])
+    assert_rows(poll(30, {}), [("1/game.sav", 3, "unchanged"), ("2/game.sav", 1, "removed")])
+    assert len(OutputFolder(spark, f"{out_dir}/collect_save_files").commits) == 3
+
+    data_dir = f"{out_dir}/collect_save_files,{make_tables(**tiny_game.TABLES)}"
+    views = watch_save_files(spark, data_dir, out_dir, waves=1)
+    loaded = views.select("account_id", "file_id", "version", "loads", "bosses")
+    assert_rows(loaded, [("1", 3, 20, 2, 1), ("2", 1, 10, 1, 0)])
+
+
 def test_watched_sample_files_give_the_reports_of_their_parsed_saves(
     spark, small_dir, make_tables, out_dir
 ):
