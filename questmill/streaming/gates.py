@@ -6,8 +6,8 @@ The state is one small row per key. A batch touches only the keys that it holds,
 nor emits anything for a key whose events all fail.
 
 The events of one key must meet in one task. So each partition first drops those that cannot pass,
-and packs the rest into *parcels* of plain arrays. However hot a key is, its task then gets few rows,
-and makes Python objects only of the events that it emits.
+and packs the rest into *parcels* of plain arrays. However hot a key is, its task then gets few
+rows, and makes Python objects only of the events that it emits.
 """
 
 from bisect import bisect_left
