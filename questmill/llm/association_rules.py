@@ -57,6 +57,8 @@ def _frequent_sets(baskets: DataFrame, min_support: float) -> DataFrame:
     partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     miner = FPGrowth(minSupport=min_support, numPartitions=partitions)
     found = miner.fit(baskets.select(labelled.alias("items"))).freqItemsets
+    # The label alone would be a rule without items, beside which no single item is minimal.
+    found = found.where(F.col("items") != F.array(F.lit(_LABEL)))
     hits = F.max(F.when(F.array_contains("items", _LABEL), F.col("freq")))
     sets = found.groupBy(F.sort_array(F.array_remove("items", _LABEL)).alias("items"))
     return sets.agg(hits.alias("hits"), (F.max("freq") - hits).alias("misses")).dropna()
