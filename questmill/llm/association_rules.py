@@ -10,13 +10,14 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questmill.llm.steps import store, store_measured
+from questmill.llm.steps import share_count, store, store_measured, store_summary
 from questmill.operators.common.joins import balanced_join, lookup, union_all
 
 MAX_ITEMSETS = 100_000_000
 
 # Stands for the label among the items of a basket.
 _LABEL = ""
+_BASKETS_PER_TREE = 250_000
 
 
 def minimal_rules(
@@ -34,11 +35,12 @@ def minimal_rules(
     # Each frequent set is a subset of at least that many baskets.
     if n_subsets / least > max_itemsets:
         return _pruned_growth(baskets, least, min_confidence, scratch)
-    frequent = _frequent_sets(baskets, (least - 0.5) / n_baskets)
-    rules = store(frequent.where(confidence() >= min_confidence), scratch)
-    shorter = rules.select("items", F.explode(_less_one_item()).alias("parent"))
-    needless = lookup(shorter, rules.selectExpr("items AS parent"), "parent", "semi")
-    return rules.join(needless.hint("merge"), "items", "anti")
+    frequent = _frequent_sets(baskets, n_baskets, least)
+    rules = store_summary(frequent.where(confidence() >= min_confidence), scratch)
+    shorter = rules.rows.select("items", F.explode(_less_one_item()).alias("parent"))
+    needless = lookup(shorter, rules.hinted().selectExpr("items AS parent"), "parent", "semi")
+    needless = store_summary(needless.select("items"), scratch)
+    return rules.rows.join(needless.hinted(), "items", "anti")
 
 
 def label_counts() -> list[Column]:
@@ -51,11 +53,11 @@ def confidence() -> Column:
     return F.col("hits") / (F.col("hits") + F.col("misses"))
 
 
-def _frequent_sets(baskets: DataFrame, min_support: float) -> DataFrame:
+def _frequent_sets(baskets: DataFrame, n_baskets: int, least: int) -> DataFrame:
     """The sets that are frequent together with the label, from one run of Spark's FP-growth."""
     labelled = F.when(F.col("is_hit"), F.array_append("items", _LABEL)).otherwise(F.col("items"))
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    miner = FPGrowth(minSupport=min_support, numPartitions=partitions)
+    trees = share_count(baskets.sparkSession, n_baskets, _BASKETS_PER_TREE)
+    miner = FPGrowth(minSupport=(least - 0.5) / n_baskets, numPartitions=trees)
     found = miner.fit(baskets.select(labelled.alias("items"))).freqItemsets
     # The label alone would be a rule without items, beside which no single item is minimal.
     found = found.where(F.col("items") != F.array(F.lit(_LABEL)))

@@ -67,6 +67,11 @@ def store_measured(rows: DataFrame, within: str | None = None) -> Measured:
     return measure(rows, partial(store, within=within))
 
 
+def store_summary(rows: DataFrame, within: str | None = None) -> Measured:
+    """As ``store_measured``, in one file per core: for rows far fewer than those they come from."""
+    return store_measured(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), within)
+
+
 def text_bytes(rows: DataFrame) -> int:
     """The uncompressed size of the ``text`` column."""
     return rows.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questmill.llm.association_rules import MAX_ITEMSETS, confidence, label_counts, minimal_rules
-from questmill.llm.steps import attach, store, store_measured, workspace
-from questmill.operators.common.joins import balanced_join, lookup, salted_join
+from questmill.llm.steps import attach, store, store_measured, store_summary, workspace
+from questmill.operators.common.joins import balanced_join, salted_join
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -45,12 +45,11 @@ def filter_urls(
     """
     url = F.coalesce("url", F.lit(""))
     with workspace(pages.sparkSession) as scratch:
-        urls = store(pages.select(url.alias("url")).distinct(), scratch)
-        listed = store(_best_listed(urls, rules), scratch)
+        urls = store(_best_listed(pages.select(url.alias("url")), rules), scratch)
+        listed, unlisted = urls.where("verdict IS NOT NULL"), urls.where("verdict IS NULL")
         if labels is None:
             labels = listed.select("url", (F.col("verdict") == BLOCK).alias("blocked"))
-        # URLs compress so well that their file size would tempt Spark into broadcasting them.
-        unlisted = urls.join(listed.hint("merge"), "url", "anti")
+            mining["are_distinct"] = True
         matched = match_rules(unlisted, mine_rules(labels, **mining))
         matched = matched.withColumn("verdict", F.lit(BLOCK))
         judged = listed.unionByName(matched, allowMissingColumns=True)
@@ -67,32 +66,35 @@ def mine_rules(
     min_confidence: float = 0.9,
     min_urls: int = 3,
     max_itemsets: int = MAX_ITEMSETS,
+    are_distinct: bool = False,
 ) -> DataFrame:
     """Token combinations that predict a block: ``tokens``, ``support`` and ``confidence``.
 
     ``labels`` has ``url`` and the boolean ``blocked``. A URL counts once, as blocked if any of its
     rows says so; null labels are ignored. A rule needs ``min_support`` of the URLs and at least
     ``min_urls``, and is dropped if it stays a rule without one of its tokens. Its tokens are
-    listed from the rarest.
+    listed from the rarest. Labels whose URLs ``are_distinct`` are read as they are, several times.
 
     All tokens of every URL are mined. Twins, which occur in just the same URLs, are one item of a
     rule: ``a|b`` stands for either. ``max_itemsets`` chooses how, and changes no result; see
     ``association_rules``.
     """
-    known = labels.where(F.col("blocked").isNotNull()).groupBy("url")
+    known = labels.selectExpr("url", "blocked AS is_hit").where("is_hit IS NOT NULL")
     with workspace(labels.sparkSession) as scratch:
-        known = store_measured(known.agg(F.bool_or("blocked").alias("is_hit")), scratch)
-        least = max(math.ceil(min_support * known.count - 1e-6), min_urls, 1)
-        held = known.rows.withColumn("token", F.explode(url_tokens("url")))
-        items = store(_frequent_items(held, least), scratch)
-        ranked = balanced_join(held, store_measured(items.drop("twins"), scratch), "token")
+        if not are_distinct:
+            known = store(known.groupBy("url").agg(F.bool_or("is_hit").alias("is_hit")), scratch)
+        n_known = known.count()
+        least = max(math.ceil(min_support * n_known - 1e-6), min_urls, 1)
+        held = known.withColumn("token", F.explode(url_tokens("url")))
+        items = store_summary(_frequent_items(held, least), scratch)
+        ranked = balanced_join(held, items, "token")
         baskets = ranked.groupBy("url", "is_hit").agg(_from_the_rarest("token").alias("items"))
         baskets = store(baskets.drop("url"), scratch)
         rules = minimal_rules(baskets, least, min_confidence, max_itemsets, scratch)
-        members = lookup(rules.withColumn("token", F.explode("items")), items, "token")
+        members = balanced_join(rules.withColumn("token", F.explode("items")), items, "token")
         named = members.groupBy(rules.columns).agg(_from_the_rarest("twins").alias("tokens"))
-        support = (F.col("hits") / max(known.count, 1)).alias("support")
-        return store(named.select("tokens", support, confidence().alias("confidence")))
+        support = (F.col("hits") / max(n_known, 1)).alias("support")
+        return store_summary(named.select("tokens", support, confidence().alias("confidence"))).rows
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -139,7 +141,7 @@ def _fulfilled(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _best_listed(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each ``url`` that a listed rule fits, with the deciding ``rule`` and its ``verdict``."""
+    """Each distinct ``url`` with the deciding ``rule`` and its ``verdict``; null if none fits."""
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).dropna(subset=["host", "path"])
     domain, prefix = _lower_ascii("host").alias("domain"), F.col("path").alias("prefix")
     rules = store_measured(rules.select(domain, prefix, "verdict"))
@@ -149,10 +151,11 @@ def _best_listed(urls: DataFrame, rules: DataFrame) -> DataFrame:
     depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(most_labels or 1)))
     domains = parts.withColumn("depth", F.explode(depths))
     domains = domains.withColumn("domain", F.expr("substring_index(host, '.', -depth)"))
-    fitting = balanced_join(domains, rules, "domain").where(F.startswith("path", "prefix"))
+    tried = balanced_join(domains, rules, "domain", "left")
     rule = F.concat("domain", "prefix")
-    best = F.max(F.struct(F.length(rule), F.length("domain"), "verdict", rule.alias("rule")))
-    return fitting.groupBy("url").agg(best.alias("best")).select("url", "best.rule", "best.verdict")
+    rank = F.struct(F.length(rule), F.length("domain"), "verdict", rule.alias("rule"))
+    best = F.max(F.when(F.startswith("path", "prefix"), rank))
+    return tried.groupBy("url").agg(best.alias("best")).select("url", "best.rule", "best.verdict")
 
 
 def _frequent_items(held: DataFrame, least: int) -> DataFrame:
