@@ -1,6 +1,6 @@
 """Tables that are upserted by appending a higher version of a key."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -15,13 +15,19 @@ class VersionedViews:
 
     The writer sees to it that the versions of a key rise. So an upsert reads nothing that is
     stored, and costs the same however many keys there are. Readers take each key's highest version.
+    A running count will do as one, which makes this the sink of any streaming aggregate.
     """
 
     def __init__(
-        self, output: OutputFolder, key: str, schema: str, views: Mapping[str, str] | None = None
+        self,
+        output: OutputFolder,
+        key: str | Sequence[str],
+        schema: str,
+        views: Mapping[str, str] | None = None,
+        version: str = "version",
     ):
         self.output = output
-        self._key = key
+        self._keys, self._version = [key] if isinstance(key, str) else list(key), version
         self._schemas = {"rows": schema, **(views or {})}
 
     def upsert(self, label: str, rows: DataFrame, **views: DataFrame) -> None:
@@ -30,12 +36,12 @@ class VersionedViews:
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return last_per_key(self._stored("rows"), [self._key], ["version"])
+        return last_per_key(self._stored("rows"), self._keys, [self._version])
 
     def view(self, name: str) -> DataFrame:
         """The current rows of a view."""
-        stored = self._stored(name)
-        return stored.join(self.read(), [self._key, "version"], "semi").select(stored.columns)
+        stored, current = self._stored(name), [*self._keys, self._version]
+        return stored.join(self.read(), current, "semi").select(stored.columns)
 
     def changes(self) -> DataFrame:
         """Every row ever upserted."""

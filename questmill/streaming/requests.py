@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questmill.functions.times import utc_date
-from questmill.operators.common.joins import balanced_join
-from questmill.sources.keyed_table import KeyedTable
-from questmill.sources.ledger import Ledger
+from questmill.operators.common.joins import still_to_do
+from questmill.runtime.measured import measure
+from questmill.runtime.scratch import materialize
 from questmill.sources.tables import ICON_REQUESTS, Tables
+from questmill.sources.versioned_views import VersionedViews
 from questmill.streaming.gates import Gate
 from questmill.streaming.job import StreamJob
 
 IN_FLIGHT_SECONDS = 60
 
 TASKS = "request_id bigint, requested_at timestamp, url string, path string"
-DEMAND = """
-    request_date date, icon_id bigint, requests bigint, first_requested timestamp,
+
+_DEMAND_KEY = ["request_date", "icon_id", "path"]
+_DEMAND = """
+    request_date date, icon_id bigint, path string, requests bigint, first_requested timestamp,
     last_requested timestamp
 """
 
@@ -59,49 +62,44 @@ class MissingIconDemand(RequestJob):
     """Counts, per UTC day and icon, the requests for paths that ``stored_files`` lacks.
 
     A request counts once and toward its own day, however late it comes. That rules out a
-    watermark, so the counted requests are kept in a ledger and not in Spark's state store.
+    watermark: Spark's state keeps the ids that were counted, and a running count per day, icon and
+    path. A batch appends the counts that rose and reads none that are stored.
+
+    If the stored paths are few enough to broadcast, their requests never reach the state.
+    Otherwise they are dropped after counting, when a popular icon is a row a day and no hot key.
     """
 
     name = "stream_missing_icon_demand"
 
     def __init__(self, spark: SparkSession, out_dir: str | None, stored_files: DataFrame):
         super().__init__(spark, out_dir)
-        self._stored_files = stored_files
-        schemas = {"requests": "request_id bigint, requested_at timestamp, icon_id bigint"}
-        self._counted = Ledger(self.output.child("counted"), "request_id", schemas)
-        self.demand = KeyedTable(self.output, ["request_date", "icon_id"], DEMAND)
+        stored = measure(stored_files.select("path"))
+        self._stored_paths, self._drops_early = stored.hinted(), stored.is_small()
+        self.demand = VersionedViews(self.output, _DEMAND_KEY, _DEMAND, version="requests")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("request_id", "requested_at", "icon_id", "path")
+        requests = stream.select("request_id", "requested_at", "icon_id", "path")
+        if self._drops_early:
+            requests = self._missing(requests)
+        once = requests.dropDuplicates(["request_id"])
+        return once.withColumn("request_date", utc_date("requested_at")).groupBy(_DEMAND_KEY).agg(
+            F.count("*").alias("requests"),
+            F.min("requested_at").alias("first_requested"),
+            F.max("requested_at").alias("last_requested"),
+        )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        appended = self._counted.append(label, requests=self._missing(batch))
-        fresh = self._counted.read("requests", appended).select(
-            utc_date("requested_at").alias("request_date"),
-            "icon_id",
-            F.lit(1).alias("requests"),
-            F.col("requested_at").alias("first_requested"),
-            F.col("requested_at").alias("last_requested"),
-        )
-        totals = (
-            fresh.unionByName(self.demand.read(only=fresh))
-            .groupBy("request_date", "icon_id")
-            .agg(
-                F.sum("requests").alias("requests"),
-                F.min("first_requested").alias("first_requested"),
-                F.max("last_requested").alias("last_requested"),
-            )
-        )
-        self.demand.upsert(label, totals)
+        self.demand.upsert(label, batch if self._drops_early else self._missing(materialize(batch)))
 
     def result(self) -> DataFrame:
-        return self.demand.read()
+        return self.demand.read().groupBy("request_date", "icon_id").agg(
+            F.sum("requests").alias("requests"),
+            F.min("first_requested").alias("first_requested"),
+            F.max("last_requested").alias("last_requested"),
+        )
 
-    def _missing(self, batch: DataFrame) -> DataFrame:
-        """Each path is looked up once, so that a popular icon is no hot key among the files."""
-        stored = batch.select("path").distinct().join(self._stored_files, "path", "left_semi")
-        marked = balanced_join(batch, stored.withColumn("is_stored", F.lit(True)), "path", "left")
-        return marked.where(F.col("is_stored").isNull()).drop("path", "is_stored")
+    def _missing(self, rows: DataFrame) -> DataFrame:
+        return still_to_do(rows, self._stored_paths, ["path"])
 
 
 def stream_dedupe_requests(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questmill.operators.players.saves import SAVE_KEY, SAVE_KEY_SCHEMA, is_readable, slots_present
-from questmill.sources.keyed_table import KeyedTable
 from questmill.sources.ledger import Ledger
 from questmill.sources.tables import SAVES, Tables
 from questmill.sources.versioned_views import VersionedViews
@@ -85,7 +84,7 @@ class Freshness(UploadJob):
     """Marks what each account is served as ``current``, ``stale`` or ``missing``.
 
     The state is a streaming aggregate of three maxima per account, which neither copies nor the
-    order of uploads can change.
+    order of uploads can change. A batch appends the accounts that it holds, and reads no others.
     """
 
     name = "stream_freshness"
@@ -93,7 +92,9 @@ class Freshness(UploadJob):
     def __init__(self, spark: SparkSession, out_dir: str | None):
         super().__init__(spark, out_dir)
         schema = "account_id string, observed_version bigint, served_version bigint, status string"
-        self.statuses = KeyedTable(self.output, ["account_id"], schema)
+        self.statuses = VersionedViews(
+            self.output, "account_id", f"{schema}, arrivals bigint", version="arrivals"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         observed = F.max(F.when(F.col("file_exists"), F.col("version")))
@@ -107,13 +108,14 @@ class Freshness(UploadJob):
             observed.alias("observed_version"),
             served.alias("served_version"),
             status.alias("status"),
+            F.count("*").alias("arrivals"),
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.statuses.upsert(label, batch)
 
     def result(self) -> DataFrame:
-        return self.statuses.read()
+        return self.statuses.read().drop("arrivals")
 
 
 def stream_ingest_saves(
