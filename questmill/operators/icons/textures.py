@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from questmill.functions.binary import byte_length, has_bytes, uint_le
 from questmill.functions.labels import ICON_FOLDER, TEXTURE_FOLDER, icon_path, texture_path
-from questmill.operators.common.joins import broadcast_if_small
+from questmill.runtime.measured import measure
 from questmill.runtime.tasks import flat_map_records
 
 # The DDS header: its length and the offsets of the image's height and width.
@@ -83,7 +83,8 @@ def plan_conversions(items: DataFrame, files: DataFrame, icons: DataFrame) -> Da
 def convert(planned: DataFrame, files: DataFrame) -> DataFrame:
     """Add the PNG ``content`` and the hash of its pixels to the icons that are to be converted.
 
-    Only the textures of those are taken from ``files``. ``planned`` is read twice.
+    Only the textures of those are taken from ``files``. ``planned`` is stored once, and its
+    measured size tells whether the textures must be shuffled.
     """
 
     def encode(icon: dict) -> Iterator[dict]:
@@ -92,12 +93,12 @@ def convert(planned: DataFrame, files: DataFrame) -> DataFrame:
         digest = hashlib.sha256(rgba.tobytes()).hexdigest()
         yield {**icon, "rgba_sha256": digest, "content": encode_png(rgba)}
 
-    converts = F.col("status") == "converted"
-    wanted = planned.where(converts).withColumn("source", texture_path("icon_id"))
+    converts, stored = F.col("status") == "converted", measure(planned)
+    wanted = stored.rows.where(converts).withColumn("source", texture_path("icon_id"))
     textures = files.where(F.col("path").startswith(TEXTURE_FOLDER)).select("path", "content")
-    fetched = textures.toDF("source", "texture").join(broadcast_if_small(wanted), "source")
+    fetched = textures.toDF("source", "texture").join(wanted.hint(stored.strategy()), "source")
     converted = flat_map_records(fetched, encode, _CONVERTED)
-    return converted.unionByName(planned.where(~converts), allowMissingColumns=True)
+    return converted.unionByName(stored.rows.where(~converts), allowMissingColumns=True)
 
 
 def pixel_digests(icons: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def convert_icons(spark: SparkSession, data_dir: str, out_dir: str | None = None
     store = _icon_store(spark, out_dir)
     items = of_kind(tables.entity_rows, *ITEM_KINDS)
     planned = textures.plan_conversions(items, tables.stage_files, _existing_icons(tables, store))
-    icons = materialize(textures.convert(materialize(planned), tables.stage_files))
+    icons = materialize(textures.convert(planned, tables.stage_files))
     failures = icons.where(F.col("path").isNull()).select("icon_id", "status")
     run_together(
         spark,
