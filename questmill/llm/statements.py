@@ -3,6 +3,23 @@
 They read the tables as views and compare whole word sequences, so they only suit small data.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def _crc32(text: str) -> str:
+    """The CRC-32 of a text's bytes, bit by bit with the reflected polynomial."""
+    bits = f"[bin({text})[xor(n, 7) + 1]::BIGINT FOR n IN range(8 * strlen({text}))]"
+    step = f"lambda crc, b: xor(crc >> 1, (xor(crc, b) & 1) * {0xEDB88320})"
+    return f"xor(list_reduce([{0xFFFFFFFF}] || {bits}, {step}), {0xFFFFFFFF})"
+
+
+def _leaf(text: str) -> str:
+    fields = f"[doc_id::VARCHAR, source, lang, n_chars::VARCHAR, {text}]"
+    return f"sha256(array_to_string([coalesce(strlen(f) || ':' || f, '-') FOR f IN {fields}], ''))"
+
+
 REPEATED_PASSAGES = r"""
 WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
@@ -64,3 +81,89 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
     n_hit > 0 AS contaminated
 FROM split LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY doc_id
 """
+
+SIMILAR_DOCUMENT_GROUPS = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+numbered AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS shingle
+    FROM numbered WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place = 1 OR lead(word, 2) OVER w IS NOT NULL),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS one FROM sizes
+    UNION SELECT doc_id, other FROM reached JOIN links USING (one))
+SELECT doc_id, n_shingles, min(one) AS component_id, doc_id = component_id AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+IMPORTANCE_DRAW = rf"""
+WITH texts AS (SELECT doc_id, text FROM documents UNION ALL SELECT NULL, text FROM benchmark),
+words AS (
+    SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM texts),
+buckets AS (SELECT word, {_crc32("word")} % 10000 AS bucket FROM (SELECT DISTINCT word FROM words)),
+features AS (SELECT doc_id, bucket FROM words JOIN buckets USING (word)),
+counts AS (
+    SELECT bucket, count(doc_id)::DOUBLE AS own, (count(*) - count(doc_id))::DOUBLE AS wanted
+    FROM features GROUP BY bucket),
+gains AS (
+    SELECT bucket, floor(1000 * ln((wanted + 1) * (sum(own) OVER () + 10000)
+        / ((own + 1) * (sum(wanted) OVER () + 10000))))::BIGINT AS gain
+    FROM counts),
+scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+        weight + floor(-1000 * ln(-ln(
+            (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT::DOUBLE + 0.5) / 4294967296
+        )))::BIGINT AS score
+    FROM documents LEFT JOIN (FROM features JOIN gains USING (bucket)) USING (doc_id)
+    GROUP BY doc_id),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scored WHERE n_features >= 20 QUALIFY rank <= (count(*) OVER ()) // 10)
+SELECT doc_id, n_features, weight, score, rank FROM scored LEFT JOIN drawn USING (doc_id)
+"""
+
+_PARENTS = "[sha256(array_to_string(nodes[n + 1:n + 8], '')) FOR n IN range(0, len(nodes), 8)]"
+
+# A step of a proof is the run of a node, with a gap in place of that node.
+DOCUMENT_PROOFS = f"""
+WITH RECURSIVE leaves AS (
+    SELECT doc_id, {_leaf("text")} AS leaf,
+        if({_crc32("doc_id::VARCHAR")} % 3 = 0, {_leaf(_LOWERED)}, NULL) AS tampered,
+        dense_rank() OVER (ORDER BY lang NULLS FIRST) - 1 AS tree,
+        row_number() OVER (PARTITION BY lang ORDER BY doc_id) - 1 AS place
+    FROM documents),
+levels AS (
+    SELECT tree, 0 AS height, list(leaf ORDER BY place) AS nodes FROM leaves GROUP BY tree
+    UNION ALL SELECT tree, height + 1, {_PARENTS} FROM levels WHERE len(nodes) > 1),
+subroots AS (SELECT tree, nodes[1] AS subroot FROM levels WHERE len(nodes) = 1),
+crown AS (
+    SELECT 0 AS height, list(subroot ORDER BY tree) AS nodes FROM subroots
+    UNION ALL SELECT height + 1, {_PARENTS} FROM crown WHERE len(nodes) > 1),
+paths AS (
+    SELECT doc_id, false AS in_crown, height, nodes, place >> (3 * height) AS node
+    FROM leaves JOIN levels USING (tree) WHERE len(nodes) > 1
+    UNION ALL SELECT doc_id, true, height, nodes, tree >> (3 * height)
+    FROM leaves JOIN crown ON len(nodes) > 1),
+proofs AS (
+    SELECT doc_id, list(array_to_string(
+        nodes[node - node % 8 + 1:node] || [' '] || nodes[node + 2:node - node % 8 + 8], ''
+    ) ORDER BY in_crown, height) AS steps
+    FROM paths GROUP BY doc_id)
+SELECT doc_id, leaf, subroot, nodes[1] AS root,
+    sha256(replace(coalesce(array_to_string(steps, ''), ''), ' ', '')) AS proof_sha256,
+    list_reduce([coalesce(tampered, leaf)] || coalesce(steps, []),
+        lambda node, step: sha256(replace(step, ' ', node))) AS folded_root,
+    folded_root = root AS verified
+FROM leaves JOIN subroots USING (tree) LEFT JOIN proofs USING (doc_id) JOIN crown ON len(nodes) = 1
+"""

@@ -42,6 +42,9 @@ STATED = {
     queries.repeated_passages: statements.REPEATED_PASSAGES,
     queries.nearest_vectors: statements.NEAREST_VECTORS,
     queries.benchmark_contamination: statements.BENCHMARK_CONTAMINATION,
+    queries.similar_document_groups: statements.SIMILAR_DOCUMENT_GROUPS,
+    queries.importance_draw: statements.IMPORTANCE_DRAW,
+    queries.document_proofs: statements.DOCUMENT_PROOFS,
 }
 
 
