@@ -22,8 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questmill.llm.batches import CHUNK_SIZE, add_columns, chunks, flat_bytes
-from questmill.llm.steps import store, workspace
+from questmill.llm.batches import CHUNK_SIZE, add_columns, chunks, flat_bytes, other_columns
+from questmill.llm.steps import store, store_measured, workspace
+from questmill.operators.common.joins import balanced_join
 from questmill.operators.common.ordering import with_position
 
 SCALE = 1000
@@ -161,6 +162,19 @@ def resample(
     return ordered.select(*scored.columns, rank.alias("rank"))
 
 
+def draw_documents(
+    docs: DataFrame, model: ImportanceModel, percent: int, seed: int = 0, min_words: int = 0
+) -> DataFrame:
+    """The rows that ``resample`` draws, with all their columns and their ``rank``.
+
+    Rows that share an id are one document: if any is drawn, all come back with the best rank.
+    """
+    ranks = resample(docs, model, percent, seed, min_words).where(F.col("rank").isNotNull())
+    best = store_measured(ranks.groupBy("doc_id").agg(F.min("rank").alias("rank")))
+    rows = docs.select("doc_id", F.struct(*other_columns(docs, ["rank"])).alias("row"))
+    return balanced_join(rows, best, "doc_id").select("row.*", "rank")
+
+
 def gumbel_noise(key: str, seed: int) -> Column:
     """Standard Gumbel noise in thousandths, from the first 32 bits of SHA-256 of ``seed:key``."""
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")), 256)

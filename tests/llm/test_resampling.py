@@ -13,7 +13,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from questmill.llm import queries, resampling
-from questmill.llm.resampling import Features, fit_importance, resample, with_weights
+from questmill.llm.resampling import (
+    Features,
+    draw_documents,
+    fit_importance,
+    resample,
+    with_weights,
+)
 from tests.llm.support import DOCS, ODD_TEXTS, frame, lower, patchwork, prose, write_corpus
 from tests.support import assert_rows, read_rows
 
@@ -99,3 +105,15 @@ def test_the_draw_prefers_what_resembles_the_target_and_ignores_other_columns(sp
     assert_rows(drawn, [(n,) for n in range(0, 200, 5)])
     weighed = with_weights(docs, model)
     assert weighed.columns == "doc_id text score position n_words n_features weight".split()
+
+
+def test_drawn_documents_come_back_whole_and_copies_share_their_best_rank(spark):
+    docs = patchwork(3, 40)
+    docs, items, features = [*docs, *docs[:20], (None, "no id at all")], docs[:10], Features()
+    scored = brute_force(docs, items, features, 50, 1, 0)
+    ranks = sorted((rank, doc_id) for doc_id, *_, rank in scored if rank)
+    best = {doc_id: rank for rank, doc_id in reversed(ranks)}
+    rows = frame(spark, [(*doc, "old", "kept") for doc in docs], f"{DOCS}, RANK string, row string")
+    drawn = draw_documents(rows, fit_importance(rows, frame(spark, items), features), 50, seed=1)
+    assert drawn.columns == ["doc_id", "text", "row", "rank"] and len(best) < len(ranks)
+    assert_rows(drawn, [(*doc, "kept", best[doc[0]]) for doc in docs if doc[0] in best])
