@@ -50,6 +50,8 @@ class VersionedViews:
 
     def compact(self) -> None:
         """Store the current rows anew, so that readers skip all before. Stop the writer first."""
+        if not self.output.commits or self.output.commits[-1].label == _COMPACTED:
+            return
         views = {name: self.view(name) for name in self._schemas if name != "rows"}
         self.upsert(_COMPACTED, self.read(), **views)
 

@@ -16,6 +16,7 @@ from questmill.runtime.filesystem import FileSystem
 from questmill.runtime.scratch import scratch_scope
 from questmill.runtime.session import session_with
 from questmill.sources.outputs import Commit, OutputFolder
+from questmill.sources.versioned_views import VersionedViews
 
 MIN_WAVES = 2
 MAX_BATCH_BYTES = 256 << 20
@@ -102,6 +103,12 @@ class StreamJob(ABC):
         self._land(commit, landing, catch_up)
         return self.result()
 
+    def compact(self) -> None:
+        """Let readers skip the versions that have been replaced. The job must not be running."""
+        for table in vars(self).values():
+            if isinstance(table, VersionedViews):
+                table.compact()
+
     def read_landed(self, rows: DataFrame) -> DataFrame:
         """The whole input rows of the files that some rows of a batch name as their landed file."""
         files = collect_metadata(rows.select(_LANDED_FILE).distinct(), "files in one batch")

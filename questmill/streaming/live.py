@@ -21,11 +21,13 @@ def follow(
     max_batch_bytes: int = MAX_BATCH_BYTES,
     catalog_dir: str | None = None,
     lang: str = DISPLAY_LANGUAGE,
+    compact: bool = False,
 ) -> DataFrame:
     """Run one of the stream jobs on a folder in which files land.
 
     With an ``interval`` it runs until it is stopped. Without one it catches up with the folder and
     returns what it has stored. The input tables only supply the catalogs and the staged files.
+    With ``compact`` it first folds what earlier runs have appended into the current rows.
     """
     catalogs = served_catalogs(spark, data_dir, catalog_dir)
     tables = Tables(spark, data_dir)
@@ -42,5 +44,7 @@ def follow(
     if stream not in jobs:
         raise ValueError(f"unknown stream {stream!r}; choose from {', '.join(jobs)}")
     job = jobs[stream]()
+    if compact:
+        job.compact()
     job.start(landing_dir, interval, max_batch_bytes).awaitTermination()
     return job.result()
