@@ -13,6 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from questmill.plans import dashboard
 from questmill.plans.served_catalogs import served_catalogs
@@ -23,6 +24,7 @@ from questmill.sources.versioned_views import VersionedViews
 from questmill.streaming.gates import Events, Gate, contenders, parcels, passing_positions
 from questmill.streaming.job import StreamJob
 from questmill.streaming.progress import DashboardRefresh, SaveFileWatch, watch_save_files
+from questmill.streaming.requests import MissingIconDemand
 from tests import tiny_game
 from tests.support import (
     TABLE_NAMES,
@@ -146,6 +148,35 @@ def test_a_refresh_costs_the_same_however_many_accounts_are_stored(spark, make_t
     expected = [(str(n), 3 if n < 20 else 2, 1) for n in range(2000)]
     assert_rows(job.result().select("account_id", "version", "waypoints"), expected)
 
+    def multiplied(rows):
+        copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500))))
+        return copies.withColumn("account_id", F.concat_ws("-", "account_id", "copy")).drop("copy")
+
+    views = {name: multiplied(job.accounts.view(name)) for name in ("profile", "progress")}
+    job.accounts.upsert("a million more", multiplied(job.accounts.read()), **views)
+    crowded = batch(4, range(20))
+    assert crowded[0] == first[0] and crowded[1] == pytest.approx(first[1], rel=0.02)
+
+
+def test_counting_demand_costs_the_same_with_a_million_counts_in_the_state(spark, tmp_path):
+    job = MissingIconDemand(spark, str(tmp_path / "out"), spark.sql("SELECT 'stored' AS path"))
+    landing = str(tmp_path / "landing")
+
+    def batch(first: int, count: int) -> tuple[int, int]:
+        """The rows that a batch reads, and the bytes that it adds to the counts and the state."""
+        before = set(tmp_path.glob("out/**/*"))
+        spark.range(first, first + count).selectExpr(
+            "id request_id", "timestamp_seconds(0) requested_at", "id icon_id", "string(id) path"
+        ).write.parquet(landing, mode="append")
+        (query := job.start(landing)).awaitTermination()
+        added = set(tmp_path.glob("out/**/*")) - before
+        stored = [file for file in added if file.suffix in (".parquet", ".changelog")]
+        return records_read(spark, query.runId), sum(file.stat().st_size for file in stored)
+
+    first, _, last = batch(1 << 20, 1000), batch(2 << 20, 1_000_000), batch(3 << 20, 1000)
+    assert last[0] == first[0] > 0 and last[1] == pytest.approx(first[1], rel=0.02)
+    assert job.result().count() == 1_002_000
+
 
 def test_a_higher_version_replaces_all_rows_of_its_key_also_after_compacting(spark, out_dir):
     schema, view = "key string, version bigint", "item int, key string, version bigint"
