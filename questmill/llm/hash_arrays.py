@@ -1,11 +1,15 @@
 """Tables from hashes to counts, stored as sorted arrays in files that workers map into memory.
 
-A table is split into shards, one Arrow file each. The leading bits of a hash select a slot in the
-shard's directory, and the sorted array holds the bits after them. The same counts recur so often
-that an entry only holds their number in a codebook. That takes about six bytes an entry.
+A table is split into *shards*, each small enough for one task to count. The leading bits of a hash
+select a slot in the shard's directory, and the sorted array holds the bits after them. The same
+counts recur so often that an entry only holds their number in a codebook. That takes about six
+bytes an entry. Consecutive shards are bound into a *volume*: one Arrow file, whose shards are all
+searched at once, so that the cost of a lookup follows the keys and not the number of shards.
 """
 
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -18,9 +22,12 @@ from questmill.llm.batches import lists, offsets_of
 from questmill.llm.hashing import by_bucket, combine, starts_run
 from questmill.runtime.filesystem import arrow_filesystem
 
-MAX_MAPPED_SHARDS = 30_000
+VOLUME_SHARDS = 32
+MAX_MAPPED_VOLUMES = 30_000
 
 _ENTRIES_PER_SLOT = 16
+# So few keys are searched together that their slots stay in the processor's cache.
+_KEYS_AT_ONCE = 1 << 15
 
 
 class Question(NamedTuple):
@@ -33,18 +40,26 @@ class Question(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Shard:
-    """A sorted array of hashes with the counts of each."""
+class Volume:
+    """Sorted arrays of hashes with the counts of each, for one or more shards back to back.
+
+    The last four arrays have one element per shard: how many bits select a slot, and where its
+    directory, its entries and its part of the codebook begin.
+    """
 
     directory: np.ndarray
     tails: np.ndarray
     codes: np.ndarray
     codebook: np.ndarray
     codebook_shape: np.ndarray
+    slot_bits: np.ndarray
+    first_slots: np.ndarray
+    first_entries: np.ndarray
+    first_codes: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, counts: np.ndarray, tail_type: type) -> "Shard":
-        """Build from sorted distinct keys and a column of counts for each.
+    def of(cls, keys: np.ndarray, counts: np.ndarray, tail_type: type) -> "Volume":
+        """A single shard, from sorted distinct keys and a column of counts for each.
 
         With 32-bit tails about one absent key in 300 million is taken for another; with 64-bit
         tails none is.
@@ -60,22 +75,49 @@ class Shard:
         codes, examples = np.searchsorted(kinds, digests), np.zeros(len(kinds), np.int64)
         examples[codes] = np.arange(len(keys))
         codes, book = codes.astype(np.min_scalar_type(len(kinds))), counts[:, examples]
-        return cls(directory, tails, codes, book.ravel().view(np.int64), np.array(book.shape))
+        codebook = book.ravel().view(np.int64), np.array(book.shape)
+        per_shard = np.array([bits], np.uint64), *np.zeros((3, 1), np.int64)
+        return cls(directory, tails, codes, *codebook, *per_shard)
+
+    @classmethod
+    def bind(cls, shards: Sequence["Volume"]) -> "Volume":
+        """One volume from single shards, whose *places* in it are their positions in the list."""
+
+        def joined(name: str) -> np.ndarray:
+            return np.concatenate([getattr(shard, name) for shard in shards])
+
+        book = np.hstack([shard.codebook.reshape(shard.codebook_shape) for shard in shards])
+        sizes = [(len(one.directory), len(one.tails), one.codebook_shape[1]) for one in shards]
+        firsts = (offsets_of(column)[:-1] for column in np.array(sizes).T)
+        entries = map(joined, ("directory", "tails", "codes"))
+        return cls(*entries, book.ravel(), np.array(book.shape), joined("slot_bits"), *firsts)
+
+    def look_up(self, keys: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+        """Per key, a column of the first ``width`` of: its counts, then its entry in its shard.
 
-    def look_up(self, keys: np.ndarray, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Which keys are present, and the first ``width`` of: their counts, then their entries."""
-        present, entries = self._find(keys)
-        codes = self.codes.take(entries).astype(np.int64)
-        counts = [row.take(codes) for row in self.codebook.reshape(self.codebook_shape)]
-        return present, [*counts, entries][:width]
+        Each key is sought in the shard at its place; an absent one gets zeros. Keys that are
+        ordered by place are found fastest.
+        """
+        found = np.zeros((width, len(keys)), np.int64)
+        book = self.codebook.reshape(self.codebook_shape)
+        for first in range(0, len(keys) if len(self.tails) else 0, _KEYS_AT_ONCE):
+            part = slice(first, first + _KEYS_AT_ONCE)
+            shards = places[part].astype(np.int64)
+            present, entries = self._find(keys[part], shards)
+            shards = shards.take(present)
+            codes = self.first_codes.take(shards) + self.codes.take(entries)
+            rows = *(row.take(codes) for row in book), entries - self.first_entries.take(shards)
+            for target, values in zip(found[:, part], rows):
+                target[present] = values
+        return found
 
-    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _find(self, keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the keys are present, and at which entries, by binary search in their slots."""
-        if not len(self.tails):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        slots, tails = _split(keys, (len(self.directory) - 2).bit_length(), self.tails.dtype)
+        slots, tails = _split(keys, self.slot_bits.take(places), self.tails.dtype)
+        slots += self.first_slots.take(places)
         at = self.directory.take(slots).astype(np.int64)
         sizes = self.directory.take(slots + 1) - at
+        at += self.first_entries.take(places)
         is_filled = sizes > 0
         for _ in range(int(sizes.max() - 1).bit_length()):
             half = sizes >> 1
@@ -86,15 +128,17 @@ class Shard:
         return present, at.take(present)
 
 
-def _split(keys: np.ndarray, bits: int, tail_type: type) -> tuple[np.ndarray, np.ndarray]:
+def _split(
+    keys: np.ndarray, bits: np.ndarray | int, tail_type: type
+) -> tuple[np.ndarray, np.ndarray]:
     tails = (keys << bits) >> (64 - np.iinfo(tail_type).bits)
     return (keys >> (64 - bits)).view(np.int64), tails.astype(tail_type)
 
 
 class ShardFolder:
-    """A shared folder of shards.
+    """A shared folder of volumes.
 
-    On a mounted file system shards are memory-mapped, so that the workers of a machine share the
+    On a mounted file system volumes are memory-mapped, so that the workers of a machine share the
     pages they touch and hold none of them. From any other store they are read, one at a time.
     """
 
@@ -104,48 +148,61 @@ class ShardFolder:
             self._files, self._path = fs.LocalFileSystem(), urlsplit(location).path
         else:
             self._files, self._path = arrow_filesystem(location)
-        self._opened: dict[tuple[str, int], Shard] = {}
+        self._opened: dict[tuple[str, int], Volume] = {}
 
-    def write_file(self, name: str, content: bytes | pa.Buffer) -> None:
+    @contextmanager
+    def _publishing(self, name: str) -> Iterator[pa.NativeFile]:
         """Publish a file in one step, so that a repeated or lost task leaves no half of one."""
         path = f"{self._path}/{name}"
         self._files.create_dir(path.rpartition("/")[0])
         with self._files.open_output_stream(draft := f"{path}.{uuid.uuid4().hex}") as stream:
-            stream.write(content)
+            yield stream
         self._files.move(draft, path)
 
+    def write_file(self, name: str, content: bytes) -> None:
+        """Store a file, whole or not at all."""
+        with self._publishing(name) as stream:
+            stream.write(content)
+
     def read_file(self, name: str) -> pa.Buffer:
         """The bytes of a file, mapped if possible."""
         open_file = pa.memory_map if self.is_mounted else self._files.open_input_file
         with open_file(f"{self._path}/{name}") as source:
             return source.read_buffer()
 
-    def write_shard(self, table: str, number: int, shard: Shard) -> None:
-        """Store a shard as an Arrow stream of one row."""
-        arrays = vars(shard).items()
+    def write_volume(self, table: str, number: int, volume: Volume) -> None:
+        """Store a volume as an Arrow stream of one row."""
+        arrays = vars(volume).items()
         row = pa.record_batch({name: lists(values, [0, len(values)]) for name, values in arrays})
-        with pa.ipc.new_stream(sink := pa.BufferOutputStream(), row.schema) as writer:
+        name = f"{table}/{number}.arrows"
+        with self._publishing(name) as stream, pa.ipc.new_stream(stream, row.schema) as writer:
             writer.write(row)
-        self.write_file(f"{table}/{number}.arrows", sink.getvalue())
 
-    def shard(self, table: str, number: int) -> Shard:
-        """One shard of a table."""
+    def volume(self, table: str, number: int) -> Volume:
+        """One volume of a table."""
         if (table, number) not in self._opened:
-            if len(self._opened) >= (MAX_MAPPED_SHARDS if self.is_mounted else 1):
+            if len(self._opened) >= (MAX_MAPPED_VOLUMES if self.is_mounted else 1):
                 self._opened.popitem()
             row = pa.ipc.open_stream(self.read_file(f"{table}/{number}.arrows")).read_next_batch()
             arrays = (column.values.to_numpy() for column in row.columns)
-            self._opened[table, number] = Shard(*arrays)
+            self._opened[table, number] = Volume(*arrays)
         return self._opened[table, number]
 
     def answer(self, question: Question) -> np.ndarray:
-        """A column of ``width`` numbers per key, from ``Shard.look_up``."""
-        order, used, offsets = by_bucket(question.shards)
-        keys, found = question.keys.take(order), np.zeros((question.width, len(order)), np.int64)
-        for number, first, end in zip(used.tolist(), offsets, offsets[1:]):
-            shard = self.shard(question.table, number)
-            present, rows = shard.look_up(keys[first:end], question.width)
-            places = order[first:end].take(present)
-            for row, values in zip(found, rows):
-                row[places] = values
+        """A column of ``width`` numbers per key, from ``Volume.look_up``."""
+        order, places, numbers, offsets = by_volume(question.shards)
+        keys, found = question.keys.take(order), np.empty((question.width, len(order)), np.int64)
+        for number, part in zip(numbers.tolist(), map(slice, offsets, offsets[1:])):
+            volume = self.volume(question.table, number)
+            for row, values in zip(found, volume.look_up(keys[part], places[part], question.width)):
+                row[order[part]] = values
         return found
+
+
+def by_volume(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts shard numbers, their places in it, the volumes used and their offsets."""
+    order, used, offsets = by_bucket(shards)
+    numbers, places = np.divmod(used, VOLUME_SHARDS)
+    is_first = starts_run(numbers)
+    places = np.repeat(places.astype(np.uint8), np.diff(offsets))
+    return order, places, numbers[is_first], offsets[np.append(is_first, True)]

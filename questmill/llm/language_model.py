@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from questmill.llm.hash_arrays import Question, ShardFolder
 from questmill.llm.hashing import distinct
 from questmill.llm.ngram_counts import (
     CONTEXTS,
+    FAN_OUT,
     FIRST_WORD,
     GRAMS,
     PADDING,
@@ -91,24 +93,26 @@ def train_ngram_model(
     folder: str | None = None,
     waves: int = 4,
     shard_tokens: int = SHARD_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> NgramModel:
     """Count all n-grams of all texts, up to ``order`` words, into an unused shared ``folder``.
 
-    More ``waves`` need less disk for shuffles and ``shard_tokens`` bounds a task's memory; neither
-    changes a score. Repeated rows count each time, and a null or empty text is one end token.
+    More ``waves`` need less disk for shuffles, ``shard_tokens`` bounds a task's memory, and
+    ``fan_out`` the parcels that it sends; none of them changes a score. Repeated rows count each
+    time, and a null or empty text is one end token.
     """
-    if order < 2:
-        raise ValueError("the order must be at least 2")
+    if order < 2 or fan_out < 2:
+        raise ValueError("the order and the fan-out must be at least 2")
     spark, texts = docs.sparkSession, docs.select("text")
     folder = folder or fresh_folder(spark, "ngram-model")
     files = FileSystem(spark, folder)
     if files.list_names(folder):
         raise ValueError(f"{folder} is not empty")
     word_shards = share_count(spark, text_bytes(texts), _BYTES_PER_DISTINCT_WORD * shard_tokens)
-    layout = Layout(files.qualify(folder), word_shards)
-    words = layout.merge(_parcels(texts, layout, _word_parcels), [(WORDS, 1)], range(word_shards))
+    layout = Layout(files.qualify(folder), word_shards, fan_out=fan_out)
     with releasing_shuffles(spark):
-        n_tokens, *by_count = tallies(words)[1]
+        words = _parcels(texts, layout, _word_parcels)
+        n_tokens, *by_count = _count_single_words(words, layout, WORDS)[1]
         wave_shards = share_count(spark, n_tokens, waves * shard_tokens)
         layout = replace(layout, waves=waves, wave_shards=wave_shards)
         found = _count_waves(_parcels(texts, layout, partial(_gram_parcels, order)), layout, order)
@@ -132,7 +136,7 @@ def score_texts(
 
     A mounted model of up to ``max_mapped_bytes``, which should fit a machine's page cache, is
     mapped by every worker, and nothing is shuffled. With any other model the lookups go to the
-    tasks that hold their shards. The scores are the same.
+    tasks that hold their volumes. The scores are the same.
     """
     folder = model.layout.folder
     if model.size > max_mapped_bytes or not ShardFolder(folder).is_mounted:
@@ -179,23 +183,38 @@ def _gram_parcels(
     return layout.parcels(GRAMS, grams, [np.ones(len(lasts), bool)])
 
 
+def _count_single_words(parcels: DataFrame, layout: Layout, kind: str) -> dict[int, list[int]]:
+    """Write a table of single words; return its tally and those that came with the parcels."""
+    spark, part = parcels.sparkSession, ([(kind, 1)], range(layout.word_shards))
+    with workspace(spark) as scratch:
+        drafts = FileSystem(spark, scratch).qualify(scratch)
+        found = tallies(layout.merge(parcels, *part, drafts))
+        layout.bind(spark, *part, drafts)
+    return found
+
+
 def _count_waves(longest: DataFrame, layout: Layout, order: int) -> dict[int, list[int]]:
     """Write all tables of n-grams and contexts from parcels of the longest; return the tallies."""
     spark, rests = longest.sparkSession, []
+    levels = [
+        [(kind, length) for kind in [GRAMS] * (length > 1) + [CONTEXTS] * (length < order)]
+        for length in range(order, 0, -1)
+    ]
     with workspace(spark) as scratch:
         files = FileSystem(spark, scratch)
-        by_wave = longest.withColumn("wave", F.expr(f"shard div {layout.wave_shards}"))
+        by_wave = longest.withColumn("wave", F.expr(f"shard div {layout.wave_stride}"))
         by_wave.write.partitionBy("wave").parquet(f"{scratch}/longest", compression="none")
         for wave in range(layout.waves):
             files.make_folder(staged := f"{scratch}/longest/wave={wave}")
             parcels = spark.read.schema(PARCELS).parquet(staged)
-            shards = range(wave * layout.wave_shards, (wave + 1) * layout.wave_shards)
-            for length in range(order, 0, -1):
-                kinds = [GRAMS] * (length > 1) + [CONTEXTS] * (length < order)
-                parcels = layout.merge(parcels, [(kind, length) for kind in kinds], shards)
+            shards, drafts = layout.shards_of_wave(wave), f"{scratch}/drafts-{wave}"
+            for tables in levels:
+                parcels = layout.merge(parcels, tables, shards, files.qualify(drafts))
             rests.append(store(parcels, scratch))
             files.discard(staged)
-        return tallies(layout.merge(union_all(rests), [(GRAMS, 1)], range(layout.word_shards)))
+            layout.bind(spark, list(chain(*levels)), shards, files.qualify(drafts))
+            files.discard(drafts)
+        return _count_single_words(union_all(rests), layout, GRAMS)
 
 
 def _token_hashes(texts: pa.Array, padding: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,20 +4,30 @@ Counts travel as *parcels*: one compressed row per sender and shard, holding wor
 partial sums. Every table is sharded by the hash of its whole key and summed before each shuffle,
 so no frequent word or phrase gathers in one task. Merging a shard of n-grams writes its file and
 sends on what it adds to the tables of contexts and of shorter n-grams.
+
+A sender makes at most ``fan_out`` parcels for a table and wave. Where there are more shards, a parcel
+covers a *span* of them and is addressed to any one shard of that span, by a hash of its bytes. The
+task of that shard thus receives no more than a shard's worth. It sums what arrives and relays it
+in narrower spans. One relay serves a million shards, and parcels stay large at any corpus size.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+import zlib
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questmill.llm.hash_arrays import Shard, ShardFolder
+from questmill.llm.hash_arrays import VOLUME_SHARDS, ShardFolder, Volume
 from questmill.llm.hashing import by_bucket, combine, sort_hashes, starts_run
 
+FAN_OUT = 1 << 10
+
 # The kinds of tables. Words are keyed by their hash, the others by word numbers.
 WORDS, GRAMS, CONTEXTS = "words", "grams", "contexts"
 # A context has the sum of its n-grams' counts, and how many of them have 1, 2, and 3 or more.
@@ -27,6 +37,9 @@ TALLY_SIZE = 6
 # The first word numbers.
 PADDING, UNKNOWN, FIRST_WORD = range(3)
 
+# Tables are named by their kind and the length of their keys.
+Tables = list[tuple[str, int]]
+
 PARCELS = "kind string, length int, shard bigint, planes binary, tally array<bigint>"
 _PARCELS = pa.schema(
     {
@@ -56,50 +69,91 @@ class Layout:
     word_shards: int
     waves: int = 1
     wave_shards: int = 1
+    fan_out: int = FAN_OUT
+
+    @property
+    def wave_stride(self) -> int:
+        """How far apart the first shards of two waves are. Every wave begins a new volume."""
+        return math.ceil(self.wave_shards / VOLUME_SHARDS) * VOLUME_SHARDS
+
+    def shards_of_wave(self, wave: int) -> range:
+        """The numbers of a wave's shards, which are the same in all its tables."""
+        return range(wave * self.wave_stride, wave * self.wave_stride + self.wave_shards)
 
     def shards(self, keys: np.ndarray, words_before: np.ndarray | None = None) -> np.ndarray:
         """The shard of each key. Single words have no ``words_before``."""
         if words_before is None:
             return keys % self.word_shards
-        return combine(words_before, 2) % self.waves * self.wave_shards + keys % self.wave_shards
+        return combine(words_before, 2) % self.waves * self.wave_stride + keys % self.wave_shards
 
     def parcels(
-        self, kind: str, words: Sequence[np.ndarray], counts: Sequence[np.ndarray]
+        self, kind: str, words: Sequence[np.ndarray], counts: Sequence[np.ndarray], hop: int = 0
     ) -> pa.RecordBatch:
-        """Sum the counts of equal keys and pack them by shard. Both hold one array per column."""
+        """Sum the counts of equal keys and pack them for a ``hop``. Both hold an array a column."""
         keys, examples, sums = _sum_equal(kind, words, counts)
         position = len(words) - 1 if kind == CONTEXTS else len(words) - 2
         shards = self.shards(keys, words[position].take(examples) if position >= 0 else None)
-        order, used, offsets = by_bucket(shards)
+        n_shards = self.wave_shards if position >= 0 else self.word_shards
+        stride = self.wave_stride if position >= 0 else n_shards
+        if (span := self._spans(n_shards)[hop]) > 1:
+            shards -= shards % stride % span
+        order, firsts, offsets = by_bucket(shards)
         examples = examples.take(order)
         columns = [*(row.take(examples) for row in words), *(row.take(order) for row in sums)]
-        rows = [
-            {"kind": kind, "length": len(words), "shard": shard, "planes": planes}
-            for shard, planes in zip(used.tolist(), _pack(columns, offsets))
-        ]
+        rows = []
+        for first, planes in zip(firsts.tolist(), _pack(columns, offsets)):
+            covered = min(span, n_shards - first % stride)
+            shard = first + zlib.crc32(planes) % covered
+            rows.append({"kind": kind, "length": len(words), "shard": shard, "planes": planes})
         return pa.RecordBatch.from_pylist(rows, _PARCELS)
 
-    def merge(self, parcels: DataFrame, tables: list[tuple[str, int]], shards: range) -> DataFrame:
-        """Write the given shards of each (kind, length), and return what remains to be counted.
+    def merge(self, parcels: DataFrame, tables: Tables, shards: range, drafts: str) -> DataFrame:
+        """Write the given shards of each table into ``drafts``; return what remains to be counted.
 
-        The result also has a row with a ``tally`` for every shard of words or n-grams.
+        The result also has a row with a ``tally`` for every shard of words or n-grams. Once it
+        has been computed, ``bind`` makes the drafts part of the model.
         """
+        for hop in range(1, len(self._spans(len(shards)))):
+            parcels = _per_shard(parcels, tables, partial(self._relay, hop))
         names = F.array(*(F.struct(F.lit(kind), F.lit(length)) for kind, length in tables))
         # Every shard gets a file, so that a missing one is an error and not an empty shard.
         every = parcels.sparkSession.range(shards.start, shards.stop, numPartitions=1)
         every = every.select(F.inline(names), "id", F.lit(None), F.lit(None))
-
-        def merge_or_pass(key: tuple, rows: pa.Table) -> pa.Table:
-            kind, length, shard = (part.as_py() for part in key)
-            if (kind, length) not in tables:
-                return rows
-            return pa.Table.from_batches(self._merge_shard(kind, length, shard, rows), _PARCELS)
-
-        grouped = parcels.union(every).groupBy("kind", "length", "shard")
-        return grouped.applyInArrow(lambda key, rows: merge_or_pass(key, rows), PARCELS)
+        return _per_shard(parcels.union(every), tables, partial(self._merge_shard, drafts))
+
+    def bind(self, spark: SparkSession, tables: Tables, shards: range, drafts: str) -> None:
+        """Bind the shards that ``merge`` has written into the model's volumes, one in each task."""
+        firsts = shards[::VOLUME_SHARDS]
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for task in batch["id"].to_pylist():
+                    first, (kind, length) = firsts[task // len(tables)], tables[task % len(tables)]
+                    table, singles = f"{kind}-{length}", ShardFolder(drafts)
+                    numbers = range(first, min(first + VOLUME_SHARDS, shards.stop))
+                    volume = Volume.bind([singles.volume(table, number) for number in numbers])
+                    ShardFolder(self.folder).write_volume(table, first // VOLUME_SHARDS, volume)
+                yield batch
+
+        n_tasks = len(firsts) * len(tables)
+        written = spark.range(n_tasks, numPartitions=n_tasks).mapInArrow(write, "id bigint")
+        written.write.format("noop").mode("append").save()
+
+    def _spans(self, n_shards: int) -> list[int]:
+        """How many shards a parcel covers on each hop, down to one."""
+        spans = [1]
+        while spans[0] * self.fan_out < n_shards:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    def _relay(
+        self, hop: int, kind: str, length: int, _: int, rows: pa.Table
+    ) -> Iterator[pa.RecordBatch]:
+        columns = _unpack(rows["planes"].to_pylist(), length + WIDTHS[kind])
+        yield self.parcels(kind, columns[:length], columns[length:], hop)
 
     def _merge_shard(
-        self, kind: str, length: int, number: int, rows: pa.Table
+        self, drafts: str, kind: str, length: int, number: int, rows: pa.Table
     ) -> Iterator[pa.RecordBatch]:
         columns = _unpack(rows["planes"].drop_null().to_pylist(), length + WIDTHS[kind])
         keys, examples, counts = _sum_equal(kind, columns[:length], columns[length:])
@@ -109,8 +163,8 @@ class Layout:
             # That a context occurs at all is known from the n-grams, unless it is only padding.
             stored = np.flatnonzero((counts[0] > 1) | (words[-1] == PADDING))
             keys, counts = keys.take(stored), counts.take(stored, axis=1)
-        shard = Shard.of(keys, counts, np.uint64 if kind == WORDS else np.uint32)
-        ShardFolder(self.folder).write_shard(f"{kind}-{length}", number, shard)
+        shard = Volume.of(keys, counts, np.uint64 if kind == WORDS else np.uint32)
+        ShardFolder(drafts).write_volume(f"{kind}-{length}", number, shard)
         del keys, shard
         if kind == CONTEXTS:
             return
@@ -130,6 +184,19 @@ def tallies(parcels: DataFrame) -> dict[int, list[int]]:
     return dict(parcels.where(F.col("tally").isNotNull()).groupBy("length").agg(sums).collect())
 
 
+def _per_shard(parcels: DataFrame, tables: Tables, process: Callable) -> DataFrame:
+    """Replace the parcels of each shard of the ``tables`` by what ``process`` makes of them."""
+
+    def process_or_pass(key: tuple, rows: pa.Table) -> pa.Table:
+        kind, length, shard = (part.as_py() for part in key)
+        if (kind, length) not in tables:
+            return rows
+        return pa.Table.from_batches(process(kind, length, shard, rows), _PARCELS)
+
+    grouped = parcels.groupBy("kind", "length", "shard")
+    return grouped.applyInArrow(lambda key, rows: process_or_pass(key, rows), PARCELS)
+
+
 def _sum_equal(
     kind: str, words: Sequence[np.ndarray], counts: Sequence[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

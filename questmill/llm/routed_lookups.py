@@ -1,10 +1,11 @@
 """Looking keys up in hash arrays that are too large for any worker to map whole.
 
-Instead of taking the shards to the keys, a shuffle takes the keys to the shards. Each *block* of
-rows asks once for each of its distinct keys, so a frequent key is no hot spot.
+Instead of taking the volumes to the keys, a shuffle takes the keys to the volumes. Each *block*
+of rows asks once for each of its distinct keys, so a frequent key is no hot spot.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,50 +13,59 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questmill.llm.batches import binaries, flat_bytes
-from questmill.llm.hash_arrays import Question, ShardFolder
-from questmill.llm.hashing import by_bucket, distinct
+from questmill.llm.batches import binaries, flat_bytes, offsets_of
+from questmill.llm.hash_arrays import Question, ShardFolder, by_volume
+from questmill.llm.hashing import distinct, starts_run
 
-QUESTIONS = "block bigint, table string, shard bigint, width bigint, data binary"
+QUESTIONS = "block bigint, table string, volume bigint, width bigint, places binary, data binary"
 
 
 def pack_questions(block: pa.Scalar, questions: Iterable[Question]) -> pa.Table:
-    """One row of ``QUESTIONS`` per table and shard, with the distinct keys as its data."""
+    """One row of ``QUESTIONS`` per table and volume, with the distinct keys as its data."""
     parts = []
     for question in questions:
         keys = distinct(question.keys)
-        order, shards, offsets = by_bucket(question.shards[keys.firsts])
+        order, places, volumes, offsets = by_volume(question.shards[keys.firsts])
         same = {"block": block, "table": question.table, "width": question.width}
-        columns = {name: pa.repeat(value, len(shards)) for name, value in same.items()}
-        data = binaries(keys.keys[order], offsets)
-        parts.append(pa.table({**columns, "shard": shards, "data": data}))
+        columns = {name: pa.repeat(value, len(volumes)) for name, value in same.items()}
+        asked = {"places": binaries(places, offsets), "data": binaries(keys.keys[order], offsets)}
+        parts.append(pa.table({**columns, "volume": volumes, **asked}))
     return pa.concat_tables(parts)
 
 
 def answer_questions(questions: DataFrame, folder: str, spread: int) -> DataFrame:
-    """Replace the keys of each row by what their shard has; ``spread`` tasks may share a shard."""
+    """Replace the keys of each row by what their volume has; ``spread`` tasks may share a volume.
+
+    All rows of a batch that ask one volume are answered by a single search.
+    """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = ShardFolder(folder)
+        volumes = ShardFolder(folder)
         for batch in batches:
-            answers = []
-            for row in batch.to_pylist():
-                keys, width = np.frombuffer(row["data"], np.uint64), row["width"]
-                present, values = shards.shard(row["table"], row["shard"]).look_up(keys, width)
-                found = np.zeros((len(keys), width), np.int64)
-                found[present] = np.column_stack(values)
-                answers.append(found.tobytes())
-            yield batch.drop_columns("data").append_column("data", pa.array(answers, pa.binary()))
+            tables = batch["table"].dictionary_encode().indices.to_numpy()
+            firsts = np.flatnonzero(starts_run(tables) | starts_run(batch["volume"].to_numpy()))
+            for first, end in pairwise([*firsts.tolist(), len(batch)]):
+                yield _answered(batch[first:end], volumes)
 
-    routed = questions.repartition("table", "shard", F.col("block") % spread)
-    return routed.sortWithinPartitions("table", "shard").mapInArrow(answer, QUESTIONS)
+    routed = questions.repartition("table", "volume", F.col("block") % spread)
+    return routed.sortWithinPartitions("table", "volume").mapInArrow(answer, QUESTIONS)
 
 
 def unpack_answer(answers: pa.Table, question: Question) -> np.ndarray:
     """What ``ShardFolder.answer`` would give, from the answers that came back to a block."""
     keys = distinct(question.keys)
-    own = answers.filter(pc.field("table") == question.table).sort_by("shard")
+    own = answers.filter(pc.field("table") == question.table).sort_by("volume")
     found = np.empty((len(keys.keys), question.width), np.int64)
-    order, _, _ = by_bucket(question.shards[keys.firsts])
+    order = by_volume(question.shards[keys.firsts])[0]
     found[order] = flat_bytes(own["data"])[0].view(np.int64).reshape(found.shape)
     return found.T.take(keys.inverse, axis=1)
+
+
+def _answered(rows: pa.RecordBatch, volumes: ShardFolder) -> pa.RecordBatch:
+    table, number, width = (rows[name][0].as_py() for name in ("table", "volume", "width"))
+    keys, places = flat_bytes(rows["data"])[0].view(np.uint64), flat_bytes(rows["places"])[0]
+    found = volumes.volume(table, number).look_up(keys, places, width)
+    offsets = offsets_of(pc.binary_length(rows["places"]).to_numpy()) * width
+    answered = rows.drop_columns(["places", "data"])
+    answered = answered.append_column("places", pa.nulls(len(rows), pa.binary()))
+    return answered.append_column("data", binaries(found.T.ravel(), offsets))

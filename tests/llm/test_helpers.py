@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from questmill.llm.batches import add_columns, whole_groups
 from questmill.llm.components import LINKS, connected_components
-from questmill.llm.hash_arrays import Question, Shard, ShardFolder
+from questmill.llm.hash_arrays import VOLUME_SHARDS, Question, ShardFolder, Volume
 from questmill.llm.hashing import distinct
 from questmill.llm.steps import releasing_shuffles
 from questmill.llm.training import fetch_examples, labelled_sample
@@ -65,17 +65,34 @@ def test_a_stored_shard_finds_just_its_keys(tmp_path):
     keys = np.sort(np.random.default_rng(1).integers(0, 2**64, 20_000, np.uint64))
     counts = np.vstack([keys % 700 + 1, keys % 3])
     folder = ShardFolder(f"file:{tmp_path}/with space")
-    folder.write_shard("table", 0, Shard.of(keys[::2], counts[:, ::2], np.uint32))
+    folder.write_volume("table", 0, Volume.of(keys[::2], counts[:, ::2], np.uint32))
     counts[:, 1::2] = 0
     assert np.array_equal(folder.answer(Question("table", 2, keys, keys * 0)), counts)
 
 
+def test_volumes_answer_as_a_dictionary_would(tmp_path):
+    generator, folder = np.random.default_rng(2), ShardFolder(str(tmp_path))
+    sizes = [0, 1, 70_000, *generator.integers(0, 900, 2 * VOLUME_SHARDS - 3), 0, 0]
+    shards, expected = [], {}
+    for number, size in enumerate(sizes):
+        keys = np.unique(generator.integers(0, 2**64, size, np.uint64))
+        counts = np.vstack([keys % 70_001 + 1, keys % (number + 1)])
+        shards.append(Volume.of(keys, counts, np.uint32))
+        for entry, (key, column) in enumerate(zip(keys.tolist(), counts.T.tolist())):
+            expected[key, number] = [*column, entry]
+    for number, first in enumerate(range(0, len(shards), VOLUME_SHARDS)):
+        folder.write_volume("table", number, Volume.bind(shards[first : first + VOLUME_SHARDS]))
+    asked = [*expected, *((key, key % len(sizes)) for key, _ in expected)]
+    found = folder.answer(Question("table", 3, *np.array(asked, np.uint64).T))
+    assert found.T.tolist() == [expected.get(pair, [0, 0, 0]) for pair in asked]
+
+
 def test_a_shard_folder_opens_under_the_scheme_that_hadoop_has_for_its_store(tmp_path, monkeypatch):
     stores = {"s3://made-up/model": (fs.LocalFileSystem(), str(tmp_path))}
     known = SimpleNamespace(FileSystem=SimpleNamespace(from_uri=stores.__getitem__))
     monkeypatch.setattr(filesystem, "fs", known)
     folder, keys = ShardFolder("s3a://made-up/model"), np.array([5, 2**63], np.uint64)
-    folder.write_shard("table", 0, Shard.of(keys, np.array([[7, 8]], np.uint64), np.uint64))
+    folder.write_volume("table", 0, Volume.of(keys, np.array([[7, 8]], np.uint64), np.uint64))
     assert folder.answer(Question("table", 1, keys, keys * 0)).tolist() == [[7, 8]]
     assert not folder.is_mounted
 

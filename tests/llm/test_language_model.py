@@ -5,10 +5,12 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from questmill.llm import queries
 from questmill.llm.language_model import NgramModel, discounts, score_texts, train_ngram_model
+from questmill.llm.ngram_counts import FAN_OUT, GRAMS, Layout
 from tests.llm.support import DOCS, frame, lower, patchwork, prose, words_of
 from tests.support import read_rows
 
@@ -51,11 +53,16 @@ def test_discounts_follow_the_counts_of_counts():
     assert discounts([0, 60, 1, 10, 0]) == [0.5, 1.0, 1.5]
 
 
-@pytest.mark.parametrize(("order", "waves"), [(2, 1), (3, 3), (4, 2)])
-def test_scores_equal_the_definition(spark, spread_out, tmp_path, order, waves):
+@pytest.mark.parametrize(
+    ("order", "waves", "shard_tokens", "fan_out"),
+    [(2, 1, 1500, FAN_OUT), (3, 3, 1500, FAN_OUT), (4, 2, 1500, FAN_OUT), (3, 2, 300, 6)],
+)
+def test_scores_equal_the_definition(
+    spark, spread_out, tmp_path, order, waves, shard_tokens, fan_out
+):
     docs = patchwork(order, 150)
     training = [*docs[40:], *docs[40:45], (None, prose(random.Random(1), 20_000))]
-    train_ngram_model(frame(spark, training), order, str(tmp_path), waves, shard_tokens=1500)
+    train_ngram_model(frame(spark, training), order, str(tmp_path), waves, shard_tokens, fan_out)
     model, book = NgramModel.load(str(tmp_path)), Textbook([text for _, text in training], order)
     assert (model.n_tokens, model.n_distinct_tokens) == (book.words.total(), len(book.words))
     docs.append((None, prose(random.Random(2), 120_000 // order)))
@@ -77,6 +84,24 @@ def test_scores_equal_the_definition(spark, spread_out, tmp_path, order, waves):
         train_ngram_model(frame(spark, training), folder=str(tmp_path))
 
 
+@pytest.mark.parametrize("wave_shards", [50, 5_000, 5_000_000])
+def test_a_sender_makes_few_parcels_however_many_shards_there_are(wave_shards):
+    layout = Layout("unused", 1, waves=2, wave_shards=wave_shards, fan_out=64)
+    words = np.random.default_rng(3).integers(2, 50_000, (3, 100_000), np.uint32)
+    addresses = layout.parcels(GRAMS, words, [np.ones(100_000, bool)])["shard"].to_pylist()
+    assert len(addresses) <= 2 * 64
+    assert all(any(at in layout.shards_of_wave(wave) for wave in (0, 1)) for at in addresses)
+
+
+def test_the_parcels_of_a_span_are_spread_over_all_its_shards():
+    layout, generator = Layout("unused", 1, wave_shards=16, fan_out=4), np.random.default_rng(4)
+    loads = Counter()
+    for words in generator.integers(2, 50_000, (400, 2, 200), np.uint32):
+        loads.update(layout.parcels(GRAMS, words, [np.ones(200, bool)])["shard"].to_pylist())
+    assert loads.keys() == set(range(16))
+    assert max(loads.values()) < 1.4 * loads.total() / 16
+
+
 def test_a_model_of_nothing_scores_zero(spark):
     model = train_ngram_model(frame(spark, []), waves=1)
     docs = frame(spark, [(1, "a b", "old"), (None, None, None)], f"{DOCS}, score string")
