@@ -27,7 +27,7 @@ MAX_MAPPED_VOLUMES = 30_000
 
 _ENTRIES_PER_SLOT = 16
 # So few keys are searched together that their slots stay in the processor's cache.
-_KEYS_AT_ONCE = 1 << 15
+_KEYS_AT_ONCE = 1 << 13
 
 
 class Question(NamedTuple):
@@ -92,24 +92,24 @@ class Volume:
         entries = map(joined, ("directory", "tails", "codes"))
         return cls(*entries, book.ravel(), np.array(book.shape), joined("slot_bits"), *firsts)
 
-    def look_up(self, keys: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
-        """Per key, a column of the first ``width`` of: its counts, then its entry in its shard.
+    def look_up(
+        self, keys: np.ndarray, places: np.ndarray, found: np.ndarray, columns: np.ndarray
+    ) -> None:
+        """Fill each present key's column of ``found`` with its counts, then its entry in its shard.
 
-        Each key is sought in the shard at its place; an absent one gets zeros. Keys that are
-        ordered by place are found fastest.
+        Each key is sought in the shard at its place; keys in order of place are found fastest.
         """
-        found = np.zeros((width, len(keys)), np.int64)
         book = self.codebook.reshape(self.codebook_shape)
         for first in range(0, len(keys) if len(self.tails) else 0, _KEYS_AT_ONCE):
             part = slice(first, first + _KEYS_AT_ONCE)
             shards = places[part].astype(np.int64)
             present, entries = self._find(keys[part], shards)
-            shards = shards.take(present)
+            shards, targets = shards.take(present), columns[part].take(present)
             codes = self.first_codes.take(shards) + self.codes.take(entries)
-            rows = *(row.take(codes) for row in book), entries - self.first_entries.take(shards)
-            for target, values in zip(found[:, part], rows):
-                target[present] = values
-        return found
+            for row, counts in zip(found, book):
+                row[targets] = counts.take(codes)
+            for row in found[len(book) :]:
+                row[targets] = entries - self.first_entries.take(shards)
 
     def _find(self, keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the keys are present, and at which entries, by binary search in their slots."""
@@ -189,18 +189,17 @@ class ShardFolder:
         return self._opened[table, number]
 
     def answer(self, question: Question) -> np.ndarray:
-        """A column of ``width`` numbers per key, from ``Volume.look_up``."""
+        """A column of ``width`` numbers per key, from ``Volume.look_up``; zeros if absent."""
         order, places, numbers, offsets = by_volume(question.shards)
-        keys, found = question.keys.take(order), np.empty((question.width, len(order)), np.int64)
+        keys, found = question.keys.take(order), np.zeros((question.width, len(order)), np.int64)
         for number, part in zip(numbers.tolist(), map(slice, offsets, offsets[1:])):
             volume = self.volume(question.table, number)
-            for row, values in zip(found, volume.look_up(keys[part], places[part], question.width)):
-                row[order[part]] = values
+            volume.look_up(keys[part], places[part], found, order[part])
         return found
 
 
 def by_volume(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts shard numbers, their places in it, the volumes used and their offsets."""
+    """The order that sorts shard numbers, their places, the volumes in use and their offsets."""
     order, used, offsets = by_bucket(shards)
     numbers, places = np.divmod(used, VOLUME_SHARDS)
     is_first = starts_run(numbers)

@@ -5,10 +5,10 @@ partial sums. Every table is sharded by the hash of its whole key and summed bef
 so no frequent word or phrase gathers in one task. Merging a shard of n-grams writes its file and
 sends on what it adds to the tables of contexts and of shorter n-grams.
 
-A sender makes at most ``fan_out`` parcels for a table and wave. Where there are more shards, a parcel
-covers a *span* of them and is addressed to any one shard of that span, by a hash of its bytes. The
-task of that shard thus receives no more than a shard's worth. It sums what arrives and relays it
-in narrower spans. One relay serves a million shards, and parcels stay large at any corpus size.
+A sender makes at most ``fan_out`` parcels for a table and wave. Where there are more shards, a
+parcel covers a *span* of them and is addressed to any one shard of that span, by a hash of its
+bytes. The task of that shard thus receives about a shard's worth. It sums what arrives and relays
+it in narrower spans. One relay serves a million shards, and parcels stay large at any corpus size.
 """
 
 import math

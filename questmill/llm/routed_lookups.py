@@ -64,8 +64,9 @@ def unpack_answer(answers: pa.Table, question: Question) -> np.ndarray:
 def _answered(rows: pa.RecordBatch, volumes: ShardFolder) -> pa.RecordBatch:
     table, number, width = (rows[name][0].as_py() for name in ("table", "volume", "width"))
     keys, places = flat_bytes(rows["data"])[0].view(np.uint64), flat_bytes(rows["places"])[0]
-    found = volumes.volume(table, number).look_up(keys, places, width)
+    found = np.zeros((len(keys), width), np.int64)
+    volumes.volume(table, number).look_up(keys, places, found.T, np.arange(len(keys)))
     offsets = offsets_of(pc.binary_length(rows["places"]).to_numpy()) * width
     answered = rows.drop_columns(["places", "data"])
     answered = answered.append_column("places", pa.nulls(len(rows), pa.binary()))
-    return answered.append_column("data", binaries(found.T.ravel(), offsets))
+    return answered.append_column("data", binaries(found.ravel(), offsets))
