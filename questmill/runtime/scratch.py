@@ -45,6 +45,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def table_folder(spark: SparkSession) -> str:
+    """An unused folder for a scratch table, which ends with the current scope if there is one."""
+    return f"{_scope_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. Best for narrow rows that are read whole.
 
@@ -63,7 +68,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     be broadcast, and later readers skip the columns and partitions they do not need.
     """
     spark = rows.sparkSession
-    folder = f"{_scope_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    folder = table_folder(spark)
     rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
