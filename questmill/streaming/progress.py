@@ -23,6 +23,7 @@ from questmill.plans.served_catalogs import ServedCatalogs, served_catalogs
 from questmill.runtime.actions import run_together
 from questmill.runtime.measured import Measured, measure
 from questmill.runtime.scratch import materialize
+from questmill.runtime.session import FEW_ROWS_AT_ONCE
 from questmill.sources.outputs import OutputFolder, empty_table, schema_of
 from questmill.sources.save_store import SaveStore
 from questmill.sources.tables import SAVE_FILES, SAVES, Tables
@@ -113,6 +114,7 @@ class SaveFileWatch(StreamJob):
     name = "watch_save_files"
     input_schema = SAVE_FILES
     arrival_column = "file_id"
+    settings = FEW_ROWS_AT_ONCE
 
     def __init__(
         self, spark: SparkSession, out_dir: str | None, catalogs: ServedCatalogs, lang: str

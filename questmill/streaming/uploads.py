@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questmill.operators.players.saves import SAVE_KEY, SAVE_KEY_SCHEMA, is_readable, slots_present
+from questmill.runtime.session import FEW_ROWS_AT_ONCE
 from questmill.sources.ledger import Ledger
 from questmill.sources.tables import SAVES, Tables
 from questmill.sources.versioned_views import VersionedViews
@@ -19,6 +20,7 @@ class UploadJob(StreamJob):
 
     input_schema = SAVES
     arrival_column = "upload_id"
+    settings = FEW_ROWS_AT_ONCE
 
 
 class SaveIngest(UploadJob):
