@@ -7,7 +7,8 @@ from questmill.functions.binary import byte_length
 from questmill.operators.archives import native
 from questmill.operators.common.joins import union_all
 from questmill.operators.players.save_files import parse_saves, snapshot_slots
-from questmill.runtime.scratch import materialize
+from questmill.runtime.scratch import materialize, scratch_scope
+from questmill.runtime.session import FEW_ROWS_AT_ONCE, using_defaults
 from questmill.sources.outputs import OutputFolder, schema_of
 from questmill.sources.save_store import SaveStore
 from questmill.sources.tables import Tables
@@ -56,7 +57,11 @@ def parse_save_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     output = OutputFolder.for_job(spark, out_dir, "parse_save_files")
     store, files = SaveStore(output), Tables(spark, data_dir).save_files
-    store.add(f"run-{len(output.commits)}", materialize(parse_saves(files)))
+    with using_defaults(spark, FEW_ROWS_AT_ONCE):
+        with scratch_scope(spark):
+            store.add(f"run-{len(output.commits)}", materialize(parse_saves(files)))
+        # Digested within the block, since the caller's session may read thousands of saves at once.
+        slots = materialize(snapshot_slots(store.saves()))
     unreadable = store.quarantine().drop("problem").withColumn("status", F.lit("unreadable"))
-    rows = union_all([snapshot_slots(store.saves()), unreadable], fill_missing=True)
+    rows = union_all([slots, unreadable], fill_missing=True)
     return rows.withColumnRenamed("upload_id", "file_id")

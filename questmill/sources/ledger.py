@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from questmill.operators.common.joins import still_to_do, union_all
+from questmill.runtime.measured import measure
+from questmill.runtime.scratch import materialize
 from questmill.sources.outputs import Commit, OutputFolder
 
 _UP_TO = ".upto."
+_COPIES, _REPEATED = "_copies", "_repeated"
 
 
 class Ledger:
@@ -16,6 +19,9 @@ class Ledger:
 
     Each commit's label ends in its highest id. A batch is only checked against the commits that
     reach up to its lowest id, so the check is exact and its cost does not grow with the ledger.
+
+    Rows may be hundreds of times larger than in their files, which Spark sizes its tasks by. So
+    what is new is decided on the ids alone, and only rows whose id repeats in a batch are sorted.
     """
 
     def __init__(self, output: OutputFolder, id_column: str, schemas: Mapping[str, str]):
@@ -33,15 +39,32 @@ class Ledger:
             if commit.label.rpartition(_UP_TO)[0] == label:
                 return commit
         ids = union_all(rows.select(self._id) for rows in tables.values())
-        lowest, highest = ids.agg(F.min(self._id), F.max(self._id)).fillna(0).first()
-        seen = self._ids_from(lowest)
-        fresh = {
-            name: still_to_do(tables[name].dropDuplicates([self._id]), seen, [self._id])
-            for name in self._schemas
-        }
+        counted = materialize(ids.groupBy(self._id).agg(F.count("*").alias(_COPIES)))
+        extent = counted.agg(F.min(self._id), F.max(self._id), F.max(_COPIES))
+        lowest, highest, most_copies = extent.fillna(0).first()
+        fresh = {name: tables[name] for name in self._schemas}
+        if (stored := self._ids_from(lowest)) is not None:
+            seen = _hashed(counted.select(self._id).join(stored, self._id, "semi"))
+            fresh = {name: still_to_do(rows, seen, [self._id]) for name, rows in fresh.items()}
+        if most_copies > 1:
+            repeated = _hashed(counted.where(F.col(_COPIES) > 1).select(self._id).toDF(_REPEATED))
+            fresh = {name: self._once(rows, repeated) for name, rows in fresh.items()}
         return self.output.publish(f"{label}{_UP_TO}{highest}", **fresh)
 
-    def _ids_from(self, lowest: int) -> DataFrame:
+    def _ids_from(self, lowest: int) -> DataFrame | None:
+        """The stored ids from ``lowest`` on, if any commit reaches that far."""
         commits = [c for c in self.output.commits if int(c.label.rpartition(_UP_TO)[2]) >= lowest]
         stored = (self.output.read(name, f"{self._id} bigint", commits) for name in self._schemas)
-        return union_all(stored).where(F.col(self._id) >= lowest)
+        return union_all(stored).where(F.col(self._id) >= lowest) if commits else None
+
+    def _once(self, rows: DataFrame, repeated: DataFrame) -> DataFrame:
+        """One row of each ``repeated`` id, and all others as they are."""
+        is_repeated = F.col(self._id).eqNullSafe(F.col(_REPEATED))
+        firsts = rows.join(repeated, is_repeated, "semi").dropDuplicates([self._id])
+        return rows.join(repeated, is_repeated, "anti").unionByName(firsts)
+
+
+def _hashed(ids: DataFrame) -> DataFrame:
+    """Ids that a join holds in a hash table, so that the other side streams past unsorted."""
+    stored = measure(ids)
+    return stored.rows.hint("broadcast" if stored.is_small() else "shuffle_hash")

@@ -11,6 +11,7 @@ import pytest
 
 from tests import tiny_game
 from tests.support import NOON
+from tests.test_native_formats import sha
 from tests.test_stream_state import raw_save
 
 FILES, BITMAP = 700, b"\x80\0\x80".ljust(1 << 20, b"\0")
@@ -56,3 +57,9 @@ def test_watching_files_that_outweigh_the_heap(run_in_small_heap):
     rows = run_in_small_heap("questmill.streaming.progress:watch_save_files")
     found = [(row["account_id"], row["loads"], row["boss_ids"]) for row in rows]
     assert found == [(str(account), 1, [5016]) for account in range(FILES)]
+
+
+def test_parsing_files_that_outweigh_the_heap(run_in_small_heap):
+    rows = run_in_small_heap("questmill.plans.native:parse_save_files")
+    assert [row["account_id"] for row in rows] == [str(account) for account in range(FILES)]
+    assert {(row["flags_size"], row["flags_sha256"]) for row in rows} == {(1 << 20, sha(BITMAP))}

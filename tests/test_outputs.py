@@ -14,7 +14,7 @@ from questmill.sources.keyed_table import KeyedTable
 from questmill.sources.ledger import Ledger
 from questmill.sources.outputs import OutputFolder
 from questmill.sources.work_log import MAX_SHARES, WorkLog
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_steps, settings
 
 
 @pytest.fixture
@@ -114,6 +114,32 @@ def test_a_ledger_takes_late_ids_but_no_id_twice(spark, output):
     assert append("c", 99) == [7]
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_ledger_sorts_only_the_rows_whose_id_repeats(spark, output, monkeypatch, threshold):
+    ledger, publish = Ledger(output, "id", {"rows": "id bigint, data binary"}), output.publish
+
+    def append(label, *ids):
+        """How many rows came out of the largest step that needs them sorted."""
+        counts = [0]
+
+        def count_and_publish(label, rows):
+            for step in plan_steps(rows):
+                if step.nodeName() in ("SortAggregate", "SortMergeJoin"):
+                    counts.append(step.metrics().apply("numOutputRows").value())
+            return publish(label, rows=rows)
+
+        monkeypatch.setattr(output, "publish", count_and_publish)
+        rows = spark.createDataFrame([(n, b"wide") for n in ids], "id bigint, data binary")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            ledger.append(label, rows=rows)
+        return max(counts)
+
+    assert append("new", *range(100)) == 0
+    assert append("overlapping", *range(50, 150)) == 0
+    assert append("repeating", *range(140, 200), 140, 199, None, None) <= 4
+    assert_rows(ledger.read("rows"), [(n, b"wide") for n in [*range(200), None]])
+
+
 def test_shares_cover_each_unfinished_unit_once(spark, output):
     log = WorkLog(output, "unit")
     rows = spark.range(200).select(F.expr("string(id div 2)").alias("unit"))
