@@ -95,7 +95,8 @@ def link_fingerprints(
         leaves = prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
         leaves = store(leaves, scratch)
         links = _trie_links(leaves, max_distance, max(max_task_fingerprints, 2), scratch)
-        roots = leaves.join(connected_components(links), "node", "left")
+        # Stored, since walking and merging in one stage would start two Python workers per core.
+        roots = leaves.join(connected_components(store(links, scratch)), "node", "left")
         component = F.coalesce("parent", "node").alias("component_id")
         classes = store(roots.select(F.col("fingerprint").alias("key"), component))
     if_named = F.when(F.col("doc_id").isNotNull(), F.col("component_id"))

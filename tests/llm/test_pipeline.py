@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from questmill.runtime.filesystem import FileSystem
@@ -47,3 +49,27 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, tmp_path, na
     # The texts without words are copies of each other, and one row is there twice.
     expected = [rows[0], *rows[4:]] if name == "simhash_near_dedup" else rows
     assert_rows(result.select(docs.columns), expected)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_no_task_needs_a_second_python_worker(spark, tmp_path, monkeypatch, name, stage):
+    """A second worker would stay alive through all later stages, and keep its memory."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def workers(step) -> int:
+        below = [workers(step.children().apply(n)) for n in range(step.children().size())]
+        own = bool(re.search("Python|InArrow|InPandas", step.nodeName()))
+        counts.append(own + (max(below) if step.nodeName() == "Union" else sum(below)))
+        return 0 if step.nodeName().endswith("Exchange") else counts[-1]
+
+    def count_and_write(writer, *args, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        workers(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+        write(writer, *args, **options)
+
+    rows = [(n, prose(random.Random(n % 5), 100), "xx", "made-up", 0) for n in range(10)]
+    data_dir = write_corpus(tmp_path, labels=[(1, 0), (2, 1)], benchmark=[(1, rows[0][1])])
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    result = stage(spark, frame(spark, rows, SCHEMAS["documents"]), data_dir)
+    result.write.parquet(str(tmp_path / name))
+    assert max(counts) == 1
