@@ -28,6 +28,7 @@ from questmill.sources.outputs import OutputFolder, empty_table, schema_of
 from questmill.sources.save_store import SaveStore
 from questmill.sources.tables import SAVE_FILES, SAVES, Tables
 from questmill.sources.versioned_views import VersionedViews
+from questmill.streaming.gates import LARGE_PAYLOADS
 from questmill.streaming.job import StreamJob, landed_file
 from questmill.streaming.uploads import NEWER_VERSION, UploadJob
 
@@ -160,6 +161,7 @@ class NewUnlocks(UploadJob):
 
     name = "stream_new_unlocks"
     rows_per_wave = 500_000
+    settings = {**UploadJob.settings, **LARGE_PAYLOADS}
 
     def __init__(self, spark: SparkSession, out_dir: str | None, catalogs: ServedCatalogs):
         super().__init__(spark, out_dir)

@@ -112,6 +112,41 @@ def test_a_hot_key_whose_levels_rise_takes_few_rows_and_little_memory():
     assert peak < count * (len(payload) + 50)
 
 
+def test_the_large_payloads_of_a_hot_key_are_never_all_in_memory():
+    count, held_by_arrow, before = 5000, [], pa.total_allocated_bytes()
+
+    def payload(number: int) -> str:
+        return f"{number:05d}" * 4000
+
+    def batches():
+        for first in range(0, count, 50):
+            some = range(first, first + 50)
+            events = {"key": ["hot"] * 50, "arrival": some, "level": some}
+            yield pa.record_batch(events | {"payload": list(map(payload, some))})
+
+    def shuffled():
+        for packed in map(parcels, contenders(batches())):
+            held_by_arrow.append(pa.total_allocated_bytes() - before)
+            yield from (packed[row : row + 1].to_pandas() for row in range(len(packed)))
+
+    tracemalloc.start()
+    try:
+        held = Events(shuffled())
+        assert all(held.at(n) == (n, n, payload(n)) for n in reversed(range(count)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak + max(held_by_arrow) < count * len(payload(0)) / 3
+    held.close()
+
+
+def test_large_payloads_come_through_a_gate_whole(spark, out_dir):
+    dice = random.Random(0)
+    events = [("hot", n, 4 * n, [n], dice.randbytes(100_000)) for n in range(80)]
+    table = spark.createDataFrame(events, EVENTS)
+    assert_rows(Steps(spark, out_dir).replay(table), passing(events, 7))
+
+
 @pytest.mark.parametrize("waves", [1, 3])
 def test_a_gate_equals_a_loop_over_all_events(spark, out_dir, waves):
     dice, clocks, events = random.Random(waves), defaultdict(lambda: -3000), []
