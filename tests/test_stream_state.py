@@ -13,6 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from questmill.plans import dashboard
@@ -140,6 +141,20 @@ def test_the_large_payloads_of_a_hot_key_are_never_all_in_memory():
     held.close()
 
 
+def test_a_replay_does_not_change_how_other_jobs_write(spark, out_dir, monkeypatch):
+    seen, write = set(), DataFrameWriter.parquet
+
+    def look_and_write(writer, *args, **options):
+        seen.add(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", look_and_write)
+    events = [("a", n, 7 * n, None, None) for n in (0, 9, 1, 8)]
+    table = spark.createDataFrame(events, EVENTS).coalesce(1)
+    assert_rows(Steps(spark, out_dir).replay(table), passing(events, 7))
+    assert seen == {"0"}
+
+
 def test_large_payloads_come_through_a_gate_whole(spark, out_dir):
     dice = random.Random(0)
     events = [("hot", n, 4 * n, [n], dice.randbytes(100_000)) for n in range(80)]
